@@ -21,7 +21,7 @@ MAX_BROADCAST_CENTRES = 4096
 _BATCH_ROWS = 256
 
 
-def nearest_centroid(vectors: DataFrame, width: int, max_broadcast: int = MAX_BROADCAST_CENTRES) -> DataFrame:
+def nearest_centroid(vectors: DataFrame, width: int) -> DataFrame:
     """``(id, cluster, distance)``: for each ``(id, vector, label)``, the label whose mean is nearest.
 
     The lowest label wins a tie. Without any label, cluster and distance are null.
@@ -34,7 +34,7 @@ def nearest_centroid(vectors: DataFrame, width: int, max_broadcast: int = MAX_BR
 
     if not n_centres:
         nearest = points.selectExpr("id", "int(NULL) AS cluster", "double(NULL) AS squared")
-    elif n_centres <= max_broadcast:
+    elif n_centres <= MAX_BROADCAST_CENTRES:
         collected = centres.toArrow()
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +44,7 @@ def nearest_centroid(vectors: DataFrame, width: int, max_broadcast: int = MAX_BR
         nearest = points.mapInArrow(assign, schema)
     else:
         sides = (side.withColumn("cell", F.lit(0)) for side in (points, centres))
-        per_tile = map_tiles(*sides, [(points.count(), n_centres)], _nearest, schema, max_broadcast)
+        per_tile = map_tiles(*sides, [(points.count(), n_centres)], _nearest, schema)
         nearest = first_per_group(per_tile, ["id"], [F.rint(F.col("squared") * SCORE_SCALE), "cluster"])
     return nearest.selectExpr("id", "cluster", "sqrt(squared) AS distance")
 

@@ -9,29 +9,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import salted_join
+from starsift.operators.joins import skew_join
 from starsift.workspace import materialize, materialize_counted
 
 # A graph that has shrunk to this many edges is finished in one task.
 MAX_TASK_EDGES = 1_000_000
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES, depth: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     """``(node, component)`` for every node on an edge ``(a, b)`` to another; a component is named by one of its nodes.
 
     Each node joins the neighbour with the lowest hash, which removes a constant share of the
     nodes, and the smaller graph between those leaders is solved in the same way.
     """
     edges, n_edges = materialize_counted(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if n_edges <= max_task_edges:
+    if n_edges <= MAX_TASK_EDGES:
         return materialize(edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint"))
 
     ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b").selectExpr("node", "explode(array(a, b)) AS other")
     leaders = materialize(ends.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({depth}, other)) AS leader")))
-    half = salted_join(edges, leaders.toDF("a", "leader_a"), "a", "b")
-    contracted = salted_join(half, leaders.toDF("b", "leader_b"), "b", "a").selectExpr("leader_a AS a", "leader_b AS b")
-    merged = connected_components(contracted, max_task_edges, depth + 1).toDF("leader", "component")
-    resolved = salted_join(leaders, merged, "leader", "node", "left")
+    half = skew_join(edges, leaders.toDF("a", "leader_a"), "a", "b")
+    contracted = skew_join(half, leaders.toDF("b", "leader_b"), "b", "a").selectExpr("leader_a AS a", "leader_b AS b")
+    merged = connected_components(contracted, depth + 1).toDF("leader", "component")
+    resolved = skew_join(leaders, merged, "leader", "node", "left")
     return materialize(resolved.selectExpr("node", "nvl(component, leader) AS component"))
 
 
@@ -40,11 +40,15 @@ def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     if not edges:
         return
     nodes, ends = np.unique(np.concatenate(edges).ravel(), return_inverse=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
+    root = merge_roots(np.arange(len(nodes)), ends[0::2], ends[1::2])
     yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given each node's component as its lowest node, the same after adding the edges ``a`` to ``b``."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != (higher := root[root])).any():
+            root = higher
+    return root

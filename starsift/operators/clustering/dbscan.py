@@ -1,197 +1,200 @@
 """Exact DBSCAN on a grid (after Gan and Tao, 2015), for several radii at once.
 
 In real data most points are close to most others, so close pairs must never be listed. Space is
-cut into cells whose diagonal is ``eps``. A cell with ``min_points`` points is *dense*: they are all
-core and all in one cluster, and the cell acts as one node. Every other distinct point is a node of
-its own. Nodes are compared by their bounding boxes, and single points only where the boxes leave
-the answer open.
+cut into boxes whose diagonal is ``eps``. A box with ``min_points`` points is *dense*: they are all
+core and all in one cluster, without any distance being measured. That leaves three small jobs:
+
+1. count the neighbours of the few points outside dense boxes;
+2. link those of them that are core, and one representative per dense box, into components;
+3. compare the points outside the largest component with nearby points of other components, which
+   finds the links that the representatives missed and the clusters that border points touch.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.clustering.components import connected_components
-from starsift.operators.clustering.silhouette import NOISE
-from starsift.operators.joins import salted_join
-from starsift.operators.ranking import with_position
-from starsift.workspace import materialize, materialize_counted, spread
-
-# Candidate neighbours are looked up by this many leading coordinates; the others are then filtered.
+from starsift.operators.clustering.components import connected_components, merge_roots
+from starsift.operators.clustering.points import NOISE, Points
+from starsift.operators.joins import broadcast_if_small, skew_join
+from starsift.operators.linalg.blocks import map_tiles, rows_per_cell
+from starsift.operators.linalg.matrices import Block, as_rows
+from starsift.operators.neighbours.copies import fingerprint
+from starsift.operators.neighbours.selection import ROUNDING
+from starsift.operators.ranking import first_per_group, with_position
+from starsift.workspace import concurrently, materialize
+
+# Nearby points are found through regions of width eps along this many leading axes.
 _INDEXED_AXES = 3
-# The points of a large cell are compared in shards of this size.
-SHARD_POINTS = 5000
-
-
-def dbscan(
-    rows: DataFrame,
-    order: str,
-    columns: Sequence[str],
-    radii: Sequence[float],
-    min_points: int,
-    shard_points: int = SHARD_POINTS,
-) -> DataFrame:
-    """``(eps, *columns, weight, cluster, is_core)`` for each radius and distinct point of ``rows``.
-
-    ``order`` is a unique integer column. Clusters are numbered from 0 by their first core row in
-    that order, a border point takes the lowest cluster within reach, and noise is -1.
+# Regions are hashed into cells of about this many points; a single cell is compared in one go.
+CELL_POINTS = 16_384
+MAX_CELLS = 1024
+
+
+def dbscan(points: Points, radii: Sequence[float], min_points: int) -> DataFrame:
+    """``(eps, point, vector, weight, cluster, is_core)`` for each radius and distinct point.
+
+    Clusters are numbered from 0 by the lowest id among their core points, a border point takes the
+    lowest cluster within reach, and noise is -1.
     """
-    grid = _Grid.build(rows, order, columns, radii, min_points, shard_points)
-    near = materialize(grid.near_nodes())
-
-    # A lone point's contacts are the nodes with points within reach, and how many those are.
-    from_points = near.where("NOT dense")
-    contacts = materialize(
-        from_points.where("all_close")
-        .select("eps", "node", "other", "weight")
-        .union(grid.close_weights(from_points.where("NOT all_close")))
-    )
-    crowded = contacts.groupBy("node").agg(F.sum("weight").alias("reach")).where(f"reach >= {min_points:d}")
-    core = materialize(
-        grid.nodes.join(crowded, "node", "left").where("dense OR reach IS NOT NULL").select("eps", "node", "first")
-    )
-    core_contacts = contacts.join(core.selectExpr("node AS other"), "other", "left_semi")
-
-    cell_pairs = near.where("dense AND other_dense AND node < other")
-    links = core_contacts.join(core, "node", "left_semi").select("node", "other")
-    component = _components(core, links.union(cell_pairs.where("some_close").select("node", "other")))
-    component = _link_remaining_cells(grid, cell_pairs.where("NOT some_close"), component)
-
-    firsts = component.groupBy("eps", "component").agg(F.min("first").alias("first"))
-    numbers = with_position(firsts, ["first"], within=["eps"]).selectExpr("component", "int(position - 1) AS cluster")
-    core_clusters = materialize(salted_join(component, numbers, "component", "node").select("node", "cluster"))
-    reached = core_contacts.join(core_clusters.toDF("other", "cluster"), "other").selectExpr("node", "cluster", "false")
-    clusters = (
-        core_clusters.selectExpr("*", "true AS is_core")
-        .union(reached)
-        .groupBy("node")
-        .agg(F.min("cluster").alias("cluster"), F.max("is_core").alias("is_core"))
-    )
-    return salted_join(grid.points, clusters, "node", "first", "left").selectExpr(
-        "eps",
-        *(f"x[{axis}] AS `{name}`" for axis, name in enumerate(columns)),
-        "weight",
-        f"nvl(cluster, {NOISE}) AS cluster",
-        "nvl(is_core, false) AS is_core",
-    )
-
-
-def _components(nodes: DataFrame, links: DataFrame, key: str = "node") -> DataFrame:
-    """Set ``component`` to that of the ``key`` column in the graph of ``links``."""
-    found = connected_components(links.toDF("a", "b")).toDF(key, "found")
-    joined = salted_join(nodes, found, key, "first", "left")
-    return materialize(joined.selectExpr("eps", "node", "first", f"nvl(found, {key}) AS component"))
-
-
-def _link_remaining_cells(grid: _Grid, open_pairs: DataFrame, component: DataFrame) -> DataFrame:
-    """Compare points only for those undecided pairs of dense cells that are not yet connected."""
-
-    def with_components(pairs: DataFrame) -> DataFrame:
-        left = pairs.join(component.selectExpr("node", "component AS a"), "node")
-        return left.join(component.selectExpr("node AS other", "component AS b"), "other")
-
-    apart, n_apart = materialize_counted(with_components(open_pairs).where("a != b"))
-    if not n_apart:
-        return component
-    return _components(component, with_components(grid.close_weights(apart)).select("a", "b"), key="component")
+    grid = _Grid([float(eps) for eps in radii], points.n_distinct, points.width)
+    placed = grid.place(points.distinct, min_points)
+
+    reach = grid.compare(_visits(placed.where("NOT dense")), placed, _weight_within_reach, "node bigint, weight bigint")
+    crowded = reach.groupBy("node").agg(F.expr(f"sum(weight) >= {min_points:d} AS crowded"))
+    flagged = grid.attach(placed, crowded, "node").selectExpr("* EXCEPT (crowded)", "dense OR crowded AS is_core")
+    flagged = materialize(flagged)
+
+    visitors = _visits(flagged)
+    if grid.cells_per_radius > 1:
+        leaders = flagged.where("is_core AND leads")
+        flagged = materialize(grid.merge_nodes(flagged, grid.compare(_visits(leaders), leaders, _links, _LINKS)))
+        visitors = _visits_to_other_components(flagged)
+    links = materialize(grid.compare(visitors, flagged.where("is_core"), _links, _LINKS))
+    return grid.number_clusters(flagged, links)
 
 
 @dataclass(frozen=True)
 class _Grid:
-    """The ``nodes`` with their boxes ``lo`` and ``hi``, and the distinct ``points`` ``x`` with their node."""
+    """How the points are laid out. A ``node`` is a set of points known to belong together."""
 
-    nodes: DataFrame
-    points: DataFrame
+    radii: list[float]
+    n_points: int
     n_axes: int
 
-    @classmethod
-    def build(
-        cls, rows: DataFrame, order: str, columns: Sequence[str], radii: Sequence[float], min_points: int, shard_points: int
-    ) -> _Grid:
-        coordinates = [f"double(`{name}`) + 0D" for name in columns]
-        # A hair narrower than eps allows, so that rounding cannot put two distant points in one cell.
-        cells_per_eps = math.sqrt(len(columns)) * (1 + 1e-9)
-        distinct = rows.groupBy(*columns).agg(F.count("*").alias("weight"), F.min(order).alias("first"))
-        points = materialize(
-            distinct.withColumn("eps", F.explode(F.lit([float(eps) for eps in radii]))).selectExpr(
-                "eps",
-                "weight",
-                "first",
-                f"array({', '.join(coordinates)}) AS x",
-                f"concat_ws(' ', eps, {', '.join(f'floor(({x}) * {cells_per_eps!r}D / eps)' for x in coordinates)}) AS cell",
-            )
-        )
-        box = (f"array({', '.join(f'{end}(x[{axis}])' for axis in range(len(columns)))})" for end in ("min", "max"))
-        cells = points.groupBy("eps", "cell").agg(
-            F.expr("sum(weight) AS weight"),
-            F.expr("min(first) AS first"),
-            F.expr("min_by(x, first) AS x"),
-            *(F.expr(corner).alias(name) for corner, name in zip(box, ("lo", "hi"))),
-            F.expr(f"int(ceil(count(*) / {shard_points:d})) AS n_shards"),
-        )
-        # Cells get negative node numbers and lone points the others.
-        cells = materialize(cells.where(f"weight >= {min_points:d}").withColumn("node", -1 - F.monotonically_increasing_id()))
-        points = materialize(
-            salted_join(points, cells.select("cell", "node", "n_shards"), "cell", "first", "left").selectExpr(
-                "eps",
-                "weight",
-                "first",
-                "x",
-                "coalesce(node, monotonically_increasing_id()) AS node",
-                "pmod(hash(first), nvl(n_shards, 1)) AS shard",
-            )
-        )
-        lone = points.where("node >= 0").selectExpr("* EXCEPT (shard)", "x AS lo", "x AS hi", "1 AS n_shards")
-        return cls(cells.drop("cell").unionByName(lone).withColumn("dense", F.expr("node < 0")), points, len(columns))
+    @property
+    def cells_per_radius(self) -> int:
+        return min(max(math.ceil(self.n_points / CELL_POINTS), 1), MAX_CELLS)
 
-    def near_nodes(self) -> DataFrame:
-        """Every ``node`` and ``other`` node, itself included, whose boxes come within ``eps``.
+    @property
+    def n_rows(self) -> int:
+        return self.n_points * len(self.radii)
 
-        ``all_close`` says that all their points are close and ``some_close`` that one pair is known
-        to be; ``weight``, ``n_shards`` and the box are the other node's.
-        """
+    def place(self, distinct: DataFrame, min_points: int) -> DataFrame:
+        """Each point per radius, with its ``node``, its ``cell`` and the cells ``around`` it."""
         axes = range(min(self.n_axes, _INDEXED_AXES))
-        # Lower corners of near boxes differ by less than eps plus a cell's width along every axis.
-        span = 1.001 + 1 / math.sqrt(self.n_axes)
-
-        def region(steps: Sequence[int]) -> str:
-            return f"xxhash64(eps, {', '.join(f'floor(lo[{a}] / eps / {span!r}D) + {step}' for a, step in zip(axes, steps))})"
-
-        around = ", ".join(region(steps) for steps in product((-1, 0, 1), repeat=len(axes)))
-        left = spread(self.nodes, "node").selectExpr("eps", "node", "dense", "x", "lo", "hi", f"explode(array({around})) AS region")
-        right = self.nodes.selectExpr(
-            "node AS other",
-            "weight",
-            "n_shards",
-            *(f"{name} AS other_{name}" for name in ("dense", "x", "lo", "hi")),
-            f"{region([0] * len(axes))} AS region",
+
+        # Regions are a hair wider and boxes a hair narrower than needed, to be safe from rounding.
+        def cell(steps: Sequence[int]) -> str:
+            region = "".join(f", floor(vector[{axis}] / eps / 1.000001D) + {step}" for axis, step in zip(axes, steps))
+            return f"radius * {self.cells_per_radius} + pmod(hash(radius{region}), {self.cells_per_radius})"
+
+        corner = f"transform(vector, x -> floor(x / eps * {math.sqrt(self.n_axes) * 1.000001!r}D))"
+        per_radius = distinct.selectExpr(
+            "point", "first_id AS id", "vector", "weight", f"posexplode(array({'D, '.join(map(repr, self.radii))}D)) AS (radius, eps)"
         )
-        pairs = left.join(right, "region").where(self._within_eps("greatest(lo[#] - other_hi[#], other_lo[#] - hi[#], 0D)"))
-        return pairs.selectExpr(
-            "* EXCEPT (region, x, lo, hi, other_x)",
-            f"{self._within_eps('greatest(hi[#] - other_lo[#], other_hi[#] - lo[#])')} AS all_close",
-            f"{self._within_eps('x[#] - other_x[#]')} AS some_close",
+        boxed = per_radius.withColumn("box", fingerprint(F.expr(f"(radius, {corner})")))
+        boxes = boxed.groupBy("box").agg(F.expr("sum(weight) AS total"), F.expr("min(id) AS leader"))
+        return materialize(
+            self.attach(boxed, boxes.where(f"total >= {min_points:d}"), "box").selectExpr(
+                "* EXCEPT (box, radius, total, leader)",
+                "leader IS NOT NULL AS dense",
+                "nvl(leader, id) = id AS leads",
+                "xxhash64(radius, nvl(leader, id)) AS node",
+                f"{cell([0] * len(axes))} AS cell",
+                f"array_distinct(array({', '.join(map(cell, product((-1, 0, 1), repeat=len(axes))))})) AS around",
+            )
         )
 
-    def close_weights(self, pairs: DataFrame) -> DataFrame:
-        """``(eps, node, other, weight)``: for near nodes, the weight of the other's points that are close."""
-        facing = (
-            pairs.select("node", "other", "other_lo", "other_hi", "n_shards")
-            .join(self.points.select("node", "eps", "x", "first"), "node")
-            .where(self._within_eps("greatest(x[#] - other_hi[#], other_lo[#] - x[#], 0D)"))
-            .selectExpr("eps", "node", "other", "x", "first", "explode(sequence(0, n_shards - 1)) AS shard")
+    def attach(self, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+        """Left-join a table that has at most one row per point and radius."""
+        return skew_join(rows, lookup, key, "id", "left", lookup_rows=self.n_rows)
+
+    def compare(
+        self, visitors: DataFrame, members: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Run ``kernel`` on the visitors and the members of each cell."""
+        sides = [side.drop("point", "around") for side in (visitors, members)]
+        n_cells = self.cells_per_radius * len(self.radii)
+        sizes = [[self.n_points] * n_cells] * 2
+        if self.cells_per_radius > 1:
+            sizes = concurrently(members.sparkSession, *(lambda side=side: rows_per_cell(side, n_cells) for side in sides))
+        return map_tiles(*sides, list(zip(*sizes)), kernel, schema)
+
+    def merge_nodes(self, points: DataFrame, links: DataFrame) -> DataFrame:
+        """Replace each ``node`` by its component under the links between core points."""
+        components = connected_components(links.where("is_core").select("a", "b"))
+        return self.attach(points, components, "node").selectExpr("* EXCEPT (node, component)", "nvl(component, node) AS node")
+
+    def number_clusters(self, points: DataFrame, links: DataFrame) -> DataFrame:
+        """The final labels, given links that complete the components and tie border points to them."""
+        core_nodes = points.where("is_core").groupBy("eps", "node").agg(F.expr("min(id) AS id"))
+        merged = self.merge_nodes(core_nodes.selectExpr("*", "node AS b"), links)
+        firsts = merged.groupBy("eps", "node").agg(F.expr("min(id) AS id"))
+        numbers = with_position(firsts, ["id"], within=["eps"], group_rows=self.n_points)
+        numbered = self.attach(merged, numbers.selectExpr("node", "int(position - 1) AS cluster"), "node")
+        core = materialize(numbered.select("b", "cluster"))
+        touched = links.where("NOT is_core").join(broadcast_if_small(core, self.n_rows), "b")
+        clusters = core.union(touched.groupBy("a").min("cluster")).toDF("node", "cluster")
+        return self.attach(points, clusters, "node").selectExpr(
+            "eps", "point", "vector", "weight", f"nvl(cluster, {NOISE}) AS cluster", "is_core"
         )
-        targets = self.points.selectExpr("node AS other", "shard", "x AS other_x", "weight")
-        close = spread(facing, "other", "shard").join(spread(targets, "other", "shard"), ["other", "shard"])
-        close = close.where(self._within_eps("x[#] - other_x[#]"))
-        return close.groupBy("eps", "node", "other").agg(F.sum("weight").alias("weight"))
-
-    def _within_eps(self, difference: str) -> str:
-        """SQL for: the vector with this ``difference`` on each axis ``#`` is at most ``eps`` long."""
-        return f"sqrt({' + '.join(f'({difference}) * ({difference})'.replace('#', str(a)) for a in range(self.n_axes))}) <= eps"
+
+
+def _visits(points: DataFrame) -> DataFrame:
+    return points.withColumn("cell", F.explode("around"))
+
+
+def _visits_to_other_components(points: DataFrame) -> DataFrame:
+    """The visits that can still find something new.
+
+    Of two close points in different components at least one is outside the largest, and it has to
+    look only in cells that hold core points of a component other than its own.
+    """
+    core = points.where("is_core")
+    largest = first_per_group(core.groupBy("eps", "node").count(), ["eps"], [F.desc("count"), "node"])
+    uniform_cells = core.groupBy("cell").agg(F.expr("if(min(node) = max(node), min(node), NULL) AS node"))
+    # One row per radius, and one per cell.
+    outsiders = points.join(F.broadcast(largest), "node", "left_anti")
+    return materialize(_visits(outsiders).join(F.broadcast(uniform_cells), ["cell", "node"], "left_anti"))
+
+
+def _close(probes: pa.Table, members: pa.Table) -> Iterator[Block]:
+    """Which probes are within ``eps`` of which members; doubtful pairs are measured directly."""
+    left, right, eps = as_rows(probes["vector"]), as_rows(members["vector"]), probes["eps"][0].as_py()
+    for rows, columns, negated in left.negated_squared_distances(right):
+        error = ROUNDING * (left.squared_lengths[rows].max() + eps**2)
+        close = negated >= -(eps**2) - error
+        doubtful = close & (negated < error - eps**2)
+        if doubtful.any():
+            probe, member = np.nonzero(doubtful)
+            close[probe, member] = left.distances(probe + rows.start, right, member + columns.start) <= eps
+        yield Block(rows, columns, close)
+
+
+def _weight_within_reach(probes: pa.Table, members: pa.Table) -> pa.Table:
+    weights, totals = members["weight"].to_numpy().astype(float), np.zeros(probes.num_rows)
+    for rows, columns, close in _close(probes, members):
+        totals[rows] += close @ weights[columns]
+    return pa.table({"node": probes["node"], "weight": totals.astype(np.int64)})
+
+
+_LINKS = "a bigint, b bigint, is_core boolean"
+
+
+def _links(probes: pa.Table, members: pa.Table) -> pa.Table:
+    """A spanning forest of the tile's close core nodes, and each other probe's few close core nodes."""
+    nodes, codes = np.unique(np.concatenate([probes["node"], members["node"]]), return_inverse=True)
+    probe_nodes, member_nodes = np.split(codes, [probes.num_rows])
+    is_core, root = probes["is_core"].to_numpy(), np.arange(len(nodes), dtype=np.int32)
+    borders = []
+    for rows, columns, close in _close(probes, members):
+        a, b, border = probe_nodes[rows], member_nodes[columns], ~is_core[rows]
+        probe, member = np.nonzero(close[border])
+        borders.append(np.column_stack([a[border][probe], b[member]]))
+        close[border] = False
+        while (close := close & (root[a, None] != root[b])).any():
+            probe, member = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+            root = merge_roots(root, a[probe], b[close[probe].argmax(axis=1)])
+            root = merge_roots(root, a[close[:, member].argmax(axis=0)], b[member])
+    merged = np.flatnonzero(root != np.arange(len(nodes)))
+    ends = nodes[np.vstack([np.column_stack([merged, root[merged]]), *borders])]
+    return pa.table({"a": ends[:, 0], "b": ends[:, 1], "is_core": np.arange(len(ends)) < len(merged)})

@@ -2,35 +2,57 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.workspace import shuffle_width
 
-ROWS_PER_SALT = 20_000
-
-# Bounds the broadcast below. A key outside the hottest 4,096 holds under 1/4,096 of the rows.
+# The most rows of one key that a task should have to join.
+ROWS_PER_SALT = 50_000
+# The most narrow rows that are broadcast; some tens of megabytes.
+MAX_BROADCAST_ROWS = 400_000
+# Bounds the broadcast of hot keys. A key outside the hottest 4,096 holds under 1/4,096 of the rows.
 MAX_HOT_KEYS = 4096
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+def broadcast_if_small(rows: DataFrame, n_rows: float) -> DataFrame:
+    """Mark a table of narrow rows for broadcasting if ``n_rows``, a proven bound on its size, allows."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+
+
+def skew_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    *,
+    key_rows: float = math.inf,
+    lookup_rows: float = math.inf,
 ) -> DataFrame:
-    """Join skewed ``facts`` to a ``lookup`` that has few rows per ``key``.
+    """Join skewed ``facts`` to a ``lookup`` that has few rows per ``key``; ``how`` is inner or any left join.
 
     The facts of each hot key are split by a hash of their ``spread_by`` column, and only that
-    key's lookup rows are repeated for the pieces. ``how`` is an inner or any left join.
+    key's lookup rows are repeated for the pieces. Finding the hot keys costs a pass over the
+    facts, which a caller saves by giving a bound on the rows of the lookup or of any one key.
     """
+    if lookup_rows <= MAX_BROADCAST_ROWS or key_rows <= ROWS_PER_SALT:
+        return facts.join(broadcast_if_small(lookup, lookup_rows), key, how)
+
     most_salts = 4 * shuffle_width(facts.sparkSession)
     hot_keys = F.broadcast(
-        facts.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("_rows"))
-        .where(f"_rows > {rows_per_salt:d}")
+        facts.groupBy(key)
+        .agg(F.expr("count(*) AS _rows"))
+        .where(f"_rows > {ROWS_PER_SALT}")
         .orderBy(F.desc("_rows"), key)
         .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"int(least(ceil(_rows / {rows_per_salt:d}), {most_salts})) AS _salts")
+        .selectExpr(key, f"int(least(ceil(_rows / {ROWS_PER_SALT}), {most_salts})) AS _salts")
     )
-    split = facts.join(hot_keys, key, "left").withColumn("_salt", F.expr(f"pmod(hash({spread_by}), nvl(_salts, 1))"))
-    repeated = lookup.join(hot_keys, key, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
-    return split.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    # Facts without a key match nothing, so they can go anywhere.
+    salt = f"pmod(hash({spread_by}), nvl2({key}, nvl(_salts, 1), {most_salts})) AS _salt"
+    every_salt = "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt"
+    split = facts.join(hot_keys, key, "left").selectExpr("* EXCEPT (_salts)", salt)
+    repeated = lookup.join(hot_keys, key, "left").selectExpr("* EXCEPT (_salts)", every_salt)
+    return split.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -16,12 +16,15 @@ from pyspark.sql.types import StructType
 
 from starsift.workspace import shuffle_width, task_slots
 
-TILE_ROWS = 16_384
+# About the most probes and members of one tile.
+TILE_PROBES = 16_384
+TILE_MEMBERS = 65_536
 
 # Below this many pairs a further task costs more than it saves.
 _MIN_TILE_PAIRS = 250_000
-# The most bytes of partial sums that are added up in one place.
+# So many bytes of partial sums are added up in one place, but never fewer than so many sums.
 _MERGE_BYTES = 64 << 20
+_MIN_FAN_IN = 8
 
 
 def by_number(rows: DataFrame, column: str, n_groups: int) -> GroupedData:
@@ -39,19 +42,18 @@ def map_tiles(
     cell_sizes: Sequence[tuple[int, int]],
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
-    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Let ``kernel`` compare the probes of each ``cell`` with the members of the same cell.
 
     Both sides have the columns ``id`` and ``cell``; ``cell_sizes[c]`` is the number of probes and
-    of members in cell ``c``. A large cell is cut by id hash into tiles of about ``tile_rows`` rows
-    a side, so no task holds a whole cell. Pairs exist only inside the kernel, which reduces them
-    to a few rows per probe.
+    of members in cell ``c``. A large cell is cut by id hash into tiles of bounded size, so no
+    task holds all of it. Pairs exist only inside the kernel, which reduces them to a few rows per
+    probe.
     """
     n_probes, n_members = np.array(cell_sizes, dtype=float).T
     pairs_per_tile = max((n_probes * n_members).sum() / task_slots(probes.sparkSession), _MIN_TILE_PAIRS)
-    shards = np.ceil(n_members / tile_rows).clip(1)
-    blocks = np.maximum(np.ceil(n_probes / tile_rows), np.rint(n_probes * n_members / shards / pairs_per_tile)).clip(1)
+    shards = np.ceil(n_members / TILE_MEMBERS).clip(1)
+    blocks = np.maximum(np.ceil(n_probes / TILE_PROBES), np.rint(n_probes * n_members / shards / pairs_per_tile)).clip(1)
     ends = np.cumsum(blocks * shards)
     first, n_blocks, n_shards = (
         f"array({', '.join(str(int(n)) for n in per_cell)})[cell]" for per_cell in (ends - blocks * shards, blocks, shards)
@@ -77,7 +79,15 @@ def map_tiles(
     return probe_tiles.cogroup(member_tiles).applyInArrow(run, result_type)
 
 
-def sum_over_batches(rows: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def rows_per_cell(rows: DataFrame, n_cells: int) -> list[int]:
+    """How many rows each of the cells 0 to ``n_cells - 1`` has."""
+    counts = dict(rows.groupBy("cell").count().collect())
+    return [counts.get(cell, 0) for cell in range(n_cells)]
+
+
+def sum_over_batches(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], max_tasks: float = math.inf
+) -> np.ndarray:
     """Add up the arrays of a fixed ``shape`` that ``kernel`` computes from each batch of rows.
 
     Every task adds up its own batches, and the tasks' sums are merged in a tree, so the amount
@@ -94,9 +104,9 @@ def sum_over_batches(rows: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndar
     def add(partials: pa.Table) -> np.ndarray:
         return sum((np.frombuffer(total.as_buffer()).reshape(shape) for total in partials["total"]), np.zeros(shape))
 
-    n_partials = 2 * task_slots(rows.sparkSession)
+    n_partials = min(task_slots(rows.sparkSession), max_tasks)
     partials = rows.coalesce(n_partials).mapInArrow(sum_task, "total binary")
-    fan_in = max(_MERGE_BYTES // max(8 * math.prod(shape), 1), 16)
+    fan_in = max(_MERGE_BYTES // max(8 * math.prod(shape), 1), _MIN_FAN_IN)
     while n_partials > fan_in:
         n_partials = math.ceil(n_partials / fan_in)
         branches = by_number(partials.withColumn("branch", F.spark_partition_id() % n_partials), "branch", n_partials)

@@ -7,17 +7,20 @@ Both matrix classes offer the same products, so a kernel need not know which one
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# Values per block of pairwise products, and per block of gathered rows; the latter fits a core's cache.
-_PRODUCT_BLOCK = 2_000_000
+SPARSE_VECTOR = "struct<size:int,indices:array<int>,values:array<double>>"
+
+# Blocks of pairwise values and of gathered rows are sized to stay in a core's cache.
+_BLOCK_ROWS, _BLOCK_COLUMNS = 128, 2048
 _GATHER_BLOCK = 100_000
 # A column shared by more than this share of the pairs is cheaper to multiply densely.
-_DENSE_COLUMN_SHARE = 0.003
+_DENSE_COLUMN_SHARE = 0.004
 
 
 def slices(length: int, step: int) -> Iterator[slice]:
@@ -26,8 +29,18 @@ def slices(length: int, step: int) -> Iterator[slice]:
     return (slice(start, min(start + step, length)) for start in range(0, length, step))
 
 
+class Block(NamedTuple):
+    """One value per pair of some ``rows`` of one matrix and some rows, the ``columns``, of another."""
+
+    rows: slice
+    columns: slice
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class DenseRows:
+    """Dense vectors, one per row."""
+
     values: np.ndarray
 
     def __len__(self) -> int:
@@ -55,10 +68,24 @@ class DenseRows:
     def transposed(self) -> DenseRows:
         return DenseRows(self.values.T)
 
-    def inner_products(self, other: DenseRows) -> Iterator[tuple[slice, np.ndarray]]:
-        """The products with every row of ``other``, for one slice of the own rows at a time."""
-        for rows in slices(len(self), _PRODUCT_BLOCK // len(other)):
-            yield rows, self.values[rows] @ other.values.T
+    def inner_products(self, other: DenseRows) -> Iterator[Block]:
+        """The products with every row of ``other``, block by block, one slice of own rows after another."""
+        for rows in slices(len(self), _BLOCK_ROWS):
+            for columns in slices(len(other), _BLOCK_COLUMNS):
+                yield Block(rows, columns, self.values[rows] @ other.values[columns].T)
+
+    def negated_squared_distances(self, other: DenseRows) -> Iterator[Block]:
+        """Like :meth:`inner_products`; fast, but imprecise for rows that are nearly equal."""
+        left = np.column_stack([2 * self.values, -self.squared_lengths, -np.ones(len(self))])
+        right = np.column_stack([other.values, np.ones(len(other)), other.squared_lengths])
+        return DenseRows(left).inner_products(DenseRows(right))
+
+    def distances(self, rows: np.ndarray, other: DenseRows, other_rows: np.ndarray) -> np.ndarray:
+        """The precise Euclidean distances of some pairs."""
+        result = np.empty(len(rows))
+        for pairs in slices(len(rows), _GATHER_BLOCK // self.values.shape[1]):
+            result[pairs] = np.linalg.norm(self.values[rows[pairs]] - other.values[other_rows[pairs]], axis=1)
+        return result
 
 
 @dataclass(frozen=True)
@@ -71,10 +98,14 @@ class SparseRows:
     width: int
 
     @classmethod
-    def from_entries(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> SparseRows:
-        order = np.argsort(rows.astype(np.int64) * shape[1] + columns)
-        offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=shape[0])))
-        return cls(offsets, columns[order], values[order], shape[1])
+    def from_entries(
+        cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray | None, shape: tuple[int, int]
+    ) -> SparseRows:
+        """A matrix from entries in any order; those in one place are added up, or counted if they have no values."""
+        places, place = np.unique(rows.astype(np.int64) * shape[1] + columns, return_inverse=True)
+        offsets = np.searchsorted(places, np.arange(shape[0] + 1) * shape[1])
+        sums = np.bincount(place, values, len(places)).astype(float, copy=False)
+        return cls(offsets, (places % max(shape[1], 1)).astype(np.int32), sums, shape[1])
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -96,7 +127,18 @@ class SparseRows:
         offsets = np.append(0, np.cumsum(counts))
         entries = np.repeat(self.offsets[rows] - offsets[:-1], counts)
         entries += np.arange(len(entries))
-        return SparseRows(offsets, self.indices[entries], self.values[entries], self.width)
+        return SparseRows(offsets, self.indices.take(entries), self.values.take(entries), self.width)
+
+    def normalized(self) -> SparseRows:
+        """Rows of length 1; zero rows stay zero."""
+        lengths = np.sqrt(self.squared_lengths)
+        return replace(self, values=self.values / np.where(lengths > 0, lengths, 1)[self.entry_rows])
+
+    def to_arrow(self) -> pa.StructArray:
+        """The rows as a sparse ``vector`` column."""
+        lists = (pa.ListArray.from_arrays(self.offsets, part) for part in (self.indices.astype(np.int32), self.values))
+        sizes = np.full(len(self), self.width, np.int32)
+        return pa.StructArray.from_arrays([sizes, *lists], ["size", "indices", "values"])
 
     def to_dense(self) -> np.ndarray:
         dense = np.zeros((len(self), self.width))
@@ -118,20 +160,29 @@ class SparseRows:
 
     @cached_property
     def transposed(self) -> SparseRows:
-        return SparseRows.from_entries(self.indices, self.entry_rows, self.values, (self.width, len(self)))
+        order = np.argsort(self.indices.astype(np.min_scalar_type(self.width)), kind="stable")
+        offsets = np.append(0, np.cumsum(np.bincount(self.indices, minlength=self.width)))
+        return SparseRows(offsets, self.entry_rows[order], self.values[order], len(self))
 
-    def inner_products(self, other: SparseRows) -> Iterator[tuple[slice, np.ndarray]]:
+    def inner_products(self, other: SparseRows) -> Iterator[Block]:
         """Like the dense method. Common columns are multiplied densely, the rest through postings."""
         pairs = np.bincount(self.indices, minlength=self.width) * np.bincount(other.indices, minlength=self.width)
         common = pairs > _DENSE_COLUMN_SHARE * len(self) * len(other)
-        rare, postings = self._columns(~common), other._columns(~common).transposed
-        dense_self, dense_other = (DenseRows(side._columns(common).to_dense()) for side in (self, other))
-        for rows, products in dense_self.inner_products(dense_other):
-            for row, scores in enumerate(products, rows.start):
-                entries = slice(rare.offsets[row], rare.offsets[row + 1])
-                hits = postings.take(rare.indices[entries])
-                np.add.at(scores, hits.indices, hits.values * np.repeat(rare.values[entries], hits.counts))
-            yield rows, products
+        rare, other_rare = (side._columns(~common & (pairs > 0)) for side in (self, other))
+        postings = {
+            part.start: other_rare.take(np.arange(part.start, part.stop)).transposed
+            for part in slices(len(other), _BLOCK_COLUMNS)
+        }
+        dense, other_dense = (DenseRows(side._columns(common).to_dense()) for side in (self, other))
+        for block in dense.inner_products(other_dense):
+            entries = slice(rare.offsets[block.rows.start], rare.offsets[block.rows.stop])
+            hits = postings[block.columns.start].take(rare.indices[entries])
+            places = np.repeat((rare.entry_rows[entries] - block.rows.start) * block.values.shape[1], hits.counts)
+            places += hits.indices
+            products = np.repeat(rare.values[entries], hits.counts)
+            products *= hits.values
+            np.add.at(block.values.ravel(), places, products)
+            yield block
 
     def _columns(self, wanted: np.ndarray) -> SparseRows:
         kept = wanted[self.indices]

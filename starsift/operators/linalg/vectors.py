@@ -14,14 +14,9 @@ def dense_vectors(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     return rows.selectExpr(f"`{key}` AS id", f"array({values}) AS vector")
 
 
-def sparse_vectors(entries: DataFrame, size: int, ids: DataFrame | None = None) -> DataFrame:
-    """``(id, feature, value)`` entries with features below ``size`` as one sparse vector per id.
-
-    Those of ``ids`` that have no entries get the zero vector.
-    """
+def sparse_vectors(entries: DataFrame, size: int) -> DataFrame:
+    """``(id, feature, value)`` entries with distinct features below ``size`` as one sparse vector per id."""
     packed = entries.groupBy("id").agg(F.expr("sort_array(collect_list((feature, value))) AS entries"))
-    if ids is not None:
-        packed = ids.join(packed, "id", "left").selectExpr("id", "nvl(entries, array()) AS entries")
     return packed.selectExpr("id", f"({size:d} AS size, entries.feature AS indices, entries.value AS values) AS vector")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import newest_first
-from starsift.operators.joins import salted_join
+from starsift.operators.joins import skew_join
 from starsift.operators.ranking import top_per_group, with_position
 
 RECENT_REVIEWS = 5
@@ -16,14 +16,14 @@ HISTORY_PAGE_ROWS = 1000
 def product_details(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Title and description for each request that names a known product."""
     details = products.select("parent_asin", "title", "description")
-    answers = salted_join(requests.select("lookup_id", "parent_asin"), details, "parent_asin", "lookup_id")
+    answers = skew_join(requests.select("lookup_id", "parent_asin"), details, "parent_asin", "lookup_id")
     return answers.select("lookup_id", *details.columns)
 
 
 def rating_stats(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review count and mean rating for each request; 0 and null for an unknown product."""
     stats = reviews.groupBy("parent_asin").agg(F.expr("count(*) AS n_reviews"), F.expr("avg(rating) AS avg_rating"))
-    answers = salted_join(requests.select("lookup_id", "parent_asin"), stats, "parent_asin", "lookup_id", "left")
+    answers = skew_join(requests.select("lookup_id", "parent_asin"), stats, "parent_asin", "lookup_id", "left")
     return answers.selectExpr("lookup_id", "parent_asin", "nvl(n_reviews, 0) AS n_reviews", "avg_rating")
 
 
@@ -40,9 +40,9 @@ def review_histories(requests: DataFrame, reviews: DataFrame, page_rows: int = H
     """
     columns = ("user_id", "line_no", "parent_asin", "rating", "ts")
     requests = requests.select("lookup_id", "user_id")
-    wanted = salted_join(reviews.select(*columns), requests.select("user_id").distinct(), "user_id", "line_no")
+    wanted = skew_join(reviews.select(*columns), requests.select("user_id").distinct(), "user_id", "line_no")
     history = with_position(wanted, newest_first(), within=["user_id"])
     paged = history.withColumn("page", F.expr(f"(position - 1) div {page_rows:d}"))
     pages = paged.where(f"(position - 1) % {page_rows:d} = 0").select("user_id", "page")
-    requested_pages = salted_join(requests, pages, "user_id", "lookup_id")
+    requested_pages = skew_join(requests, pages, "user_id", "lookup_id")
     return requested_pages.join(paged, ["user_id", "page"]).select("lookup_id", "position", *columns)

@@ -17,18 +17,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import best_first, comparable
-from starsift.operators.joins import salted_join
+from starsift.operators.joins import broadcast_if_small, skew_join
 from starsift.operators.neighbours.copies import Copies
 from starsift.operators.ranking import top_per_group
-from starsift.workspace import materialize, materialize_measured, spread
+from starsift.workspace import concurrently, materialize, materialize_counted, materialize_measured, spread
 
 # A feature with more holders than this is crowded.
 MAX_RARE_HOLDERS = 512
+# The postings of a vector longer than this are spread over all tasks.
+_MAX_WHOLE_PROBE = 10_000
+
+# What identifies a pair of vectors and is needed to score it.
+PAIR = ("slot", "m_slot", "energy", "m_energy", "size", "m_size")
 
 
 @dataclass(frozen=True)
@@ -56,15 +62,14 @@ JACCARD = Measure(
 )
 
 
-def cooccurrence_neighbours(
-    entries: DataFrame, k: int, measure: Measure, only: Sequence | None = None, max_rare: int = MAX_RARE_HOLDERS
-) -> DataFrame:
+def cooccurrence_neighbours(entries: DataFrame, k: int, measure: Measure, only: Sequence | None = None) -> DataFrame:
     """The ``k`` best other ids with a score above 0, and the ``dot`` product behind each score.
 
-    ``entries`` has one row ``(id, feature, value)`` per id and feature.
+    ``entries`` has one row ``(id, feature, value)`` per id and feature. It is read several times,
+    so it should be a stored table.
     """
-    index = PostingIndex.build(entries, k, measure, only, max_rare)
-    return index.hand_out(index.search(index.postings.where("asks")))
+    index = PostingIndex.build(entries, k, measure, only)
+    return index.hand_out(index.search())
 
 
 def as_members(rows: DataFrame, *kept: str) -> DataFrame:
@@ -85,77 +90,107 @@ class PostingIndex:
     slots: DataFrame
     postings: DataFrame
     measure: Measure
-    has_crowds: bool
-    crowds_overlap: bool
+    n_postings: int
+    n_crowded: int
+    longest: int
+    several_crowds: bool
     has_signed: bool
 
     @classmethod
-    def build(
-        cls, entries: DataFrame, k: int, measure: Measure, only: Sequence | None = None, max_rare: int = MAX_RARE_HOLDERS
-    ) -> PostingIndex:
-        entries = materialize(entries.selectExpr("id", "feature", "double(value) AS value").where("value * value > 0"))
+    def build(cls, entries: DataFrame, k: int, measure: Measure, only: Sequence | None = None) -> PostingIndex:
+        entries = entries.selectExpr("id", "feature", "double(value) AS value").where("value * value > 0")
         vectors = entries.groupBy("id").agg(
             F.expr("(bit_xor(xxhash64(feature, value)) AS high, bit_xor(xxhash64(value, feature)) AS low) AS copy_key"),
             F.expr("sum(value * value) AS energy"),
             F.expr("count(*) AS size"),
             F.expr("min(value) < 0 AS signed"),
         )
-        copies = Copies.collapse(vectors, k, only)
-        slots = materialize(copies.candidates.orderBy("id").withColumn("slot", F.monotonically_increasing_id()))
-        crowds = entries.groupBy("feature").agg(F.expr("count(*) AS crowd")).where(f"crowd > {max_rare:d}")
-        marked = salted_join(entries, crowds, "feature", "id", "left")
+        holders = entries.groupBy("feature").agg(F.expr("count(*) AS crowd"))
+        copies, (crowds, n_crowds) = concurrently(
+            entries.sparkSession,
+            lambda: Copies.collapse(vectors, k, only),
+            lambda: materialize_counted(holders.where(f"crowd > {MAX_RARE_HOLDERS}")),
+        )
+        slots = materialize(copies.candidates.orderBy("id").selectExpr("*", "monotonically_increasing_id() AS slot"))
+        marked = skew_join(entries, crowds, "feature", "id", "left", lookup_rows=n_crowds)
+        numbered = skew_join(marked, slots.drop("copy_key"), "id", "feature", lookup_rows=copies.n_rows)
         postings, facts = materialize_measured(
-            salted_join(marked, slots.drop("copy_key"), "id", "feature").drop("id"),
-            has_crowds=F.expr("count(crowd) > 0"),
-            crowds_overlap=F.expr("NOT min(nvl2(crowd, feature, NULL)) <=> max(nvl2(crowd, feature, NULL))"),
+            numbered.drop("id"),
+            n_postings=F.expr("count(*)"),
+            n_crowded=F.expr("count(crowd)"),
+            longest=F.expr("nvl(max(size), 0)"),
             has_signed=F.expr("count_if(signed AND crowd IS NOT NULL) > 0"),
         )
-        return cls(copies, slots, postings, measure, **facts)
+        return cls(copies, slots, postings, measure, several_crowds=n_crowds > 1, **facts)
 
-    @property
-    def depth(self) -> int:
-        """Hits to find per probe: one more than asked for, because the probe finds itself."""
-        return self.copies.k + 1
+    def search(self, askers: DataFrame | None = None) -> DataFrame:
+        """Hits ``(slot, m_slot, score, dot)`` that include the best of each asking vector, or of some slots."""
+
+        def asking(postings: DataFrame) -> DataFrame:
+            return postings.where("asks") if askers is None else postings.join(self.per_slot(askers), "slot", "left_semi")
 
-    def search(self, probes: DataFrame) -> DataFrame:
-        """Hits ``(slot, m_slot, score, dot)`` that include the best of each vector whose postings are given."""
-        first = self._best(self._first_pass(probes))
-        if not (self.crowds_overlap or self.has_signed):
+        hits = self._first_pass(asking(self.postings))
+        first = top_per_group(hits, ["slot"], best_first("m_slot"), self._depth)
+        if not (self.several_crowds or self.has_signed):
             return first.drop("rank")
+
         first = materialize(first)
-        missed = self._within_reach(probes, first).join(first, ["slot", "m_slot"], "left_anti")
-        return first.drop("rank").unionByName(self.score(missed))
+        last = first.where(f"rank = {self._depth}")
+        bars = last.select("slot", comparable("score").alias("bar"), F.expr("m_slot AS bar_slot"))
+        pairs = self._within_reach(asking(self._crowded).join(self.per_slot(bars), "slot", "left"))
+        # A pair with a common rare feature was scored in full by the first pass. Leaving that part
+        # out here understates it, which is harmless unless the part can be negative.
+        scored = self.score(pairs) if self.has_signed else self._complete(pairs.selectExpr("*", "0D AS dot"))
+        better = scored.where(_beats_bar(F.col("score"))).select(hits.columns)
+        return first.drop("rank").union(better.join(first, ["slot", "m_slot"], "left_anti"))
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """The hits among distinct pairs, which have ``slot``, ``size`` and ``energy`` of both sides."""
-        return self._scored(_add_products(pairs.withColumn("dot", F.lit(0.0)), self.postings))
+        """The hits among distinct pairs that have the columns of ``PAIR``."""
+        return self._hits(_add_products(pairs.selectExpr("*", "0D AS dot"), self.postings, self.n_postings))
+
+    def per_slot(self, rows: DataFrame) -> DataFrame:
+        """A table with at most one row per vector, marked for broadcasting if there are few vectors."""
+        return broadcast_if_small(rows, self.copies.n_rows)
 
     def hand_out(self, hits: DataFrame) -> DataFrame:
         """The final lists, with ids in place of slots."""
-        named = hits.join(self.slots.select("slot", "copy_key"), "slot")
-        named = named.join(self.slots.selectExpr("slot AS m_slot", "id AS neighbour"), "m_slot")
-        return self.copies.hand_out(named.select("copy_key", "neighbour", "score", "dot"))
+        names = self.per_slot(self.slots.select("slot", "copy_key", "id"))
+        named = hits.join(names, "slot").join(as_members(names), "m_slot")
+        return self.copies.hand_out(named.selectExpr("copy_key", "m_id AS neighbour", "score", "dot"))
 
-    def _scored(self, pairs: DataFrame) -> DataFrame:
-        return pairs.where("dot > 0").selectExpr("slot", "m_slot", f"{self.measure.score} AS score", "dot")
+    @property
+    def _depth(self) -> int:
+        """Hits to find per probe: one more than asked for, because the probe finds itself."""
+        return self.copies.k + 1
 
-    def _best(self, hits: DataFrame) -> DataFrame:
-        return top_per_group(hits, ["slot"], best_first("m_slot"), self.depth)
+    @cached_property
+    def _crowded(self) -> DataFrame:
+        """The crowded postings with the ``own`` and ``rest`` that :class:`Measure` describes."""
+        crowded = self.postings.where("crowd IS NOT NULL").selectExpr("*", "value * value / energy AS own")
+        if not self.several_crowds:
+            return crowded.selectExpr("*", "0D AS rest")
+        before = "PARTITION BY slot ORDER BY crowd DESC, feature ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return materialize(crowded.selectExpr("*", f"nvl(sum(value * value) OVER ({before}), 0) / (value * value) AS rest"))
+
+    def _hits(self, pairs: DataFrame) -> DataFrame:
+        kept = (name for name in pairs.columns if name not in PAIR)
+        return pairs.where("dot > 0").selectExpr("slot", "m_slot", f"{self.measure.score} AS score", *kept)
+
+    def _complete(self, pairs: DataFrame) -> DataFrame:
+        """The hits among pairs whose ``dot`` lacks only the crowded features."""
+        return self._hits(_add_products(pairs, self._crowded, self.n_crowded) if self.n_crowded else pairs)
 
     def _first_pass(self, probes: DataFrame) -> DataFrame:
         """Exact scores against all holders of the probe's rare features and the champions of its others."""
         columns = ["feature", "slot", "energy", "size", "value"]
         members = self.postings.where("crowd IS NULL").select(columns)
-        if self.has_crowds:
-            # Champions only nominate a pair here; all crowded products are added below.
+        if self.n_crowded:
+            # Champions only nominate a pair here; all crowded products are added afterwards.
             members = members.union(self._champions().withColumn("value", F.lit(0.0)).select(columns))
-        products = spread(probes.select(columns), "feature").join(as_members(members, "feature"), "feature")
-        pairs = (
-            spread(products.selectExpr(*_PAIR, "value * m_value AS product"), "slot")
-            .groupBy(*_PAIR)
-            .agg(F.expr("sum(product) AS dot"))
-        )
-        return self._scored(_add_products(pairs, self.postings.where("crowd IS NOT NULL")) if self.has_crowds else pairs)
+        # With broadcast members, keeping a probe in one partition saves shuffling its pairs.
+        by_probe = spread(probes.select(columns), *(["slot"] if self.longest <= _MAX_WHOLE_PROBE else ["slot", "feature"]))
+        products = skew_join(by_probe, as_members(members, "feature"), "feature", "slot", lookup_rows=self.n_postings)
+        return self._complete(products.groupBy(*PAIR).agg(F.expr("sum(value * m_value) AS dot")))
 
     def _champions(self) -> DataFrame:
         """Per crowded feature, the holders in which it weighs most, alone and with more crowded ones.
@@ -163,54 +198,45 @@ class PostingIndex:
         The first kind makes the search exact. The second kind only raises the bars, so that the
         second pass finds less to do.
         """
-        crowded = _with_shares(self.postings).where("NOT signed")
-        alone = top_per_group(crowded, ["feature"], [F.desc("own"), "slot"], self.depth)
-        if not self.crowds_overlap:
+        holders = self._crowded.where("NOT signed")
+        alone = top_per_group(holders, ["feature"], [F.desc("own"), "slot"], self._depth)
+        if not self.several_crowds:
             return alone
-        together = top_per_group(crowded.where("rest > 0"), ["feature"], [F.expr("-own * (1 + rest)"), "slot"], self.depth)
-        return alone.union(together)
-
-    def _within_reach(self, probes: DataFrame, found: DataFrame) -> DataFrame:
-        """The pairs on crowded features whose bound beats the last of the probe's ``found`` hits."""
-        last = found.where(f"rank = {self.depth}")
-        bars = last.select("slot", comparable("score").alias("bar"), F.col("m_slot").alias("bar_slot"))
-        probes, holders = _with_shares(probes).join(bars, "slot", "left"), _with_shares(self.postings)
+        order = [F.expr("-own * (1 + rest)"), "slot"]
+        return alone.union(top_per_group(holders.where("rest > 0"), ["feature"], order, self._depth))
+
+    def _within_reach(self, probes: DataFrame) -> DataFrame:
+        """The pairs whose bound, on one of the crowded postings ``probes``, beats the probe's bar."""
+        holders = self._crowded
         if not self.has_signed:
             probes, holders = probes.where("rest > 0"), holders.where("rest > 0")
-
         # Holders with like shares form a block, which is tested once on behalf of them all.
-        holders = holders.withColumn("block", F.expr("hash(floor(4 * log2(own)), floor(2 * log2(rest)), signed)"))
+        holders = holders.selectExpr("*", "xxhash64(floor(4 * log2(own)), floor(2 * log2(rest)), signed) AS block")
         blocks = holders.groupBy("feature", "block", "signed").agg(
-            F.max("own").alias("own"), F.max("rest").alias("rest"), F.min("slot").alias("slot")
+            F.expr("max(own) AS own"), F.expr("max(rest) AS rest"), F.expr("min(slot) AS slot")
+        )
+        blocks, holders = (
+            broadcast_if_small(as_members(side, "feature", "block"), self.n_crowded) for side in (blocks, holders)
         )
         # Champions already settle a pair with one common feature, unless negative values upset their order.
         unsettled = F.expr("rest > 0 AND m_rest > 0 OR signed OR m_signed")
-        margin = comparable(F.expr(f"least({self.measure.bound}, 1) + 1e-15")) - F.col("bar")
-        promising = unsettled & F.coalesce((margin > 0) | (margin == 0) & F.expr("m_slot < bar_slot"), F.lit(True))
-
-        visits = spread(probes, "slot").join(as_members(blocks, "feature", "block"), "feature").where(promising)
-        reached = visits.select(*probes.columns, "block").join(as_members(holders, "feature", "block"), ["feature", "block"])
-        return reached.where(promising).select(*_PAIR).distinct()
-
+        promising = unsettled & _beats_bar(F.expr(f"least({self.measure.bound}, 1) + 1e-15"))
+        visits = spread(probes, "slot").join(blocks, "feature").where(promising).select(*probes.columns, "block")
+        return visits.join(holders, ["feature", "block"]).where(promising).select(*PAIR, "bar", "bar_slot").distinct()
 
-_PAIR = ("slot", "m_slot", "energy", "m_energy", "size", "m_size")
 
-
-def _with_shares(postings: DataFrame) -> DataFrame:
-    """The crowded postings with the ``own`` and ``rest`` that :class:`Measure` describes."""
-    more_crowded = "PARTITION BY slot ORDER BY crowd DESC, feature ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return postings.where("crowd IS NOT NULL").selectExpr(
-        "*",
-        "value * value / energy AS own",
-        f"nvl(sum(value * value) OVER ({more_crowded}), 0D) / (value * value) AS rest",
-    )
+def _beats_bar(score: Column) -> Column:
+    """Whether a member with this score would displace the probe's last hit, if it has a full list."""
+    margin = comparable(score) - F.col("bar")
+    return F.coalesce((margin > 0) | (margin == 0) & F.expr("m_slot < bar_slot"), F.lit(True))
 
 
-def _add_products(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+def _add_products(pairs: DataFrame, postings: DataFrame, n_postings: int) -> DataFrame:
     """Add to each pair's ``dot`` its products on ``postings``, walking the shorter of the two vectors."""
+    entries = broadcast_if_small(postings.select("slot", "feature", "value"), n_postings)
     sided = pairs.selectExpr(
         "*", "if(size <= m_size, slot, m_slot) AS shorter", "if(size <= m_size, m_slot, slot) AS longer"
     )
-    walked = sided.join(postings.selectExpr("slot AS shorter", "feature", "value"), "shorter", "left")
-    met = walked.join(postings.selectExpr("slot AS longer", "feature", "value AS other"), ["longer", "feature"], "left")
-    return met.groupBy(*_PAIR).agg(F.expr("max(dot) + nvl(sum(value * other), 0D) AS dot"))
+    walked = sided.join(entries.toDF("shorter", "feature", "value"), "shorter", "left")
+    met = walked.join(entries.toDF("longer", "feature", "other"), ["longer", "feature"], "left")
+    return met.groupBy(pairs.drop("dot").columns).agg(F.expr("max(dot) + nvl(sum(value * other), 0) AS dot"))

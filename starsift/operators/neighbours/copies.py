@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import best_first
-from starsift.operators.joins import salted_join
+from starsift.operators.joins import skew_join
 from starsift.operators.ranking import top_per_group
-from starsift.workspace import materialize
+from starsift.workspace import materialize_counted
 
 
 def fingerprint(value: Column | str) -> Column:
@@ -34,11 +34,12 @@ class Copies:
     wanted: DataFrame
     candidates: DataFrame
     k: int
+    n_rows: int
 
     @classmethod
     def collapse(cls, rows: DataFrame, k: int, only: Sequence | None = None) -> Copies:
         """Prepare a search for ``k`` neighbours of every id, or of ``only`` some."""
-        rows = materialize(rows)
+        rows, n_rows = materialize_counted(rows)
         wanted = rows.select("id", "copy_key")
         candidates = top_per_group(rows, ["copy_key"], ["id"], k + 1).withColumn("asks", F.expr("rank = 1")).drop("rank")
         if only is not None:
@@ -46,7 +47,7 @@ class Copies:
             groups = F.broadcast(wanted.selectExpr("copy_key", "true AS wanted").distinct())
             marked = candidates.join(groups, "copy_key", "left")
             candidates = marked.withColumn("asks", F.expr("asks AND wanted IS NOT NULL")).drop("wanted")
-        return cls(wanted, candidates, k)
+        return cls(wanted, candidates, k, n_rows)
 
     def hand_out(self, hits: DataFrame, lowest_wins: bool = False) -> DataFrame:
         """Turn the groups' ``(copy_key, neighbour, score, ...)`` hits into a ranked list for each member.
@@ -58,5 +59,6 @@ class Copies:
         best = top_per_group(hits, ["copy_key"], best_first("neighbour", lowest_wins), self.k + 1)
         lists = best.groupBy("copy_key").agg(F.expr(f"sort_array(collect_list((rank, ({fields}) AS hit))).hit AS hits"))
         others = f"slice(filter(hits, hit -> hit.neighbour != id), 1, {self.k})"
-        listed = salted_join(self.wanted, lists, "copy_key", "id").selectExpr("id", f"posexplode({others}) AS (place, hit)")
+        joined = skew_join(self.wanted, lists, "copy_key", "id", key_rows=self.n_rows)
+        listed = joined.selectExpr("id", f"posexplode({others}) AS (place, hit)")
         return listed.selectExpr("id", "place + 1 AS rank", "hit.*")

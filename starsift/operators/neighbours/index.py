@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.linalg.blocks import TILE_ROWS, map_tiles
+from starsift.operators.linalg.blocks import map_tiles
 from starsift.operators.neighbours.copies import Copies, fingerprint
 from starsift.operators.neighbours.selection import TileSearch
 from starsift.workspace import materialize_measured
@@ -39,20 +39,10 @@ class VectorIndex:
 
 
 def search_tiles(
-    probes: DataFrame,
-    members: DataFrame,
-    cell_sizes: Sequence[tuple[int, int]],
-    search: TileSearch,
-    tile_rows: int = TILE_ROWS,
+    probes: DataFrame, members: DataFrame, cell_sizes: Sequence[tuple[int, int]], search: TileSearch
 ) -> DataFrame:
     """Each probe's best ``(copy_key, neighbour, score)`` per tile. Rows without a ``cell`` are in cell 0."""
     key_type, id_type = probes.schema["copy_key"].dataType, members.schema["id"].dataType
     schema = f"copy_key {key_type.simpleString()}, neighbour {id_type.simpleString()}, score double"
     probes, members = (side if "cell" in side.columns else side.withColumn("cell", F.lit(0)) for side in (probes, members))
-    return map_tiles(probes, members.select("id", "cell", "vector"), cell_sizes, search, schema, tile_rows)
-
-
-def rows_per_cell(rows: DataFrame, n_cells: int) -> list[int]:
-    """How many rows each of the cells 0 to ``n_cells - 1`` has."""
-    counts = dict(rows.groupBy("cell").count().collect())
-    return [counts.get(cell, 0) for cell in range(n_cells)]
+    return map_tiles(probes, members.select("id", "cell", "vector"), cell_sizes, search, schema)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from starsift.functions.ordering import SCORE_SCALE
-from starsift.operators.linalg.matrices import DenseRows, Rows, as_rows, slices
+from starsift.operators.linalg.matrices import Block, DenseRows, Rows, as_rows
 
 # Two scores further apart than this cannot rank as equal.
 TIE_WIDTH = 2 / SCORE_SCALE
@@ -21,6 +23,8 @@ _NO_FLOOR = -1e300
 
 
 class Metric(Enum):
+    """How two vectors are compared."""
+
     INNER_PRODUCT = "inner_product"
     COSINE = "cosine"
     EUCLIDEAN = "euclidean"
@@ -44,11 +48,14 @@ class TileSearch:
 
     metric: Metric
     k: int
+    positive_only: bool = False
 
     def __call__(self, probes: pa.Table, members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
         probe, member, score = self.best_pairs(probes, members)
-        return pa.table({"copy_key": probes["copy_key"].take(probe), "neighbour": members["id"].take(member), "score": score})
+        return pa.table(
+            {"copy_key": probes["copy_key"].take(probe), "neighbour": members["id"].take(member), "score": score}
+        )
 
     def bars(self, probes: pa.Table, members: pa.Table) -> np.ndarray:
         """Each probe's ``k``-th best score here, or the worst possible one if it has fewer hits."""
@@ -61,41 +68,58 @@ class TileSearch:
     def best_pairs(self, probes: pa.Table, members: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probe row, member row and score of the hits, best first per probe, ties by member row."""
         left, right = self.metric.rows(probes["vector"]), self.metric.rows(members["vector"])
-        scorer = _Distances(left, right) if self.metric.lowest_wins else _Products(left, right)
+        scorer = _Distances(left, right) if self.metric.lowest_wins else _Products(left, right, self.positive_only)
         floors = np.full(len(left), _NO_FLOOR)
         if "bar" in probes.column_names:
             floors = np.maximum(floors, scorer.closeness_of(probes["bar"].to_numpy()))
-        skipped_probe, skipped_member = _excluded_pairs(probes, members)
+        blocks = scorer.closeness()
+        if "excluded" in probes.column_names:
+            blocks = _without_excluded(blocks, probes["excluded"].combine_chunks(), members["id"].combine_chunks())
 
         found = []
-        for rows, closeness in scorer.closeness():
-            skipped = slice(*np.searchsorted(skipped_probe, [rows.start, rows.stop]))
-            closeness[skipped_probe[skipped] - rows.start, skipped_member[skipped]] = -np.inf
-            floor = scorer.allow_ties(rows, np.maximum(floors[rows], _reached_by_k(closeness, self.k)))
-            probe, member = np.divmod(np.flatnonzero(closeness >= floor[:, None]), len(right))
-            score = scorer.score(probe + rows.start, member, closeness[probe, member])
-            order = np.lexsort((np.rint(score * SCORE_SCALE) * (1 if self.metric.lowest_wins else -1), probe))
-            best = order[np.arange(len(order)) - np.searchsorted(probe, probe) < self.k]
-            found.append((probe[best] + rows.start, member[best], score[best]))
+        for rows, row_blocks in groupby(blocks, key=lambda block: block.rows):
+            probe, member, closeness = self._shortlist(row_blocks, floors[rows], scorer)
+            score = scorer.score(probe, member, closeness)
+            order = np.lexsort((member, np.rint(score * SCORE_SCALE) * (1 if self.metric.lowest_wins else -1), probe))
+            best = order[np.arange(len(order)) - np.searchsorted(probe[order], probe[order]) < self.k]
+            found.append((probe[best], member[best], score[best]))
         return tuple(np.concatenate(part) for part in zip(*found))
 
-
-def _reached_by_k(closeness: np.ndarray, k: int) -> np.ndarray:
-    """Per row, a value that at least ``k`` entries reach and few more do; far cheaper than sorting."""
-    n_rows, n_columns = closeness.shape
-    if n_columns < k:
-        return np.full(n_rows, -np.inf)
-    n_groups = min(max(8 * k, 256), n_columns)
-    maxima = closeness[:, : n_columns - n_columns % n_groups].reshape(n_rows, -1, n_groups).max(axis=1)
-    return np.partition(maxima, -k, axis=1)[:, -k]
-
-
-def _excluded_pairs(probes: pa.Table, members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    if "excluded" not in probes.column_names:
-        return np.zeros(0, int), np.zeros(0, int)
-    lists = probes["excluded"].combine_chunks()
-    member = pc.index_in(lists.flatten(), members["id"].combine_chunks())
-    return lists.value_parent_indices().filter(member.is_valid()).to_numpy(), member.drop_null().to_numpy()
+    def _shortlist(self, blocks: Iterator[Block], floor: np.ndarray, scorer: _Products | _Distances) -> list[np.ndarray]:
+        """Probe, member and closeness of the pairs that may be among a probe's best, ties included.
+
+        Columns are taken in groups. The ``k``-th highest of the group maxima seen so far is reached
+        by at least ``k`` members, so only the few groups that reach it need a second look.
+        """
+        n_groups = max(128, 1 << (4 * self.k).bit_length())
+        leading = np.full((len(floor), self.k), -np.inf)
+        pairs = []
+        for rows, columns, closeness in blocks:
+            if closeness.shape[1] % n_groups:
+                closeness = np.pad(closeness, ((0, 0), (0, -closeness.shape[1] % n_groups)), constant_values=-np.inf)
+            grouped = closeness.reshape(len(floor), -1, n_groups)
+            maxima = grouped.max(axis=1)
+            leading = np.partition(np.hstack([leading, maxima]), -self.k, axis=1)[:, -self.k :]
+            needed = scorer.allow_ties(rows, np.maximum(floor, leading[:, 0]))
+            probe, group = np.nonzero(maxima >= needed[:, None])
+            values = grouped[probe, :, group]
+            hit, step = np.nonzero(values >= needed[probe, None])
+            pairs.append((probe[hit], columns.start + step * n_groups + group[hit], values[hit, step]))
+        probe, member, closeness = (np.concatenate(part) for part in zip(*pairs))
+        kept = closeness >= needed[probe]
+        return [probe[kept] + rows.start, member[kept], closeness[kept]]
+
+
+def _without_excluded(blocks: Iterator[Block], excluded: pa.ListArray, member_ids: pa.Array) -> Iterator[Block]:
+    position = pc.index_in(excluded.flatten(), member_ids)
+    probes = excluded.value_parent_indices().filter(position.is_valid()).to_numpy()
+    members = position.drop_null().to_numpy()
+    for block in blocks:
+        span = slice(*np.searchsorted(probes, [block.rows.start, block.rows.stop]))
+        probe, member = probes[span] - block.rows.start, members[span] - block.columns.start
+        inside = (member >= 0) & (member < block.values.shape[1])
+        block.values[probe[inside], member[inside]] = -np.inf
+        yield block
 
 
 @dataclass(frozen=True)
@@ -104,15 +128,17 @@ class _Products:
 
     left: Rows
     right: Rows
+    positive_only: bool
 
-    def closeness(self):
+    def closeness(self) -> Iterator[Block]:
         return self.left.inner_products(self.right)
 
     def closeness_of(self, scores: np.ndarray) -> np.ndarray:
         return scores
 
     def allow_ties(self, rows: slice, floor: np.ndarray) -> np.ndarray:
-        return floor - TIE_WIDTH - ROUNDING * np.abs(floor)
+        lowered = floor - TIE_WIDTH - ROUNDING * np.abs(floor)
+        return lowered.clip(np.finfo(float).tiny) if self.positive_only else lowered
 
     def score(self, probe: np.ndarray, member: np.ndarray, closeness: np.ndarray) -> np.ndarray:
         return closeness
@@ -125,12 +151,8 @@ class _Distances:
     left: DenseRows
     right: DenseRows
 
-    def closeness(self):
-        """Minus the squared distances."""
-        left, right = self.left, self.right
-        extended_left = np.column_stack([2 * left.values, -left.squared_lengths, -np.ones(len(left))])
-        extended_right = np.column_stack([right.values, np.ones(len(right)), right.squared_lengths])
-        return DenseRows(extended_left).inner_products(DenseRows(extended_right))
+    def closeness(self) -> Iterator[Block]:
+        return self.left.negated_squared_distances(self.right)
 
     def closeness_of(self, scores: np.ndarray) -> np.ndarray:
         return -(scores**2)
@@ -141,7 +163,4 @@ class _Distances:
         return -((np.sqrt(squared + error) + TIE_WIDTH) ** 2) - error
 
     def score(self, probe: np.ndarray, member: np.ndarray, closeness: np.ndarray) -> np.ndarray:
-        distances = np.empty(len(probe))
-        for pairs in slices(len(probe), 4096):
-            distances[pairs] = np.linalg.norm(self.left.values[probe[pairs]] - self.right.values[member[pairs]], axis=1)
-        return distances
+        return self.left.distances(probe, self.right, member)

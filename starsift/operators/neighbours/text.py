@@ -1,4 +1,4 @@
-"""Exact cosine neighbours of unit-length text vectors over a bounded vocabulary.
+"""Exact cosine neighbours of unit-length sparse text vectors ``(id, vector)``.
 
 Nearly every two texts share a word, so joining on words would shuffle almost all pairs. Instead
 the vectors are sharded like a search index: each task holds the postings of one shard, scores one
@@ -10,37 +10,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starsift.functions.ordering import best_first
-from starsift.operators.linalg.blocks import TILE_ROWS
-from starsift.operators.linalg.vectors import sparse_vectors
 from starsift.operators.neighbours.index import VectorIndex, search_tiles
-from starsift.operators.neighbours.selection import TIE_WIDTH, Metric, TileSearch
+from starsift.operators.neighbours.selection import Metric, TileSearch
 from starsift.operators.ranking import top_per_group
-from starsift.workspace import materialize_counted
+from starsift.workspace import concurrently, materialize_counted
 
-# Even after the allowance for ties this bar stays above 0, so texts without a common term never match.
-_JUST_POSITIVE = TIE_WIDTH * (1 + 1e-9)
 
-
-def text_neighbours(
-    entries: DataFrame, n_terms: int, k: int, only: Sequence | None = None, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def text_neighbours(vectors: DataFrame, k: int, only: Sequence | None = None) -> DataFrame:
     """The ``k`` most similar other texts with a score above 0, for every id or for ``only`` some."""
-    index = VectorIndex.build(sparse_vectors(entries, n_terms), k, only)
-    probes = index.probes.withColumn("bar", F.lit(_JUST_POSITIVE))
-    search = TileSearch(Metric.INNER_PRODUCT, k + 1)
-    return index.copies.hand_out(search_tiles(probes, index.members, [index.size], search, tile_rows))
+    index = VectorIndex.build(vectors, k, only)
+    search = TileSearch(Metric.INNER_PRODUCT, k + 1, positive_only=True)
+    return index.copies.hand_out(search_tiles(index.probes, index.members, [index.size], search))
 
 
-def text_matches(queries: DataFrame, known: DataFrame, n_terms: int, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+def text_matches(queries: DataFrame, known: DataFrame, k: int) -> DataFrame:
     """For each text of ``queries``, the ``k`` most similar ``known`` texts with a score above 0."""
-    index = VectorIndex.build(sparse_vectors(known, n_terms), k)
-    probes, n_probes = materialize_counted(
-        sparse_vectors(queries, n_terms).withColumns({"copy_key": F.col("id"), "bar": F.lit(_JUST_POSITIVE)})
+    index, (probes, n_probes) = concurrently(
+        known.sparkSession,
+        lambda: VectorIndex.build(known, k),
+        lambda: materialize_counted(queries.selectExpr("id", "id AS copy_key", "vector")),
     )
-    search = TileSearch(Metric.INNER_PRODUCT, k)
-    hits = search_tiles(probes, index.members, [(n_probes, index.n_members)], search, tile_rows)
+    search = TileSearch(Metric.INNER_PRODUCT, k, positive_only=True)
+    hits = search_tiles(probes, index.members, [(n_probes, index.n_members)], search)
     best = top_per_group(hits, ["copy_key"], best_first("neighbour"), k)
     return best.selectExpr("copy_key AS id", "rank", "neighbour", "score")

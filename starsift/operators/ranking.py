@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -13,6 +14,9 @@ from starsift.workspace import materialize
 
 Order = Sequence[Column | str]
 
+# The largest group that one task may sort.
+MAX_WINDOW_ROWS = 50_000
+
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int, rank: str = "rank") -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1.
@@ -39,12 +43,17 @@ def seeded_sample(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED
     return top_overall(rows, [shuffled(seed, key), key], size, "position")
 
 
-def with_position(rows: DataFrame, order: Order, within: Sequence[str] = (), name: str = "position") -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Order, within: Sequence[str] = (), name: str = "position", group_rows: float = math.inf
+) -> DataFrame:
     """Number all rows from 1 in a total ``order``, restarting for each non-null value of ``within``.
 
     A plain window would sort each group in one task. Here the rows are range-partitioned, so a
     large group spans many partitions, and each piece is shifted by the size of those before it.
+    A caller who can bound the ``group_rows`` gets the plain window when that is safe.
     """
+    if within and group_rows <= MAX_WINDOW_ROWS:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint"))
     placed = materialize(
         rows.orderBy(*within, *order).selectExpr(
             "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _slot"

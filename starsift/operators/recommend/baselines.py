@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.ordering import DEFAULT_SEED, best_first
 from starsift.operators.features import review_counts
-from starsift.operators.joins import salted_join
+from starsift.operators.joins import skew_join
 from starsift.operators.ranking import top_overall, with_position
 from starsift.operators.recommend.lists import LIST_LENGTH
 from starsift.operators.recommend.split import MIN_WARM_REVIEWS
@@ -66,8 +66,8 @@ def _unseen_at(wanted: DataFrame, seen: DataFrame, numbered: DataFrame, k: int)
     The n-th unreviewed product stands at position n plus the number of reviewed products that have
     fewer than n unreviewed ones before them.
     """
-    own = salted_join(seen, wanted, "user_id", "parent_asin")
-    positioned = salted_join(materialize(own), numbered.select("parent_asin", "position"), "parent_asin", "user_id")
+    own = skew_join(seen, wanted, "user_id", "parent_asin")
+    positioned = skew_join(materialize(own), numbered.select("parent_asin", "position"), "parent_asin", "user_id")
     ordered = with_position(positioned, ["position"], within=["user_id"], name="ordinal")
     positions = ", ".join(f"max(get(places, {i})) + count_if(position - ordinal < get(places, {i}))" for i in range(k))
     picks = ordered.groupBy("user_id").agg(F.expr(f"array({positions}) AS positions"))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import DEFAULT_SEED
-from starsift.operators.joins import salted_join
-from starsift.operators.linalg.svd import truncated_svd
-from starsift.operators.neighbours.index import rows_per_cell, search_tiles
+from starsift.operators.joins import skew_join
+from starsift.operators.linalg.blocks import rows_per_cell
+from starsift.operators.linalg.svd import svd_of_entries
+from starsift.operators.neighbours.index import search_tiles
 from starsift.operators.neighbours.selection import ROUNDING, TIE_WIDTH, Metric, TileSearch
 from starsift.operators.ranking import with_position
 from starsift.operators.recommend.lists import LIST_LENGTH, Ratings, top_lists
@@ -33,27 +34,25 @@ def learn_factors(ratings: Ratings, width: int = N_FACTORS, seed: int = DEFAULT_
     """
     entries = ratings.table.selectExpr("parent_asin AS id", "user_id AS feature", "rating_mean AS value")
     products, leading = materialize_measured(
-        truncated_svd(entries, width, seed=seed), energy=F.expr("float(sum(vector[0] * vector[0]))")
+        svd_of_entries(entries, width, seed=seed), energy=F.expr("float(sum(vector[0] * vector[0]))")
     )
     sums = ", ".join(f"round(sum(value * vector[{axis}]) / {leading['energy'] or 1.0!r}D, 14)" for axis in range(width))
-    users = salted_join(entries, products, "id", "feature").groupBy("feature").agg(F.expr(f"array({sums})"))
+    users = skew_join(entries, products, "id", "feature", key_rows=ratings.n_users).groupBy("feature").agg(F.expr(f"array({sums})"))
     return users.toDF("id", "vector"), products
 
 
-def recommend_by_factors(
-    users: DataFrame, products: DataFrame, seen: DataFrame, k: int = LIST_LENGTH, band_products: int = BAND_PRODUCTS
-) -> DataFrame:
+def recommend_by_factors(users: DataFrame, products: DataFrame, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each user's ``k`` unreviewed products with the largest inner product, exactly.
 
     Products are banded by vector length, longest first. The first band gives every user a bar, and
     a later band is searched only if its longest vector could reach that bar.
     """
     ordered = with_position(products.selectExpr("*", f"{_LENGTH} AS length"), [F.desc("length"), "id"])
-    band_size = max(band_products, math.ceil(ordered.count() / MAX_BANDS))
+    band_size = max(BAND_PRODUCTS, math.ceil(ordered.count() / MAX_BANDS))
     members = ordered.withColumn("cell", F.expr(f"int((position - 1) div {band_size})"))
     bands = sorted(members.groupBy("cell").agg(F.count("*"), F.max("length")).collect()) or [(0, 0, 0.0)]
     _, sizes, longest = zip(*bands)
-    reviewed = salted_join(seen.toDF("user_id", "id"), members.select("id", "cell"), "id", "user_id")
+    reviewed = skew_join(seen.toDF("user_id", "id"), members.select("id", "cell"), "id", "user_id")
     excluded = materialize(reviewed.groupBy("user_id", "cell").agg(F.collect_list("id")).toDF("id", "cell", "excluded"))
     users, n_users = materialize_counted(users.selectExpr("id", "id AS copy_key", "vector", f"{_LENGTH} AS length"))
 

@@ -19,15 +19,15 @@ MAX_SHORT_HISTORY = 1024
 
 @dataclass(frozen=True)
 class Ratings:
-    """The train matrix ``(user_id, parent_asin, rating_sum, ...)`` and a bound on any one user's rows."""
+    """The train matrix ``(user_id, parent_asin, rating_sum, ...)`` with bounds on the rows of one user and of one product."""
 
     table: DataFrame
     longest_history: int
-    max_short_history: int = MAX_SHORT_HISTORY
+    n_users: int
 
     @property
     def all_short(self) -> bool:
-        return self.longest_history <= self.max_short_history
+        return self.longest_history <= MAX_SHORT_HISTORY
 
     @property
     def seen(self) -> DataFrame:

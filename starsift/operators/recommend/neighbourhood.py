@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import comparable, reverse_history_order
-from starsift.operators.joins import salted_join
+from starsift.operators.joins import skew_join
 from starsift.operators.ranking import top_per_group, with_position
-from starsift.operators.recommend.lists import LIST_LENGTH, Ratings, pack_offers, tally_unseen, top_lists
+from starsift.operators.recommend.lists import LIST_LENGTH, MAX_SHORT_HISTORY, Ratings, pack_offers, tally_unseen, top_lists
 from starsift.operators.recommend.split import RECENT_HISTORY
 from starsift.workspace import materialize, materialize_counted
 
@@ -22,7 +22,7 @@ _DEPTH_GROWTH = 8
 def recommend_by_items(ratings: Ratings, item_neighbours: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Score a product by the sum of its similarities to the products the user reviewed."""
     lists = pack_offers(item_neighbours, "id", "neighbour AS parent_asin", "score")
-    offered = salted_join(ratings.seen.toDF("user_id", "id"), lists, "id", "user_id").drop("id")
+    offered = skew_join(ratings.seen.toDF("user_id", "id"), lists, "id", "user_id", key_rows=ratings.n_users).drop("id")
     return top_lists(tally_unseen(offered, ratings, [F.expr("sum(score) AS score")]), k)
 
 
@@ -31,7 +31,7 @@ def recommend_by_content(train: DataFrame, ratings: Ratings, text_neighbours: Da
     recent = top_per_group(train, ["user_id"], reverse_history_order(), RECENT_HISTORY)
     voters = materialize(recent.selectExpr("user_id", "parent_asin AS id"))
     lists = pack_offers(text_neighbours, "id", "neighbour AS parent_asin", "rank AS place")
-    offered = salted_join(voters, lists, "id", "user_id").drop("id")
+    offered = skew_join(voters, lists, "id", "user_id", key_rows=RECENT_HISTORY * ratings.n_users).drop("id")
     votes = tally_unseen(offered, ratings, [F.expr("int(count(place)) AS votes"), F.expr("min(place) AS best_rank")])
     return top_lists(votes, k, [F.desc("votes"), "best_rank", "parent_asin"])
 
@@ -48,7 +48,7 @@ def recommend_by_users(ratings: Ratings, user_neighbours: DataFrame, k: int = LI
 def _weighted_ratings(links: DataFrame, rated: DataFrame, ratings: Ratings) -> DataFrame:
     pages = rated.groupBy("neighbour", *({"page"} & set(rated.columns)))
     lists = pages.agg(F.expr("collect_list((parent_asin, rating_sum)) AS offers")).select("neighbour", "offers")
-    offered = salted_join(links, lists, "neighbour", "user_id").drop("neighbour")
+    offered = skew_join(links, lists, "neighbour", "user_id", key_rows=ratings.n_users).drop("neighbour")
     return tally_unseen(offered, ratings, [F.expr("sum(similarity * rating_sum) AS score")])
 
 
@@ -60,10 +60,10 @@ def _recommend_with_long_histories(links: DataFrame, rated: DataFrame, ratings:
     anyone. A list is final once its last entry beats the most that any other product could score;
     for the few users left, the histories are read deeper.
     """
-    lengths = rated.groupBy("neighbour").agg(F.expr(f"count(*) > {ratings.max_short_history:d} AS is_long"))
-    marked = salted_join(rated, lengths, "neighbour", "parent_asin")
+    lengths = rated.groupBy("neighbour").agg(F.expr(f"count(*) > {MAX_SHORT_HISTORY} AS is_long"))
+    marked = skew_join(rated, lengths, "neighbour", "parent_asin")
     placed = with_position(marked, [F.desc("rating_sum"), "parent_asin"], within=["neighbour"])
-    placed = materialize(placed.withColumn("page", F.expr(f"position div {ratings.max_short_history:d}")))
+    placed = materialize(placed.withColumn("page", F.expr(f"position div {MAX_SHORT_HISTORY}")))
 
     finished, depth, n_open = [], 2 * k, 1
     while n_open:
@@ -71,7 +71,7 @@ def _recommend_with_long_histories(links: DataFrame, rated: DataFrame, ratings:
         next_up = placed.where(f"is_long AND position = {depth + 1}").selectExpr(
             "neighbour", "rating_sum AS next_rating", "parent_asin AS next_product"
         )
-        long_links = materialize(salted_join(links, next_up, "neighbour", "user_id"))
+        long_links = materialize(skew_join(links, next_up, "neighbour", "user_id"))
         nominated = _weighted_ratings(links, placed.where(f"NOT ({unread})"), ratings)
         looked_up = nominated.join(long_links, "user_id", "left").join(placed.where(unread), ["neighbour", "parent_asin"], "left")
         total = F.expr("max(score) + nvl(sum(similarity * rating_sum), 0D) AS score")
@@ -96,7 +96,7 @@ def _could_still_change(last_entries: DataFrame, long_links: DataFrame) -> DataF
 def predict_by_items(cases: DataFrame, ratings: Ratings, item_neighbours: DataFrame) -> DataFrame:
     """Predict each user's one ``(parent_asin, rating)`` from their ratings of products that list it as a neighbour."""
     history = ratings.table.selectExpr("user_id", "parent_asin AS id", "rating_sum")
-    pairs = salted_join(history, cases.selectExpr("user_id", "parent_asin AS neighbour"), "user_id", "id")
+    pairs = skew_join(history, cases.selectExpr("user_id", "parent_asin AS neighbour"), "user_id", "id", key_rows=ratings.longest_history)
     weighted = pairs.join(item_neighbours, ["id", "neighbour"], "left")
     return _weighted_mean(cases, weighted.withColumn("score", F.expr("if(id = neighbour, 1D, score)")))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.ordering import DEFAULT_SEED, shuffled
 from starsift.operators.features import review_counts
-from starsift.operators.joins import salted_join
+from starsift.operators.joins import skew_join
 from starsift.operators.ranking import with_position
 
 # A user or product with fewer train reviews than this is cold.
@@ -57,7 +57,7 @@ def _hold_out(rated: DataFrame, priority: Column) -> Split:
 
 def cold_start_flags(split: Split, min_reviews: int = MIN_WARM_REVIEWS) -> DataFrame:
     """The test rows with their product's train count ``item_reviews`` and the flags ``cold_user``, ``cold_item``."""
-    counted = salted_join(split.test, review_counts(split.train, "parent_asin"), "parent_asin", "user_id", "left")
+    counted = skew_join(split.test, review_counts(split.train, "parent_asin"), "parent_asin", "user_id", "left")
     return counted.selectExpr(
         *split.test.columns,
         "nvl(n_reviews, 0) AS item_reviews",

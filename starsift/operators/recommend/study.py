@@ -33,6 +33,7 @@ class Study:
 
     split: Split
     longest_history: int
+    n_users: int
     text_neighbours: Callable[[], DataFrame]
     neighbours: int = NEIGHBOURHOOD
     max_neighbours: int = 0
@@ -45,13 +46,13 @@ class Study:
         train, (test, facts) = concurrently(
             split.train.sparkSession,
             partial(materialize, split.train),
-            partial(materialize_measured, split.test, longest=F.expr("nvl(max(user_reviews), 0)")),
+            partial(materialize_measured, split.test, longest=F.expr("nvl(max(user_reviews), 0)"), users=F.count("*")),
         )
-        return cls(Split(train, test), facts["longest"], text_neighbours, **settings)
+        return cls(Split(train, test), facts["longest"], facts["users"], text_neighbours, **settings)
 
     @cached_property
     def ratings(self) -> Ratings:
-        return Ratings(materialize(interactions(self.split.train)), self.longest_history)
+        return Ratings(materialize(interactions(self.split.train)), self.longest_history, self.n_users)
 
     @cached_property
     def cases(self) -> DataFrame:

@@ -1,20 +1,25 @@
 """Text as vectors: TF-IDF over a fitted vocabulary, and hashed word counts that need none.
 
-Vectors come out in long form, one ``(id, feature, value)`` row per non-zero entry, which is what
-the decomposition and the neighbour searches take.
+Spark tokenises and sums the counts. Counting within a product is done per Arrow batch, which gives
+each product's sparse ``(id, vector)`` without exploding, sorting and regrouping its terms.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.text import adjacent_pairs, joined_text, tokens
+from starsift.functions.text import joined_text, tokens
+from starsift.operators.linalg.matrices import SPARSE_VECTOR, SparseRows
 from starsift.operators.ranking import top_overall
-from starsift.workspace import materialize, materialize_counted, spread
+from starsift.workspace import materialize_counted, spread
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,12 @@ class HashScheme:
     n_buckets: int
     signed: bool
 
+    def bucket(self, token: Column) -> Column:
+        return bucket_of(token, self.n_buckets)
+
+    def sign(self, token: Column) -> Column:
+        return F.when(F.hash(token) < 0, -1).otherwise(1) if self.signed else F.lit(1)
+
 
 FULL_TEXT = TfidfScheme(("title", "description", "features"), max_terms=50_000, with_pairs=True)
 CONTENT_TEXT = TfidfScheme(("title", "description"), max_terms=50_000, with_pairs=True)
@@ -52,33 +63,61 @@ class TfidfModel:
     vocabulary: DataFrame
     documents: DataFrame
 
-    def stored(self) -> TfidfModel:
-        """The same model with its vocabulary computed once, for use on several tables."""
-        return replace(self, vocabulary=materialize(self.vocabulary))
-
-    def vectors(self, products: DataFrame | None = None) -> DataFrame:
-        """Unit-length vectors ``(id, feature, value, term, n)`` of the fitted or of other products."""
+    def vectors(self, products: DataFrame | None = None, keep_empty: bool = False) -> DataFrame:
+        """The unit-length ``(id, vector)`` of the fitted or of other products, by default only if they hold a term."""
         documents = self.documents if products is None else _tokenised(products, self.scheme.fields, self.stop_words)
-        known = F.broadcast(self.vocabulary.selectExpr("term", "rank - 1 AS feature", "idf"))
-        counts = (
-            _term_occurrences(documents, self.scheme.with_pairs)
-            .join(known, "term")
-            .groupBy("id", "feature", "term")
-            .agg(F.expr("count(*) AS n"), F.expr("count(*) * max(idf) AS weight"))
-        )
-        value = "weight / sqrt(sum(weight * weight) OVER (PARTITION BY id))"
-        return counts.selectExpr("id", "feature", f"{value} AS value", "term", "n")
+        weigh = self._weigher
+
+        def pack(batch: pa.RecordBatch) -> dict:
+            return {"id": batch["id"], "vector": weigh(batch)[1].to_arrow()}
+
+        vectors = _map_batches(documents, pack, f"id string, vector {SPARSE_VECTOR}")
+        return vectors if keep_empty else vectors.where("size(vector.indices) > 0")
+
+    def entries(self) -> DataFrame:
+        """The fitted products' vectors in long form: ``(id, term, n, weight)``."""
+        weigh, terms = self._weigher, self._collected["term"].combine_chunks()
+
+        def unpack(batch: pa.RecordBatch) -> dict:
+            counts, weights = weigh(batch)
+            ids, n = batch["id"].take(counts.entry_rows), counts.values.astype(np.int64)
+            return {"id": ids, "term": terms.take(counts.indices), "n": n, "weight": weights.values}
+
+        return _map_batches(self.documents, unpack, "id string, term string, n bigint, weight double")
+
+    @cached_property
+    def _collected(self) -> pa.Table:
+        return self.vocabulary.toArrow().sort_by("rank")
+
+    @property
+    def _weigher(self) -> Callable[[pa.RecordBatch], tuple[SparseRows, SparseRows]]:
+        """A function from tokenised products to their term counts and their weights."""
+        known, idf, scheme = self._collected["term"].combine_chunks(), self._collected["idf"].to_numpy(), self.scheme
+
+        def weigh(batch: pa.RecordBatch) -> tuple[SparseRows, SparseRows]:
+            product, terms = _term_occurrences(batch["tokens"], scheme.with_pairs)
+            feature = pc.index_in(terms, known).fill_null(-1).to_numpy()
+            kept = feature >= 0
+            counts = SparseRows.from_entries(product[kept], feature[kept], None, (batch.num_rows, scheme.max_terms))
+            return counts, replace(counts, values=counts.values * idf[counts.indices]).normalized()
+
+        return weigh
 
 
 def fit_tfidf(products: DataFrame, stop_words: Sequence[str], scheme: TfidfScheme) -> TfidfModel:
     """Keep the most frequent terms, ties by term, each with its smoothed inverse document frequency."""
     documents, n_documents = materialize_counted(_tokenised(products, scheme.fields, stop_words))
-    totals = (
-        _term_occurrences(documents, scheme.with_pairs)
-        .groupBy("id", "term")
-        .count()
-        .groupBy("term")
-        .agg(F.expr("sum(count) AS total_count"), F.expr("count(*) AS n_products"))
+
+    def count(batch: pa.RecordBatch) -> dict:
+        product, occurrences = _term_occurrences(batch["tokens"], scheme.with_pairs)
+        coded = occurrences.dictionary_encode()
+        terms, codes = coded.dictionary, coded.indices.to_numpy()
+        holders = SparseRows.from_entries(product, codes, None, (batch.num_rows, len(terms))).indices
+        return {"term": terms, "total_count": np.bincount(codes), "n_products": np.bincount(holders)}
+
+    partial_counts = _map_batches(documents, count, "term string, total_count bigint, n_products bigint")
+    totals = partial_counts.groupBy("term").agg(
+        F.expr("sum(total_count) AS total_count"), F.expr("sum(n_products) AS n_products")
     )
     vocabulary = top_overall(totals, [F.desc("total_count"), "term"], scheme.max_terms).selectExpr(
         "term", "rank", "total_count", "n_products", f"ln({1 + n_documents} / (1 + n_products)) + 1 AS idf"
@@ -93,33 +132,50 @@ def bucket_of(key: Column | str, n_buckets: int) -> Column:
 
 def hashed_terms(products: DataFrame, scheme: HashScheme) -> DataFrame:
     """``(id, token, n, bucket, sign, weight)``, where ``weight`` is the unit vector's value at the bucket."""
-    counts = _hashed_occurrences(products, scheme).groupBy("id", "token", "bucket", "sign").agg(F.expr("count(*) AS n"))
-    summed = counts.withColumn("total", F.sum(F.expr("sign * n")).over(Window.partitionBy("id", "bucket")))
+    occurrences = _texts(products, scheme.fields).select("id", F.explode(tokens("text")).alias("token"))
+    counts = occurrences.groupBy("id", "token").agg(F.expr("count(*) AS n"))
+    hashed = counts.withColumns({"bucket": scheme.bucket(F.col("token")), "sign": scheme.sign(F.col("token"))})
+    summed = hashed.selectExpr("*", "sum(sign * n) OVER (PARTITION BY id, bucket) AS total")
     # Each token contributes its share of its bucket's square, so shared buckets are not counted twice.
     length = "sqrt(sum(sign * n * total) OVER (PARTITION BY id))"
-    return summed.selectExpr("id", "token", "n", "bucket", "sign", f"nvl(try_divide(total, {length}), 0D) AS weight")
+    return summed.selectExpr(*hashed.columns, f"nvl(try_divide(total, {length}), 0D) AS weight")
 
 
 def hashed_vectors(products: DataFrame, scheme: HashScheme) -> DataFrame:
-    """The vectors of :func:`hashed_terms` as ``(id, feature, value)``."""
-    totals = _hashed_occurrences(products, scheme).groupBy("id", "bucket").agg(F.expr("sum(sign) AS total"))
-    length = "sqrt(sum(total * total) OVER (PARTITION BY id))"
-    return totals.selectExpr("id", "bucket AS feature", f"nvl(try_divide(total, {length}), 0D) AS value")
+    """The vectors of :func:`hashed_terms` as ``(id, vector)``, for the products that have a token."""
+    hashed = _tokenised(products, scheme.fields).select(
+        "id", F.transform("tokens", scheme.bucket).alias("buckets"), F.transform("tokens", scheme.sign).alias("signs")
+    )
+
+    def pack(batch: pa.RecordBatch) -> dict:
+        entries = (batch["buckets"].value_parent_indices(), batch["buckets"].flatten(), batch["signs"].flatten())
+        sums = SparseRows.from_entries(*(part.to_numpy() for part in entries), (batch.num_rows, scheme.n_buckets))
+        return {"id": batch["id"], "vector": sums.normalized().to_arrow()}
+
+    return _map_batches(hashed, pack, f"id string, vector {SPARSE_VECTOR}").where("size(vector.indices) > 0")
+
+
+def _texts(products: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``(id, text)``, partitioned by product so that per-product steps need no further shuffle."""
+    return spread(products.select(F.col("parent_asin").alias("id"), joined_text(fields).alias("text")), "id")
 
 
 def _tokenised(products: DataFrame, fields: Sequence[str], stop_words: Sequence[str] = ()) -> DataFrame:
-    texts = products.select(F.col("parent_asin").alias("id"), joined_text(fields).alias("text"))
-    return spread(texts, "id").select("id", tokens("text", stop_words).alias("tokens"))
+    return _texts(products, fields).select("id", tokens("text", stop_words).alias("tokens"))
+
 
+def _term_occurrences(token_lists: pa.ListArray, with_pairs: bool) -> tuple[np.ndarray, pa.Array]:
+    """For every occurrence of a term in a batch: the row of its product, and the term."""
+    product, words = token_lists.value_parent_indices().to_numpy(), token_lists.flatten()
+    if not with_pairs:
+        return product, words
+    first = np.flatnonzero(product[:-1] == product[1:])
+    pairs = pc.binary_join_element_wise(words.take(first), words.take(first + 1), " ")
+    return np.concatenate([product, product[first]]), pa.concat_arrays([words, pairs])
 
-def _term_occurrences(documents: DataFrame, with_pairs: bool) -> DataFrame:
-    """One row per occurrence, partitioned by product so that per-product steps need no shuffle."""
-    terms = F.concat("tokens", adjacent_pairs("tokens")) if with_pairs else F.col("tokens")
-    return spread(documents, "id").select("id", F.explode(terms).alias("term"))
 
+def _map_batches(rows: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(columns_of(batch)) for batch in batches)
 
-def _hashed_occurrences(products: DataFrame, scheme: HashScheme) -> DataFrame:
-    texts = spread(products.select(F.col("parent_asin").alias("id"), joined_text(scheme.fields).alias("text")), "id")
-    sign = F.expr("if(hash(token) < 0, -1, 1)") if scheme.signed else F.lit(1)
-    occurrences = texts.select("id", F.explode(tokens("text")).alias("token"))
-    return occurrences.withColumns({"bucket": bucket_of("token", scheme.n_buckets), "sign": sign})
+    return rows.mapInArrow(run, schema)

@@ -108,5 +108,6 @@ def catalogue_query_suite(
     )
     report_figures("Rows per question", **counts)
     # One order serves all questions, as each leaves null the columns that it does not sort by.
-    numbered = with_position(stacked, [*newest_first(), "parent_asin", F.asc_nulls_first("rating")], within=["question"])
+    order = [*newest_first(), "parent_asin", F.asc_nulls_first("rating")]
+    numbered = with_position(stacked, order, within=["question"], group_rows=max(counts.values()))
     return numbered.select("question", "position", "parent_asin", "title", "rating", "ts", "n")

@@ -14,10 +14,8 @@ from starsift.operators.clustering.kmeans import assign_clusters, fit_kmeans
 from starsift.operators.clustering.points import Points
 from starsift.operators.clustering.ward import ward_cuts
 from starsift.operators.features import PRODUCT_MEASURES, USER_MEASURES
-from starsift.operators.joins import salted_join
 from starsift.operators.linalg.scaling import standardize
-from starsift.operators.linalg.vectors import dense_vectors, sparse_vectors
-from starsift.operators.neighbours.copies import fingerprint
+from starsift.operators.linalg.vectors import dense_vectors
 from starsift.operators.text_features import COMPACT_TEXT, fit_tfidf
 from starsift.plans.shop import EMBEDDING_WIDTH, Shop
 from starsift.reporting import report_figures, report_table
@@ -75,7 +73,7 @@ def product_text_kmeans(
     shop = Shop(spark, data_dir)
     products = materialize(shop.products)
     model = fit_tfidf(products, shop.stop_words, COMPACT_TEXT)
-    points = Points.collapse(sparse_vectors(model.vectors(), COMPACT_TEXT.max_terms, ids=model.documents.select("id")))
+    points = Points.collapse(model.vectors(keep_empty=True))
     fits = fit_kmeans(points, cluster_counts, seed, TEXT_SETTLED_SHARE)
     best = _best_by_silhouette(points, assign_clusters(points, fits), [fit.k for fit in fits], "parent_asin")
     best = best.drop("labels").withColumnRenamed("cluster", "cluster_tfidf")
@@ -129,8 +127,8 @@ def product_dbscan_sweep(
 ) -> DataFrame:
     """Compare radii for the density clustering of products by cluster count, noise share and silhouette."""
     radii = sorted({float(eps) for eps in radii})
-    scaled = standardize(Shop(spark, data_dir).product_features.select("line_no", *PRODUCT_MEASURES), PRODUCT_MEASURES)
-    labelled = materialize(dbscan(scaled, "line_no", PRODUCT_MEASURES, radii, min_points))
+    points = _scaled_points(Shop(spark, data_dir).product_features, "line_no", PRODUCT_MEASURES)
+    labelled = materialize(dbscan(points, radii, min_points))
     counted = labelled.groupBy("eps").agg(
         F.expr("max(cluster) + 1 AS n_clusters"),
         F.expr("sum(if(is_core, weight, 0)) AS n_core"),
@@ -178,7 +176,7 @@ def _best_by_silhouette(points: Points, labelled: DataFrame, counts: Sequence[in
     scores = silhouette.mean_silhouettes(labelled, points.n_distinct) if counts else {}
     report_figures("Silhouette", **{f"k{counts[place]}": round(score, 4) for place, score in sorted(scores.items())})
     place = max(sorted(scores), key=lambda place: round(scores[place], 9), default=None)
-    chosen = points.per_member(labelled).select(
+    chosen = points.per_member(labelled, "labels").select(
         F.col("id").alias(key),
         F.get("labels", place or 0).alias("cluster"),
         "labels",
@@ -190,16 +188,15 @@ def _best_by_silhouette(points: Points, labelled: DataFrame, counts: Sequence[in
 
 def _density_clusters(shop: Shop, eps: float, min_points: int) -> DataFrame:
     """The product features with ``cluster`` and ``is_core``."""
-    features = shop.product_features
-    scaled = standardize(features.select(F.struct("*").alias("product"), "line_no", *PRODUCT_MEASURES), PRODUCT_MEASURES)
-    point = fingerprint(F.array(*PRODUCT_MEASURES)).alias("point")
-    labels = dbscan(scaled, "line_no", PRODUCT_MEASURES, [eps], min_points).select(point, "cluster", "is_core")
-    return salted_join(scaled.select("product", "line_no", point), labels, "point", "line_no").select("product.*", "cluster", "is_core")
+    features = materialize(shop.product_features)
+    points = _scaled_points(features, "line_no", PRODUCT_MEASURES)
+    labels = points.per_member(dbscan(points, [eps], min_points), "cluster", "is_core")
+    return features.join(labels.withColumnRenamed("id", "line_no"), "line_no")
 
 
 def _density_silhouettes(labelled: DataFrame, radii: Sequence[float]) -> dict[float, float]:
     """The mean silhouette, without noise, for each of the ascending ``radii``."""
-    by_point = labelled.where(F.col("eps").isin(*radii)).groupBy(F.array(*PRODUCT_MEASURES).alias("vector"), "weight")
+    by_point = labelled.where(F.col("eps").isin(*radii)).groupBy("point", "vector", "weight")
     points = by_point.agg(F.expr("sort_array(collect_list((eps, cluster))).cluster AS labels"))
-    scores = silhouette.mean_silhouettes(*materialize_counted(points.withColumn("point", fingerprint("vector"))))
+    scores = silhouette.mean_silhouettes(*materialize_counted(points))
     return {radii[place]: score for place, score in scores.items()}

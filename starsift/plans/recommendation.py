@@ -144,4 +144,4 @@ def _split(spark: SparkSession, data_dir: str) -> split.Split:
 
 
 def _text_neighbours(spark: SparkSession, data_dir: str, neighbours: int) -> DataFrame:
-    return text_neighbours(Shop(spark, data_dir).tfidf(CONTENT_TEXT).vectors(), CONTENT_TEXT.max_terms, neighbours)
+    return text_neighbours(Shop(spark, data_dir).tfidf(CONTENT_TEXT).vectors(), neighbours)

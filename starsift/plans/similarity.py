@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from starsift.functions.ordering import DEFAULT_SEED
 from starsift.operators.features import PRODUCT_BUCKETS, USER_MEASURES, interactions
 from starsift.operators.linalg.scaling import standardize
-from starsift.operators.linalg.svd import truncated_svd
-from starsift.operators.linalg.vectors import dense_vectors
+from starsift.operators.linalg.svd import svd_of_entries, svd_of_vectors
+from starsift.operators.linalg.vectors import dense_vectors, sparse_vectors
 from starsift.operators.neighbours.cooccurrence import JACCARD, cooccurrence_neighbours
 from starsift.operators.neighbours.dense import approximate_neighbours, dense_neighbours, search_index
 from starsift.operators.neighbours.index import VectorIndex
@@ -41,28 +41,28 @@ _RATING_ITERATIONS = 3
 def similar_products_tfidf(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None) -> DataFrame:
     """Similar products by exact cosine of TF-IDF vectors over title, description and features."""
     vectors = Shop(spark, data_dir).tfidf(FULL_TEXT).vectors()
-    return _of_products(text_neighbours(vectors, FULL_TEXT.max_terms, k, only))
+    return _of_products(text_neighbours(vectors, k, only))
 
 
 def similar_products_unigram(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None) -> DataFrame:
     """Similar products by exact cosine over a compact single-word vocabulary of title and description."""
     vectors = Shop(spark, data_dir).tfidf(COMPACT_TEXT).vectors()
-    return _of_products(text_neighbours(vectors, COMPACT_TEXT.max_terms, k, only))
+    return _of_products(text_neighbours(vectors, k, only))
 
 
 def similar_to_new_products(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Similar known products for the newly listed ones, by the text model fitted on the known catalogue."""
     shop = Shop(spark, data_dir)
-    model = shop.tfidf(COMPACT_TEXT).stored()
+    model = shop.tfidf(COMPACT_TEXT)
     new = shop.newer_products.join(model.documents.selectExpr("id AS parent_asin"), "parent_asin", "left_anti")
-    return _of_products(text_matches(model.vectors(new), model.vectors(), COMPACT_TEXT.max_terms, k))
+    return _of_products(text_matches(model.vectors(new), model.vectors(), k))
 
 
 def similar_products_svd(
     spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = TEXT_EMBEDDING_WIDTH
 ) -> DataFrame:
     """Similar products by cosine in a latent space of their TF-IDF vectors."""
-    embedded = truncated_svd(Shop(spark, data_dir).tfidf(FULL_TEXT).vectors(), width)
+    embedded = svd_of_vectors(Shop(spark, data_dir).tfidf(FULL_TEXT).vectors(), width)
     return _of_products(dense_neighbours(embedded, k, Metric.COSINE, only))
 
 
@@ -70,7 +70,7 @@ def similar_products_hashed(
     spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 128
 ) -> DataFrame:
     """Similar products without a vocabulary, by cosine in a latent space of hashed word counts."""
-    embedded = truncated_svd(hashed_vectors(Shop(spark, data_dir).products, WIDE_HASH), width)
+    embedded = svd_of_vectors(hashed_vectors(Shop(spark, data_dir).products, WIDE_HASH), width)
     return _of_products(dense_neighbours(embedded, k, Metric.COSINE, only))
 
 
@@ -78,7 +78,7 @@ def similar_products_signed_hash(
     spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 64
 ) -> DataFrame:
     """Similar products by cosine in a small latent space of compact, signed hashed word counts."""
-    embedded = truncated_svd(hashed_vectors(Shop(spark, data_dir).products, SIGNED_HASH), width)
+    embedded = svd_of_vectors(hashed_vectors(Shop(spark, data_dir).products, SIGNED_HASH), width)
     return _of_products(dense_neighbours(embedded, k, Metric.COSINE, only))
 
 
@@ -86,7 +86,7 @@ def svd_dimension_sweep(
     spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, widths: Sequence[int] = SWEPT_WIDTHS
 ) -> DataFrame:
     """Every product's nearest products at several latent widths, all cut from one decomposition."""
-    embedded = materialize(truncated_svd(Shop(spark, data_dir).tfidf(COMPACT_TEXT).vectors(), max(widths)))
+    embedded = materialize(svd_of_vectors(Shop(spark, data_dir).tfidf(COMPACT_TEXT).vectors(), max(widths)))
 
     def at_width(width: int) -> DataFrame:
         nearest = dense_neighbours(embedded.withColumn("vector", F.slice("vector", 1, width)), k, Metric.EUCLIDEAN)
@@ -112,14 +112,15 @@ def similar_users_latent_hashed(
 ) -> DataFrame:
     """Similar users by cosine in a latent space of their ratings, with products hashed into buckets."""
     buckets = Shop(spark, data_dir).rated_reviews.groupBy("user_id", bucket_of("parent_asin", PRODUCT_BUCKETS))
-    embedded = truncated_svd(buckets.sum("rating").toDF("id", "feature", "value"), width, _RATING_ITERATIONS)
+    vectors = sparse_vectors(buckets.sum("rating").toDF("id", "feature", "value"), PRODUCT_BUCKETS)
+    embedded = svd_of_vectors(vectors, width, _RATING_ITERATIONS)
     return _of_users(dense_neighbours(embedded, k, Metric.COSINE, only))
 
 
 def user_embeddings(rated: DataFrame, width: int) -> DataFrame:
     """Each user's mean rating per product, projected to a dense ``(id, vector)``."""
     entries = interactions(rated).selectExpr("user_id AS id", "parent_asin AS feature", "rating_mean AS value")
-    return truncated_svd(entries, width, _RATING_ITERATIONS)
+    return svd_of_entries(entries, width, _RATING_ITERATIONS)
 
 
 def similar_users_latent_mean(
@@ -132,7 +133,7 @@ def similar_users_latent_mean(
 
 def similar_users_jaccard(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None) -> DataFrame:
     """Similar users by exact Jaccard similarity of the sets of products they reviewed."""
-    entries = Shop(spark, data_dir).product_sets.withColumn("value", F.lit(1))
+    entries = materialize(Shop(spark, data_dir).product_sets).withColumn("value", F.lit(1))
     nearest = _of_users(cooccurrence_neighbours(entries, k, JACCARD, only))
     return nearest.selectExpr("* EXCEPT (dot)", "bigint(dot) AS n_shared")
 

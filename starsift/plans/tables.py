@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.ordering import newest_first
 from starsift.operators import cleaning, features
-from starsift.operators.joins import salted_join
+from starsift.operators.joins import skew_join
 from starsift.operators.ranking import with_position
 from starsift.operators.text_features import bucket_of
 from starsift.plans.shop import Shop
@@ -48,7 +48,7 @@ def first_reviews_subset(
     reviews = write_parquet(subset.drop("position"), out_dir, "reviews_clean")
     products = write_parquet(cleaning.clean_products(shop.table("products"), reviews), out_dir, "products_clean")
     listings = products.selectExpr("parent_asin", "line_no AS listing_line_no")
-    linked = salted_join(subset, listings, "parent_asin", "line_no", "left")
+    linked = skew_join(subset, listings, "parent_asin", "line_no", "left")
     return linked.select("line_no", "position", "user_id", "parent_asin", "listing_line_no")
 
 
