@@ -93,7 +93,7 @@ class PostingIndex:
     n_postings: int
     n_crowded: int
     longest: int
-    several_crowds: bool
+    n_crowds: int
     has_signed: bool
 
     @classmethod
@@ -121,7 +121,7 @@ class PostingIndex:
             longest=F.expr("nvl(max(size), 0)"),
             has_signed=F.expr("count_if(signed AND crowd IS NOT NULL) > 0"),
         )
-        return cls(copies, slots, postings, measure, several_crowds=n_crowds > 1, **facts)
+        return cls(copies, slots, postings, measure, n_crowds=n_crowds, **facts)
 
     def search(self, askers: DataFrame | None = None) -> DataFrame:
         """Hits ``(slot, m_slot, score, dot)`` that include the best of each asking vector, or of some slots."""
@@ -131,7 +131,7 @@ class PostingIndex:
 
         hits = self._first_pass(asking(self.postings))
         first = top_per_group(hits, ["slot"], best_first("m_slot"), self._depth)
-        if not (self.several_crowds or self.has_signed):
+        if self.n_crowds < 2 and not self.has_signed:
             return first.drop("rank")
 
         first = materialize(first)
@@ -167,7 +167,7 @@ class PostingIndex:
     def _crowded(self) -> DataFrame:
         """The crowded postings with the ``own`` and ``rest`` that :class:`Measure` describes."""
         crowded = self.postings.where("crowd IS NOT NULL").selectExpr("*", "value * value / energy AS own")
-        if not self.several_crowds:
+        if self.n_crowds < 2:
             return crowded.selectExpr("*", "0D AS rest")
         before = "PARTITION BY slot ORDER BY crowd DESC, feature ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return materialize(crowded.selectExpr("*", f"nvl(sum(value * value) OVER ({before}), 0) / (value * value) AS rest"))
@@ -186,12 +186,13 @@ class PostingIndex:
         members = self.postings.where("crowd IS NULL").select(columns)
         if self.n_crowded:
             # Champions only nominate a pair here; all crowded products are added afterwards.
-            members = members.union(self._champions().withColumn("value", F.lit(0.0)).select(columns))
+            members = members.union(self._champions.withColumn("value", F.lit(0.0)).select(columns))
         # With broadcast members, keeping a probe in one partition saves shuffling its pairs.
         by_probe = spread(probes.select(columns), *(["slot"] if self.longest <= _MAX_WHOLE_PROBE else ["slot", "feature"]))
         products = skew_join(by_probe, as_members(members, "feature"), "feature", "slot", lookup_rows=self.n_postings)
         return self._complete(products.groupBy(*PAIR).agg(F.expr("sum(value * m_value) AS dot")))
 
+    @cached_property
     def _champions(self) -> DataFrame:
         """Per crowded feature, the holders in which it weighs most, alone and with more crowded ones.
 
@@ -200,14 +201,15 @@ class PostingIndex:
         """
         holders = self._crowded.where("NOT signed")
         alone = top_per_group(holders, ["feature"], [F.desc("own"), "slot"], self._depth)
-        if not self.several_crowds:
+        if self.n_crowds < 2:
             return alone
         order = [F.expr("-own * (1 + rest)"), "slot"]
-        return alone.union(top_per_group(holders.where("rest > 0"), ["feature"], order, self._depth))
+        return materialize(alone.union(top_per_group(holders.where("rest > 0"), ["feature"], order, self._depth)))
 
     def _within_reach(self, probes: DataFrame) -> DataFrame:
         """The pairs whose bound, on one of the crowded postings ``probes``, beats the probe's bar."""
-        holders = self._crowded
+        champions = broadcast_if_small(self._champions.select("feature", "slot"), 2 * self._depth * self.n_crowds)
+        holders = self._crowded.join(champions, ["feature", "slot"], "left_anti")
         if not self.has_signed:
             probes, holders = probes.where("rest > 0"), holders.where("rest > 0")
         # Holders with like shares form a block, which is tested once on behalf of them all.

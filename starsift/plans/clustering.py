@@ -18,7 +18,7 @@ from starsift.operators.linalg.scaling import standardize
 from starsift.operators.linalg.vectors import dense_vectors
 from starsift.operators.text_features import COMPACT_TEXT, fit_tfidf
 from starsift.plans.shop import EMBEDDING_WIDTH, Shop
-from starsift.reporting import report_figures, report_table
+from starsift.reporting import report_figures, report_table, summary_table
 from starsift.sources.tables import write_parquet
 from starsift.workspace import materialize, materialize_counted, output_dir
 
@@ -90,7 +90,7 @@ def elbow_curve(spark: SparkSession, data_dir: str, max_clusters: int = 10, seed
     """The k-means inertia and centres of the scaled product features for each number of clusters."""
     points = _scaled_points(Shop(spark, data_dir).product_features, "parent_asin", PRODUCT_MEASURES)
     curve = [(fit.k, points.n_members, fit.inertia, fit.centres.tolist()) for fit in fit_kmeans(points, range(1, max_clusters + 1), seed)]
-    return spark.createDataFrame(curve, "k int, n_products bigint, inertia double, centres array<array<double>>")
+    return summary_table(spark, curve, "k int, n_products bigint, inertia double, centres array<array<double>>")
 
 
 def user_ward_clusters(
@@ -139,8 +139,8 @@ def product_dbscan_sweep(
     judged = [eps for eps, row in sorted(figures.items()) if row.n_clusters >= 2 and row.noise_share < MAX_NOISE_SHARE]
     silhouettes = _density_silhouettes(labelled, judged) if judged else {}
     sweep = [(*figures.get(eps, (eps, 0, 0, 0, None)), silhouettes.get(eps)) for eps in radii]
-    return spark.createDataFrame(
-        sweep, "eps double, n_clusters bigint, n_core bigint, n_noise bigint, noise_share double, silhouette double"
+    return summary_table(
+        spark, sweep, "eps double, n_clusters bigint, n_core bigint, n_noise bigint, noise_share double, silhouette double"
     )
 
 

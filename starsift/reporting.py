@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 logger = logging.getLogger("starsift")
 
@@ -23,3 +27,10 @@ def report_table(title: str, table: DataFrame) -> None:
     if len(rows) > MAX_LOGGED_ROWS:
         lines.append("...")
     logger.info("%s:\n  %s", title, "\n  ".join(lines))
+
+
+def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few computed rows as a DataFrame. Going through Arrow avoids starting Python workers for them."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
