@@ -3,7 +3,7 @@
 The cost of a merge depends only on the sizes and means of the two clusters. So Spark does the
 countless early merges in one aggregation, over the finest grid that leaves a bounded number of
 occupied cells, and the hierarchy is finished on the cells' sizes and means. With no more distinct
-points than that bound, every point is a cell and the result is exact.
+points than that bound, every point is a cell and the hierarchy is exact.
 """
 
 from __future__ import annotations
@@ -16,20 +16,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.clustering.points import Points
-from starsift.operators.linalg.matrices import as_lists, as_rows
+from starsift.operators.linalg.matrices import DenseRows, as_lists, as_rows, squared_distances
 from starsift.workspace import materialize
 
 MAX_CELLS = 6000
+_TIGHTENING_STEPS = 5
 
 # Candidate cell widths, from 4,096 standard deviations down to a millionth of one.
 _CELL_WIDTHS = [2.0 ** (exponent / 2) for exponent in range(24, -41, -1)]
 
 
-def ward_cuts(points: Points, cluster_counts: Sequence[int], max_cells: int = MAX_CELLS) -> tuple[list[int], DataFrame]:
-    """The counts that the points allow, ascending, and the points with their ``labels`` in those cuts."""
+def ward_cuts(points: Points, cluster_counts: Sequence[int], tighten: bool = True) -> tuple[list[int], DataFrame]:
+    """The counts that the points allow, ascending, and the points with their ``labels`` in those cuts.
+
+    Greedy merging is touchy: another tie-break or grid changes a cut's sum of squares by several
+    percent. ``tighten`` evens that out by moving misplaced cells; without it the cuts are Ward's own.
+    """
     if points.n_distinct < min(cluster_counts):
         return [], points.distinct.withColumn("labels", F.array().cast("array<int>"))
-    placed = points.distinct.withColumn("cell", _cell_key(points, max_cells))
+    placed = points.distinct.withColumn("cell", _cell_key(points))
     coordinates = placed.selectExpr("cell", "weight", "posexplode(vector) AS (axis, x)")
     summary = coordinates.groupBy("cell", "axis").agg(
         F.expr("sum(weight) AS size"), F.expr("round(sum(weight * x) / sum(weight), 10) AS mean")
@@ -38,15 +43,18 @@ def ward_cuts(points: Points, cluster_counts: Sequence[int], max_cells: int = MA
     summary = summary.take(np.lexsort(as_rows(summary["mean"]).values.T))
 
     counts = sorted(k for k in set(cluster_counts) if k <= summary.num_rows)
-    merges = _merge_order(as_rows(summary["mean"]).values, summary["size"].to_numpy())
-    labels = np.column_stack([_cut(merges, summary.num_rows, k) for k in counts]).astype(np.int32)
+    means, sizes = as_rows(summary["mean"]), summary["size"].to_numpy()
+    merges = _merge_order(means.values, sizes)
+    labels = np.column_stack([_cut(merges, len(sizes), k) for k in counts]).astype(np.int32)
+    if tighten:
+        labels = _tighten(means, sizes, labels)
     cuts = placed.sparkSession.createDataFrame(pa.table({"cell": summary["cell"], "labels": as_lists(labels)}))
     return counts, materialize(placed.join(F.broadcast(cuts), "cell").drop("cell"))
 
 
-def _cell_key(points: Points, max_cells: int) -> Column:
-    """A point's cell in the finest grid with about ``max_cells`` occupied cells or fewer."""
-    if points.n_distinct <= max_cells:
+def _cell_key(points: Points) -> Column:
+    """A point's cell in the finest grid with about ``MAX_CELLS`` occupied cells or fewer."""
+    if points.n_distinct <= MAX_CELLS:
         return F.col("point.high")
 
     def cell(width: Column) -> Column:
@@ -54,7 +62,7 @@ def _cell_key(points: Points, max_cells: int) -> Column:
 
     trials = points.distinct.select("vector", F.explode(F.lit(_CELL_WIDTHS)).alias("width"))
     occupied = trials.groupBy("width").agg(F.approx_count_distinct(cell(F.col("width")))).collect()
-    return cell(F.lit(min((width for width, n_cells in occupied if n_cells <= max_cells), default=_CELL_WIDTHS[0])))
+    return cell(F.lit(min((width for width, n_cells in occupied if n_cells <= MAX_CELLS), default=_CELL_WIDTHS[0])))
 
 
 def _merge_order(means: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
@@ -87,3 +95,22 @@ def _cut(merges: Sequence[tuple[int, int]], n_cells: int, k: int) -> np.ndarray:
     for kept, absorbed in reversed(merges[: n_cells - k]):
         root[absorbed] = root[kept]
     return np.unique(root, return_inverse=True)[1]
+
+
+def _tighten(means: DenseRows, sizes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Lower the cuts' total sum of squares by moving cells to the branch that fits them best.
+
+    A branch is one cluster of the finest cut with its ancestors, so the cuts stay nested.
+    """
+    branches = np.unique(labels, axis=0)
+    for _ in range(_TIGHTENING_STEPS):
+        costs = np.zeros((len(sizes), len(branches)))
+        for cut, branch_clusters in zip(labels.T, branches.T):
+            membership = np.eye(cut.max() + 1)[cut] * sizes[:, None]
+            centres = membership.T @ means.values / membership.sum(axis=0)[:, None]
+            costs += squared_distances(means, centres)[:, branch_clusters]
+        chosen = costs.argmin(axis=1)
+        if len(np.unique(chosen)) < len(branches):
+            break
+        labels = branches[chosen]
+    return labels

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from starsift.workspace import shuffle_width
 
-# The most rows of one key that a task should have to join.
-ROWS_PER_SALT = 50_000
+# A hot key is cut into pieces of about this many rows.
+ROWS_PER_SALT = 5_000
+# If no key can have more rows than this, looking for hot keys costs more than it saves.
+HARMLESS_KEY_ROWS = 50_000
 # The most narrow rows that are broadcast; some tens of megabytes.
 MAX_BROADCAST_ROWS = 400_000
 # Bounds the broadcast of hot keys. A key outside the hottest 4,096 holds under 1/4,096 of the rows.
@@ -38,7 +40,7 @@ def skew_join(
     key's lookup rows are repeated for the pieces. Finding the hot keys costs a pass over the
     facts, which a caller saves by giving a bound on the rows of the lookup or of any one key.
     """
-    if lookup_rows <= MAX_BROADCAST_ROWS or key_rows <= ROWS_PER_SALT:
+    if lookup_rows <= MAX_BROADCAST_ROWS or key_rows <= HARMLESS_KEY_ROWS:
         return facts.join(broadcast_if_small(lookup, lookup_rows), key, how)
 
     most_salts = 4 * shuffle_width(facts.sparkSession)

@@ -69,9 +69,9 @@ class DenseRows:
         return DenseRows(self.values.T)
 
     def inner_products(self, other: DenseRows) -> Iterator[Block]:
-        """The products with every row of ``other``, block by block, one slice of own rows after another."""
-        for rows in slices(len(self), _BLOCK_ROWS):
-            for columns in slices(len(other), _BLOCK_COLUMNS):
+        """The products with every row of ``other``, in blocks that reuse one slice of it at a time."""
+        for columns in slices(len(other), _BLOCK_COLUMNS):
+            for rows in slices(len(self), _BLOCK_ROWS):
                 yield Block(rows, columns, self.values[rows] @ other.values[columns].T)
 
     def negated_squared_distances(self, other: DenseRows) -> Iterator[Block]:
@@ -169,14 +169,12 @@ class SparseRows:
         pairs = np.bincount(self.indices, minlength=self.width) * np.bincount(other.indices, minlength=self.width)
         common = pairs > _DENSE_COLUMN_SHARE * len(self) * len(other)
         rare, other_rare = (side._columns(~common & (pairs > 0)) for side in (self, other))
-        postings = {
-            part.start: other_rare.take(np.arange(part.start, part.stop)).transposed
-            for part in slices(len(other), _BLOCK_COLUMNS)
-        }
         dense, other_dense = (DenseRows(side._columns(common).to_dense()) for side in (self, other))
         for block in dense.inner_products(other_dense):
+            if block.rows.start == 0:
+                postings = other_rare.take(np.arange(block.columns.start, block.columns.stop)).transposed
             entries = slice(rare.offsets[block.rows.start], rare.offsets[block.rows.stop])
-            hits = postings[block.columns.start].take(rare.indices[entries])
+            hits = postings.take(rare.indices[entries])
             places = np.repeat((rare.entry_rows[entries] - block.rows.start) * block.values.shape[1], hits.counts)
             places += hits.indices
             products = np.repeat(rare.values[entries], hits.counts)

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import newest_first
+from starsift.operators.features import review_counts
 from starsift.operators.joins import skew_join
 from starsift.operators.ranking import top_per_group, with_position
+from starsift.workspace import materialize_measured
 
 RECENT_REVIEWS = 5
 HISTORY_PAGE_ROWS = 1000
+# Paging is skipped if no user's answers come to more pages than this.
+_PAGES_PER_TASK = 50
 
 
 def product_details(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -40,8 +44,18 @@ def review_histories(requests: DataFrame, reviews: DataFrame, page_rows: int = H
     """
     columns = ("user_id", "line_no", "parent_asin", "rating", "ts")
     requests = requests.select("lookup_id", "user_id")
-    wanted = skew_join(reviews.select(*columns), requests.select("user_id").distinct(), "user_id", "line_no")
-    history = with_position(wanted, newest_first(), within=["user_id"])
+    asked = requests.groupBy("user_id").agg(F.expr("count(*) AS n_requests"))
+    users, bounds = materialize_measured(
+        asked.join(review_counts(reviews, "user_id"), "user_id"),
+        n_users=F.expr("count(*)"),
+        longest=F.expr("nvl(max(n_reviews), 0)"),
+        most_answers=F.expr("nvl(max(double(n_reviews) * n_requests), 0)"),
+    )
+    wanted = skew_join(reviews.select(*columns), users.select("user_id"), "user_id", "line_no", lookup_rows=bounds["n_users"])
+    history = with_position(wanted, newest_first(), within=["user_id"], group_rows=bounds["longest"])
+    if bounds["most_answers"] <= page_rows * _PAGES_PER_TASK:
+        return requests.join(history, "user_id").select("lookup_id", "position", *columns)
+
     paged = history.withColumn("page", F.expr(f"(position - 1) div {page_rows:d}"))
     pages = paged.where(f"(position - 1) % {page_rows:d} = 0").select("user_id", "page")
     requested_pages = skew_join(requests, pages, "user_id", "lookup_id")

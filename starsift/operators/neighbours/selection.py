@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,9 @@ TIE_WIDTH = 2 / SCORE_SCALE
 ROUNDING = 1e-13
 # Lower than any real closeness, yet higher than that of an excluded pair.
 _NO_FLOOR = -1e300
+# Ties can make a shortlist long; it is cut back whenever it holds this many times the hits wanted.
+_MAX_SHORTLIST_FACTOR = 6
+_PAIR = np.dtype([("probe", np.int32), ("member", np.int32), ("closeness", float), ("score", float)])
 
 
 class Metric(Enum):
@@ -76,38 +78,56 @@ class TileSearch:
         if "excluded" in probes.column_names:
             blocks = _without_excluded(blocks, probes["excluded"].combine_chunks(), members["id"].combine_chunks())
 
-        found = []
-        for rows, row_blocks in groupby(blocks, key=lambda block: block.rows):
-            probe, member, closeness = self._shortlist(row_blocks, floors[rows], scorer)
-            score = scorer.score(probe, member, closeness)
-            order = np.lexsort((member, np.rint(score * SCORE_SCALE) * (1 if self.metric.lowest_wins else -1), probe))
-            best = order[np.arange(len(order)) - np.searchsorted(probe[order], probe[order]) < self.k]
-            found.append((probe[best], member[best], score[best]))
-        return tuple(np.concatenate(part) for part in zip(*found))
-
-    def _shortlist(self, blocks: Iterator[Block], floor: np.ndarray, scorer: _Products | _Distances) -> list[np.ndarray]:
-        """Probe, member and closeness of the pairs that may be among a probe's best, ties included.
-
-        Columns are taken in groups. The ``k``-th highest of the group maxima seen so far is reached
-        by at least ``k`` members, so only the few groups that reach it need a second look.
-        """
-        n_groups = max(128, 1 << (4 * self.k).bit_length())
-        leading = np.full((len(floor), self.k), -np.inf)
-        pairs = []
-        for rows, columns, closeness in blocks:
-            if closeness.shape[1] % n_groups:
-                closeness = np.pad(closeness, ((0, 0), (0, -closeness.shape[1] % n_groups)), constant_values=-np.inf)
-            grouped = closeness.reshape(len(floor), -1, n_groups)
-            maxima = grouped.max(axis=1)
-            leading = np.partition(np.hstack([leading, maxima]), -self.k, axis=1)[:, -self.k :]
-            needed = scorer.allow_ties(rows, np.maximum(floor, leading[:, 0]))
-            probe, group = np.nonzero(maxima >= needed[:, None])
-            values = grouped[probe, :, group]
-            hit, step = np.nonzero(values >= needed[probe, None])
-            pairs.append((probe[hit], columns.start + step * n_groups + group[hit], values[hit, step]))
-        probe, member, closeness = (np.concatenate(part) for part in zip(*pairs))
-        kept = closeness >= needed[probe]
-        return [probe[kept] + rows.start, member[kept], closeness[kept]]
+        shortlists: dict[int, _Shortlist] = {}
+        for block in blocks:
+            if block.rows.start not in shortlists:
+                shortlists[block.rows.start] = _Shortlist(self, scorer, floors[block.rows])
+            shortlists[block.rows.start].add(block)
+        found = np.concatenate([shortlist.best() for shortlist in shortlists.values()])
+        return found["probe"], found["member"], found["score"]
+
+
+class _Shortlist:
+    """The pairs that may still be among the best of some probes, ties included.
+
+    Members are taken in groups. The ``k``-th highest of the group maxima seen so far is reached by
+    at least ``k`` members, so only the few groups that reach it need a second look.
+    """
+
+    def __init__(self, search: TileSearch, scorer: _Products | _Distances, floor: np.ndarray) -> None:
+        self.search, self.scorer = search, scorer
+        self.leading = np.repeat(floor[:, None], search.k, axis=1)
+        self.needed, self.first_probe = floor, 0
+        self.pairs: list[np.ndarray] = []
+
+    def add(self, block: Block) -> None:
+        k, closeness = self.search.k, block.values
+        n_groups = max(128, 1 << (2 * k).bit_length())
+        if padding := -closeness.shape[1] % n_groups:
+            closeness = np.pad(closeness, ((0, 0), (0, padding)), constant_values=-np.inf)
+        grouped = closeness.reshape(len(closeness), -1, n_groups)
+        maxima = grouped.max(axis=1)
+        self.leading = np.partition(np.hstack([self.leading, maxima]), -k, axis=1)[:, -k:].copy()
+        self.needed, self.first_probe = self.scorer.allow_ties(block.rows, self.leading[:, 0]), block.rows.start
+
+        probe, group = np.nonzero(maxima >= self.needed[:, None])
+        values = grouped[probe, :, group]
+        hit, step = np.nonzero(values >= self.needed[probe, None])
+        pairs = np.empty(len(hit), _PAIR)
+        pairs["probe"], pairs["closeness"] = probe[hit] + block.rows.start, values[hit, step]
+        pairs["member"] = block.columns.start + step * n_groups + group[hit]
+        self.pairs.append(pairs)
+        if sum(map(len, self.pairs)) > _MAX_SHORTLIST_FACTOR * self.leading.size:
+            self.pairs = [self.best()]
+
+    def best(self) -> np.ndarray:
+        """The ``k`` best pairs of each probe so far, with their scores, in order."""
+        pairs = np.concatenate(self.pairs)
+        pairs = pairs[pairs["closeness"] >= self.needed[pairs["probe"] - self.first_probe]]
+        pairs["score"] = self.scorer.score(pairs["probe"], pairs["member"], pairs["closeness"])
+        badness = np.rint(pairs["score"] * SCORE_SCALE) * (1 if self.search.metric.lowest_wins else -1)
+        pairs = pairs[np.lexsort((pairs["member"], badness, pairs["probe"]))]
+        return pairs[np.arange(len(pairs)) - np.searchsorted(pairs["probe"], pairs["probe"]) < self.search.k]
 
 
 def _without_excluded(blocks: Iterator[Block], excluded: pa.ListArray, member_ids: pa.Array) -> Iterator[Block]:

@@ -9,7 +9,7 @@ from starsift.functions.ordering import DEFAULT_SEED, best_first
 from starsift.operators.features import review_counts
 from starsift.operators.joins import skew_join
 from starsift.operators.ranking import top_overall, with_position
-from starsift.operators.recommend.lists import LIST_LENGTH
+from starsift.operators.recommend.lists import LIST_LENGTH, Ratings
 from starsift.operators.recommend.split import MIN_WARM_REVIEWS
 from starsift.workspace import materialize, materialize_counted, materialize_measured
 
@@ -23,12 +23,12 @@ def popularity(train: DataFrame) -> DataFrame:
     return stats.withColumn("score", F.expr("avg_rating * log1p(n_reviews)"))
 
 
-def recommend_popular(scores: DataFrame, seen: DataFrame, k: int = LIST_LENGTH, head_size: int = POPULAR_HEAD) -> DataFrame:
-    """For each user of the distinct pairs ``seen``, the ``k`` best-scoring products they have not reviewed."""
+def recommend_popular(scores: DataFrame, ratings: Ratings, k: int = LIST_LENGTH, head_size: int = POPULAR_HEAD) -> DataFrame:
+    """For each user, the ``k`` best-scoring products they have not reviewed."""
     scores = scores.select("parent_asin", "score")
     head = F.broadcast(materialize(top_overall(scores, best_first("parent_asin"), head_size, "position")))
     taken, facts = materialize_measured(
-        seen.join(head, "parent_asin", "left").groupBy("user_id").agg(F.collect_list("position").alias("taken")),
+        ratings.seen.join(head, "parent_asin", "left").groupBy("user_id").agg(F.collect_list("position").alias("taken")),
         most_taken=F.expr("nvl(max(size(taken)), 0)"),
     )
     fits_head = f"size(taken) + {k:d} <= {head_size:d}"
@@ -39,19 +39,19 @@ def recommend_popular(scores: DataFrame, seen: DataFrame, k: int = LIST_LENGTH,
         return lists
     # Whoever has reviewed nearly all of the head is served from the complete ranking.
     wanted = taken.where(f"NOT ({fits_head})").selectExpr("user_id", f"sequence(1L, {k:d}L) AS places")
-    return lists.unionByName(_unseen_at(wanted, seen, with_position(scores, best_first("parent_asin")), k))
+    return lists.unionByName(_unseen_at(wanted, ratings, with_position(scores, best_first("parent_asin")), k))
 
 
-def recommend_random(products: DataFrame, seen: DataFrame, k: int = LIST_LENGTH, seed: int = DEFAULT_SEED) -> DataFrame:
-    """For each user of ``seen``, ``k`` of the distinct ``products`` they have not reviewed, drawn uniformly."""
+def recommend_random(products: DataFrame, ratings: Ratings, k: int = LIST_LENGTH, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For each user, ``k`` of the distinct ``products`` they have not reviewed, drawn uniformly."""
     numbered, n_products = materialize_counted(with_position(products.select("parent_asin"), ["parent_asin"]))
     # Each draw picks among the places still free and then steps over the earlier draws at or before it.
     draw = f"1 + pmod(xxhash64({seed:d}, user_id, i), n_free - i)"
     place = f"aggregate(sort_array(drawn), {draw}, (place, earlier) -> place + int(earlier <= place))"
     draws = f"sequence(0, least({k:d}, n_free) - 1)"
     places = f"aggregate({draws}, cast(array() AS array<bigint>), (drawn, i) -> array_append(drawn, {place}))"
-    users = seen.groupBy("user_id").agg(F.expr(f"{n_products} - count(*) AS n_free")).where("n_free > 0")
-    return _unseen_at(users.selectExpr("user_id", f"{places} AS places"), seen, numbered, k)
+    users = ratings.seen.groupBy("user_id").agg(F.expr(f"{n_products} - count(*) AS n_free")).where("n_free > 0")
+    return _unseen_at(users.selectExpr("user_id", f"{places} AS places"), ratings, numbered, k)
 
 
 def cold_products(train: DataFrame, k: int = LIST_LENGTH, min_reviews: int = MIN_WARM_REVIEWS) -> DataFrame:
@@ -60,15 +60,16 @@ def cold_products(train: DataFrame, k: int = LIST_LENGTH, min_reviews: int = MIN
     return top_overall(cold, ["parent_asin"], k).select("rank", "parent_asin", "n_reviews")
 
 
-def _unseen_at(wanted: DataFrame, seen: DataFrame, numbered: DataFrame, k: int) -> DataFrame:
+def _unseen_at(wanted: DataFrame, ratings: Ratings, numbered: DataFrame, k: int) -> DataFrame:
     """For each ``(user_id, places)``, the products at those places among the ones the user has not reviewed.
 
     The n-th unreviewed product stands at position n plus the number of reviewed products that have
     fewer than n unreviewed ones before them.
     """
-    own = skew_join(seen, wanted, "user_id", "parent_asin")
-    positioned = skew_join(materialize(own), numbered.select("parent_asin", "position"), "parent_asin", "user_id")
-    ordered = with_position(positioned, ["position"], within=["user_id"], name="ordinal")
+    places = numbered.select("parent_asin", "position")
+    reviewed = skew_join(ratings.seen, places, "parent_asin", "user_id", key_rows=ratings.n_users)
+    in_order = with_position(reviewed, ["position"], ["user_id"], "ordinal", group_rows=ratings.longest_history)
+    ordered = skew_join(in_order, wanted, "user_id", "position", key_rows=ratings.longest_history)
     positions = ", ".join(f"max(get(places, {i})) + count_if(position - ordinal < get(places, {i}))" for i in range(k))
     picks = ordered.groupBy("user_id").agg(F.expr(f"array({positions}) AS positions"))
     listed = picks.selectExpr("user_id", "posexplode(positions) AS (place, position)").join(numbered, "position")

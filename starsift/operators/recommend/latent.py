@@ -30,13 +30,13 @@ def learn_factors(ratings: Ratings, width: int = N_FACTORS, seed: int = DEFAULT_
 
     A user's vector is the rating-weighted sum of their products' vectors, so an inner product is a
     low-rank estimate of how strongly the product is co-rated with that user's history. Scores are
-    scaled by the leading factor's energy, which keeps them near the rating scale at any data size.
+    divided by the leading singular value, which keeps nine decimals meaningful at any data size.
     """
     entries = ratings.table.selectExpr("parent_asin AS id", "user_id AS feature", "rating_mean AS value")
     products, leading = materialize_measured(
-        svd_of_entries(entries, width, seed=seed), energy=F.expr("float(sum(vector[0] * vector[0]))")
+        svd_of_entries(entries, width, seed=seed), length=F.expr("float(sqrt(sum(vector[0] * vector[0])))")
     )
-    sums = ", ".join(f"round(sum(value * vector[{axis}]) / {leading['energy'] or 1.0!r}D, 14)" for axis in range(width))
+    sums = ", ".join(f"round(sum(value * vector[{axis}]) / {leading['length'] or 1.0!r}D, 11)" for axis in range(width))
     users = skew_join(entries, products, "id", "feature", key_rows=ratings.n_users).groupBy("feature").agg(F.expr(f"array({sums})"))
     return users.toDF("id", "vector"), products
 

@@ -82,9 +82,9 @@ class Study:
         nearest = f"rank <= {neighbours or self.neighbours:d}"
         train, own = self.split.train, replace(self.ratings, table=self.ratings.table.where(wanted))
         if method == POPULARITY:
-            return baselines.recommend_popular(baselines.popularity(train), own.seen, self.k)
+            return baselines.recommend_popular(baselines.popularity(train), own, self.k)
         if method == RANDOM:
-            return baselines.recommend_random(train.select("parent_asin").distinct(), own.seen, self.k)
+            return baselines.recommend_random(train.select("parent_asin").distinct(), own, self.k)
         if method == ITEM_KNN:
             return neighbourhood.recommend_by_items(own, self.item_neighbours.where(nearest), self.k)
         if method == USER_KNN:

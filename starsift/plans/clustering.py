@@ -62,6 +62,22 @@ def product_kmeans(
     return best.drop("labels")
 
 
+def product_kmeans_sweep(
+    spark: SparkSession, data_dir: str, cluster_counts: Sequence[int] = PRODUCT_CLUSTER_COUNTS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The evidence behind :func:`product_kmeans`: inertia, silhouette and extreme cluster sizes per count."""
+    points = _scaled_points(Shop(spark, data_dir).product_features, "parent_asin", PRODUCT_MEASURES)
+    fits = fit_kmeans(points, cluster_counts, seed)
+    labelled = assign_clusters(points, fits)
+    scores = silhouette.mean_silhouettes(labelled, points.n_distinct) if fits else {}
+    tried = [(place, fit.k, fit.inertia, scores.get(place)) for place, fit in enumerate(fits)]
+    memberships = labelled.selectExpr("weight", "posexplode(labels) AS (place, cluster)")
+    sizes = memberships.groupBy("place", "cluster").agg(F.expr("sum(weight) AS size"))
+    extremes = sizes.groupBy("place").agg(F.expr("min(size) AS smallest"), F.expr("max(size) AS largest"))
+    sweep = summary_table(spark, tried, "place int, k int, inertia double, silhouette double")
+    return sweep.join(extremes, "place").drop("place")
+
+
 def product_text_kmeans(
     spark: SparkSession,
     data_dir: str,
@@ -94,12 +110,12 @@ def elbow_curve(spark: SparkSession, data_dir: str, max_clusters: int = 10, seed
 
 
 def user_ward_clusters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cluster_counts: Sequence[int] = USER_CLUSTER_COUNTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cluster_counts: Sequence[int] = USER_CLUSTER_COUNTS, tighten: bool = True
 ) -> DataFrame:
     """Cluster users by behaviour with Ward's hierarchy, keep the best cut by silhouette, store ``users_ward``."""
     features = materialize(Shop(spark, data_dir).user_features)
     points = _scaled_points(features, "user_id", USER_MEASURES)
-    counts, labelled = ward_cuts(points, cluster_counts)
+    counts, labelled = ward_cuts(points, cluster_counts, tighten)
     best = _best_by_silhouette(points, labelled, counts, "user_id")
 
     stored = write_parquet(features.join(best.select("user_id", "cluster"), "user_id"), output_dir(spark, out_dir), "users_ward")

@@ -1,7 +1,8 @@
 """Jobs that find similar products, users and vectors.
 
 Each returns every id's ``k`` best neighbours with their rank. Where a job takes ``only``, it
-answers just for those ids, while its model is still fitted on, and searches, all of them.
+answers just for those ids, while its model is still fitted on, and searches, all of them. Where it
+takes ``recall``, a value below 1 finds only about that share of the true neighbours, but faster.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from starsift.operators.linalg.scaling import standardize
 from starsift.operators.linalg.svd import svd_of_entries, svd_of_vectors
 from starsift.operators.linalg.vectors import dense_vectors, sparse_vectors
 from starsift.operators.neighbours.cooccurrence import JACCARD, cooccurrence_neighbours
-from starsift.operators.neighbours.dense import approximate_neighbours, dense_neighbours, search_index
+from starsift.operators.neighbours.dense import EXACT, dense_neighbours, search_index
 from starsift.operators.neighbours.index import VectorIndex
 from starsift.operators.neighbours.minhash import Banding, minhash_neighbours, minhash_signatures
 from starsift.operators.neighbours.selection import Metric
@@ -59,27 +60,27 @@ def similar_to_new_products(spark: SparkSession, data_dir: str, k: int = NEIGHBO
 
 
 def similar_products_svd(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = TEXT_EMBEDDING_WIDTH
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = TEXT_EMBEDDING_WIDTH, recall: float = EXACT
 ) -> DataFrame:
     """Similar products by cosine in a latent space of their TF-IDF vectors."""
     embedded = svd_of_vectors(Shop(spark, data_dir).tfidf(FULL_TEXT).vectors(), width)
-    return _of_products(dense_neighbours(embedded, k, Metric.COSINE, only))
+    return _of_products(dense_neighbours(embedded, k, Metric.COSINE, only, recall))
 
 
 def similar_products_hashed(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 128
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 128, recall: float = EXACT
 ) -> DataFrame:
     """Similar products without a vocabulary, by cosine in a latent space of hashed word counts."""
     embedded = svd_of_vectors(hashed_vectors(Shop(spark, data_dir).products, WIDE_HASH), width)
-    return _of_products(dense_neighbours(embedded, k, Metric.COSINE, only))
+    return _of_products(dense_neighbours(embedded, k, Metric.COSINE, only, recall))
 
 
 def similar_products_signed_hash(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 64
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 64, recall: float = EXACT
 ) -> DataFrame:
     """Similar products by cosine in a small latent space of compact, signed hashed word counts."""
     embedded = svd_of_vectors(hashed_vectors(Shop(spark, data_dir).products, SIGNED_HASH), width)
-    return _of_products(dense_neighbours(embedded, k, Metric.COSINE, only))
+    return _of_products(dense_neighbours(embedded, k, Metric.COSINE, only, recall))
 
 
 def svd_dimension_sweep(
@@ -108,13 +109,13 @@ def similar_users_behaviour_raw(spark: SparkSession, data_dir: str, k: int = NEI
 
 
 def similar_users_latent_hashed(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 128
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 128, recall: float = EXACT
 ) -> DataFrame:
     """Similar users by cosine in a latent space of their ratings, with products hashed into buckets."""
     buckets = Shop(spark, data_dir).rated_reviews.groupBy("user_id", bucket_of("parent_asin", PRODUCT_BUCKETS))
     vectors = sparse_vectors(buckets.sum("rating").toDF("id", "feature", "value"), PRODUCT_BUCKETS)
     embedded = svd_of_vectors(vectors, width, _RATING_ITERATIONS)
-    return _of_users(dense_neighbours(embedded, k, Metric.COSINE, only))
+    return _of_users(dense_neighbours(embedded, k, Metric.COSINE, only, recall))
 
 
 def user_embeddings(rated: DataFrame, width: int) -> DataFrame:
@@ -124,10 +125,11 @@ def user_embeddings(rated: DataFrame, width: int) -> DataFrame:
 
 
 def similar_users_latent_mean(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 64
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 64, recall: float = EXACT
 ) -> DataFrame:
     """The nearest users by Euclidean distance in a latent space of their mean ratings."""
-    nearest = dense_neighbours(user_embeddings(Shop(spark, data_dir).rated_reviews, width), k, Metric.EUCLIDEAN, only)
+    embedded = user_embeddings(Shop(spark, data_dir).rated_reviews, width)
+    nearest = dense_neighbours(embedded, k, Metric.EUCLIDEAN, only, recall)
     return _of_users(nearest).withColumnRenamed("score", "distance")
 
 
@@ -163,7 +165,8 @@ def vector_knn_exact(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) ->
 
 def vector_knn_approx(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, recall: float = 0.9) -> DataFrame:
     """Every embedding's nearest neighbours by cosine, finding about the share ``recall`` of the true ones."""
-    return approximate_neighbours(Shop(spark, data_dir).embeddings, k, Metric.COSINE, recall).withColumnRenamed("id", "vec_id")
+    nearest = dense_neighbours(Shop(spark, data_dir).embeddings, k, Metric.COSINE, recall=recall)
+    return nearest.withColumnRenamed("id", "vec_id")
 
 
 def similarity_report(

@@ -13,7 +13,7 @@ from starsift.operators.text_features import bucket_of
 from starsift.plans.shop import Shop
 from starsift.reporting import logger, report_figures
 from starsift.sources.documents import write_collection
-from starsift.sources.tables import clustered_by, save_named_table, write_parquet
+from starsift.sources.tables import clustered_by, save_named_table, stored_columns, write_parquet
 from starsift.workspace import concurrently, materialize, output_dir
 
 SUBSET_REVIEWS = 100_000
@@ -94,9 +94,11 @@ def store_query_tables(reviews: DataFrame, products: DataFrame, out_dir: str) ->
 def load_query_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load clean reviews and products into named tables laid out for lookups, and measure what they hold."""
     shop = Shop(spark, data_dir)
-    stored = store_query_tables(shop.reviews, shop.products, output_dir(spark, out_dir))
+    has_users = "user_id" in stored_columns(spark, data_dir, "reviews")
+    loaded = shop.reviews if has_users else shop.reviews.drop("user_id")
+    stored = store_query_tables(loaded, shop.products, output_dir(spark, out_dir))
     sizes = ("count(*) AS n_rows", "count(DISTINCT parent_asin) AS n_products", "nvl(sum(length(title)), 0) AS title_chars")
-    reviews = stored["reviews"].selectExpr(
+    reviews = cleaning.ensure_columns(stored["reviews"], {"user_id": F.lit(None)}).selectExpr(
         "'reviews' AS table_name", *sizes, "count(DISTINCT user_id) AS n_users", "min(ts) AS first_ts", "max(ts) AS last_ts"
     )
     return reviews.unionByName(stored["products"].selectExpr("'products' AS table_name", *sizes), allowMissingColumns=True)

@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The columns that a table really has; :func:`read_table` gives nulls for declared ones it lacks."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").columns
+
+
 def write_parquet(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Write the table ``name`` under ``out_dir``, replacing its earlier version, and read it back."""
     path = f"{out_dir}/{name}"

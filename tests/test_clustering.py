@@ -4,9 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators.clustering import centroids, components, dbscan, kmeans, silhouette
+from starsift.operators.clustering import centroids, components, dbscan, kmeans, silhouette, ward
 from starsift.operators.clustering.points import Points
-from starsift.operators.clustering.ward import ward_cuts
 from starsift.operators.linalg import blocks
 from tests import brute_force
 from tests.support import assert_same_rows, frame, tuples, vector_frame
@@ -44,15 +43,26 @@ def test_kmeans_skips_impossible_counts_and_ignores_how_rows_are_stored(spark):
     assert [fit.centres.tolist() for fit in first] == [fit.centres.tolist() for fit in second]
 
 
-@pytest.mark.parametrize(("max_cells", "slack"), [(1000, 1e-9), (120, 0.1)], ids=["exact", "on a grid"])
-def test_ward_cuts_are_nested_and_as_tight_as_the_exact_hierarchy(spark, max_cells, slack):
+def test_plain_ward_cuts_equal_the_exact_hierarchy(spark):
     data = blobs(450)
     points = Points.collapse(vector_frame(spark, data))
-    counts, labelled = ward_cuts(points, [3, 5, 8, 5000], max_cells)
+    counts, labelled = ward.ward_cuts(points, [3, 5, 8, 5000], tighten=False)
+    exact = brute_force.ward(data, counts)
+    assert counts == [3, 5, 8]
+    for k, labels in zip(counts, labels_per_row(points, labelled)):
+        assert len(set(zip(labels, exact[k]))) == len(set(labels)) == k
+
+
+@pytest.mark.parametrize("tighten", [False, True])
+def test_ward_cuts_on_a_grid_are_nested_and_nearly_as_tight(spark, monkeypatch, tighten):
+    monkeypatch.setattr(ward, "MAX_CELLS", 120)
+    data = blobs(450)
+    points = Points.collapse(vector_frame(spark, data))
+    counts, labelled = ward.ward_cuts(points, [3, 5, 8], tighten)
     cuts, exact = labels_per_row(points, labelled), brute_force.ward(data, counts)
-    assert counts == [3, 5, 8] and len(set(zip(*cuts))) == 8
+    assert [len(set(zip(*cuts[:depth]))) for depth in (1, 2, 3)] == counts
     for k, labels in zip(counts, cuts):
-        assert brute_force.within_squares(data, labels) == pytest.approx(brute_force.within_squares(data, exact[k]), rel=slack)
+        assert brute_force.within_squares(data, labels) <= 1.1 * brute_force.within_squares(data, exact[k])
 
 
 @pytest.mark.parametrize(("n_axes", "cell_points"), [(2, 10_000), (2, 30), (4, 60)])

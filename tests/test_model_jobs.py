@@ -212,6 +212,11 @@ def test_product_kmeans(spark, medium_shop, scaled_products, tmp_path):
     assert max(brute_force.silhouette(pairwise, rival) for rival in rivals.values()) <= silhouette + 0.1
     assert len(pd.read_parquet(tmp_path / "products_kmeans", columns=["star_5", "cluster"])) == len(points)
 
+    sweep = clustering.product_kmeans_sweep(spark, medium_shop).collect()
+    best, sizes = max(sweep, key=lambda row: row.silhouette), np.bincount(labels)
+    assert sorted(row.k for row in sweep) == list(rivals)
+    assert best == pytest.approx((k, brute_force.within_squares(points, labels), silhouette, min(sizes), max(sizes)))
+
 
 def test_product_text_kmeans(spark, medium_shop, unigrams, scaled_products):
     vectors = unigrams.reindex(scaled_products.index, fill_value=0)

@@ -18,7 +18,7 @@ def small_limits(monkeypatch):
     monkeypatch.setattr(blocks, "TILE_PROBES", 150)
     monkeypatch.setattr(blocks, "TILE_MEMBERS", 200)
     monkeypatch.setattr(matrices, "_BLOCK_COLUMNS", 64)
-    monkeypatch.setattr(dense, "CELL_ROWS", 25)
+    monkeypatch.setattr(dense, "CELL_ROWS", 20)
     monkeypatch.setattr(cooccurrence, "MAX_RARE_HOLDERS", 12)
     monkeypatch.setattr(minhash, "MAX_BUCKET_SIZE", 15)
 
@@ -60,7 +60,7 @@ def test_a_search_for_some_ids_ignores_unknown_ones_and_lists_all_others_if_few(
 def test_approximate_search_has_full_lists_exact_scores_and_the_recall_asked_for(spark):
     points = np.random.default_rng(2).normal(size=(600, 16))
     scores = brute_force.cosines(points)
-    found = dense.approximate_neighbours(vector_frame(spark, points), 10, Metric.COSINE, recall=0.9).toPandas()
+    found = dense.dense_neighbours(vector_frame(spark, points), 10, Metric.COSINE, recall=0.9).toPandas()
     assert (found.groupby("id").neighbour.nunique() == 10).sum() == 600 and (found.id != found.neighbour).all()
     np.testing.assert_allclose(found.score, scores[found.id, found.neighbour])
     assert 0.86 < (found.score >= np.sort(scores)[found.id, -11] - 1e-12).mean() < 1
@@ -99,6 +99,7 @@ def test_cosine_search_around_crowded_features_is_exact(spark, ratings):
 
 def test_jaccard_search_without_any_broadcast_is_exact(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "HARMLESS_KEY_ROWS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 40)
     sets = skewed_ratings(8) > 0
     found = cooccurrence.cooccurrence_neighbours(entry_frame(spark, sets), 4, cooccurrence.JACCARD)

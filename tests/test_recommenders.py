@@ -1,5 +1,7 @@
 """The recommenders against brute force, with users who have reviewed nearly everything."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -51,13 +53,14 @@ def test_popularity_lists_reach_past_the_head(spark, matrix, ratings):
     scores = np.arange(N_PRODUCTS) % 13 * 1.0
     popularity = frame(spark, enumerate(scores), "parent_asin bigint, score double")
     expected = brute_force.best_per_row(np.tile(scores, (N_USERS, 1)), 5, matrix == 0, names=LIST_COLUMNS)
-    assert_same_rows(baselines.recommend_popular(popularity, ratings.seen, 5, head_size=6), expected)
+    assert_same_rows(baselines.recommend_popular(popularity, ratings, 5, head_size=6), expected)
 
 
 def test_random_lists_are_full_unseen_uniform_and_reproducible(spark, matrix, ratings):
     products = spark.range(N_PRODUCTS).toDF("parent_asin")
-    drawn = baselines.recommend_random(products, ratings.seen).toArrow()
-    assert_same_rows(baselines.recommend_random(products.repartition(3), ratings.seen.repartition(5)), drawn)
+    drawn = baselines.recommend_random(products, ratings).toArrow()
+    reshuffled = replace(ratings, table=ratings.table.repartition(5))
+    assert_same_rows(baselines.recommend_random(products.repartition(3), reshuffled), drawn)
     picks = np.zeros_like(matrix)
     np.add.at(picks, (drawn["user_id"].to_numpy(), drawn["parent_asin"].to_numpy()), 1)
     n_free = (matrix == 0).sum(axis=1)

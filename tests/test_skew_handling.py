@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starsift.operators import joins, lookups, search
+from starsift.operators import joins, lookups, ranking, search
 from starsift.operators.ranking import with_position
 from starsift.plans import catalogue, catalogue_sql, charts, recommendation
 from starsift.plans.shop import Shop
@@ -52,7 +52,9 @@ def test_positions_across_partitions_equal_a_window(spark, many_partitions, with
     assert_same_rows(with_position(rows, order, within), expected)
 
 
-def test_histories_joined_in_pages(spark, odd_shop):
+def test_histories_joined_in_pages(spark, odd_shop, monkeypatch, many_partitions):
+    monkeypatch.setattr(lookups, "_PAGES_PER_TASK", 1)
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 1)
     shop = Shop(spark, odd_shop)
     paged = lookups.review_histories(shop.table("lookups"), shop.reviews, page_rows=3)
     assert_same_rows(paged, run_sql(odd_shop, catalogue_sql.USER_REVIEW_HISTORY))
