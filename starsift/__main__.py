@@ -77,8 +77,13 @@ def build_parser() -> argparse.ArgumentParser:
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             required = parameter.default is parameter.empty
-            presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **presence, **_option_kind(hints[parameter.name]))
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                required=required,
+                default=parameter.default,
+                help="required" if required else "default: %(default)s",
+                **_option_kind(hints[parameter.name]),
+            )
         command.add_argument("--result-dir", help="also store the returned rows as Parquet under this folder")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: %(default)s)")
     return parser

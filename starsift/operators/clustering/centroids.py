@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import SCORE_SCALE
-from starsift.operators.linalg.blocks import map_tiles
+from starsift.operators.linalg.blocks import map_batches, map_tiles, schema_of
 from starsift.operators.linalg.matrices import as_rows, slices, squared_distances
 from starsift.operators.neighbours.selection import ROUNDING, TIE_WIDTH
 from starsift.operators.ranking import first_per_group
@@ -30,26 +30,20 @@ def nearest_centroid(vectors: DataFrame, width: int) -> DataFrame:
     labelled = vectors.where("label IS NOT NULL").selectExpr("label AS id", "vector")
     centres, n_centres = materialize_counted(labelled.groupBy("id").agg(F.expr(f"array({mean}) AS vector")))
     points = vectors.select("id", "vector")
-    schema = f"id {points.schema['id'].dataType.simpleString()}, cluster int, squared double"
+    schema = f"{schema_of(points, 'id')}, cluster int, squared double"
 
     if not n_centres:
         nearest = points.selectExpr("id", "int(NULL) AS cluster", "double(NULL) AS squared")
     elif n_centres <= MAX_BROADCAST_CENTRES:
-        collected = centres.toArrow()
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _nearest(pa.table(batch), collected).to_batches()
-
-        nearest = points.mapInArrow(assign, schema)
+        nearest = map_batches(points, partial(_nearest, centres=centres.toArrow()), schema)
     else:
-        sides = (side.withColumn("cell", F.lit(0)) for side in (points, centres))
-        per_tile = map_tiles(*sides, [(points.count(), n_centres)], _nearest, schema)
+        size = (points.count(), n_centres)
+        per_tile = map_tiles(points, centres, [size], lambda *tile: pa.table(_nearest(*tile)), schema)
         nearest = first_per_group(per_tile, ["id"], [F.rint(F.col("squared") * SCORE_SCALE), "cluster"])
     return nearest.selectExpr("id", "cluster", "sqrt(squared) AS distance")
 
 
-def _nearest(points: pa.Table, centres: pa.Table) -> pa.Table:
+def _nearest(points: pa.Table | pa.RecordBatch, centres: pa.Table) -> dict:
     """Shortlist centres by one matrix product, then decide on directly measured distances."""
     centres = centres.sort_by("id")
     vectors, means = as_rows(points["vector"]), as_rows(centres["vector"]).values
@@ -62,4 +56,4 @@ def _nearest(points: pa.Table, centres: pa.Table) -> pa.Table:
         measured = ((batch.values[point] - means[centre]) ** 2).sum(axis=1)
         best = np.lexsort((np.rint(measured * SCORE_SCALE), point))[np.searchsorted(point, np.arange(len(batch)))]
         chosen[rows], squared[rows] = centre[best], measured[best]
-    return pa.table({"id": points["id"], "cluster": centres["id"].take(chosen).cast(pa.int32()), "squared": squared})
+    return {"id": points["id"], "cluster": centres["id"].to_numpy()[chosen].astype(np.int32), "squared": squared}

@@ -19,14 +19,15 @@ MAX_TASK_EDGES = 1_000_000
 def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     """``(node, component)`` for every node on an edge ``(a, b)`` to another; a component is named by one of its nodes.
 
-    Each node joins the neighbour with the lowest hash, which removes a constant share of the
-    nodes, and the smaller graph between those leaders is solved in the same way.
+    Each node joins whichever of itself and its neighbours has the lowest hash. That removes a
+    constant share of the nodes, and the smaller graph between those leaders is solved the same way.
     """
-    edges, n_edges = materialize_counted(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    edges, n_edges = materialize_counted(undirected.distinct())
     if n_edges <= MAX_TASK_EDGES:
         return materialize(edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint"))
 
-    ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b").selectExpr("node", "explode(array(a, b)) AS other")
+    ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
     leaders = materialize(ends.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({depth}, other)) AS leader")))
     half = skew_join(edges, leaders.toDF("a", "leader_a"), "a", "b")
     contracted = skew_join(half, leaders.toDF("b", "leader_b"), "b", "a").selectExpr("leader_a AS a", "leader_b AS b")

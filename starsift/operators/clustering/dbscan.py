@@ -13,8 +13,9 @@ core and all in one cluster, without any distance being measured. That leaves th
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from starsift.operators.clustering.components import connected_components, merge_roots
 from starsift.operators.clustering.points import NOISE, Points
 from starsift.operators.joins import broadcast_if_small, skew_join
-from starsift.operators.linalg.blocks import map_tiles, rows_per_cell
+from starsift.operators.linalg.blocks import TileKernel, map_tiles, rows_per_cell
 from starsift.operators.linalg.matrices import Block, as_rows
 from starsift.operators.neighbours.copies import fingerprint
 from starsift.operators.neighbours.selection import ROUNDING
@@ -38,6 +39,9 @@ _INDEXED_AXES = 3
 CELL_POINTS = 16_384
 MAX_CELLS = 1024
 
+# A link from the node a, which may be a border point, to the core node b.
+_LINKS = "a bigint, b bigint, is_core boolean"
+
 
 def dbscan(points: Points, radii: Sequence[float], min_points: int) -> DataFrame:
     """``(eps, point, vector, weight, cluster, is_core)`` for each radius and distinct point.
@@ -88,9 +92,8 @@ class _Grid:
             return f"radius * {self.cells_per_radius} + pmod(hash(radius{region}), {self.cells_per_radius})"
 
         corner = f"transform(vector, x -> floor(x / eps * {math.sqrt(self.n_axes) * 1.000001!r}D))"
-        per_radius = distinct.selectExpr(
-            "point", "first_id AS id", "vector", "weight", f"posexplode(array({'D, '.join(map(repr, self.radii))}D)) AS (radius, eps)"
-        )
+        radii = F.posexplode(F.lit(self.radii)).alias("radius", "eps")
+        per_radius = distinct.selectExpr("point", "first_id AS id", "vector", "weight").select("*", radii)
         boxed = per_radius.withColumn("box", fingerprint(F.expr(f"(radius, {corner})")))
         boxes = boxed.groupBy("box").agg(F.expr("sum(weight) AS total"), F.expr("min(id) AS leader"))
         return materialize(
@@ -108,21 +111,20 @@ class _Grid:
         """Left-join a table that has at most one row per point and radius."""
         return skew_join(rows, lookup, key, "id", "left", lookup_rows=self.n_rows)
 
-    def compare(
-        self, visitors: DataFrame, members: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
+    def compare(self, visitors: DataFrame, members: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
         """Run ``kernel`` on the visitors and the members of each cell."""
         sides = [side.drop("point", "around") for side in (visitors, members)]
         n_cells = self.cells_per_radius * len(self.radii)
         sizes = [[self.n_points] * n_cells] * 2
         if self.cells_per_radius > 1:
-            sizes = concurrently(members.sparkSession, *(lambda side=side: rows_per_cell(side, n_cells) for side in sides))
+            sizes = concurrently(members.sparkSession, *(partial(rows_per_cell, side, n_cells) for side in sides))
         return map_tiles(*sides, list(zip(*sizes)), kernel, schema)
 
     def merge_nodes(self, points: DataFrame, links: DataFrame) -> DataFrame:
         """Replace each ``node`` by its component under the links between core points."""
         components = connected_components(links.where("is_core").select("a", "b"))
-        return self.attach(points, components, "node").selectExpr("* EXCEPT (node, component)", "nvl(component, node) AS node")
+        merged = self.attach(points, components, "node")
+        return merged.selectExpr("* EXCEPT (node, component)", "nvl(component, node) AS node")
 
     def number_clusters(self, points: DataFrame, links: DataFrame) -> DataFrame:
         """The final labels, given links that complete the components and tie border points to them."""
@@ -177,9 +179,6 @@ def _weight_within_reach(probes: pa.Table, members: pa.Table) -> pa.Table:
     return pa.table({"node": probes["node"], "weight": totals.astype(np.int64)})
 
 
-_LINKS = "a bigint, b bigint, is_core boolean"
-
-
 def _links(probes: pa.Table, members: pa.Table) -> pa.Table:
     """A spanning forest of the tile's close core nodes, and each other probe's few close core nodes."""
     nodes, codes = np.unique(np.concatenate([probes["node"], members["node"]]), return_inverse=True)

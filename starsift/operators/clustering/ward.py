@@ -35,12 +35,7 @@ def ward_cuts(points: Points, cluster_counts: Sequence[int], tighten: bool = Tru
     if points.n_distinct < min(cluster_counts):
         return [], points.distinct.withColumn("labels", F.array().cast("array<int>"))
     placed = points.distinct.withColumn("cell", _cell_key(points))
-    coordinates = placed.selectExpr("cell", "weight", "posexplode(vector) AS (axis, x)")
-    summary = coordinates.groupBy("cell", "axis").agg(
-        F.expr("sum(weight) AS size"), F.expr("round(sum(weight * x) / sum(weight), 10) AS mean")
-    )
-    summary = summary.groupBy("cell", "size").agg(F.expr("sort_array(collect_list((axis, mean))).mean AS mean")).toArrow()
-    summary = summary.take(np.lexsort(as_rows(summary["mean"]).values.T))
+    summary = _summarize_cells(placed)
 
     counts = sorted(k for k in set(cluster_counts) if k <= summary.num_rows)
     means, sizes = as_rows(summary["mean"]), summary["size"].to_numpy()
@@ -52,6 +47,17 @@ def ward_cuts(points: Points, cluster_counts: Sequence[int], tighten: bool = Tru
     return counts, materialize(placed.join(F.broadcast(cuts), "cell").drop("cell"))
 
 
+def _summarize_cells(placed: DataFrame) -> pa.Table:
+    """Each cell's ``size`` and ``mean``, in an order that does not depend on how rows are stored."""
+    coordinates = placed.selectExpr("cell", "weight", "posexplode(vector) AS (axis, x)")
+    per_axis = coordinates.groupBy("cell", "axis").agg(
+        F.expr("sum(weight) AS size"), F.expr("round(sum(weight * x) / sum(weight), 10) AS mean")
+    )
+    per_cell = per_axis.groupBy("cell", "size").agg(F.expr("sort_array(collect_list((axis, mean))).mean AS mean"))
+    summary = per_cell.toArrow()
+    return summary.take(np.lexsort(as_rows(summary["mean"]).values.T))
+
+
 def _cell_key(points: Points) -> Column:
     """A point's cell in the finest grid with about ``MAX_CELLS`` occupied cells or fewer."""
     if points.n_distinct <= MAX_CELLS:

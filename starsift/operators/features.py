@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 STAR_COLUMNS = {stars: f"star_{stars}" for stars in range(1, 6)}
 PRODUCT_MEASURES = ("n_reviews", "avg_rating", "avg_helpful", *STAR_COLUMNS.values())
+PRODUCT_FEATURES = ("parent_asin", "main_category", "title", *PRODUCT_MEASURES)
 USER_MEASURES = ("n_reviews", "avg_rating", "pct_verified", "avg_helpful")
 
 # The width of a user's rating vector when products are hashed into buckets.
@@ -34,23 +35,20 @@ def add_product_totals(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second).groupBy("parent_asin").agg(*sums)
 
 
-def product_features(totals: DataFrame, listings: DataFrame, *carried: str) -> DataFrame:
-    """The feature row of each listed product with totals; a mean of nothing is 0.
-
-    ``carried`` names further columns of either input to keep.
-    """
-    return listings.join(totals, "parent_asin").selectExpr(
-        "parent_asin",
-        "main_category",
-        "title",
-        "n_reviews",
+def with_product_means(totals: DataFrame) -> DataFrame:
+    """Add ``avg_rating`` and ``avg_helpful`` to :func:`product_totals`; a mean of nothing is 0."""
+    return totals.selectExpr(
+        "*",
         "nvl(try_divide(rating_sum, n_reviews), 0D) AS avg_rating",
         "nvl(try_divide(vote_sum, n_voted), 0D) AS avg_helpful",
-        *STAR_COLUMNS.values(),
-        *carried,
     )
 
 
+def product_features(totals: DataFrame, listings: DataFrame, *carried: str) -> DataFrame:
+    """The feature row of each listed product that has totals, with any ``carried`` columns of the listing."""
+    return listings.join(with_product_means(totals), "parent_asin").select(*PRODUCT_FEATURES, *carried)
+
+
 def user_features(reviews: DataFrame) -> DataFrame:
     """Each user's behaviour in clean reviews; a missing flag counts as false and missing votes as 0."""
     return (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -16,17 +16,42 @@ from pyspark.sql.types import StructType
 
 from starsift.workspace import shuffle_width, task_slots
 
+TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
+
 # About the most probes and members of one tile.
 TILE_PROBES = 16_384
 TILE_MEMBERS = 65_536
-
 # Below this many pairs a further task costs more than it saves.
 _MIN_TILE_PAIRS = 250_000
+
 # So many bytes of partial sums are added up in one place, but never fewer than so many sums.
 _MERGE_BYTES = 64 << 20
 _MIN_FAN_IN = 8
 
 
+def map_batches(rows: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """Turn each Arrow batch of ``rows`` into the named columns of an output batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(columns_of(batch)) for batch in batches if batch.num_rows)
+
+    return rows.mapInArrow(run, schema)
+
+
+def with_batch_columns(rows: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """Like :func:`map_batches`, but the computed columns are added to the existing ones."""
+
+    def extended(batch: pa.RecordBatch) -> dict:
+        return dict(zip(batch.column_names, batch.columns)) | columns_of(batch)
+
+    return map_batches(rows, extended, f"{schema_of(rows)}, {schema}")
+
+
+def schema_of(rows: DataFrame, *columns: str) -> str:
+    """All or some columns of ``rows`` as text, to be used in the output schema of a kernel."""
+    return ", ".join(f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in columns or rows.columns)
+
+
 def by_number(rows: DataFrame, column: str, n_groups: int) -> GroupedData:
     """Group by a column that counts from 0, dealing the groups out in turn.
 
@@ -36,35 +61,38 @@ def by_number(rows: DataFrame, column: str, n_groups: int) -> GroupedData:
     return rows.repartitionById(n_partitions, column).groupBy(column)
 
 
+def per_cell(numbers: Iterable[float]) -> str:
+    """SQL that looks up a row's ``cell`` in a list with one whole number per cell."""
+    return f"array({', '.join(str(int(number)) for number in numbers)})[cell]"
+
+
+def rows_per_cell(rows: DataFrame, n_cells: int) -> list[int]:
+    """How many rows each of the cells 0 to ``n_cells - 1`` has."""
+    counts = dict(rows.groupBy("cell").count().collect())
+    return [counts.get(cell, 0) for cell in range(n_cells)]
+
+
 def map_tiles(
-    probes: DataFrame,
-    members: DataFrame,
-    cell_sizes: Sequence[tuple[int, int]],
-    kernel: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    probes: DataFrame, members: DataFrame, cell_sizes: Sequence[tuple[int, int]], kernel: TileKernel, schema: str
 ) -> DataFrame:
     """Let ``kernel`` compare the probes of each ``cell`` with the members of the same cell.
 
-    Both sides have the columns ``id`` and ``cell``; ``cell_sizes[c]`` is the number of probes and
-    of members in cell ``c``. A large cell is cut by id hash into tiles of bounded size, so no
-    task holds all of it. Pairs exist only inside the kernel, which reduces them to a few rows per
-    probe.
+    Both sides have an ``id``; a side without a ``cell`` column is all in cell 0. ``cell_sizes[c]``
+    is the number of probes and of members in cell ``c``. A large cell is cut by id hash into
+    blocks of probes and shards of members, so no task holds all of it. Pairs exist only inside the
+    kernel, which gets one block and one shard and reduces them to a few rows per probe.
     """
-    n_probes, n_members = np.array(cell_sizes, dtype=float).T
-    pairs_per_tile = max((n_probes * n_members).sum() / task_slots(probes.sparkSession), _MIN_TILE_PAIRS)
-    shards = np.ceil(n_members / TILE_MEMBERS).clip(1)
-    blocks = np.maximum(np.ceil(n_probes / TILE_PROBES), np.rint(n_probes * n_members / shards / pairs_per_tile)).clip(1)
-    ends = np.cumsum(blocks * shards)
-    first, n_blocks, n_shards = (
-        f"array({', '.join(str(int(n)) for n in per_cell)})[cell]" for per_cell in (ends - blocks * shards, blocks, shards)
-    )
+    blocks, shards = _cut_cells(cell_sizes, task_slots(probes.sparkSession))
+    tiles = blocks * shards
+    first_tile, n_blocks, n_shards = per_cell(tiles.cumsum() - tiles), per_cell(blocks), per_cell(shards)
 
     def tiled(rows: DataFrame, block: str, shard: str) -> GroupedData:
-        placed = rows.selectExpr("*", f"{block} AS _block", f"{shard} AS _shard")
-        tile = f"int({first} + _block * {n_shards} + _shard) AS tile"
+        in_cells = rows if "cell" in rows.columns else rows.withColumn("cell", F.lit(0))
+        placed = in_cells.selectExpr("*", f"{block} AS _block", f"{shard} AS _shard")
+        tile = f"int({first_tile} + _block * {n_shards} + _shard) AS tile"
         # Fresh aliases keep the two sides apart when they come from the same table.
         columns = (f"`{name}` AS `{name}`" for name in rows.columns)
-        return by_number(placed.selectExpr(tile, *columns), "tile", int(ends[-1]))
+        return by_number(placed.selectExpr(tile, *columns), "tile", int(tiles.sum()))
 
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
@@ -79,10 +107,14 @@ def map_tiles(
     return probe_tiles.cogroup(member_tiles).applyInArrow(run, result_type)
 
 
-def rows_per_cell(rows: DataFrame, n_cells: int) -> list[int]:
-    """How many rows each of the cells 0 to ``n_cells - 1`` has."""
-    counts = dict(rows.groupBy("cell").count().collect())
-    return [counts.get(cell, 0) for cell in range(n_cells)]
+def _cut_cells(cell_sizes: Sequence[tuple[int, int]], n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks and shards per cell: enough to bound a tile's size, and more blocks if cores would idle."""
+    n_probes, n_members = np.array(cell_sizes, dtype=float).T
+    n_pairs = n_probes * n_members
+    shards = np.ceil(n_members / TILE_MEMBERS).clip(1)
+    fair_share = max(n_pairs.sum() / n_slots, _MIN_TILE_PAIRS)
+    blocks = np.maximum(np.ceil(n_probes / TILE_PROBES), np.rint(n_pairs / shards / fair_share)).clip(1)
+    return blocks, shards
 
 
 def sum_over_batches(

@@ -51,7 +51,8 @@ def review_histories(requests: DataFrame, reviews: DataFrame, page_rows: int = H
         longest=F.expr("nvl(max(n_reviews), 0)"),
         most_answers=F.expr("nvl(max(double(n_reviews) * n_requests), 0)"),
     )
-    wanted = skew_join(reviews.select(*columns), users.select("user_id"), "user_id", "line_no", lookup_rows=bounds["n_users"])
+    reviews, users = reviews.select(*columns), users.select("user_id")
+    wanted = skew_join(reviews, users, "user_id", "line_no", lookup_rows=bounds["n_users"])
     history = with_position(wanted, newest_first(), within=["user_id"], group_rows=bounds["longest"])
     if bounds["most_answers"] <= page_rows * _PAGES_PER_TASK:
         return requests.join(history, "user_id").select("lookup_id", "position", *columns)

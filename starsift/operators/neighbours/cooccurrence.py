@@ -98,6 +98,7 @@ class PostingIndex:
 
     @classmethod
     def build(cls, entries: DataFrame, k: int, measure: Measure, only: Sequence | None = None) -> PostingIndex:
+        """Index ``(id, feature, value)`` rows for ``k`` neighbours of every id, or of ``only`` some."""
         entries = entries.selectExpr("id", "feature", "double(value) AS value").where("value * value > 0")
         vectors = entries.groupBy("id").agg(
             F.expr("(bit_xor(xxhash64(feature, value)) AS high, bit_xor(xxhash64(value, feature)) AS low) AS copy_key"),
@@ -127,7 +128,9 @@ class PostingIndex:
         """Hits ``(slot, m_slot, score, dot)`` that include the best of each asking vector, or of some slots."""
 
         def asking(postings: DataFrame) -> DataFrame:
-            return postings.where("asks") if askers is None else postings.join(self.per_slot(askers), "slot", "left_semi")
+            if askers is None:
+                return postings.where("asks")
+            return postings.join(self.per_slot(askers), "slot", "left_semi")
 
         hits = self._first_pass(asking(self.postings))
         first = top_per_group(hits, ["slot"], best_first("m_slot"), self._depth)
@@ -170,7 +173,8 @@ class PostingIndex:
         if self.n_crowds < 2:
             return crowded.selectExpr("*", "0D AS rest")
         before = "PARTITION BY slot ORDER BY crowd DESC, feature ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return materialize(crowded.selectExpr("*", f"nvl(sum(value * value) OVER ({before}), 0) / (value * value) AS rest"))
+        rest = f"nvl(sum(value * value) OVER ({before}), 0) / (value * value) AS rest"
+        return materialize(crowded.selectExpr("*", rest))
 
     def _hits(self, pairs: DataFrame) -> DataFrame:
         kept = (name for name in pairs.columns if name not in PAIR)
@@ -188,7 +192,8 @@ class PostingIndex:
             # Champions only nominate a pair here; all crowded products are added afterwards.
             members = members.union(self._champions.withColumn("value", F.lit(0.0)).select(columns))
         # With broadcast members, keeping a probe in one partition saves shuffling its pairs.
-        by_probe = spread(probes.select(columns), *(["slot"] if self.longest <= _MAX_WHOLE_PROBE else ["slot", "feature"]))
+        keys = ["slot"] if self.longest <= _MAX_WHOLE_PROBE else ["slot", "feature"]
+        by_probe = spread(probes.select(columns), *keys)
         products = skew_join(by_probe, as_members(members, "feature"), "feature", "slot", lookup_rows=self.n_postings)
         return self._complete(products.groupBy(*PAIR).agg(F.expr("sum(value * m_value) AS dot")))
 

@@ -41,7 +41,8 @@ class Copies:
         """Prepare a search for ``k`` neighbours of every id, or of ``only`` some."""
         rows, n_rows = materialize_counted(rows)
         wanted = rows.select("id", "copy_key")
-        candidates = top_per_group(rows, ["copy_key"], ["id"], k + 1).withColumn("asks", F.expr("rank = 1")).drop("rank")
+        firsts = top_per_group(rows, ["copy_key"], ["id"], k + 1)
+        candidates = firsts.selectExpr("* EXCEPT (rank)", "rank = 1 AS asks")
         if only is not None:
             wanted = wanted.where(F.col("id").isin(list(only)))
             groups = F.broadcast(wanted.selectExpr("copy_key", "true AS wanted").distinct())

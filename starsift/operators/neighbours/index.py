@@ -25,12 +25,14 @@ class VectorIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, k: int, only: Sequence | None = None) -> VectorIndex:
+        """Index ``(id, vector)`` rows for ``k`` neighbours of every id, or of ``only`` some."""
         copies = Copies.collapse(vectors.select("id", "vector", fingerprint("vector").alias("copy_key")), k, only)
         members, counts = materialize_measured(copies.candidates, n_probes=F.count_if("asks"), n_members=F.count("*"))
         return cls(copies, members, **counts)
 
     @property
     def probes(self) -> DataFrame:
+        """One member of each group of copies whose neighbours are wanted."""
         return self.members.where("asks")
 
     @property
@@ -41,8 +43,7 @@ class VectorIndex:
 def search_tiles(
     probes: DataFrame, members: DataFrame, cell_sizes: Sequence[tuple[int, int]], search: TileSearch
 ) -> DataFrame:
-    """Each probe's best ``(copy_key, neighbour, score)`` per tile. Rows without a ``cell`` are in cell 0."""
+    """Each probe's best ``(copy_key, neighbour, score)`` in each tile of its cell."""
     key_type, id_type = probes.schema["copy_key"].dataType, members.schema["id"].dataType
     schema = f"copy_key {key_type.simpleString()}, neighbour {id_type.simpleString()}, score double"
-    probes, members = (side if "cell" in side.columns else side.withColumn("cell", F.lit(0)) for side in (probes, members))
-    return map_tiles(probes, members.select("id", "cell", "vector"), cell_sizes, search, schema)
+    return map_tiles(probes, members.drop("copy_key", "asks"), cell_sizes, search, schema)

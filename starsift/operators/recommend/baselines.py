@@ -23,12 +23,15 @@ def popularity(train: DataFrame) -> DataFrame:
     return stats.withColumn("score", F.expr("avg_rating * log1p(n_reviews)"))
 
 
-def recommend_popular(scores: DataFrame, ratings: Ratings, k: int = LIST_LENGTH, head_size: int = POPULAR_HEAD) -> DataFrame:
+def recommend_popular(
+    scores: DataFrame, ratings: Ratings, k: int = LIST_LENGTH, head_size: int = POPULAR_HEAD
+) -> DataFrame:
     """For each user, the ``k`` best-scoring products they have not reviewed."""
     scores = scores.select("parent_asin", "score")
     head = F.broadcast(materialize(top_overall(scores, best_first("parent_asin"), head_size, "position")))
+    reviewed = ratings.seen.join(head, "parent_asin", "left")
     taken, facts = materialize_measured(
-        ratings.seen.join(head, "parent_asin", "left").groupBy("user_id").agg(F.collect_list("position").alias("taken")),
+        reviewed.groupBy("user_id").agg(F.collect_list("position").alias("taken")),
         most_taken=F.expr("nvl(max(size(taken)), 0)"),
     )
     fits_head = f"size(taken) + {k:d} <= {head_size:d}"
@@ -42,7 +45,9 @@ def recommend_popular(scores: DataFrame, ratings: Ratings, k: int = LIST_LENGTH,
     return lists.unionByName(_unseen_at(wanted, ratings, with_position(scores, best_first("parent_asin")), k))
 
 
-def recommend_random(products: DataFrame, ratings: Ratings, k: int = LIST_LENGTH, seed: int = DEFAULT_SEED) -> DataFrame:
+def recommend_random(
+    products: DataFrame, ratings: Ratings, k: int = LIST_LENGTH, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """For each user, ``k`` of the distinct ``products`` they have not reviewed, drawn uniformly."""
     numbered, n_products = materialize_counted(with_position(products.select("parent_asin"), ["parent_asin"]))
     # Each draw picks among the places still free and then steps over the earlier draws at or before it.

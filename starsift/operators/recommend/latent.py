@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import DEFAULT_SEED
@@ -36,9 +38,11 @@ def learn_factors(ratings: Ratings, width: int = N_FACTORS, seed: int = DEFAULT_
     products, leading = materialize_measured(
         svd_of_entries(entries, width, seed=seed), length=F.expr("float(sqrt(sum(vector[0] * vector[0])))")
     )
-    sums = ", ".join(f"round(sum(value * vector[{axis}]) / {leading['length'] or 1.0!r}D, 11)" for axis in range(width))
-    users = skew_join(entries, products, "id", "feature", key_rows=ratings.n_users).groupBy("feature").agg(F.expr(f"array({sums})"))
-    return users.toDF("id", "vector"), products
+    scale = leading["length"] or 1.0
+    sums = ", ".join(f"round(sum(value * vector[{axis}]) / {scale!r}D, 11)" for axis in range(width))
+    rated = skew_join(entries, products, "id", "feature", key_rows=ratings.n_users)
+    users = rated.groupBy("feature").agg(F.expr(f"array({sums})")).toDF("id", "vector")
+    return users, products
 
 
 def recommend_by_factors(users: DataFrame, products: DataFrame, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -47,28 +51,54 @@ def recommend_by_factors(users: DataFrame, products: DataFrame, seen: DataFrame,
     Products are banded by vector length, longest first. The first band gives every user a bar, and
     a later band is searched only if its longest vector could reach that bar.
     """
-    ordered = with_position(products.selectExpr("*", f"{_LENGTH} AS length"), [F.desc("length"), "id"])
-    band_size = max(BAND_PRODUCTS, math.ceil(ordered.count() / MAX_BANDS))
-    members = ordered.withColumn("cell", F.expr(f"int((position - 1) div {band_size})"))
-    bands = sorted(members.groupBy("cell").agg(F.count("*"), F.max("length")).collect()) or [(0, 0, 0.0)]
-    _, sizes, longest = zip(*bands)
-    reviewed = skew_join(seen.toDF("user_id", "id"), members.select("id", "cell"), "id", "user_id")
-    excluded = materialize(reviewed.groupBy("user_id", "cell").agg(F.collect_list("id")).toDF("id", "cell", "excluded"))
+    bands = _Bands.of(products, seen)
     users, n_users = materialize_counted(users.selectExpr("id", "id AS copy_key", "vector", f"{_LENGTH} AS length"))
+    first = top_lists(bands.search(users.withColumn("cell", F.lit(0)), [n_users], k), k)
+    if len(bands.sizes) == 1:
+        return first
+
+    first = materialize(first)
+    bars = first.where(f"rank = {k:d}").selectExpr("user_id AS id", "score AS bar")
+    visits = materialize(bands.later_visits(users.join(bars, "id", "left").fillna(-math.inf, ["bar"])))
+    later = bands.search(visits, rows_per_cell(visits, len(bands.sizes)), k)
+    return top_lists(first.drop("rank").union(later), k)
+
+
+@dataclass(frozen=True)
+class _Bands:
+    """Products with their band as ``cell``, each band's size and longest vector, and what users have seen in it."""
+
+    products: DataFrame
+    sizes: Sequence[int]
+    longest: Sequence[float]
+    excluded: DataFrame
 
-    def search(visits: DataFrame, n_visits: list[int]) -> DataFrame:
-        probes = visits.join(excluded, ["id", "cell"], "left")
-        visited = members.where(f"cell < {len(n_visits)}")
-        hits = search_tiles(probes, visited, list(zip(n_visits, sizes)), TileSearch(Metric.INNER_PRODUCT, k))
+    @classmethod
+    def of(cls, products: DataFrame, seen: DataFrame) -> _Bands:
+        ordered = with_position(products.selectExpr("*", f"{_LENGTH} AS length"), [F.desc("length"), "id"])
+        n_products = ordered.count()
+        band_size = max(BAND_PRODUCTS, math.ceil(n_products / MAX_BANDS))
+        banded = ordered.selectExpr("id", "vector", "length", f"int((position - 1) div {band_size}) AS cell")
+        limits = sorted(banded.groupBy("cell").agg(F.count("*"), F.max("length")).collect())
+        _, sizes, longest = zip(*limits or [(0, 0, 0.0)])
+
+        cells = banded.selectExpr("id AS parent_asin", "cell")
+        reviewed = skew_join(seen, cells, "parent_asin", "user_id", lookup_rows=n_products)
+        excluded = reviewed.groupBy("user_id", "cell").agg(F.collect_list("parent_asin")).toDF("id", "cell", "excluded")
+        return cls(banded, sizes, longest, materialize(excluded))
+
+    def search(self, visits: DataFrame, n_visits: Sequence[int], k: int) -> DataFrame:
+        """Each visiting user's best unreviewed products per band; ``n_visits`` covers the leading bands."""
+        probes = visits.join(self.excluded, ["id", "cell"], "left")
+        visited = self.products.where(f"cell < {len(n_visits)}")
+        hits = search_tiles(probes, visited, list(zip(n_visits, self.sizes)), TileSearch(Metric.INNER_PRODUCT, k))
         return hits.toDF("user_id", "parent_asin", "score")
 
-    first = top_lists(search(users.withColumn("cell", F.lit(0)), [n_users]), k)
-    if len(bands) == 1:
-        return first
-    first = materialize(first)
-    barred = users.join(first.where(f"rank = {k:d}").selectExpr("user_id AS id", "score AS bar"), "id", "left")
-    barred = barred.fillna(-math.inf, ["bar"])
-    reachable = F.filter(F.lit(list(longest)), lambda most: most * F.col("length") * (1 + ROUNDING) >= F.col("bar") - TIE_WIDTH)
-    later = barred.withColumn("n_bands", F.size(reachable)).where("n_bands > 1")
-    visits = materialize(later.withColumn("cell", F.expr("explode(sequence(1, n_bands - 1))")))
-    return top_lists(first.drop("rank").union(search(visits, rows_per_cell(visits, len(bands)))), k)
+    def later_visits(self, users: DataFrame) -> DataFrame:
+        """Each user once per band after the first that could hold a product which reaches their ``bar``."""
+
+        def could_reach_bar(longest: Column) -> Column:
+            return longest * F.col("length") * (1 + ROUNDING) >= F.col("bar") - TIE_WIDTH
+
+        counted = users.withColumn("n_bands", F.size(F.filter(F.lit(list(self.longest)), could_reach_bar)))
+        return counted.where("n_bands > 1").selectExpr("*", "explode(sequence(1, n_bands - 1)) AS cell")

@@ -19,7 +19,10 @@ MAX_SHORT_HISTORY = 1024
 
 @dataclass(frozen=True)
 class Ratings:
-    """The train matrix ``(user_id, parent_asin, rating_sum, ...)`` with bounds on the rows of one user and of one product."""
+    """The train matrix ``(user_id, parent_asin, rating_sum, ...)``.
+
+    No user has more than ``longest_history`` rows in it, and no product more than ``n_users``.
+    """
 
     table: DataFrame
     longest_history: int
@@ -27,16 +30,18 @@ class Ratings:
 
     @property
     def all_short(self) -> bool:
+        """Whether one task can safely handle any user's whole history."""
         return self.longest_history <= MAX_SHORT_HISTORY
 
     @property
     def seen(self) -> DataFrame:
+        """The pairs that must not be recommended."""
         return self.table.select("user_id", "parent_asin")
 
 
-def pack_offers(rows: DataFrame, key: str, *fields: str) -> DataFrame:
-    """Gather the bounded number of rows per ``key`` into ``offers``, which joins and shuffles as one row."""
-    return rows.groupBy(key).agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS offers"))
+def pack_offers(rows: DataFrame, keys: Sequence[str], *fields: str) -> DataFrame:
+    """Gather the bounded number of rows per key into ``offers``, which joins and shuffles as one row."""
+    return rows.groupBy(*keys).agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS offers"))
 
 
 def tally_unseen(offered: DataFrame, ratings: Ratings, totals: Sequence[Column]) -> DataFrame:

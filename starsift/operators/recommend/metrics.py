@@ -14,9 +14,8 @@ CUTOFF = 10
 
 def score_lists(routed: DataFrame) -> DataFrame:
     """Replace each list by the rank of the held-out ``parent_asin`` in it and the measures that follow."""
-    ranked = routed.selectExpr(
-        "* EXCEPT (products, sources)", f"int(nullif(array_position(slice(products, 1, {CUTOFF}), parent_asin), 0)) AS hit_rank"
-    )
+    place = f"array_position(slice(products, 1, {CUTOFF}), parent_asin)"
+    ranked = routed.selectExpr("* EXCEPT (products, sources)", f"int(nullif({place}, 0)) AS hit_rank")
     return ranked.selectExpr(
         "*",
         "nvl2(hit_rank, 1D, 0D) AS hit10",
@@ -39,7 +38,10 @@ def measures_by_slice(scored: DataFrame) -> DataFrame:
 
 def rating_errors(predictions: Mapping[str, DataFrame]) -> DataFrame:
     """RMSE and MAE of each named table of ``(actual, predicted)`` ratings."""
-    errors = (rows.select(F.lit(name).alias("method"), F.expr("predicted - actual AS error")) for name, rows in predictions.items())
+    errors = (
+        rows.select(F.lit(name).alias("method"), F.expr("predicted - actual AS error"))
+        for name, rows in predictions.items()
+    )
     return (
         reduce(DataFrame.union, errors)
         .groupBy("method")

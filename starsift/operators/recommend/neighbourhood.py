@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from starsift.functions.ordering import comparable, reverse_history_order
 from starsift.operators.joins import skew_join
 from starsift.operators.ranking import top_per_group, with_position
-from starsift.operators.recommend.lists import LIST_LENGTH, MAX_SHORT_HISTORY, Ratings, pack_offers, tally_unseen, top_lists
+from starsift.operators.recommend.lists import (
+    LIST_LENGTH,
+    MAX_SHORT_HISTORY,
+    Ratings,
+    pack_offers,
+    tally_unseen,
+    top_lists,
+)
 from starsift.operators.recommend.split import RECENT_HISTORY
 from starsift.workspace import materialize, materialize_counted
 
@@ -21,16 +28,18 @@ _DEPTH_GROWTH = 8
 
 def recommend_by_items(ratings: Ratings, item_neighbours: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Score a product by the sum of its similarities to the products the user reviewed."""
-    lists = pack_offers(item_neighbours, "id", "neighbour AS parent_asin", "score")
+    lists = pack_offers(item_neighbours, ["id"], "neighbour AS parent_asin", "score")
     offered = skew_join(ratings.seen.toDF("user_id", "id"), lists, "id", "user_id", key_rows=ratings.n_users).drop("id")
     return top_lists(tally_unseen(offered, ratings, [F.expr("sum(score) AS score")]), k)
 
 
-def recommend_by_content(train: DataFrame, ratings: Ratings, text_neighbours: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_by_content(
+    train: DataFrame, ratings: Ratings, text_neighbours: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
     """Let each of the user's latest reviews vote for the products whose text resembles the reviewed one."""
     recent = top_per_group(train, ["user_id"], reverse_history_order(), RECENT_HISTORY)
     voters = materialize(recent.selectExpr("user_id", "parent_asin AS id"))
-    lists = pack_offers(text_neighbours, "id", "neighbour AS parent_asin", "rank AS place")
+    lists = pack_offers(text_neighbours, ["id"], "neighbour AS parent_asin", "rank AS place")
     offered = skew_join(voters, lists, "id", "user_id", key_rows=RECENT_HISTORY * ratings.n_users).drop("id")
     votes = tally_unseen(offered, ratings, [F.expr("int(count(place)) AS votes"), F.expr("min(place) AS best_rank")])
     return top_lists(votes, k, [F.desc("votes"), "best_rank", "parent_asin"])
@@ -41,13 +50,13 @@ def recommend_by_users(ratings: Ratings, user_neighbours: DataFrame, k: int = LI
     links = user_neighbours.selectExpr("id AS user_id", "neighbour", "score AS similarity")
     rated = ratings.table.selectExpr("user_id AS neighbour", "parent_asin", "rating_sum")
     if ratings.all_short:
-        return top_lists(_weighted_ratings(links, rated, ratings), k)
+        return top_lists(_weighted_ratings(links, rated.withColumn("page", F.lit(0)), ratings), k)
     return _recommend_with_long_histories(links, rated, ratings, k)
 
 
 def _weighted_ratings(links: DataFrame, rated: DataFrame, ratings: Ratings) -> DataFrame:
-    pages = rated.groupBy("neighbour", *({"page"} & set(rated.columns)))
-    lists = pages.agg(F.expr("collect_list((parent_asin, rating_sum)) AS offers")).select("neighbour", "offers")
+    """Each user's candidates and scores from those rows of their neighbours, which come in bounded pages."""
+    lists = pack_offers(rated, ["neighbour", "page"], "parent_asin", "rating_sum").drop("page")
     offered = skew_join(links, lists, "neighbour", "user_id", key_rows=ratings.n_users).drop("neighbour")
     return tally_unseen(offered, ratings, [F.expr("sum(similarity * rating_sum) AS score")])
 
@@ -73,7 +82,8 @@ def _recommend_with_long_histories(links: DataFrame, rated: DataFrame, ratings:
         )
         long_links = materialize(skew_join(links, next_up, "neighbour", "user_id"))
         nominated = _weighted_ratings(links, placed.where(f"NOT ({unread})"), ratings)
-        looked_up = nominated.join(long_links, "user_id", "left").join(placed.where(unread), ["neighbour", "parent_asin"], "left")
+        asked = nominated.join(long_links, "user_id", "left")
+        looked_up = asked.join(placed.where(unread), ["neighbour", "parent_asin"], "left")
         total = F.expr("max(score) + nvl(sum(similarity * rating_sum), 0D) AS score")
         lists = materialize(top_lists(looked_up.groupBy("user_id", "parent_asin").agg(total), k))
         open_users, n_open = materialize_counted(_could_still_change(lists.where(f"rank = {k:d}"), long_links))
@@ -96,7 +106,8 @@ def _could_still_change(last_entries: DataFrame, long_links: DataFrame) -> DataF
 def predict_by_items(cases: DataFrame, ratings: Ratings, item_neighbours: DataFrame) -> DataFrame:
     """Predict each user's one ``(parent_asin, rating)`` from their ratings of products that list it as a neighbour."""
     history = ratings.table.selectExpr("user_id", "parent_asin AS id", "rating_sum")
-    pairs = skew_join(history, cases.selectExpr("user_id", "parent_asin AS neighbour"), "user_id", "id", key_rows=ratings.longest_history)
+    targets = cases.selectExpr("user_id", "parent_asin AS neighbour")
+    pairs = skew_join(history, targets, "user_id", "id", key_rows=ratings.longest_history)
     weighted = pairs.join(item_neighbours, ["id", "neighbour"], "left")
     return _weighted_mean(cases, weighted.withColumn("score", F.expr("if(id = neighbour, 1D, score)")))
 

@@ -19,9 +19,8 @@ def side_by_side(users: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
         DataFrame.union,
         (rows.select("user_id", "rank", "parent_asin", F.lit(name).alias("list")) for name, rows in lists.items()),
     )
-    gathered = stacked.groupBy("user_id").agg(
-        *(F.expr(f"sort_array(collect_list((rank, parent_asin)) FILTER (WHERE list = '{name}'))").alias(name) for name in lists)
-    )
+    entries = "sort_array(collect_list((rank, parent_asin)) FILTER (WHERE list = '{0}')) AS `{0}`"
+    gathered = stacked.groupBy("user_id").agg(*(F.expr(entries.format(name)) for name in lists))
     products = (f"nvl(`{name}`.parent_asin, array()) AS `{name}`" for name in lists)
     return users.join(gathered, "user_id", "left").selectExpr(*users.columns, *products)
 
@@ -46,7 +45,8 @@ def route(
             return final(method, F.col(method), method)
         choice = F.when(F.col("cold_user"), final(method, F.col(POPULARITY), POPULARITY))
         if method == CONTENT:
-            choice = choice.when(F.col("cold_item"), final(method, F.lit(list(cold_items)).cast("array<string>"), "cold_items"))
+            cold_list = F.lit(list(cold_items)).cast("array<string>")
+            choice = choice.when(F.col("cold_item"), final(method, cold_list, "cold_items"))
         return choice.otherwise(final(method, F.col(method), "model", filled=True))
 
     return side_by_side(cases, lists).select(*cases.columns, F.inline(F.array(*map(routed, lists))))
@@ -55,4 +55,6 @@ def route(
 def list_entries(routed: DataFrame) -> DataFrame:
     """The routed lists as ``(user_id, method, rank, parent_asin, source)``."""
     entries = routed.selectExpr("user_id", "method", "sources", "posexplode(products) AS (place, product)")
-    return entries.selectExpr("user_id", "method", "place + 1 AS rank", "product AS parent_asin", "sources[place] AS source")
+    return entries.selectExpr(
+        "user_id", "method", "place + 1 AS rank", "product AS parent_asin", "sources[place] AS source"
+    )

@@ -72,7 +72,8 @@ def id_index(train: DataFrame) -> DataFrame:
         "stack(2, 'user', user_id, 'product', parent_asin) AS (entity, id)", f"(user_id, {_HISTORY_KEY}) AS place"
     )
     firsts = mentions.groupBy("entity", "id").agg(F.expr("min(place) AS place"), F.expr("count(*) AS n_reviews"))
-    return with_position(firsts, ["place"], within=["entity"]).selectExpr("entity", "id", "position - 1 AS idx", "n_reviews")
+    numbered = with_position(firsts, ["place"], within=["entity"])
+    return numbered.selectExpr("entity", "id", "position - 1 AS idx", "n_reviews")
 
 
 def user_histories(split: Split) -> DataFrame:

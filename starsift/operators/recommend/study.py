@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.features import interactions
+from starsift.operators.joins import skew_join
 from starsift.operators.neighbours.cooccurrence import COSINE, cooccurrence_neighbours
 from starsift.operators.recommend import baselines, metrics, neighbourhood
 from starsift.operators.recommend.lists import LIST_LENGTH, Ratings
@@ -19,123 +21,174 @@ from starsift.workspace import concurrently, materialize, materialize_measured
 
 NEIGHBOURHOOD = 50
 TUNED_NEIGHBOURHOODS = (20, 50, 100)
-ROUTED_METHODS = (POPULARITY, ITEM_KNN, USER_KNN, CONTENT)
+NEIGHBOUR_METHODS = (ITEM_KNN, USER_KNN)
+ROUTED_METHODS = (POPULARITY, *NEIGHBOUR_METHODS, CONTENT)
 SHOWN_USERS = 5
 
 
 @dataclass(frozen=True)
+class Settings:
+    """The list length ``k``, the neighbourhood size, and the further sizes that will be tuned over."""
+
+    k: int = LIST_LENGTH
+    neighbours: int = NEIGHBOURHOOD
+    tuned_neighbours: Sequence[int] = ()
+    min_warm_reviews: int = MIN_WARM_REVIEWS
+
+
+class Trial(NamedTuple):
+    """A method with a neighbourhood size, which only the two neighbour methods heed."""
+
+    method: str
+    neighbours: int
+
+
 class Study:
     """The recommenders on one split. A model is fitted when it is first needed and then reused.
 
-    ``text_neighbours`` makes the content model. The rating models keep ``max_neighbours`` per id,
-    so that smaller neighbourhoods than that cost only a filter.
+    ``fit_text_neighbours`` makes the content model. The rating models are fitted for the largest
+    neighbourhood in the settings, so that the smaller ones cost only a filter.
     """
 
-    split: Split
-    longest_history: int
-    n_users: int
-    text_neighbours: Callable[[], DataFrame]
-    neighbours: int = NEIGHBOURHOOD
-    max_neighbours: int = 0
-    min_warm_reviews: int = MIN_WARM_REVIEWS
-    k: int = LIST_LENGTH
+    def __init__(self, split: Split, fit_text_neighbours: Callable[[], DataFrame], settings: Settings) -> None:
+        self.spark = split.train.sparkSession
+        self.settings = settings
+        self._fit_text_neighbours = fit_text_neighbours
+        self._lists: dict[Trial, DataFrame] = {}
 
-    @classmethod
-    def on(cls, split: Split, text_neighbours: Callable[[], DataFrame], **settings: int) -> Study:
-        """Store the split, which every model reads."""
-        train, (test, facts) = concurrently(
-            split.train.sparkSession,
-            partial(materialize, split.train),
-            partial(materialize_measured, split.test, longest=F.expr("nvl(max(user_reviews), 0)"), users=F.count("*")),
+        bounds = {"longest_history": F.expr("nvl(max(user_reviews), 0)"), "n_users": F.expr("count(*)")}
+        train, (test, measured) = concurrently(
+            self.spark, partial(materialize, split.train), partial(materialize_measured, split.test, **bounds)
         )
-        return cls(Split(train, test), facts["longest"], facts["users"], text_neighbours, **settings)
-
-    @cached_property
-    def ratings(self) -> Ratings:
-        return Ratings(materialize(interactions(self.split.train)), self.longest_history, self.n_users)
+        self.split = Split(train, test)
+        self.ratings = Ratings(materialize(interactions(train)), **measured)
 
     @cached_property
     def cases(self) -> DataFrame:
         """The test rows with their cold-start flags."""
-        return materialize(cold_start_flags(self.split, self.min_warm_reviews))
+        return materialize(cold_start_flags(self.split, self.settings.min_warm_reviews))
 
     @cached_property
     def item_neighbours(self) -> DataFrame:
-        return materialize(self.fit_neighbours("parent_asin", "user_id"))
+        """The stored item-based model."""
+        return materialize(self.fit_neighbours(of="parent_asin", by="user_id"))
 
     @cached_property
     def user_neighbours(self) -> DataFrame:
-        return materialize(self.fit_neighbours("user_id", "parent_asin"))
+        """The stored user-based model."""
+        return materialize(self.fit_neighbours(of="user_id", by="parent_asin"))
 
     @cached_property
     def content_neighbours(self) -> DataFrame:
-        return materialize(self.text_neighbours())
+        """The stored content model."""
+        return materialize(self._fit_text_neighbours())
 
-    def fit_neighbours(self, of: str, by: str, only: Sequence[str] | None = None) -> DataFrame:
+    def fit_neighbours(self, of: str, by: str) -> DataFrame:
         """The cosine neighbours ``of`` users or products ``by`` their summed ratings along the other."""
         entries = self.ratings.table.selectExpr(f"{of} AS id", f"{by} AS feature", "rating_sum AS value")
-        return cooccurrence_neighbours(entries, max(self.neighbours, self.max_neighbours), COSINE, only).drop("dot")
+        depth = max([self.settings.neighbours, *self.settings.tuned_neighbours])
+        return cooccurrence_neighbours(entries, depth, COSINE).drop("dot")
 
-    def recommend(self, method: str, neighbours: int | None = None, users: Sequence[str] | None = None) -> DataFrame:
-        """One method's own lists, without routing or filling up, for all or for some ``users``."""
-        wanted = F.lit(True) if users is None else F.col("user_id").isin(list(users))
-        nearest = f"rank <= {neighbours or self.neighbours:d}"
-        train, own = self.split.train, replace(self.ratings, table=self.ratings.table.where(wanted))
+    def recommend(self, method: str, neighbours: int | None = None, users: DataFrame | None = None) -> DataFrame:
+        """One method's own lists, without routing or filling up, for all users or for some ``user_id`` values."""
+        k, train = self.settings.k, self.split.train
+        own_ratings = replace(self.ratings, table=self._of_users(self.ratings.table, users, "parent_asin"))
         if method == POPULARITY:
-            return baselines.recommend_popular(baselines.popularity(train), own, self.k)
+            return baselines.recommend_popular(baselines.popularity(train), own_ratings, k)
         if method == RANDOM:
-            return baselines.recommend_random(train.select("parent_asin").distinct(), own, self.k)
+            return baselines.recommend_random(train.select("parent_asin").distinct(), own_ratings, k)
         if method == ITEM_KNN:
-            return neighbourhood.recommend_by_items(own, self.item_neighbours.where(nearest), self.k)
+            return neighbourhood.recommend_by_items(own_ratings, self._nearest(self.item_neighbours, neighbours), k)
         if method == USER_KNN:
-            links = self.user_neighbours if users is None else self.fit_neighbours("user_id", "parent_asin", users)
-            return neighbourhood.recommend_by_users(self.ratings, links.where(nearest), self.k)
+            links = self._of_users(self._nearest(self.user_neighbours, neighbours), users, "neighbour", key="id")
+            return neighbourhood.recommend_by_users(self.ratings, links, k)
         if method == CONTENT:
-            return neighbourhood.recommend_by_content(train.where(wanted), own, self.content_neighbours, self.k)
+            own_train = self._of_users(train, users, "line_no")
+            return neighbourhood.recommend_by_content(own_train, own_ratings, self.content_neighbours, k)
         raise ValueError(f"Unknown method {method!r}.")
 
+    def prepare(self, methods: Iterable[str]) -> None:
+        """Compute, side by side, all lists that :meth:`routed` with these methods and :meth:`tuning` need."""
+        if self.settings.tuned_neighbours:
+            self._fit_rating_models()
+        wanted = {Trial(method, self.settings.neighbours) for method in methods} | set(self._tuning_trials)
+        missing = sorted(wanted - set(self._lists))
+        # Routing gives a cold user the popularity list in place of every model's.
+        warm = self.split.test.where(f"user_reviews >= {self.settings.min_warm_reviews:d}")
+
+        def compute(trial: Trial) -> DataFrame:
+            return materialize(self.recommend(*trial, users=None if trial.method in (POPULARITY, RANDOM) else warm))
+
+        _, *lists = concurrently(self.spark, lambda: self.cases, *(partial(compute, trial) for trial in missing))
+        self._lists.update(zip(missing, lists))
+
     def routed(self, methods: Sequence[str] = ROUTED_METHODS) -> DataFrame:
         """Every test case with its final list by each method; ``methods`` must include popularity."""
-        lists = self._stored({method: partial(self.recommend, method) for method in methods})
-        cold = baselines.cold_products(self.split.train, self.k, self.min_warm_reviews).collect()
-        return route(self.cases, lists, [row.parent_asin for row in sorted(cold)], self.k)
-
-    def tuning(self, sizes: Sequence[int]) -> DataFrame:
-        """The mean measures of both neighbour methods for each neighbourhood size ``knn_k``."""
-        trials = {f"{method}:{size:d}": partial(self.recommend, method, size) for size in sizes for method in (ITEM_KNN, USER_KNN)}
-        self.fit_rating_models()
-        lists = self._stored({POPULARITY: partial(self.recommend, POPULARITY), **trials})
-        scored = metrics.score_lists(route(self.cases, lists, k=self.k)).where(F.col("method") != POPULARITY)
-        return metrics.mean_measures(scored, "method").selectExpr(
+        self.prepare(methods)
+        lists = {method: self._lists[Trial(method, self.settings.neighbours)] for method in methods}
+        cold = baselines.cold_products(self.split.train, self.settings.k, self.settings.min_warm_reviews)
+        return route(self.cases, lists, [row.parent_asin for row in sorted(cold.collect())], self.settings.k)
+
+    def tuning(self) -> DataFrame:
+        """The mean measures of both neighbour methods for each tuned neighbourhood size ``knn_k``."""
+        self.prepare([POPULARITY])
+        lists = {f"{trial.method}:{trial.neighbours}": self._lists[trial] for trial in self._tuning_trials}
+        lists[POPULARITY] = self._lists[Trial(POPULARITY, self.settings.neighbours)]
+        routed = route(self.cases, lists, k=self.settings.k).where(F.col("method") != POPULARITY)
+        return metrics.mean_measures(metrics.score_lists(routed), "method").selectExpr(
             "int(split_part(method, ':', 2)) AS knn_k", "split_part(method, ':', 1) AS method", "n", "hit10", "ndcg10"
         )
 
     def predictions(self, method: str) -> DataFrame:
         """A neighbour method's predicted rating for each test case whose product occurs in train."""
-        known, nearest = self.cases.where("item_reviews > 0"), f"rank <= {self.neighbours:d}"
+        known = self.cases.where("item_reviews > 0")
         if method == ITEM_KNN:
-            return neighbourhood.predict_by_items(known, self.ratings, self.item_neighbours.where(nearest))
-        return neighbourhood.predict_by_users(known, self.ratings, self.user_neighbours.where(nearest))
+            return neighbourhood.predict_by_items(known, self.ratings, self._nearest(self.item_neighbours))
+        if method == USER_KNN:
+            return neighbourhood.predict_by_users(known, self.ratings, self._nearest(self.user_neighbours))
+        raise ValueError(f"The method {method!r} does not predict ratings.")
 
     def rating_errors(self) -> DataFrame:
         """RMSE and MAE of both rating predictors."""
-        self.fit_rating_models()
-        return metrics.rating_errors({method: self.predictions(method) for method in (ITEM_KNN, USER_KNN)})
+        self._fit_rating_models()
+        return metrics.rating_errors({method: self.predictions(method) for method in NEIGHBOUR_METHODS})
+
+    def split_sizes(self) -> DataFrame:
+        """One row with the numbers of train rows, test rows, train users and train products."""
+        return self.split.train.selectExpr(
+            "count(*) AS train_rows",
+            f"{self.ratings.n_users}L AS test_rows",
+            "count(DISTINCT user_id) AS train_users",
+            "count(DISTINCT parent_asin) AS train_products",
+        )
 
     def most_active_users(self, n_users: int = SHOWN_USERS) -> DataFrame:
         """All five methods' own lists, rank by rank, for the users with the most train reviews."""
-        active = self.split.test.selectExpr("user_id", "user_reviews AS n_reviews").orderBy(F.desc("n_reviews"), "user_id").limit(n_users)
-        users = [row.user_id for row in active.collect()]
-        columns = {POPULARITY: POPULARITY, "random_pick": RANDOM, ITEM_KNN: ITEM_KNN, USER_KNN: USER_KNN, CONTENT: CONTENT}
-        lists = self._stored({column: partial(self.recommend, method, users=users) for column, method in columns.items()})
-        ranks = side_by_side(active, lists).withColumn("rank", F.expr(f"explode(sequence(1, {self.k:d}))"))
-        return ranks.selectExpr("user_id", "rank", "n_reviews", *(f"get({column}, rank - 1) AS {column}" for column in columns))
-
-    def fit_rating_models(self) -> None:
-        """Fit both neighbour tables side by side, ahead of steps that share them."""
-        concurrently(self.ratings.table.sparkSession, lambda: self.item_neighbours, lambda: self.user_neighbours)
-
-    def _stored(self, makers: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Compute independent tables side by side."""
-        steps = (lambda make=make: materialize(make()) for make in makers.values())
-        return dict(zip(makers, concurrently(self.ratings.table.sparkSession, *steps)))
+        counts = self.split.test.selectExpr("user_id", "user_reviews AS n_reviews")
+        active = materialize(counts.orderBy(F.desc("n_reviews"), "user_id").limit(n_users))
+        methods = (POPULARITY, RANDOM, ITEM_KNN, USER_KNN, CONTENT)
+
+        def compute(method: str) -> DataFrame:
+            return materialize(self.recommend(method, users=active))
+
+        lists = concurrently(self.spark, *(partial(compute, method) for method in methods))
+        per_user = side_by_side(active, dict(zip(methods, lists)))
+        ranks = per_user.selectExpr("*", f"explode(sequence(1, {self.settings.k:d})) AS rank")
+        picks = (f"get({method}, rank - 1) AS {method}" for method in methods)
+        return ranks.selectExpr("user_id", "rank", "n_reviews", *picks).withColumnRenamed(RANDOM, "random_pick")
+
+    @property
+    def _tuning_trials(self) -> list[Trial]:
+        return [Trial(method, size) for size in self.settings.tuned_neighbours for method in NEIGHBOUR_METHODS]
+
+    def _fit_rating_models(self) -> None:
+        concurrently(self.spark, lambda: self.item_neighbours, lambda: self.user_neighbours)
+
+    def _nearest(self, model: DataFrame, neighbours: int | None = None) -> DataFrame:
+        return model.where(f"rank <= {neighbours or self.settings.neighbours:d}")
+
+    def _of_users(self, rows: DataFrame, users: DataFrame | None, spread_by: str, key: str = "user_id") -> DataFrame:
+        if users is None:
+            return rows
+        wanted = users.selectExpr(f"user_id AS {key}")
+        return skew_join(rows, wanted, key, spread_by, "left_semi", lookup_rows=self.ratings.n_users)

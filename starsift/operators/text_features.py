@@ -6,7 +6,7 @@ each product's sparse ``(id, vector)`` without exploding, sorting and regrouping
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import joined_text, tokens
+from starsift.operators.linalg.blocks import map_batches
 from starsift.operators.linalg.matrices import SPARSE_VECTOR, SparseRows
 from starsift.operators.ranking import top_overall
 from starsift.workspace import materialize_counted, spread
@@ -71,7 +72,7 @@ class TfidfModel:
         def pack(batch: pa.RecordBatch) -> dict:
             return {"id": batch["id"], "vector": weigh(batch)[1].to_arrow()}
 
-        vectors = _map_batches(documents, pack, f"id string, vector {SPARSE_VECTOR}")
+        vectors = map_batches(documents, pack, f"id string, vector {SPARSE_VECTOR}")
         return vectors if keep_empty else vectors.where("size(vector.indices) > 0")
 
     def entries(self) -> DataFrame:
@@ -83,7 +84,7 @@ class TfidfModel:
             ids, n = batch["id"].take(counts.entry_rows), counts.values.astype(np.int64)
             return {"id": ids, "term": terms.take(counts.indices), "n": n, "weight": weights.values}
 
-        return _map_batches(self.documents, unpack, "id string, term string, n bigint, weight double")
+        return map_batches(self.documents, unpack, "id string, term string, n bigint, weight double")
 
     @cached_property
     def _collected(self) -> pa.Table:
@@ -115,7 +116,7 @@ def fit_tfidf(products: DataFrame, stop_words: Sequence[str], scheme: TfidfSchem
         holders = SparseRows.from_entries(product, codes, None, (batch.num_rows, len(terms))).indices
         return {"term": terms, "total_count": np.bincount(codes), "n_products": np.bincount(holders)}
 
-    partial_counts = _map_batches(documents, count, "term string, total_count bigint, n_products bigint")
+    partial_counts = map_batches(documents, count, "term string, total_count bigint, n_products bigint")
     totals = partial_counts.groupBy("term").agg(
         F.expr("sum(total_count) AS total_count"), F.expr("sum(n_products) AS n_products")
     )
@@ -152,7 +153,7 @@ def hashed_vectors(products: DataFrame, scheme: HashScheme) -> DataFrame:
         sums = SparseRows.from_entries(*(part.to_numpy() for part in entries), (batch.num_rows, scheme.n_buckets))
         return {"id": batch["id"], "vector": sums.normalized().to_arrow()}
 
-    return _map_batches(hashed, pack, f"id string, vector {SPARSE_VECTOR}").where("size(vector.indices) > 0")
+    return map_batches(hashed, pack, f"id string, vector {SPARSE_VECTOR}").where("size(vector.indices) > 0")
 
 
 def _texts(products: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -172,10 +173,3 @@ def _term_occurrences(token_lists: pa.ListArray, with_pairs: bool) -> tuple[np.n
     first = np.flatnonzero(product[:-1] == product[1:])
     pairs = pc.binary_join_element_wise(words.take(first), words.take(first + 1), " ")
     return np.concatenate([product, product[first]]), pa.concat_arrays([words, pairs])
-
-
-def _map_batches(rows: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(columns_of(batch)) for batch in batches)
-
-    return rows.mapInArrow(run, schema)

@@ -91,9 +91,10 @@ def catalogue_query_suite(
 
     is_product = F.col("parent_asin") == F.lit(product)
     of_product = reviews.where(is_product)
+    newest = of_product.orderBy(*newest_first()).limit(limit)
     answers = {
         "info": products.where(is_product).select("parent_asin", "title"),
-        "recent": of_product.orderBy(*newest_first()).limit(limit).select("parent_asin", "title", "rating", "ts", "line_no"),
+        "recent": newest.select("parent_asin", "title", "rating", "ts", "line_no"),
         "search": search.keyword_search(products, keyword).select("parent_asin", "title"),
         "history": reviews.where(F.col("user_id") == F.lit(user)).select("parent_asin", "rating", "ts", "line_no"),
         "stats": of_product.groupBy("parent_asin").agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS n")),

@@ -31,7 +31,8 @@ def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_histograms(spark: SparkSession, data_dir: str, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Histograms of the number of reviews per user and per product."""
-    mentions = Shop(spark, data_dir).reviews.selectExpr("stack(2, 'user', user_id, 'product', parent_asin) AS (entity, id)")
+    reviews = Shop(spark, data_dir).reviews
+    mentions = reviews.selectExpr("stack(2, 'user', user_id, 'product', parent_asin) AS (entity, id)")
     counts = mentions.where("id IS NOT NULL").groupBy("entity", "id").agg(F.count("*").alias("n"))
     return charts.count_histograms(counts, n_bins)
 

@@ -39,7 +39,8 @@ _EXAMPLE_COLUMNS = ("rank", "parent_asin", "title", "main_category", "n_reviews"
 
 def scaled_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight product features, each scaled to mean 0 and population deviation 1."""
-    return standardize(Shop(spark, data_dir).product_features.select("parent_asin", *PRODUCT_MEASURES), PRODUCT_MEASURES)
+    features = Shop(spark, data_dir).product_features
+    return standardize(features.select("parent_asin", *PRODUCT_MEASURES), PRODUCT_MEASURES)
 
 
 def product_kmeans(
@@ -55,8 +56,10 @@ def product_kmeans(
     fits = fit_kmeans(points, cluster_counts, seed)
     best = _best_by_silhouette(points, assign_clusters(points, fits), [fit.k for fit in fits], "parent_asin")
 
-    stored = write_parquet(features.join(best.select("parent_asin", "cluster"), "parent_asin"), output_dir(spark, out_dir), "products_kmeans")
-    report_table("Product clusters", profiles.cluster_profile(stored, PRODUCT_MEASURES, "n_products").orderBy("cluster"))
+    clustered = features.join(best.select("parent_asin", "cluster"), "parent_asin")
+    stored = write_parquet(clustered, output_dir(spark, out_dir), "products_kmeans")
+    profile = profiles.cluster_profile(stored, PRODUCT_MEASURES, "n_products")
+    report_table("Product clusters", profile.orderBy("cluster"))
     examples = profiles.most_reviewed_products(stored).select("cluster", *_EXAMPLE_COLUMNS)
     report_table("Most reviewed products", examples.orderBy("cluster", "rank"))
     return best.drop("labels")
@@ -96,21 +99,27 @@ def product_text_kmeans(
 
     clustered = products.join(best.select("parent_asin", "cluster_tfidf"), "parent_asin")
     stored = write_parquet(clustered, output_dir(spark, out_dir), "products_text_kmeans")
-    report_table("Text clusters", profiles.cluster_profile(stored, (), "n_products", "cluster_tfidf").orderBy("cluster_tfidf"))
-    examples = profiles.first_listed_products(stored, "cluster_tfidf").select("cluster_tfidf", "rank", "parent_asin", "title")
-    report_table("First products", examples.orderBy("cluster_tfidf", "rank"))
+    stored = stored.withColumnRenamed("cluster_tfidf", "cluster")
+    report_table("Text clusters", profiles.cluster_profile(stored, (), "n_products").orderBy("cluster"))
+    examples = profiles.first_listed_products(stored).select("cluster", "rank", "parent_asin", "title")
+    report_table("First products", examples.orderBy("cluster", "rank"))
     return best
 
 
 def elbow_curve(spark: SparkSession, data_dir: str, max_clusters: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """The k-means inertia and centres of the scaled product features for each number of clusters."""
     points = _scaled_points(Shop(spark, data_dir).product_features, "parent_asin", PRODUCT_MEASURES)
-    curve = [(fit.k, points.n_members, fit.inertia, fit.centres.tolist()) for fit in fit_kmeans(points, range(1, max_clusters + 1), seed)]
+    fits = fit_kmeans(points, range(1, max_clusters + 1), seed)
+    curve = [(fit.k, points.n_members, fit.inertia, fit.centres.tolist()) for fit in fits]
     return summary_table(spark, curve, "k int, n_products bigint, inertia double, centres array<array<double>>")
 
 
 def user_ward_clusters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cluster_counts: Sequence[int] = USER_CLUSTER_COUNTS, tighten: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cluster_counts: Sequence[int] = USER_CLUSTER_COUNTS,
+    tighten: bool = True,
 ) -> DataFrame:
     """Cluster users by behaviour with Ward's hierarchy, keep the best cut by silhouette, store ``users_ward``."""
     features = materialize(Shop(spark, data_dir).user_features)
@@ -118,7 +127,8 @@ def user_ward_clusters(
     counts, labelled = ward_cuts(points, cluster_counts, tighten)
     best = _best_by_silhouette(points, labelled, counts, "user_id")
 
-    stored = write_parquet(features.join(best.select("user_id", "cluster"), "user_id"), output_dir(spark, out_dir), "users_ward")
+    clustered = features.join(best.select("user_id", "cluster"), "user_id")
+    stored = write_parquet(clustered, output_dir(spark, out_dir), "users_ward")
     report_table("User clusters", profiles.cluster_profile(stored, USER_MEASURES, "n_users").orderBy("cluster"))
     return best.withColumnRenamed("labels", "cuts")
 
@@ -155,9 +165,8 @@ def product_dbscan_sweep(
     judged = [eps for eps, row in sorted(figures.items()) if row.n_clusters >= 2 and row.noise_share < MAX_NOISE_SHARE]
     silhouettes = _density_silhouettes(labelled, judged) if judged else {}
     sweep = [(*figures.get(eps, (eps, 0, 0, 0, None)), silhouettes.get(eps)) for eps in radii]
-    return summary_table(
-        spark, sweep, "eps double, n_clusters bigint, n_core bigint, n_noise bigint, noise_share double, silhouette double"
-    )
+    schema = "eps double, n_clusters bigint, n_core bigint, n_noise bigint, noise_share double, silhouette double"
+    return summary_table(spark, sweep, schema)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, eps: float = DBSCAN_RADIUS) -> DataFrame:
@@ -169,13 +178,15 @@ def cluster_profiles(spark: SparkSession, data_dir: str, eps: float = DBSCAN_RAD
 def cluster_examples(spark: SparkSession, data_dir: str, eps: float = DBSCAN_RADIUS) -> DataFrame:
     """The most reviewed and the first listed products of each density cluster, noise included."""
     clustered = materialize(_density_clusters(Shop(spark, data_dir), eps, DBSCAN_MIN_POINTS))
-    most_reviewed = profiles.most_reviewed_products(clustered).selectExpr("cluster", "'most_reviewed' AS pick", *_EXAMPLE_COLUMNS)
-    return most_reviewed.union(profiles.first_listed_products(clustered).selectExpr("cluster", "'first'", *_EXAMPLE_COLUMNS))
+    most_reviewed = profiles.most_reviewed_products(clustered).withColumn("pick", F.lit("most_reviewed"))
+    first = profiles.first_listed_products(clustered).withColumn("pick", F.lit("first"))
+    return most_reviewed.union(first).select("cluster", "pick", *_EXAMPLE_COLUMNS)
 
 
 def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every embedding to the label whose mean vector is nearest."""
-    return centroids.nearest_centroid(Shop(spark, data_dir).embeddings, EMBEDDING_WIDTH).withColumnRenamed("id", "vec_id")
+    assigned = centroids.nearest_centroid(Shop(spark, data_dir).embeddings, EMBEDDING_WIDTH)
+    return assigned.withColumnRenamed("id", "vec_id")
 
 
 def silhouette_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +199,10 @@ def _scaled_points(features: DataFrame, key: str, measures: Sequence[str]) -> Po
 
 
 def _best_by_silhouette(points: Points, labelled: DataFrame, counts: Sequence[int], key: str) -> DataFrame:
-    """``(key, cluster, labels, k, silhouette)`` for the best clustering, the smallest on ties; empty if there is none."""
+    """``(key, cluster, labels, k, silhouette)`` for the best of the clusterings with these ``counts``.
+
+    The smallest count wins a tie. There are no rows if the points were too few for any count.
+    """
     scores = silhouette.mean_silhouettes(labelled, points.n_distinct) if counts else {}
     report_figures("Silhouette", **{f"k{counts[place]}": round(score, 4) for place, score in sorted(scores.items())})
     place = max(sorted(scores), key=lambda place: round(scores[place], 9), default=None)

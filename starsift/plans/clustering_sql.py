@@ -44,7 +44,7 @@ SELECT cluster, pick,
     row_number() OVER (PARTITION BY cluster, pick ORDER BY if(pick = 'first', line_no, -n_reviews), parent_asin)::INT
         AS rank,
     parent_asin, title, main_category, n_reviews, avg_rating
-FROM (SELECT *, unnest(['most_reviewed', 'first']) AS pick FROM ({_CLUSTERED}) JOIN ({_FIRST_LINES}) USING (parent_asin))
+FROM ({_CLUSTERED}) JOIN ({_FIRST_LINES}) USING (parent_asin), unnest(['most_reviewed', 'first']) picks(pick)
 QUALIFY rank <= 3
 """
 

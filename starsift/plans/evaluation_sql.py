@@ -20,7 +20,8 @@ LEFT JOIN ({REC_ROUTED}) USING (user_id, method, parent_asin)
 
 EVAL_RANKING_SLICES = f"""
 SELECT slice, method, count(*) AS n, avg(hit10) AS hit10, avg(p10) AS p10, avg(ndcg10) AS ndcg10
-FROM ({EVAL_PER_USER}) JOIN ({COLD_START_FLAGS}) USING (user_id), unnest(['all', 'cold_user', 'cold_item']) slices(slice)
+FROM ({EVAL_PER_USER}) JOIN ({COLD_START_FLAGS}) USING (user_id),
+    unnest(['all', 'cold_user', 'cold_item']) slices(slice)
 WHERE CASE slice WHEN 'cold_user' THEN cold_user WHEN 'cold_item' THEN cold_item ELSE true END GROUP BY slice, method
 """
 

@@ -28,14 +28,18 @@ def ingest_review_dump(spark: SparkSession, review_dump: str, out_dir: str | Non
     return stored
 
 
-def ingest_product_dump(spark: SparkSession, product_dump: str, review_dump: str, out_dir: str | None = None) -> DataFrame:
+def ingest_product_dump(
+    spark: SparkSession, product_dump: str, review_dump: str, out_dir: str | None = None
+) -> DataFrame:
     """Clean the products that a review dump mentions into ``products_clean``, setting broken lines aside."""
     out_dir = output_dir(spark, out_dir)
     review_lines, _ = _sift_lines(spark, review_dump, f"{out_dir}/reviews_rejected")
     return _ingest_products(spark, product_dump, dumps.parse_reviews(review_lines), out_dir)
 
 
-def rebuild_all_tables(spark: SparkSession, review_dump: str, product_dump: str, out_dir: str | None = None) -> DataFrame:
+def rebuild_all_tables(
+    spark: SparkSession, review_dump: str, product_dump: str, out_dir: str | None = None
+) -> DataFrame:
     """Build the clean tables and the feature tables from the two dumps, and summarise what was written.
 
     Each table is marked as finished with a digest of the dump files. A run that finds the mark
@@ -55,7 +59,9 @@ def rebuild_all_tables(spark: SparkSession, review_dump: str, product_dump: str,
 
     reviews = table("reviews_clean", lambda: ingest_review_dump(spark, review_dump, out_dir))
     products = table("products_clean", lambda: _ingest_products(spark, product_dump, reviews, out_dir))
-    summaries = [_summary("reviews_clean", reviews, "count(rating)", "avg(rating)"), _summary("products_clean", products)]
+    summaries = [
+        _summary("reviews_clean", reviews, "count(rating)", "avg(rating)"), _summary("products_clean", products)
+    ]
     for name, rows in (
         ("product_features", features.product_features(features.product_totals(reviews), products)),
         ("user_features", features.user_features(reviews)),
@@ -95,5 +101,8 @@ def _ingest_products(spark: SparkSession, product_dump: str, reviews: DataFrame,
 
 def _summary(name: str, table: DataFrame, n_ratings: str = "NULL", mean_rating: str = "NULL") -> DataFrame:
     return table.selectExpr(
-        f"'{name}' AS table_name", "count(*) AS n_rows", f"bigint({n_ratings}) AS n_ratings", f"double({mean_rating}) AS mean_rating"
+        f"'{name}' AS table_name",
+        "count(*) AS n_rows",
+        f"bigint({n_ratings}) AS n_ratings",
+        f"double({mean_rating}) AS mean_rating",
     )

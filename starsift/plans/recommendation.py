@@ -15,7 +15,7 @@ from starsift.operators.neighbours.text import text_neighbours
 from starsift.operators.ranking import seeded_sample, with_position
 from starsift.operators.recommend import baselines, latent, routing, split
 from starsift.operators.recommend.lists import LIST_LENGTH
-from starsift.operators.recommend.study import NEIGHBOURHOOD, SHOWN_USERS, Study
+from starsift.operators.recommend.study import NEIGHBOURHOOD, SHOWN_USERS, Settings, Study
 from starsift.operators.text_features import CONTENT_TEXT
 from starsift.plans.shop import Shop
 
@@ -23,9 +23,10 @@ CONTENT_NEIGHBOURS = 100
 TEST_SAMPLE_SIZE = 2000
 
 
-def open_study(spark: SparkSession, data_dir: str, **settings: int) -> Study:
-    """The :class:`Study` of a data folder, split by time."""
-    return Study.on(_split(spark, data_dir), partial(_text_neighbours, spark, data_dir, CONTENT_NEIGHBOURS), **settings)
+def open_study(spark: SparkSession, data_dir: str, **settings: object) -> Study:
+    """The :class:`Study` of a data folder, split by time; ``settings`` are fields of :class:`Settings`."""
+    fit_text_neighbours = partial(_text_neighbours, spark, data_dir, CONTENT_NEIGHBOURS)
+    return Study(_split(spark, data_dir), fit_text_neighbours, Settings(**settings))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,9 @@ def holdout_split_random(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     return split.split_at_random(Shop(spark, data_dir).rated_reviews, seed).labelled()
 
 
-def sample_test_reviews(spark: SparkSession, data_dir: str, size: int = TEST_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_test_reviews(
+    spark: SparkSession, data_dir: str, size: int = TEST_SAMPLE_SIZE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A reproducible random sample of the held-out reviews, for quick evaluations."""
     sample = seeded_sample(_split(spark, data_dir).test, "line_no", size, seed)
     return sample.select("position", "line_no", "user_id", "parent_asin", "rating")
@@ -67,13 +70,13 @@ def popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_neighbours(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURHOOD) -> DataFrame:
     """The item-based model: every product's nearest products by cosine of their users' ratings."""
     study = open_study(spark, data_dir, neighbours=neighbours)
-    return study.fit_neighbours("parent_asin", "user_id").withColumnRenamed("id", "parent_asin")
+    return study.fit_neighbours(of="parent_asin", by="user_id").withColumnRenamed("id", "parent_asin")
 
 
 def user_neighbours(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURHOOD) -> DataFrame:
     """The user-based model: every user's nearest users by cosine of their ratings."""
     study = open_study(spark, data_dir, neighbours=neighbours)
-    return study.fit_neighbours("user_id", "parent_asin").withColumnRenamed("id", "user_id")
+    return study.fit_neighbours(of="user_id", by="parent_asin").withColumnRenamed("id", "user_id")
 
 
 def content_neighbours(spark: SparkSession, data_dir: str, neighbours: int = CONTENT_NEIGHBOURS) -> DataFrame:
@@ -91,12 +94,16 @@ def rec_random(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> Data
     return open_study(spark, data_dir, k=k).recommend(routing.RANDOM)
 
 
-def rec_item_knn(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, neighbours: int = NEIGHBOURHOOD) -> DataFrame:
+def rec_item_knn(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, neighbours: int = NEIGHBOURHOOD
+) -> DataFrame:
     """Recommend to every user the products most similar, by co-ratings, to those they reviewed."""
     return open_study(spark, data_dir, k=k, neighbours=neighbours).recommend(routing.ITEM_KNN)
 
 
-def rec_user_knn(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, neighbours: int = NEIGHBOURHOOD) -> DataFrame:
+def rec_user_knn(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, neighbours: int = NEIGHBOURHOOD
+) -> DataFrame:
     """Recommend to every user the products that their most similar users rated best."""
     return open_study(spark, data_dir, k=k, neighbours=neighbours).recommend(routing.USER_KNN)
 
@@ -124,7 +131,9 @@ def rec_routed(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> Data
     return routing.list_entries(open_study(spark, data_dir, k=k).routed())
 
 
-def rec_most_active_users(spark: SparkSession, data_dir: str, n_users: int = SHOWN_USERS, k: int = LIST_LENGTH) -> DataFrame:
+def rec_most_active_users(
+    spark: SparkSession, data_dir: str, n_users: int = SHOWN_USERS, k: int = LIST_LENGTH
+) -> DataFrame:
     """The recommendations of all five methods side by side for the most active users."""
     return open_study(spark, data_dir, k=k).most_active_users(n_users)
 

@@ -28,7 +28,8 @@ FROM (
 """
 
 USER_HISTORIES = f"""
-SELECT user_id, history, history[greatest(len(history) - 4, 1):] AS last_five, list_sort(list_distinct(history)) AS seen,
+SELECT user_id, history, history[greatest(len(history) - 4, 1):] AS last_five,
+    list_sort(list_distinct(history)) AS seen,
     list_sort(list_distinct(list_append(history, parent_asin))) AS seen_with_target
 FROM (SELECT user_id, list(parent_asin ORDER BY age DESC) AS history FROM ({TRAIN}) GROUP BY user_id)
 JOIN ({TEST}) USING (user_id)
@@ -51,7 +52,8 @@ FROM (
 
 def _rating_neighbours(key: str, other: str, size: int) -> str:
     vectors = f"""
-    SELECT {key}, {other} AS term, rating_sum / nullif(sqrt(sum(rating_sum ** 2) OVER (PARTITION BY {key})), 0) AS weight
+    SELECT {key}, {other} AS term,
+        rating_sum / nullif(sqrt(sum(rating_sum ** 2) OVER (PARTITION BY {key})), 0) AS weight
     FROM ({_RATINGS})
     """
     return best_of(cosines_of(vectors, vectors, key), key, size)
@@ -146,7 +148,8 @@ def _predictions(support: str) -> str:
 
 
 PREDICT_ITEM_KNN = _predictions(f"""
-SELECT user_id, neighbour AS parent_asin, score, rating_sum FROM ({_RATINGS}) JOIN ({ITEM_NEIGHBOURS}) USING (parent_asin)
+SELECT user_id, neighbour AS parent_asin, score, rating_sum
+FROM ({_RATINGS}) JOIN ({ITEM_NEIGHBOURS}) USING (parent_asin)
 UNION ALL SELECT user_id, parent_asin, 1, rating_sum FROM ({_RATINGS})
 """)
 

@@ -43,7 +43,12 @@ class Shop:
     @cached_property
     def product_sets(self) -> DataFrame:
         """Which user (``id``) reviewed which product (``feature``), rated or not."""
-        return self.reviews.where("user_id IS NOT NULL").selectExpr("user_id AS id", "parent_asin AS feature").distinct()
+        return self.reviews.selectExpr("user_id AS id", "parent_asin AS feature").dropna().distinct()
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        """The cleaned first listing of every product, reviewed or not."""
+        return cleaning.first_listings(self.table("products"))
 
     @cached_property
     def products(self) -> DataFrame:
@@ -53,8 +58,7 @@ class Shop:
     @cached_property
     def product_features(self) -> DataFrame:
         """The product features, with each listing's ``line_no``."""
-        listings = cleaning.first_listings(self.table("products"))
-        return features.product_features(features.product_totals(self.reviews), listings, "line_no")
+        return features.product_features(features.product_totals(self.reviews), self.listings, "line_no")
 
     @cached_property
     def user_features(self) -> DataFrame:

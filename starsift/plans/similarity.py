@@ -60,7 +60,12 @@ def similar_to_new_products(spark: SparkSession, data_dir: str, k: int = NEIGHBO
 
 
 def similar_products_svd(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = TEXT_EMBEDDING_WIDTH, recall: float = EXACT
+    spark: SparkSession,
+    data_dir: str,
+    k: int = NEIGHBOURS,
+    only: Ids = None,
+    width: int = TEXT_EMBEDDING_WIDTH,
+    recall: float = EXACT,
 ) -> DataFrame:
     """Similar products by cosine in a latent space of their TF-IDF vectors."""
     embedded = svd_of_vectors(Shop(spark, data_dir).tfidf(FULL_TEXT).vectors(), width)
@@ -149,7 +154,8 @@ def similar_users_minhash(
 
 def user_minhash_index(spark: SparkSession, data_dir: str, n_hashes: int = 64) -> DataFrame:
     """Every user's minhash signature and band keys; users who share a key are likely to be similar."""
-    signatures = minhash_signatures(Shop(spark, data_dir).product_sets, ["id"], "feature", Banding.for_threshold(n_hashes))
+    sets = Shop(spark, data_dir).product_sets
+    signatures = minhash_signatures(sets, ["id"], "feature", Banding.for_threshold(n_hashes))
     return _of_users(signatures).withColumnRenamed("n_elements", "n_products")
 
 
@@ -158,9 +164,9 @@ def vector_knn_exact(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) ->
     index = VectorIndex.build(Shop(spark, data_dir).embeddings, k)
 
     def by(metric: Metric) -> DataFrame:
-        return search_index(index, metric).select(F.lit(metric.value).alias("metric"), "*").withColumnRenamed("id", "vec_id")
+        return search_index(index, metric).select(F.lit(metric.value).alias("metric"), "*")
 
-    return reduce(DataFrame.union, map(by, Metric))
+    return reduce(DataFrame.union, map(by, Metric)).withColumnRenamed("id", "vec_id")
 
 
 def vector_knn_approx(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, recall: float = 0.9) -> DataFrame:

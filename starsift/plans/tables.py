@@ -54,7 +54,8 @@ def first_reviews_subset(
 
 def product_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each product's review count, mean rating, mean helpful votes and counts per star."""
-    return write_parquet(Shop(spark, data_dir).product_features.drop("line_no"), output_dir(spark, out_dir), "product_features")
+    table = Shop(spark, data_dir).product_features.drop("line_no")
+    return write_parquet(table, output_dir(spark, out_dir), "product_features")
 
 
 def user_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,11 +98,18 @@ def load_query_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     has_users = "user_id" in stored_columns(spark, data_dir, "reviews")
     loaded = shop.reviews if has_users else shop.reviews.drop("user_id")
     stored = store_query_tables(loaded, shop.products, output_dir(spark, out_dir))
-    sizes = ("count(*) AS n_rows", "count(DISTINCT parent_asin) AS n_products", "nvl(sum(length(title)), 0) AS title_chars")
+    sizes = (
+        "count(*) AS n_rows", "count(DISTINCT parent_asin) AS n_products", "nvl(sum(length(title)), 0) AS title_chars"
+    )
     reviews = cleaning.ensure_columns(stored["reviews"], {"user_id": F.lit(None)}).selectExpr(
-        "'reviews' AS table_name", *sizes, "count(DISTINCT user_id) AS n_users", "min(ts) AS first_ts", "max(ts) AS last_ts"
+        "'reviews' AS table_name",
+        *sizes,
+        "count(DISTINCT user_id) AS n_users",
+        "min(ts) AS first_ts",
+        "max(ts) AS last_ts",
     )
-    return reviews.unionByName(stored["products"].selectExpr("'products' AS table_name", *sizes), allowMissingColumns=True)
+    products = stored["products"].selectExpr("'products' AS table_name", *sizes)
+    return reviews.unionByName(products, allowMissingColumns=True)
 
 
 def export_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -39,8 +39,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` is a struct that sorts in dump order: by file name, then by place in the file.
     A gzip file can only be unpacked by one task, so the lines are spread out before any parsing.
     """
-    line_no = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    lines = spark.read.schema("raw_line string").text(path, lineSep="\n").select(line_no.alias("line_no"), "raw_line")
+    line_no = "(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row) AS line_no"
+    lines = spark.read.schema("raw_line string").text(path, lineSep="\n").selectExpr(line_no, "raw_line")
     return spread(lines, "line_no")
 
 
@@ -72,4 +72,5 @@ def field_profile(lines: DataFrame) -> DataFrame:
     """Count lines per top-level key and JSON type; malformed lines count as ``('', 'invalid')``."""
     invalid = F.expr("array(named_struct('field', '', 'json_type', 'invalid'))")
     fields = F.when(F.col("malformed"), invalid).otherwise(jv.json_field_types(F.col("raw_line")))
-    return flag_malformed(lines).select(F.inline(fields)).groupBy("field", "json_type").agg(F.count("*").alias("n_lines"))
+    mentions = flag_malformed(lines).select(F.inline(fields))
+    return mentions.groupBy("field", "json_type").agg(F.count("*").alias("n_lines"))

@@ -28,11 +28,12 @@ BY_TABLE = {
 }
 
 # Stored tables that are updated in place.
-CLEAN_LISTINGS = (
+MERGEABLE_PRODUCTS = (
     "parent_asin string, title string, description array<string>, main_category string, "
-    "features array<string>, store string, price double, bought_together string"
+    "features array<string>, store string, price double, bought_together string, status string"
 )
-PRODUCT_TOTALS = (
-    "parent_asin string, n_reviews bigint, rating_sum double, n_voted bigint, vote_sum double, "
-    "star_1 bigint, star_2 bigint, star_3 bigint, star_4 bigint, star_5 bigint"
+MERGEABLE_FEATURES = (
+    "parent_asin string, main_category string, title string, n_reviews bigint, avg_rating double, "
+    "avg_helpful double, star_1 bigint, star_2 bigint, star_3 bigint, star_4 bigint, star_5 bigint, "
+    "rating_sum double, n_voted bigint, vote_sum double, status string"
 )

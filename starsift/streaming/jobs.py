@@ -22,14 +22,22 @@ _RECENT_SCHEMA = "parent_asin string, rank int, line_no bigint, rating double, t
 
 
 def stream_append_reviews(
-    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Clean the reviews of a feed as they are delivered and append each once to ``reviews_delivered``."""
     return StreamOutput(out_dir, "reviews_delivered", interval).append(feed_stream(spark, landing_dir, files_per_batch))
 
 
 def stream_user_features(
-    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep ``user_features_live`` current from a feed that can deliver a review more than once."""
     reviews = feed_stream(spark, landing_dir, files_per_batch, "user_id", "rating", "verified_purchase", "helpful_vote")
@@ -38,7 +46,11 @@ def stream_user_features(
 
 
 def stream_reviews_per_day(
-    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep ``reviews_per_day`` current from a feed; a late review corrects the UTC day it was written on."""
     dated = feed_stream(spark, landing_dir, files_per_batch, "ts", "rating").where("ts IS NOT NULL")
@@ -82,7 +94,9 @@ def stream_recent_reviews(
     """Keep every product's newest reviews in ``recent_reviews_live`` as review files arrive out of order."""
     output = StreamOutput(out_dir, "recent_reviews_live", interval)
     table = VersionedTable(spark, output.path, ("parent_asin", "rank"), _RECENT_SCHEMA)
-    reviews = review_stream(spark, landing_dir, files_per_batch).select("parent_asin", "line_no", "rating", "title", "ts")
+    reviews = review_stream(spark, landing_dir, files_per_batch).select(
+        "parent_asin", "line_no", "rating", "title", "ts"
+    )
 
     def rerank(arrived: DataFrame, number: int) -> DataFrame:
         """The stored lists are the state; only those of the products in the batch are written again."""

@@ -15,9 +15,12 @@ from starsift.sources.versioned import VersionedTable
 FILES_PER_BATCH = 1000
 
 
-def review_stream(spark: SparkSession, landing_dir: str, files_per_batch: int, schema: str = schemas.REVIEWS) -> DataFrame:
+def review_stream(
+    spark: SparkSession, landing_dir: str, files_per_batch: int, schema: str = schemas.REVIEWS
+) -> DataFrame:
     """The clean reviews of the Parquet files that arrive in ``landing_dir``."""
-    return clean_reviews(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return clean_reviews(reader.parquet(landing_dir))
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int, *columns: str) -> DataFrame:

@@ -40,7 +40,9 @@ ODD_ROWS = {
         {"parent_asin": "feed only", "title": "Fresh"},
         {"title": "No id"},
     ],
-    "lookups": [{}, {"parent_asin": "unknown", "user_id": "unknown"}, *[{"parent_asin": "odd", "user_id": "undated"}] * 2],
+    "lookups": [
+        {}, {"parent_asin": "unknown", "user_id": "unknown"}, *[{"parent_asin": "odd", "user_id": "undated"}] * 2
+    ],
     "review_lines": [
         {"raw_line": line}
         for line in (

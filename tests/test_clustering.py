@@ -102,7 +102,9 @@ def test_mean_silhouettes_leave_out_noise_and_single_clusters(spark, monkeypatch
     labelled = points.distinct.withColumn("labels", F.expr("array(0, if(vector[0] > 20, -1, int(vector[1] > 0)))"))
     kept = data[data[:, 0] <= 20]
     expected = brute_force.silhouette(brute_force.distances(kept), kept[:, 1] > 0)
-    assert silhouette.mean_silhouettes(labelled, points.n_distinct, max_probes) == {1: pytest.approx(expected, abs=error)}
+    assert silhouette.mean_silhouettes(
+        labelled, points.n_distinct, max_probes
+    ) == {1: pytest.approx(expected, abs=error)}
 
 
 def test_silhouette_of_equal_vectors_and_of_a_single_label(spark):

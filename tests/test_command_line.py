@@ -31,7 +31,9 @@ def cluster_session(settings):
 
 
 def test_the_shared_folder_comes_from_the_session():
-    assert output_dir(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})).startswith("hdfs:///shared/starsift-")
+    assert output_dir(
+        cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    ).startswith("hdfs:///shared/starsift-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

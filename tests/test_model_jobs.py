@@ -125,14 +125,18 @@ def test_hashed_interactions_and_the_users_similar_by_them(spark, medium_shop):
 def test_similar_users_latent_mean(spark, medium_shop):
     vectors = as_matrix(sql_frame(medium_shop, tables_sql.INTERACTION_MATRIX), "user_id", "parent_asin", "rating_mean")
     allowed = 0.01 * np.linalg.norm(vectors, axis=1).mean()
-    assert_near_exact_lists(similarity.similar_users_latent_mean(spark, medium_shop).toPandas(), vectors, 64, allowed, allowed)
+    assert_near_exact_lists(
+        similarity.similar_users_latent_mean(spark, medium_shop).toPandas(), vectors, 64, allowed, allowed
+    )
 
 
 def test_minhash_signatures_estimate_jaccard_similarity(spark, medium_shop):
     pairs = sql_frame(medium_shop, "SELECT user_id, parent_asin, 1 AS one FROM reviews").dropna()
     sets = as_matrix(pairs, "user_id", "parent_asin", "one")
     index = similarity.user_minhash_index(spark, medium_shop).toPandas().set_index("user_id").loc[sets.index]
-    signatures, keys, exact = np.stack(index.signature), np.stack(index.band_keys), brute_force.jaccards(sets.to_numpy())
+    signatures, keys, exact = np.stack(
+        index.signature
+    ), np.stack(index.band_keys), brute_force.jaccards(sets.to_numpy())
     agreement = sum(np.equal.outer(values, values) for values in signatures.T) / 64
     assert (index.n_products == sets.sum(axis=1)).all() and keys.shape[1] == 28
     assert np.abs(agreement - exact)[exact > 0].mean() < 0.1 and not agreement[exact == 0].any()
@@ -150,7 +154,9 @@ def test_similar_users_minhash(spark, medium_shop):
 
 def test_vector_knn_approx(spark, medium_shop):
     exact = sql_frame(medium_shop, similarity_sql.VECTOR_KNN_EXACT).query("metric == 'cosine' and rank == 10")
-    found = similarity.vector_knn_approx(spark, medium_shop).toPandas().merge(exact, on="vec_id", suffixes=("", "_tenth"))
+    found = similarity.vector_knn_approx(spark, medium_shop).toPandas().merge(
+        exact, on="vec_id", suffixes=("", "_tenth")
+    )
     assert len(found) == 10 * len(exact) and (found.score >= found.score_tenth - 1e-9).mean() >= 0.85
 
 
@@ -168,11 +174,15 @@ def test_reports_for_a_few_ids_agree_with_the_full_lists(spark, odd_shop, job, n
         shown = report[report.method == method]
         full = sql_frame(odd_shop, getattr(similarity_sql, method.upper())).set_axis(report.columns[1:], axis=1)
         entries = ["query_id", "rank", "neighbour"]
-        assert sorted(shown[entries].values.tolist()) == sorted(full[full.query_id.isin(shown.query_id)][entries].values.tolist())
+        assert sorted(shown[entries].values.tolist()) == sorted(
+            full[full.query_id.isin(shown.query_id)][entries].values.tolist()
+        )
 
 
 def test_benchmark_records_the_real_sizes(spark, odd_shop, tmp_path):
-    timings = benchmark.similarity_benchmark(spark, odd_shop, str(tmp_path), sizes=[20, 500, 900], widths=[4]).toPandas()
+    timings = benchmark.similarity_benchmark(
+        spark, odd_shop, str(tmp_path), sizes=[20, 500, 900], widths=[4]
+    ).toPandas()
     n_products = run_sql(odd_shop, tables_sql.CLEAN_PRODUCTS).num_rows
     assert sorted(timings[timings.method_name == "product_svd"].dataset_size) == [20, n_products]
     assert timings.method_name.nunique() == 6 and (timings.time_sec > 0).all()
@@ -198,7 +208,9 @@ def chosen_clustering(rows, points, column, error):
     rows = rows.toPandas().set_index(points.index.name).loc[points.index]
     labels, ((k, silhouette),) = rows[column].to_numpy(), set(zip(rows.k, rows.silhouette))
     assert set(labels) == set(range(k))
-    assert silhouette == pytest.approx(brute_force.silhouette(brute_force.distances(points.to_numpy()), labels), abs=error)
+    assert silhouette == pytest.approx(
+        brute_force.silhouette(brute_force.distances(points.to_numpy()), labels), abs=error
+    )
     return rows, labels, k, silhouette
 
 
@@ -206,7 +218,9 @@ def test_product_kmeans(spark, medium_shop, scaled_products, tmp_path):
     clustered = clustering.product_kmeans(spark, medium_shop, str(tmp_path))
     _, labels, k, silhouette = chosen_clustering(clustered, scaled_products, "cluster", 0.02)
     points = scaled_products.to_numpy()
-    rivals, pairwise = {n: brute_force.kmeans(points, n) for n in clustering.PRODUCT_CLUSTER_COUNTS}, brute_force.distances(points)
+    rivals, pairwise = {
+        n: brute_force.kmeans(points, n) for n in clustering.PRODUCT_CLUSTER_COUNTS
+    }, brute_force.distances(points)
     assert (brute_force.nearest(points, brute_force.cluster_means(points, labels)) == labels).mean() >= 0.99
     assert brute_force.within_squares(points, labels) <= 1.15 * brute_force.within_squares(points, rivals[k])
     assert max(brute_force.silhouette(pairwise, rival) for rival in rivals.values()) <= silhouette + 0.1
@@ -223,10 +237,14 @@ def test_product_text_kmeans(spark, medium_shop, unigrams, scaled_products):
     points = brute_force.projection(vectors.to_numpy(), len(vectors))
     clustered = clustering.product_text_kmeans(spark, medium_shop)
     _, labels, k, silhouette = chosen_clustering(clustered, pd.DataFrame(points, vectors.index), "cluster_tfidf", 0.005)
-    rivals, pairwise = {n: brute_force.kmeans(points, n) for n in clustering.TEXT_CLUSTER_COUNTS}, brute_force.distances(points)
+    rivals, pairwise = {
+        n: brute_force.kmeans(points, n) for n in clustering.TEXT_CLUSTER_COUNTS
+    }, brute_force.distances(points)
     total = ((points - points.mean(axis=0)) ** 2).sum()
     assert (brute_force.nearest(points, brute_force.cluster_means(points, labels)) == labels).mean() >= 0.95
-    assert total - brute_force.within_squares(points, labels) >= 0.85 * (total - brute_force.within_squares(points, rivals[k]))
+    assert total - brute_force.within_squares(points, labels) >= 0.85 * (
+        total - brute_force.within_squares(points, rivals[k])
+    )
     assert max(brute_force.silhouette(pairwise, rival) for rival in rivals.values()) <= silhouette + 0.02
 
 
@@ -235,14 +253,18 @@ def test_elbow_curve(spark, medium_shop, scaled_products):
     assert [row.k for row in curve] == list(range(1, 11)) and curve[0].inertia == pytest.approx(points.size)
     for row in curve:
         assert row.n_products == len(points)
-        assert row.inertia == pytest.approx((brute_force.distances(points, np.array(row.centres)).min(axis=1) ** 2).sum())
+        assert row.inertia == pytest.approx(
+            (brute_force.distances(points, np.array(row.centres)).min(axis=1) ** 2).sum()
+        )
         assert row.inertia <= 1.15 * brute_force.within_squares(points, brute_force.kmeans(points, row.k))
 
 
 def test_user_ward_clusters(spark, medium_shop):
     features = numeric_features(medium_shop, tables_sql.USER_FEATURES)
     scaled, counts = (features - features.mean()) / features.std(ddof=0), clustering.USER_CLUSTER_COUNTS
-    rows, labels, k, silhouette = chosen_clustering(clustering.user_ward_clusters(spark, medium_shop), scaled, "cluster", 0.02)
+    rows, labels, k, silhouette = chosen_clustering(
+        clustering.user_ward_clusters(spark, medium_shop), scaled, "cluster", 0.02
+    )
     points, cuts = scaled.to_numpy(), dict(zip(counts, np.stack(rows.cuts).T, strict=True))
     exact, pairwise = brute_force.ward(points, counts), brute_force.distances(points)
     assert (labels == cuts[k]).all()
@@ -260,7 +282,9 @@ def test_product_dbscan_sweep(spark, medium_shop, scaled_products):
         kept = labels >= 0
         assert row[1:5] == (labels.max() + 1, core.sum(), (~kept).sum(), pytest.approx((~kept).mean()))
         if row.n_clusters >= 2 and row.noise_share < 0.95:
-            assert row.silhouette == pytest.approx(brute_force.silhouette(brute_force.distances(points[kept]), labels[kept]), abs=0.02)
+            assert row.silhouette == pytest.approx(
+                brute_force.silhouette(brute_force.distances(points[kept]), labels[kept]), abs=0.02
+            )
         else:
             assert row.silhouette is None
 
@@ -283,11 +307,18 @@ def test_sample_of_test_reviews(spark, medium_shop):
 
 
 def test_latent_factors_beat_random_lists_on_held_out_reviews(spark, medium_shop):
-    train, test = (sql_frame(medium_shop, part)[["user_id", "parent_asin"]] for part in (recommendation_sql.TRAIN, recommendation_sql.TEST))
+    train, test = (
+        sql_frame(medium_shop, part)[["user_id", "parent_asin"]]
+        for part in (recommendation_sql.TRAIN, recommendation_sql.TEST)
+    )
     by_chance = len(test) * 10 / train.parent_asin.nunique()
-    learned, random = (job(spark, medium_shop).toPandas() for job in (recommendation.rec_latent_factors, recommendation.rec_random))
+    learned, random = (
+        job(spark, medium_shop).toPandas() for job in (recommendation.rec_latent_factors, recommendation.rec_random)
+    )
     for lists in (learned, random):
-        assert lists.merge(train).empty and lists.groupby("user_id").parent_asin.nunique().to_dict() == dict.fromkeys(test.user_id, 10)
+        assert lists.merge(train).empty and lists.groupby("user_id").parent_asin.nunique().to_dict() == dict.fromkeys(
+            test.user_id, 10
+        )
     assert len(learned.merge(test)) > 4 * by_chance
     assert abs(len(random.merge(test)) - by_chance) < 4 * np.sqrt(by_chance) + 2
 
@@ -295,7 +326,9 @@ def test_latent_factors_beat_random_lists_on_held_out_reviews(spark, medium_shop
 def test_most_active_users_get_each_methods_own_list(spark, odd_shop):
     shown = recommendation.rec_most_active_users(spark, odd_shop).toPandas()
     train = sql_frame(odd_shop, recommendation_sql.TRAIN)
-    assert len(shown) == 50 and set(zip(shown.user_id, shown.n_reviews)) == set(train.groupby("user_id").size().nlargest(5).items())
+    assert len(shown) == 50 and set(zip(shown.user_id, shown.n_reviews)) == set(
+        train.groupby("user_id").size().nlargest(5).items()
+    )
     assert shown.merge(train, left_on=["user_id", "random_pick"], right_on=["user_id", "parent_asin"]).empty
     for method, statement in {
         "popularity": recommendation_sql.REC_POPULARITY,

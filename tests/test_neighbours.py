@@ -28,7 +28,14 @@ def awkward_points():
     random = np.random.default_rng(1)
     blobs = random.normal(size=(300, 3)) * 0.3 + random.integers(-2, 3, (6, 3)).repeat(50, axis=0)
     near_copies = blobs[1] + random.normal(size=(12, 3)) * 1e-7
-    parts = [blobs, random.integers(-2, 3, (100, 3)), np.tile(blobs[0], (150, 1)), np.zeros((3, 3)), near_copies, [[900, 0, 1]]]
+    parts = [
+        blobs,
+        random.integers(-2, 3, (100, 3)),
+        np.tile(blobs[0], (150, 1)),
+        np.zeros((3, 3)),
+        near_copies,
+        [[900, 0, 1]],
+    ]
     return random.permutation(np.vstack(parts))
 
 
@@ -46,7 +53,9 @@ def skewed_ratings(seed, values=(1, 4, 5, 5)):
 @pytest.mark.parametrize("metric", Metric)
 def test_pruned_dense_search_is_exact(spark, metric):
     points = awkward_points()
-    scores = {Metric.COSINE: brute_force.cosines, Metric.EUCLIDEAN: brute_force.distances}.get(metric, lambda x: x @ x.T)
+    scores = {
+        Metric.COSINE: brute_force.cosines, Metric.EUCLIDEAN: brute_force.distances
+    }.get(metric, lambda x: x @ x.T)
     expected = brute_force.neighbours(scores(points), 5, metric.lowest_wins)
     assert_same_rows(dense.dense_neighbours(vector_frame(spark, points), 5, metric), expected)
 

@@ -38,7 +38,9 @@ def nearest(spark, vectors, k):
 
 def test_long_histories_are_read_only_as_deep_as_needed(spark, matrix, ratings):
     neighbours, weights = nearest(spark, matrix, 8)
-    expected = brute_force.best_per_row(weights @ matrix, 3, (weights @ (matrix != 0) > 0) & (matrix == 0), names=LIST_COLUMNS)
+    expected = brute_force.best_per_row(
+        weights @ matrix, 3, (weights @ (matrix != 0) > 0) & (matrix == 0), names=LIST_COLUMNS
+    )
     assert_same_rows(neighbourhood.recommend_by_users(ratings, neighbours, 3), expected)
 
 
@@ -72,7 +74,9 @@ def test_random_lists_are_full_unseen_uniform_and_reproducible(spark, matrix, ra
 def test_banded_inner_product_search_is_exact(spark, monkeypatch, matrix, ratings):
     monkeypatch.setattr(latent, "BAND_PRODUCTS", 9)
     random = np.random.default_rng(1)
-    users, products = random.normal(size=(N_USERS, 4)), random.normal(size=(N_PRODUCTS, 4)) * random.lognormal(size=(N_PRODUCTS, 1))
+    users, products = random.normal(size=(N_USERS, 4)), random.normal(
+        size=(N_PRODUCTS, 4)
+    ) * random.lognormal(size=(N_PRODUCTS, 1))
     users[7] = products[3] = 0
     found = latent.recommend_by_factors(vector_frame(spark, users), vector_frame(spark, products), ratings.seen, 4)
     assert_same_rows(found, brute_force.best_per_row(users @ products.T, 4, matrix == 0, names=LIST_COLUMNS))

@@ -34,7 +34,9 @@ def plan_of(rows, capsys):
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, monkeypatch, many_partitions, how):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
-    facts, lookup = skewed_rows(spark), frame(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d")], "key bigint, name string")
+    facts, lookup = skewed_rows(spark), frame(
+        spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d")], "key bigint, name string"
+    )
     assert_same_rows(joins.skew_join(facts, lookup, "key", "id", how), facts.join(lookup, "key", how))
 
 

@@ -6,7 +6,6 @@ import logging
 
 import pytest
 
-from starsift.operators.cleaning import first_listings
 from starsift.plans import ingest, shop_sql, tables, updates, updates_sql
 from starsift.plans.shop import Shop
 from starsift.sources import versioned
@@ -120,8 +119,8 @@ def test_versioned_table_ignores_unfinished_and_repeated_updates(spark, tmp_path
 
 
 def test_overlapping_stopped_and_repeated_merges_count_each_review_once(spark, odd_shop, tmp_path, monkeypatch):
-    shop, store = Shop(spark, odd_shop), updates.FeatureStore(spark, str(tmp_path))
-    feed = shop.table("review_feed")
+    shop = Shop(spark, odd_shop)
+    store, feed = updates.FeatureStore(spark, str(tmp_path), shop.listings), shop.table("review_feed")
     store.initialize(shop.reviews)
     store.merge(feed.where("feed_id % 3 = 0"))
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -129,8 +128,7 @@ def test_overlapping_stopped_and_repeated_merges_count_each_review_once(spark, o
         store.merge(feed)
     for piece in (feed.where("feed_id % 2 = 0"), feed, feed):
         store.merge(piece)
-    merged = store.features(first_listings(shop.table("products")))
-    assert_same_rows(merged, run_sql(odd_shop, updates_sql.MERGE_PRODUCT_FEATURES))
+    assert_same_rows(store.read(), run_sql(odd_shop, updates_sql.MERGE_PRODUCT_FEATURES))
 
 
 def test_applying_a_catalogue_dump_again_changes_nothing(spark, odd_shop, tmp_path):

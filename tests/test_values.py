@@ -42,7 +42,9 @@ def test_time_strings_are_utc_and_must_be_real(spark):
         "2261-12-31T23:59:59Z": utc(2261, 12, 31, 23, 59, 59),
         "1678-01-01": utc(1678, 1, 1),
     }
-    others = ["2023-02-29", "2023-01-01 24:00:00", "2023-01-01T23:59:60", "2023-1-1", "1677-12-31", "2262-01-01", "", None]
+    others = [
+        "2023-02-29", "2023-01-01 24:00:00", "2023-01-01T23:59:60", "2023-1-1", "1677-12-31", "2262-01-01", "", None
+    ]
     assert evaluate(spark, values.parse_time, [*real, *others]) == real | dict.fromkeys(others)
 
 
@@ -64,8 +66,12 @@ def test_only_a_single_strict_json_object_is_well_formed(spark):
 
 def test_an_unusable_review_value_is_null_and_spoils_nothing_else(spark):
     cases = {
-        ("rating", "rating"): {"4": 4.0, '"4.5"': 4.5, "4e0": 4.0, '"NaN"': None, "1e400": None, "true": None, "[4]": None},
-        ("helpful_vote", "helpful_vote"): {"-1": -1, '"12"': 12, "1.5": None, str(2**63): None, str(2**63 - 1): 2**63 - 1},
+        ("rating", "rating"): {
+            "4": 4.0, '"4.5"': 4.5, "4e0": 4.0, '"NaN"': None, "1e400": None, "true": None, "[4]": None
+        },
+        ("helpful_vote", "helpful_vote"): {
+            "-1": -1, '"12"': 12, "1.5": None, str(2**63): None, str(2**63 - 1): 2**63 - 1
+        },
         ("verified_purchase", "verified_purchase"): {"false": False, '"true"': None, "1": None},
         ("user_id", "user_id"): {'""': "", '"\\u00e9 "': "é ", "17": None, "null": None, '{"a": 1}': None},
         ("timestamp", "ts"): {"-1000": utc(1969, 12, 31, 23, 59, 59), '"1000"': None, "1e3": None, "9" * 18: None},
@@ -75,14 +81,21 @@ def test_an_unusable_review_value_is_null_and_spoils_nothing_else(spark):
 
 
 def test_product_lists_and_prices_from_json(spark):
-    lists = {'"plain"': ["plain"], '["a", null, ""]': ["a", None, ""], "[]": [], '"[]"': ["[]"], "3": None, "null": None}
+    lists = {
+        '"plain"': ["plain"], '["a", null, ""]': ["a", None, ""], "[]": [], '"[]"': ["[]"], "3": None, "null": None
+    }
     prices = {"12.5": 12.5, '"$1,000"': 1000.0, '"—"': None, "true": None}
     assert parsed_field(spark, dumps.parse_products, "features", "features", lists) == lists
     assert parsed_field(spark, dumps.parse_products, "price", "price", prices) == prices
 
 
 def test_field_profile_decodes_keys_and_counts_the_last_of_a_repeated_key(spark):
-    lines = ['{"a": 1, "\\u0061": "4", "b": {"c": "\\": ", "c": 2}}', '{"a": "' + '\\"x' * 20_000 + '", "": [true]}', "{}", "x"]
+    lines = [
+        '{"a": 1, "\\u0061": "4", "b": {"c": "\\": ", "c": 2}}',
+        '{"a": "' + '\\"x' * 20_000 + '", "": [true]}',
+        "{}",
+        "x",
+    ]
     assert tuples(dumps.field_profile(lines_of(spark, lines))) == [
         ("", "array", 1),
         ("", "invalid", 1),
