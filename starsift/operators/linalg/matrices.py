@@ -18,7 +18,7 @@ SPARSE_VECTOR = "struct<size:int,indices:array<int>,values:array<double>>"
 
 # Blocks of pairwise values and of gathered rows are sized to stay in a core's cache.
 _BLOCK_ROWS, _BLOCK_COLUMNS = 128, 2048
-_GATHER_BLOCK = 100_000
+_GATHER_BLOCK = 60_000
 # A column shared by more than this share of the pairs is cheaper to multiply densely.
 _DENSE_COLUMN_SHARE = 0.004
 
@@ -155,7 +155,8 @@ class SparseRows:
         for count, rows in zip(counts, np.split(order, starts[1:])):
             for batch in slices(len(rows), _GATHER_BLOCK // max(int(count) * factor.shape[1], 1)):
                 entries = self.offsets[rows[batch], None] + np.arange(count)
-                product[rows[batch]] = (values[entries][:, None] @ factor[self.indices[entries]])[:, 0]
+                gathered = factor.take(self.indices[entries], axis=0)
+                product[rows[batch]] = np.einsum("re,rec->rc", values[entries], gathered)
         return product
 
     @cached_property

@@ -9,7 +9,7 @@ from starsift.functions.ordering import newest_first
 from starsift.operators.features import review_counts
 from starsift.operators.joins import skew_join
 from starsift.operators.ranking import top_per_group, with_position
-from starsift.workspace import materialize_measured
+from starsift.workspace import materialize, materialize_measured
 
 RECENT_REVIEWS = 5
 HISTORY_PAGE_ROWS = 1000
@@ -57,7 +57,7 @@ def review_histories(requests: DataFrame, reviews: DataFrame, page_rows: int = H
     if bounds["most_answers"] <= page_rows * _PAGES_PER_TASK:
         return requests.join(history, "user_id").select("lookup_id", "position", *columns)
 
-    paged = history.withColumn("page", F.expr(f"(position - 1) div {page_rows:d}"))
-    pages = paged.where(f"(position - 1) % {page_rows:d} = 0").select("user_id", "page")
-    requested_pages = skew_join(requests, pages, "user_id", "lookup_id")
-    return requested_pages.join(paged, ["user_id", "page"]).select("lookup_id", "position", *columns)
+    paged = history.selectExpr("*", f"(user_id, (position - 1) div {page_rows:d} AS number) AS page")
+    pages = paged.select("user_id", "page").distinct()
+    requested_pages = materialize(skew_join(requests, pages, "user_id", "lookup_id").select("lookup_id", "page"))
+    return skew_join(requested_pages, paged, "page", "lookup_id").select("lookup_id", "position", *columns)

@@ -7,8 +7,9 @@ best seller, is never joined to itself. Two observations cover its holders inste
 1. Among those who share nothing else with a vector, the best are the ones in which the feature
    weighs most. So a short list of champions per feature serves every vector.
 2. That first pass gives each vector a bar. Whoever else could reach it must share a second, more
-   crowded feature, and is found by an upper bound on the score that rules out whole blocks of
-   holders at once (a top-k form of prefix filtering; Bayardo, Ma and Srikant, 2007).
+   crowded feature and be among the shortest vectors with its crowded entries. An upper bound on
+   the score rules out whole blocks of those at once (a top-k form of prefix filtering; Bayardo, Ma
+   and Srikant, 2007).
 
 Vectors stay in long form throughout, so one with millions of entries is no special case.
 """
@@ -101,7 +102,7 @@ class PostingIndex:
         """Index ``(id, feature, value)`` rows for ``k`` neighbours of every id, or of ``only`` some."""
         entries = entries.selectExpr("id", "feature", "double(value) AS value").where("value * value > 0")
         vectors = entries.groupBy("id").agg(
-            F.expr("(bit_xor(xxhash64(feature, value)) AS high, bit_xor(xxhash64(value, feature)) AS low) AS copy_key"),
+            F.expr(f"{_fingerprint()} AS copy_key"),
             F.expr("sum(value * value) AS energy"),
             F.expr("count(*) AS size"),
             F.expr("min(value) < 0 AS signed"),
@@ -134,7 +135,7 @@ class PostingIndex:
 
         hits = self._first_pass(asking(self.postings))
         first = top_per_group(hits, ["slot"], best_first("m_slot"), self._depth)
-        if self.n_crowds < 2 and not self.has_signed:
+        if not self._needs_second_pass:
             return first.drop("rank")
 
         first = materialize(first)
@@ -168,13 +169,23 @@ class PostingIndex:
 
     @cached_property
     def _crowded(self) -> DataFrame:
-        """The crowded postings with the ``own`` and ``rest`` that :class:`Measure` describes."""
-        crowded = self.postings.where("crowd IS NOT NULL").selectExpr("*", "value * value / energy AS own")
-        if self.n_crowds < 2:
-            return crowded.selectExpr("*", "0D AS rest")
+        """The crowded postings with the ``own`` and ``rest`` that :class:`Measure` describes.
+
+        ``pattern`` is a fingerprint of all crowded entries of the posting's vector.
+        """
         before = "PARTITION BY slot ORDER BY crowd DESC, feature ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        rest = f"nvl(sum(value * value) OVER ({before}), 0) / (value * value) AS rest"
-        return materialize(crowded.selectExpr("*", rest))
+        crowded = self.postings.where("crowd IS NOT NULL").selectExpr(
+            "*",
+            "value * value / energy AS own",
+            f"nvl(sum(value * value) OVER ({before}), 0) / (value * value) AS rest",
+            f"{_fingerprint('OVER (PARTITION BY slot)')} AS pattern",
+        )
+        # Without a second pass the window columns go unused, and Spark does not compute them.
+        return materialize(crowded) if self._needs_second_pass else crowded
+
+    @property
+    def _needs_second_pass(self) -> bool:
+        return self.n_crowds > 1 or self.has_signed
 
     def _hits(self, pairs: DataFrame) -> DataFrame:
         kept = (name for name in pairs.columns if name not in PAIR)
@@ -191,12 +202,18 @@ class PostingIndex:
         if self.n_crowded:
             # Champions only nominate a pair here; all crowded products are added afterwards.
             members = members.union(self._champions.withColumn("value", F.lit(0.0)).select(columns))
-        # With broadcast members, keeping a probe in one partition saves shuffling its pairs.
-        keys = ["slot"] if self.longest <= _MAX_WHOLE_PROBE else ["slot", "feature"]
-        by_probe = spread(probes.select(columns), *keys)
-        products = skew_join(by_probe, as_members(members, "feature"), "feature", "slot", lookup_rows=self.n_postings)
+        probes, members = probes.select(columns), as_members(members, "feature")
+        if self.longest > _MAX_WHOLE_PROBE:
+            products = self._join_on_feature(spread(probes, "slot", "feature"), members)
+        else:
+            # With all of a probe's pairs in one partition, summing and ranking them need no further
+            # shuffle. If the members are broadcast, Spark drops the second of these two as well.
+            products = spread(self._join_on_feature(spread(probes, "slot"), members), "slot")
         return self._complete(products.groupBy(*PAIR).agg(F.expr("sum(value * m_value) AS dot")))
 
+    def _join_on_feature(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+        return skew_join(probes, members, "feature", "slot", lookup_rows=self.n_postings)
+
     @cached_property
     def _champions(self) -> DataFrame:
         """Per crowded feature, the holders in which it weighs most, alone and with more crowded ones.
@@ -211,25 +228,41 @@ class PostingIndex:
         order = [F.expr("-own * (1 + rest)"), "slot"]
         return materialize(alone.union(top_per_group(holders.where("rest > 0"), ["feature"], order, self._depth)))
 
+    def _contenders(self) -> DataFrame:
+        """The crowded postings through which the second pass can still find a hit, each in a ``block``.
+
+        Of the vectors with the same crowded entries, only the shortest few can win on those alone.
+        A block holds postings of one feature with like shares and is tested once on behalf of all.
+        """
+        holders = self._crowded
+        if not self.has_signed:
+            holders = top_per_group(holders.where("rest > 0"), ["feature", "pattern"], ["energy", "slot"], self._depth)
+        champions = broadcast_if_small(self._champions.select("feature", "slot"), 2 * self._depth * self.n_crowds)
+        block = "xxhash64(feature, floor(4 * log2(own)), floor(2 * log2(rest)), signed) AS block"
+        others = holders.join(champions, ["feature", "slot"], "left_anti")
+        return others.selectExpr("feature", block, "slot", "energy", "size", "signed", "own", "rest")
+
     def _within_reach(self, probes: DataFrame) -> DataFrame:
         """The pairs whose bound, on one of the crowded postings ``probes``, beats the probe's bar."""
-        champions = broadcast_if_small(self._champions.select("feature", "slot"), 2 * self._depth * self.n_crowds)
-        holders = self._crowded.join(champions, ["feature", "slot"], "left_anti")
-        if not self.has_signed:
-            probes, holders = probes.where("rest > 0"), holders.where("rest > 0")
-        # Holders with like shares form a block, which is tested once on behalf of them all.
-        holders = holders.selectExpr("*", "xxhash64(floor(4 * log2(own)), floor(2 * log2(rest)), signed) AS block")
+        holders, n_holders = materialize_counted(self._contenders())
         blocks = holders.groupBy("feature", "block", "signed").agg(
             F.expr("max(own) AS own"), F.expr("max(rest) AS rest"), F.expr("min(slot) AS slot")
         )
-        blocks, holders = (
-            broadcast_if_small(as_members(side, "feature", "block"), self.n_crowded) for side in (blocks, holders)
-        )
         # Champions already settle a pair with one common feature, unless negative values upset their order.
         unsettled = F.expr("rest > 0 AND m_rest > 0 OR signed OR m_signed")
         promising = unsettled & _beats_bar(F.expr(f"least({self.measure.bound}, 1) + 1e-15"))
-        visits = spread(probes, "slot").join(blocks, "feature").where(promising).select(*probes.columns, "block")
-        return visits.join(holders, ["feature", "block"]).where(promising).select(*PAIR, "bar", "bar_slot").distinct()
+
+        def meet(visitors: DataFrame, members: DataFrame, key: str) -> DataFrame:
+            return skew_join(visitors, as_members(members, key), key, "slot", lookup_rows=n_holders).where(promising)
+
+        probes = spread(probes if self.has_signed else probes.where("rest > 0"), "slot", "feature")
+        visits = meet(probes, blocks, "feature").select(*probes.columns, F.expr("m_block AS block"))
+        return meet(visits, holders, "block").select(*PAIR, "bar", "bar_slot").distinct()
+
+
+def _fingerprint(window: str = "") -> str:
+    """SQL for a 128-bit hash of a set of entries, as an aggregate or over a window."""
+    return f"(bit_xor(xxhash64(feature, value)) {window} AS high, bit_xor(xxhash64(value, feature)) {window} AS low)"
 
 
 def _beats_bar(score: Column) -> Column:
@@ -239,7 +272,10 @@ def _beats_bar(score: Column) -> Column:
 
 
 def _add_products(pairs: DataFrame, postings: DataFrame, n_postings: int) -> DataFrame:
-    """Add to each pair's ``dot`` its products on ``postings``, walking the shorter of the two vectors."""
+    """Add to each pair's ``dot`` its products on ``postings``, walking the shorter of the two vectors.
+
+    No vector is in more than a champion's share of the pairs, which adaptive execution can split.
+    """
     entries = broadcast_if_small(postings.select("slot", "feature", "value"), n_postings)
     sided = pairs.selectExpr(
         "*", "if(size <= m_size, slot, m_slot) AS shorter", "if(size <= m_size, m_slot, slot) AS longer"

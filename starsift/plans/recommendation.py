@@ -23,10 +23,11 @@ CONTENT_NEIGHBOURS = 100
 TEST_SAMPLE_SIZE = 2000
 
 
-def open_study(spark: SparkSession, data_dir: str, **settings: object) -> Study:
-    """The :class:`Study` of a data folder, split by time; ``settings`` are fields of :class:`Settings`."""
+def open_study(spark: SparkSession, data_dir: str, random_split: bool = False, **settings: object) -> Study:
+    """The :class:`Study` of a data folder; ``settings`` are fields of :class:`Settings`."""
+    hold_out = split.split_at_random if random_split else split.split_by_time
     fit_text_neighbours = partial(_text_neighbours, spark, data_dir, CONTENT_NEIGHBOURS)
-    return Study(_split(spark, data_dir), fit_text_neighbours, Settings(**settings))
+    return Study(hold_out(Shop(spark, data_dir).rated_reviews), fit_text_neighbours, Settings(**settings))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
