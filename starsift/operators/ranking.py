@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import DEFAULT_SEED, shuffled
-from starsift.workspace import materialize
+from starsift.workspace import materialize, shuffle_width
 
 Order = Sequence[Column | str]
 
 # The largest group that one task may sort.
 MAX_WINDOW_ROWS = 50_000
+# The most candidates for an overall top list that one task may merge.
+MAX_MERGED_ROWS = 1_000_000
+
+_ROW_IN_PARTITION = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+_QUANTILE_ERROR = 1e-4
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int, rank: str = "rank") -> DataFrame:
@@ -34,10 +39,33 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> Data
 
 
 def top_overall(rows: DataFrame, order: Order, limit: int, rank: str = "rank") -> DataFrame:
-    """The first ``limit`` rows, numbered from 1. Each partition contributes only its own best."""
+    """The first ``limit`` rows, numbered from 1.
+
+    Spark sends each partition's best rows to a single task. With a long list and many partitions
+    that is too much for one task, so they are first merged in a tree.
+    """
+    n_partitions, fan_in = shuffle_width(rows.sparkSession), max(MAX_MERGED_ROWS // max(limit, 1), 2)
+    while n_partitions > fan_in:
+        n_partitions = math.ceil(n_partitions / fan_in)
+        rows = rows.sortWithinPartitions(*order).where(f"{_ROW_IN_PARTITION} < {limit:d}").repartition(n_partitions)
     return rows.orderBy(*order).limit(limit).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
+def lowest_rows(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the lowest values of a unique integer ``key``, numbered by ``position``.
+
+    Unlike :func:`top_overall`, the result stays distributed, so ``limit`` may be of any size. A
+    quantile sketch of the key gives a safe cut-off, and the filter on it skips most of the input.
+    """
+    share = (limit + 1) / max(rows.count(), 1) + 2 * _QUANTILE_ERROR
+    if share < 1:
+        (quantile,) = rows.approxQuantile(key, [share], _QUANTILE_ERROR)
+        # The sketch works in double precision, which may have rounded a very large key down.
+        cutoff = min(math.floor(math.nextafter(quantile, math.inf)), 2**63 - 1)
+        rows = rows.where(F.col(key) <= cutoff)
+    return with_position(rows, [key]).where(f"position <= {limit:d}")
+
+
 def seeded_sample(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniform sample without replacement, numbered by ``position``; ``key`` must be unique."""
     return top_overall(rows, [shuffled(seed, key), key], size, "position")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.functions.ordering import newest_first
 from starsift.operators import cleaning, features
 from starsift.operators.joins import skew_join
-from starsift.operators.ranking import with_position
+from starsift.operators.ranking import lowest_rows
 from starsift.operators.text_features import bucket_of
 from starsift.plans.shop import Shop
 from starsift.reporting import logger, report_figures
@@ -41,10 +41,7 @@ def first_reviews_subset(
 ) -> DataFrame:
     """Store a working subset, the dump's first reviews and their products, and list what went into it."""
     shop, out_dir = Shop(spark, data_dir), output_dir(spark, out_dir)
-    raw = shop.table("reviews")
-    # Finding the last line first reads one column; the filter on it then skips the rest of the dump.
-    last_line = raw.select("line_no").orderBy("line_no").limit(n_reviews).agg(F.max("line_no")).first()[0]
-    subset = cleaning.clean_reviews(with_position(raw.where(F.col("line_no") <= F.lit(last_line)), ["line_no"]))
+    subset = cleaning.clean_reviews(lowest_rows(shop.table("reviews"), "line_no", n_reviews))
     reviews = write_parquet(subset.drop("position"), out_dir, "reviews_clean")
     products = write_parquet(cleaning.clean_products(shop.table("products"), reviews), out_dir, "products_clean")
     listings = products.selectExpr("parent_asin", "line_no AS listing_line_no")

@@ -54,6 +54,18 @@ def test_positions_across_partitions_equal_a_window(spark, many_partitions, with
     assert_same_rows(with_position(rows, order, within), expected)
 
 
+def test_a_top_list_merged_in_a_tree_equals_a_plain_one(spark, monkeypatch):
+    rows, order = skewed_rows(spark), [F.desc("key"), F.hash("id")]
+    plain = ranking.top_overall(rows, order, 100)
+    monkeypatch.setattr(ranking, "MAX_MERGED_ROWS", 200)
+    assert_same_rows(ranking.top_overall(rows, order, 100), plain)
+
+
+def test_lowest_rows_with_keys_too_large_for_double_precision(spark):
+    lowest = ranking.lowest_rows(spark.range(2**62, 2**62 + 5000), "id", 300)
+    assert sorted(lowest.collect()) == [(2**62 + n, n + 1) for n in range(300)]
+
+
 def test_histories_joined_in_pages(spark, odd_shop, monkeypatch, many_partitions):
     monkeypatch.setattr(lookups, "_PAGES_PER_TASK", 1)
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 1)
