@@ -49,6 +49,8 @@ def dbscan(points: Points, radii: Sequence[float], min_points: int) -> DataFrame
     Clusters are numbered from 0 by the lowest id among their core points, a border point takes the
     lowest cluster within reach, and noise is -1.
     """
+    if not radii or min(radii) <= 0:
+        raise ValueError(f"Expected one or more positive radii, not {radii}.")
     grid = _Grid([float(eps) for eps in radii], points.n_distinct, points.width)
     placed = grid.place(points.distinct, min_points)
 
@@ -57,6 +59,7 @@ def dbscan(points: Points, radii: Sequence[float], min_points: int) -> DataFrame
     flagged = grid.attach(placed, crowded, "node").selectExpr("* EXCEPT (crowded)", "dense OR crowded AS is_core")
     flagged = materialize(flagged)
 
+    # With a single cell per radius, comparing all points at once is cheaper than steps 2 and 3.
     visitors = _visits(flagged)
     if grid.cells_per_radius > 1:
         leaders = flagged.where("is_core AND leads")
@@ -190,6 +193,7 @@ def _links(probes: pa.Table, members: pa.Table) -> pa.Table:
         probe, member = np.nonzero(close[border])
         borders.append(np.column_stack([a[border][probe], b[member]]))
         close[border] = False
+        # Each turn merges along one edge per probe and per member, until no edge joins two components.
         while (close := close & (root[a, None] != root[b])).any():
             probe, member = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
             root = merge_roots(root, a[probe], b[close[probe].argmax(axis=1)])

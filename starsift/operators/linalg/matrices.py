@@ -48,12 +48,15 @@ class DenseRows:
 
     @cached_property
     def squared_lengths(self) -> np.ndarray:
+        """Each row's sum of squares."""
         return np.einsum("ij,ij->i", self.values, self.values)
 
     def take(self, rows: np.ndarray) -> DenseRows:
+        """The chosen rows."""
         return DenseRows(self.values[rows])
 
     def to_dense(self) -> np.ndarray:
+        """The rows as a plain array."""
         return self.values
 
     def normalized(self) -> DenseRows:
@@ -62,10 +65,12 @@ class DenseRows:
         return DenseRows(self.values / np.where(lengths > 0, lengths, 1)[:, None])
 
     def times(self, factor: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix."""
         return self.values @ factor
 
     @property
     def transposed(self) -> DenseRows:
+        """The columns as rows."""
         return DenseRows(self.values.T)
 
     def inner_products(self, other: DenseRows) -> Iterator[Block]:
@@ -90,7 +95,7 @@ class DenseRows:
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Compressed sparse rows."""
+    """Compressed sparse rows: row ``r`` has the entries from ``offsets[r]`` up to ``offsets[r + 1]``."""
 
     offsets: np.ndarray
     indices: np.ndarray
@@ -112,17 +117,21 @@ class SparseRows:
 
     @cached_property
     def counts(self) -> np.ndarray:
+        """The number of entries in each row."""
         return np.diff(self.offsets)
 
     @cached_property
     def entry_rows(self) -> np.ndarray:
+        """The row that each entry belongs to."""
         return np.repeat(np.arange(len(self)), self.counts)
 
     @cached_property
     def squared_lengths(self) -> np.ndarray:
+        """Each row's sum of squares."""
         return np.bincount(self.entry_rows, self.values**2, minlength=len(self)).astype(float)
 
     def take(self, rows: np.ndarray) -> SparseRows:
+        """The chosen rows, which may repeat."""
         counts = self.counts[rows]
         offsets = np.append(0, np.cumsum(counts))
         entries = np.repeat(self.offsets[rows] - offsets[:-1], counts)
@@ -141,6 +150,7 @@ class SparseRows:
         return pa.StructArray.from_arrays([sizes, *lists], ["size", "indices", "values"])
 
     def to_dense(self) -> np.ndarray:
+        """The rows as a plain array."""
         dense = np.zeros((len(self), self.width))
         dense[self.entry_rows, self.indices] = self.values
         return dense
@@ -161,6 +171,7 @@ class SparseRows:
 
     @cached_property
     def transposed(self) -> SparseRows:
+        """The columns as rows: for text, the posting list of each term."""
         order = np.argsort(self.indices.astype(np.min_scalar_type(self.width)), kind="stable")
         offsets = np.append(0, np.cumsum(np.bincount(self.indices, minlength=self.width)))
         return SparseRows(offsets, self.entry_rows[order], self.values[order], len(self))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lists are judged by their first ten entries, hence the names of the measures.
+# Lists are measured on their first ten entries, hence the names of the measures.
 CUTOFF = 10
 
 

@@ -89,17 +89,7 @@ def catalogue_query_suite(
         ).first()
         product, user = first_product if product is None else product, first_user if user is None else user
 
-    is_product = F.col("parent_asin") == F.lit(product)
-    of_product = reviews.where(is_product)
-    newest = of_product.orderBy(*newest_first()).limit(limit)
-    answers = {
-        "info": products.where(is_product).select("parent_asin", "title"),
-        "recent": newest.select("parent_asin", "title", "rating", "ts", "line_no"),
-        "search": search.keyword_search(products, keyword).select("parent_asin", "title"),
-        "history": reviews.where(F.col("user_id") == F.lit(user)).select("parent_asin", "rating", "ts", "line_no"),
-        "stats": of_product.groupBy("parent_asin").agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS n")),
-        "breakdown": of_product.groupBy("parent_asin", "rating").agg(F.expr("count(*) AS n")),
-    }
+    answers = _standard_answers(reviews, products, product, user, keyword, limit)
     stacked, counts = materialize_measured(
         reduce(
             lambda above, below: above.unionByName(below, allowMissingColumns=True),
@@ -112,3 +102,20 @@ def catalogue_query_suite(
     order = [*newest_first(), "parent_asin", F.asc_nulls_first("rating")]
     numbered = with_position(stacked, order, within=["question"], group_rows=max(counts.values()))
     return numbered.select("question", "position", "parent_asin", "title", "rating", "ts", "n")
+
+
+def _standard_answers(
+    reviews: DataFrame, products: DataFrame, product: str | None, user: str | None, keyword: str, limit: int
+) -> dict[str, DataFrame]:
+    """The rows that answer each question. The filters on product and user reach the scans."""
+    is_product = F.col("parent_asin") == F.lit(product)
+    of_product = reviews.where(is_product)
+    newest = of_product.orderBy(*newest_first()).limit(limit)
+    return {
+        "info": products.where(is_product).select("parent_asin", "title"),
+        "recent": newest.select("parent_asin", "title", "rating", "ts", "line_no"),
+        "search": search.keyword_search(products, keyword).select("parent_asin", "title"),
+        "history": reviews.where(F.col("user_id") == F.lit(user)).select("parent_asin", "rating", "ts", "line_no"),
+        "stats": of_product.groupBy("parent_asin").agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS n")),
+        "breakdown": of_product.groupBy("parent_asin", "rating").agg(F.expr("count(*) AS n")),
+    }

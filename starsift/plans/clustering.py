@@ -1,4 +1,4 @@
-"""Jobs that cluster products and users, and that judge and describe clusterings."""
+"""Jobs that cluster products and users, and that score and describe clusterings."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def product_kmeans(
     """Cluster products by review statistics, keep the count with the best silhouette, store ``products_kmeans``."""
     features = materialize(Shop(spark, data_dir).product_features.drop("line_no"))
     points = _scaled_points(features, "parent_asin", PRODUCT_MEASURES)
-    fits = fit_kmeans(points, cluster_counts, seed)
+    fits = fit_kmeans(points, _possible_counts(cluster_counts, points), seed)
     best = _best_by_silhouette(points, assign_clusters(points, fits), [fit.k for fit in fits], "parent_asin")
 
     clustered = features.join(best.select("parent_asin", "cluster"), "parent_asin")
@@ -93,7 +93,7 @@ def product_text_kmeans(
     products = materialize(shop.products)
     model = fit_tfidf(products, shop.stop_words, COMPACT_TEXT)
     points = Points.collapse(model.vectors(keep_empty=True))
-    fits = fit_kmeans(points, cluster_counts, seed, TEXT_SETTLED_SHARE)
+    fits = fit_kmeans(points, _possible_counts(cluster_counts, points), seed, TEXT_SETTLED_SHARE)
     best = _best_by_silhouette(points, assign_clusters(points, fits), [fit.k for fit in fits], "parent_asin")
     best = best.drop("labels").withColumnRenamed("cluster", "cluster_tfidf")
 
@@ -124,7 +124,7 @@ def user_ward_clusters(
     """Cluster users by behaviour with Ward's hierarchy, keep the best cut by silhouette, store ``users_ward``."""
     features = materialize(Shop(spark, data_dir).user_features)
     points = _scaled_points(features, "user_id", USER_MEASURES)
-    counts, labelled = ward_cuts(points, cluster_counts, tighten)
+    counts, labelled = ward_cuts(points, _possible_counts(cluster_counts, points), tighten)
     best = _best_by_silhouette(points, labelled, counts, "user_id")
 
     clustered = features.join(best.select("user_id", "cluster"), "user_id")
@@ -162,8 +162,8 @@ def product_dbscan_sweep(
         F.expr("sum(if(cluster < 0, weight, 0)) / sum(weight) AS noise_share"),
     )
     figures = {row.eps: row for row in counted.collect()}
-    judged = [eps for eps, row in sorted(figures.items()) if row.n_clusters >= 2 and row.noise_share < MAX_NOISE_SHARE]
-    silhouettes = _density_silhouettes(labelled, judged) if judged else {}
+    scored = [eps for eps, row in sorted(figures.items()) if row.n_clusters >= 2 and row.noise_share < MAX_NOISE_SHARE]
+    silhouettes = _density_silhouettes(labelled, scored) if scored else {}
     sweep = [(*figures.get(eps, (eps, 0, 0, 0, None)), silhouettes.get(eps)) for eps in radii]
     schema = "eps double, n_clusters bigint, n_core bigint, n_noise bigint, noise_share double, silhouette double"
     return summary_table(spark, sweep, schema)
@@ -190,7 +190,7 @@ def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the labels of the embeddings by their exact Euclidean silhouette, per label and overall."""
+    """Score the labels of the embeddings by their exact Euclidean silhouette, per label and overall."""
     return silhouette.silhouette_by_label(Shop(spark, data_dir).embeddings)
 
 
@@ -198,22 +198,25 @@ def _scaled_points(features: DataFrame, key: str, measures: Sequence[str]) -> Po
     return Points.collapse(dense_vectors(standardize(features.select(key, *measures), measures), key, measures))
 
 
-def _best_by_silhouette(points: Points, labelled: DataFrame, counts: Sequence[int], key: str) -> DataFrame:
-    """``(key, cluster, labels, k, silhouette)`` for the best of the clusterings with these ``counts``.
+def _possible_counts(cluster_counts: Sequence[int], points: Points) -> list[int]:
+    """The counts that the points allow. If there is none, every distinct point becomes a cluster."""
+    return [k for k in cluster_counts if k <= points.n_distinct] or [max(points.n_distinct, 1)]
 
-    The smallest count wins a tie. There are no rows if the points were too few for any count.
-    """
-    scores = silhouette.mean_silhouettes(labelled, points.n_distinct) if counts else {}
-    report_figures("Silhouette", **{f"k{counts[place]}": round(score, 4) for place, score in sorted(scores.items())})
-    place = max(sorted(scores), key=lambda place: round(scores[place], 9), default=None)
+
+def _best_by_silhouette(points: Points, labelled: DataFrame, counts: Sequence[int], key: str) -> DataFrame:
+    """``(key, cluster, labels, k, silhouette)`` for the best of the ascending ``counts``, the first on ties."""
+    scores = silhouette.mean_silhouettes(labelled, points.n_distinct)
+    scores = {place: round(score, 9) for place, score in sorted(scores.items())}
+    report_figures("Silhouette", **{f"k{counts[place]}": score for place, score in scores.items()})
+    best = max(scores, key=scores.get, default=0)
     chosen = points.per_member(labelled, "labels").select(
         F.col("id").alias(key),
-        F.get("labels", place or 0).alias("cluster"),
+        F.get("labels", best).alias("cluster"),
         "labels",
-        F.lit(counts[place] if scores else None).cast("int").alias("k"),
-        F.round(F.lit(scores.get(place)).cast("double"), 9).alias("silhouette"),
+        F.lit(counts[best] if counts else None).cast("int").alias("k"),
+        F.lit(scores.get(best)).cast("double").alias("silhouette"),
     )
-    return materialize(chosen.where(F.lit(bool(scores))))
+    return materialize(chosen)
 
 
 def _density_clusters(shop: Shop, eps: float, min_points: int) -> DataFrame:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.operators import cleaning, features
+from starsift.operators.ranking import with_position
 from starsift.plans.shop import Shop
-from starsift.reporting import logger, report_figures, report_table
-from starsift.sources import dumps, files
+from starsift.reporting import logger, report_figures, report_table, summary_table
+from starsift.sources import dumps, files, schemas
 from starsift.sources.tables import write_parquet
 from starsift.workspace import materialize, materialize_measured, output_dir
 
@@ -37,6 +40,28 @@ def ingest_product_dump(
     return _ingest_products(spark, product_dump, dumps.parse_reviews(review_lines), out_dir)
 
 
+def import_dumps(spark: SparkSession, review_dump: str, product_dump: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the two dumps into a data folder for the other jobs, and count the rows of its tables.
+
+    Every well-formed line becomes a row of ``reviews`` or ``products`` under its line number. A
+    folder without ``stop_words`` gets Spark's English list.
+    """
+    out_dir, stored = output_dir(spark, out_dir), {}
+    for name, dump, parse in (
+        ("reviews", review_dump, dumps.parse_reviews),
+        ("products", product_dump, dumps.parse_products),
+    ):
+        lines, _ = _sift_lines(spark, dump, f"{out_dir}/{name}_rejected")
+        numbered = with_position(lines, ["line_no"]).selectExpr("position AS line_no", "raw_line", "malformed")
+        rows = parse(numbered).to(StructType.fromDDL(schemas.BY_TABLE[name]))
+        stored[name] = write_parquet(rows, out_dir, f"{name}.parquet")
+    if not files.exists(spark, f"{out_dir}/stop_words.parquet"):
+        english = [[word] for word in sorted(set(StopWordsRemover.loadDefaultStopWords("english")))]
+        write_parquet(summary_table(spark, english, schemas.BY_TABLE["stop_words"]), out_dir, "stop_words.parquet")
+    sizes = (rows.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows") for name, rows in stored.items())
+    return reduce(DataFrame.union, sizes)
+
+
 def rebuild_all_tables(
     spark: SparkSession, review_dump: str, product_dump: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -50,7 +75,7 @@ def rebuild_all_tables(
     mark = f"_BUILT_FROM_{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"
 
     def table(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if files.exists(spark, f"{out_dir}/{name}/{mark}"):
+        if all(files.exists(spark, f"{out_dir}/{name}/{file}") for file in (mark, "_SUCCESS")):
             logger.info("Keeping the finished table %s.", name)
             return spark.read.parquet(f"{out_dir}/{name}")
         stored = build()
@@ -59,14 +84,13 @@ def rebuild_all_tables(
 
     reviews = table("reviews_clean", lambda: ingest_review_dump(spark, review_dump, out_dir))
     products = table("products_clean", lambda: _ingest_products(spark, product_dump, reviews, out_dir))
+    per_product = features.product_features(features.product_totals(reviews), products)
     summaries = [
-        _summary("reviews_clean", reviews, "count(rating)", "avg(rating)"), _summary("products_clean", products)
+        _summary("reviews_clean", reviews, "count(rating)", "avg(rating)"),
+        _summary("products_clean", products),
     ]
-    for name, rows in (
-        ("product_features", features.product_features(features.product_totals(reviews), products)),
-        ("user_features", features.user_features(reviews)),
-    ):
-        stored = table(name, lambda: write_parquet(rows, out_dir, name))
+    for name, rows in {"product_features": per_product, "user_features": features.user_features(reviews)}.items():
+        stored = table(name, partial(write_parquet, rows, out_dir, name))
         summaries.append(_summary(name, stored, "nvl(sum(n_reviews), 0)", "avg(avg_rating)"))
     return reduce(DataFrame.union, summaries)
 

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 
 class FileInfo(NamedTuple):
+    """Enough about a file to notice when it changes."""
+
     path: str
     size: int
     modified: int

@@ -6,7 +6,7 @@ import logging
 
 import pytest
 
-from starsift.plans import ingest, shop_sql, tables, updates, updates_sql
+from starsift.plans import ingest, shop_sql, tables, text, updates, updates_sql
 from starsift.plans.shop import Shop
 from starsift.sources import versioned
 from tests.support import assert_same_rows, frame, run_sql, tuples
@@ -35,7 +35,8 @@ def dumps(tmp_path):
     reviews = [{"parent_asin": "A", "user_id": "u", "rating": rating} for rating in (5, "4.0", "five")]
     write_dump(tmp_path / "reviews.jsonl.gz", *reviews, {"rating": 1}, '{"parent_asin": "cut', " a\rb ", "")
     write_dump(tmp_path / "catalogue" / "1.jsonl.gz", '{"parent_asin": "A"', {"parent_asin": "A", "title": "first"})
-    write_dump(tmp_path / "catalogue" / "2.jsonl.gz", *({"parent_asin": name, "title": "later" * 99} for name in "AAB"))
+    later = ({"parent_asin": name, "title": "later" * 99, "price": "$10,000,000"} for name in "AAB")
+    write_dump(tmp_path / "catalogue" / "2.jsonl.gz", *later)
     return {"review_dump": str(tmp_path / "reviews.jsonl.gz"), "product_dump": str(tmp_path / "catalogue")}
 
 
@@ -48,6 +49,14 @@ def test_ingest_keeps_the_first_valid_line_across_files_and_sets_broken_lines_as
     assert "read=5, malformed=1, reviewed=3, kept=1" in caplog.text
 
 
+def test_imported_dumps_are_a_data_folder_for_the_other_jobs(spark, dumps, tmp_path):
+    data_dir = str(tmp_path / "tables")
+    assert tuples(ingest.import_dumps(spark, **dumps, out_dir=data_dir)) == [("products", 4), ("reviews", 4)]
+    assert tuples(Shop(spark, data_dir).products.select("line_no", "title", "price")) == [(2, "first", None)]
+    assert tuples(Shop(spark, data_dir).listings.select("parent_asin", "price")) == [("A", None), ("B", 1e7)]
+    assert tuples(text.product_tfidf(spark, data_dir)) == [("A", "first", 1, 1.0)]
+
+
 def test_a_stopped_rebuild_resumes_and_a_new_dump_starts_afresh(spark, dumps, tmp_path, monkeypatch):
     out = tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(Stop):
