@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import fingerprint
 from starsift.operators.clustering.components import connected_components, merge_roots
 from starsift.operators.clustering.points import NOISE, Points
 from starsift.operators.joins import broadcast_if_small, skew_join
 from starsift.operators.linalg.blocks import TileKernel, map_tiles, rows_per_cell
 from starsift.operators.linalg.matrices import Block, as_rows
-from starsift.operators.neighbours.copies import fingerprint
 from starsift.operators.neighbours.selection import ROUNDING
 from starsift.operators.ranking import first_per_group, with_position
 from starsift.workspace import concurrently, materialize

@@ -61,7 +61,7 @@ def _summarize_cells(placed: DataFrame) -> pa.Table:
 def _cell_key(points: Points) -> Column:
     """A point's cell in the finest grid with about ``MAX_CELLS`` occupied cells or fewer."""
     if points.n_distinct <= MAX_CELLS:
-        return F.col("point.high")
+        return F.col("point")
 
     def cell(width: Column) -> Column:
         return F.xxhash64(F.transform("vector", lambda x: F.floor(x / width)))

@@ -20,9 +20,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import set_fingerprint
 from starsift.functions.ordering import best_first, comparable
 from starsift.operators.joins import broadcast_if_small, skew_join
 from starsift.operators.neighbours.copies import Copies
@@ -102,7 +103,7 @@ class PostingIndex:
         """Index ``(id, feature, value)`` rows for ``k`` neighbours of every id, or of ``only`` some."""
         entries = entries.selectExpr("id", "feature", "double(value) AS value").where("value * value > 0")
         vectors = entries.groupBy("id").agg(
-            F.expr(f"{_fingerprint()} AS copy_key"),
+            set_fingerprint(F.struct("feature", "value")).alias("copy_key"),
             F.expr("sum(value * value) AS energy"),
             F.expr("count(*) AS size"),
             F.expr("min(value) < 0 AS signed"),
@@ -133,8 +134,7 @@ class PostingIndex:
                 return postings.where("asks")
             return postings.join(self.per_slot(askers), "slot", "left_semi")
 
-        hits = self._first_pass(asking(self.postings))
-        first = top_per_group(hits, ["slot"], best_first("m_slot"), self._depth)
+        first = self._first_pass(asking(self.postings))
         if not self._needs_second_pass:
             return first.drop("rank")
 
@@ -145,8 +145,8 @@ class PostingIndex:
         # A pair with a common rare feature was scored in full by the first pass. Leaving that part
         # out here understates it, which is harmless unless the part can be negative.
         scored = self.score(pairs) if self.has_signed else self._complete(pairs.selectExpr("*", "0D AS dot"))
-        better = scored.where(_beats_bar(F.col("score"))).select(hits.columns)
-        return first.drop("rank").union(better.join(first, ["slot", "m_slot"], "left_anti"))
+        better = scored.where(_beats_bar(F.col("score"))).drop("bar", "bar_slot")
+        return first.drop("rank").unionByName(better.join(first, ["slot", "m_slot"], "left_anti"))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """The hits among distinct pairs that have the columns of ``PAIR``."""
@@ -178,8 +178,9 @@ class PostingIndex:
             "*",
             "value * value / energy AS own",
             f"nvl(sum(value * value) OVER ({before}), 0) / (value * value) AS rest",
-            f"{_fingerprint('OVER (PARTITION BY slot)')} AS pattern",
         )
+        pattern = set_fingerprint(F.struct("feature", "value"), Window.partitionBy("slot"))
+        crowded = crowded.withColumn("pattern", pattern)
         # Without a second pass the window columns go unused, and Spark does not compute them.
         return materialize(crowded) if self._needs_second_pass else crowded
 
@@ -196,23 +197,28 @@ class PostingIndex:
         return self._hits(_add_products(pairs, self._crowded, self.n_crowded) if self.n_crowded else pairs)
 
     def _first_pass(self, probes: DataFrame) -> DataFrame:
-        """Exact scores against all holders of the probe's rare features and the champions of its others."""
+        """The ranked best among all holders of the probe's rare features and the champions of its others."""
         columns = ["feature", "slot", "energy", "size", "value"]
         members = self.postings.where("crowd IS NULL").select(columns)
         if self.n_crowded:
             # Champions only nominate a pair here; all crowded products are added afterwards.
             members = members.union(self._champions.withColumn("value", F.lit(0.0)).select(columns))
         probes, members = probes.select(columns), as_members(members, "feature")
-        if self.longest > _MAX_WHOLE_PROBE:
-            products = self._join_on_feature(spread(probes, "slot", "feature"), members)
-        else:
-            # With all of a probe's pairs in one partition, summing and ranking them need no further
-            # shuffle. If the members are broadcast, Spark drops the second of these two as well.
-            products = spread(self._join_on_feature(spread(probes, "slot"), members), "slot")
-        return self._complete(products.groupBy(*PAIR).agg(F.expr("sum(value * m_value) AS dot")))
 
-    def _join_on_feature(self, probes: DataFrame, members: DataFrame) -> DataFrame:
-        return skew_join(probes, members, "feature", "slot", lookup_rows=self.n_postings)
+        def products(some_probes: DataFrame) -> DataFrame:
+            return skew_join(some_probes, members, "feature", "slot", lookup_rows=self.n_postings)
+
+        def best(of_products: DataFrame) -> DataFrame:
+            pairs = of_products.groupBy(*PAIR).agg(F.expr("sum(value * m_value) AS dot"))
+            return top_per_group(self._complete(pairs), ["slot"], best_first("m_slot"), self._depth)
+
+        # With all of a probe's pairs in one partition, summing and ranking them need no further
+        # shuffle. If the members are broadcast, Spark drops the second of these two as well.
+        is_short = F.col("size") <= _MAX_WHOLE_PROBE
+        of_short = best(spread(products(spread(probes.where(is_short), "slot")), "slot"))
+        if self.longest <= _MAX_WHOLE_PROBE:
+            return of_short
+        return of_short.union(best(products(spread(probes.where(~is_short), "slot", "feature"))))
 
     @cached_property
     def _champions(self) -> DataFrame:
@@ -260,11 +266,6 @@ class PostingIndex:
         return meet(visits, holders, "block").select(*PAIR, "bar", "bar_slot").distinct()
 
 
-def _fingerprint(window: str = "") -> str:
-    """SQL for a 128-bit hash of a set of entries, as an aggregate or over a window."""
-    return f"(bit_xor(xxhash64(feature, value)) {window} AS high, bit_xor(xxhash64(value, feature)) {window} AS low)"
-
-
 def _beats_bar(score: Column) -> Column:
     """Whether a member with this score would displace the probe's last hit, if it has a full list."""
     margin = comparable(score) - F.col("bar")

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import fingerprint
 from starsift.operators.linalg.blocks import map_tiles
-from starsift.operators.neighbours.copies import Copies, fingerprint
+from starsift.operators.neighbours.copies import Copies
 from starsift.operators.neighbours.selection import TileSearch
 from starsift.workspace import materialize_measured
 

@@ -16,11 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import bucket_of
 from starsift.functions.text import joined_text, tokens
 from starsift.operators.linalg.blocks import map_batches
 from starsift.operators.linalg.matrices import SPARSE_VECTOR, SparseRows
 from starsift.operators.ranking import top_overall
-from starsift.workspace import materialize_counted, spread
+from starsift.workspace import materialize_counted, spread, task_slots
+
+_DOCUMENTS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,7 @@ class TfidfModel:
 
     def vectors(self, products: DataFrame | None = None, keep_empty: bool = False) -> DataFrame:
         """The unit-length ``(id, vector)`` of the fitted or of other products, by default only if they hold a term."""
-        documents = self.documents if products is None else _tokenised(products, self.scheme.fields, self.stop_words)
+        documents = self.documents if products is None else _tokenised(products, self.scheme.fields, self.stop_words)[0]
         weigh = self._weigher
 
         def pack(batch: pa.RecordBatch) -> dict:
@@ -107,7 +110,7 @@ class TfidfModel:
 
 def fit_tfidf(products: DataFrame, stop_words: Sequence[str], scheme: TfidfScheme) -> TfidfModel:
     """Keep the most frequent terms, ties by term, each with its smoothed inverse document frequency."""
-    documents, n_documents = materialize_counted(_tokenised(products, scheme.fields, stop_words))
+    documents, n_documents = _tokenised(products, scheme.fields, stop_words)
 
     def count(batch: pa.RecordBatch) -> dict:
         product, occurrences = _term_occurrences(batch["tokens"], scheme.with_pairs)
@@ -126,11 +129,6 @@ def fit_tfidf(products: DataFrame, stop_words: Sequence[str], scheme: TfidfSchem
     return TfidfModel(scheme, stop_words, vocabulary, documents)
 
 
-def bucket_of(key: Column | str, n_buckets: int) -> Column:
-    """The hash bucket of a key, the same in every run."""
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
-
-
 def hashed_terms(products: DataFrame, scheme: HashScheme) -> DataFrame:
     """``(id, token, n, bucket, sign, weight)``, where ``weight`` is the unit vector's value at the bucket."""
     occurrences = _texts(products, scheme.fields).select("id", F.explode(tokens("text")).alias("token"))
@@ -144,7 +142,8 @@ def hashed_terms(products: DataFrame, scheme: HashScheme) -> DataFrame:
 
 def hashed_vectors(products: DataFrame, scheme: HashScheme) -> DataFrame:
     """The vectors of :func:`hashed_terms` as ``(id, vector)``, for the products that have a token."""
-    hashed = _tokenised(products, scheme.fields).select(
+    documents, _ = _tokenised(products, scheme.fields)
+    hashed = documents.select(
         "id", F.transform("tokens", scheme.bucket).alias("buckets"), F.transform("tokens", scheme.sign).alias("signs")
     )
 
@@ -161,8 +160,13 @@ def _texts(products: DataFrame, fields: Sequence[str]) -> DataFrame:
     return spread(products.select(F.col("parent_asin").alias("id"), joined_text(fields).alias("text")), "id")
 
 
-def _tokenised(products: DataFrame, fields: Sequence[str], stop_words: Sequence[str] = ()) -> DataFrame:
-    return _texts(products, fields).select("id", tokens("text", stop_words).alias("tokens"))
+def _tokenised(products: DataFrame, fields: Sequence[str], stop_words: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """The stored ``(id, tokens)`` and their number, in no more partitions than repay starting a Python task."""
+    documents, n_documents = materialize_counted(
+        _texts(products, fields).select("id", tokens("text", stop_words).alias("tokens"))
+    )
+    n_partitions = max(task_slots(products.sparkSession), n_documents // _DOCUMENTS_PER_TASK)
+    return documents.coalesce(n_partitions), n_documents
 
 
 def _term_occurrences(token_lists: pa.ListArray, with_pairs: bool) -> tuple[np.ndarray, pa.Array]:

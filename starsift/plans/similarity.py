@@ -13,6 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import bucket_of
 from starsift.functions.ordering import DEFAULT_SEED
 from starsift.operators.features import PRODUCT_BUCKETS, USER_MEASURES, interactions
 from starsift.operators.linalg.scaling import standardize
@@ -25,7 +26,7 @@ from starsift.operators.neighbours.minhash import Banding, minhash_neighbours, m
 from starsift.operators.neighbours.selection import Metric
 from starsift.operators.neighbours.text import text_matches, text_neighbours
 from starsift.operators.ranking import seeded_sample
-from starsift.operators.text_features import COMPACT_TEXT, FULL_TEXT, SIGNED_HASH, WIDE_HASH, bucket_of, hashed_vectors
+from starsift.operators.text_features import COMPACT_TEXT, FULL_TEXT, SIGNED_HASH, WIDE_HASH, hashed_vectors
 from starsift.plans.shop import Shop
 from starsift.plans.text import TEXT_EMBEDDING_WIDTH
 from starsift.workspace import concurrently, materialize

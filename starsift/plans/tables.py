@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import bucket_of
 from starsift.functions.ordering import newest_first
 from starsift.operators import cleaning, features
 from starsift.operators.joins import skew_join
 from starsift.operators.ranking import lowest_rows
-from starsift.operators.text_features import bucket_of
 from starsift.plans.shop import Shop
 from starsift.reporting import logger, report_figures
 from starsift.sources.documents import write_collection

@@ -20,6 +20,7 @@ def small_limits(monkeypatch):
     monkeypatch.setattr(matrices, "_BLOCK_COLUMNS", 64)
     monkeypatch.setattr(dense, "CELL_ROWS", 20)
     monkeypatch.setattr(cooccurrence, "MAX_RARE_HOLDERS", 12)
+    monkeypatch.setattr(cooccurrence, "_MAX_WHOLE_PROBE", 60)
     monkeypatch.setattr(minhash, "MAX_BUCKET_SIZE", 15)
 
 
