@@ -1,122 +1,169 @@
-"""Ward's hierarchy for any number of low-dimensional points.
+"""Ward's exact hierarchy of low-dimensional points, merged in distributed rounds.
 
-The cost of a merge depends only on the sizes and means of the two clusters. So Spark does the
-countless early merges in one aggregation, over the finest grid that leaves a bounded number of
-occupied cells, and the hierarchy is finished on the cells' sizes and means. With no more distinct
-points than that bound, every point is a cell and the hierarchy is exact.
+Two clusters that are each other's cheapest partner can merge at any time without changing the
+hierarchy (Murtagh, 1983). Each round cuts space into boxes. A task gets one box, and the clusters
+around it as ghosts, and merges the reciprocal pairs of the box that are provably cheaper than anything
+beyond the ghosts. The boxes shift from round to round and get fewer, until one cluster is left. They
+only divide the work: any boxes give an exact hierarchy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.ordering import shuffled
+from starsift.operators.clustering.components import connected_components, merge_roots
 from starsift.operators.clustering.points import Points
-from starsift.operators.linalg.matrices import DenseRows, as_lists, as_rows, squared_distances
-from starsift.workspace import materialize
-
-MAX_CELLS = 6000
-_TIGHTENING_STEPS = 5
-
-# Candidate cell widths, from 4,096 standard deviations down to a millionth of one.
-_CELL_WIDTHS = [2.0 ** (exponent / 2) for exponent in range(24, -41, -1)]
-
-
-def ward_cuts(points: Points, cluster_counts: Sequence[int], tighten: bool = True) -> tuple[list[int], DataFrame]:
-    """The counts that the points allow, ascending, and the points with their ``labels`` in those cuts.
-
-    Greedy merging is touchy: another tie-break or grid changes a cut's sum of squares by several
-    percent. ``tighten`` evens that out by moving misplaced cells; without it the cuts are Ward's own.
-    """
-    if points.n_distinct < min(cluster_counts):
+from starsift.operators.linalg.blocks import map_batches
+from starsift.operators.linalg.matrices import as_lists, as_rows, slices
+from starsift.workspace import materialize, materialize_measured
+
+BOX_CLUSTERS = 1024
+# Bounds the description of the boxes, which every task receives, and the sample from which they are cut.
+MAX_BOXES = 16_384
+_SAMPLE_PER_BOX = 16
+# A box takes at most this many times its own share of clusters, ghosts included, unless rounds stall.
+_GHOST_FACTOR = 6
+# After a round that merges less than this share of the clusters, the boxes look further around them.
+_STALLED_SHARE = 0.1
+_PAIRS_AT_ONCE = 1 << 16
+
+# A cluster is named by one of its points, and its height is the cost of the merge that made it.
+_CLUSTER = "node bigint, vector array<double>, weight bigint, height double"
+
+
+def ward_cuts(points: Points, cluster_counts: Sequence[int]) -> tuple[list[int], DataFrame]:
+    """The counts that the points allow, ascending, and the points with their ``labels`` in those cuts."""
+    counts = sorted(k for k in set(cluster_counts) if k <= points.n_distinct)
+    if not counts:
         return [], points.distinct.withColumn("labels", F.array().cast("array<int>"))
-    placed = points.distinct.withColumn("cell", _cell_key(points))
-    summary = _summarize_cells(placed)
-
-    counts = sorted(k for k in set(cluster_counts) if k <= summary.num_rows)
-    means, sizes = as_rows(summary["mean"]), summary["size"].to_numpy()
-    merges = _merge_order(means.values, sizes)
-    labels = np.column_stack([_cut(merges, len(sizes), k) for k in counts]).astype(np.int32)
-    if tighten:
-        labels = _tighten(means, sizes, labels)
-    cuts = placed.sparkSession.createDataFrame(pa.table({"cell": summary["cell"], "labels": as_lists(labels)}))
-    return counts, materialize(placed.join(F.broadcast(cuts), "cell").drop("cell"))
-
-
-def _summarize_cells(placed: DataFrame) -> pa.Table:
-    """Each cell's ``size`` and ``mean``, in an order that does not depend on how rows are stored."""
-    coordinates = placed.selectExpr("cell", "weight", "posexplode(vector) AS (axis, x)")
-    per_axis = coordinates.groupBy("cell", "axis").agg(
-        F.expr("sum(weight) AS size"), F.expr("round(sum(weight * x) / sum(weight), 10) AS mean")
-    )
-    per_cell = per_axis.groupBy("cell", "size").agg(F.expr("sort_array(collect_list((axis, mean))).mean AS mean"))
-    summary = per_cell.toArrow()
-    return summary.take(np.lexsort(as_rows(summary["mean"]).values.T))
-
-
-def _cell_key(points: Points) -> Column:
-    """A point's cell in the finest grid with about ``MAX_CELLS`` occupied cells or fewer."""
-    if points.n_distinct <= MAX_CELLS:
-        return F.col("point")
-
-    def cell(width: Column) -> Column:
-        return F.xxhash64(F.transform("vector", lambda x: F.floor(x / width)))
-
-    trials = points.distinct.select("vector", F.explode(F.lit(_CELL_WIDTHS)).alias("width"))
-    occupied = trials.groupBy("width").agg(F.approx_count_distinct(cell(F.col("width")))).collect()
-    return cell(F.lit(min((width for width, n_cells in occupied if n_cells <= MAX_CELLS), default=_CELL_WIDTHS[0])))
-
-
-def _merge_order(means: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
-    """Ward's merges ``(kept, absorbed)`` by ascending cost, found with a nearest-neighbour chain."""
-    means, sizes = means.T.copy(), sizes.astype(float)
-    formed_at = np.zeros(len(sizes))
-    merges: list[tuple[float, int, int]] = []
-    chain: list[int] = []
-    while len(merges) < len(sizes) - 1:
-        chain = chain or [0]
-        tip = chain[-1]
-        costs = ((means - means[:, [tip]]) ** 2).sum(axis=0) * (sizes * sizes[tip] / (sizes + sizes[tip]))
-        costs[tip] = np.inf
-        nearest = int(costs.argmin())
-        if len(chain) == 1 or costs[nearest] < costs[chain[-2]]:
-            chain.append(nearest)
-            continue
-        kept, absorbed = pair = sorted([chain.pop(), chain.pop()])
-        formed_at[kept] = max(costs[nearest], *formed_at[pair])
-        merges.append((formed_at[kept], kept, absorbed))
-        means[:, kept] = np.average(means[:, pair], axis=1, weights=sizes[pair])
-        sizes[kept] += sizes[absorbed]
-        means[:, absorbed] = np.inf
-    return [(kept, absorbed) for _, kept, absorbed in sorted(merges, key=lambda merge: merge[0])]
-
-
-def _cut(merges: Sequence[tuple[int, int]], n_cells: int, k: int) -> np.ndarray:
-    """Each cell's cluster, from 0, once all but the last ``k - 1`` merges are made."""
-    root = np.arange(n_cells)
-    for kept, absorbed in reversed(merges[: n_cells - k]):
-        root[absorbed] = root[kept]
-    return np.unique(root, return_inverse=True)[1]
-
-
-def _tighten(means: DenseRows, sizes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Lower the cuts' total sum of squares by moving cells to the branch that fits them best.
-
-    A branch is one cluster of the finest cut with its ancestors, so the cuts stay nested.
+    leaves = materialize(points.distinct.orderBy("point").withColumn("node", F.monotonically_increasing_id()))
+    merges = _merges(leaves.selectExpr("node", "vector", "weight", "0D AS height"), points.n_distinct)
+
+    # The merges form a tree over the points. Without the costliest few it falls into the finest cut.
+    undone = merges.orderBy(F.desc("height"), F.desc("weight"), "node").take(max(counts) - 1)
+    made = merges.where(~F.col("node").isin([merge.node for merge in undone]))
+    branches = connected_components(made.selectExpr("node AS a", "absorber AS b"))
+    placed = leaves.join(branches, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    if not undone:
+        return counts, materialize(placed.withColumn("labels", F.array(F.lit(0))))
+
+    ends = [node for merge in undone for node in (merge.absorber, merge.node)]
+    branch_of = dict(branches.where(F.col("node").isin(ends)).collect())
+    names = list(dict.fromkeys(branch_of.get(node, node) for node in ends))
+    links = np.array([names.index(branch_of.get(node, node)) for node in ends]).reshape(-1, 2)
+    cuts = [np.unique(merge_roots(np.arange(len(names)), *links[k - 1 :].T), return_inverse=True)[1] for k in counts]
+    labels = pa.table({"component": names, "labels": as_lists(np.column_stack(cuts).astype(np.int32))})
+    return counts, materialize(placed.join(F.broadcast(leaves.sparkSession.createDataFrame(labels)), "component"))
+
+
+def _merges(clusters: DataFrame, n_clusters: int) -> DataFrame:
+    """One row per merge: the ``node`` that ends in it, its ``absorber``, and the union's ``weight`` and ``height``."""
+    rounds, reach = [clusters.withColumn("absorber", F.col("node")).limit(0)], 1
+    while n_clusters > 1:
+        boxes = _Boxes.cut(clusters, n_clusters, reach, seed=len(rounds))
+        routed = map_batches(clusters, boxes.route, f"{_CLUSTER}, box int, gap double")
+        rank = F.expr("row_number() OVER (PARTITION BY box ORDER BY gap, node)")
+        ranked = routed.repartitionById(len(boxes.low), "box").withColumn("rank", rank)
+        nearest = ranked.where(f"gap < 0 OR rank <= {boxes.capacity}")
+        merged = nearest.groupBy("box").applyInArrow(lambda rows: boxes.merge(rows), f"{_CLUSTER}, absorber bigint")
+        merged, outcome = materialize_measured(merged, n_merges=F.count("absorber"))
+        rounds.append(merged.where("absorber IS NOT NULL"))
+        reach = 2 * reach if outcome["n_merges"] < _STALLED_SHARE * n_clusters else max(reach // 2, 1)
+        clusters, n_clusters = merged.where("absorber IS NULL").drop("absorber"), n_clusters - outcome["n_merges"]
+    return reduce(DataFrame.union, rounds).drop("vector")
+
+
+@dataclass(frozen=True)
+class _Boxes:
+    """Boxes that fill space, each with the typical ``weight`` of its clusters and a squared ``margin``.
+
+    A cluster's *gap* to a box is its squared distance from it, scaled down if the cluster is lighter than is
+    typical there, as that makes merging with it cheaper. It is -1 for the cluster's own box.
     """
-    branches = np.unique(labels, axis=0)
-    for _ in range(_TIGHTENING_STEPS):
-        costs = np.zeros((len(sizes), len(branches)))
-        for cut, branch_clusters in zip(labels.T, branches.T):
-            membership = np.eye(cut.max() + 1)[cut] * sizes[:, None]
-            centres = membership.T @ means.values / membership.sum(axis=0)[:, None]
-            costs += squared_distances(means, centres)[:, branch_clusters]
-        chosen = costs.argmin(axis=1)
-        if len(np.unique(chosen)) < len(branches):
-            break
-        labels = branches[chosen]
-    return labels
+
+    low: np.ndarray
+    high: np.ndarray
+    weight: np.ndarray
+    margin: np.ndarray
+    capacity: int
+
+    @classmethod
+    def cut(cls, clusters: DataFrame, n_clusters: int, reach: int, seed: int) -> _Boxes:
+        n_boxes, random = min(math.ceil(n_clusters / BOX_CLUSTERS), MAX_BOXES), np.random.default_rng(seed)
+        sample = clusters.orderBy(shuffled(seed, "vector"), "node").limit(n_boxes * _SAMPLE_PER_BOX).toArrow()
+        means, weights = as_rows(sample["vector"]).values, sample["weight"].to_numpy()
+
+        def split(inside: np.ndarray, low: np.ndarray, high: np.ndarray, n_parts: int) -> Iterator[tuple]:
+            if n_parts == 1:
+                spacings = 2 * _cheapest_partners(means[inside], np.ones(len(inside)), len(inside))[1]
+                yield low, high, np.median(weights[inside]), reach**2 * np.median(spacings)
+                return
+            axis = np.argmax(means[inside].std(axis=0) * random.uniform(0.3, 1, len(low)))
+            inside, n_lower = inside[np.argsort(means[inside, axis], kind="stable")], n_parts // 2
+            lower, upper = np.split(inside, [len(inside) * n_lower // n_parts])
+            on_axis, wall = np.arange(len(low)) == axis, means[[lower[-1], upper[0]], axis].mean()
+            yield from split(lower, low, np.where(on_axis, wall, high), n_lower)
+            yield from split(upper, np.where(on_axis, wall, low), high, n_parts - n_lower)
+
+        everywhere = np.full(means.shape[1], np.inf)
+        boxes = zip(*split(np.arange(len(means)), -everywhere, everywhere, n_boxes))
+        return cls(*map(np.array, boxes), min(reach * _GHOST_FACTOR * n_clusters // n_boxes, n_clusters + 1))
+
+    def route(self, batch: pa.RecordBatch) -> dict:
+        """Each cluster once for its own box and once for every box within whose margin it lies."""
+        means, weights, found = as_rows(batch["vector"]).values[:, None], batch["weight"].to_numpy()[:, None], []
+        for rows in slices(len(means), _PAIRS_AT_ONCE // len(self.low)):
+            gaps = np.square(means[rows] - means[rows].clip(self.low, self.high)).sum(axis=2)
+            gaps *= np.minimum(weights[rows] / self.weight, 1)
+            gaps[((self.low <= means[rows]) & (means[rows] < self.high)).all(axis=2)] = -1
+            row, box = np.nonzero(gaps <= self.margin)
+            found.append((rows.start + row, box.astype(np.int32), gaps[row, box]))
+        row, box, gap = map(np.concatenate, zip(*found))
+        return dict(zip(batch.column_names, batch.take(row).columns)) | {"box": box, "gap": gap}
+
+    def merge(self, rows: pa.Table) -> pa.Table:
+        """The box's own clusters after all merges that are safe here; those that ended name their ``absorber``."""
+        rows, box = rows.sort_by("rank"), rows["box"][0].as_py()
+        nodes, gaps, means = rows["node"].to_numpy(), rows["gap"].to_numpy(), as_rows(rows["vector"]).values.copy()
+        weights, heights = rows["weight"].to_numpy().astype(float), rows["height"].to_numpy().copy()
+        margin = max(gaps[-1], 0) if len(gaps) >= self.capacity else self.margin[box]
+        margin = margin if len(self.low) > 1 else np.inf
+        n_own, absorbers = np.count_nonzero(gaps < 0), np.full(len(nodes), -1)
+
+        while True:
+            left = np.flatnonzero(absorbers < 0)
+            own = left[left < n_own]
+            partners, costs = _cheapest_partners(means[left], weights[left], len(own))
+            # No cluster beyond the ghosts can cost less than this.
+            is_sure = costs <= margin / (1 / weights[own] + 1 / self.weight[box])
+            first = np.flatnonzero(is_sure & (np.arange(len(own)) < partners) & (partners < len(own)))
+            first = first[is_sure[partners[first]] & (partners[partners[first]] == first)]
+            if not len(first):
+                break
+            kept, ended = own[first], own[partners[first]]
+            union = weights[kept] + weights[ended]
+            means[kept] += (means[ended] - means[kept]) * (weights[ended] / union)[:, None]
+            heights[kept] = heights[ended] = np.maximum.reduce([costs[first], heights[kept], heights[ended]])
+            weights[kept], weights[ended], absorbers[ended] = union, union, nodes[kept]
+
+        columns = {"node": nodes, "vector": as_lists(means), "weight": weights.astype(np.int64), "height": heights}
+        return pa.table(columns | {"absorber": pa.array(absorbers, mask=absorbers < 0)})[:n_own]
+
+
+def _cheapest_partners(means: np.ndarray, weights: np.ndarray, n_asking: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the first clusters, the other one whose merge adds least to the sum of squares, and that cost."""
+    partners, lowest, axes = np.zeros(n_asking, int), np.zeros(n_asking), np.ascontiguousarray(means.T)
+    for rows in slices(n_asking, _PAIRS_AT_ONCE // len(means)):
+        costs = sum(np.square(axis[rows, None] - axis) for axis in axes) / (1 / weights[rows, None] + 1 / weights)
+        np.fill_diagonal(costs[:, rows], np.inf)
+        partners[rows], lowest[rows] = costs.argmin(axis=1), costs.min(axis=1)
+    return partners, lowest

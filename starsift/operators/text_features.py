@@ -89,6 +89,11 @@ class TfidfModel:
 
         return map_batches(self.documents, unpack, "id string, term string, n bigint, weight double")
 
+    @property
+    def features_by_term(self) -> np.ndarray:
+        """The vector positions of the vocabulary's terms, in the terms' code point order."""
+        return pc.sort_indices(self._collected["term"]).to_numpy()
+
     @cached_property
     def _collected(self) -> pa.Table:
         return self.vocabulary.toArrow().sort_by("rank")

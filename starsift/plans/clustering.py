@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.ordering import DEFAULT_SEED
 from starsift.operators.clustering import centroids, profiles, silhouette
 from starsift.operators.clustering.dbscan import dbscan
-from starsift.operators.clustering.kmeans import assign_clusters, fit_kmeans
+from starsift.operators.clustering.kmeans import KMeansFit, assign_clusters, fit_kmeans
 from starsift.operators.clustering.points import Points
 from starsift.operators.clustering.ward import ward_cuts
 from starsift.operators.features import PRODUCT_MEASURES, USER_MEASURES
@@ -20,7 +20,7 @@ from starsift.operators.text_features import COMPACT_TEXT, fit_tfidf
 from starsift.plans.shop import EMBEDDING_WIDTH, Shop
 from starsift.reporting import report_figures, report_table, summary_table
 from starsift.sources.tables import write_parquet
-from starsift.workspace import materialize, materialize_counted, output_dir
+from starsift.workspace import materialize, output_dir
 
 PRODUCT_CLUSTER_COUNTS = (3, 4, 5, 6, 8, 10)
 TEXT_CLUSTER_COUNTS = (3, 4, 5, 6, 7, 8, 9, 10)
@@ -54,7 +54,9 @@ def product_kmeans(
     features = materialize(Shop(spark, data_dir).product_features.drop("line_no"))
     points = _scaled_points(features, "parent_asin", PRODUCT_MEASURES)
     fits = fit_kmeans(points, _possible_counts(cluster_counts, points), seed)
-    best = _best_by_silhouette(points, assign_clusters(points, fits), [fit.k for fit in fits], "parent_asin")
+    labelled = assign_clusters(points, fits)
+    scores = silhouette.projected_silhouettes(labelled, points.width)
+    best = _best_by_silhouette(points, labelled, [fit.k for fit in fits], scores, "parent_asin")
 
     clustered = features.join(best.select("parent_asin", "cluster"), "parent_asin")
     stored = write_parquet(clustered, output_dir(spark, out_dir), "products_kmeans")
@@ -72,13 +74,8 @@ def product_kmeans_sweep(
     points = _scaled_points(Shop(spark, data_dir).product_features, "parent_asin", PRODUCT_MEASURES)
     fits = fit_kmeans(points, cluster_counts, seed)
     labelled = assign_clusters(points, fits)
-    scores = silhouette.mean_silhouettes(labelled, points.n_distinct) if fits else {}
-    tried = [(place, fit.k, fit.inertia, scores.get(place)) for place, fit in enumerate(fits)]
-    memberships = labelled.selectExpr("weight", "posexplode(labels) AS (place, cluster)")
-    sizes = memberships.groupBy("place", "cluster").agg(F.expr("sum(weight) AS size"))
-    extremes = sizes.groupBy("place").agg(F.expr("min(size) AS smallest"), F.expr("max(size) AS largest"))
-    sweep = summary_table(spark, tried, "place int, k int, inertia double, silhouette double")
-    return sweep.join(extremes, "place").drop("place")
+    sweep = _kmeans_sweep(labelled, fits, silhouette.projected_silhouettes(labelled, points.width))
+    return sweep.select("k", "inertia", "silhouette", "smallest", "largest")
 
 
 def product_text_kmeans(
@@ -92,9 +89,11 @@ def product_text_kmeans(
     shop = Shop(spark, data_dir)
     products = materialize(shop.products)
     model = fit_tfidf(products, shop.stop_words, COMPACT_TEXT)
-    points = Points.collapse(model.vectors(keep_empty=True))
+    points = Points.collapse(materialize(model.vectors(keep_empty=True)))
     fits = fit_kmeans(points, _possible_counts(cluster_counts, points), seed, TEXT_SETTLED_SHARE)
-    best = _best_by_silhouette(points, assign_clusters(points, fits), [fit.k for fit in fits], "parent_asin")
+    labelled = assign_clusters(points, fits)
+    scores = silhouette.mean_silhouettes(labelled, points.n_distinct)
+    best = _best_by_silhouette(points, labelled, [fit.k for fit in fits], scores, "parent_asin")
     best = best.drop("labels").withColumnRenamed("cluster", "cluster_tfidf")
 
     clustered = products.join(best.select("parent_asin", "cluster_tfidf"), "parent_asin")
@@ -106,6 +105,21 @@ def product_text_kmeans(
     return best
 
 
+def product_text_kmeans_sweep(
+    spark: SparkSession, data_dir: str, cluster_counts: Sequence[int] = TEXT_CLUSTER_COUNTS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The evidence behind :func:`product_text_kmeans`: inertia, silhouette, extreme sizes and centres per count.
+
+    A centre has one value per word of the vocabulary, in code point order.
+    """
+    model = Shop(spark, data_dir).tfidf(COMPACT_TEXT)
+    points = Points.collapse(materialize(model.vectors(keep_empty=True)))
+    fits = fit_kmeans(points, cluster_counts, seed, TEXT_SETTLED_SHARE)
+    labelled = assign_clusters(points, fits)
+    fits = [KMeansFit(fit.centres[:, model.features_by_term], fit.inertia) for fit in fits]
+    return _kmeans_sweep(labelled, fits, silhouette.mean_silhouettes(labelled, points.n_distinct) if fits else {})
+
+
 def elbow_curve(spark: SparkSession, data_dir: str, max_clusters: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """The k-means inertia and centres of the scaled product features for each number of clusters."""
     points = _scaled_points(Shop(spark, data_dir).product_features, "parent_asin", PRODUCT_MEASURES)
@@ -119,13 +133,13 @@ def user_ward_clusters(
     data_dir: str,
     out_dir: str | None = None,
     cluster_counts: Sequence[int] = USER_CLUSTER_COUNTS,
-    tighten: bool = True,
 ) -> DataFrame:
     """Cluster users by behaviour with Ward's hierarchy, keep the best cut by silhouette, store ``users_ward``."""
     features = materialize(Shop(spark, data_dir).user_features)
     points = _scaled_points(features, "user_id", USER_MEASURES)
-    counts, labelled = ward_cuts(points, _possible_counts(cluster_counts, points), tighten)
-    best = _best_by_silhouette(points, labelled, counts, "user_id")
+    counts, labelled = ward_cuts(points, _possible_counts(cluster_counts, points))
+    scores = silhouette.projected_silhouettes(labelled, points.width)
+    best = _best_by_silhouette(points, labelled, counts, scores, "user_id")
 
     clustered = features.join(best.select("user_id", "cluster"), "user_id")
     stored = write_parquet(clustered, output_dir(spark, out_dir), "users_ward")
@@ -133,6 +147,29 @@ def user_ward_clusters(
     return best.withColumnRenamed("labels", "cuts")
 
 
+def user_ward_sweep(
+    spark: SparkSession, data_dir: str, cluster_counts: Sequence[int] = USER_CLUSTER_COUNTS
+) -> DataFrame:
+    """The evidence behind :func:`user_ward_clusters`: each cut's inertia and silhouette, and its clusters by size."""
+    points = _scaled_points(Shop(spark, data_dir).user_features, "user_id", USER_MEASURES)
+    counts, labelled = ward_cuts(points, cluster_counts)
+    scores = silhouette.projected_silhouettes(labelled, points.width)
+    cuts = profiles.cluster_moments(labelled, points.width).groupBy("clustering")
+    by_size = "sort_array(collect_list((size, centre)), false) AS clusters"
+    described = cuts.agg(F.expr("sum(size) AS n_users"), F.expr("sum(inertia) AS inertia"), F.expr(by_size))
+    return described.join(_verdicts(spark, counts, scores), "clustering").selectExpr(
+        "k",
+        "n_users",
+        "inertia",
+        "silhouette",
+        "array_min(clusters.size) AS smallest",
+        "array_max(clusters.size) AS largest",
+        "chosen",
+        "clusters.size AS sizes",
+        "clusters.centre AS centres",
+    )
+
+
 def product_dbscan(
     spark: SparkSession,
     data_dir: str,
@@ -203,12 +240,37 @@ def _possible_counts(cluster_counts: Sequence[int], points: Points) -> list[int]
     return [k for k in cluster_counts if k <= points.n_distinct] or [max(points.n_distinct, 1)]
 
 
-def _best_by_silhouette(points: Points, labelled: DataFrame, counts: Sequence[int], key: str) -> DataFrame:
-    """``(key, cluster, labels, k, silhouette)`` for the best of the ascending ``counts``, the first on ties."""
-    scores = silhouette.mean_silhouettes(labelled, points.n_distinct)
+def _rounded_and_best(scores: dict[int, float]) -> tuple[dict[int, float], int]:
+    """The silhouettes by clustering as they are reported, and the clustering with the highest, the first on ties."""
     scores = {place: round(score, 9) for place, score in sorted(scores.items())}
+    return scores, max(scores, key=scores.get, default=0)
+
+
+def _verdicts(spark: SparkSession, counts: Sequence[int], scores: dict[int, float]) -> DataFrame:
+    scores, best = _rounded_and_best(scores)
+    rows = [(place, k, scores.get(place), place == best) for place, k in enumerate(counts)]
+    return summary_table(spark, rows, "clustering int, k int, silhouette double, chosen boolean")
+
+
+def _kmeans_sweep(labelled: DataFrame, fits: Sequence[KMeansFit], scores: dict[int, float]) -> DataFrame:
+    spark = labelled.sparkSession
+    members = labelled.selectExpr("weight", "posexplode(labels) AS (clustering, label)")
+    sizes = members.groupBy("clustering", "label").agg(F.expr("sum(weight) AS size")).groupBy("clustering")
+    extremes = sizes.agg(*map(F.expr, ["sum(size) AS n_products", "min(size) AS smallest", "max(size) AS largest"]))
+    models = [(fit.k, fit.inertia, fit.centres.tolist()) for fit in fits]
+    return (
+        extremes.join(_verdicts(spark, [fit.k for fit in fits], scores), "clustering")
+        .join(summary_table(spark, models, "k int, inertia double, centres array<array<double>>"), "k")
+        .select("k", "n_products", "inertia", "silhouette", "smallest", "largest", "chosen", "centres")
+    )
+
+
+def _best_by_silhouette(
+    points: Points, labelled: DataFrame, counts: Sequence[int], scores: dict[int, float], key: str
+) -> DataFrame:
+    """``(key, cluster, labels, k, silhouette)`` for the best of the ascending ``counts``."""
+    scores, best = _rounded_and_best(scores)
     report_figures("Silhouette", **{f"k{counts[place]}": score for place, score in scores.items()})
-    best = max(scores, key=scores.get, default=0)
     chosen = points.per_member(labelled, "labels").select(
         F.col("id").alias(key),
         F.get("labels", best).alias("cluster"),
@@ -231,5 +293,5 @@ def _density_silhouettes(labelled: DataFrame, radii: Sequence[float]) -> dict[fl
     """The mean silhouette, without noise, for each of the ascending ``radii``."""
     by_point = labelled.where(F.col("eps").isin(*radii)).groupBy("point", "vector", "weight")
     points = by_point.agg(F.expr("sort_array(collect_list((eps, cluster))).cluster AS labels"))
-    scores = silhouette.mean_silhouettes(*materialize_counted(points))
+    scores = silhouette.projected_silhouettes(materialize(points), len(PRODUCT_MEASURES))
     return {radii[place]: score for place, score in scores.items()}

@@ -52,6 +52,21 @@ def silhouette(pairwise, labels):
     return np.where(sizes[labels] > 1, (other - own) / np.maximum(own, other), 0).mean()
 
 
+def large_silhouette(points, labels):
+    """The mean silhouette without holding all pairwise distances at once."""
+    sizes, own_cluster = np.bincount(labels), np.eye(labels.max() + 1, dtype=bool)[labels]
+    squares = (points**2).sum(axis=1)
+    totals = np.vstack(
+        [
+            np.sqrt(np.maximum(squares[rows, None] + squares - 2 * points[rows] @ points.T, 0)) @ own_cluster
+            for rows in np.array_split(np.arange(len(points)), 50)
+        ]
+    )
+    own = totals[own_cluster] / np.maximum(sizes[labels] - 1, 1)
+    other = np.where(own_cluster, np.inf, totals / sizes).min(axis=1)
+    return np.where(sizes[labels] > 1, (other - own) / np.maximum(own, other), 0).mean()
+
+
 def cluster_means(points, labels):
     return np.array([points[labels == label].mean(axis=0) for label in range(labels.max() + 1)])
 
@@ -100,6 +115,25 @@ def ward(points, counts):
     return cuts
 
 
+def ward_merge_costs(points):
+    """What each of Ward's merges adds to the sum of squares, ascending, from a chain of nearest neighbours."""
+    means, sizes = np.unique(points, axis=0, return_counts=True)
+    means, costs, chain = means.T.copy(), [], []
+    while len(costs) < len(sizes) - 1:
+        chain = chain or [0]
+        tip = chain[-1]
+        offers = ((means - means[:, [tip]]) ** 2).sum(axis=0) * (sizes * sizes[tip] / (sizes + sizes[tip]))
+        offers[tip] = np.inf
+        if len(chain) == 1 or offers.min() < offers[chain[-2]]:
+            chain.append(offers.argmin())
+            continue
+        kept, ended = pair = sorted([chain.pop(), chain.pop()])
+        costs.append(offers.min())
+        means[:, kept], means[:, ended] = np.average(means[:, pair], axis=1, weights=sizes[pair]), np.inf
+        sizes[kept] += sizes[ended]
+    return np.sort(costs)
+
+
 def dbscan(points, eps, min_points):
     """Labels and core flags, from growing one cluster after another in row order."""
     close = distances(points) <= eps

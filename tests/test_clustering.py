@@ -19,13 +19,22 @@ def blobs(n_points, n_axes=3):
     return points
 
 
+def user_like(n_points):
+    """Scaled review counts, mean ratings, shares and long-tailed votes; a third of the points are copies of one."""
+    random = np.random.default_rng(n_points)
+    counts = random.zipf(2.2, n_points)
+    ratings = 5 - random.beta(1, 3, n_points) * 4
+    points = np.column_stack([counts, ratings, random.binomial(counts, 0.8) / counts, random.pareto(2, n_points)])
+    points[::3] = [1, 5, 1, 0]
+    return (points - points.mean(axis=0)) / points.std(axis=0)
+
+
 def labels_per_row(points, labelled):
     return np.array([labels for _, labels in sorted(points.per_member(labelled, "labels").collect())]).T
 
 
 @pytest.mark.parametrize("sparse", [False, True])
-def test_kmeans_seeded_on_a_summary_converges_on_all_points(spark, monkeypatch, sparse):
-    monkeypatch.setattr(kmeans, "SUMMARY_POINTS", 150)
+def test_kmeans_converges_on_all_points(spark, sparse):
     data = blobs(900)
     points = Points.collapse(vector_frame(spark, data, sparse))
     fits = kmeans.fit_kmeans(points, [1, 3, 5, 8])
@@ -43,26 +52,46 @@ def test_kmeans_skips_impossible_counts_and_ignores_how_rows_are_stored(spark):
     assert [fit.centres.tolist() for fit in first] == [fit.centres.tolist() for fit in second]
 
 
-def test_plain_ward_cuts_equal_the_exact_hierarchy(spark):
+def test_kmeans_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        kmeans.fit_kmeans(Points.collapse(vector_frame(spark, user_like(900))), [8])
+
+
+@pytest.mark.parametrize("box_clusters", [1024, 60], ids=["one box", "many boxes"])
+def test_ward_cuts_equal_the_exact_hierarchy(spark, monkeypatch, box_clusters):
+    monkeypatch.setattr(ward, "BOX_CLUSTERS", box_clusters)
+    monkeypatch.setattr(ward, "_GHOST_FACTOR", 2)
     data = blobs(450)
     points = Points.collapse(vector_frame(spark, data))
-    counts, labelled = ward.ward_cuts(points, [3, 5, 8, 5000], tighten=False)
+    counts, labelled = ward.ward_cuts(points, [3, 5, 8, 40, 5000])
     exact = brute_force.ward(data, counts)
-    assert counts == [3, 5, 8]
+    assert counts == [3, 5, 8, 40]
     for k, labels in zip(counts, labels_per_row(points, labelled)):
         assert len(set(zip(labels, exact[k]))) == len(set(labels)) == k
 
 
-@pytest.mark.parametrize("tighten", [False, True])
-def test_ward_cuts_on_a_grid_are_nested_and_nearly_as_tight(spark, monkeypatch, tighten):
-    monkeypatch.setattr(ward, "MAX_CELLS", 120)
-    data = blobs(450)
+def test_ward_cuts_and_their_silhouettes_on_over_ten_thousand_distinct_points(spark):
+    data = user_like(15_600)
     points = Points.collapse(vector_frame(spark, data))
-    counts, labelled = ward.ward_cuts(points, [3, 5, 8], tighten)
-    cuts, exact = labels_per_row(points, labelled), brute_force.ward(data, counts)
-    assert [len(set(zip(*cuts[:depth]))) for depth in (1, 2, 3)] == counts
-    for k, labels in zip(counts, cuts):
-        assert brute_force.within_squares(data, labels) <= 1.1 * brute_force.within_squares(data, exact[k])
+    counts, labelled = ward.ward_cuts(points, [3, 5, 8])
+    costs, scores = brute_force.ward_merge_costs(data), silhouette.projected_silhouettes(labelled, 4)
+    assert points.n_distinct > 10_000
+    for place, (k, labels) in enumerate(zip(counts, labels_per_row(points, labelled))):
+        assert brute_force.within_squares(data, labels) == pytest.approx(costs[: 1 - k].sum())
+        assert scores[place] == pytest.approx(brute_force.large_silhouette(data, labels), abs=0.01)
+
+
+def test_the_silhouette_of_over_ten_thousand_distinct_texts_is_exact(spark):
+    random = np.random.default_rng(0)
+    topics = np.equal.outer(np.arange(10_500) % 3, np.arange(60) % 3)
+    texts = (random.random(topics.shape) < np.where(topics, 0.4, 0.05)) * random.random(topics.shape)
+    texts /= np.linalg.norm(texts, axis=1, keepdims=True).clip(1e-9)
+    points = Points.collapse(vector_frame(spark, texts, sparse=True))
+    labelled = kmeans.assign_clusters(points, kmeans.fit_kmeans(points, [3]))
+    expected = brute_force.large_silhouette(texts, labels_per_row(points, labelled)[0])
+    assert points.n_distinct > 10_000
+    assert silhouette.mean_silhouettes(labelled, points.n_distinct) == {0: pytest.approx(expected, abs=1e-6)}
 
 
 @pytest.mark.parametrize(("n_axes", "cell_points"), [(2, 10_000), (2, 30), (4, 60)])
@@ -94,17 +123,27 @@ def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
     assert members == [list(range(81)), list(range(100, 160)), [200, 201]]
 
 
-@pytest.mark.parametrize(("max_probes", "error"), [(None, 1e-9), (400, 0.02)], ids=["exact", "estimated"])
-def test_mean_silhouettes_leave_out_noise_and_single_clusters(spark, monkeypatch, max_probes, error):
+def test_mean_silhouettes_leave_out_noise_and_single_clusters(spark, monkeypatch):
     monkeypatch.setattr(blocks, "TILE_MEMBERS", 200)
     data = blobs(900)
     points = Points.collapse(vector_frame(spark, data))
     labelled = points.distinct.withColumn("labels", F.expr("array(0, if(vector[0] > 20, -1, int(vector[1] > 0)))"))
     kept = data[data[:, 0] <= 20]
     expected = brute_force.silhouette(brute_force.distances(kept), kept[:, 1] > 0)
-    assert silhouette.mean_silhouettes(
-        labelled, points.n_distinct, max_probes
-    ) == {1: pytest.approx(expected, abs=error)}
+    assert silhouette.mean_silhouettes(labelled, points.n_distinct) == {1: pytest.approx(expected, abs=1e-9)}
+    assert silhouette.projected_silhouettes(labelled, 3) == {1: pytest.approx(expected, abs=0.005)}
+
+
+@pytest.mark.parametrize("n_points", [5, 40, 2000])
+def test_projected_silhouettes_hold_for_few_points_and_far_outliers(spark, n_points):
+    random = np.random.default_rng(n_points)
+    data = random.pareto(1.2, (n_points, 8))
+    labels = np.array([np.arange(n_points) % 2, data[:, 0] > np.median(data[:, 0]), data.argmax(axis=1)], int)
+    rows = [(n, vector, 1, own) for n, (vector, own) in enumerate(zip(data.tolist(), labels.T.tolist()))]
+    points = frame(spark, rows, "point int, vector array<double>, weight bigint, labels array<int>")
+    pairwise = brute_force.distances(data)
+    expected = {place: brute_force.silhouette(pairwise, own) for place, own in enumerate(labels)}
+    assert silhouette.projected_silhouettes(points, 8) == pytest.approx(expected, abs=0.01)
 
 
 def test_silhouette_of_equal_vectors_and_of_a_single_label(spark):
