@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.workspace import shuffle_width
+from starsift.workspace import materialize, materialize_counted, shuffle_width
 
 # A hot key is cut into pieces of about this many rows.
 ROWS_PER_SALT = 5_000
@@ -27,34 +28,40 @@ def broadcast_if_small(rows: DataFrame, n_rows: float) -> DataFrame:
 def skew_join(
     facts: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     spread_by: str,
     how: str = "inner",
     *,
     key_rows: float = math.inf,
     lookup_rows: float = math.inf,
+    costly: bool = False,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``lookup`` that has few rows per ``key``; ``how`` is inner or any left join.
 
     The facts of each hot key are split by a hash of their ``spread_by`` column, and only that
     key's lookup rows are repeated for the pieces. Finding the hot keys costs a pass over the
     facts, which a caller saves by giving a bound on the rows of the lookup or of any one key.
+    Facts that are ``costly`` to compute are stored before that pass.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if lookup_rows <= MAX_BROADCAST_ROWS or key_rows <= HARMLESS_KEY_ROWS:
-        return facts.join(broadcast_if_small(lookup, lookup_rows), key, how)
+        return facts.join(broadcast_if_small(lookup, lookup_rows), keys, how)
 
-    most_salts = 4 * shuffle_width(facts.sparkSession)
-    hot_keys = F.broadcast(
-        facts.groupBy(key)
+    facts, most_salts = materialize(facts) if costly else facts, 4 * shuffle_width(facts.sparkSession)
+    hot_keys, n_hot_keys = materialize_counted(
+        facts.groupBy(keys)
         .agg(F.expr("count(*) AS _rows"))
         .where(f"_rows > {ROWS_PER_SALT}")
-        .orderBy(F.desc("_rows"), key)
+        .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"int(least(ceil(_rows / {ROWS_PER_SALT}), {most_salts})) AS _salts")
+        .selectExpr(*keys, f"int(least(ceil(_rows / {ROWS_PER_SALT}), {most_salts})) AS _salts")
     )
+    if not n_hot_keys:
+        return facts.join(lookup, keys, how)
     # Facts without a key match nothing, so they can go anywhere.
-    salt = f"pmod(hash({spread_by}), nvl2({key}, nvl(_salts, 1), {most_salts})) AS _salt"
+    keyless = " OR ".join(f"{name} IS NULL" for name in keys)
+    salt = f"pmod(hash({spread_by}), if({keyless}, {most_salts}, nvl(_salts, 1))) AS _salt"
     every_salt = "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt"
-    split = facts.join(hot_keys, key, "left").selectExpr("* EXCEPT (_salts)", salt)
-    repeated = lookup.join(hot_keys, key, "left").selectExpr("* EXCEPT (_salts)", every_salt)
-    return split.join(repeated, [key, "_salt"], how).drop("_salt")
+    split = facts.join(F.broadcast(hot_keys), keys, "left").selectExpr("* EXCEPT (_salts)", salt)
+    repeated = lookup.join(F.broadcast(hot_keys), keys, "left").selectExpr("* EXCEPT (_salts)", every_salt)
+    return split.join(repeated, [*keys, "_salt"], how).drop("_salt")

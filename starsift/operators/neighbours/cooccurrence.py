@@ -16,7 +16,7 @@ Vectors stay in long form throughout, so one with millions of entries is no spec
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from starsift.functions.hashing import set_fingerprint
 from starsift.functions.ordering import best_first, comparable
 from starsift.operators.joins import broadcast_if_small, skew_join
-from starsift.operators.neighbours.copies import Copies
+from starsift.operators.neighbours.copies import Copies, Wanted
+from starsift.operators.neighbours.selection import TIE_WIDTH
 from starsift.operators.ranking import top_per_group
 from starsift.workspace import concurrently, materialize, materialize_counted, materialize_measured, spread
 
@@ -38,33 +39,40 @@ _MAX_WHOLE_PROBE = 10_000
 # What identifies a pair of vectors and is needed to score it.
 PAIR = ("slot", "m_slot", "energy", "m_energy", "size", "m_size")
 
+# Keeps those of some pairs that may be neighbours.
+Screen = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Measure:
-    """A similarity, as two SQL expressions over a probe and a member (whose columns start with ``m_``).
+    """A similarity, as SQL expressions over a probe and a member (whose columns start with ``m_``).
 
     ``score`` uses ``dot`` and each side's sum of squares, ``energy``. ``bound`` limits the score of
     two vectors whose least crowded common feature is known. It uses ``own``, that feature's share
     of the energy, and ``rest``, the energy on more crowded features as a multiple of that
-    feature's. It must not fall when ``m_own`` or ``m_rest`` grows.
+    feature's. It must not fall when ``m_own`` or ``m_rest`` grows. ``single`` is the score of two
+    vectors with just one common feature, as a template for the two values of ``own``.
     """
 
     score: str
     bound: str
+    single: str
 
 
 COSINE = Measure(
     score="dot / sqrt(energy * m_energy)",
     bound="sqrt(own * m_own) * (1 + sqrt(rest * m_rest))",
+    single="sqrt({} * {})",
 )
 # For vectors of ones, where the dot product is the size of the intersection and the energy that of the set.
 JACCARD = Measure(
     score="dot / (energy + m_energy - dot)",
     bound="(1 + least(rest, m_rest)) / (1 / own + 1 / m_own - 1 - least(rest, m_rest))",
+    single="1 / (1 / {} + 1 / {} - 1)",
 )
 
 
-def cooccurrence_neighbours(entries: DataFrame, k: int, measure: Measure, only: Sequence | None = None) -> DataFrame:
+def cooccurrence_neighbours(entries: DataFrame, k: int, measure: Measure, only: Wanted = None) -> DataFrame:
     """The ``k`` best other ids with a score above 0, and the ``dot`` product behind each score.
 
     ``entries`` has one row ``(id, feature, value)`` per id and feature. It is read several times,
@@ -97,9 +105,10 @@ class PostingIndex:
     longest: int
     n_crowds: int
     has_signed: bool
+    least_own: float
 
     @classmethod
-    def build(cls, entries: DataFrame, k: int, measure: Measure, only: Sequence | None = None) -> PostingIndex:
+    def build(cls, entries: DataFrame, k: int, measure: Measure, only: Wanted = None) -> PostingIndex:
         """Index ``(id, feature, value)`` rows for ``k`` neighbours of every id, or of ``only`` some."""
         entries = entries.selectExpr("id", "feature", "double(value) AS value").where("value * value > 0")
         vectors = entries.groupBy("id").agg(
@@ -123,31 +132,56 @@ class PostingIndex:
             n_crowded=F.expr("count(crowd)"),
             longest=F.expr("nvl(max(size), 0)"),
             has_signed=F.expr("count_if(signed AND crowd IS NOT NULL) > 0"),
+            least_own=F.expr("nvl(min(nvl2(crowd, value * value / energy, NULL)), 1D)"),
         )
         return cls(copies, slots, postings, measure, n_crowds=n_crowds, **facts)
 
-    def search(self, askers: DataFrame | None = None) -> DataFrame:
-        """Hits ``(slot, m_slot, score, dot)`` that include the best of each asking vector, or of some slots."""
+    def search(self) -> DataFrame:
+        """Hits ``(slot, m_slot, score, dot)`` that include the best of each asking vector."""
+        first = self.first_pass(self._champions if self.n_crowded else None)
+        return self.second_pass(first, self._contenders()) if self.needs_second_pass else first.drop("rank")
 
-        def asking(postings: DataFrame) -> DataFrame:
-            if askers is None:
-                return postings.where("asks")
-            return postings.join(self.per_slot(askers), "slot", "left_semi")
+    def first_pass(self, champions: DataFrame | None, screen: Screen = lambda pairs: pairs) -> DataFrame:
+        """The ranked best among all holders of the probe's rare features and the ``champions`` of its others."""
+        columns = ["feature", "slot", "energy", "size", "value"]
+        members = self.postings.where("crowd IS NULL").select(columns)
+        if champions is not None:
+            # Champions only nominate a pair here; all crowded products are added afterwards.
+            members = members.union(champions.withColumn("value", F.lit(0.0)).select(columns))
+        probes, members = self.postings.where("asks").select(columns), as_members(members, "feature")
 
-        first = self._first_pass(asking(self.postings))
-        if not self._needs_second_pass:
-            return first.drop("rank")
+        def products(some_probes: DataFrame) -> DataFrame:
+            return skew_join(some_probes, members, "feature", "slot", lookup_rows=self.n_postings)
+
+        def best(of_products: DataFrame) -> DataFrame:
+            pairs = screen(of_products.groupBy(*PAIR).agg(F.expr("sum(value * m_value) AS dot")))
+            return self.ranked(self._complete(pairs))
+
+        # With all of a probe's pairs in one partition, summing and ranking them need no further
+        # shuffle. If the members are broadcast, Spark drops the second of these two as well.
+        is_short = F.col("size") <= _MAX_WHOLE_PROBE
+        of_short = best(spread(products(spread(probes.where(is_short), "slot")), "slot"))
+        if self.longest <= _MAX_WHOLE_PROBE:
+            return of_short
+        return of_short.union(best(products(spread(probes.where(~is_short), "slot", "feature"))))
 
+    def second_pass(self, first: DataFrame, contenders: DataFrame, screen: Screen = lambda pairs: pairs) -> DataFrame:
+        """The ranked hits ``first``, and those through the crowded postings ``contenders`` that beat them."""
         first = materialize(first)
-        last = first.where(f"rank = {self._depth}")
+        last = first.where(f"rank = {self.depth}")
         bars = last.select("slot", comparable("score").alias("bar"), F.expr("m_slot AS bar_slot"))
-        pairs = self._within_reach(asking(self._crowded).join(self.per_slot(bars), "slot", "left"))
+        probes = skew_join(self.crowded.where("asks"), bars, "slot", "feature", "left", lookup_rows=self.copies.n_rows)
+        pairs = screen(self._within_reach(probes, contenders))
         # A pair with a common rare feature was scored in full by the first pass. Leaving that part
         # out here understates it, which is harmless unless the part can be negative.
         scored = self.score(pairs) if self.has_signed else self._complete(pairs.selectExpr("*", "0D AS dot"))
         better = scored.where(_beats_bar(F.col("score"))).drop("bar", "bar_slot")
         return first.drop("rank").unionByName(better.join(first, ["slot", "m_slot"], "left_anti"))
 
+    def ranked(self, hits: DataFrame) -> DataFrame:
+        """Each probe's best among distinct hits, with their ``rank``."""
+        return top_per_group(hits, ["slot"], best_first("m_slot"), self.depth)
+
     def score(self, pairs: DataFrame) -> DataFrame:
         """The hits among distinct pairs that have the columns of ``PAIR``."""
         return self._hits(_add_products(pairs.selectExpr("*", "0D AS dot"), self.postings, self.n_postings))
@@ -158,17 +192,19 @@ class PostingIndex:
 
     def hand_out(self, hits: DataFrame) -> DataFrame:
         """The final lists, with ids in place of slots."""
-        names = self.per_slot(self.slots.select("slot", "copy_key", "id"))
-        named = hits.join(names, "slot").join(as_members(names), "m_slot")
+        names = self.slots.select("slot", "copy_key", "id")
+        # A best seller's champions are in the lists of all its buyers.
+        named = skew_join(hits, as_members(names), "m_slot", "slot", lookup_rows=self.copies.n_rows, costly=True)
+        named = named.join(self.per_slot(names), "slot")
         return self.copies.hand_out(named.selectExpr("copy_key", "m_id AS neighbour", "score", "dot"))
 
     @property
-    def _depth(self) -> int:
+    def depth(self) -> int:
         """Hits to find per probe: one more than asked for, because the probe finds itself."""
         return self.copies.k + 1
 
     @cached_property
-    def _crowded(self) -> DataFrame:
+    def crowded(self) -> DataFrame:
         """The crowded postings with the ``own`` and ``rest`` that :class:`Measure` describes.
 
         ``pattern`` is a fingerprint of all crowded entries of the posting's vector.
@@ -182,10 +218,11 @@ class PostingIndex:
         pattern = set_fingerprint(F.struct("feature", "value"), Window.partitionBy("slot"))
         crowded = crowded.withColumn("pattern", pattern)
         # Without a second pass the window columns go unused, and Spark does not compute them.
-        return materialize(crowded) if self._needs_second_pass else crowded
+        return materialize(crowded) if self.needs_second_pass else crowded
 
     @property
-    def _needs_second_pass(self) -> bool:
+    def needs_second_pass(self) -> bool:
+        """Whether champions alone may miss a hit."""
         return self.n_crowds > 1 or self.has_signed
 
     def _hits(self, pairs: DataFrame) -> DataFrame:
@@ -194,31 +231,7 @@ class PostingIndex:
 
     def _complete(self, pairs: DataFrame) -> DataFrame:
         """The hits among pairs whose ``dot`` lacks only the crowded features."""
-        return self._hits(_add_products(pairs, self._crowded, self.n_crowded) if self.n_crowded else pairs)
-
-    def _first_pass(self, probes: DataFrame) -> DataFrame:
-        """The ranked best among all holders of the probe's rare features and the champions of its others."""
-        columns = ["feature", "slot", "energy", "size", "value"]
-        members = self.postings.where("crowd IS NULL").select(columns)
-        if self.n_crowded:
-            # Champions only nominate a pair here; all crowded products are added afterwards.
-            members = members.union(self._champions.withColumn("value", F.lit(0.0)).select(columns))
-        probes, members = probes.select(columns), as_members(members, "feature")
-
-        def products(some_probes: DataFrame) -> DataFrame:
-            return skew_join(some_probes, members, "feature", "slot", lookup_rows=self.n_postings)
-
-        def best(of_products: DataFrame) -> DataFrame:
-            pairs = of_products.groupBy(*PAIR).agg(F.expr("sum(value * m_value) AS dot"))
-            return top_per_group(self._complete(pairs), ["slot"], best_first("m_slot"), self._depth)
-
-        # With all of a probe's pairs in one partition, summing and ranking them need no further
-        # shuffle. If the members are broadcast, Spark drops the second of these two as well.
-        is_short = F.col("size") <= _MAX_WHOLE_PROBE
-        of_short = best(spread(products(spread(probes.where(is_short), "slot")), "slot"))
-        if self.longest <= _MAX_WHOLE_PROBE:
-            return of_short
-        return of_short.union(best(products(spread(probes.where(~is_short), "slot", "feature"))))
+        return self._hits(_add_products(pairs, self.crowded, self.n_crowded) if self.n_crowded else pairs)
 
     @cached_property
     def _champions(self) -> DataFrame:
@@ -227,30 +240,48 @@ class PostingIndex:
         The first kind makes the search exact. The second kind only raises the bars, so that the
         second pass finds less to do.
         """
-        holders = self._crowded.where("NOT signed")
-        alone = top_per_group(holders, ["feature"], [F.desc("own"), "slot"], self._depth)
+        holders = self.crowded.where("NOT signed")
+        alone = self._leaders(holders, ["feature"], self.n_crowds)
         if self.n_crowds < 2:
             return alone
         order = [F.expr("-own * (1 + rest)"), "slot"]
-        return materialize(alone.union(top_per_group(holders.where("rest > 0"), ["feature"], order, self._depth)))
+        with_others = top_per_group(holders.where("rest > 0"), ["feature"], order, self.depth).drop("rank")
+        return materialize(alone.unionByName(with_others))
+
+    def _leaders(self, holders: DataFrame, group: Sequence[str], n_groups: int) -> DataFrame:
+        """The holders that can be in a list if a group's score rises with ``own`` alone.
+
+        Scores are ranked after rounding. So besides the best few, these are the ones that a probe
+        might round to the same score, and that would then win by their lower id.
+        """
+        best = top_per_group(holders, group, [F.desc("own"), "slot"], self.depth).drop("rank")
+        last = best.groupBy(*group).agg(F.expr("min(own) AS last_own"), F.expr("max(slot) AS last_slot"))
+        behind = skew_join(holders, last, group, "slot", lookup_rows=n_groups)
+        # Scores differ least for the probe in which the common feature weighs least.
+        ahead, own = (F.expr(self.measure.single.format(f"{self.least_own!r}D", name)) for name in ("last_own", "own"))
+        tied = behind.where(F.expr("own < last_own AND slot < last_slot") & (ahead - own <= TIE_WIDTH))
+        return best.union(top_per_group(tied, [*group, "own"], ["slot"], self.depth).select(best.columns))
 
     def _contenders(self) -> DataFrame:
-        """The crowded postings through which the second pass can still find a hit, each in a ``block``.
+        """The crowded postings through which the second pass can still find a hit.
 
         Of the vectors with the same crowded entries, only the shortest few can win on those alone.
-        A block holds postings of one feature with like shares and is tested once on behalf of all.
         """
-        holders = self._crowded
+        holders = self.crowded
         if not self.has_signed:
-            holders = top_per_group(holders.where("rest > 0"), ["feature", "pattern"], ["energy", "slot"], self._depth)
-        champions = broadcast_if_small(self._champions.select("feature", "slot"), 2 * self._depth * self.n_crowds)
-        block = "xxhash64(feature, floor(4 * log2(own)), floor(2 * log2(rest)), signed) AS block"
-        others = holders.join(champions, ["feature", "slot"], "left_anti")
-        return others.selectExpr("feature", block, "slot", "energy", "size", "signed", "own", "rest")
+            holders = self._leaders(holders.where("rest > 0"), ["feature", "pattern"], self.n_crowded)
+        champions = broadcast_if_small(self._champions.select("feature", "slot"), 2 * self.n_crowded)
+        return holders.join(champions, ["feature", "slot"], "left_anti")
 
-    def _within_reach(self, probes: DataFrame) -> DataFrame:
-        """The pairs whose bound, on one of the crowded postings ``probes``, beats the probe's bar."""
-        holders, n_holders = materialize_counted(self._contenders())
+    def _within_reach(self, probes: DataFrame, contenders: DataFrame) -> DataFrame:
+        """The pairs whose bound, on one of the crowded postings ``probes``, beats the probe's bar.
+
+        A block holds contenders of one feature with like shares and is tested once on behalf of all.
+        """
+        block = "xxhash64(feature, floor(4 * log2(own)), floor(2 * log2(rest)), signed) AS block"
+        holders, n_holders = materialize_counted(
+            contenders.selectExpr("feature", block, "slot", "energy", "size", "signed", "own", "rest")
+        )
         blocks = holders.groupBy("feature", "block", "signed").agg(
             F.expr("max(own) AS own"), F.expr("max(rest) AS rest"), F.expr("min(slot) AS slot")
         )
@@ -275,12 +306,14 @@ def _beats_bar(score: Column) -> Column:
 def _add_products(pairs: DataFrame, postings: DataFrame, n_postings: int) -> DataFrame:
     """Add to each pair's ``dot`` its products on ``postings``, walking the shorter of the two vectors.
 
-    No vector is in more than a champion's share of the pairs, which adaptive execution can split.
+    A best seller's champions are paired with all its buyers, so both joins have hot keys.
     """
-    entries = broadcast_if_small(postings.select("slot", "feature", "value"), n_postings)
+    entries, split = postings.select("slot", "feature", "value"), {"lookup_rows": n_postings, "costly": True}
     sided = pairs.selectExpr(
         "*", "if(size <= m_size, slot, m_slot) AS shorter", "if(size <= m_size, m_slot, slot) AS longer"
     )
-    walked = sided.join(entries.toDF("shorter", "feature", "value"), "shorter", "left")
-    met = walked.join(entries.toDF("longer", "feature", "other"), ["longer", "feature"], "left")
+    walked = skew_join(sided, entries.toDF("shorter", "feature", "value"), "shorter", "longer", "left", **split)
+    met = skew_join(
+        walked, entries.toDF("longer", "feature", "other"), ["longer", "feature"], "shorter", "left", **split
+    )
     return met.groupBy(pairs.drop("dot").columns).agg(F.expr("max(dot) + nvl(sum(value * other), 0) AS dot"))

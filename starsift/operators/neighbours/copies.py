@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import best_first
-from starsift.operators.joins import skew_join
+from starsift.operators.joins import broadcast_if_small, skew_join
 from starsift.operators.ranking import top_per_group
 from starsift.workspace import materialize_counted
 
+# The ids whose neighbours are wanted: a few values, a table with the column ``id``, or None for all.
+Wanted = Sequence | DataFrame | None
+
 
 @dataclass(frozen=True)
 class Copies:
@@ -32,15 +35,15 @@ class Copies:
     n_rows: int
 
     @classmethod
-    def collapse(cls, rows: DataFrame, k: int, only: Sequence | None = None) -> Copies:
+    def collapse(cls, rows: DataFrame, k: int, only: Wanted = None) -> Copies:
         """Prepare a search for ``k`` neighbours of every id, or of ``only`` some."""
         rows, n_rows = materialize_counted(rows)
         wanted = rows.select("id", "copy_key")
         firsts = top_per_group(rows, ["copy_key"], ["id"], k + 1)
         candidates = firsts.selectExpr("* EXCEPT (rank)", "rank = 1 AS asks")
         if only is not None:
-            wanted = wanted.where(F.col("id").isin(list(only)))
-            groups = F.broadcast(wanted.selectExpr("copy_key", "true AS wanted").distinct())
+            wanted, n_wanted = materialize_counted(_among(wanted, only))
+            groups = broadcast_if_small(wanted.selectExpr("copy_key", "true AS wanted").distinct(), n_wanted)
             marked = candidates.join(groups, "copy_key", "left")
             candidates = marked.withColumn("asks", F.expr("asks AND wanted IS NOT NULL")).drop("wanted")
         return cls(wanted, candidates, k, n_rows)
@@ -58,3 +61,9 @@ class Copies:
         joined = skew_join(self.wanted, lists, "copy_key", "id", key_rows=self.n_rows)
         listed = joined.selectExpr("id", f"posexplode({others}) AS (place, hit)")
         return listed.selectExpr("id", "place + 1 AS rank", "hit.*")
+
+
+def _among(rows: DataFrame, ids: Sequence | DataFrame) -> DataFrame:
+    if isinstance(ids, DataFrame):
+        return rows.join(ids.distinct(), "id", "left_semi")
+    return rows.where(F.col("id").isin(list(ids)))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.hashing import fingerprint
 from starsift.operators.linalg.blocks import map_tiles
-from starsift.operators.neighbours.copies import Copies
-from starsift.operators.neighbours.selection import TileSearch
+from starsift.operators.neighbours.copies import Copies, Wanted
+from starsift.operators.neighbours.selection import JointSearch, TileSearch
 from starsift.workspace import materialize_measured
 
 
@@ -25,7 +25,7 @@ class VectorIndex:
     n_members: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, k: int, only: Sequence | None = None) -> VectorIndex:
+    def build(cls, vectors: DataFrame, k: int, only: Wanted = None) -> VectorIndex:
         """Index ``(id, vector)`` rows for ``k`` neighbours of every id, or of ``only`` some."""
         copies = Copies.collapse(vectors.select("id", "vector", fingerprint("vector").alias("copy_key")), k, only)
         members, counts = materialize_measured(copies.candidates, n_probes=F.count_if("asks"), n_members=F.count("*"))
@@ -42,9 +42,10 @@ class VectorIndex:
 
 
 def search_tiles(
-    probes: DataFrame, members: DataFrame, cell_sizes: Sequence[tuple[int, int]], search: TileSearch
+    probes: DataFrame, members: DataFrame, cell_sizes: Sequence[tuple[int, int]], search: TileSearch | JointSearch
 ) -> DataFrame:
-    """Each probe's best ``(copy_key, neighbour, score)`` in each tile of its cell."""
+    """Each probe's best ``(copy_key, neighbour, score)`` in each tile of its cell; a joint search adds ``metric``."""
     key_type, id_type = probes.schema["copy_key"].dataType, members.schema["id"].dataType
     schema = f"copy_key {key_type.simpleString()}, neighbour {id_type.simpleString()}, score double"
+    schema += ", metric string" if isinstance(search, JointSearch) else ""
     return map_tiles(probes, members.drop("copy_key", "asks"), cell_sizes, search, schema)

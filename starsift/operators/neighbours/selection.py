@@ -54,10 +54,7 @@ class TileSearch:
 
     def __call__(self, probes: pa.Table, members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
-        probe, member, score = self.best_pairs(probes, members)
-        return pa.table(
-            {"copy_key": probes["copy_key"].take(probe), "neighbour": members["id"].take(member), "score": score}
-        )
+        return _hits(probes, members, *self.best_pairs(probes, members))
 
     def bars(self, probes: pa.Table, members: pa.Table) -> np.ndarray:
         """Each probe's ``k``-th best score here, or the worst possible one if it has fewer hits."""
@@ -71,19 +68,58 @@ class TileSearch:
         """Probe row, member row and score of the hits, best first per probe, ties by member row."""
         left, right = self.metric.rows(probes["vector"]), self.metric.rows(members["vector"])
         scorer = _Distances(left, right) if self.metric.lowest_wins else _Products(left, right, self.positive_only)
-        floors = np.full(len(left), _NO_FLOOR)
-        if "bar" in probes.column_names:
-            floors = np.maximum(floors, scorer.closeness_of(probes["bar"].to_numpy()))
+        selection = _Selection(self, scorer, probes["bar"].to_numpy() if "bar" in probes.column_names else None)
         blocks = scorer.closeness()
         if "excluded" in probes.column_names:
             blocks = _without_excluded(blocks, probes["excluded"].combine_chunks(), members["id"].combine_chunks())
-
-        shortlists: dict[int, _Shortlist] = {}
         for block in blocks:
-            if block.rows.start not in shortlists:
-                shortlists[block.rows.start] = _Shortlist(self, scorer, floors[block.rows])
-            shortlists[block.rows.start].add(block)
-        found = np.concatenate([shortlist.best() for shortlist in shortlists.values()])
+            selection.add(block)
+        return selection.best()
+
+
+@dataclass(frozen=True)
+class JointSearch:
+    """Like :class:`TileSearch` for all metrics at once: one product and the two lengths give each of them."""
+
+    k: int
+
+    def __call__(self, probes: pa.Table, members: pa.Table) -> pa.Table:
+        members = members.sort_by("id")
+        left, right = as_rows(probes["vector"]), as_rows(members["vector"])
+        products, distances = _Products(left, right, positive_only=False), _Distances(left, right)
+        by = {m: _Selection(TileSearch(m, self.k), distances if m.lowest_wins else products) for m in Metric}
+        ours, theirs = left.squared_lengths[:, None], right.squared_lengths
+        our_scale, their_scale = (np.where(squares > 0, squares, 1) ** -0.5 for squares in (ours, theirs))
+        for rows, columns, values in products.closeness():
+            by[Metric.INNER_PRODUCT].add(Block(rows, columns, values))
+            by[Metric.COSINE].add(Block(rows, columns, values * our_scale[rows] * their_scale[columns]))
+            by[Metric.EUCLIDEAN].add(Block(rows, columns, 2 * values - ours[rows] - theirs[columns]))
+        found = {metric.value: _hits(probes, members, *selection.best()) for metric, selection in by.items()}
+        return pa.concat_tables(hits.append_column("metric", pa.repeat(m, len(hits))) for m, hits in found.items())
+
+
+def _hits(probes: pa.Table, members: pa.Table, probe: np.ndarray, member: np.ndarray, score: np.ndarray) -> pa.Table:
+    columns = {"copy_key": probes["copy_key"].take(probe), "neighbour": members["id"].take(member), "score": score}
+    return pa.table(columns)
+
+
+class _Selection:
+    """The shortlists of all probes of a tile, which may come with ``bars`` to reach."""
+
+    def __init__(self, search: TileSearch, scorer: _Products | _Distances, bars: np.ndarray | None = None) -> None:
+        self.search, self.scorer = search, scorer
+        self.floors = np.full(len(scorer.left), _NO_FLOOR)
+        if bars is not None:
+            self.floors = np.maximum(self.floors, scorer.closeness_of(bars))
+        self.shortlists: dict[int, _Shortlist] = {}
+
+    def add(self, block: Block) -> None:
+        if block.rows.start not in self.shortlists:
+            self.shortlists[block.rows.start] = _Shortlist(self.search, self.scorer, self.floors[block.rows])
+        self.shortlists[block.rows.start].add(block)
+
+    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = np.concatenate([shortlist.best() for shortlist in self.shortlists.values()])
         return found["probe"], found["member"], found["score"]
 
 

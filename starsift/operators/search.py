@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starsift.functions.text import as_text
+from starsift.operators.joins import skew_join
 from starsift.operators.ranking import first_per_group
+from starsift.workspace import materialize_counted
 
 SEARCHED_COLUMNS = ("title", "description")
 
@@ -75,5 +77,8 @@ def _candidates_by_rarest_gram(texts: DataFrame, keywords: DataFrame, columns: S
     postings = texts.select("parent_asin", F.explode(text_grams).alias("gram"))
     is_short = F.length("keyword") < _GRAM_LENGTH
     keyword_grams = F.when(is_short, F.array("keyword")).otherwise(_grams("keyword", _GRAM_LENGTH))
-    choices = keywords.withColumn("gram", F.explode(keyword_grams)).join(postings.groupBy("gram").count(), "gram")
-    return first_per_group(choices, ["term_id"], ["count", "gram"]).join(postings, "gram").join(texts, "parent_asin")
+    offers = keywords.withColumn("gram", F.explode(keyword_grams))
+    choices = skew_join(offers, postings.groupBy("gram").count(), "gram", "term_id")
+    rarest, n_keywords = materialize_counted(first_per_group(choices, ["term_id"], ["count", "gram"]))
+    # Every product holds the empty gram, and nearly every one the common letters.
+    return skew_join(postings, rarest, "gram", "parent_asin", lookup_rows=n_keywords).join(texts, "parent_asin")

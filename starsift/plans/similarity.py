@@ -20,11 +20,10 @@ from starsift.operators.linalg.scaling import standardize
 from starsift.operators.linalg.svd import svd_of_entries, svd_of_vectors
 from starsift.operators.linalg.vectors import dense_vectors, sparse_vectors
 from starsift.operators.neighbours.cooccurrence import JACCARD, cooccurrence_neighbours
-from starsift.operators.neighbours.dense import EXACT, dense_neighbours, search_index
-from starsift.operators.neighbours.index import VectorIndex
+from starsift.operators.neighbours.dense import EXACT, dense_neighbours, neighbours_by_every_metric
 from starsift.operators.neighbours.minhash import Banding, minhash_neighbours, minhash_signatures
 from starsift.operators.neighbours.selection import Metric
-from starsift.operators.neighbours.text import text_matches, text_neighbours
+from starsift.operators.neighbours.text import approximate_text_neighbours, text_matches, text_neighbours
 from starsift.operators.ranking import seeded_sample
 from starsift.operators.text_features import COMPACT_TEXT, FULL_TEXT, SIGNED_HASH, WIDE_HASH, hashed_vectors
 from starsift.plans.shop import Shop
@@ -36,8 +35,6 @@ Ids = Sequence[str] | None
 NEIGHBOURS = 10
 EXAMPLE_IDS = 5
 SWEPT_WIDTHS = (64, 128, 256)
-# Ratings have a flatter spectrum than text, so their directions take one more step to settle.
-_RATING_ITERATIONS = 3
 
 
 def similar_products_tfidf(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None) -> DataFrame:
@@ -46,6 +43,14 @@ def similar_products_tfidf(spark: SparkSession, data_dir: str, k: int = NEIGHBOU
     return _of_products(text_neighbours(vectors, k, only))
 
 
+def similar_products_text_approx(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, recall: float = 0.85
+) -> DataFrame:
+    """Like :func:`similar_products_tfidf` for catalogues too large to compare all pairs, missing a few neighbours."""
+    vectors = Shop(spark, data_dir).tfidf(FULL_TEXT).vectors()
+    return _of_products(approximate_text_neighbours(vectors, k, recall, only))
+
+
 def similar_products_unigram(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None) -> DataFrame:
     """Similar products by exact cosine over a compact single-word vocabulary of title and description."""
     vectors = Shop(spark, data_dir).tfidf(COMPACT_TEXT).vectors()
@@ -120,14 +125,14 @@ def similar_users_latent_hashed(
     """Similar users by cosine in a latent space of their ratings, with products hashed into buckets."""
     buckets = Shop(spark, data_dir).rated_reviews.groupBy("user_id", bucket_of("parent_asin", PRODUCT_BUCKETS))
     vectors = sparse_vectors(buckets.sum("rating").toDF("id", "feature", "value"), PRODUCT_BUCKETS)
-    embedded = svd_of_vectors(vectors, width, _RATING_ITERATIONS)
+    embedded = svd_of_vectors(vectors, width)
     return _of_users(dense_neighbours(embedded, k, Metric.COSINE, only, recall))
 
 
 def user_embeddings(rated: DataFrame, width: int) -> DataFrame:
     """Each user's mean rating per product, projected to a dense ``(id, vector)``."""
     entries = interactions(rated).selectExpr("user_id AS id", "parent_asin AS feature", "rating_mean AS value")
-    return svd_of_entries(entries, width, _RATING_ITERATIONS)
+    return svd_of_entries(entries, width)
 
 
 def similar_users_latent_mean(
@@ -162,12 +167,7 @@ def user_minhash_index(spark: SparkSession, data_dir: str, n_hashes: int = 64) -
 
 def vector_knn_exact(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Every embedding's exact nearest neighbours by inner product, cosine and Euclidean distance."""
-    index = VectorIndex.build(Shop(spark, data_dir).embeddings, k)
-
-    def by(metric: Metric) -> DataFrame:
-        return search_index(index, metric).select(F.lit(metric.value).alias("metric"), "*")
-
-    return reduce(DataFrame.union, map(by, Metric)).withColumnRenamed("id", "vec_id")
+    return neighbours_by_every_metric(Shop(spark, data_dir).embeddings, k).withColumnRenamed("id", "vec_id")
 
 
 def vector_knn_approx(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, recall: float = 0.9) -> DataFrame:
@@ -188,11 +188,19 @@ def similarity_report(
         products = _ids(shop.products.orderBy("line_no").limit(EXAMPLE_IDS), "parent_asin")
     if users is None:
         users = _ids(shop.user_features.orderBy("user_id").limit(EXAMPLE_IDS), "user_id")
-    requests = {
-        **dict.fromkeys((similar_products_tfidf, similar_products_svd, similar_products_hashed), products),
-        **dict.fromkeys((similar_users_behaviour, similar_users_latent_hashed, similar_users_minhash), users),
+    vectors = materialize(shop.tfidf(FULL_TEXT).vectors())
+
+    def latent_lists() -> DataFrame:
+        return dense_neighbours(svd_of_vectors(vectors, TEXT_EMBEDDING_WIDTH), k, Metric.COSINE, products)
+
+    user_jobs = (similar_users_behaviour, similar_users_latent_hashed, similar_users_minhash)
+    answers = {
+        similar_products_tfidf: partial(text_neighbours, vectors, k, products),
+        similar_products_svd: latent_lists,
+        similar_products_hashed: partial(similar_products_hashed, spark, data_dir, k, products),
+        **{job: partial(job, spark, data_dir, k, users) for job in user_jobs},
     }
-    return _compare(shop, requests, k)
+    return _compare(spark, answers)
 
 
 def similarity_spot_check(
@@ -204,17 +212,17 @@ def similarity_spot_check(
         similar_products_unigram: _ids(seeded_sample(shop.products, "parent_asin", n_ids, seed), "parent_asin"),
         similar_users_behaviour_raw: _ids(seeded_sample(shop.user_features, "user_id", n_ids, seed), "user_id"),
     }
-    return _compare(shop, requests, k)
+    return _compare(spark, {job: partial(job, spark, data_dir, k, ids) for job, ids in requests.items()})
 
 
-def _compare(shop: Shop, requests: dict[Callable[..., DataFrame], Sequence[str]], k: int) -> DataFrame:
-    """Run each similarity job for its ids, and stack the answers under the jobs' names."""
+def _compare(spark: SparkSession, answers: dict[Callable[..., DataFrame], Callable[[], DataFrame]]) -> DataFrame:
+    """Compute the lists that stand for each similarity job, and stack them under the jobs' names."""
 
     def answer(job: Callable[..., DataFrame]) -> DataFrame:
-        lists = job(shop.spark, shop.data_dir, k=k, only=requests[job]).toDF("query_id", "rank", "neighbour", "score")
+        lists = answers[job]().toDF("query_id", "rank", "neighbour", "score")
         return materialize(lists.select(F.lit(job.__name__).alias("method"), "*"))
 
-    return reduce(DataFrame.union, concurrently(shop.spark, *(partial(answer, job) for job in requests)))
+    return reduce(DataFrame.union, concurrently(spark, *(partial(answer, job) for job in answers)))
 
 
 def _ids(few_rows: DataFrame, key: str) -> list[str]:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from starsift.operators.linalg import blocks, svd, tiled_matrix
+from starsift.operators.linalg import blocks, subspace, svd, tiled_matrix
 from starsift.operators.linalg.scaling import principal_components, standardize
 from tests import brute_force
 from tests.support import entry_frame, frame, tuples, vector_frame
@@ -49,6 +49,22 @@ def test_a_low_rank_matrix_keeps_its_geometry_and_is_padded_with_zeros(spark, mo
     assert embedded.shape == (20, 6) and not embedded[:, 3:].any()
 
 
+def test_all_routes_give_the_same_projection(spark, monkeypatch):
+    broadcast, *distributed = (project(spark, monkeypatch, route, topical_matrix(300, 140), 20) for route in ROUTES)
+    for embedded in distributed:
+        np.testing.assert_allclose(embedded, broadcast, atol=1e-8)
+
+
+def test_the_iteration_goes_on_to_its_tolerance_or_fails(spark, monkeypatch):
+    matrix = topical_matrix(300, 140)
+    vectors = vector_frame(spark, matrix, sparse=True)
+    embedded = np.array([row.vector for row in svd.svd_of_vectors(vectors, 20, tolerance=1e-7).collect()])
+    assert (embedded**2).sum(axis=0) == pytest.approx((brute_force.projection(matrix, 20) ** 2).sum(axis=0), rel=1e-4)
+    monkeypatch.setattr(subspace, "MAX_STEPS", 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        svd.svd_of_vectors(vectors, 20, tolerance=1e-7)
+
+
 def test_an_all_zero_matrix_projects_to_zeros(spark):
     entries = frame(spark, [("a", "x", 0.0), ("b", "x", 0.0)], "id string, feature string, value double")
     assert tuples(svd.svd_of_entries(entries, 2)) == [("a", [0.0, 0.0]), ("b", [0.0, 0.0])]

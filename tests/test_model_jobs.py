@@ -1,5 +1,8 @@
 """The jobs that SQL cannot state, against exact computations in numpy or held-out accuracy."""
 
+import logging
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -152,6 +155,14 @@ def test_similar_users_minhash(spark, medium_shop):
         assert share * (exact.score >= floor).sum() <= (found.score >= floor).sum() <= (exact.score >= floor).sum()
 
 
+def test_similar_products_text_approx(spark, medium_shop):
+    exact = sql_frame(medium_shop, similarity_sql.SIMILAR_PRODUCTS_TFIDF)
+    found = similarity.similar_products_text_approx(spark, medium_shop).toPandas()
+    lowest = found.parent_asin.map(exact.groupby("parent_asin").score.min())
+    assert (found.score >= lowest - 1e-9).sum() >= 0.85 * len(exact)
+    assert 0.98 * (exact.score >= 0.5).sum() <= (found.score >= 0.5).sum() <= (exact.score >= 0.5).sum()
+
+
 def test_vector_knn_approx(spark, medium_shop):
     exact = sql_frame(medium_shop, similarity_sql.VECTOR_KNN_EXACT).query("metric == 'cosine' and rank == 10")
     found = similarity.vector_knn_approx(spark, medium_shop).toPandas().merge(
@@ -214,7 +225,20 @@ def chosen_clustering(rows, points, column, error):
     return rows, labels, k, silhouette
 
 
-def test_product_kmeans(spark, medium_shop, scaled_products, tmp_path):
+@pytest.fixture
+def reports(caplog):
+    """Gives what has been logged so far, by title."""
+    caplog.set_level(logging.INFO, "starsift")
+    return lambda: dict(record.message.split(":", 1) for record in caplog.records if record.name == "starsift")
+
+
+def assert_reported(reports, counts, title, labels):
+    """The silhouette of every count was logged, and the size of every cluster."""
+    assert tuple(map(int, re.findall(r"k(\d+)=", reports["Silhouette"]))) == counts
+    assert [int(line.split(" | ")[1]) for line in reports[title].splitlines()[2:]] == np.bincount(labels).tolist()
+
+
+def test_product_kmeans(spark, medium_shop, scaled_products, tmp_path, reports):
     clustered = clustering.product_kmeans(spark, medium_shop, str(tmp_path))
     _, labels, k, silhouette = chosen_clustering(clustered, scaled_products, "cluster", 0.02)
     points = scaled_products.to_numpy()
@@ -225,6 +249,9 @@ def test_product_kmeans(spark, medium_shop, scaled_products, tmp_path):
     assert brute_force.within_squares(points, labels) <= 1.15 * brute_force.within_squares(points, rivals[k])
     assert max(brute_force.silhouette(pairwise, rival) for rival in rivals.values()) <= silhouette + 0.1
     assert len(pd.read_parquet(tmp_path / "products_kmeans", columns=["star_5", "cluster"])) == len(points)
+    assert_reported(reports(), clustering.PRODUCT_CLUSTER_COUNTS, "Product clusters", labels)
+    examples = re.findall(r"\n  \d+ \| [123] \|", reports()["Most reviewed products"])
+    assert len(examples) == np.bincount(labels).clip(0, 3).sum()
 
     sweep = clustering.product_kmeans_sweep(spark, medium_shop).collect()
     best, sizes = max(sweep, key=lambda row: row.silhouette), np.bincount(labels)
@@ -232,7 +259,7 @@ def test_product_kmeans(spark, medium_shop, scaled_products, tmp_path):
     assert best == pytest.approx((k, brute_force.within_squares(points, labels), silhouette, min(sizes), max(sizes)))
 
 
-def test_product_text_kmeans(spark, medium_shop, unigrams, scaled_products):
+def test_product_text_kmeans(spark, medium_shop, unigrams, scaled_products, reports):
     vectors = unigrams.reindex(scaled_products.index, fill_value=0)
     points = brute_force.projection(vectors.to_numpy(), len(vectors))
     clustered = clustering.product_text_kmeans(spark, medium_shop)
@@ -246,6 +273,17 @@ def test_product_text_kmeans(spark, medium_shop, unigrams, scaled_products):
         total - brute_force.within_squares(points, rivals[k])
     )
     assert max(brute_force.silhouette(pairwise, rival) for rival in rivals.values()) <= silhouette + 0.02
+    assert_reported(reports(), clustering.TEXT_CLUSTER_COUNTS, "Text clusters", labels)
+
+    sweep = sorted(clustering.product_text_kmeans_sweep(spark, medium_shop).collect())
+    assert [(row.k, row.chosen) for row in sweep] == [(n, n == k) for n in rivals]
+    for row in sweep:
+        to_centres = brute_force.distances(vectors.sort_index(axis=1).to_numpy(), np.array(row.centres))
+        sizes = np.bincount(to_centres.argmin(axis=1))
+        assert (row.n_products, row.smallest, row.largest) == (len(points), sizes.min(), sizes.max())
+        assert row.inertia == pytest.approx((to_centres.min(axis=1) ** 2).sum())
+        assert row.silhouette == pytest.approx(brute_force.silhouette(pairwise, to_centres.argmin(axis=1)), abs=0.005)
+        assert total - row.inertia >= 0.85 * (total - brute_force.within_squares(points, rivals[row.k]))
 
 
 def test_elbow_curve(spark, medium_shop, scaled_products):
@@ -259,7 +297,7 @@ def test_elbow_curve(spark, medium_shop, scaled_products):
         assert row.inertia <= 1.15 * brute_force.within_squares(points, brute_force.kmeans(points, row.k))
 
 
-def test_user_ward_clusters(spark, medium_shop):
+def test_user_ward_clusters(spark, medium_shop, reports):
     features = numeric_features(medium_shop, tables_sql.USER_FEATURES)
     scaled, counts = (features - features.mean()) / features.std(ddof=0), clustering.USER_CLUSTER_COUNTS
     rows, labels, k, silhouette = chosen_clustering(
@@ -271,6 +309,18 @@ def test_user_ward_clusters(spark, medium_shop):
     for count, cut in cuts.items():
         assert brute_force.within_squares(points, cut) <= 1.1 * brute_force.within_squares(points, exact[count])
         assert brute_force.silhouette(pairwise, cut) <= silhouette + 0.02
+    assert [len(set(zip(*list(cuts.values())[: depth + 1]))) for depth in range(len(counts))] == list(counts)
+    assert_reported(reports(), counts, "User clusters", labels)
+
+    sweep = sorted(clustering.user_ward_sweep(spark, medium_shop).collect())
+    assert [(row.k, row.chosen) for row in sweep] == [(count, count == k) for count in counts]
+    for row, cut in zip(sweep, cuts.values()):
+        clusters = sorted(zip(np.bincount(cut), brute_force.cluster_means(points, cut).tolist()), reverse=True)
+        assert row.sizes == [size for size, _ in clusters]
+        assert (row.n_users, row.largest, row.smallest) == (len(points), row.sizes[0], row.sizes[-1])
+        np.testing.assert_allclose(row.centres, [centre for _, centre in clusters], atol=1e-9)
+        assert row.inertia == pytest.approx(brute_force.within_squares(points, cut))
+        assert row.silhouette == pytest.approx(brute_force.silhouette(pairwise, cut), abs=0.01)
 
 
 def test_product_dbscan_sweep(spark, medium_shop, scaled_products):

@@ -8,7 +8,7 @@ from starsift.operators import joins
 from starsift.operators.linalg import blocks, matrices
 from starsift.operators.neighbours import cooccurrence, dense, minhash
 from starsift.operators.neighbours.selection import Metric
-from starsift.operators.neighbours.text import text_matches, text_neighbours
+from starsift.operators.neighbours.text import approximate_text_neighbours, text_matches, text_neighbours
 from tests import brute_force
 from tests.support import assert_same_rows, entry_frame, tuples, vector_frame
 
@@ -61,6 +61,21 @@ def test_pruned_dense_search_is_exact(spark, metric):
     assert_same_rows(dense.dense_neighbours(vector_frame(spark, points), 5, metric), expected)
 
 
+def test_one_pass_serves_every_metric(spark):
+    points = awkward_points()
+    found = dense.neighbours_by_every_metric(vector_frame(spark, points), 5)
+    for metric, scores in zip(Metric, (points @ points.T, brute_force.cosines(points), brute_force.distances(points))):
+        expected = brute_force.neighbours(scores, 5, metric.lowest_wins)
+        assert_same_rows(found.where(found.metric == metric.value).drop("metric"), expected)
+
+
+@pytest.mark.parametrize("n_points", [1, 7])
+def test_approximate_search_lists_all_others_if_few(spark, n_points):
+    points = np.random.default_rng(2).normal(size=(n_points, 4))
+    found = dense.dense_neighbours(vector_frame(spark, points), 10, Metric.COSINE, recall=0.9)
+    assert found.count() == n_points * (n_points - 1)
+
+
 def test_a_search_for_some_ids_ignores_unknown_ones_and_lists_all_others_if_few(spark):
     points = np.array([[1.0, 0], [1, 0], [0, 2], [0, 0]])
     found = dense.dense_neighbours(vector_frame(spark, points), 10, Metric.COSINE, only=[1, 99])
@@ -91,6 +106,16 @@ def test_sharded_text_search_is_exact(spark):
     assert_same_rows(text_neighbours(vector_frame(spark, texts, sparse=True), 7), expected)
 
 
+def test_approximate_text_search_has_exact_scores_and_the_recall_asked_for(spark):
+    texts = text_vectors(3, 450)
+    scores = texts @ texts.T
+    found = approximate_text_neighbours(vector_frame(spark, texts, sparse=True), 7, recall=0.85).toPandas()
+    assert not found.duplicated(["id", "neighbour"]).any() and (found.id != found.neighbour).all()
+    np.testing.assert_allclose(found.score, scores[found.id, found.neighbour])
+    n_exact = brute_force.neighbours(scores, 7, positive_only=True).num_rows
+    assert (found.score >= np.sort(scores)[found.id, -8] - 1e-12).sum() >= 0.85 * n_exact
+
+
 def test_matching_new_texts_against_known_ones(spark):
     known, new = text_vectors(3, 450), text_vectors(4, 30)
     found = text_matches(vector_frame(spark, new, sparse=True), vector_frame(spark, known, sparse=True), 7)
@@ -107,6 +132,13 @@ def test_cosine_search_around_crowded_features_is_exact(spark, ratings):
     assert_same_rows(found.drop("dot"), brute_force.neighbours(brute_force.cosines(ratings), 4, positive_only=True))
 
 
+@pytest.mark.parametrize("n_shared", [1, 2])
+def test_scores_that_differ_by_less_than_their_rounding_go_by_id(spark, n_shared):
+    ratings = np.hstack([np.ones((90, n_shared)), np.diag(1 - 1e-13 * np.arange(90))])
+    found = cooccurrence.cooccurrence_neighbours(entry_frame(spark, ratings), 4, cooccurrence.COSINE)
+    assert_same_rows(found.drop("dot"), brute_force.neighbours(brute_force.cosines(ratings), 4, positive_only=True))
+
+
 def test_jaccard_search_without_any_broadcast_is_exact(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "HARMLESS_KEY_ROWS", 0)
@@ -137,3 +169,17 @@ def test_minhash_scores_are_exact_and_few_close_matches_are_missed(spark):
     assert not found.duplicated(["id", "neighbour"]).any() and (found.id != found.neighbour).all()
     for similarity, share in [(1, 1), (0.5, 0.95), (0.2, 0.7)]:
         assert (found.score >= similarity).sum() >= share * exact.filter(pc.field("score") >= similarity).num_rows
+
+
+@pytest.mark.parametrize("largest_paired", [15, 128, 10_000])
+def test_minhash_gives_the_best_sets_that_share_a_band_however_large_the_bucket(spark, monkeypatch, largest_paired):
+    monkeypatch.setattr(minhash, "MAX_BUCKET_SIZE", largest_paired)
+    random = np.random.default_rng(10)
+    sets = random.random((900, 200)) < np.concatenate([[1, 0.4, 0.3, 0.2], np.full(196, 0.008)])
+    entries, banding = entry_frame(spark, sets), minhash.Banding(6, 3, 2)
+    signatures = minhash.minhash_signatures(entries, ["id"], "feature", banding)
+    keys = np.array([row.band_keys for row in signatures.orderBy("id").collect()])
+    share_a_band = (keys[:, None] == keys).any(axis=2) & ~np.eye(len(sets), dtype=bool)
+    assert np.unique(keys, return_counts=True)[1].max() > 128
+    expected = brute_force.best_per_row(brute_force.jaccards(sets), 5, share_a_band)
+    assert_same_rows(minhash.minhash_neighbours(entries, 5, banding), expected)
