@@ -19,6 +19,7 @@ from starsift.plans import (
     evaluation,
     ingest,
     recommendation,
+    serving,
     similarity,
     tables,
     text,
@@ -41,6 +42,7 @@ _JOB_MODULES = (
     clustering,
     recommendation,
     evaluation,
+    serving,
     streaming,
 )
 

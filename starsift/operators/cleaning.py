@@ -41,6 +41,12 @@ def first_listings(products: DataFrame) -> DataFrame:
     return cleaned.select("parent_asin", "line_no", *LISTING_COLUMNS)
 
 
+def first_lines(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``(parent_asin, line_no)`` of the listings that :func:`clean_products` keeps, without reading their text."""
+    earliest = products.groupBy("parent_asin").agg(F.expr("min(line_no) AS line_no"))
+    return earliest.join(reviews.select("parent_asin").distinct(), "parent_asin")
+
+
 def clean_products(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """The cleaned first listing of every reviewed product."""
     # An inner join stays above the deduplication; a semi join would be pushed below it, onto the repeats.

@@ -33,12 +33,16 @@ def recommend_by_items(ratings: Ratings, item_neighbours: DataFrame, k: int = LI
     return top_lists(tally_unseen(offered, ratings, [F.expr("sum(score) AS score")]), k)
 
 
+def recent_products(train: DataFrame) -> DataFrame:
+    """``(user_id, id)`` for each of a user's latest reviews."""
+    recent = top_per_group(train, ["user_id"], reverse_history_order(), RECENT_HISTORY)
+    return materialize(recent.selectExpr("user_id", "parent_asin AS id"))
+
+
 def recommend_by_content(
-    train: DataFrame, ratings: Ratings, text_neighbours: DataFrame, k: int = LIST_LENGTH
+    voters: DataFrame, ratings: Ratings, text_neighbours: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Let each of the user's latest reviews vote for the products whose text resembles the reviewed one."""
-    recent = top_per_group(train, ["user_id"], reverse_history_order(), RECENT_HISTORY)
-    voters = materialize(recent.selectExpr("user_id", "parent_asin AS id"))
+    """Let each of the user's :func:`recent_products` vote for the products whose text resembles it."""
     lists = pack_offers(text_neighbours, ["id"], "neighbour AS parent_asin", "rank AS place")
     offered = skew_join(voters, lists, "id", "user_id", key_rows=RECENT_HISTORY * ratings.n_users).drop("id")
     votes = tally_unseen(offered, ratings, [F.expr("int(count(place)) AS votes"), F.expr("min(place) AS best_rank")])
@@ -81,17 +85,21 @@ def _recommend_with_long_histories(links: DataFrame, rated: DataFrame, ratings:
             "neighbour", "rating_sum AS next_rating", "parent_asin AS next_product"
         )
         long_links = materialize(skew_join(links, next_up, "neighbour", "user_id"))
-        nominated = _weighted_ratings(links, placed.where(f"NOT ({unread})"), ratings)
-        asked = nominated.join(long_links, "user_id", "left")
-        looked_up = asked.join(placed.where(unread), ["neighbour", "parent_asin"], "left")
-        total = F.expr("max(score) + nvl(sum(similarity * rating_sum), 0D) AS score")
-        lists = materialize(top_lists(looked_up.groupBy("user_id", "parent_asin").agg(total), k))
+        nominated = materialize(_weighted_ratings(links, placed.where(f"NOT ({unread})"), ratings))
+        looked_up = _with_ratings(nominated.join(long_links, "user_id"), placed.where(unread), ratings)
+        parts = nominated.union(looked_up.selectExpr("user_id", "parent_asin", "similarity * rating_sum"))
+        lists = materialize(top_lists(parts.groupBy("user_id", "parent_asin").agg(F.expr("sum(score) AS score")), k))
         open_users, n_open = materialize_counted(_could_still_change(lists.where(f"rank = {k:d}"), long_links))
         finished.append(lists.join(open_users, "user_id", "left_anti"))
         links, depth = links.join(open_users, "user_id", "left_semi"), depth * _DEPTH_GROWTH
     return reduce(DataFrame.union, finished)
 
 
+def _with_ratings(asked: DataFrame, rated: DataFrame, ratings: Ratings) -> DataFrame:
+    """Look up what each ``neighbour`` gave a product. Many users may ask one neighbour about one best seller."""
+    return skew_join(asked, rated, ["neighbour", "parent_asin"], "user_id", key_rows=ratings.n_users)
+
+
 def _could_still_change(last_entries: DataFrame, long_links: DataFrame) -> DataFrame:
     """The users whose list an unread product might enter, on score or on the tie-break by id."""
     ceilings = long_links.groupBy("user_id").agg(
@@ -116,7 +124,7 @@ def predict_by_users(cases: DataFrame, ratings: Ratings, user_neighbours: DataFr
     """Predict each user's one ``(parent_asin, rating)`` from their neighbours' ratings of that product."""
     asked = user_neighbours.withColumnRenamed("id", "user_id").join(cases.select("user_id", "parent_asin"), "user_id")
     rated = ratings.table.selectExpr("user_id AS neighbour", "parent_asin", "rating_sum")
-    return _weighted_mean(cases, asked.join(rated, ["neighbour", "parent_asin"]))
+    return _weighted_mean(cases, _with_ratings(asked, rated, ratings))
 
 
 def _weighted_mean(cases: DataFrame, support: DataFrame) -> DataFrame:

@@ -52,6 +52,13 @@ def route(
     return side_by_side(cases, lists).select(*cases.columns, F.inline(F.array(*map(routed, lists))))
 
 
+def filled_up(users: DataFrame, own: DataFrame, popular: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """``(user_id, rank, parent_asin, source)``: each user's ``own`` list, if any, continued by the ``popular`` one."""
+    warm = users.withColumn("cold_user", F.lit(False))
+    routed = route(warm, {ITEM_KNN: own, POPULARITY: popular}, k=k).where(F.col("method") == ITEM_KNN)
+    return list_entries(routed).drop("method")
+
+
 def list_entries(routed: DataFrame) -> DataFrame:
     """The routed lists as ``(user_id, method, rank, parent_asin, source)``."""
     entries = routed.selectExpr("user_id", "method", "sources", "posexplode(products) AS (place, product)")

@@ -10,9 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.ordering import DEFAULT_SEED
 from starsift.operators.features import interactions
 from starsift.operators.joins import skew_join
 from starsift.operators.neighbours.cooccurrence import COSINE, cooccurrence_neighbours
+from starsift.operators.neighbours.copies import Wanted
+from starsift.operators.neighbours.text import text_neighbours
 from starsift.operators.recommend import baselines, metrics, neighbourhood
 from starsift.operators.recommend.lists import LIST_LENGTH, Ratings
 from starsift.operators.recommend.routing import CONTENT, ITEM_KNN, POPULARITY, RANDOM, USER_KNN, route, side_by_side
@@ -20,6 +23,7 @@ from starsift.operators.recommend.split import MIN_WARM_REVIEWS, Split, cold_sta
 from starsift.workspace import concurrently, materialize, materialize_measured
 
 NEIGHBOURHOOD = 50
+CONTENT_NEIGHBOURS = 100
 TUNED_NEIGHBOURHOODS = (20, 50, 100)
 NEIGHBOUR_METHODS = (ITEM_KNN, USER_KNN)
 ROUTED_METHODS = (POPULARITY, *NEIGHBOUR_METHODS, CONTENT)
@@ -28,12 +32,13 @@ SHOWN_USERS = 5
 
 @dataclass(frozen=True)
 class Settings:
-    """The list length ``k``, the neighbourhood size, and the further sizes that will be tuned over."""
+    """The list length ``k``, the neighbourhood size, further sizes to tune over, and the random lists' seed."""
 
     k: int = LIST_LENGTH
     neighbours: int = NEIGHBOURHOOD
     tuned_neighbours: Sequence[int] = ()
     min_warm_reviews: int = MIN_WARM_REVIEWS
+    seed: int = DEFAULT_SEED
 
 
 class Trial(NamedTuple):
@@ -46,14 +51,14 @@ class Trial(NamedTuple):
 class Study:
     """The recommenders on one split. A model is fitted when it is first needed and then reused.
 
-    ``fit_text_neighbours`` makes the content model. The rating models are fitted for the largest
-    neighbourhood in the settings, so that the smaller ones cost only a filter.
+    ``text_vectors`` gives the products' vectors for the content model. The rating models are
+    fitted for the largest neighbourhood in the settings, so that the smaller ones cost only a filter.
     """
 
-    def __init__(self, split: Split, fit_text_neighbours: Callable[[], DataFrame], settings: Settings) -> None:
+    def __init__(self, split: Split, text_vectors: Callable[[], DataFrame], settings: Settings) -> None:
         self.spark = split.train.sparkSession
         self.settings = settings
-        self._fit_text_neighbours = fit_text_neighbours
+        self._text_vectors = text_vectors
         self._lists: dict[Trial, DataFrame] = {}
 
         bounds = {"longest_history": F.expr("nvl(max(user_reviews), 0)"), "n_users": F.expr("count(*)")}
@@ -81,32 +86,47 @@ class Study:
     @cached_property
     def content_neighbours(self) -> DataFrame:
         """The stored content model."""
-        return materialize(self._fit_text_neighbours())
+        return materialize(self.similar_products())
 
-    def fit_neighbours(self, of: str, by: str) -> DataFrame:
+    def fit_neighbours(self, of: str, by: str, only: Wanted = None) -> DataFrame:
         """The cosine neighbours ``of`` users or products ``by`` their summed ratings along the other."""
         entries = self.ratings.table.selectExpr(f"{of} AS id", f"{by} AS feature", "rating_sum AS value")
         depth = max([self.settings.neighbours, *self.settings.tuned_neighbours])
-        return cooccurrence_neighbours(entries, depth, COSINE).drop("dot")
-
-    def recommend(self, method: str, neighbours: int | None = None, users: DataFrame | None = None) -> DataFrame:
-        """One method's own lists, without routing or filling up, for all users or for some ``user_id`` values."""
-        k, train = self.settings.k, self.split.train
-        own_ratings = replace(self.ratings, table=self._of_users(self.ratings.table, users, "parent_asin"))
+        return cooccurrence_neighbours(entries, depth, COSINE, only).drop("dot")
+
+    def recommend(
+        self, method: str, neighbours: int | None = None, users: DataFrame | None = None, whole_models: bool = False
+    ) -> DataFrame:
+        """One method's own lists, without routing or filling up, for all users or for some distinct ``user_id``.
+
+        For some users, only the neighbour lists that they need are searched for, among all products
+        and users. With ``whole_models`` they are served from the stored models instead.
+        """
+        k, train, whole_models = self.settings.k, self.split.train, whole_models or users is None
+        own = replace(self.ratings, table=self._of_users(self.ratings.table, users, "parent_asin"))
         if method == POPULARITY:
-            return baselines.recommend_popular(baselines.popularity(train), own_ratings, k)
+            return baselines.recommend_popular(baselines.popularity(train), own, k)
         if method == RANDOM:
-            return baselines.recommend_random(train.select("parent_asin").distinct(), own_ratings, k)
+            return baselines.recommend_random(train.select("parent_asin").distinct(), own, k, self.settings.seed)
         if method == ITEM_KNN:
-            return neighbourhood.recommend_by_items(own_ratings, self._nearest(self.item_neighbours, neighbours), k)
+            reviewed = own.table.selectExpr("parent_asin AS id")
+            model = self.item_neighbours if whole_models else self.fit_neighbours("parent_asin", "user_id", reviewed)
+            return neighbourhood.recommend_by_items(own, self._nearest(model, neighbours), k)
         if method == USER_KNN:
-            links = self._of_users(self._nearest(self.user_neighbours, neighbours), users, "neighbour", key="id")
-            return neighbourhood.recommend_by_users(self.ratings, links, k)
+            askers = own.table.selectExpr("user_id AS id")
+            model = self.user_neighbours if whole_models else self.fit_neighbours("user_id", "parent_asin", askers)
+            links = self._of_users(self._nearest(model, neighbours), users, "neighbour", key="id")
+            return neighbourhood.recommend_by_users(self.ratings, links if whole_models else materialize(links), k)
         if method == CONTENT:
-            own_train = self._of_users(train, users, "line_no")
-            return neighbourhood.recommend_by_content(own_train, own_ratings, self.content_neighbours, k)
+            voters = neighbourhood.recent_products(self._of_users(train, users, "line_no"))
+            model = self.content_neighbours if whole_models else self.similar_products(voters.select("id"))
+            return neighbourhood.recommend_by_content(voters, own, model, k)
         raise ValueError(f"Unknown method {method!r}.")
 
+    def similar_products(self, only: Wanted = None, k: int = CONTENT_NEIGHBOURS) -> DataFrame:
+        """The content model's lists, for all products or ``only`` some."""
+        return text_neighbours(self._text_vectors(), k, only)
+
     def prepare(self, methods: Iterable[str]) -> None:
         """Compute, side by side, all lists that :meth:`routed` with these methods and :meth:`tuning` need."""
         if self.settings.tuned_neighbours:
@@ -117,7 +137,8 @@ class Study:
         warm = self.split.test.where(f"user_reviews >= {self.settings.min_warm_reviews:d}")
 
         def compute(trial: Trial) -> DataFrame:
-            return materialize(self.recommend(*trial, users=None if trial.method in (POPULARITY, RANDOM) else warm))
+            users = None if trial.method in (POPULARITY, RANDOM) else warm
+            return materialize(self.recommend(*trial, users=users, whole_models=True))
 
         _, *lists = concurrently(self.spark, lambda: self.cases, *(partial(compute, trial) for trial in missing))
         self._lists.update(zip(missing, lists))
@@ -169,7 +190,7 @@ class Study:
         methods = (POPULARITY, RANDOM, ITEM_KNN, USER_KNN, CONTENT)
 
         def compute(method: str) -> DataFrame:
-            return materialize(self.recommend(method, users=active))
+            return materialize(self.recommend(method, users=active, whole_models=bool(self._lists)))
 
         lists = concurrently(self.spark, *(partial(compute, method) for method in methods))
         per_user = side_by_side(active, dict(zip(methods, lists)))

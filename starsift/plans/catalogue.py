@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import newest_first
-from starsift.operators import lookups, search
+from starsift.operators import cleaning, lookups, search
 from starsift.operators.features import review_counts
 from starsift.operators.ranking import with_position
 from starsift.plans.shop import Shop
-from starsift.reporting import report_figures
-from starsift.workspace import materialize_measured
+from starsift.reporting import timed_answers
 
 DEFAULT_KEYWORD = "headphone"
 
@@ -56,7 +54,11 @@ def keyword_search(
     regex: bool = False,
 ) -> DataFrame:
     """The products that mention a keyword, with a flag for each searched column."""
-    found = search.keyword_search(Shop(spark, data_dir).products, keyword, columns, regex)
+    shop = Shop(spark, data_dir)
+    listings = shop.table("products").fillna("", ["title", "main_category", "store"])
+    # Searching comes first, so that no description is shuffled.
+    mentions = search.keyword_search(listings, keyword, columns, regex)
+    found = mentions.join(cleaning.first_lines(listings, shop.reviews), ["parent_asin", "line_no"])
     return found.select("parent_asin", "title", *(f"in_{name}" for name in columns))
 
 
@@ -89,33 +91,26 @@ def catalogue_query_suite(
         ).first()
         product, user = first_product if product is None else product, first_user if user is None else user
 
-    answers = _standard_answers(reviews, products, product, user, keyword, limit)
-    stacked, counts = materialize_measured(
-        reduce(
-            lambda above, below: above.unionByName(below, allowMissingColumns=True),
-            (rows.withColumn("question", F.lit(question)) for question, rows in answers.items()),
-        ),
-        **{question: F.count_if(F.col("question") == question) for question in answers},
-    )
-    report_figures("Rows per question", **counts)
+    stacked = timed_answers("question", _standard_answers(reviews, products, product, user, keyword, limit))
     # One order serves all questions, as each leaves null the columns that it does not sort by.
     order = [*newest_first(), "parent_asin", F.asc_nulls_first("rating")]
-    numbered = with_position(stacked, order, within=["question"], group_rows=max(counts.values()))
+    numbered = with_position(stacked, order, within=["question"], group_rows=stacked.count())
     return numbered.select("question", "position", "parent_asin", "title", "rating", "ts", "n")
 
 
 def _standard_answers(
     reviews: DataFrame, products: DataFrame, product: str | None, user: str | None, keyword: str, limit: int
-) -> dict[str, DataFrame]:
+) -> dict[str, Callable[[], DataFrame]]:
     """The rows that answer each question. The filters on product and user reach the scans."""
     is_product = F.col("parent_asin") == F.lit(product)
     of_product = reviews.where(is_product)
     newest = of_product.orderBy(*newest_first()).limit(limit)
+    of_user, n_rows = reviews.where(F.col("user_id") == F.lit(user)), F.expr("count(*) AS n")
     return {
-        "info": products.where(is_product).select("parent_asin", "title"),
-        "recent": newest.select("parent_asin", "title", "rating", "ts", "line_no"),
-        "search": search.keyword_search(products, keyword).select("parent_asin", "title"),
-        "history": reviews.where(F.col("user_id") == F.lit(user)).select("parent_asin", "rating", "ts", "line_no"),
-        "stats": of_product.groupBy("parent_asin").agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS n")),
-        "breakdown": of_product.groupBy("parent_asin", "rating").agg(F.expr("count(*) AS n")),
+        "info": lambda: products.where(is_product).select("parent_asin", "title"),
+        "recent": lambda: newest.select("parent_asin", "title", "rating", "ts", "line_no"),
+        "search": lambda: search.keyword_search(products, keyword).select("parent_asin", "title"),
+        "history": lambda: of_user.select("parent_asin", "rating", "ts", "line_no"),
+        "stats": lambda: of_product.groupBy("parent_asin").agg(F.expr("avg(rating) AS rating"), n_rows),
+        "breakdown": lambda: of_product.groupBy("parent_asin", "rating").agg(n_rows),
     }

@@ -1,12 +1,14 @@
 """Jobs that split reviews, fit recommenders and give their lists.
 
 All models are fitted on the train part of :func:`holdout_split`, and no list holds a product that
-its user reviewed there.
+its user reviewed there. Where a job takes ``only``, it builds just the lists of those ids, which are
+the same as in a full run.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,19 +17,22 @@ from starsift.operators.neighbours.text import text_neighbours
 from starsift.operators.ranking import seeded_sample, with_position
 from starsift.operators.recommend import baselines, latent, routing, split
 from starsift.operators.recommend.lists import LIST_LENGTH
-from starsift.operators.recommend.study import NEIGHBOURHOOD, SHOWN_USERS, Settings, Study
+from starsift.operators.recommend.study import CONTENT_NEIGHBOURS, NEIGHBOURHOOD, SHOWN_USERS, Settings, Study
 from starsift.operators.text_features import CONTENT_TEXT
 from starsift.plans.shop import Shop
+from starsift.reporting import summary_table
+
+Ids = Sequence[str] | None
 
-CONTENT_NEIGHBOURS = 100
 TEST_SAMPLE_SIZE = 2000
 
 
 def open_study(spark: SparkSession, data_dir: str, random_split: bool = False, **settings: object) -> Study:
     """The :class:`Study` of a data folder; ``settings`` are fields of :class:`Settings`."""
     hold_out = split.split_at_random if random_split else split.split_by_time
-    fit_text_neighbours = partial(_text_neighbours, spark, data_dir, CONTENT_NEIGHBOURS)
-    return Study(hold_out(Shop(spark, data_dir).rated_reviews), fit_text_neighbours, Settings(**settings))
+    shop = Shop(spark, data_dir)
+    text_model = cache(lambda: shop.tfidf(CONTENT_TEXT))
+    return Study(hold_out(shop.rated_reviews), lambda: text_model().vectors(), Settings(**settings))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,50 +73,55 @@ def popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(baselines.popularity(_split(spark, data_dir).train), best_first("parent_asin"), name="rank")
 
 
-def item_neighbours(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURHOOD) -> DataFrame:
+def item_neighbours(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURHOOD, only: Ids = None) -> DataFrame:
     """The item-based model: every product's nearest products by cosine of their users' ratings."""
     study = open_study(spark, data_dir, neighbours=neighbours)
-    return study.fit_neighbours(of="parent_asin", by="user_id").withColumnRenamed("id", "parent_asin")
+    return study.fit_neighbours(of="parent_asin", by="user_id", only=only).withColumnRenamed("id", "parent_asin")
 
 
-def user_neighbours(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURHOOD) -> DataFrame:
+def user_neighbours(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURHOOD, only: Ids = None) -> DataFrame:
     """The user-based model: every user's nearest users by cosine of their ratings."""
     study = open_study(spark, data_dir, neighbours=neighbours)
-    return study.fit_neighbours(of="user_id", by="parent_asin").withColumnRenamed("id", "user_id")
+    return study.fit_neighbours(of="user_id", by="parent_asin", only=only).withColumnRenamed("id", "user_id")
 
 
-def content_neighbours(spark: SparkSession, data_dir: str, neighbours: int = CONTENT_NEIGHBOURS) -> DataFrame:
+def content_neighbours(
+    spark: SparkSession, data_dir: str, neighbours: int = CONTENT_NEIGHBOURS, only: Ids = None
+) -> DataFrame:
     """The content model: every product's nearest products by TF-IDF cosine of title and description."""
-    return _text_neighbours(spark, data_dir, neighbours).withColumnRenamed("id", "parent_asin")
+    vectors = Shop(spark, data_dir).tfidf(CONTENT_TEXT).vectors()
+    return text_neighbours(vectors, neighbours, only).withColumnRenamed("id", "parent_asin")
 
 
-def rec_popularity(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def rec_popularity(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, only: Ids = None) -> DataFrame:
     """Recommend to every user the most popular products."""
-    return open_study(spark, data_dir, k=k).recommend(routing.POPULARITY)
+    return _own_lists(spark, data_dir, routing.POPULARITY, only, k=k)
 
 
-def rec_random(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def rec_random(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, only: Ids = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Recommend to every user random products, the floor that any model has to beat."""
-    return open_study(spark, data_dir, k=k).recommend(routing.RANDOM)
+    return _own_lists(spark, data_dir, routing.RANDOM, only, k=k, seed=seed)
 
 
 def rec_item_knn(
-    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, neighbours: int = NEIGHBOURHOOD
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, neighbours: int = NEIGHBOURHOOD, only: Ids = None
 ) -> DataFrame:
     """Recommend to every user the products most similar, by co-ratings, to those they reviewed."""
-    return open_study(spark, data_dir, k=k, neighbours=neighbours).recommend(routing.ITEM_KNN)
+    return _own_lists(spark, data_dir, routing.ITEM_KNN, only, k=k, neighbours=neighbours)
 
 
 def rec_user_knn(
-    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, neighbours: int = NEIGHBOURHOOD
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, neighbours: int = NEIGHBOURHOOD, only: Ids = None
 ) -> DataFrame:
     """Recommend to every user the products that their most similar users rated best."""
-    return open_study(spark, data_dir, k=k, neighbours=neighbours).recommend(routing.USER_KNN)
+    return _own_lists(spark, data_dir, routing.USER_KNN, only, k=k, neighbours=neighbours)
 
 
-def rec_content(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def rec_content(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, only: Ids = None) -> DataFrame:
     """Recommend to every user products whose text resembles the last five products they reviewed."""
-    return open_study(spark, data_dir, k=k).recommend(routing.CONTENT)
+    return _own_lists(spark, data_dir, routing.CONTENT, only, k=k)
 
 
 def rec_cold_items(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -153,5 +163,6 @@ def _split(spark: SparkSession, data_dir: str) -> split.Split:
     return split.split_by_time(Shop(spark, data_dir).rated_reviews)
 
 
-def _text_neighbours(spark: SparkSession, data_dir: str, neighbours: int) -> DataFrame:
-    return text_neighbours(Shop(spark, data_dir).tfidf(CONTENT_TEXT).vectors(), neighbours)
+def _own_lists(spark: SparkSession, data_dir: str, method: str, only: Ids, **settings: object) -> DataFrame:
+    users = None if only is None else summary_table(spark, zip(set(only)), "user_id string")
+    return open_study(spark, data_dir, **settings).recommend(method, users=users)

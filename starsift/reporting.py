@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starsift.workspace import materialize_counted
+
 logger = logging.getLogger("starsift")
 
 MAX_LOGGED_ROWS = 100
@@ -29,6 +34,17 @@ def report_table(title: str, table: DataFrame) -> None:
     logger.info("%s:\n  %s", title, "\n  ".join(lines))
 
 
+def timed_answers(label: str, answers: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Compute answers in turn, log the rows and seconds of each, and stack them with their name as ``label``."""
+    parts = []
+    for name, answer in answers.items():
+        start = time.perf_counter()
+        rows, n_rows = materialize_counted(answer().withColumn(label, F.lit(name)))
+        report_figures(f"{label.capitalize()} {name}", rows=n_rows, seconds=round(time.perf_counter() - start, 3))
+        parts.append(rows)
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few computed rows as a DataFrame. Going through Arrow avoids starting Python workers for them."""
     struct = StructType.fromDDL(schema)

@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from starsift.functions.values import utc_date
 from starsift.operators import features
-from starsift.operators.cleaning import first_listings
+from starsift.operators.cleaning import clean_reviews, first_listings
+from starsift.operators.joins import skew_join
 from starsift.operators.lookups import RECENT_REVIEWS, recent_reviews
-from starsift.sources.tables import read_table
+from starsift.operators.recommend.lists import LIST_LENGTH
+from starsift.operators.recommend.live import LiveModel
+from starsift.sources.tables import read_table, write_parquet
 from starsift.sources.versioned import VersionedTable
 from starsift.streaming.streams import FILES_PER_BATCH, StreamOutput, feed_stream, review_stream
-from starsift.workspace import materialize
+from starsift.workspace import materialize, materialize_counted
 
 _RECENT_SCHEMA = "parent_asin string, rank int, line_no bigint, rating double, title string, ts timestamp"
+_HISTORY_SCHEMA = "from_feed boolean, review_id bigint, user_id string, parent_asin string"
+_LIST_SCHEMA = "user_id string, entries array<struct<rank: int, parent_asin: string, source: string>>"
 
 
 def stream_append_reviews(
@@ -105,3 +110,48 @@ def stream_recent_reviews(
         return recent_reviews(arrived.unionByName(touched), limit).select(stored.columns)
 
     return output.upsert(reviews, table, rerank)
+
+
+def stream_recommendations(
+    spark: SparkSession,
+    landing_dir: str,
+    data_dir: str,
+    out_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Publish every user's list in ``recommendations_live`` and keep the lists current from a feed.
+
+    The first run fits the item-based model and the popularity ranking on all reviews under
+    ``data_dir`` and stores them. After each batch, the lists of its users are made anew from that
+    model and their grown histories. Later runs resume without fitting again.
+    """
+    output = StreamOutput(out_dir, "recommendations_live", interval)
+    # One row per user, so that a list which gets shorter is replaced whole.
+    lists = VersionedTable(spark, output.path, ("user_id",), _LIST_SCHEMA)
+    histories = VersionedTable(spark, f"{output.path}_histories", ("from_feed", "review_id"), _HISTORY_SCHEMA)
+    model_dir = f"{output.path}_model"
+
+    def packed_lists(reviews: DataFrame) -> DataFrame:
+        model = LiveModel(*(spark.read.parquet(f"{model_dir}/{name}") for name in LiveModel._fields))
+        listed = model.lists(reviews.select("user_id", "parent_asin"), k).groupBy("user_id")
+        packed = listed.agg(F.expr("sort_array(collect_list((rank, parent_asin, source))) AS entries"))
+        return reviews.select("user_id").distinct().join(packed, "user_id", "left")
+
+    if not lists.versions():
+        rated = features.rated_reviews(clean_reviews(read_table(spark, data_dir, "reviews")))
+        for name, table in LiveModel.fit(rated)._asdict().items():
+            write_parquet(table, model_dir, name)
+        histories.upsert(rated.selectExpr("false AS from_feed", "line_no AS review_id", "user_id", "parent_asin"), 0)
+        lists.upsert(packed_lists(histories.read()), 0)
+
+    def relist(arrived: DataFrame, number: int) -> DataFrame:
+        arrived, n_arrived = materialize_counted(arrived)
+        histories.upsert(arrived, number)
+        known, users = histories.read(before=number + 1), arrived.select("user_id").distinct()
+        return packed_lists(skew_join(known, users, "user_id", "review_id", "left_semi", lookup_rows=n_arrived))
+
+    feed = features.rated_reviews(feed_stream(spark, landing_dir, files_per_batch, "user_id", "parent_asin", "rating"))
+    reviews = feed.selectExpr("true AS from_feed", "feed_id AS review_id", "user_id", "parent_asin")
+    return output.upsert(reviews, lists, relist, first_version=1).selectExpr("user_id", "inline(entries)")

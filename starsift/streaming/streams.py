@@ -55,14 +55,19 @@ class StreamOutput:
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
 
     def upsert(
-        self, changes: DataFrame, table: VersionedTable, rewrite: Callable[[DataFrame, int], DataFrame] | None = None
+        self,
+        changes: DataFrame,
+        table: VersionedTable,
+        rewrite: Callable[[DataFrame, int], DataFrame] | None = None,
+        first_version: int = 0,
     ) -> DataFrame:
-        """Store each batch of changed rows as the update with the batch's number, and return the table.
+        """Store each batch of changed rows as an update, numbered from ``first_version``, and return the table.
 
         ``rewrite`` turns a batch and its number into the rows to store.
         """
 
-        def store(batch: DataFrame, number: int) -> None:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            number = first_version + batch_id
             if not table.upsert(rewrite(batch, number) if rewrite else batch, number):
                 # A replayed batch is already stored, but has to be read for Spark to commit its state.
                 batch.write.format("noop").mode("append").save()

@@ -3,6 +3,7 @@
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starsift.operators.linalg.matrices import SparseRows, as_lists
@@ -31,6 +32,14 @@ def entry_frame(spark, matrix):
     return spark.createDataFrame(pa.table({"id": rows, "feature": columns, "value": matrix[rows, columns] * 1.0}))
 
 
+def write_shop(data_root, folder, rows):
+    """A data folder whose tables hold just the given rows, by table name."""
+    for name in TABLES:
+        schema = pq.read_schema(data_root / "sf0.001" / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def run_sql(data_dir, statement):
     """The result of a statement over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

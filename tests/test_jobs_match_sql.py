@@ -10,9 +10,9 @@ from tests.support import assert_same_rows, run_sql
 
 
 def jobs_with_sql():
-    """A job's SQL is the constant of its name in the ``_sql`` module beside it."""
+    """A batch job's SQL is the constant of its name in the ``_sql`` module beside it."""
     for name, job in find_jobs().items():
-        if importlib.util.find_spec(f"{job.__module__}_sql"):
+        if job.__module__.startswith("starsift.plans.") and importlib.util.find_spec(f"{job.__module__}_sql"):
             statement = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
             if statement:
                 yield pytest.param(job, statement, id=name)

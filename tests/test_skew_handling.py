@@ -1,14 +1,19 @@
 """The operators that split hot keys give the same rows as their plain counterparts."""
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starsift.operators import joins, lookups, ranking, search
+from starsift.operators.neighbours import cooccurrence
 from starsift.operators.ranking import with_position
+from starsift.operators.recommend import neighbourhood
+from starsift.operators.recommend.lists import Ratings
 from starsift.plans import catalogue, catalogue_sql, charts, recommendation
 from starsift.plans.shop import Shop
-from tests.support import assert_same_rows, frame, run_sql
+from tests import brute_force
+from tests.support import assert_same_rows, entry_frame, frame, run_sql
 
 
 @pytest.fixture
@@ -47,6 +52,35 @@ def test_salting_spreads_the_hot_key(spark, monkeypatch, many_partitions):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_a_best_sellers_champions_are_spread_over_partitions(spark, monkeypatch, many_partitions):
+    """Two in five users hold the best seller. All of those have the first user, who holds nothing else, nearest."""
+    ratings = np.column_stack([np.arange(500) < 200, np.diag(np.arange(500) / 100)])
+    entries, spreads = entry_frame(spark, ratings), {}
+    for limit in ("MAX_BROADCAST_ROWS", "HARMLESS_KEY_ROWS"):
+        monkeypatch.setattr(joins, limit, 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(cooccurrence, "MAX_RARE_HOLDERS", 50)
+
+    def watched_join(facts, lookup, key, *arguments, **options):
+        joined = joins.skew_join(facts, lookup, key, *arguments, **options)
+        by_key = joined.withColumn("part", F.spark_partition_id()).groupBy(key)
+        hottest = by_key.agg(F.count("*").alias("n"), F.count_distinct("part")).orderBy(F.desc("n")).first()
+        spreads[str(key)] = hottest[-2:]
+        return joined
+
+    for module in (cooccurrence, neighbourhood):
+        monkeypatch.setattr(module, "skew_join", watched_join)
+    expected = brute_force.neighbours(brute_force.cosines(ratings), 3, positive_only=True)
+    assert_same_rows(cooccurrence.cooccurrence_neighbours(entries, 3, cooccurrence.COSINE).drop("dot"), expected)
+    cases = spark.range(200).selectExpr("id AS user_id", "0L AS parent_asin", "5D AS rating")
+    known = Ratings(entries.toDF("user_id", "parent_asin", "rating_sum"), 2, 500)
+    predicted = neighbourhood.predict_by_users(cases, known, spark.createDataFrame(expected)).collect()
+    assert [(row.predicted, row.n_support) for row in predicted] == [(1, 3)] * 200
+    for key in ("shorter", ["longer", "feature"], "m_slot", ["neighbour", "parent_asin"]):
+        n_rows, n_partitions = spreads[str(key)]
+        assert n_rows >= 190 and n_partitions >= 5
+
+
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_positions_across_partitions_equal_a_window(spark, many_partitions, within):
     rows, order = skewed_rows(spark).dropna(), [F.desc(F.hash("id") % 10), "id"]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.plans import catalogue_sql, shop_sql, tables_sql
-from starsift.streaming import jobs
+from starsift.streaming import jobs, jobs_sql
 from tests.support import assert_same_rows, run_sql
 
 REVIEWS_PER_DAY = f"""
@@ -22,6 +22,7 @@ STREAMS = {
     jobs.stream_reviews_per_day: ("review_feed", REVIEWS_PER_DAY),
     jobs.stream_product_features: ("reviews", tables_sql.PRODUCT_FEATURES),
     jobs.stream_recent_reviews: ("reviews", f"SELECT * EXCLUDE text FROM ({catalogue_sql.RECENT_REVIEWS})"),
+    jobs.stream_recommendations: ("review_feed", jobs_sql.STREAM_RECOMMENDATIONS),
 }
 
 
@@ -41,7 +42,7 @@ def test_stream_equals_the_batch_result_after_a_crash(spark, odd_shop, tmp_path,
         pieces[2] = pa.concat_tables([pieces[2], pieces[0]])
     landing, out = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()
-    extra = {"data_dir": odd_shop} if job is jobs.stream_product_features else {}
+    extra = {"data_dir": odd_shop} if job in (jobs.stream_product_features, jobs.stream_recommendations) else {}
     run = partial(job, spark, landing_dir=str(landing), out_dir=str(out), files_per_batch=1, **extra)
 
     pq.write_table(pieces[0], landing / "0.parquet")
