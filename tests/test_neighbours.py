@@ -6,7 +6,7 @@ import pytest
 
 from starsift.operators import joins
 from starsift.operators.linalg import blocks, matrices
-from starsift.operators.neighbours import cooccurrence, dense, minhash
+from starsift.operators.neighbours import cooccurrence, dense, minhash, text, text_cells
 from starsift.operators.neighbours.selection import Metric
 from starsift.operators.neighbours.text import approximate_text_neighbours, text_matches, text_neighbours
 from tests import brute_force
@@ -100,7 +100,14 @@ def text_vectors(seed, n_texts):
     return counts / np.linalg.norm(counts, axis=1, keepdims=True)
 
 
-def test_sharded_text_search_is_exact(spark):
+@pytest.fixture(params=["all shards", "pruned by cells"])
+def text_route(request, monkeypatch):
+    if request.param == "pruned by cells":
+        monkeypatch.setattr(text, "MIN_PRUNED_PROBES", 1)
+        monkeypatch.setattr(text_cells, "CELL_TEXTS", 1)
+
+
+def test_sharded_text_search_is_exact(spark, text_route):
     texts = text_vectors(3, 450)
     expected = brute_force.neighbours(texts @ texts.T, 7, positive_only=True)
     assert_same_rows(text_neighbours(vector_frame(spark, texts, sparse=True), 7), expected)
@@ -116,7 +123,7 @@ def test_approximate_text_search_has_exact_scores_and_the_recall_asked_for(spark
     assert (found.score >= np.sort(scores)[found.id, -8] - 1e-12).sum() >= 0.85 * n_exact
 
 
-def test_matching_new_texts_against_known_ones(spark):
+def test_matching_new_texts_against_known_ones(spark, text_route):
     known, new = text_vectors(3, 450), text_vectors(4, 30)
     found = text_matches(vector_frame(spark, new, sparse=True), vector_frame(spark, known, sparse=True), 7)
     assert_same_rows(found, brute_force.best_per_row(new @ known.T, 7, new @ known.T > 0))
