@@ -17,7 +17,7 @@ _NOISE = 1e-12
 
 
 def _filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return materialize(rows.fillna(0, list(columns)))
+    return materialize(rows).fillna(0, list(columns))
 
 
 def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

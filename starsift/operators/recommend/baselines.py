@@ -19,7 +19,14 @@ POPULAR_HEAD = 500
 
 def popularity(train: DataFrame) -> DataFrame:
     """Each product's ``score``: its mean rating, damped by the logarithm of its review count."""
-    stats = train.groupBy("parent_asin").agg(F.expr("count(*) AS n_reviews"), F.expr("avg(rating) AS avg_rating"))
+    return popularity_of_interactions(train.selectExpr("parent_asin", "1 AS n_reviews", "rating AS rating_sum"))
+
+
+def popularity_of_interactions(interactions: DataFrame) -> DataFrame:
+    """:func:`popularity` from rows that each stand for ``n_reviews`` with a ``rating_sum``."""
+    stats = interactions.groupBy("parent_asin").agg(
+        F.expr("sum(n_reviews) AS n_reviews"), F.expr("sum(rating_sum) / sum(n_reviews) AS avg_rating")
+    )
     return stats.withColumn("score", F.expr("avg_rating * log1p(n_reviews)"))
 
 

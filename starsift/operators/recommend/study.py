@@ -62,16 +62,27 @@ class Study:
         self._lists: dict[Trial, DataFrame] = {}
 
         bounds = {"longest_history": F.expr("nvl(max(user_reviews), 0)"), "n_users": F.expr("count(*)")}
-        train, (test, measured) = concurrently(
-            self.spark, partial(materialize, split.train), partial(materialize_measured, split.test, **bounds)
+        matrix, (self.test, measured) = concurrently(
+            self.spark,
+            partial(materialize, interactions(split.train)),
+            partial(materialize_measured, split.test, **bounds),
         )
-        self.split = Split(train, test)
-        self.ratings = Ratings(materialize(interactions(train)), **measured)
+        self.ratings, self._train = Ratings(matrix, **measured), split.train
+
+    @cached_property
+    def train(self) -> DataFrame:
+        """The stored train reviews. The rating models and the baselines need only their matrix."""
+        return materialize(self._train)
+
+    @property
+    def popularity(self) -> DataFrame:
+        """Every train product's popularity ``score``."""
+        return baselines.popularity_of_interactions(self.ratings.table)
 
     @cached_property
     def cases(self) -> DataFrame:
         """The test rows with their cold-start flags."""
-        return materialize(cold_start_flags(self.split, self.settings.min_warm_reviews))
+        return materialize(cold_start_flags(Split(self.train, self.test), self.settings.min_warm_reviews))
 
     @cached_property
     def item_neighbours(self) -> DataFrame:
@@ -102,12 +113,13 @@ class Study:
         For some users, only the neighbour lists that they need are searched for, among all products
         and users. With ``whole_models`` they are served from the stored models instead.
         """
-        k, train, whole_models = self.settings.k, self.split.train, whole_models or users is None
+        k, whole_models = self.settings.k, whole_models or users is None
         own = replace(self.ratings, table=self._of_users(self.ratings.table, users, "parent_asin"))
         if method == POPULARITY:
-            return baselines.recommend_popular(baselines.popularity(train), own, k)
+            return baselines.recommend_popular(self.popularity, own, k)
         if method == RANDOM:
-            return baselines.recommend_random(train.select("parent_asin").distinct(), own, k, self.settings.seed)
+            products = self.ratings.table.select("parent_asin").distinct()
+            return baselines.recommend_random(products, own, k, self.settings.seed)
         if method == ITEM_KNN:
             reviewed = own.table.selectExpr("parent_asin AS id")
             model = self.item_neighbours if whole_models else self.fit_neighbours("parent_asin", "user_id", reviewed)
@@ -118,7 +130,7 @@ class Study:
             links = self._of_users(self._nearest(model, neighbours), users, "neighbour", key="id")
             return neighbourhood.recommend_by_users(self.ratings, links if whole_models else materialize(links), k)
         if method == CONTENT:
-            voters = neighbourhood.recent_products(self._of_users(train, users, "line_no"))
+            voters = neighbourhood.recent_products(self._of_users(self.train, users, "line_no"))
             model = self.content_neighbours if whole_models else self.similar_products(voters.select("id"))
             return neighbourhood.recommend_by_content(voters, own, model, k)
         raise ValueError(f"Unknown method {method!r}.")
@@ -134,7 +146,7 @@ class Study:
         wanted = {Trial(method, self.settings.neighbours) for method in methods} | set(self._tuning_trials)
         missing = sorted(wanted - set(self._lists))
         # Routing gives a cold user the popularity list in place of every model's.
-        warm = self.split.test.where(f"user_reviews >= {self.settings.min_warm_reviews:d}")
+        warm = self.test.where(f"user_reviews >= {self.settings.min_warm_reviews:d}")
 
         def compute(trial: Trial) -> DataFrame:
             users = None if trial.method in (POPULARITY, RANDOM) else warm
@@ -147,7 +159,7 @@ class Study:
         """Every test case with its final list by each method; ``methods`` must include popularity."""
         self.prepare(methods)
         lists = {method: self._lists[Trial(method, self.settings.neighbours)] for method in methods}
-        cold = baselines.cold_products(self.split.train, self.settings.k, self.settings.min_warm_reviews)
+        cold = baselines.cold_products(self.train, self.settings.k, self.settings.min_warm_reviews)
         return route(self.cases, lists, [row.parent_asin for row in sorted(cold.collect())], self.settings.k)
 
     def tuning(self) -> DataFrame:
@@ -176,7 +188,7 @@ class Study:
 
     def split_sizes(self) -> DataFrame:
         """One row with the numbers of train rows, test rows, train users and train products."""
-        return self.split.train.selectExpr(
+        return self.train.selectExpr(
             "count(*) AS train_rows",
             f"{self.ratings.n_users}L AS test_rows",
             "count(DISTINCT user_id) AS train_users",
@@ -185,7 +197,7 @@ class Study:
 
     def most_active_users(self, n_users: int = SHOWN_USERS) -> DataFrame:
         """All five methods' own lists, rank by rank, for the users with the most train reviews."""
-        counts = self.split.test.selectExpr("user_id", "user_reviews AS n_reviews")
+        counts = self.test.selectExpr("user_id", "user_reviews AS n_reviews")
         active = materialize(counts.orderBy(F.desc("n_reviews"), "user_id").limit(n_users))
         methods = (POPULARITY, RANDOM, ITEM_KNN, USER_KNN, CONTENT)
 

@@ -232,7 +232,7 @@ def silhouette_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scaled_points(features: DataFrame, key: str, measures: Sequence[str]) -> Points:
-    return Points.collapse(dense_vectors(standardize(features.select(key, *measures), measures), key, measures))
+    return Points.collapse(dense_vectors(standardize(features, measures), key, measures))
 
 
 def _possible_counts(cluster_counts: Sequence[int], points: Points) -> list[int]:

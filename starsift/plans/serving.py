@@ -13,7 +13,6 @@ from starsift.operators import lookups, search
 from starsift.operators.features import review_counts
 from starsift.operators.joins import skew_join
 from starsift.operators.ranking import top_overall, with_position
-from starsift.operators.recommend.baselines import popularity
 from starsift.operators.recommend.lists import LIST_LENGTH
 from starsift.operators.recommend.routing import POPULARITY
 from starsift.operators.recommend.study import ROUTED_METHODS, Study
@@ -129,8 +128,8 @@ def _user_answers(study: Study, requests: DataFrame, method: str) -> DataFrame:
     lists = study.recommend(method, users=users).withColumnRenamed("votes", "score")
     lists = lists.selectExpr("user_id", "rank", "parent_asin", "double(score) AS score")
     if method == POPULARITY:
-        best = top_overall(popularity(study.split.train), best_first("parent_asin"), study.settings.k)
-        newcomers = users.join(study.split.test, "user_id", "left_anti")
+        best = top_overall(study.popularity, best_first("parent_asin"), study.settings.k)
+        newcomers = users.join(study.test, "user_id", "left_anti")
         places = newcomers.selectExpr("user_id", f"explode(sequence(1, {study.settings.k:d})) AS rank")
         lists = lists.union(places.join(F.broadcast(best), "rank").select(lists.columns))
     return skew_join(requests.select("lookup_id", "user_id"), lists, "user_id", "lookup_id").drop("user_id")

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach.
@@ -48,9 +51,11 @@ def output_dir(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder and cut their lineage, unless they have just come from there."""
+    if rows not in _materialized:
+        shared_dir(rows.sparkSession)
+        _materialized.add(rows := rows.checkpoint())
+    return rows
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -62,8 +67,10 @@ def store(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the aggregates ``measures`` in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    observation, aggregates = Observation(), [value.alias(name) for name, value in measures.items()]
+    if rows in _materialized:
+        return rows, rows.agg(*aggregates).first().asDict()
+    stored = materialize(rows.observe(observation, *aggregates))
     return stored, observation.get
 
 
