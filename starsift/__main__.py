@@ -7,7 +7,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -47,10 +47,10 @@ _JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and returns a DataFrame."""
     jobs = {}
-    for module in _JOB_MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 hints = typing.get_type_hints(function)
@@ -68,11 +68,11 @@ def _option_kind(hint: object) -> dict[str, object]:
     return {"action": argparse.BooleanOptionalAction} if hint is bool else {"type": hint}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with one option per parameter."""
-    parser = argparse.ArgumentParser(prog="starsift", description="Product-review analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="starsift", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -91,9 +91,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run the job of ``modules`` that the arguments name."""
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, result_dir, n_shown = (arguments.pop(name) for name in ("job", "result_dir", "show"))
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.INFO)
