@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 FEISTEL_ROUNDS = 10
 
-_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 # The days from 1900-01-01 to 2099-12-31 number 73,049, which is 17 times 4,297.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 # A number stands alone if it does not continue a word or a longer dotted or dashed number.
@@ -182,18 +181,28 @@ def _write_social_security(_: Column, symbols: Column) -> Column:
 
 
 def _north_american_phone() -> Format:
-    # The area code and the exchange begin with 2 to 9.
-    lowest = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
-    code = "[2-9][0-9]{2}"
-    return Format(
-        "phone",
-        rf"(?:\+1[ .-]?|1[.-])?(?:\({code}\) ?|{code}[.-]){code}[ .-][0-9]{{4}}|\+1 ?{code} ?{code}[ -]?[0-9]{{4}}",
-        lambda value: (
-            F.zip_with(F.slice(_digits(value), -10, 10), F.lit(lowest), lambda digit, low: digit - low),
-            F.lit([10 - low for low in lowest]),
-        ),
-        lambda value, symbols: _fill_end(value, F.zip_with(symbols, F.lit(lowest), lambda digit, low: digit + low)),
-    )
+    """Area codes and exchanges begin with 2 to 9. After a +1, any ten digits are taken for a phone number."""
+    code, anything = "[2-9][0-9]{2}", "[0-9]{3}"
+    national = rf"(?:1[.-])?(?:\({code}\) ?|{code}[.-]){code}[ .-][0-9]{{4}}"
+    international = rf"\+1[ .-]?(?:\({anything}\)|{anything})[ .-]?{anything}[ .-]?[0-9]{{4}}"
+
+    def digits(value: Column) -> Column:
+        return F.slice(_digits(value), -10, 10)
+
+    def by_class(value: Column, free: int, low: int, high: int) -> Column:
+        """The first digit of a code stays below 2 or at least 2, as it was."""
+        return F.transform(
+            digits(value), lambda digit, at: F.when(~at.isin(0, 3), free).when(digit < 2, low).otherwise(high)
+        )
+
+    def read(value: Column) -> tuple[Column, Column]:
+        symbols = F.zip_with(digits(value), by_class(value, 0, 0, 2), lambda digit, lowest: digit - lowest)
+        return symbols, by_class(value, 10, 2, 8)
+
+    def write(value: Column, symbols: Column) -> Column:
+        return _fill_end(value, F.zip_with(symbols, by_class(value, 0, 0, 2), lambda symbol, lowest: symbol + lowest))
+
+    return Format("phone", f"{national}|{international}", read, write)
 
 
 def _by_octet_width(value: Column, choices: Sequence[int]) -> Column:
@@ -241,7 +250,7 @@ def _read_mailbox(value: Column) -> tuple[Column, Column]:
     numbers = F.transform(_mailbox_characters(value), lambda character: F.conv(character, 36, 10).cast("int"))
     return (
         F.transform(numbers, lambda number: F.when(number < 10, number).otherwise(number - 10)),
-        F.transform(numbers, lambda number: F.when(number < 10, 10).otherwise(len(_LETTERS))),
+        F.transform(numbers, lambda number: F.when(number < 10, 10).otherwise(26)),
     )
 
 
@@ -250,8 +259,9 @@ def _write_mailbox(value: Column, symbols: Column) -> Column:
         first = F.when(old <= "9", ord("0")).when(old <= "Z", ord("A")).otherwise(ord("a"))
         return F.char(first + symbol)
 
-    mailbox = _fill(F.substring_index(value, "@", 1), F.zip_with(_mailbox_characters(value), symbols, like), "[0-9A-Za-z]")
-    return F.concat_ws("@", mailbox, F.substring_index(value, "@", -1))
+    mailbox, domain = (F.substring_index(value, "@", side) for side in (1, -1))
+    characters = F.zip_with(_mailbox_characters(value), symbols, like)
+    return F.concat_ws("@", _fill(mailbox, characters, "[0-9A-Za-z]"), domain)
 
 
 _EMAIL = Format(

@@ -18,7 +18,7 @@ IBANS = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 123
 PHONES = ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "+44 20 7946 0958", "+49 (30) 1234567"]
 DATES = {"2024-02-29": "%Y-%m-%d", "2024/02/29": "%Y/%m/%d", "29.02.2024": "%d.%m.%Y", "02/29/2024": "%m/%d/%Y"}
 ADDRESSES = ["192.0.2.17", "203.0.113.255"]
-OTHERS = ["078-05-1120", "Jo.Doe_77@mail.example.com", "jo.doe_77@example.org"]
+OTHERS = ["078-05-1120", "+1 (017) 155-0142", "Jo.Doe_77@mail.example.com", "jo.doe_77@example.org"]
 VALUES = [*CARDS, *IBANS, *PHONES, *DATES, *ADDRESSES, *OTHERS]
 LOOK_ALIKES = (
     "4111111111111112, DE88370400440532013000, 666-12-3456, 2023-02-29, 31.04.2020, 1.2.3.4.5, 256.1.1.1, "
@@ -69,7 +69,7 @@ def test_one_value_stays_linked_across_layouts(pseudonyms):
     for layouts in (CARDS[:3], IBANS[:2], PHONES[:3]):
         assert len({digits(pseudonyms[value])[-10:] for value in layouts}) == 1
     assert len({datetime.datetime.strptime(pseudonyms[value], form) for value, form in DATES.items()}) == 1
-    assert len({pseudonyms[address].partition("@")[0].lower() for address in OTHERS[1:]}) == 1
+    assert len({pseudonyms[address].partition("@")[0].lower() for address in OTHERS[2:]}) == 1
 
 
 def test_values_in_running_text_get_the_same_pseudonyms_and_come_back(spark, pseudonyms):
