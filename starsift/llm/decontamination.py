@@ -40,7 +40,7 @@ MAX_BLOCK_BYTES = 1 << 20
 WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 18, 22, 27, 33, 41, 51, 64)
 
 _PAIR_TABLE_BITS = 20
-_TYPOGRAPHIC_MARKS = " ¡«»¿–—‘’‚“”„…"
+_TYPOGRAPHIC_MARKS = "\u00a0¡«»¿–—‘’‚“”„…"
 _MATCHES = pa.schema((name, pa.int64()) for name in ("doc_id", "row_key", "item_id", "distance", "item_words", "stop"))
 _MATCHES_SQL = ", ".join(f"{name} bigint" for name in _MATCHES.names)
 # Tells apart rows whose ids are null or equal.

@@ -102,6 +102,7 @@ def _edited(stream: np.ndarray, length: int, n_edits: int, random: np.random.Gen
     """The first window of ``stream`` after random substitutions, insertions and deletions in it."""
     symbols = stream.tolist()
     places = np.sort(random.permutation(length)[:n_edits])[::-1].tolist()
-    for at, kind, new in zip(places, random.integers(0, 3, n_edits).tolist(), _random_symbols(random, n_edits).tolist()):
+    kinds, fresh = random.integers(0, 3, n_edits).tolist(), _random_symbols(random, n_edits).tolist()
+    for at, kind, new in zip(places, kinds, fresh):
         symbols[at : at + 1] = ([new], [symbols[at], new], [])[kind]
     return np.array(symbols[:length], np.uint64)

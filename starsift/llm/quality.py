@@ -101,7 +101,9 @@ def fit_quality_model(
     return model
 
 
-def _descend(model: QualityModel, features: Features, good: np.ndarray, epochs: int, random: np.random.Generator) -> None:
+def _descend(
+    model: QualityModel, features: Features, good: np.ndarray, epochs: int, random: np.random.Generator
+) -> None:
     """Minimise the log loss in place. Features that the sample lacks stay zero and so never count."""
     seen = np.flatnonzero(np.bincount(features.index))
     model.factors[seen] = random.normal(0, 0.02, (len(seen), model.factors.shape[1]))

@@ -57,7 +57,7 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)``: the smallest id reachable through links of ``max_distance`` bits or less.
+    """``(doc_id, fingerprint, component_id)``: the smallest id reachable in steps of up to ``max_distance`` bits.
 
     No link is missed. Copies are searched once, and texts without words are linked like any others.
     Rows without an id are left out, and rows that share one are a single document. An empty table
@@ -69,7 +69,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     points, n_points = materialize_counted(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(close_links(points.select("node"), n_points, max_distance))
 
-    members = points.join(components, "node", "left").selectExpr("node", "first_id", "nvl(component, node) AS component")
+    members = points.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = skew_join(members, lowest, "component", "node").select("node", "component_id")
     return skew_join(prints, named, "node", "doc_id").selectExpr("doc_id", "node AS fingerprint", "component_id")
@@ -78,8 +78,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row, with all its columns, of the document with the smallest id in each of :func:`near_duplicate_groups`."""
     leaders = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    rows = first_per_group(docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row"), ["doc_id"], [F.desc("row.text")])
-    return rows.join(leaders, "doc_id", "semi").select("row.*")
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row")
+    return first_per_group(rows, ["doc_id"], [F.desc("row.text")]).join(leaders, "doc_id", "semi").select("row.*")
 
 
 def close_links(points: DataFrame, n_points: int, max_distance: int) -> DataFrame:
@@ -101,7 +101,8 @@ def close_links(points: DataFrame, n_points: int, max_distance: int) -> DataFram
         "pmod(xxhash64(node), nvl(n_blocks, 1)) AS block",
         "explode(sequence(0, nvl(n_blocks, 1) - 1)) AS partner",
     )
-    tiles = blocks.selectExpr("xxhash64(cell, least(block, partner), greatest(block, partner)) AS tile", "node", "counts")
+    tile = "xxhash64(cell, least(block, partner), greatest(block, partner)) AS tile"
+    tiles = blocks.selectExpr(tile, "node", "counts")
     search = partial(_link_tiles, max_distance=max_distance)
     return spread(tiles, "tile").sortWithinPartitions("tile", "node").mapInArrow(search, "a bigint, b bigint")
 

@@ -99,7 +99,7 @@ def fit_severity_model(
     return SeverityModel(vocabulary, weights, _thresholds(gaps))
 
 
-def _word_features(texts: list[bytes], renumber: Callable[[np.ndarray], np.ndarray] = lambda hashes: hashes) -> Features:
+def _word_features(texts: list[bytes], renumber: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Features:
     """Damped counts of hashed words and stems, but for those that ``renumber`` makes negative."""
     words = split_words(texts, WITHOUT_PUNCTUATION)
     spellings, which = words.distinct()
@@ -112,7 +112,10 @@ def _word_features(texts: list[bytes], renumber: Callable[[np.ndarray], np.ndarr
 
 
 def _known_features(texts: list[bytes], vocabulary: np.ndarray) -> Features:
-    return _word_features(texts, lambda hashes: np.where(np.isin(hashes, vocabulary), vocabulary.searchsorted(hashes), -1))
+    def places(hashes: np.ndarray) -> np.ndarray:
+        return np.where(np.isin(hashes, vocabulary), vocabulary.searchsorted(hashes), -1)
+
+    return _word_features(texts, places)
 
 
 def _telling_features(sample: DataFrame, n_grades: int, max_features: int) -> np.ndarray:
@@ -125,7 +128,8 @@ def _telling_features(sample: DataFrame, n_grades: int, max_features: int) -> np
     if not excesses:
         return np.empty(0, np.int32)
     uses = feature_lists(sample, lambda _, texts: _word_features(texts)).selectExpr("label", "explode(index) AS hash")
-    scored = uses.groupBy("hash").agg(F.round(F.array_max(F.array(excesses)), 9).alias("excess"), F.count("*").alias("n"))
+    excess = F.round(F.array_max(F.array(excesses)), 9)
+    scored = uses.groupBy("hash").agg(excess.alias("excess"), F.count("*").alias("n"))
     best = scored.where(f"excess >= {_LEAST_DEVIATIONS} AND n > 1").orderBy(F.desc("excess"), "hash")
     return np.sort(np.array([row.hash for row in best.take(max_features)], np.int32))
 

@@ -60,7 +60,8 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, max_rows: in
     Null labels and ids are ignored. A repeated id counts once, with its highest label and greatest text.
     """
     known = labels.select(F.col("doc_id").cast("bigint"), F.col(label).cast("int").alias("label")).dropna()
-    present = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(rows.select("doc_id").distinct(), "doc_id")
+    highest = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    present = highest.join(rows.select("doc_id").distinct(), "doc_id")
     drawn = seeded_sample(present, "doc_id", max_rows).drop("position")
     return first_per_group(rows.join(broadcast_if_small(drawn, max_rows), "doc_id"), ["doc_id"], [F.desc("text")])
 

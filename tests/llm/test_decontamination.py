@@ -1,6 +1,7 @@
 """The search for benchmark items, against the full edit-distance table."""
 
 import random
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -56,7 +57,8 @@ def test_edited_items_are_found_with_their_exact_distance(spark, monkeypatch):
                 expected.add((len(texts), number, distance))
             texts.append(" ".join(text))
     benchmark = frame(spark, [(number, " ".join(item)) for number, item in enumerate(items)], ITEMS)
-    found = set(tuples(find_benchmark_items(documents(spark, texts), benchmark).select("doc_id", "item_id", "distance")))
+    matches = find_benchmark_items(documents(spark, texts), benchmark)
+    found = set(tuples(matches.select("doc_id", "item_id", "distance")))
     assert {match for match in expected if match[2] == 0} <= found <= expected
     assert len(expected - found) <= 0.03 * sum(distance > 0 for _, _, distance in expected)
 
@@ -72,10 +74,10 @@ def test_odd_rows_are_judged_one_by_one(spark):
 
     flags = flag_contaminated(docs, matches)
     assert flags.count() == len(ODD_ROWS + leaks + halves)
-    assert sorted(tuples(flags.where("contaminated")), key=str) == sorted(((key, True, 1, 0) for key, _ in leaks), key=str)
+    assert Counter(tuples(flags.where("contaminated"))) == Counter((key, True, 1, 0) for key, _ in leaks)
     kept = drop_contaminated(docs, matches)
     assert kept.columns == docs.columns
-    assert sorted(tuples(kept.select("doc_id", "text")), key=str) == sorted(ODD_ROWS + halves, key=str)
+    assert Counter(tuples(kept.select("doc_id", "text"))) == Counter(ODD_ROWS + halves)
 
 
 def test_empty_tables_match_nothing(spark):

@@ -1,7 +1,6 @@
 """The corpus jobs and the pipeline, on data folders."""
 
 import hashlib
-import inspect
 import zlib
 
 import duckdb
@@ -12,14 +11,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from starsift.__main__ import find_jobs
 from starsift.llm import corpus, queries, queries_sql
 from starsift.llm.tokens import tokenizer_file
 from tests.llm.made_up import CLASHING, ODD_ROWS, as_corpus, by_id
 from tests.support import assert_same_rows
 
-JOBS = [job for _, job in inspect.getmembers(queries, inspect.isfunction) if job.__module__ == queries.__name__]
-JOBS = [job for job in JOBS if not job.__name__.startswith("_")]
-
 
 def read(folder, name):
     return pq.read_table(f"{folder}/{name}").to_pylist()
@@ -98,7 +95,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, tmp_path):
     odd = [{"doc_id": doc_id and doc_id % 97 + 5000, "text": text} for doc_id, text in ODD_ROWS]
     folder = copy_with(data_root / "sf0.01", tmp_path, documents=lambda rows: rows + odd)
     pieces = corpus_pipeline.run(spark, folder, tmp_path / "out").toArrow().to_pylist()
-    tables = [read(folder, "documents.parquet"), *(read(folder, f"out/{name}") for name, _ in corpus_pipeline.STAGES[:4])]
+    written = [f"out/{name}" for name, _ in corpus_pipeline.STAGES[:4]]
+    tables = [read(folder, name) for name in ("documents.parquet", *written)]
     raw, good, distinct, clean, hidden = tables
     assert all(list(table[0]) == list(raw[0]) for table in tables)
     assert len(raw) > len(good) > len(distinct) > len(clean) == len(hidden) > 0.65 * len(raw)
@@ -114,10 +112,11 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, tmp_path):
     encoded = tokenizer.encode_batch_fast(list(after.values()), add_special_tokens=False)
     ids = {key: np.array([*found.ids, 1], "<u4") for key, found in zip(after, encoded)}
     assert sum(piece["length"] for piece in pieces) == sum(map(len, ids.values()))
-    assert all(piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]]) for piece in pieces)
+    for piece in pieces:
+        assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*find_jobs([queries]).values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, data_root, tmp_path, job):
     nothing = dict.fromkeys(["documents", "labels", "benchmark"], lambda rows: [])
     assert job(spark, copy_with(data_root / "sf0.001", tmp_path, **nothing)).collect() == []

@@ -40,8 +40,8 @@ def test_groups_of_odd_rows_and_near_copies_match_all_pairs(spark):
     assert [result[doc_id]["component_id"] for doc_id in ids] == [ids[at] for at in lowest_reachable(within(prints, 4))]
 
 
-@pytest.mark.parametrize(("distance", "block", "claimed_points"), [(4, 2048, 1), (4, 8, 10**8), (0, 8, 1), (7, 2048, 1)])
-def test_no_link_is_lost_in_any_grid_or_tile(spark, monkeypatch, distance, block, claimed_points):
+@pytest.mark.parametrize(("distance", "block", "n_points"), [(4, 2048, 1), (4, 8, 10**8), (0, 8, 1), (7, 2048, 1)])
+def test_no_link_is_lost_in_any_grid_or_tile(spark, monkeypatch, distance, block, n_points):
     monkeypatch.setattr(simhash, "POINTS_PER_BLOCK", block)
     draw = np.random.default_rng(distance)
     prints = draw.integers(0, 2**64, 20, np.uint64).tolist()
@@ -51,7 +51,7 @@ def test_no_link_is_lost_in_any_grid_or_tile(spark, monkeypatch, distance, block
     prints = np.unique(np.array(prints, np.uint64))
     place = {node: at for at, node in enumerate(prints.view(np.int64).tolist())}
     linked = np.zeros((len(prints), len(prints)), bool)
-    for a, b in tuples(close_links(frame(spark, zip(place), "node bigint"), claimed_points, distance)):
+    for a, b in tuples(close_links(frame(spark, zip(place), "node bigint"), n_points, distance)):
         linked[place[a], place[b]] = linked[place[b], place[a]] = True
     assert lowest_reachable(linked) == lowest_reachable(within(prints, distance))
 

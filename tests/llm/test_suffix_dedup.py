@@ -31,7 +31,9 @@ def test_suffixes_and_common_prefixes(data):
 def assert_matches_brute_force(spark, rows, length):
     result = by_id(remove_repeated_strings(documents(spark, rows), length))
     texts = {doc_id: text.encode() for doc_id, text in as_corpus(rows).items()}
-    strings = {key: [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for key, text in texts.items()}
+    strings = {
+        key: [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for key, text in texts.items()
+    }
     counts = Counter(string for own in strings.values() for string in own)
     assert result.keys() == texts.keys()
     for doc_id, text in texts.items():

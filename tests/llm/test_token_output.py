@@ -17,12 +17,12 @@ from tests.llm.made_up import ODD_ROWS, as_corpus, by_id, documents, prose
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 ROWS = [*ODD_ROWS, *((100 + 7 * n, prose(n, 40 * n)) for n in range(40))]
-AWKWARD = [*"aZé1'.,!(<|> \n\t\r\x1c\x85\xa0Σ世😀́ 　", "'s", "'ll", "  ", "the", "<|endoftext|>"]
+AWKWARD = [*"aZé1'.,!(<|> \n\t\r\x1c\x85\xa0Σ世😀\u0301 \u3000", "'s", "'ll", "  ", "the", "<|endoftext|>"]
 
 
 def own_ids(name, rows, end_id):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return {key: [*tokenizer.encode(text, add_special_tokens=False).ids, end_id] for key, text in as_corpus(rows).items()}
+    encode = Tokenizer.from_file(tokenizer_file(name)).encode
+    return {key: [*encode(text, add_special_tokens=False).ids, end_id] for key, text in as_corpus(rows).items()}
 
 
 def assert_same_ids(encoder, tokenizer, texts):
@@ -66,7 +66,7 @@ def test_packing_puts_every_id_in_one_power_of_two_sequence(spark, monkeypatch,
         assert [piece["start"] for piece in pieces] == (np.cumsum(lengths) - lengths).tolist()
         for piece in pieces:
             assert piece["doc_tokens"] == len(ids)
-            assert np.frombuffer(piece["ids"], ID_TYPE).tolist() == ids[piece["start"] : piece["start"] + piece["length"]]
+            assert np.frombuffer(piece["ids"], ID_TYPE).tolist() == ids[piece["start"] :][: piece["length"]]
 
     packed.sort(key=lambda piece: (-piece["length"], piece["doc_id"], piece["start"]))
     assert [piece["sequence_id"] for piece in packed] == list(range(len(packed)))
@@ -91,7 +91,7 @@ def test_token_files_give_the_stream_back(spark, monkeypatch, tmp_path, plane_bi
     stored, expected, start = by_id(read_token_files(spark, folder)), own_ids(WORD_BPE, ROWS, 2), 0
     assert stored.keys() == expected.keys()
     for doc_id, ids in expected.items():
-        assert stored[doc_id] == dict(doc_id=doc_id, start=start, n_tokens=len(ids), ids=np.array(ids, ID_TYPE).tobytes())
+        assert list(stored[doc_id].values()) == [doc_id, start, len(ids), np.array(ids, ID_TYPE).tobytes()]
         start += len(ids)
 
     index = read_chunk_index(spark, folder).orderBy("first_doc_id").collect()
