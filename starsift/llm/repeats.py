@@ -1,6 +1,7 @@
 """Finding repeated keys among records that are too many and too small to be rows of their own.
 
 A task packs its records for one bucket into a single binary value, and Spark shuffles those values.
+They hold the records' first bytes, then their second and so on, which lets all but the keys compress.
 Every record has a 64-bit ``key`` (continued in ``key_tail`` where 64 bits are too few), its place
 ``doc_id`` and ``start``, and a flag ``repeated``.
 """
@@ -8,64 +9,91 @@ Every record has a 64-bit ``key`` (continued in ``key_tail`` where 64 bits are t
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starsift.llm.buffers import binary_column, combine, list_column, row_chunks, run_bounds
+from starsift.llm.buffers import combine, list_column, row_chunks, run_bounds
 
 PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4")])
 
+# Records that a task settles and packs together. The more they are, the fewer and fuller the shuffled values.
+RECORDS_AT_ONCE = 1 << 19
+
 _PACKED = "bucket int, records binary"
 
 RecordMaker = Callable[[pa.RecordBatch, list[bytes]], np.ndarray]
+ColumnMaker = Callable[[np.ndarray], dict]
+
+
+def repeated_records(
+    texts: DataFrame, make: RecordMaker, layout: np.dtype, n_buckets: int, columns: ColumnMaker, schema: str
+) -> DataFrame:
+    """The ``columns`` of those records, made by ``make`` from chunks of ``texts``, whose key occurs more than once."""
+
+    def as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(columns(_gather(batches, layout, spare_first=False)))
+
+    return _scatter(texts, make, n_buckets, spare_first=False, keep_keys=True).mapInArrow(as_rows, schema)
 
 
-class Repeats:
-    """The records, made by ``make`` from chunks of ``texts``, whose key occurs more than once.
+def repeated_starts(
+    texts: DataFrame, make: RecordMaker, layout: np.dtype, n_buckets: int, spare_first: bool
+) -> DataFrame:
+    """Like :func:`repeated_records`, as ``(doc_id, starts)``; ``spare_first`` leaves out each key's lowest place."""
 
-    With ``spare_first``, a key's record with the lowest place does not count. A chunk settles its
-    own repeats and sends only one record per key to that key's bucket, so a key that is in a third
-    of all documents does not load a bucket with a third of the records.
+    def send_home(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = _gather(batches, layout, spare_first)[list(PLACE.names)].astype(PLACE)
+        places = places.take(np.argsort(places["doc_id"], kind="stable"))
+        yield _pack(places, _document_hash(places), n_buckets)
+
+    places = _scatter(texts, make, n_buckets, spare_first, keep_keys=False).mapInArrow(send_home, _PACKED)
+    return places.repartitionById(n_buckets, "bucket").mapInArrow(_list_starts, "doc_id bigint, starts array<int>")
+
+
+def _scatter(texts: DataFrame, make: RecordMaker, n_buckets: int, spare_first: bool, keep_keys: bool) -> DataFrame:
+    """A batch of records settles its own repeats and sends only one record per key to that key's bucket.
+
+    So a key that is in a third of all documents does not load a bucket with a third of the records.
     """
 
-    def __init__(self, texts: DataFrame, make: RecordMaker, layout: np.dtype, n_buckets: int, spare_first: bool):
-        def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, chunk in row_chunks(batches):
-                records = make(rows, chunk)
-                settled = _flag_repeats(records, spare_first)
-                routes = np.where(settled, _document_hash(records), records["key"])
-                yield _pack(records, routes, n_buckets)
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _in_batches(starmap(make, row_chunks(batches))):
+            settled = _flag_repeats(records, spare_first)
+            routes = np.where(settled, _document_hash(records), records["key"])
+            for field in () if keep_keys else _key_fields(records):
+                records[field][settled] = 0
+            yield _pack(records, routes, n_buckets)
+
+    return texts.mapInArrow(deal, _PACKED).repartitionById(n_buckets, "bucket")
 
-        def gather(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-            records = _unpack(batches, layout)
-            _flag_repeats(records, spare_first)
-            return records[records["repeated"]]
 
-        self._buckets = texts.mapInArrow(scatter, _PACKED).repartitionById(n_buckets, "bucket")
-        self._gather, self._n_buckets = gather, n_buckets
+def _in_batches(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= RECORDS_AT_ONCE:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
 
-    def rows(self, schema: str, columns: Callable[[np.ndarray], dict[str, np.ndarray]]) -> DataFrame:
-        """One row per record, with the ``columns`` taken from an array of them."""
-        gather = self._gather
-        return self._buckets.mapInArrow(lambda batches: iter([pa.record_batch(columns(gather(batches)))]), schema)
 
-    def starts_by_document(self) -> DataFrame:
-        """``(doc_id, starts)`` for each document that has such records."""
-        gather, n_buckets = self._gather, self._n_buckets
+def _gather(batches: Iterable[pa.RecordBatch], layout: np.dtype, spare_first: bool) -> np.ndarray:
+    records = _unpack(batches, layout)
+    _flag_repeats(records, spare_first)
+    return records[records["repeated"]]
 
-        def send_home(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            places = gather(batches)[list(PLACE.names)].astype(PLACE)
-            yield _pack(places, _document_hash(places), n_buckets)
 
-        at_home = self._buckets.mapInArrow(send_home, _PACKED).repartitionById(n_buckets, "bucket")
-        return at_home.mapInArrow(_list_starts, "doc_id bigint, starts array<int>")
+def _key_fields(records: np.ndarray) -> list[str]:
+    return [field for field in ("key", "key_tail") if field in records.dtype.names]
 
 
 def _flag_repeats(records: np.ndarray, spare_first: bool) -> np.ndarray:
     """Raise ``repeated`` where these records prove it, and tell which are not the first of their key."""
-    keys = [np.ascontiguousarray(records[field]) for field in ("key", "key_tail") if field in records.dtype.names]
+    keys = [np.ascontiguousarray(records[field]) for field in _key_fields(records)]
     order = np.lexsort(keys)
     bounds = run_bounds(*(key[order] for key in keys))
     sizes = np.diff(bounds)
@@ -89,16 +117,15 @@ def _pack(records: np.ndarray, routes: np.ndarray, n_buckets: int) -> pa.RecordB
     buckets = (routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     bounds = run_bounds(buckets[order])
-    packed = binary_column(records.take(order).tobytes(), bounds * records.itemsize)
+    planes = records.take(order).view(np.uint8).reshape(-1, records.itemsize).T
+    packed = pa.array([planes[:, first:stop].copy().tobytes() for first, stop in pairwise(bounds)], pa.binary())
     return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), "records": packed})
 
 
 def _unpack(batches: Iterable[pa.RecordBatch], layout: np.dtype) -> np.ndarray:
-    data = bytearray()
-    for batch in batches:
-        for packed in batch["records"]:
-            data += packed.as_buffer()
-    return np.frombuffer(data, layout)
+    values = (packed.as_buffer() for batch in batches for packed in batch["records"])
+    parts = [np.frombuffer(planes, np.uint8).reshape(layout.itemsize, -1).T.ravel() for planes in values]
+    return np.concatenate([np.empty(0, np.uint8), *parts]).view(layout)
 
 
 def _list_starts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

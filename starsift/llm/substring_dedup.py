@@ -27,7 +27,7 @@ from starsift.llm.buffers import (
     split_words,
 )
 from starsift.llm.corpus import measure
-from starsift.llm.repeats import PLACE, Repeats
+from starsift.llm.repeats import PLACE, repeated_starts
 from starsift.llm.spans import SPANS_TYPE, covered, cut_out, span_lists
 
 # Perfect difference sets by their period: each non-zero residue is a difference exactly once.
@@ -43,6 +43,8 @@ DIFFERENCE_COVERS = {
 }
 # A longer period means fewer but shorter anchors, and those under this many words often repeat by chance.
 _LEAST_ANCHOR_WORDS = 8
+# Anchors that share a key by chance only get extended in vain, so their keys can be short.
+_ANCHOR_KEYS_PER_TASK = 1 << 28
 
 _ANCHOR = np.dtype([("key", "<u8"), *PLACE.descr, ("repeated", "?")])
 _WINDOW = np.dtype([("key", "<u8"), ("key_tail", "<u8"), *PLACE.descr, ("repeated", "?")])
@@ -68,15 +70,16 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     # Both joins read this one shuffle of the texts.
     by_id = corpus.rows.repartition(corpus.n_tasks, "doc_id")
 
-    anchors = partial(_anchors, window=window, period=period)
-    shared = Repeats(corpus.rows, anchors, _ANCHOR, corpus.n_tasks, spare_first=False).starts_by_document()
+    anchors = partial(_anchors, window=window, period=period, n_keys=corpus.n_tasks * _ANCHOR_KEYS_PER_TASK)
+    shared = repeated_starts(corpus.rows, anchors, _ANCHOR, corpus.n_tasks, spare_first=False)
+    anchored = by_id.join(shared.hint("merge"), "doc_id")
     windows = partial(_windows_around_anchors, window=window, period=period)
-    later = Repeats(by_id.join(shared.hint("merge"), "doc_id"), windows, _WINDOW, corpus.n_tasks, spare_first=True)
-    marked = by_id.join(later.starts_by_document().hint("merge"), "doc_id", "left")
+    later = repeated_starts(anchored, windows, _WINDOW, corpus.n_tasks, spare_first=True)
+    marked = by_id.join(later.hint("merge"), "doc_id", "left")
     return marked.mapInArrow(partial(_remove_windows, window=window), _RESULT)
 
 
-def _anchors(rows: pa.RecordBatch, texts: list[bytes], window: int, period: int) -> np.ndarray:
+def _anchors(rows: pa.RecordBatch, texts: list[bytes], window: int, period: int, n_keys: int) -> np.ndarray:
     words, length = split_words(texts), window - period + 1
     n_starts = np.where(words.counts >= window, words.counts - length + 1, 0)
     owners, starts = owners_of(n_starts), ranges(0, n_starts)
@@ -84,7 +87,7 @@ def _anchors(rows: pa.RecordBatch, texts: list[bytes], window: int, period: int)
     owners, starts = owners[on_cover], starts[on_cover]
 
     records = np.zeros(len(starts), _ANCHOR)
-    records["key"] = hash64(words.phrases(words.bounds[owners] + starts, length))
+    records["key"] = hash64(words.phrases(words.bounds[owners] + starts, length)) % np.uint64(n_keys)
     records["doc_id"], records["start"] = rows["doc_id"].to_numpy()[owners], starts
     return records
 

@@ -34,7 +34,7 @@ from starsift.llm.buffers import (
     window_minima,
 )
 from starsift.llm.corpus import Corpus, measure
-from starsift.llm.repeats import PLACE, Repeats
+from starsift.llm.repeats import PLACE, repeated_records
 from starsift.llm.spans import SPANS_TYPE, covered, cut_out, span_lists
 from starsift.llm.suffix_array import sort_suffixes
 from starsift.operators.joins import broadcast_if_small, skew_join
@@ -79,8 +79,7 @@ def _by_id(corpus: Corpus) -> DataFrame:
 def _repeated_spans(corpus: Corpus, length: int, grams: Sequence[int]) -> DataFrame:
     """Spans ``(doc_id, start, stop)``, possibly overlapping, that together cover just the repeated strings."""
     cut = partial(_cut_segments, length=length, gram=grams[0])
-    shared = Repeats(corpus.rows, cut, _SEGMENT, corpus.n_tasks, spare_first=False)
-    segments = store(shared.rows(_SEGMENT_ROWS, _segment_columns))
+    segments = store(repeated_records(corpus.rows, cut, _SEGMENT, corpus.n_tasks, _segment_columns, _SEGMENT_ROWS))
     contents = store(
         segments.where("minimiser IS NOT NULL")
         .groupBy("minimiser", "head", "tail")
