@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from starsift.operators.ranking import first_per_group
 from starsift.workspace import shuffle_width
 
-# The share of a corpus that one task takes after a shuffle.
-TEXT_BYTES_PER_TASK = 16 << 20
+# The share of a corpus whose records a task holds at one time.
+PART_BYTES = 16 << 20
 # Bounds every table with a row per id range. A range is streamed, so it may be of any size.
 MAX_RANGES = 1 << 15
 _SAMPLED_IDS_PER_RANGE = 32
@@ -31,10 +31,20 @@ class Corpus(NamedTuple):
     lowest_id: int
 
     @property
-    def n_tasks(self) -> int:
-        """Enough partitions to bound a task's memory and, if there is work for them, to use every core."""
+    def n_parts(self) -> int:
+        """Enough parts to bound a task's memory and, if there is work for them, to use every core."""
         busy = min(shuffle_width(self.rows.sparkSession), self.n_bytes // _LEAST_TASK_BYTES)
-        return max(busy, math.ceil(self.n_bytes / TEXT_BYTES_PER_TASK), 1)
+        return max(busy, math.ceil(self.n_bytes / PART_BYTES), 1)
+
+    @property
+    def n_partitions(self) -> int:
+        """For steps that stream their rows, and so can follow the session's parallelism at any size."""
+        return min(self.n_parts, 4 * shuffle_width(self.rows.sparkSession))
+
+    @property
+    def by_id(self) -> DataFrame:
+        """The rows, partitioned so that all joins to them in one plan read a single shuffle of the texts."""
+        return self.rows.repartition(self.n_partitions, "doc_id")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -64,7 +74,7 @@ class IdRanges:
     """
 
     def __init__(self, corpus: Corpus):
-        wanted = min(corpus.n_tasks, MAX_RANGES)
+        wanted = min(corpus.n_parts, MAX_RANGES)
         one_in = math.ceil(max(corpus.n_documents, 1) / (wanted * _SAMPLED_IDS_PER_RANGE))
         drawn = corpus.rows.select("doc_id").where(f"pmod(xxhash64(doc_id), {one_in}) = 0").toArrow()["doc_id"]
         later_parts = np.array_split(np.sort(drawn.to_numpy()), wanted)[1:]

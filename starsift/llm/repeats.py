@@ -13,9 +13,10 @@ from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from starsift.llm.buffers import combine, list_column, row_chunks, run_bounds
+from starsift.operators.linalg.blocks import by_number
 
 PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4")])
 
@@ -33,10 +34,10 @@ def repeated_records(
 ) -> DataFrame:
     """The ``columns`` of those records, made by ``make`` from chunks of ``texts``, whose key occurs more than once."""
 
-    def as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(columns(_gather(batches, layout, spare_first=False)))
+    def as_rows(bucket: pa.Table) -> pa.Table:
+        return pa.table(columns(_gather(bucket, layout, spare_first=False)))
 
-    return _scatter(texts, make, n_buckets, spare_first=False, keep_keys=True).mapInArrow(as_rows, schema)
+    return _scatter(texts, make, n_buckets, spare_first=False, keep_keys=True).applyInArrow(as_rows, schema)
 
 
 def repeated_starts(
@@ -44,16 +45,16 @@ def repeated_starts(
 ) -> DataFrame:
     """Like :func:`repeated_records`, as ``(doc_id, starts)``; ``spare_first`` leaves out each key's lowest place."""
 
-    def send_home(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = _gather(batches, layout, spare_first)[list(PLACE.names)].astype(PLACE)
+    def send_home(bucket: pa.Table) -> pa.Table:
+        places = _gather(bucket, layout, spare_first)[list(PLACE.names)].astype(PLACE)
         places = places.take(np.argsort(places["doc_id"], kind="stable"))
-        yield _pack(places, _document_hash(places), n_buckets)
+        return pa.table(_pack(places, _document_hash(places), n_buckets))
 
-    places = _scatter(texts, make, n_buckets, spare_first, keep_keys=False).mapInArrow(send_home, _PACKED)
-    return places.repartitionById(n_buckets, "bucket").mapInArrow(_list_starts, "doc_id bigint, starts array<int>")
+    places = _scatter(texts, make, n_buckets, spare_first, keep_keys=False).applyInArrow(send_home, _PACKED)
+    return by_number(places, "bucket", n_buckets).applyInArrow(_list_starts, "doc_id bigint, starts array<int>")
 
 
-def _scatter(texts: DataFrame, make: RecordMaker, n_buckets: int, spare_first: bool, keep_keys: bool) -> DataFrame:
+def _scatter(texts: DataFrame, make: RecordMaker, n_buckets: int, spare_first: bool, keep_keys: bool) -> GroupedData:
     """A batch of records settles its own repeats and sends only one record per key to that key's bucket.
 
     So a key that is in a third of all documents does not load a bucket with a third of the records.
@@ -67,7 +68,7 @@ def _scatter(texts: DataFrame, make: RecordMaker, n_buckets: int, spare_first: b
                 records[field][settled] = 0
             yield _pack(records, routes, n_buckets)
 
-    return texts.mapInArrow(deal, _PACKED).repartitionById(n_buckets, "bucket")
+    return by_number(texts.mapInArrow(deal, _PACKED), "bucket", n_buckets)
 
 
 def _in_batches(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -81,8 +82,8 @@ def _in_batches(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _gather(batches: Iterable[pa.RecordBatch], layout: np.dtype, spare_first: bool) -> np.ndarray:
-    records = _unpack(batches, layout)
+def _gather(bucket: pa.Table, layout: np.dtype, spare_first: bool) -> np.ndarray:
+    records = _unpack(bucket, layout)
     _flag_repeats(records, spare_first)
     return records[records["repeated"]]
 
@@ -122,16 +123,16 @@ def _pack(records: np.ndarray, routes: np.ndarray, n_buckets: int) -> pa.RecordB
     return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), "records": packed})
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], layout: np.dtype) -> np.ndarray:
-    values = (packed.as_buffer() for batch in batches for packed in batch["records"])
+def _unpack(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
+    values = (packed.as_buffer() for packed in bucket["records"])
     parts = [np.frombuffer(planes, np.uint8).reshape(layout.itemsize, -1).T.ravel() for planes in values]
     return np.concatenate([np.empty(0, np.uint8), *parts]).view(layout)
 
 
-def _list_starts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places = _unpack(batches, PLACE)
+def _list_starts(bucket: pa.Table) -> pa.Table:
+    places = _unpack(bucket, PLACE)
     order = np.argsort(places["doc_id"], kind="stable")
     doc_ids = places["doc_id"][order]
     bounds = run_bounds(doc_ids)
     starts = list_column(np.diff(bounds), places["start"][order])
-    yield pa.record_batch({"doc_id": doc_ids[bounds[:-1]], "starts": starts})
+    return pa.table({"doc_id": doc_ids[bounds[:-1]], "starts": starts})

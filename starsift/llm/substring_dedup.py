@@ -44,7 +44,7 @@ DIFFERENCE_COVERS = {
 # A longer period means fewer but shorter anchors, and those under this many words often repeat by chance.
 _LEAST_ANCHOR_WORDS = 8
 # Anchors that share a key by chance only get extended in vain, so their keys can be short.
-_ANCHOR_KEYS_PER_TASK = 1 << 28
+_ANCHOR_KEYS_PER_PART = 1 << 28
 
 _ANCHOR = np.dtype([("key", "<u8"), *PLACE.descr, ("repeated", "?")])
 _WINDOW = np.dtype([("key", "<u8"), ("key_tail", "<u8"), *PLACE.descr, ("repeated", "?")])
@@ -67,15 +67,12 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("window must be at least 1")
     period = max(period for period in DIFFERENCE_COVERS if period <= max(window - _LEAST_ANCHOR_WORDS + 1, 1))
     corpus = measure(docs)
-    # Both joins read this one shuffle of the texts.
-    by_id = corpus.rows.repartition(corpus.n_tasks, "doc_id")
-
-    anchors = partial(_anchors, window=window, period=period, n_keys=corpus.n_tasks * _ANCHOR_KEYS_PER_TASK)
-    shared = repeated_starts(corpus.rows, anchors, _ANCHOR, corpus.n_tasks, spare_first=False)
-    anchored = by_id.join(shared.hint("merge"), "doc_id")
+    anchors = partial(_anchors, window=window, period=period, n_keys=corpus.n_parts * _ANCHOR_KEYS_PER_PART)
+    shared = repeated_starts(corpus.rows, anchors, _ANCHOR, corpus.n_parts, spare_first=False)
+    anchored = corpus.by_id.join(shared.hint("merge"), "doc_id")
     windows = partial(_windows_around_anchors, window=window, period=period)
-    later = repeated_starts(anchored, windows, _WINDOW, corpus.n_tasks, spare_first=True)
-    marked = by_id.join(later.hint("merge"), "doc_id", "left")
+    later = repeated_starts(anchored, windows, _WINDOW, corpus.n_parts, spare_first=True)
+    marked = corpus.by_id.join(later.hint("merge"), "doc_id", "left")
     return marked.mapInArrow(partial(_remove_windows, window=window), _RESULT)
 
 

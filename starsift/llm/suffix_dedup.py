@@ -68,18 +68,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     corpus = corpus._replace(rows=corpus.rows.selectExpr("doc_id", "binary(text) AS text"))
     grams = sorted({(length + 2) // 3, length - length // 25, length})
     spans = _repeated_spans(corpus, length, grams).groupBy("doc_id").agg(F.expr("collect_list((start, stop)) AS spans"))
-    return _by_id(corpus).join(spans.hint("merge"), "doc_id", "left").mapInArrow(_remove_spans, _RESULT)
-
-
-def _by_id(corpus: Corpus) -> DataFrame:
-    """All joins of one plan to this table read a single shuffle of the texts."""
-    return corpus.rows.repartition(corpus.n_tasks, "doc_id")
+    return corpus.by_id.join(spans.hint("merge"), "doc_id", "left").mapInArrow(_remove_spans, _RESULT)
 
 
 def _repeated_spans(corpus: Corpus, length: int, grams: Sequence[int]) -> DataFrame:
     """Spans ``(doc_id, start, stop)``, possibly overlapping, that together cover just the repeated strings."""
     cut = partial(_cut_segments, length=length, gram=grams[0])
-    segments = store(repeated_records(corpus.rows, cut, _SEGMENT, corpus.n_tasks, _segment_columns, _SEGMENT_ROWS))
+    segments = store(repeated_records(corpus.rows, cut, _SEGMENT, corpus.n_parts, _segment_columns, _SEGMENT_ROWS))
     contents = store(
         segments.where("minimiser IS NOT NULL")
         .groupBy("minimiser", "head", "tail")
@@ -97,8 +92,8 @@ def _repeated_spans(corpus: Corpus, length: int, grams: Sequence[int]) -> DataFr
     groups, found = materialize_measured(groups, n_crowded=F.count_if("crowded"))
     wanted = skew_join(contents.select("minimiser", "place.*"), groups, "minimiser", "doc_id, start")
 
-    shards = _with_text(_by_id(corpus), _lists_by_document(wanted.where("NOT crowded")).hint("merge"))
-    shards = shards.repartition(corpus.n_tasks, "minimiser").sortWithinPartitions("minimiser")
+    shards = _with_text(corpus.by_id, _lists_by_document(wanted.where("NOT crowded")).hint("merge"))
+    shards = shards.repartition(corpus.n_partitions, "minimiser").sortWithinPartitions("minimiser")
     spans = copies.unionByName(shards.mapInArrow(partial(_search_shards, length=length), _SPAN_ROWS))
     if found["n_crowded"]:
         spans = spans.unionByName(_spans_in_crowds(corpus, wanted.where("crowded"), length, grams[1:]))

@@ -49,7 +49,7 @@ def test_reports_match_their_sql(spark, small, job):
 
 
 def test_each_document_is_spliced_with_the_next_across_shards(spark, small, monkeypatch):
-    monkeypatch.setattr(corpus, "TEXT_BYTES_PER_TASK", 50_000)
+    monkeypatch.setattr(corpus, "PART_BYTES", 50_000)
     result = by_id(queries.fingerprint_likeness(spark, small))
     texts = as_corpus((row["doc_id"], row["text"]) for row in read(small, "documents.parquet"))
     ids = list(texts)

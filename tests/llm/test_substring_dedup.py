@@ -31,7 +31,7 @@ def test_covers_give_every_difference(period):
 
 
 def test_a_window_is_found_at_every_shift_and_a_shorter_passage_is_not(spark, monkeypatch):
-    monkeypatch.setattr(corpus, "TEXT_BYTES_PER_TASK", 30_000)
+    monkeypatch.setattr(corpus, "PART_BYTES", 30_000)
     texts = [
         f"{prose(f'{size} {left} {right} {side}', shift)} {prose(f'{size} {left} {right}', size)}"
         for size in (19, 20)

@@ -63,7 +63,7 @@ def test_tangled_repeats_match_brute_force(spark, length):
 
 def test_a_passage_in_most_documents_is_split_over_shards(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "MAX_GROUP_BYTES", 8_000)
-    monkeypatch.setattr(corpus, "TEXT_BYTES_PER_TASK", 80_000)
+    monkeypatch.setattr(corpus, "PART_BYTES", 80_000)
     passages = [prose("long passage", 90), prose("nearly long enough", 90)[:345]]
     texts = [f"{prose(n % 70, 30)} {passages[n % 2]} {prose(-n, 30)}" for n in range(200)]
     assert_matches_brute_force(spark, list(enumerate(texts + texts[:1] * 50)), 400)

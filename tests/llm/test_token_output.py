@@ -55,7 +55,7 @@ def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts():
 
 
 def test_packing_puts_every_id_in_one_power_of_two_sequence(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(corpus, "TEXT_BYTES_PER_TASK", 400_000)
+    monkeypatch.setattr(corpus, "PART_BYTES", 400_000)
     packed = pack_documents(documents(spark, ROWS), tokenizer_file(BYTE_BPE), 1, 512, tmp_path).toArrow().to_pylist()
     expected = own_ids(BYTE_BPE, ROWS, 1)
     assert {piece["doc_id"] for piece in packed} == expected.keys()
@@ -86,7 +86,7 @@ def test_planes_give_the_ids_back(ids, plane_bits):
 
 @pytest.mark.parametrize(("plane_bits", "block_ids"), [(8, 65_536), (1, 1001)])
 def test_token_files_give_the_stream_back(spark, monkeypatch, tmp_path, plane_bits, block_ids):
-    monkeypatch.setattr(corpus, "TEXT_BYTES_PER_TASK", 400_000)
+    monkeypatch.setattr(corpus, "PART_BYTES", 400_000)
     folder = write_token_files(documents(spark, ROWS), tokenizer_file(WORD_BPE), 2, tmp_path, block_ids, plane_bits)
     stored, expected, start = by_id(read_token_files(spark, folder)), own_ids(WORD_BPE, ROWS, 2), 0
     assert stored.keys() == expected.keys()
