@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, islice, product
+from itertools import batched, chain, islice, product
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 # A Python worker remembers the ids of this many pieces of text, in about 150 bytes each.
 MAX_REMEMBERED_PIECES = 650_000
 _MAX_REMEMBERED_BYTES = 32
-_PIECES_AT_ONCE = 4096
+_PIECES_AT_ONCE = 128
 
 _IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
@@ -29,7 +29,9 @@ _IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*,.:;?'))
 _IS_VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
 # The last byte but one of every white-space character beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
-_PROBE = "".join(map("".join, product(["the", "'s", "É", "12", " ", "\n", ".", ",", "(", " ", "世"], repeat=3)))
+# How byte-level and SentencePiece vocabularies write a space.
+_SPACE_SYMBOLS = ("Ġ", "▁")
+_PROBE = "".join(map("".join, product(["the", "'s", "É", "12", " ", "\n", ".", ",", "(", "\u00a0", "世"], repeat=3)))
 
 
 class Encoded(NamedTuple):
@@ -89,6 +91,14 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._remembered: dict[bytes, bytes] = {}
+        # A word either closes with a token that has a suffix, or opens with one that holds its space.
+        self._word_suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        marks = [
+            number
+            for token, number in self._tokenizer.get_vocab().items()
+            if (token.endswith(self._word_suffix) if self._word_suffix else token.startswith(_SPACE_SYMBOLS))
+        ]
+        self._word_marks = np.array(marks, ID_TYPE)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         trial = " a ".join([_PROBE, *added, ""]).encode()
         self.cuts_at_words = True
@@ -114,18 +124,29 @@ class Encoder:
         new = [at for at, ids in enumerate(encoded) if ids is None]
         if len(self._remembered) + len(new) > MAX_REMEMBERED_PIECES:  # the pieces seen first are the frequent ones
             self._remembered = dict(islice(self._remembered.items(), MAX_REMEMBERED_PIECES * 3 // 4))
-        for at, ids in zip(new, self._tokenize([pieces[at] for at in new])):
+        words = [at for at in new if pieces[at][0] == ord(" ") and pieces[at][1:].decode(errors="replace").isalpha()]
+        others = sorted(set(new).difference(words))
+        found = chain(self._tokenize_words([pieces[at] for at in words]), self._tokenize([pieces[at] for at in others]))
+        for at, ids in zip(words + others, found):
             encoded[at] = ids
             if len(pieces[at]) <= _MAX_REMEMBERED_BYTES:
                 self._remembered[pieces[at]] = ids
         return encoded
 
-    def _tokenize(self, pieces: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(pieces), _PIECES_AT_ONCE):
-            texts = [piece.decode(errors="replace") for piece in pieces[first : first + _PIECES_AT_ONCE]]
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            bounds = offsets_of(lengths_of(ids)) * ID_TYPE.itemsize
-            yield from slices(np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes(), bounds[:-1], bounds[1:])
+    def _tokenize_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Words cost half as much in one text as one by one. Their ids are told apart by one mark per word."""
+        ids = b"".join(self._tokenize(map(b"".join, batched(words, _PIECES_AT_ONCE))))
+        marks = np.flatnonzero(np.isin(np.frombuffer(ids, ID_TYPE), self._word_marks)) * ID_TYPE.itemsize
+        if len(marks) != len(words):
+            return self._tokenize(words)
+        bounds = np.append(0, marks + ID_TYPE.itemsize) if self._word_suffix else np.append(marks, len(ids))
+        return slices(ids, bounds[:-1], bounds[1:])
+
+    def _tokenize(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
+        for some in batched(pieces, _PIECES_AT_ONCE):
+            texts = [piece.decode(errors="replace") for piece in some]
+            for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                yield np.array(found.ids, ID_TYPE).tobytes()
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
