@@ -66,6 +66,8 @@ def find_benchmark_items(
     ``item_words``, and the word at which the first closest passage would ``stop``. Items of under
     ``min_item_words`` words, null ones among them, are no evidence and match nothing; nor do null or
     empty documents. Repeated rows of either table match once, and an empty table gives no matches.
+    Texts of any length are read whole, and other columns are ignored.
+
     A large benchmark is searched for in blocks, with one pass over the documents for each.
     """
     if not 0 <= max_edit_share < 0.5 or not 0 < recall <= 1 or min_item_words < 1:

@@ -53,6 +53,7 @@ def fit_rarity(docs: DataFrame) -> np.ndarray:
     """The rank of each entropy level among all windows of ``docs``, rarest first; ties go to the higher entropy.
 
     Fingerprints can be compared only if they were made with the same ranks, so keep them with the fingerprints.
+    Only ``text`` is read, and repeated rows count again. An empty table ranks by entropy alone.
     """
     partial_counts = docs.selectExpr("string(text) AS text").mapInArrow(_count_levels, "level bigint, n bigint")
     counts = np.zeros(_TOP_LEVEL + 1, np.int64)

@@ -34,7 +34,7 @@ def pack_documents(
 
     Every id lies in exactly one sequence, however long the text; a null or empty text is the end id
     alone. Rows without an id are left out, and rows that share one are a single document. An empty
-    table gives an empty result.
+    table gives an empty result. Other columns are ignored.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")

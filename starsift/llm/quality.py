@@ -55,7 +55,7 @@ class QualityModel:
         """The probability that a row is of good quality, from its whole ``text`` and its metadata.
 
         Every row gets one, and equal rows the same. A null text is an empty one, and a null in the
-        metadata is a value of its own.
+        metadata is a value of its own. No other column is read.
         """
 
         @F.arrow_udf("double")
@@ -88,7 +88,7 @@ def fit_quality_model(
     The features of at most ``max_training_rows`` labelled documents are made by Spark and fitted
     here by Adagrad. ``metadata`` names columns of ``docs``: numbers count by their power of two and
     other values by their spelling. Null labels are ignored and a repeated id counts once. Without
-    any label the model scores everything 0.5.
+    any labelled document, as with an empty table, the model scores everything 0.5.
     """
     rows = docs.select(
         F.col("doc_id").cast("bigint"), F.col("text").cast("string"), _metadata_features(metadata).alias("metadata")

@@ -46,7 +46,8 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
     """The 64-bit fingerprint of a whole text, as a signed number.
 
     A bit is set if it is set in over half the XXH64 hashes of the text's word shingles, with A to Z in
-    lower case. A text with fewer words is one shingle; a null or blank one has the fingerprint 0.
+    lower case; a tie leaves it 0. A text with fewer words is one shingle, and a null or blank one has
+    the fingerprint 0.
     """
 
     @F.arrow_udf("bigint")
@@ -61,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     No link is missed. Copies are searched once, and texts without words are linked like any others.
     Rows without an id are left out, and rows that share one are a single document. An empty table
-    gives an empty result.
+    gives an empty result. Texts of any length are read whole, and other columns are ignored.
     """
     if shingle_words < 1 or not 0 <= max_distance <= _N_SEGMENTS - 2:
         raise ValueError(f"shingle_words must be positive, and max_distance from 0 to {_N_SEGMENTS - 2}")

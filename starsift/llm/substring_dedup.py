@@ -62,6 +62,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     it), ``n_words``, ``n_removed`` and the ``removed`` spans in word positions. Null, empty and short
     texts lose nothing, and a later copy of a longer text loses everything. Rows without an id are
     left out, and rows that share one are a single document. An empty table gives an empty result.
+    Texts of any length are read whole, and other columns are ignored.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -60,7 +60,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     Returns per document ``doc_id``, the ``kept`` bytes (a cut may fall inside a character),
     ``n_bytes``, ``n_removed`` and the maximal ``removed`` spans. Null, empty and short texts lose
     nothing. Rows without an id are left out, and rows that share one are a single document. An
-    empty table gives an empty result.
+    empty table gives an empty result. Texts of any length are read whole, and other columns are ignored.
     """
     if length < 1:
         raise ValueError("length must be at least 1")

@@ -59,7 +59,7 @@ def write_token_files(
 
     A null or empty text is the end id alone, and a long one fills as many blocks as it needs. Rows
     without an id are left out, and rows that share one are a single document. An empty table gives
-    tables without rows.
+    tables without rows. Other columns are ignored.
     """
     if plane_bits not in (1, 8) or block_ids < 1:
         raise ValueError("plane_bits must be 1 or 8, and block_ids positive")

@@ -47,7 +47,8 @@ class SeverityModel:
 
         Returns ``doc_id``, ``expected_severity``, the median ``grade`` (the higher in a tie) and
         ``chances_above``, whose entry ``k`` is the chance of a grade above ``k``. A null or empty
-        text is graded like any that has no known word.
+        text is graded like any that has no known word. Other columns are ignored, and an empty table
+        gives an empty result.
         """
 
         @F.arrow_udf("array<double>")

@@ -14,7 +14,7 @@ import corpus_pipeline
 from starsift.__main__ import find_jobs
 from starsift.llm import corpus, queries, queries_sql
 from starsift.llm.tokens import tokenizer_file
-from tests.llm.made_up import CLASHING, ODD_ROWS, as_corpus, by_id
+from tests.llm.made_up import CLASHING, ODD_ROWS, as_corpus, by_id, documents
 from tests.support import assert_same_rows
 
 
@@ -116,6 +116,18 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, tmp_path):
         assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
 
 
+@pytest.mark.parametrize(
+    ("name", "n_rows", "n_ids"),
+    [("near_duplicates", 7, 7), ("decontamination", 14, 11), ("pseudonyms", 14, 11), ("packing", 10, 10)],
+)
+def test_later_stages_take_the_odd_rows_that_earlier_ones_might_have_dropped(spark, small, name, n_rows, n_ids):
+    docs = documents(spark, ODD_ROWS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, small)
+    assert result.columns == docs.columns or name == "packing"
+    ids = (result.where("start = 0") if name == "packing" else result).select("doc_id").collect()
+    assert (len(ids), len(set(ids))) == (n_rows, n_ids)
+
+
 @pytest.mark.parametrize("job", [*find_jobs([queries]).values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, data_root, tmp_path, job):
     nothing = dict.fromkeys(["documents", "labels", "benchmark"], lambda rows: [])
