@@ -186,16 +186,12 @@ class PostingIndex:
         """The hits among distinct pairs that have the columns of ``PAIR``."""
         return self._hits(_add_products(pairs.selectExpr("*", "0D AS dot"), self.postings, self.n_postings))
 
-    def per_slot(self, rows: DataFrame) -> DataFrame:
-        """A table with at most one row per vector, marked for broadcasting if there are few vectors."""
-        return broadcast_if_small(rows, self.copies.n_rows)
-
     def hand_out(self, hits: DataFrame) -> DataFrame:
         """The final lists, with ids in place of slots."""
         names = self.slots.select("slot", "copy_key", "id")
         # A best seller's champions are in the lists of all its buyers.
         named = skew_join(hits, as_members(names), "m_slot", "slot", lookup_rows=self.copies.n_rows, costly=True)
-        named = named.join(self.per_slot(names), "slot")
+        named = named.join(broadcast_if_small(names, self.copies.n_rows), "slot")
         return self.copies.hand_out(named.selectExpr("copy_key", "m_id AS neighbour", "score", "dot"))
 
     @property
@@ -243,7 +239,7 @@ class PostingIndex:
         holders = self.crowded.where("NOT signed")
         alone = self._leaders(holders, ["feature"], self.n_crowds)
         if self.n_crowds < 2:
-            return alone
+            return materialize(alone)
         order = [F.expr("-own * (1 + rest)"), "slot"]
         with_others = top_per_group(holders.where("rest > 0"), ["feature"], order, self.depth).drop("rank")
         return materialize(alone.unionByName(with_others))
@@ -270,7 +266,7 @@ class PostingIndex:
         holders = self.crowded
         if not self.has_signed:
             holders = self._leaders(holders.where("rest > 0"), ["feature", "pattern"], self.n_crowded)
-        champions = broadcast_if_small(self._champions.select("feature", "slot"), 2 * self.n_crowded)
+        champions = broadcast_if_small(self._champions.select("feature", "slot"), self._champions.count())
         return holders.join(champions, ["feature", "slot"], "left_anti")
 
     def _within_reach(self, probes: DataFrame, contenders: DataFrame) -> DataFrame:

@@ -157,7 +157,7 @@ def user_ward_sweep(
     cuts = profiles.cluster_moments(labelled, points.width).groupBy("clustering")
     by_size = "sort_array(collect_list((size, centre)), false) AS clusters"
     described = cuts.agg(F.expr("sum(size) AS n_users"), F.expr("sum(inertia) AS inertia"), F.expr(by_size))
-    return described.join(_verdicts(spark, counts, scores), "clustering").selectExpr(
+    return described.join(_scored_counts(spark, counts, scores), "clustering").selectExpr(
         "k",
         "n_users",
         "inertia",
@@ -246,7 +246,7 @@ def _rounded_and_best(scores: dict[int, float]) -> tuple[dict[int, float], int]:
     return scores, max(scores, key=scores.get, default=0)
 
 
-def _verdicts(spark: SparkSession, counts: Sequence[int], scores: dict[int, float]) -> DataFrame:
+def _scored_counts(spark: SparkSession, counts: Sequence[int], scores: dict[int, float]) -> DataFrame:
     scores, best = _rounded_and_best(scores)
     rows = [(place, k, scores.get(place), place == best) for place, k in enumerate(counts)]
     return summary_table(spark, rows, "clustering int, k int, silhouette double, chosen boolean")
@@ -259,7 +259,7 @@ def _kmeans_sweep(labelled: DataFrame, fits: Sequence[KMeansFit], scores: dict[i
     extremes = sizes.agg(*map(F.expr, ["sum(size) AS n_products", "min(size) AS smallest", "max(size) AS largest"]))
     models = [(fit.k, fit.inertia, fit.centres.tolist()) for fit in fits]
     return (
-        extremes.join(_verdicts(spark, [fit.k for fit in fits], scores), "clustering")
+        extremes.join(_scored_counts(spark, [fit.k for fit in fits], scores), "clustering")
         .join(summary_table(spark, models, "k int, inertia double, centres array<array<double>>"), "k")
         .select("k", "n_products", "inertia", "silhouette", "smallest", "largest", "chosen", "centres")
     )
