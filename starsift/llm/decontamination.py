@@ -93,10 +93,10 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return _join_rows(docs, matches.select("doc_id", "row_key").distinct(), "anti").select("row.*")
 
 
-def _join_rows(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    verdicts, n_verdicts = materialize_counted(verdicts.selectExpr("*", "(doc_id, row_key) AS identity"))
+def _join_rows(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    findings, n_findings = materialize_counted(findings.selectExpr("*", "(doc_id, row_key) AS identity"))
     rows = docs.selectExpr("struct(*) AS row", f"(bigint(doc_id) AS doc_id, {_ROW_KEY} AS row_key) AS identity")
-    return rows.join(broadcast_if_small(verdicts, n_verdicts), "identity", how)
+    return rows.join(broadcast_if_small(findings, n_findings), "identity", how)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes]]]:

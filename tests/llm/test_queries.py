@@ -74,10 +74,10 @@ def test_the_token_report_has_the_tokenizers_checksums(spark, small):
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "verdict"),
+    ("job", "label", "answer"),
     [(queries.quality_scores, "quality", "predicted"), (queries.toxicity_grades, "toxic", "toxic")],
 )
-def test_held_out_labels_are_predicted_and_never_read(spark, data_root, tmp_path, job, label, verdict):
+def test_held_out_labels_are_predicted_and_never_read(spark, data_root, tmp_path, job, label, answer):
     def held_out(row):
         return zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1
 
@@ -86,7 +86,7 @@ def test_held_out_labels_are_predicted_and_never_read(spark, data_root, tmp_path
 
     source = data_root / "sf0.01"
     result = by_id(job(spark, str(source)))
-    hits = [result[row["doc_id"]][verdict] == row[label] for row in read(source, "labels.parquet") if held_out(row)]
+    hits = [result[row["doc_id"]][answer] == row[label] for row in read(source, "labels.parquet") if held_out(row)]
     assert np.mean(hits) > 0.93
     assert by_id(job(spark, copy_with(source, tmp_path, labels=flipped))) == result
 
