@@ -67,11 +67,12 @@ def store(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the aggregates ``measures`` in the same pass."""
-    observation, aggregates = Observation(), [value.alias(name) for name, value in measures.items()]
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
     if rows in _materialized:
-        return rows, rows.agg(*aggregates).first().asDict()
-    stored = materialize(rows.observe(observation, *aggregates))
-    return stored, observation.get
+        observed.write.format("noop").mode("append").save()
+        return rows, observation.get
+    return materialize(observed), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
