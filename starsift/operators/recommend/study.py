@@ -155,12 +155,16 @@ class Study:
         _, *lists = concurrently(self.spark, lambda: self.cases, *(partial(compute, trial) for trial in missing))
         self._lists.update(zip(missing, lists))
 
-    def routed(self, methods: Sequence[str] = ROUTED_METHODS) -> DataFrame:
-        """Every test case with its final list by each method; ``methods`` must include popularity."""
-        self.prepare(methods)
-        lists = {method: self._lists[Trial(method, self.settings.neighbours)] for method in methods}
+    def routed(self, methods: Sequence[str] = ROUTED_METHODS, users: DataFrame | None = None) -> DataFrame:
+        """Every test case, or those of some ``users``, with its final list by each method, popularity among them."""
+        if users is None:
+            self.prepare(methods)
+            lists = {method: self._lists[Trial(method, self.settings.neighbours)] for method in methods}
+        else:
+            lists = self._lists_of(users, methods)
         cold = baselines.cold_products(self.train, self.settings.k, self.settings.min_warm_reviews)
-        return route(self.cases, lists, [row.parent_asin for row in sorted(cold.collect())], self.settings.k)
+        cases = self._of_users(self.cases, users, "line_no")
+        return route(cases, lists, [row.parent_asin for row in sorted(cold.collect())], self.settings.k)
 
     def tuning(self) -> DataFrame:
         """The mean measures of both neighbour methods for each tuned neighbourhood size ``knn_k``."""
@@ -200,12 +204,7 @@ class Study:
         counts = self.test.selectExpr("user_id", "user_reviews AS n_reviews")
         active = materialize(counts.orderBy(F.desc("n_reviews"), "user_id").limit(n_users))
         methods = (POPULARITY, RANDOM, ITEM_KNN, USER_KNN, CONTENT)
-
-        def compute(method: str) -> DataFrame:
-            return materialize(self.recommend(method, users=active, whole_models=bool(self._lists)))
-
-        lists = concurrently(self.spark, *(partial(compute, method) for method in methods))
-        per_user = side_by_side(active, dict(zip(methods, lists)))
+        per_user = side_by_side(active, self._lists_of(active, methods))
         ranks = per_user.selectExpr("*", f"explode(sequence(1, {self.settings.k:d})) AS rank")
         picks = (f"get({method}, rank - 1) AS {method}" for method in methods)
         return ranks.selectExpr("user_id", "rank", "n_reviews", *picks).withColumnRenamed(RANDOM, "random_pick")
@@ -214,6 +213,14 @@ class Study:
     def _tuning_trials(self) -> list[Trial]:
         return [Trial(method, size) for size in self.settings.tuned_neighbours for method in NEIGHBOUR_METHODS]
 
+    def _lists_of(self, users: DataFrame, methods: Sequence[str]) -> dict[str, DataFrame]:
+        """The own lists of some users, from the whole models only if :meth:`prepare` has fitted those already."""
+
+        def compute(method: str) -> DataFrame:
+            return materialize(self.recommend(method, users=users, whole_models=bool(self._lists)))
+
+        return dict(zip(methods, concurrently(self.spark, *(partial(compute, method) for method in methods))))
+
     def _fit_rating_models(self) -> None:
         concurrently(self.spark, lambda: self.item_neighbours, lambda: self.user_neighbours)
 

@@ -130,16 +130,24 @@ def rec_cold_items(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) ->
 
 
 def rec_latent_factors(
-    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, width: int = latent.N_FACTORS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    k: int = LIST_LENGTH,
+    width: int = latent.N_FACTORS,
+    seed: int = DEFAULT_SEED,
+    only: Ids = None,
 ) -> DataFrame:
     """Learn latent user and product vectors and recommend the products with the largest inner product."""
     ratings = open_study(spark, data_dir).ratings
-    return latent.recommend_by_factors(*latent.learn_factors(ratings, width, seed), ratings.seen, k)
+    (users, products), seen = latent.learn_factors(ratings, width, seed), ratings.seen
+    if only is not None:
+        users, seen = users.where(users.id.isin(list(only))), seen.where(seen.user_id.isin(list(only)))
+    return latent.recommend_by_factors(users, products, seen, k)
 
 
-def rec_routed(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def rec_routed(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, only: Ids = None) -> DataFrame:
     """Every user's final lists for four methods, with cold cases routed and short lists filled by popularity."""
-    return routing.list_entries(open_study(spark, data_dir, k=k).routed())
+    return routing.list_entries(open_study(spark, data_dir, k=k).routed(users=_users(spark, only)))
 
 
 def rec_most_active_users(
@@ -164,5 +172,8 @@ def _split(spark: SparkSession, data_dir: str) -> split.Split:
 
 
 def _own_lists(spark: SparkSession, data_dir: str, method: str, only: Ids, **settings: object) -> DataFrame:
-    users = None if only is None else summary_table(spark, zip(set(only)), "user_id string")
-    return open_study(spark, data_dir, **settings).recommend(method, users=users)
+    return open_study(spark, data_dir, **settings).recommend(method, users=_users(spark, only))
+
+
+def _users(spark: SparkSession, only: Ids) -> DataFrame | None:
+    return None if only is None else summary_table(spark, zip(set(only)), "user_id string")

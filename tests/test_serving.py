@@ -10,7 +10,9 @@ from starsift.plans import catalogue, recommendation, recommendation_sql, servin
 from tests.support import assert_same_rows, run_sql, tuples, write_shop
 
 
-@pytest.mark.parametrize("name", ["item_neighbours", "user_neighbours", "content_neighbours", "rec_item_knn"])
+@pytest.mark.parametrize(
+    "name", ["item_neighbours", "user_neighbours", "content_neighbours", "rec_item_knn", "rec_routed"]
+)
 def test_the_lists_of_some_ids_are_those_of_the_full_run(spark, odd_shop, name):
     full = run_sql(odd_shop, getattr(recommendation_sql, name.upper()))
     ids = sorted(set(full[0].to_pylist()))[1::9]
@@ -26,6 +28,13 @@ def test_random_lists_follow_their_seed(spark, odd_shop):
     assert tuples(recommendation.rec_random(spark, odd_shop, only=[user], seed=7)) != own
 
 
+def test_the_latent_lists_of_one_user_are_those_of_the_full_run(spark, odd_shop):
+    full = recommendation.rec_latent_factors(spark, odd_shop, width=8).toArrow()
+    user = full["user_id"][0].as_py()
+    some = recommendation.rec_latent_factors(spark, odd_shop, width=8, only=[user])
+    assert_same_rows(some, full.filter(pc.field("user_id") == user))
+
+
 def test_later_requests_need_only_the_stored_tables(spark, data_root, odd_shop, tmp_path, caplog, capsys):
     stored, product = str(tmp_path / "stored"), run_sql(odd_shop, "SELECT mode(parent_asin) FROM reviews")[0][0].as_py()
     tables.load_query_tables(spark, odd_shop, stored)
