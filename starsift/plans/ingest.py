@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.ml.feature import StopWordsRemover
@@ -14,8 +12,9 @@ from pyspark.sql.types import StructType
 from starsift.operators import cleaning, features
 from starsift.operators.ranking import with_position
 from starsift.plans.shop import Shop
-from starsift.reporting import logger, report_figures, report_table, summary_table
+from starsift.reporting import report_figures, report_table, summary_table
 from starsift.sources import dumps, files, schemas
+from starsift.sources.resumable import ResumableTables
 from starsift.sources.tables import write_parquet
 from starsift.workspace import materialize, materialize_measured, output_dir
 
@@ -71,17 +70,7 @@ def rebuild_all_tables(
     keeps the table, so a stopped run goes on where it was, while new dumps rebuild everything.
     """
     out_dir = output_dir(spark, out_dir)
-    inputs = [files.list_files(spark, dump) for dump in (review_dump, product_dump)]
-    mark = f"_BUILT_FROM_{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"
-
-    def table(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if all(files.exists(spark, f"{out_dir}/{name}/{file}") for file in (mark, "_SUCCESS")):
-            logger.info("Keeping the finished table %s.", name)
-            return spark.read.parquet(f"{out_dir}/{name}")
-        stored = build()
-        files.touch(spark, f"{out_dir}/{name}/{mark}")
-        return stored
-
+    table = ResumableTables(spark, out_dir, [review_dump, product_dump]).table
     reviews = table("reviews_clean", lambda: ingest_review_dump(spark, review_dump, out_dir))
     products = table("products_clean", lambda: _ingest_products(spark, product_dump, reviews, out_dir))
     per_product = features.product_features(features.product_totals(reviews), products)
@@ -109,7 +98,8 @@ def _sift_lines(spark: SparkSession, dump: str, rejected_path: str) -> tuple[Dat
     lines, counts = materialize_measured(
         dumps.flag_malformed(dumps.read_lines(spark, dump)), read=F.count("*"), malformed=F.count_if("malformed")
     )
-    lines.where("malformed").select("raw_line").write.mode("overwrite").text(rejected_path)
+    with files.replacing(spark, rejected_path) as target:
+        lines.where("malformed").select("raw_line").write.text(target)
     return lines, counts
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from starsift.sources.files import replacing
+
 DOCUMENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
@@ -14,7 +16,8 @@ def write_collection(rows: DataFrame, out_dir: str, name: str, batch_size: int)
     column ``document``.
     """
     path = f"{out_dir}/{name}"
-    rows.write.mode("overwrite").options(
-        ignoreNullFields=False, timeZone="UTC", timestampFormat=DOCUMENT_TIME_FORMAT, maxRecordsPerFile=batch_size
-    ).json(path)
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.options(
+            ignoreNullFields=False, timeZone="UTC", timestampFormat=DOCUMENT_TIME_FORMAT, maxRecordsPerFile=batch_size
+        ).json(target)
     return rows.sparkSession.read.schema("document string").text(path, lineSep="\n")

@@ -1,11 +1,18 @@
-"""Looking at files on any file system that Spark can read."""
+"""Looking at and replacing files on any file system that Spark can read."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Spark's readers skip names that begin with an underscore.
+REPLACED_FOLDER = "_replaced"
+
 
 class FileInfo(NamedTuple):
     """Enough about a file to notice when it changes."""
@@ -26,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it means the same wherever it is used."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def list_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
     """The files that a path or glob names, with folders opened one level, sorted by path."""
     file_system, hadoop_path = _locate(spark, pattern)
@@ -39,3 +52,28 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, hadoop_path = _locate(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a free path to write to; what was written there is at ``path`` once the block has ended.
+
+    Nothing is deleted. Earlier content stays in place until its successor is complete, so a failed
+    write leaves it as it was, and is then kept in the folder ``_replaced`` beside ``path``.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    parent, _, name = absolute(spark, path).rpartition("/")
+    earlier = f"{parent}/{REPLACED_FOLDER}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    successor = f"{earlier}.unfinished"
+    yield successor
+    _move(spark, path, earlier)
+    _move(spark, successor, path)
+    spark.catalog.refreshByPath(path)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, hadoop_path = _locate(spark, source)
+    if not file_system.rename(hadoop_path, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")

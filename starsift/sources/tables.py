@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from starsift.sources import schemas
+from starsift.sources import files, schemas
 
 # With these options commas, quotes, line breaks and outer white space survive writing and reading.
 _CSV_OPTIONS = {
@@ -30,14 +32,16 @@ def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 def write_parquet(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Write the table ``name`` under ``out_dir``, replacing its earlier version, and read it back."""
     path = f"{out_dir}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    with files.replacing(rows.sparkSession, path) as target:
+        rows.write.parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Like :func:`write_parquet`, as CSV with a header; it is read back with the schema of ``rows``."""
     path = f"{out_dir}/{name}"
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    with files.replacing(rows.sparkSession, path) as target:
+        rows.write.options(**_CSV_OPTIONS).csv(target)
     return rows.sparkSession.read.schema(rows.schema).options(multiLine=True, **_CSV_OPTIONS).csv(path)
 
 
@@ -51,8 +55,16 @@ def clustered_by(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def save_named_table(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Create or replace a table of the current database, stored under ``out_dir``, and read it back."""
-    spark = rows.sparkSession
-    qualified = f"`{spark.catalog.currentDatabase()}`.`{name}`"
-    rows.write.saveAsTable(qualified, format="parquet", mode="overwrite", path=f"{out_dir}/{name}")
-    return spark.table(qualified)
+    """Create or replace a table of the current database, stored under ``out_dir``, and read it back.
+
+    A managed table of that name is kept as ``<name>_replaced_<suffix>``, because dropping it would delete its files.
+    """
+    spark, stored = rows.sparkSession, write_parquet(rows, out_dir, name)
+    database = spark.catalog.currentDatabase()
+    qualified = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(qualified):
+        if spark.catalog.getTable(qualified).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {qualified}")
+        else:
+            spark.sql(f"ALTER TABLE {qualified} RENAME TO `{database}`.`{name}_replaced_{uuid.uuid4().hex[:8]}`")
+    return spark.catalog.createTable(qualified, files.absolute(spark, f"{out_dir}/{name}"), "parquet", stored.schema)

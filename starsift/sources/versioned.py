@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.operators.ranking import first_per_group
-from starsift.sources.files import list_files
+from starsift.sources.files import list_files, replacing
 
 SNAPSHOT_EVERY = 8
 
@@ -61,7 +61,8 @@ class VersionedTable:
             raise ValueError(f"{self.path} expects update {expected}, not {version}: earlier updates are missing.")
         if version and version % SNAPSHOT_EVERY == 0:
             rows = self._overlay(self.read(before=version), rows)
-        rows.write.mode("overwrite").parquet(self._folder(version))
+        with replacing(self.spark, self._folder(version)) as target:
+            rows.write.parquet(target)
         return True
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ import json
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.plans import ingest, shop_sql, tables, text, updates, updates_sql
 from starsift.plans.shop import Shop
-from starsift.sources import versioned
+from starsift.sources import files, versioned
+from starsift.sources.tables import save_named_table, write_csv, write_parquet
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
 
@@ -101,6 +103,26 @@ def test_query_tables_are_replaced_and_work_without_user_ids(spark, odd_shop, tm
     assert spark.sql("SELECT * FROM reviews").count() == shop.reviews.count()
 
 
+@pytest.mark.parametrize("write", [write_parquet, write_csv, save_named_table])
+def test_a_table_is_replaced_only_by_a_complete_one_and_is_kept(spark, tmp_path, write):
+    first = write(spark.range(3), str(tmp_path), "numbers")
+    first_files = {file.name for file in (tmp_path / "numbers").iterdir()}
+    with pytest.raises(Exception, match="broken on purpose"):
+        write(first.withColumn("id", F.raise_error("broken on purpose").cast("bigint")), str(tmp_path), "numbers")
+    assert tuples(first) == [(0,), (1,), (2,)]
+
+    assert tuples(write(first.where("id > 0"), str(tmp_path), "numbers")) == [(1,), (2,)]
+    kept = [{file.name for file in folder.iterdir()} for folder in (tmp_path / files.REPLACED_FOLDER).iterdir()]
+    assert first_files in kept
+
+
+def test_a_managed_table_of_the_same_name_keeps_its_rows(spark, tmp_path):
+    spark.range(2).write.saveAsTable("owned")
+    assert tuples(save_named_table(spark.range(7, 8), str(tmp_path), "owned")) == [(7,)]
+    (kept,) = spark.catalog.listTables(pattern="owned_replaced_*")
+    assert tuples(spark.table(kept.name)) == [(0,), (1,)]
+
+
 def test_the_subset_counts_dropped_rows_and_keeps_only_its_products(spark, odd_shop, tmp_path):
     subset = tables.first_reviews_subset(spark, odd_shop, str(tmp_path), n_reviews=40).toPandas()
     first = run_sql(odd_shop, "SELECT line_no, parent_asin FROM reviews ORDER BY line_no LIMIT 40").to_pandas().dropna()
