@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.llm import stages
-from starsift.sources.tables import read_table
+from starsift.sources.resumable import ResumableTables
+from starsift.sources.tables import read_table, write_parquet
 from starsift.workspace import output_dir
 
 STAGES = [
@@ -20,13 +24,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir`` and return the packed sequences.
 
-    Each stage's result is written to ``<out_dir>/<stage>``, which must not exist yet, and read back as
-    the next one's input. Without ``out_dir`` a new folder under ``spark.checkpoint.dir`` is used.
+    Each stage's result is written to ``<out_dir>/<stage>`` and read back as the next one's input.
+    Without ``out_dir`` a new folder under ``spark.checkpoint.dir`` is used. A stopped run that is
+    started again with the same ``out_dir`` goes on after its last finished stage, unless the input
+    files or the pseudonym key have changed.
     """
     folder = output_dir(spark, out_dir)
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
+    results = ResumableTables(spark, folder, inputs, [spark.conf.get(stages.KEY_SETTING, None)])
+
+    def apply(name: str, stage: Callable[..., DataFrame], docs: DataFrame) -> DataFrame:
+        return write_parquet(stage(spark, docs, sf_dir), folder, name)
+
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = results.table(name, partial(apply, name, stage, docs))
     return docs
