@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starsift.__main__ import find_jobs
-from starsift.llm import corpus, queries, queries_sql
+from starsift.llm import corpus, queries, queries_sql, stages
 from starsift.llm.tokens import tokenizer_file
 from tests.llm.made_up import CLASHING, ODD_ROWS, as_corpus, by_id, documents
 from tests.support import assert_same_rows
@@ -116,6 +116,36 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, tmp_path):
         assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
 
 
+def test_a_stopped_pipeline_resumes_unless_its_input_or_key_has_changed(spark, data_root, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name):
+        def keep_all(spark, docs, data_dir):
+            started.append(name)
+            if started == ["a", "b"]:
+                raise InterruptedError
+            return docs
+
+        return name, keep_all
+
+    def rerun():
+        n_before = len(started)
+        return corpus_pipeline.run(spark, folder, tmp_path / "out").count(), started[n_before:]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("b")])
+    folder = copy_with(data_root / "sf0.001", tmp_path, documents=lambda rows: rows[:9])
+    with pytest.raises(InterruptedError):
+        rerun()
+    assert [rerun(), rerun()] == [(9, ["b"]), (9, [])]
+    copy_with(data_root / "sf0.001", tmp_path, documents=lambda rows: rows[:5])
+    assert rerun() == (5, ["a", "b"])
+    spark.conf.set(stages.KEY_SETTING, "a key made up for this test")
+    try:
+        assert rerun() == (5, ["a", "b"])
+    finally:
+        spark.conf.unset(stages.KEY_SETTING)
+
+
 @pytest.mark.parametrize(
     ("name", "n_rows", "n_ids"),
     [("near_duplicates", 7, 7), ("decontamination", 14, 11), ("pseudonyms", 14, 11), ("packing", 10, 10)],
