@@ -9,6 +9,7 @@ values different ones, and no table of them exists anywhere.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,20 @@ _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 # A number stands alone if it does not continue a word or a longer dotted or dashed number.
 _ALONE = r"(?<![\p{L}\p{N}_])(?<![0-9][./-])(?:%s)(?![\p{N}_]|(?!T[0-9]{2}:)\p{L}|[.-][0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-_YEAR = r"(?:19|20)[0-9]{2}"
+# The English months, in full and short.
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH_NAMES = {"MMMM": _MONTHS, "MMM": [name[:3] for name in _MONTHS]}
+_DATE_FIELDS = {
+    "yyyy": "(?:19|20)[0-9]{2}",
+    **{field: "|".join(names) for field, names in _MONTH_NAMES.items()},
+    "MM": "[01][0-9]",
+    "dd": "[0-3][0-9]",
+    "d": "[1-9]|[1-3][0-9]",
+}
+# Each layout spells every date in just one way, and no spelling fits two layouts, so pseudonyms can be restored.
+DATE_LAYOUTS = (
+    "yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "MM/dd/yyyy", "dd-MMM-yyyy", "d MMMM yyyy", "MMMM d, yyyy"
+)
 
 
 @dataclass(frozen=True)
@@ -40,11 +54,12 @@ class Format:
 
 
 def pseudonymise(docs: DataFrame, key: str, count_as: str | None = None, restore: bool = False) -> DataFrame:
-    """Replace personal data in the whole ``text`` of every row by pseudonyms of the same format and length.
+    """Replace personal data in the whole ``text`` of every row by pseudonyms of the same format.
 
     That covers card numbers (Luhn), IBANs (mod 97), social security numbers, phone numbers, IPv4
-    addresses, calendar dates from 1900 to 2099, and the mailbox of e-mail addresses. Look-alikes that
-    fail validation stay. One value in two layouts gets the same pseudonym in each layout. With
+    addresses, calendar dates from 1900 to 2099 in the ``DATE_LAYOUTS``, and the mailbox of e-mail
+    addresses. Look-alikes that fail validation stay. One value in two layouts gets the same pseudonym
+    in each layout, and only a date whose month is written in full can change its length. With
     ``restore``, the same ``key`` turns pseudonyms back.
 
     Rows are treated one by one, so repeated rows stay repeated, and ids do not matter. Null and empty
@@ -221,12 +236,22 @@ def _write_address(value: Column, symbols: Column) -> Column:
 
 
 def _date(layout: str) -> Format:
-    """Dates written as ``layout``, which is made of yyyy, MM, dd and separators."""
-    fields = {"yyyy": F.year, "MM": F.month, "dd": F.day}
-    pattern = layout.replace(".", r"\.").replace("MM", "[01][0-9]").replace("dd", "[0-3][0-9]").replace("yyyy", _YEAR)
+    """Dates written as ``layout``, which is made of three ``_DATE_FIELDS`` and separators."""
+    fields = re.findall("[yMd]+", layout)
+    pattern = re.sub("[yMd]+", lambda field: f"(?:{_DATE_FIELDS[field[0]]})", re.escape(layout))
+
+    def number(value: Column, field: str) -> Column:
+        spelled = F.get(F.split(value, "[ ,./-]+"), fields.index(field))
+        return F.find_in_set(spelled, F.lit(",".join(_MONTH_NAMES[field]))) if field in _MONTH_NAMES else spelled
+
+    def spelling(day: Column, field: str) -> Column:
+        part = {"y": F.year, "M": F.month, "d": F.day}[field[0]](day)
+        if field in _MONTH_NAMES:
+            return F.element_at(F.lit(_MONTH_NAMES[field]), part)
+        return F.format_string(f"%0{len(field)}d", part)
 
     def day_number(value: Column) -> Column:
-        parts = (value.substr(layout.index(field) + 1, len(field)) for field in fields)
+        parts = (number(value, field) for unit in "yMd" for field in fields if field[0] == unit)
         return F.datediff(F.concat_ws("-", *parts).try_cast("date"), F.lit(_FIRST_DAY))
 
     def read(value: Column) -> tuple[Column, Column]:
@@ -235,8 +260,7 @@ def _date(layout: str) -> Format:
 
     def write(_: Column, symbols: Column) -> Column:
         day = F.date_add(F.lit(_FIRST_DAY), symbols[0] * _DAY_RADICES[1] + symbols[1])
-        template = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
-        return F.format_string(template, *(part(day) for part in fields.values()))
+        return F.format_string(re.sub("[yMd]+", "%s", layout), *(spelling(day, field) for field in fields))
 
     return Format("date", pattern, read, write, lambda value: day_number(value).isNotNull())
 
@@ -300,7 +324,7 @@ _NUMBERS = (
         lambda value: F.size(_digits(value)).between(9, 15),
     ),
     Format("address", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_address, _write_address),
-    *map(_date, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")),
+    *map(_date, DATE_LAYOUTS),
 )
 FORMATS = (_EMAIL, *_NUMBERS)
 _CANDIDATE = rf"(?<![\p{{L}}\p{{N}}_]){_EMAIL.pattern}|(?=[0-9A-Z(+])" + _ALONE % "|".join(f.pattern for f in _NUMBERS)

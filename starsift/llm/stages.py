@@ -63,8 +63,14 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. Every row stays, and every text keeps its length or its null."""
-    return pseudonymise(docs, pseudonym_key(spark))
+    """Put pseudonyms in place of personal data. Every row stays, and null and empty texts stay as they are.
+
+    A written-out date may change its length, so ``n_chars`` is counted anew for every text that is not null.
+    """
+    hidden = pseudonymise(docs, pseudonym_key(spark))
+    if "n_chars" not in docs.columns:
+        return hidden
+    return hidden.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def pack_sequences(

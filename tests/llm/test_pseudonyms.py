@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm.pseudonyms import feistel, pseudonymise
+from starsift.llm.stages import replace_personal_data
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents
 from tests.support import frame, tuples
 
@@ -81,6 +82,28 @@ def test_values_in_running_text_get_the_same_pseudonyms_and_come_back(spark, pse
     assert replaced(spark, [hidden], restore=True) == [story(VALUES)]
 
 
+def test_dates_in_words_stay_linked_to_those_in_digits_and_come_back(spark):
+    def spellings(day):
+        return f"{day}, {day:%d-%m-%Y} or {day:%d-%b-%Y}: on {day.day} {day:%B %Y} ({day:%B} {day.day}, {day.year})."
+
+    days = [datetime.date(1900, 1, 1) + datetime.timedelta(n) for n in (*range(0, 73_049, 487), 36_583, 73_048)]
+    texts = [*map(spellings, days), "31 April 2020, February 29, 2023, 30-Feb-2020, May 2020, 12 Mayors 2020"]
+    hidden = replaced(spark, texts)
+    other_days = [datetime.date.fromisoformat(text[:10]) for text in hidden[:-1]]
+    assert hidden == [*map(spellings, other_days), texts[-1]]
+    assert len(set(other_days)) == len(days) and all(day != other for day, other in zip(days, other_days))
+    assert replaced(spark, hidden, restore=True) == texts
+
+
+def test_the_stage_keeps_the_stated_lengths_true(spark):
+    texts = [f"born on {day} May 1990" for day in range(1, 9)]
+    docs = frame(spark, [(None, 0), *((text, len(text)) for text in texts)], "text string, n_chars bigint")
+    result = replace_personal_data(spark, docs, "")
+    rows = result.collect()
+    assert result.dtypes == docs.dtypes and len(rows) == len(texts) + 1
+    assert all(row.n_chars == len(row.text or "") for row in rows) and max(row.n_chars for row in rows) > len(texts[0])
+
+
 def test_another_key_gives_other_pseudonyms(spark, pseudonyms):
     assert not set(replaced(spark, VALUES, "another key")) & set(pseudonyms.values())
 
