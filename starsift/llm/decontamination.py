@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.buffers import (
@@ -28,6 +29,7 @@ from starsift.llm.buffers import (
     ranges,
     row_chunks,
     split_words,
+    text_chunks,
 )
 from starsift.llm.corpus import texts_of
 from starsift.llm.edit_embedding import calibrated_hash, closest_passage
@@ -70,14 +72,27 @@ def find_benchmark_items(
 
     A large benchmark is searched for in blocks, with one pass over the documents for each.
     """
-    if not 0 <= max_edit_share < 0.5 or not 0 < recall <= 1 or min_item_words < 1:
-        raise ValueError("max_edit_share must be in [0, 0.5), recall in (0, 1], and min_item_words positive")
-    rows = texts_of(docs).selectExpr("*", f"{_ROW_KEY} AS row_key")
-    found = [docs.sparkSession.createDataFrame([], _MATCHES_SQL).limit(0)]
-    for block in _blocks(benchmark):
-        index = _ItemIndex(block, max_edit_share, recall, min_item_words, seed)
-        found.append(materialize(rows.mapInArrow(index.search, _MATCHES_SQL)))
-    return reduce(DataFrame.union, found).distinct()
+    return _matches(docs, _indexes(benchmark, max_edit_share, recall, min_item_words, seed))
+
+
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    max_edit_share: float = 0.2,
+    recall: float = 0.99,
+    min_item_words: int = 8,
+    seed: int = 42,
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which :func:`find_benchmark_items` finds nothing.
+
+    Each row is judged by its own whole text, so null and empty texts and clean repeated rows stay.
+    The first block of the benchmark is applied as a filter while the rows are read, and no text is
+    shuffled for it however many hold an item. The matches of any further blocks are joined to the rows.
+    """
+    indexes = _indexes(benchmark, max_edit_share, recall, min_item_words, seed)
+    first, second = next(indexes, None), next(indexes, None)
+    kept = docs.where(~first.is_held_by(F.col("text"))) if first else docs
+    return drop_contaminated(kept, _matches(docs, chain([second], indexes))) if second else kept
 
 
 def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -99,6 +114,20 @@ def _join_rows(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return rows.join(broadcast_if_small(findings, n_findings), "identity", how)
 
 
+def _matches(docs: DataFrame, indexes: Iterable[_ItemIndex]) -> DataFrame:
+    rows = texts_of(docs).selectExpr("*", f"{_ROW_KEY} AS row_key")
+    found = (materialize(rows.mapInArrow(index.search, _MATCHES_SQL)) for index in indexes)
+    return reduce(DataFrame.union, found, docs.sparkSession.createDataFrame([], _MATCHES_SQL).limit(0)).distinct()
+
+
+def _indexes(
+    benchmark: DataFrame, max_edit_share: float, recall: float, min_item_words: int, seed: int
+) -> Iterator[_ItemIndex]:
+    if not 0 <= max_edit_share < 0.5 or not 0 < recall <= 1 or min_item_words < 1:
+        raise ValueError("max_edit_share must be in [0, 0.5), recall in (0, 1], and min_item_words positive")
+    return (_ItemIndex(block, max_edit_share, recall, min_item_words, seed) for block in _blocks(benchmark))
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes]]]:
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "binary(string(text)) AS text").where("text IS NOT NULL")
     block, n_bytes = [], 0
@@ -204,6 +233,18 @@ class _ItemIndex:
             if matches:
                 yield pa.record_batch([list(column) for column in zip(*matches)], schema=_MATCHES)
 
+    def is_held_by(self, text: Column) -> Column:
+        """Whether a text holds any of these items."""
+
+        @F.arrow_udf("boolean")
+        def holds_item(column: pa.Array) -> pa.Array:
+            found = np.zeros(len(column), bool)
+            for rows, texts in text_chunks(column):
+                found[rows][[owner for owner, _ in self._closest_passages(_plain_words(texts))]] = True
+            return pa.array(found)
+
+        return holds_item(text.cast("string"))
+
     def _closest_passages(self, words: Words) -> dict[tuple[int, int], tuple[int, int]]:
         """Distance and stop by text and item, for the candidates that are close enough."""
         symbols = np.append(words.hashes(), np.ones(WINDOW_SIZES[-1], np.uint64))

@@ -1,6 +1,7 @@
 """The search for benchmark items, against the full edit-distance table."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift.llm import decontamination
-from starsift.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
+from starsift.llm.decontamination import decontaminate, drop_contaminated, find_benchmark_items, flag_contaminated
 from starsift.llm.edit_embedding import WalkHash, closest_passage
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose, words
 from tests.support import frame, tuples
@@ -61,6 +62,8 @@ def test_edited_items_are_found_with_their_exact_distance(spark, monkeypatch):
     found = set(tuples(matches.select("doc_id", "item_id", "distance")))
     assert {match for match in expected if match[2] == 0} <= found <= expected
     assert len(expected - found) <= 0.03 * sum(distance > 0 for _, _, distance in expected)
+    kept = {doc_id for (doc_id,) in tuples(decontaminate(documents(spark, texts), benchmark).select("doc_id"))}
+    assert kept == set(range(len(texts))) - {doc_id for doc_id, _, _ in found}
 
 
 def test_odd_rows_are_judged_one_by_one(spark):
@@ -75,12 +78,20 @@ def test_odd_rows_are_judged_one_by_one(spark):
     flags = flag_contaminated(docs, matches)
     assert flags.count() == len(ODD_ROWS + leaks + halves)
     assert Counter(tuples(flags.where("contaminated"))) == Counter((key, True, 1, 0) for key, _ in leaks)
-    kept = drop_contaminated(docs, matches)
-    assert kept.columns == docs.columns
-    assert Counter(tuples(kept.select("doc_id", "text"))) == Counter(ODD_ROWS + halves)
+    for kept in (drop_contaminated(docs, matches), decontaminate(docs, benchmark)):
+        assert kept.columns == docs.columns
+        assert Counter(tuples(kept.select("doc_id", "text"))) == Counter(ODD_ROWS + halves)
+
+
+def test_one_block_of_items_is_a_plain_filter(spark):
+    docs = frame(spark, [(1, prose(1, 20)), (2, prose(2, 20))], "doc_id bigint, text string")
+    kept = decontaminate(docs, frame(spark, [(1, prose(1, 20))], ITEMS))
+    assert not re.search("Exchange|Join", kept._jdf.queryExecution().executedPlan().toString())
+    assert tuples(kept) == [(2, prose(2, 20))]
 
 
 def test_empty_tables_match_nothing(spark):
     assert find_benchmark_items(documents(spark, []), frame(spark, [(1, prose(1, 20))], ITEMS)).collect() == []
     docs = documents(spark, [prose(1, 20)])
     assert drop_contaminated(docs, find_benchmark_items(docs, frame(spark, [], ITEMS))).count() == 1
+    assert decontaminate(docs, frame(spark, [], ITEMS)).count() == 1
