@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm.corpus import IdRanges, measure
 from starsift.llm.decontamination import find_benchmark_items, flag_contaminated
-from starsift.llm.fingerprints import fingerprint, fit_rarity, likeness
+from starsift.llm.fingerprints import fingerprint, fit_rarity
 from starsift.llm.pseudonyms import pseudonymise
 from starsift.llm.simhash import near_duplicate_groups
 from starsift.llm.stages import pack_sequences, pseudonym_key, quality_model, training_labels
@@ -24,29 +23,11 @@ from starsift.llm.training import is_held_out
 from starsift.sources.tables import read_table
 
 
-def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document, and compare it with the next one and with a splice of the two.
-
-    The splice is the document with its second half replaced by the start of the next. The two
-    likenesses show what half-shared and unrelated texts score, and so where to put a threshold.
-    """
-    corpus = measure(read_table(spark, data_dir, "documents"))
-    rarity = fit_rarity(corpus.rows)
-    own = corpus.rows.withColumn("print", fingerprint(F.col("text"), rarity))
-    paired = IdRanges(corpus).with_successor(own, ["text", "print"]).withColumn("n_chars", F.length("text"))
-    spliced = F.expr("left(text, n_chars - int(n_chars DIV 2)) || left(next_text, int(n_chars DIV 2))")
-    edited = paired.withColumn("text", spliced).withColumns(
-        {"edited_sha256": F.sha2("text", 256), "edited_print": fingerprint(F.col("text"), rarity)}
-    )
-    return edited.select(
-        "doc_id",
-        F.col("n_chars").cast("bigint"),
-        "edited_sha256",
-        _hex("print").alias("fingerprint"),
-        _hex("edited_print").alias("edited_fingerprint"),
-        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        likeness(F.col("print"), F.col("next_print")).alias("near_next"),
-    )
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every row its fingerprint in hexadecimal, with the rarity of windows taken from all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    prints = docs.select("doc_id", fingerprint(F.col("text"), fit_rarity(docs)).alias("fingerprint"))
+    return prints.withColumn("fingerprint", _hex("fingerprint"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The corpus jobs and the pipeline, on data folders."""
 
-import hashlib
 import zlib
 
 import duckdb
@@ -48,19 +47,23 @@ def test_reports_match_their_sql(spark, small, job):
     assert_same_rows(job(spark, small), expected)
 
 
-def test_each_document_is_spliced_with_the_next_across_shards(spark, small, monkeypatch):
-    monkeypatch.setattr(corpus, "PART_BYTES", 50_000)
-    result = by_id(queries.fingerprint_likeness(spark, small))
+def test_every_document_gets_a_fingerprint_that_only_its_text_decides(spark, small):
+    result = by_id(queries.document_fingerprints(spark, small))
     texts = as_corpus((row["doc_id"], row["text"]) for row in read(small, "documents.parquet"))
-    ids = list(texts)
     assert result.keys() == texts.keys()
-    for doc_id, next_id in zip(ids, ids[1:] + ids[:1]):
-        text, half = texts[doc_id], len(texts[doc_id]) // 2
-        splice = text[: len(text) - half] + texts[next_id][:half]
-        assert result[doc_id]["n_chars"] == len(text)
-        assert result[doc_id]["edited_sha256"] == hashlib.sha256(splice.encode()).hexdigest()
-    longer = [row for row in result.values() if row["n_chars"] > 500]
-    assert np.mean([row["near_edited"] > row["near_next"] + 0.1 for row in longer]) > 0.95
+    pairs = {(text, result[doc_id]["fingerprint"]) for doc_id, text in texts.items()}
+    assert len(texts) > len(pairs) == len(set(texts.values()))
+    assert all(bool(bytes.fromhex(digest)) == bool(text) for text, digest in pairs)
+
+
+def test_each_document_meets_its_successor_across_shards(spark, small, monkeypatch):
+    monkeypatch.setattr(corpus, "PART_BYTES", 50_000)
+    measured = corpus.measure(spark.read.parquet(f"{small}/documents.parquet"))
+    shards = corpus.IdRanges(measured)
+    rows = shards.with_successor(measured.rows, ["text"]).orderBy("doc_id").collect()
+    texts = list(as_corpus((row["doc_id"], row["text"]) for row in read(small, "documents.parquet")).values())
+    assert len(shards.first_ids) > 2
+    assert [(row.text, row.next_text) for row in rows] == list(zip(texts, texts[1:] + texts[:1]))
 
 
 def test_the_token_report_has_the_tokenizers_checksums(spark, small):
