@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from calendar import monthrange
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,8 @@ _DATE_FIELDS = {
 DATE_LAYOUTS = (
     "yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "MM/dd/yyyy", "dd-MMM-yyyy", "d MMMM yyyy", "MMMM d, yyyy"
 )
+# The days of a common year that, written with slashes, can only be read day first.
+_LATE_DAYS = [f"{day}/{month:02d}" for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1)]
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,9 @@ def pseudonymise(docs: DataFrame, key: str, count_as: str | None = None, restore
     That covers card numbers (Luhn), IBANs (mod 97), social security numbers, phone numbers, IPv4
     addresses, calendar dates from 1900 to 2099 in the ``DATE_LAYOUTS``, and the mailbox of e-mail
     addresses. Look-alikes that fail validation stay. One value in two layouts gets the same pseudonym
-    in each layout, and only a date whose month is written in full can change its length. With
-    ``restore``, the same ``key`` turns pseudonyms back.
+    in each layout, and only a date whose month is written in full can change its length. A slashed
+    date that is valid only day first becomes another such date, so it is linked within that layout
+    alone. With ``restore``, the same ``key`` turns pseudonyms back.
 
     Rows are treated one by one, so repeated rows stay repeated, and ids do not matter. Null and empty
     texts stay as they are, with a count of 0. All other columns are kept, but for one named
@@ -265,6 +269,36 @@ def _date(layout: str) -> Format:
     return Format("date", pattern, read, write, lambda value: day_number(value).isNotNull())
 
 
+def _day_first_date() -> Format:
+    """Dates like 25/12/1990, permuted among themselves so that no pseudonym can be read month first.
+
+    February 29 keeps its day and moves among the 49 leap years from 1904 to 2096.
+    """
+
+    def year(value: Column) -> Column:
+        return value.substr(7, 4).cast("int") - 1900
+
+    def place(value: Column) -> Column:
+        return F.find_in_set(value.substr(1, 5), F.lit(",".join(_LATE_DAYS))) - 1
+
+    def is_leap_day(value: Column) -> Column:
+        return value.startswith("29/02") & (year(value) % 4 == 0) & (year(value) > 0)
+
+    def read(value: Column) -> tuple[Column, Column]:
+        leap = F.floor(year(value) / 4) - 1
+        symbols = F.when(is_leap_day(value), F.array(F.floor(leap / 7), leap % 7))
+        radices = F.when(is_leap_day(value), F.lit([7, 7]))
+        return symbols.otherwise(F.array(year(value), place(value))), radices.otherwise(F.lit([200, len(_LATE_DAYS)]))
+
+    def write(value: Column, symbols: Column) -> Column:
+        leap_day = F.format_string("29/02/%d", 1904 + 4 * (7 * symbols[0] + symbols[1]))
+        late_day = F.split_part(F.lit(",".join(_LATE_DAYS)), F.lit(","), symbols[1] + 1)
+        return F.when(is_leap_day(value), leap_day).otherwise(F.concat_ws("/", late_day, 1900 + symbols[0]))
+
+    pattern = f"[1-3][0-9]/{_DATE_FIELDS['MM']}/{_DATE_FIELDS['yyyy']}"
+    return Format("day-first date", pattern, read, write, lambda value: (place(value) >= 0) | is_leap_day(value))
+
+
 def _mailbox_characters(address: Column) -> Column:
     return _all("[0-9A-Za-z]", F.substring_index(address, "@", 1))
 
@@ -325,6 +359,7 @@ _NUMBERS = (
     ),
     Format("address", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_address, _write_address),
     *map(_date, DATE_LAYOUTS),
+    _day_first_date(),
 )
 FORMATS = (_EMAIL, *_NUMBERS)
 _CANDIDATE = rf"(?<![\p{{L}}\p{{N}}_]){_EMAIL.pattern}|(?=[0-9A-Z(+])" + _ALONE % "|".join(f.pattern for f in _NUMBERS)

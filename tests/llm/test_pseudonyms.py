@@ -95,6 +95,19 @@ def test_dates_in_words_stay_linked_to_those_in_digits_and_come_back(spark):
     assert replaced(spark, hidden, restore=True) == texts
 
 
+def test_dates_that_are_valid_only_day_first_are_permuted_among_themselves(spark):
+    days = {datetime.date(1900, 1, 1) + datetime.timedelta(n) for n in (*range(12, 73_049, 97), 73_048)}
+    days |= {datetime.date(year, 2, 29) for year in range(1904, 2100, 4)}
+    late = [f"{day:%d/%m/%Y}" for day in sorted(days) if day.day > 12]
+    texts = [*late, "31/04/2020, 29/02/1900, 29/02/2023, 30/02/2024, 13/13/2020, 25/00/2020, 25/12/1899"]
+    hidden = replaced(spark, texts)
+    other_days = {datetime.datetime.strptime(text, "%d/%m/%Y") for text in hidden[:-1]}
+    assert len(other_days) == len(late) and hidden[-1] == texts[-1]
+    assert all(day.day > 12 and 1900 <= day.year <= 2099 for day in other_days)
+    assert sum(text == pseudonym for text, pseudonym in zip(late, hidden)) < 10
+    assert replaced(spark, hidden, restore=True) == texts
+
+
 def test_the_stage_keeps_the_stated_lengths_true(spark):
     texts = [f"born on {day} May 1990" for day in range(1, 9)]
     docs = frame(spark, [(None, 0), *((text, len(text)) for text in texts)], "text string, n_chars bigint")
