@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm.decontamination import drop_contaminated, find_benchmark_items
+from starsift.llm.decontamination import decontaminate
 from starsift.llm.packing import pack_documents
 from starsift.llm.pseudonyms import pseudonymise
 from starsift.llm.quality import QualityModel, fit_quality_model
@@ -59,7 +59,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the rows that hold a benchmark item. Each row is judged on its own; null and empty texts stay."""
-    return drop_contaminated(docs, find_benchmark_items(docs, read_table(spark, data_dir, "benchmark")))
+    return decontaminate(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
