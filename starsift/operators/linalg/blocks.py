@@ -23,6 +23,8 @@ TILE_PROBES = 16_384
 TILE_MEMBERS = 65_536
 # Below this many pairs a further task costs more than it saves.
 _MIN_TILE_PAIRS = 250_000
+# With this many members per probe, repeating the probes costs far less than repeating the members.
+_LOPSIDED = 16
 
 # So many bytes of partial sums are added up in one place, but never fewer than so many sums.
 _MERGE_BYTES = 64 << 20
@@ -108,13 +110,13 @@ def map_tiles(
 
 
 def _cut_cells(cell_sizes: Sequence[tuple[int, int]], n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks and shards per cell: enough to bound a tile's size, and more blocks if cores would idle."""
+    """Blocks and shards per cell: enough to bound a tile's size, and more if cores would idle."""
     n_probes, n_members = np.array(cell_sizes, dtype=float).T
     n_pairs = n_probes * n_members
-    shards = np.ceil(n_members / TILE_MEMBERS).clip(1)
-    fair_share = max(n_pairs.sum() / n_slots, _MIN_TILE_PAIRS)
-    blocks = np.maximum(np.ceil(n_probes / TILE_PROBES), np.rint(n_pairs / shards / fair_share)).clip(1)
-    return blocks, shards
+    blocks, shards = np.ceil(n_probes / TILE_PROBES).clip(1), np.ceil(n_members / TILE_MEMBERS).clip(1)
+    busy_tiles = n_pairs / max(n_pairs.sum() / n_slots, _MIN_TILE_PAIRS)
+    shards = np.where(n_members > _LOPSIDED * n_probes, np.maximum(shards, np.rint(busy_tiles / blocks)), shards)
+    return np.maximum(blocks, np.rint(busy_tiles / shards)), shards
 
 
 def sum_over_batches(
