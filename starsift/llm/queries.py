@@ -1,4 +1,4 @@
-"""Corpus jobs over a data folder with the tables ``documents``, ``labels`` and ``benchmark``.
+"""Corpus jobs over a data folder with the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each applies one operator to all documents and reports on it. Where the operator gives texts or ids,
 the report has their digests, by which two runs can be compared.
@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from starsift.llm.decontamination import find_benchmark_items, flag_contaminated
 from starsift.llm.fingerprints import fingerprint, fit_rarity
+from starsift.llm.hard_negatives import mine_hard_negatives
+from starsift.llm.importance import NgramHasher, draw, fit_importance
 from starsift.llm.pseudonyms import pseudonymise
+from starsift.llm.quality_rules import fit_rule_filter
 from starsift.llm.simhash import near_duplicate_groups
 from starsift.llm.stages import pack_sequences, pseudonym_key, quality_model, training_labels
 from starsift.llm.substring_dedup import remove_repeated_windows
@@ -20,6 +23,7 @@ from starsift.llm.token_files import read_token_files, write_token_files
 from starsift.llm.tokens import tokenizer_file
 from starsift.llm.toxicity import fit_severity_model
 from starsift.llm.training import is_held_out
+from starsift.reporting import report_table
 from starsift.sources.tables import read_table
 
 
@@ -95,5 +99,27 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymise(docs, pseudonym_key(spark), count_as="n_replaced")
 
 
+def hard_negative_triples(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Give the anchors, whose id is a multiple of ``anchor_every``, five positives with five hard negatives each."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def importance_sample(spark: SparkSession, data_dir: str, percent: int = 10, max_words: int = 1) -> DataFrame:
+    """Weigh every document by how much it resembles ``benchmark``, and rank those of a weighted sample."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_importance(docs, read_table(spark, data_dir, "benchmark"), NgramHasher(max_words))
+    return draw(model.weigh(docs), percent).drop("n_words")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str, max_false_rejection: float = 0.05) -> DataFrame:
+    """Judge every document by quality rules whose cutoffs are set from ``labels`` for each language."""
+    docs = read_table(spark, data_dir, "documents")
+    strata = [name for name in docs.columns if name == "lang"]
+    rules = fit_rule_filter(docs, read_table(spark, data_dir, "labels"), strata, max_false_rejection)
+    report_table("Rules in force", rules.cutoffs.table.orderBy("stratum", "rule"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return rules.verdicts().select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
 def _hex(name: str) -> Column:
     return F.lower(F.hex(name))

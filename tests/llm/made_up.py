@@ -7,7 +7,10 @@ from tests.support import frame
 SYLLABLES = ["an", "be", "ción", "do", "eß", "fi", "gu", "ho", "ké", "lu", "mo", "ñe", "or", "pa", "sch", "tz"]
 
 # Names that the operators use for columns of their own.
-CLASHING = ["row", "shard", "node", "start", "starts", "label", "score", "metadata", "identity", "length", "ids", "n"]
+CLASHING = [
+    *("row", "shard", "node", "start", "starts", "label", "score", "metadata", "identity", "length", "ids", "n"),
+    *("stratum", "words", "kept", "rank", "cell", "id"),
+]
 
 
 def words(seed, n_words):

@@ -16,6 +16,8 @@ from starsift.llm.tokens import tokenizer_file
 from tests.llm.made_up import CLASHING, ODD_ROWS, as_corpus, by_id, documents
 from tests.support import assert_same_rows
 
+TABLES = ("documents", "labels", "benchmark", "embeddings")
+
 
 def read(folder, name):
     return pq.read_table(f"{folder}/{name}").to_pylist()
@@ -23,10 +25,10 @@ def read(folder, name):
 
 def copy_with(source, folder, **changes):
     """A data folder whose tables are those of ``source``, after the given change to each one's list of rows."""
-    for name in ("documents", "labels", "benchmark"):
+    for name in TABLES:
         table = pq.read_table(source / f"{name}.parquet")
         table = pa.Table.from_pylist(changes.get(name, list)(table.to_pylist()), table.schema)
-        for extra in CLASHING:
+        for extra in sorted(set(CLASHING) - set(table.column_names)):
             table = table.append_column(extra, pa.nulls(len(table), pa.string()))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -47,6 +49,20 @@ def test_reports_match_their_sql(spark, small, job):
     assert_same_rows(job(spark, small), expected)
 
 
+@pytest.mark.parametrize("job", [queries.hard_negative_triples, queries.importance_sample, queries.rule_verdicts])
+def test_selections_match_their_sql(spark, data_root, tmp_path, job):
+    odd = [{"doc_id": 5000 + n, "text": text} for n, (_, text) in enumerate(ODD_ROWS) if len(text or "") < 9999]
+    unusable = [{"vec_id": 9000, "label": 1}, {"vec_id": 9100, "label": 1, "embedding": [np.nan] * 64}]
+    changes = {"documents": lambda rows: rows + odd, "embeddings": lambda rows: rows + unusable}
+    folder = copy_with(data_root / "sf0.01", tmp_path, **changes)
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * EXCLUDE score FROM '{folder}/{name}.parquet'")
+        expected = pa.table(connection.sql(getattr(queries_sql, job.__name__.upper())))
+    assert sum(map(bool, expected.columns[-1].to_pylist())) > 30
+    assert_same_rows(job(spark, folder), expected)
+
+
 def test_every_document_gets_a_fingerprint_that_only_its_text_decides(spark, small):
     result = by_id(queries.document_fingerprints(spark, small))
     texts = as_corpus((row["doc_id"], row["text"]) for row in read(small, "documents.parquet"))
@@ -163,5 +179,5 @@ def test_later_stages_take_the_odd_rows_that_earlier_ones_might_have_dropped(spa
 
 @pytest.mark.parametrize("job", [*find_jobs([queries]).values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, data_root, tmp_path, job):
-    nothing = dict.fromkeys(["documents", "labels", "benchmark"], lambda rows: [])
+    nothing = dict.fromkeys(TABLES, lambda rows: [])
     assert job(spark, copy_with(data_root / "sf0.001", tmp_path, **nothing)).collect() == []
