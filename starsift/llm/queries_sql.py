@@ -38,8 +38,20 @@ WITH texts AS (
     FROM gaps JOIN texts USING (doc_id)
     WHERE free_from IS NULL OR free_from < start OR start = n_bytes
     GROUP BY doc_id, n_bytes
+), flagged AS (
+    SELECT doc_id, least(start - lag(start) OVER (PARTITION BY doc_id ORDER BY start), 200) AS n_new
+    FROM (
+        FROM (SELECT doc_id, unnest(range(n_bytes - 199)) AS start, bytes FROM texts)
+        SELECT doc_id, start QUALIFY count(*) OVER (PARTITION BY bytes[start + 1 : start + 200]) > 1
+    )
 )
-SELECT doc_id, n_bytes, n_bytes - octet_length(bytes) AS n_removed, n_spans, sha256(bytes) AS kept_sha256 FROM kept
+SELECT doc_id, n_bytes, n_bytes - octet_length(bytes) AS n_removed, n_spans, sha256(bytes) AS kept_sha256,
+    (SELECT coalesce(sum(n_new), 0)::BIGINT FROM flagged WHERE flagged.doc_id = kept.doc_id) AS n_flagged,
+    decode(unhex(coalesce(array_to_string(list_transform(
+        regexp_extract_all(hex(bytes), '[CD].(?:[89AB].)?|E.(?:[89AB].){0,2}|F.(?:[89AB].){0,3}|..'),
+        lambda c: if(regexp_full_match(c, '[0-7].|[CD].{3}|E.{5}|F.{7}'), c, 'EFBFBD')
+    ), ''), ''))) AS text
+FROM kept
 """
 
 

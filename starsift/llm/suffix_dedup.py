@@ -10,7 +10,7 @@ different segments for one shard has them cut again by a longer gram.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ from starsift.llm.repeats import PLACE, repeated_records
 from starsift.llm.spans import SPANS_TYPE, covered, cut_out, span_lists
 from starsift.llm.suffix_array import sort_suffixes
 from starsift.operators.joins import broadcast_if_small, skew_join
-from starsift.workspace import materialize_measured, store
+from starsift.workspace import concurrently, materialize_measured, store
 
 # The most text that one minimiser may bring to a suffix sort.
 MAX_GROUP_BYTES = 1 << 20
@@ -48,26 +48,35 @@ _SEGMENT = np.dtype(
 )
 _SEGMENT_ROWS = "minimiser bigint, head bigint, tail bigint, doc_id bigint, start int, stop int, copied boolean"
 _SPAN_ROWS = "doc_id bigint, start int, stop int"
-_RESULT = f"doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, removed {SPANS_TYPE}"
+_RESULT = f"doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, removed {SPANS_TYPE}, n_flagged bigint"
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 400, flag_length: int | None = None) -> DataFrame:
     """Remove each UTF-8 byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Every copy goes, the first too. Copies may overlap or lie in one document, but no string
-    crosses documents, and all are judged on the input.
+    crosses documents, and all are judged on the input. Repeats that are too short to be removed can
+    still be worth a look: a second search counts the bytes in repeated strings of ``flag_length``.
 
     Returns per document ``doc_id``, the ``kept`` bytes (a cut may fall inside a character),
-    ``n_bytes``, ``n_removed`` and the maximal ``removed`` spans. Null, empty and short texts lose
-    nothing. Rows without an id are left out, and rows that share one are a single document. An
-    empty table gives an empty result. Texts of any length are read whole, and other columns are ignored.
+    ``n_bytes``, ``n_removed``, the maximal ``removed`` spans, and that count as ``n_flagged``, which
+    includes the removed bytes. Null, empty and short texts lose nothing. Rows without an id are left
+    out, and rows that share one are a single document. An empty table gives an empty result. Texts of
+    any length are read whole, and other columns are ignored.
     """
-    if length < 1:
-        raise ValueError("length must be at least 1")
+    flag_length = length if flag_length is None else flag_length
+    if not 1 <= flag_length <= length:
+        raise ValueError("length must be at least 1, and flag_length from 1 to length")
     corpus = measure(docs)
     corpus = corpus._replace(rows=corpus.rows.selectExpr("doc_id", "binary(text) AS text"))
-    grams = sorted({(length + 2) // 3, length - length // 25, length})
-    spans = _repeated_spans(corpus, length, grams).groupBy("doc_id").agg(F.expr("collect_list((start, stop)) AS spans"))
+
+    def search(least: int) -> DataFrame:
+        grams = sorted({(least + 2) // 3, least - least // 25, least})
+        return _repeated_spans(corpus, least, grams).withColumn("goes", F.lit(least == length))
+
+    searches = (partial(search, least) for least in sorted({length, flag_length}))
+    found = reduce(DataFrame.union, concurrently(docs.sparkSession, *searches))
+    spans = found.groupBy("doc_id").agg(F.expr("collect_list((start, stop, goes)) AS spans"))
     return corpus.by_id.join(spans.hint("merge"), "doc_id", "left").mapInArrow(_remove_spans, _RESULT)
 
 
@@ -80,7 +89,8 @@ def _repeated_spans(corpus: Corpus, length: int, grams: Sequence[int]) -> DataFr
         .groupBy("minimiser", "head", "tail")
         .agg(F.expr("count(*) > 1 OR any(copied) AS copied"), F.expr("min((doc_id, start, stop)) AS place"))
     )
-    elsewhere = segments.where("NOT copied").join(contents.where("copied"), ["minimiser", "head", "tail"], "semi")
+    shared = contents.where("copied").select("minimiser", "head", "tail")
+    elsewhere = skew_join(segments.where("NOT copied"), shared, shared.columns, "doc_id, start", "semi")
     copies = segments.where("copied").unionByName(elsewhere).select("doc_id", "start", "stop")
 
     groups = (
@@ -189,7 +199,8 @@ def _search_shards(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
 def _remove_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in row_chunks(batches):
         owners, listed = list_entries(rows["spans"])
-        spans = merge_spans(owners, listed.field("start").to_numpy(), listed.field("stop").to_numpy())
+        starts, stops, goes = (field.to_numpy(zero_copy_only=False) for field in listed.flatten())
+        spans = merge_spans(owners[goes], starts[goes], stops[goes])
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
@@ -197,5 +208,6 @@ def _remove_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "n_bytes": lengths_of(texts),
                 "n_removed": covered(len(texts), *spans),
                 "removed": span_lists(len(texts), *spans),
+                "n_flagged": covered(len(texts), *merge_spans(owners, starts, stops)),
             }
         )

@@ -69,6 +69,14 @@ def test_a_passage_in_most_documents_is_split_over_shards(spark, monkeypatch):
     assert_matches_brute_force(spark, list(enumerate(texts + texts[:1] * 50)), 400)
 
 
+def test_repeats_too_short_to_be_removed_are_flagged(spark):
+    digits = "".join(random.Random(2).choices("0123456789", k=1000))
+    passages = [digits[:199], digits[200:400], digits[500:950]]
+    texts = [f"{mark}{passage}{mark}" for passage in passages for mark in "ab"]
+    result = remove_repeated_strings(documents(spark, texts), 400, flag_length=200).orderBy("doc_id").collect()
+    assert [(row.n_removed, row.n_flagged) for row in result[::2]] == [(0, 0), (0, 200), (450, 450)]
+
+
 def test_odd_rows(spark):
     assert_matches_brute_force(spark, ODD_ROWS, 400)
 
