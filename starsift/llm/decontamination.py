@@ -7,6 +7,7 @@ skipped only if it has too few of the items' word pairs to be within the distanc
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
@@ -42,7 +43,11 @@ MAX_BLOCK_BYTES = 1 << 20
 WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 18, 22, 27, 33, 41, 51, 64)
 
 _PAIR_TABLE_BITS = 20
-_TYPOGRAPHIC_MARKS = "\u00a0¡«»¿–—‘’‚“”„…"
+_TYPOGRAPHIC_MARKS = "\u00a0¡«»¿–—‘’‚“”„…\u3000、。，．？！：；（）「」『』《》"
+# Thai and Lao, Burmese, Khmer, kana, and the Han characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U000323af]+")
+# The first UTF-8 bytes of those; looking for them is far cheaper than the pattern.
+_UNSPACED_LEADS = b"\xe0\xe1\xe3\xe4\xe5\xe6\xe7\xe8\xe9\xf0"
 _MATCHES = pa.schema((name, pa.int64()) for name in ("doc_id", "row_key", "item_id", "distance", "item_words", "stop"))
 _MATCHES_SQL = ", ".join(f"{name} bigint" for name in _MATCHES.names)
 # Tells apart rows whose ids are null or equal.
@@ -54,20 +59,20 @@ def find_benchmark_items(
     benchmark: DataFrame,
     max_edit_share: float = 0.2,
     recall: float = 0.99,
-    min_item_words: int = 8,
+    min_item_words: int = 1,
     seed: int = 42,
 ) -> DataFrame:
     """The items ``(item_id, text)`` of ``benchmark`` that each document holds.
 
     A document holds an item if inserting, deleting or replacing at most ``max_edit_share`` of the
-    item's words turns it into a passage of the document. Case and punctuation do not count. Exact
-    copies are always found and no match is false. The hash is repeated until it finds ``recall`` of
-    trial copies at the full distance.
+    item's words turns it into a passage of the document. Case and punctuation do not count, and in
+    scripts without spaces each character is a word. Exact copies are always found and no match is
+    false. The hash is repeated until it finds ``recall`` of trial copies at the full distance.
 
     Returns ``doc_id``, ``row_key`` (a hash of the text), ``item_id``, the least ``distance``,
-    ``item_words``, and the word at which the first closest passage would ``stop``. Items of under
-    ``min_item_words`` words, null ones among them, are no evidence and match nothing; nor do null or
-    empty documents. Repeated rows of either table match once, and an empty table gives no matches.
+    ``item_words``, and the word at which the first closest passage would ``stop``. Every item that has
+    a word is searched for; raise ``min_item_words`` if some are as short as "yes". Null and empty texts
+    match nothing. Repeated rows of either table match once, and an empty table gives no matches.
     Texts of any length are read whole, and other columns are ignored.
 
     A large benchmark is searched for in blocks, with one pass over the documents for each.
@@ -80,7 +85,7 @@ def decontaminate(
     benchmark: DataFrame,
     max_edit_share: float = 0.2,
     recall: float = 0.99,
-    min_item_words: int = 8,
+    min_item_words: int = 1,
     seed: int = 42,
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_benchmark_items` finds nothing.
@@ -147,6 +152,8 @@ def _plain_words(texts: Sequence[bytes]) -> Words:
         letters = text.decode(errors="replace").casefold()
         for mark in _TYPOGRAPHIC_MARKS:
             letters = letters.replace(mark, " ")
+        if any(lead in text for lead in _UNSPACED_LEADS):
+            letters = _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", letters)
         return letters.encode()
 
     return split_words([text if text.isascii() else folded(text) for text in texts], WITHOUT_PUNCTUATION)

@@ -72,7 +72,7 @@ def test_odd_rows_are_judged_one_by_one(spark):
     leaks = [(None, restyled), (7, " ".join(item)), (20, f"{LONG_TEXT} {restyled}"), (21, restyled), (21, restyled)]
     halves = [(30, " ".join(item[:15])), (31, " ".join(item[15:]))]
     docs = documents(spark, ODD_ROWS + leaks + halves).orderBy("doc_id").coalesce(1)
-    benchmark = frame(spark, [(None, " ".join(item))] * 2 + [(1, None), (2, ""), (3, "one")], ITEMS)
+    benchmark = frame(spark, [(None, " ".join(item))] * 2 + [(1, None), (2, ""), (3, "?!")], ITEMS)
     matches = find_benchmark_items(docs, benchmark)
 
     flags = flag_contaminated(docs, matches)
@@ -83,6 +83,15 @@ def test_odd_rows_are_judged_one_by_one(spark):
         assert Counter(tuples(kept.select("doc_id", "text"))) == Counter(ODD_ROWS + halves)
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    items = ["Who wrote the novel Pride and Prejudice?", "长江是中国最长的河流吗？", "one", "forty two"]
+    texts = [f"Quiz: {items[0]} Austen.", "问：长江是中国最大的河流吗，请回答", "One!", "it is forty-two", "Who wrote it? 长江", "two"]
+    docs, benchmark = documents(spark, texts), frame(spark, enumerate(items), ITEMS)
+    found = find_benchmark_items(docs, benchmark).select("doc_id", "item_id", "distance")
+    assert tuples(found) == [(0, 0, 0), (1, 1, 1), (2, 2, 0), (3, 3, 0)]
+    assert tuples(decontaminate(docs, benchmark, min_item_words=2).select("doc_id")) == [(2,), (4,), (5,)]
+
+
 def test_one_block_of_items_is_a_plain_filter(spark):
     docs = frame(spark, [(1, prose(1, 20)), (2, prose(2, 20))], "doc_id bigint, text string")
     kept = decontaminate(docs, frame(spark, [(1, prose(1, 20))], ITEMS))
