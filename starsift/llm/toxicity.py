@@ -22,6 +22,8 @@ from starsift.llm.training import Features, collect_features, count_features, fe
 
 # A word also counts under its first bytes, which lets inflected forms share a weight.
 STEM_BYTES = 6
+# Words and stems are hashed into about a million features, which bounds the model however rich the corpus.
+FEATURE_BITS = 20
 
 # A feature is a candidate if its documents pass some threshold more often than all do, by this many standard errors.
 _LEAST_DEVIATIONS = 3
@@ -77,21 +79,20 @@ def fit_severity_model(
     n_grades: int = 4,
     from_flags: bool = False,
     max_training_rows: int = 20_000,
-    max_features: int = 4096,
 ) -> SeverityModel:
     """Learn from the documents whose ``label`` in ``labels`` is a grade from 0 (harmless) to ``n_grades - 1``.
 
     With ``from_flags`` the labels only say harmless (0) or toxic. The toxic documents are then dealt
     into the higher grades, in equal shares, by how much of the telling vocabulary they use.
 
-    Spark picks the ``max_features`` most telling features of at most ``max_training_rows`` labelled
-    documents, and their weights are fitted here. Null labels are ignored, labels out of range go
-    to the nearest grade, and a repeated id counts once. Without any label everything gets grade 0.
+    Spark finds all telling features of at most ``max_training_rows`` labelled documents, and their
+    weights are fitted here. Null labels are ignored, labels out of range go to the nearest grade, and
+    a repeated id counts once. Without any label everything gets grade 0.
     """
     if n_grades < 2:
         raise ValueError("n_grades must be at least 2")
     sample = labelled_sample(texts_of(docs), labels, label, max_training_rows)
-    vocabulary = _telling_features(sample, n_grades, max_features)
+    vocabulary = _telling_features(sample, n_grades)
     features, grades = collect_features(feature_lists(sample, lambda _, texts: _known_features(texts, vocabulary)))
     if from_flags:
         grades = _grades_from_flags(features, grades > 0, n_grades, len(vocabulary))
@@ -105,7 +106,7 @@ def _word_features(texts: list[bytes], renumber: Callable[[np.ndarray], np.ndarr
     words = split_words(texts, WITHOUT_PUNCTUATION)
     spellings, which = words.distinct()
     whole, stems = hash64(spellings), hash64(word[:STEM_BYTES] for word in spellings)
-    numbers = renumber((np.stack([whole, stems]) >> np.uint64(33)).astype(np.int32))
+    numbers = renumber((np.stack([whole, stems]) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32))
     numbers[1, stems == whole] = -1
     index = numbers[:, which]
     counted = count_features(len(texts), np.broadcast_to(words.owners, index.shape)[index >= 0], index[index >= 0])
@@ -119,7 +120,7 @@ def _known_features(texts: list[bytes], vocabulary: np.ndarray) -> Features:
     return _word_features(texts, places)
 
 
-def _telling_features(sample: DataFrame, n_grades: int, max_features: int) -> np.ndarray:
+def _telling_features(sample: DataFrame, n_grades: int) -> np.ndarray:
     shares_above = [F.expr(f"avg(int(label > {grade}))") for grade in range(n_grades - 1)]
     excesses = [
         (share - overall) * F.sqrt(F.count("*") / (overall * (1 - overall)))
@@ -131,8 +132,8 @@ def _telling_features(sample: DataFrame, n_grades: int, max_features: int) -> np
     uses = feature_lists(sample, lambda _, texts: _word_features(texts)).selectExpr("label", "explode(index) AS hash")
     excess = F.round(F.array_max(F.array(excesses)), 9)
     scored = uses.groupBy("hash").agg(excess.alias("excess"), F.count("*").alias("n"))
-    best = scored.where(f"excess >= {_LEAST_DEVIATIONS} AND n > 1").orderBy(F.desc("excess"), "hash")
-    return np.sort(np.array([row.hash for row in best.take(max_features)], np.int32))
+    telling = scored.where(f"excess >= {_LEAST_DEVIATIONS} AND n > 1").select("hash")
+    return np.sort(telling.toArrow()["hash"].to_numpy())
 
 
 def _grades_from_flags(features: Features, toxic: np.ndarray, n_grades: int, n_features: int) -> np.ndarray:

@@ -77,6 +77,15 @@ def test_flags_are_graded_by_the_amount_of_abuse(spark):
     assert [result[n]["grade"] for n in range(300, 400)] == [n % 4 for n in range(300, 400)]
 
 
+def test_the_least_of_many_thousand_telling_words_is_learned(spark):
+    """The numbers are made-up insults that all tell more than the last word does."""
+    texts = [" ".join(map(str, range(6000)))] * 20 + ["vilethrax"] * 10 + ["harmless"] * 200
+    marks = frame(spark, [(n, int(n < 30)) for n in range(len(texts))], LABELS)
+    model = fit_severity_model(documents(spark, texts), marks, "mark", n_grades=2)
+    assert len(model.vocabulary) > 5900
+    assert tuples(model.grade(documents(spark, texts[29:31])).select("doc_id", "grade")) == [(0, 1), (1, 0)]
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0), (2, -1), (3, None), (4, 0), (6, 9), (6, 0), (None, 1)]])
 def test_severity_grades_every_odd_row(spark, marks):
     docs = documents(spark, ODD_ROWS)
