@@ -52,6 +52,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(string(text), '') AS text")
 
 
+def one_per_id(rows: DataFrame, greatest: str) -> DataFrame:
+    """For each ``doc_id`` that is not null, the row with the ``greatest`` value. Unique ids need no shuffle."""
+    rows = rows.where("doc_id IS NOT NULL")
+    (ids_repeat,) = rows.selectExpr("count(*) > count(DISTINCT doc_id)").first()
+    return first_per_group(rows, ["doc_id"], [F.desc(greatest)]) if ids_repeat else rows
+
+
 def measure(docs: DataFrame) -> Corpus:
     """Size up ``docs`` in one pass.
 

@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.buffers import LOWER_CASE, owners_of, ranges, run_bounds, split_words, text_chunks, whole_groups
-from starsift.llm.corpus import measure
+from starsift.llm.corpus import one_per_id, texts_of
 from starsift.operators.clustering.components import connected_components, merge_roots
-from starsift.operators.joins import skew_join
-from starsift.operators.ranking import first_per_group
+from starsift.operators.joins import broadcast_if_small, skew_join
 from starsift.workspace import materialize, materialize_counted, spread
 
 # A cell with more points is cut into blocks of about this size, which meet in tiles of two.
@@ -66,7 +65,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     if shingle_words < 1 or not 0 <= max_distance <= _N_SEGMENTS - 2:
         raise ValueError(f"shingle_words must be positive, and max_distance from 0 to {_N_SEGMENTS - 2}")
-    prints = materialize(measure(docs).rows.select("doc_id", simhash(F.col("text"), shingle_words).alias("node")))
+    texts = one_per_id(texts_of(docs), "text")
+    prints = materialize(texts.select("doc_id", simhash(F.col("text"), shingle_words).alias("node")))
     points, n_points = materialize_counted(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(close_links(points.select("node"), n_points, max_distance))
 
@@ -77,10 +77,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row, with all its columns, of the document with the smallest id in each of :func:`near_duplicate_groups`."""
-    leaders = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
+    """One row, with all its columns, of the document with the smallest id in each of :func:`near_duplicate_groups`.
+
+    No text is shuffled if the ids are unique and those that go are few enough to be broadcast.
+    """
+    followers = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id != component_id")
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row")
-    return first_per_group(rows, ["doc_id"], [F.desc("row.text")]).join(leaders, "doc_id", "semi").select("row.*")
+    dropped = broadcast_if_small(*materialize_counted(followers.select("doc_id")))
+    return one_per_id(rows, "row.text").join(dropped, "doc_id", "anti").select("row.*")
 
 
 def close_links(points: DataFrame, n_points: int, max_distance: int) -> DataFrame:
