@@ -13,6 +13,7 @@ import re
 from calendar import monthrange
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ FEISTEL_ROUNDS = 10
 
 # The days from 1900-01-01 to 2099-12-31 number 73,049, which is 17 times 4,297.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
-# A number stands alone if it does not continue a word or a longer dotted or dashed number.
-_ALONE = r"(?<![\p{L}\p{N}_])(?<![0-9][./-])(?:%s)(?![\p{N}_]|(?!T[0-9]{2}:)\p{L}|[.-][0-9])"
+# A number stands alone if it does not continue a word or a longer dotted or dashed number. A time of day
+# or a month of expiry may follow it.
+_ALONE = r"(?<![\p{L}\p{N}_])(?<![0-9][./-])(?:%s)(?![\p{N}_]|(?!T[0-9]{2}:)\p{L}|(?!-[01][0-9]/[0-9]{2})[.-][0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 # The English months, in full and short.
 _MONTHS = "January February March April May June July August September October November December".split()
@@ -38,8 +40,31 @@ _DATE_FIELDS = {
 DATE_LAYOUTS = (
     "yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "MM/dd/yyyy", "dd-MMM-yyyy", "d MMMM yyyy", "MMMM d, yyyy"
 )
-# The days of a common year that, written with slashes, can only be read day first.
-_LATE_DAYS = [f"{day}/{month:02d}" for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1)]
+# The days of a common year, as day and month.
+_DAYS = [(day, month) for month in range(1, 13) for day in range(1, monthrange(1900, month)[1] + 1)]
+_SHORT_MONTH_DAYS = [(day, _MONTHS[month - 1][:3]) for day, month in _DAYS if _MONTHS[month - 1] != "May"]
+# What else may stand before a year, in groups that each lack some days or share some with a layout above.
+_DAY_SPELLINGS = (
+    [f"{day}/{month:02d}/" for day, month in _DAYS if day > 12],
+    sorted({f"{a}/{b}/" for day, month in _DAYS for a, b in ((day, month), (month, day)) if min(a, b) < 10}),
+    [f"{day}.{month}." for day, month in _DAYS if min(day, month) < 10],
+    [f"0{day} {_MONTHS[month - 1]} " for day, month in _DAYS if day < 10],
+    [f"{day} {month} " for day, month in _SHORT_MONTH_DAYS],
+    [f"{month} {day}, " for day, month in _SHORT_MONTH_DAYS],
+)
+_LEAP_DAY_SPELLINGS = ("29/02/", "29/2/", "2/29/", "29.2.", "29 Feb ", "Feb 29, ")
+# The first and last character of the ranges within which a character of a name or a secret is replaced.
+_ALPHABETS = {
+    "digits": "09",
+    "hexadecimal and other ASCII letters": "AF GZ af gz",
+    "accented Latin": "ÀÖ ØÞ àö øþ Āſ",
+    "Greek": "ΑΡ ΣΩ άώ",
+    "Cyrillic": "ЀЏ АЯ ая ѐџ",
+    "Hebrew": "\u05d0\u05ea",
+    "Arabic": "\u0621\u064a",
+    "Devanagari and Thai": "अह กฮ",
+    "kana, Han and Hangul": "ぁゖ ァヺ 一龥 가힣",
+}
 
 
 @dataclass(frozen=True)
@@ -59,24 +84,25 @@ class Format:
 def pseudonymise(docs: DataFrame, key: str, count_as: str | None = None, restore: bool = False) -> DataFrame:
     """Replace personal data in the whole ``text`` of every row by pseudonyms of the same format.
 
-    That covers card numbers (Luhn), IBANs (mod 97), social security numbers, phone numbers, IPv4
-    addresses, calendar dates from 1900 to 2099 in the ``DATE_LAYOUTS``, and the mailbox of e-mail
-    addresses. Look-alikes that fail validation stay. One value in two layouts gets the same pseudonym
-    in each layout, and only a date whose month is written in full can change its length. A slashed
-    date that is valid only day first becomes another such date, so it is linked within that layout
-    alone. With ``restore``, the same ``key`` turns pseudonyms back.
+    That covers card numbers (Luhn), IBANs (mod 97), social security numbers, phone numbers, IP
+    addresses, calendar dates from 1900 to 2099, the mailbox of e-mail addresses in the common scripts,
+    and values of eight or more characters assigned to a token, secret, password or key. Look-alikes that
+    fail validation stay. One value in two layouts gets the same pseudonym in each layout, and only a date
+    can change its length. Dates are linked across the ``DATE_LAYOUTS``; one that is spelled otherwise,
+    like 25/12/1990, 3/5/1990 or Jan 5, 1990, is linked within its own spelling alone. With ``restore``,
+    the same ``key`` turns pseudonyms back.
 
     Rows are treated one by one, so repeated rows stay repeated, and ids do not matter. Null and empty
     texts stay as they are, with a count of 0. All other columns are kept, but for one named
-    ``count_as``, which receives the number of replaced values. A value derived from the key is part of the
+    ``count_as``, which receives the number of changed values. A value derived from the key is part of the
     query plan: guard plans and event logs like the key itself.
     """
     if not key:
         raise ValueError("key must not be empty")
     secret = hashlib.sha256(key.encode()).hexdigest()
     text = F.col("text").cast("string")
-    # Most texts have no digit and no at sign, which is far cheaper to see than that they have no match.
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)).otherwise(F.array())
+    # Most texts have none of these characters, which is far cheaper to see than that they have no match.
+    found = F.when(text.rlike("[0-9@=:]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)).otherwise(F.array())
 
     def rewritten(values: Column, pseudonyms: Column) -> Column:
         n_replaced = F.size(F.array_compact(pseudonyms))
@@ -87,7 +113,7 @@ def pseudonymise(docs: DataFrame, key: str, count_as: str | None = None, restore
         )
 
     def treated(values: Column) -> Column:
-        pseudonyms = F.transform(values, lambda value: _pseudonym(value, secret, restore))
+        pseudonyms = F.transform(values, lambda value: _if_changed(_pseudonym(value, secret, restore), value))
         return _let(pseudonyms, lambda pseudonyms: rewritten(values, pseudonyms))
 
     counts = {count_as: F.col("text.n")} if count_as else {}
@@ -135,6 +161,10 @@ def _pseudonym(value: Column, secret: str, restore: bool) -> Column:
     return _let(F.coalesce(*(reading(number, form) for number, form in enumerate(FORMATS))), permuted)
 
 
+def _if_changed(pseudonym: Column, value: Column) -> Column:
+    return _let(pseudonym, lambda pseudonym: F.when(pseudonym != value, pseudonym))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it; Spark does not share work inside lambdas."""
     return F.transform(F.array(value), body)[0]
@@ -194,15 +224,15 @@ def _read_social_security(value: Column) -> tuple[Column, Column]:
     return F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1), F.lit([898, 99, 9999])
 
 
-def _write_social_security(_: Column, symbols: Column) -> Column:
+def _write_social_security(value: Column, symbols: Column) -> Column:
     area = symbols[0] + 1 + (symbols[0] >= 665).cast("int")
-    return F.format_string("%03d-%02d-%04d", area, symbols[1] + 1, symbols[2] + 1)
+    return _fill(value, _digits(F.format_string("%03d%02d%04d", area, symbols[1] + 1, symbols[2] + 1)))
 
 
 def _north_american_phone() -> Format:
     """Area codes and exchanges begin with 2 to 9. After a +1, any ten digits are taken for a phone number."""
     code, anything = "[2-9][0-9]{2}", "[0-9]{3}"
-    national = rf"(?:1[.-])?(?:\({code}\) ?|{code}[.-]){code}[ .-][0-9]{{4}}"
+    national = rf"(?:1[.-])?(?:\({code}\) ?|{code}[ .-]){code}[ .-][0-9]{{4}}"
     international = rf"\+1[ .-]?(?:\({anything}\)|{anything})[ .-]?{anything}[ .-]?[0-9]{{4}}"
 
     def digits(value: Column) -> Column:
@@ -269,65 +299,84 @@ def _date(layout: str) -> Format:
     return Format("date", pattern, read, write, lambda value: day_number(value).isNotNull())
 
 
-def _day_first_date() -> Format:
-    """Dates like 25/12/1990, permuted among themselves so that no pseudonym can be read month first.
+def _range_of(number: Column, ranges: Sequence[tuple[int, int]]) -> Column:
+    """The ``(first, size)`` of the range that holds a number, or null."""
+    listed = F.expr(f"array({', '.join(f'({first} AS first, {size} AS size)' for first, size in ranges)})")
+    return F.get(F.filter(listed, lambda one: (number >= one["first"]) & (number < one["first"] + one["size"])), 0)
+
+
+def _date_in_own_spelling() -> Format:
+    """Dates that are permuted within their group of ``_DAY_SPELLINGS``, so that no pseudonym fits another layout.
 
     February 29 keeps its day and moves among the 49 leap years from 1904 to 2096.
     """
+    spellings, sizes = ";".join(chain(*_DAY_SPELLINGS)), list(map(len, _DAY_SPELLINGS))
+
+    def day(value: Column) -> Column:
+        return F.left(value, F.length(value) - 4)
 
     def year(value: Column) -> Column:
-        return value.substr(7, 4).cast("int") - 1900
+        return value.substr(-4, 4).cast("int") - 1900
 
     def place(value: Column) -> Column:
-        return F.find_in_set(value.substr(1, 5), F.lit(",".join(_LATE_DAYS))) - 1
+        return F.array_position(F.split(F.lit(spellings), ";"), day(value)).cast("int") - 1
+
+    def group(value: Column) -> Column:
+        return _let(place(value), lambda place: _range_of(place, list(zip(accumulate(sizes, initial=0), sizes))))
 
     def is_leap_day(value: Column) -> Column:
-        return value.startswith("29/02") & (year(value) % 4 == 0) & (year(value) > 0)
+        return day(value).isin(*_LEAP_DAY_SPELLINGS) & (year(value) % 4 == 0) & (year(value) > 0)
 
     def read(value: Column) -> tuple[Column, Column]:
-        leap = F.floor(year(value) / 4) - 1
-        symbols = F.when(is_leap_day(value), F.array(F.floor(leap / 7), leap % 7))
-        radices = F.when(is_leap_day(value), F.lit([7, 7]))
-        return symbols.otherwise(F.array(year(value), place(value))), radices.otherwise(F.lit([200, len(_LATE_DAYS)]))
+        leaps, leap, own = is_leap_day(value), F.floor(year(value) / 4) - 1, group(value)
+        symbols = F.when(leaps, F.array(F.floor(leap / 7), leap % 7))
+        radices = F.when(leaps, F.lit([7, 7])).otherwise(F.array(F.lit(200), own["size"]))
+        return symbols.otherwise(F.array(year(value), place(value) - own["first"])), radices
 
     def write(value: Column, symbols: Column) -> Column:
-        leap_day = F.format_string("29/02/%d", 1904 + 4 * (7 * symbols[0] + symbols[1]))
-        late_day = F.split_part(F.lit(",".join(_LATE_DAYS)), F.lit(","), symbols[1] + 1)
-        return F.when(is_leap_day(value), leap_day).otherwise(F.concat_ws("/", late_day, 1900 + symbols[0]))
+        leap_day = F.concat(day(value), 1904 + 4 * (7 * symbols[0] + symbols[1]))
+        other_day = F.concat(F.get(F.split(F.lit(spellings), ";"), group(value)["first"] + symbols[1]), 1900 + symbols[0])
+        return F.when(is_leap_day(value), leap_day).otherwise(other_day)
 
-    pattern = f"[1-3][0-9]/{_DATE_FIELDS['MM']}/{_DATE_FIELDS['yyyy']}"
-    return Format("day-first date", pattern, read, write, lambda value: (place(value) >= 0) | is_leap_day(value))
+    number, month = "[0-3]?[0-9]", f"(?:{_DATE_FIELDS['MMMM']}|{_DATE_FIELDS['MMM']})"
+    pattern = f"(?:{number}[./]{number}[./]|{number} {month} |{month} {number}, ){_DATE_FIELDS['yyyy']}"
+    return Format("spelled date", pattern, read, write, lambda value: (place(value) >= 0) | is_leap_day(value))
 
 
-def _mailbox_characters(address: Column) -> Column:
-    return _all("[0-9A-Za-z]", F.substring_index(address, "@", 1))
+def _characters(kind: str, pattern: str) -> Format:
+    """Values whose characters, up to any at sign, each stay in their range of ``_ALPHABETS``.
 
+    The two cases of a Latin or Cyrillic letter are the same symbol, so case does not break a link.
+    """
+    ranges = [(ord(first), ord(last) - ord(first) + 1) for first, last in " ".join(_ALPHABETS.values()).split()]
+    slot = f"[{''.join(f'{chr(first)}-{chr(first + size - 1)}' for first, size in ranges)}]"
 
-def _read_mailbox(value: Column) -> tuple[Column, Column]:
-    """Digits stay digits and letters letters, whatever their case."""
-    numbers = F.transform(_mailbox_characters(value), lambda character: F.conv(character, 36, 10).cast("int"))
-    return (
-        F.transform(numbers, lambda number: F.when(number < 10, number).otherwise(number - 10)),
-        F.transform(numbers, lambda number: F.when(number < 10, 10).otherwise(26)),
-    )
+    def codes(value: Column) -> Column:
+        return F.transform(_all(slot, F.substring_index(value, "@", 1)), lambda character: F.ascii(character))
 
+    def alphabets(value: Column) -> Column:
+        return F.transform(codes(value), lambda code: _range_of(code, ranges))
 
-def _write_mailbox(value: Column, symbols: Column) -> Column:
-    def like(old: Column, symbol: Column) -> Column:
-        first = F.when(old <= "9", ord("0")).when(old <= "Z", ord("A")).otherwise(ord("a"))
-        return F.char(first + symbol)
+    def read(value: Column) -> tuple[Column, Column]:
+        own = alphabets(value)
+        return F.zip_with(codes(value), own["first"], lambda code, first: code - first), own["size"]
 
-    mailbox, domain = (F.substring_index(value, "@", side) for side in (1, -1))
-    characters = F.zip_with(_mailbox_characters(value), symbols, like)
-    return F.concat_ws("@", _fill(mailbox, characters, "[0-9A-Za-z]"), domain)
+    def character(first: Column, symbol: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(first + symbol), 4, "0")), "UTF-16BE")
 
+    def write(value: Column, symbols: Column) -> Column:
+        name = F.substring_index(value, "@", 1)
+        replaced = _fill(name, F.zip_with(alphabets(value)["first"], symbols, character), slot)
+        return F.concat(replaced, F.substr(value, F.length(name) + 1))
 
-_EMAIL = Format(
-    "email",
-    r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    _read_mailbox,
-    _write_mailbox,
-)
+    return Format(kind, pattern, read, write)
+
+
+_EMAIL = _characters("email", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}")
+_SECRET = _characters("secret", r"""[=:] ?["']?[A-Za-z0-9_+/-]{8,}+(?:\.[A-Za-z0-9_-]{8,}+){0,4}+(?![\w.]{0,64}@)""")
+_SECRET_NAME = r"""(?i:token|secret|password|passwd|(?:api|access|secret|private)[_-]?key)["']? ?"""
+_HEXTETS = "[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
+_IPV6 = _characters("ipv6", rf"(?=[A-Fa-f:]{{0,38}}[0-9])(?:{_HEXTETS}{{7}}|{_HEXTETS}{{0,5}}::{_HEXTETS}{{0,5}})")
 _NUMBERS = (
     Format(
         "card",
@@ -345,7 +394,7 @@ _NUMBERS = (
     ),
     Format(
         "social security",
-        r"(?!000|666)[0-8][0-9]{2}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}",
+        r"(?!000|666)[0-8][0-9]{2}(?:-(?!00)[0-9]{2}-| (?!00)[0-9]{2} )(?!0000)[0-9]{4}",
         _read_social_security,
         _write_social_security,
     ),
@@ -359,7 +408,13 @@ _NUMBERS = (
     ),
     Format("address", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_address, _write_address),
     *map(_date, DATE_LAYOUTS),
-    _day_first_date(),
+    _date_in_own_spelling(),
+)
+FORMATS = (_EMAIL, _SECRET, _IPV6, *_NUMBERS)
+_CANDIDATE = "|".join(
+    [
+        rf"(?<![\p{{L}}\p{{N}}_])(?:{_EMAIL.pattern}|(?<!:){_IPV6.pattern}(?!:?[\p{{L}}\p{{N}}_]))",
+        rf"(?=[=:])(?<={_SECRET_NAME}){_SECRET.pattern}",
+        "(?=[0-9A-Z(+])" + _ALONE % "|".join(form.pattern for form in _NUMBERS),
+    ]
 )
-FORMATS = (_EMAIL, *_NUMBERS)
-_CANDIDATE = rf"(?<![\p{{L}}\p{{N}}_]){_EMAIL.pattern}|(?=[0-9A-Z(+])" + _ALONE % "|".join(f.pattern for f in _NUMBERS)

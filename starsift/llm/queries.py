@@ -71,10 +71,12 @@ def packed_pieces(
     return pack_sequences(spark, read_table(spark, data_dir, "documents"), data_dir, tokenizer_dir, out_dir).drop("ids")
 
 
-def contamination_report(spark: SparkSession, data_dir: str, max_edit_share: float = 0.2) -> DataFrame:
+def contamination_report(
+    spark: SparkSession, data_dir: str, max_edit_share: float = 0.2, min_item_words: int = 1
+) -> DataFrame:
     """Tell for every document whether it holds items of ``benchmark``, how many, and how closely."""
-    docs = read_table(spark, data_dir, "documents")
-    return flag_contaminated(docs, find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"), max_edit_share))
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, find_benchmark_items(docs, items, max_edit_share, min_item_words=min_item_words))
 
 
 def token_file_report(
@@ -86,17 +88,23 @@ def token_file_report(
     return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
-def repeated_string_report(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
-    """Report per document what removing all byte strings that occur twice takes and leaves."""
-    return remove_repeated_strings(read_table(spark, data_dir, "documents"), length).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+def repeated_string_report(spark: SparkSession, data_dir: str, length: int = 400, flag_length: int = 200) -> DataFrame:
+    """Report per document what removing all byte strings that occur twice takes and leaves.
+
+    Fifty words of prose often take under 400 bytes, but hardly ever under 200. So ``n_flagged`` counts the
+    bytes in repeats from that length on, removed or not. In the kept ``text``, a character that a cut has
+    split becomes U+FFFD.
+    """
+    return remove_repeated_strings(read_table(spark, data_dir, "documents"), length, flag_length).selectExpr(
+        *("doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"),
+        *("n_flagged", "make_valid_utf8(string(kept)) AS text"),
     )
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document's text with its personal data replaced by pseudonyms, and their number."""
+    """Give every document's text with its personal data and secrets replaced by pseudonyms, and their number."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, pseudonym_key(spark), count_as="n_replaced")
+    return pseudonymise(docs, pseudonym_key(docs), count_as="n_replaced")
 
 
 def hard_negative_triples(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:

@@ -1,15 +1,19 @@
 """The steps from raw documents to training sequences.
 
 Each takes ``(spark, docs, data_dir)``, where ``data_dir`` holds the tables ``labels`` and ``benchmark``.
-All but the last return the columns that they were given, whatever their names, and an empty table
-passes through every one.
+All but the last return the columns that they were given, whatever their names. Every one reads texts
+of any length whole, and lets an empty table pass.
 """
 
 from __future__ import annotations
 
+import hashlib
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift import __version__
 from starsift.llm.decontamination import decontaminate
 from starsift.llm.packing import pack_documents
 from starsift.llm.pseudonyms import pseudonymise
@@ -22,7 +26,7 @@ from starsift.sources.tables import read_table
 
 # Spark hides settings with "secret" in their name when it lists a session's environment.
 KEY_SETTING = "spark.starsift.pseudonyms.secret"
-_TRIAL_KEY = "public trial key"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +40,23 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
     return fit_quality_model(docs, training_labels(spark, data_dir), metadata=metadata)
 
 
-def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms. Without one they are made with a public key, fit only for trials."""
-    key = spark.conf.get(KEY_SETTING, None)
-    if not key:
-        logger.warning("%s is not set, so anyone can reverse these pseudonyms.", KEY_SETTING)
-    return key or _TRIAL_KEY
+def pseudonym_key(docs: DataFrame) -> str:
+    """The session's key for pseudonyms.
+
+    Without one, the key is a digest of all the texts, which nobody can work out who lacks some of the
+    originals. Reruns then agree, but any change to the corpus changes every pseudonym.
+    """
+    if key := docs.sparkSession.conf.get(KEY_SETTING, None):
+        return key
+    logger.warning("%s is not set, so these pseudonyms are linked within this corpus only.", KEY_SETTING)
+    halves = (f"sum(cast(xxhash64({half}, string(text)) AS decimal(28)))" for half in range(2))
+    return ":".join(map(str, docs.selectExpr(*halves).first()))
+
+
+def settings_of(spark: SparkSession) -> list[object]:
+    """What shapes the stages' results besides their tables: the key, the tokenizer and the library's version."""
+    tokenizer = Path(tokenizer_file(PACKING_TOKENIZER)).read_bytes()
+    return [spark.conf.get(KEY_SETTING, None), hashlib.sha256(tokenizer).hexdigest(), __version__]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,11 +78,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. Every row stays, and null and empty texts stay as they are.
+    """Put pseudonyms in place of personal data and secrets. Every row stays, null and empty texts as they are.
 
     A written-out date may change its length, so ``n_chars`` is counted anew for every text that is not null.
     """
-    hidden = pseudonymise(docs, pseudonym_key(spark))
+    hidden = pseudonymise(docs, pseudonym_key(docs))
     if "n_chars" not in docs.columns:
         return hidden
     return hidden.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
@@ -80,7 +95,7 @@ def pack_sequences(
 
     A null or empty text is the end id alone. Rows without an id go, and a repeated id is packed once.
     """
-    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     return pack_documents(docs, tokenizer, end_id=1, max_length=2048, out_dir=out_dir).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "ids"
     )

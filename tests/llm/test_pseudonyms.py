@@ -1,6 +1,7 @@
 """Format-preserving pseudonyms. All personal data and keys in this file are made up for the tests."""
 
 import datetime
+import hashlib
 import ipaddress
 import re
 from itertools import product
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm.pseudonyms import feistel, pseudonymise
-from starsift.llm.stages import replace_personal_data
+from starsift.llm.stages import pseudonym_key, replace_personal_data
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents
 from tests.support import frame, tuples
 
@@ -49,6 +50,48 @@ def test_the_network_permutes_its_whole_domain(spark):
     assert all(row.back == row.plain for row in rows) and sum(row.cipher == row.plain for row in rows) < 8
 
 
+def test_the_network_equals_plain_python(spark):
+    def sha256(*parts):
+        return hashlib.sha256(":".join(map(str, parts)).encode()).hexdigest()
+
+    plain, radices = [2, 0, 25, 7, 4000], [3, 10, 26, 10, 4297]
+    state = list(plain)
+    for number in range(10):
+        seed = sha256(KEY, *radices, number, *state[1 - number % 2 :: 2])
+        for at in range(number % 2, len(state), 2):
+            state[at] = (state[at] + int(sha256(seed, at)[:14], 16)) % radices[at]
+    assert spark.range(1).select(feistel(F.lit(plain), F.lit(radices), F.lit(KEY))).first()[0] == state
+
+
+def test_other_scripts_spellings_and_secrets_change_are_counted_and_come_back(spark):
+    shapes = {
+        "иван.петров@example.com": r"[а-я]{4}\.[а-я]{6}@example\.com",
+        "张伟@example.com": r"[一-龥]{2}@example\.com",
+        "4111111111111111-12/27": r"4\d{15}-12/27",
+        "3/5/1990": r"\d+/\d+/\d{4}",
+        "12/5/1990": r"\d+/\d+/\d{4}",
+        "2/29/2000": r"2/29/\d{4}",
+        "05 May 1990": r"0\d [A-Z][a-z]+ \d{4}",
+        "Jan 5, 1990": r"[A-Z][a-z]{2} \d+, \d{4}",
+        "078 05 1120": r"\d{3} \d\d \d{4}",
+        "212 555 0142": r"\d{3} \d{3} \d{4}",
+        "2001:db8::8a2e:370:7334": r"\d{4}:[0-9a-f]{3}::[0-9a-f]{4}:\d{3}:\d{4}",
+        'token = "0123456789abcdef0123"': r'token = "[0-9a-f]{20}"',
+        "DB_PASSWORD: madeUpForTheTest": r"DB_PASSWORD: [A-Za-z]{16}",
+    }
+    untouched = ["ႠႡႢ@example.com", "add::face at 12:30:45, the token: none, 31/4/1990, Feb 30, 1990"]
+    texts = [*shapes, *untouched]
+    rows = pseudonymise(documents(spark, texts), KEY, count_as="n").orderBy("doc_id").collect()
+    assert [(row.text != text, row.n) for row, text in zip(rows, texts)] == [(True, 1)] * 13 + [(False, 0)] * 2
+    assert all(re.fullmatch(shape, row.text) for shape, row in zip(shapes.values(), rows))
+    assert replaced(spark, [row.text for row in rows], restore=True) == texts
+
+
+def test_without_a_key_each_corpus_has_its_own(spark):
+    keys = [pseudonym_key(documents(spark, texts, n)) for texts, n in [(VALUES, 1), (VALUES, 4), (VALUES[1:], 4)]]
+    assert keys[0] == keys[1] != keys[2]
+
+
 def test_every_value_changes_within_its_layout(pseudonyms):
     def layout(value):
         return re.sub("[0-9]", "9", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", value)))

@@ -1,5 +1,6 @@
 """The corpus jobs and the pipeline, on data folders."""
 
+import re
 import zlib
 
 import duckdb
@@ -72,6 +73,22 @@ def test_every_document_gets_a_fingerprint_that_only_its_text_decides(spark, sma
     assert all(bool(bytes.fromhex(digest)) == bool(text) for text, digest in pairs)
 
 
+def test_the_reports_cover_real_documents(spark, small):
+    texts = as_corpus((row["doc_id"], row["text"]) for row in read(small, "documents.parquet"))
+    groups, leaks, hidden = (
+        by_id(job(spark, small))
+        for job in (queries.simhash_groups, queries.contamination_report, queries.pseudonymised_documents)
+    )
+    items, first_with_text = [item["text"] for item in read(small, "benchmark.parquet")], {}
+    assert groups.keys() == leaks.keys() == hidden.keys() == texts.keys()
+    for doc_id, text in texts.items():
+        assert re.fullmatch("[0-9a-f]{16}", groups[doc_id]["fingerprint"])
+        assert groups[doc_id]["component_id"] <= first_with_text.setdefault(text, doc_id)
+        assert leaks[doc_id]["contaminated"] == any(item in text for item in items)
+        assert (hidden[doc_id]["n_replaced"] > 0) == ((hidden[doc_id]["text"] or "") != text)
+        assert not any(secret in hidden[doc_id]["text"] for secret in re.findall("[0-9a-f]{40}", text))
+
+
 def test_each_document_meets_its_successor_across_shards(spark, small, monkeypatch):
     monkeypatch.setattr(corpus, "PART_BYTES", 50_000)
     measured = corpus.measure(spark.read.parquet(f"{small}/documents.parquet"))
@@ -135,7 +152,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, tmp_path):
         assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
 
 
-def test_a_stopped_pipeline_resumes_unless_its_input_or_key_has_changed(spark, data_root, tmp_path, monkeypatch):
+def test_a_stopped_pipeline_resumes_unless_its_input_or_settings_changed(spark, data_root, tmp_path, monkeypatch):
     started = []
 
     def stage(name):
@@ -161,6 +178,9 @@ def test_a_stopped_pipeline_resumes_unless_its_input_or_key_has_changed(spark, d
     spark.conf.set(stages.KEY_SETTING, "a key made up for this test")
     try:
         assert rerun() == (5, ["a", "b"])
+        (tmp_path / stages.PACKING_TOKENIZER).write_text("another tokenizer")
+        monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+        assert rerun() == (5, ["a", "b"])
     finally:
         spark.conf.unset(stages.KEY_SETTING)
 
