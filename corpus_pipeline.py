@@ -27,11 +27,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     Each stage's result is written to ``<out_dir>/<stage>`` and read back as the next one's input.
     Without ``out_dir`` a new folder under ``spark.checkpoint.dir`` is used. A stopped run that is
     started again with the same ``out_dir`` goes on after its last finished stage, unless the input
-    files or the pseudonym key have changed.
+    files, the pseudonym key, the tokenizer or the library's version have changed.
     """
     folder = output_dir(spark, out_dir)
     inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
-    results = ResumableTables(spark, folder, inputs, [spark.conf.get(stages.KEY_SETTING, None)])
+    results = ResumableTables(spark, folder, inputs, stages.settings_of(spark))
 
     def apply(name: str, stage: Callable[..., DataFrame], docs: DataFrame) -> DataFrame:
         return write_parquet(stage(spark, docs, sf_dir), folder, name)
