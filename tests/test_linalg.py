@@ -49,12 +49,19 @@ def test_a_low_rank_matrix_keeps_its_geometry_and_is_padded_with_zeros(spark, mo
     assert embedded.shape == (20, 6) and not embedded[:, 3:].any()
 
 
-def test_all_routes_give_the_same_projection(spark, monkeypatch):
-    broadcast, *distributed = (project(spark, monkeypatch, route, topical_matrix(300, 140), 20) for route in ROUTES)
+@pytest.mark.parametrize("shape", [(300, 140), (140, 300)], ids=["tall", "wide"])
+def test_all_routes_give_the_same_projection(spark, monkeypatch, shape):
+    broadcast, *distributed = (project(spark, monkeypatch, route, topical_matrix(*shape), 20) for route in ROUTES)
     for embedded in distributed:
         np.testing.assert_allclose(embedded, broadcast, atol=1e-8)
 
 
+def test_unused_features_that_turn_a_tall_matrix_into_a_wide_one_change_nothing(spark, monkeypatch):
+    tall = topical_matrix(300, 140)
+    both = (project(spark, monkeypatch, ROUTES[0], matrix, 20) for matrix in (tall, np.pad(tall, ((0, 0), (0, 400)))))
+    np.testing.assert_allclose(*both, atol=1e-8)
+
+
 def test_the_iteration_goes_on_to_its_tolerance_or_fails(spark, monkeypatch):
     matrix = topical_matrix(300, 140)
     vectors = vector_frame(spark, matrix, sparse=True)
