@@ -93,7 +93,7 @@ def map_tiles(
         placed = in_cells.selectExpr("*", f"{block} AS _block", f"{shard} AS _shard")
         tile = f"int({first_tile} + _block * {n_shards} + _shard) AS tile"
         # Fresh aliases keep the two sides apart when they come from the same table.
-        columns = (f"`{name}` AS `{name}`" for name in rows.columns)
+        columns = (f"`{name}` AS `{name}`" for name in in_cells.columns)
         return by_number(placed.selectExpr(tile, *columns), "tile", int(tiles.sum()))
 
     result_type = StructType.fromDDL(schema)

@@ -59,6 +59,15 @@ class DenseRows:
         """The rows as a plain array."""
         return self.values
 
+    def to_arrow(self) -> pa.ListArray:
+        """The rows as a dense ``vector`` column."""
+        return as_lists(self.values)
+
+    def maxima(self, groups: np.ndarray) -> DenseRows:
+        """The elementwise maximum of each group of rows; the groups count from 0 without gaps."""
+        sizes = np.bincount(groups)
+        return DenseRows(np.maximum.reduceat(self.values[np.argsort(groups)], sizes.cumsum() - sizes))
+
     def normalized(self) -> DenseRows:
         """Rows of length 1; zero rows stay zero."""
         lengths = np.sqrt(self.squared_lengths)
@@ -85,6 +94,13 @@ class DenseRows:
         right = np.column_stack([other.values, np.ones(len(other)), other.squared_lengths])
         return DenseRows(left).inner_products(DenseRows(right))
 
+    def products(self, rows: np.ndarray, other: DenseRows, other_rows: np.ndarray) -> np.ndarray:
+        """The inner products of some pairs."""
+        result = np.empty(len(rows))
+        for pairs in slices(len(rows), _GATHER_BLOCK // self.values.shape[1]):
+            result[pairs] = np.einsum("ij,ij->i", self.values[rows[pairs]], other.values[other_rows[pairs]])
+        return result
+
     def distances(self, rows: np.ndarray, other: DenseRows, other_rows: np.ndarray) -> np.ndarray:
         """The precise Euclidean distances of some pairs."""
         result = np.empty(len(rows))
@@ -138,6 +154,13 @@ class SparseRows:
         entries += np.arange(len(entries))
         return SparseRows(offsets, self.indices.take(entries), self.values.take(entries), self.width)
 
+    def maxima(self, groups: np.ndarray) -> SparseRows:
+        """Like the dense method, for rows without negative values."""
+        places, place = np.unique(groups[self.entry_rows] * np.int64(self.width) + self.indices, return_inverse=True)
+        highest = np.zeros(len(places))
+        np.maximum.at(highest, place, self.values)
+        return SparseRows.from_entries(*np.divmod(places, self.width), highest, (groups.max() + 1, self.width))
+
     def normalized(self) -> SparseRows:
         """Rows of length 1; zero rows stay zero."""
         lengths = np.sqrt(self.squared_lengths)

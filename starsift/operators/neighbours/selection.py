@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
+from itertools import pairwise
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,10 @@ _NO_FLOOR = -1e300
 # Ties can make a shortlist long; it is cut back whenever it holds this many times the hits wanted.
 _MAX_SHORTLIST_FACTOR = 6
 _PAIR = np.dtype([("probe", np.int32), ("member", np.int32), ("closeness", float), ("score", float)])
+_NO_PAIRS = (np.empty(0, int), np.empty(0, int), np.empty(0))
+
+# Probe row, member row and score of some hits, best first per probe, ties by member row.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Metric(Enum):
@@ -52,29 +59,68 @@ class TileSearch:
     k: int
     positive_only: bool = False
 
+    # A search that ranks in several ways tells them apart by a further column.
+    further_columns: ClassVar[tuple[str, ...]] = ()
+
     def __call__(self, probes: pa.Table, members: pa.Table) -> pa.Table:
-        members = members.sort_by("id")
-        return _hits(probes, members, *self.best_pairs(probes, members))
-
-    def bars(self, probes: pa.Table, members: pa.Table) -> np.ndarray:
-        """Each probe's ``k``-th best score here, or the worst possible one if it has fewer hits."""
-        probe, _, score = self.best_pairs(probes, members)
-        counts = np.bincount(probe, minlength=probes.num_rows)
-        bars = np.full(probes.num_rows, np.inf if self.metric.lowest_wins else -np.inf)
-        bars[counts == self.k] = score[np.cumsum(counts)[counts == self.k] - 1]
-        return bars
-
-    def best_pairs(self, probes: pa.Table, members: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Probe row, member row and score of the hits, best first per probe, ties by member row."""
+        members, screen = members.sort_by("id"), iter
         left, right = self.metric.rows(probes["vector"]), self.metric.rows(members["vector"])
-        scorer = _Distances(left, right) if self.metric.lowest_wins else _Products(left, right, self.positive_only)
-        selection = _Selection(self, scorer, probes["bar"].to_numpy() if "bar" in probes.column_names else None)
-        blocks = scorer.closeness()
+        bars = probes["bar"].to_numpy() if "bar" in probes.column_names else None
         if "excluded" in probes.column_names:
-            blocks = _without_excluded(blocks, probes["excluded"].combine_chunks(), members["id"].combine_chunks())
-        for block in blocks:
+            screen = partial(_without_excluded, probes["excluded"].combine_chunks(), members["id"].combine_chunks())
+        return self.hits(probes, members, self.rankings(left, right, bars, screen))
+
+    def rankings(self, left: Rows, right: Rows, bars: np.ndarray | None, screen: Callable = iter) -> list[Pairs]:
+        """The best pairs by each of the search's ways to rank, of which the last has the worst scores."""
+        scorer = _Distances(left, right) if self.metric.lowest_wins else _Products(left, right, self.positive_only)
+        selection = _Selection(self, scorer, bars)
+        for block in screen(scorer.closeness()):
             selection.add(block)
-        return selection.best()
+        return [selection.best()]
+
+    def hits(self, probes: pa.Table, members: pa.Table, rankings: Sequence[Pairs]) -> pa.Table:
+        """The :meth:`rankings`, if there are any, as rows."""
+        return _hits(probes, members, *(rankings[0] if rankings else _NO_PAIRS))
+
+    def merged(self, parts: Sequence[Pairs]) -> Pairs:
+        """The best among different pairs, which may come in any order."""
+        probe, member, score = map(np.concatenate, zip(*parts))
+        badness = np.rint(score * SCORE_SCALE) * (1 if self.metric.lowest_wins else -1)
+        order = np.lexsort((member, badness, probe))
+        best = order[np.arange(len(order)) - np.searchsorted(probe[order], probe[order]) < self.k]
+        return probe[best], member[best], score[best]
+
+    def reaches(self, scores: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """Whether a pair with such a score could enter a list that ends at the bar."""
+        if self.metric.lowest_wins:
+            return scores <= bars + TIE_WIDTH
+        return scores >= np.maximum(bars - TIE_WIDTH, np.finfo(float).tiny if self.positive_only else -np.inf)
+
+
+@dataclass(frozen=True, kw_only=True)
+class PrefixSearch(TileSearch):
+    """Ranks by the distance at each of the ascending ``widths``. Each adds to the one before, which bounds it."""
+
+    widths: tuple[int, ...]
+    metric: Metric = Metric.EUCLIDEAN
+
+    further_columns: ClassVar[tuple[str, ...]] = ("dim int",)
+
+    def rankings(self, left: Rows, right: Rows, bars: np.ndarray | None, screen: Callable = iter) -> list[Pairs]:
+        def between(start: int, stop: int) -> _Distances:
+            return _Distances(*(DenseRows(side.values[:, start:stop]) for side in (left, right)))
+
+        selections = [_Selection(self, between(0, width), bars) for width in self.widths]
+        for blocks in zip(*(screen(between(*span).closeness()) for span in pairwise((0, *self.widths)))):
+            so_far = 0
+            for selection, block in zip(selections, blocks):
+                so_far = np.add(block.values, so_far, out=block.values)
+                selection.add(block)
+        return [selection.best() for selection in selections]
+
+    def hits(self, probes: pa.Table, members: pa.Table, rankings: Sequence[Pairs]) -> pa.Table:
+        found = zip(self.widths, (_hits(probes, members, *pairs) for pairs in rankings or [_NO_PAIRS]))
+        return pa.concat_tables(hits.append_column("dim", pa.repeat(width, len(hits))) for width, hits in found)
 
 
 @dataclass(frozen=True)
@@ -83,6 +129,8 @@ class JointSearch:
 
     k: int
 
+    further_columns: ClassVar[tuple[str, ...]] = ("metric string",)
+
     def __call__(self, probes: pa.Table, members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
         left, right = as_rows(probes["vector"]), as_rows(members["vector"])
@@ -138,7 +186,7 @@ class _Shortlist:
 
     def add(self, block: Block) -> None:
         k, closeness = self.search.k, block.values
-        n_groups = max(128, 1 << (2 * k).bit_length())
+        n_groups = min(max(128, 1 << (2 * k).bit_length()), closeness.shape[1])
         if padding := -closeness.shape[1] % n_groups:
             closeness = np.pad(closeness, ((0, 0), (0, padding)), constant_values=-np.inf)
         grouped = closeness.reshape(len(closeness), -1, n_groups)
@@ -166,7 +214,7 @@ class _Shortlist:
         return pairs[np.arange(len(pairs)) - np.searchsorted(pairs["probe"], pairs["probe"]) < self.search.k]
 
 
-def _without_excluded(blocks: Iterator[Block], excluded: pa.ListArray, member_ids: pa.Array) -> Iterator[Block]:
+def _without_excluded(excluded: pa.ListArray, member_ids: pa.Array, blocks: Iterator[Block]) -> Iterator[Block]:
     position = pc.index_in(excluded.flatten(), member_ids)
     probes = excluded.value_parent_indices().filter(position.is_valid()).to_numpy()
     members = position.drop_null().to_numpy()

@@ -3,7 +3,7 @@
 Nearly every two texts share a word, so joining on words would shuffle almost all pairs. Instead
 the vectors are sharded like a search index: each task holds the postings of one shard, scores one
 block of queries against them and emits only each query's best hits. With many queries the exact
-search prunes by cells. The approximate one files each text under its heaviest terms only.
+search descends a tree of cells. The approximate one files each text under its heaviest terms only.
 """
 
 from __future__ import annotations
@@ -12,21 +12,21 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import best_first
 from starsift.operators.linalg.blocks import rows_per_cell, with_batch_columns
 from starsift.operators.linalg.matrices import as_rows
+from starsift.operators.neighbours.cell_tree import exact_hits
 from starsift.operators.neighbours.copies import Wanted
 from starsift.operators.neighbours.index import VectorIndex, search_tiles
 from starsift.operators.neighbours.selection import Metric, TileSearch
-from starsift.operators.neighbours.text_cells import MAX_CELLS, search_cells
+from starsift.operators.neighbours.text_cells import TEXT_LAYOUT
 from starsift.operators.ranking import seeded_sample, top_per_group
 from starsift.workspace import concurrently, materialize, materialize_counted
 
-# With fewer queries than this, an exact search skips nothing: finding out what to skip would cost more.
-MIN_PRUNED_PROBES = 65_536
 # Neighbours with at least this score matter most, so ten times fewer of them may be missed.
 CLOSE_SCORE = 0.5
 
@@ -35,10 +35,15 @@ _CALIBRATION_PROBES = 512
 _CELL_ROWS = 512
 
 
-def text_neighbours(vectors: DataFrame, k: int, only: Wanted = None) -> DataFrame:
-    """The ``k`` most similar other texts with a score above 0, for every id or for ``only`` some."""
-    index = VectorIndex.build(vectors, k, only)
-    return index.copies.hand_out(_exact_hits(index.probes, index.n_probes, index, k + 1))
+def text_neighbours(
+    vectors: DataFrame, k: int, only: Wanted = None, comparisons: Accumulator | None = None
+) -> DataFrame:
+    """The ``k`` most similar other texts with a score above 0, for every id or for ``only`` some.
+
+    The work that this takes is added to ``comparisons``.
+    """
+    index, search = VectorIndex.build(vectors, k, only), TileSearch(Metric.INNER_PRODUCT, k + 1, positive_only=True)
+    return index.copies.hand_out(exact_hits(index, TEXT_LAYOUT, search, comparisons=comparisons))
 
 
 def approximate_text_neighbours(vectors: DataFrame, k: int, recall: float, only: Wanted = None) -> DataFrame:
@@ -50,7 +55,7 @@ def approximate_text_neighbours(vectors: DataFrame, k: int, recall: float, only:
     index, search = VectorIndex.build(vectors, k, only), TileSearch(Metric.INNER_PRODUCT, k + 1, positive_only=True)
     members = materialize(with_batch_columns(index.members, _terms_by_weight, "terms array<int>"))
     depth = _terms_for_recall(members, index.n_members, search, recall)
-    n_cells = min(max(math.ceil(index.n_members * depth / _CELL_ROWS), 1), MAX_CELLS)
+    n_cells = min(max(math.ceil(index.n_members * depth / _CELL_ROWS), 1), TEXT_LAYOUT.max_cells)
     cells = f"array_distinct(transform(slice(terms, 1, {depth}), term -> pmod(hash(term), {n_cells})))"
     filed = members.selectExpr("* EXCEPT (terms)", f"explode({cells}) AS cell")
     probes = filed.where("asks")
@@ -60,23 +65,20 @@ def approximate_text_neighbours(vectors: DataFrame, k: int, recall: float, only:
 
 
 def text_matches(queries: DataFrame, known: DataFrame, k: int) -> DataFrame:
-    """For each text of ``queries``, the ``k`` most similar ``known`` texts with a score above 0."""
-    index, (probes, n_probes) = concurrently(
+    """For each text of ``queries``, the ``k`` most similar ``known`` texts with a score above 0.
+
+    If the queries have a ``bar``, matches that score clearly less are not looked for.
+    """
+    index, probes = concurrently(
         known.sparkSession,
         lambda: VectorIndex.build(known, k),
-        lambda: materialize_counted(queries.selectExpr("id", "id AS copy_key", "vector")),
+        lambda: materialize_counted(queries.selectExpr("*", "id AS copy_key")),
     )
-    best = top_per_group(_exact_hits(probes, n_probes, index, k), ["copy_key"], best_first("neighbour"), k)
+    hits = exact_hits(index, TEXT_LAYOUT, TileSearch(Metric.INNER_PRODUCT, k, positive_only=True), probes)
+    best = top_per_group(hits, ["copy_key"], best_first("neighbour"), k)
     return best.selectExpr("copy_key AS id", "rank", "neighbour", "score")
 
 
-def _exact_hits(probes: DataFrame, n_probes: int, index: VectorIndex, k: int) -> DataFrame:
-    search = TileSearch(Metric.INNER_PRODUCT, k, positive_only=True)
-    if min(n_probes, index.n_members) >= MIN_PRUNED_PROBES:
-        return search_cells(probes, n_probes, index, search)
-    return search_tiles(probes, index.members, [(n_probes, index.n_members)], search)
-
-
 def _terms_by_weight(batch: pa.RecordBatch) -> dict:
     rows = as_rows(batch["vector"])
     order = np.lexsort((-rows.indices, -rows.values, rows.entry_rows))

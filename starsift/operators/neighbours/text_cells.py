@@ -1,80 +1,98 @@
-"""An exact text search that skips most pairs, for catalogues where comparing all would take too long.
+"""How sparse text vectors are laid out in a tree of cells, and what bounds their scores.
 
-Similar texts are clustered into small cells. A query first searches its nearest cell, which gives it a
-bar. A cell's *ceiling* holds the highest weight that any of its texts gives each term, so no text in it
-can score more than the ceiling does (block-max pruning; Ding and Suel, 2011). The query then visits
-only the cells whose ceiling reaches its bar. No term is left out, however common.
+An envelope is a *ceiling*: the highest weight that any of its texts gives each term. No text can score
+more than its ceiling does (block-max pruning; Ding and Suel, 2011), and no term is left out, however common.
+
+Ceilings are low where the texts are alike. To bring those together without comparing any, each text is
+filed under its most telling term, and each term under the broader term that its texts most often turn to
+next. Sorting the texts by a walk through that forest of terms puts a topic's texts side by side.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.ordering import best_first
-from starsift.operators.linalg.blocks import map_tiles, rows_per_cell, schema_of
-from starsift.operators.linalg.matrices import as_rows
-from starsift.operators.linalg.vectors import sparse_vectors
-from starsift.operators.neighbours.index import VectorIndex, search_tiles
-from starsift.operators.neighbours.selection import TIE_WIDTH, Metric, TileSearch
-from starsift.operators.ranking import first_per_group, seeded_sample, top_per_group
-from starsift.workspace import materialize
-
-CELL_TEXTS = 96
-# Bounds the cell sizes that are collected. Centres and ceilings stay distributed.
-MAX_CELLS = 65_536
-_CLUSTERING_STEPS = 3
-_CENTRE_TERMS = 128
-
-
-def search_cells(probes: DataFrame, n_probes: int, index: VectorIndex, search: TileSearch) -> DataFrame:
-    """Hits ``(copy_key, neighbour, score)`` that include the best of each probe; no weight may be negative."""
-    n_cells = min(max(math.ceil(index.n_members / max(CELL_TEXTS, 2 * search.k)), 1), MAX_CELLS)
-    width = probes.select("vector.size").first()[0]
-    centres = seeded_sample(index.members, "id", n_cells).selectExpr("position - 1 AS id", "vector")
-    for _ in range(_CLUSTERING_STEPS):
-        sums = _per_cell_and_term(_in_nearest_cell(index.members, index.n_members, centres, n_cells), "sum")
-        heaviest = top_per_group(sums, ["id"], [F.desc("value"), "feature"], _CENTRE_TERMS)
-        centres = materialize(sparse_vectors(heaviest, width))
-    members = materialize(_in_nearest_cell(index.members, index.n_members, centres, n_cells))
-    sizes = rows_per_cell(members, n_cells)
-
-    def visit(visitors: DataFrame, cells: DataFrame) -> DataFrame:
-        return search_tiles(visitors, members, list(zip(rows_per_cell(cells, n_cells), sizes)), search)
-
-    at_home = materialize(_in_nearest_cell(probes, n_probes, centres, n_cells))
-    first = materialize(top_per_group(visit(at_home, at_home), ["copy_key"], best_first("neighbour"), search.k))
-    bars = first.where(f"rank = {search.k}").select("copy_key", "score")
-    barred = at_home.join(bars, "copy_key", "left").selectExpr(
-        "id", "copy_key", "vector", "cell AS home", "nvl(score, 0D) AS bar"
-    )
-    ceilings = sparse_vectors(_per_cell_and_term(members, "max"), width)
-    schema = f"{schema_of(probes, 'id')}, cell int"
-    promising = materialize(map_tiles(barred, ceilings, [(n_probes, n_cells)], _cells_within_reach, schema))
-    return first.drop("rank").union(visit(barred.join(promising, "id"), promising))
-
-
-def _in_nearest_cell(texts: DataFrame, n_texts: int, centres: DataFrame, n_cells: int) -> DataFrame:
-    """``texts`` with their ``cell``. Those that share no term with any centre are spread over all cells."""
-    nearest = TileSearch(Metric.COSINE, 1, positive_only=True)
-    hits = search_tiles(texts.selectExpr("id", "id AS copy_key", "vector"), centres, [(n_texts, n_cells)], nearest)
-    cells = first_per_group(hits, ["copy_key"], best_first("neighbour")).drop("score").toDF("id", "cell")
-    return texts.join(cells, "id", "left").withColumn("cell", F.expr(f"nvl(cell, pmod(hash(id), {n_cells}))"))
-
-
-def _per_cell_and_term(members: DataFrame, aggregate: str) -> DataFrame:
-    entries = members.selectExpr("cell AS id", "inline(arrays_zip(vector.indices, vector.values)) AS (feature, value)")
-    return entries.groupBy("id", "feature").agg(F.expr(f"{aggregate}(value) AS value"))
-
-
-def _cells_within_reach(probes: pa.Table, ceilings: pa.Table) -> pa.Table:
-    needed = np.maximum(probes["bar"].to_numpy() - TIE_WIDTH, np.finfo(float).tiny)[:, None]
-    blocks = as_rows(probes["vector"]).inner_products(as_rows(ceilings["vector"]))
-    found = (np.argwhere(bounds >= needed[rows]) + (rows.start, columns.start) for rows, columns, bounds in blocks)
-    probe, place = np.concatenate(list(found)).T
-    cells = ceilings["id"].to_numpy()[place]
-    return pa.table({"id": probes["id"].take(probe), "cell": cells}).filter(cells != probes["home"].to_numpy()[probe])
+from starsift.operators.linalg.blocks import map_batches, sum_over_batches, with_batch_columns
+from starsift.operators.linalg.matrices import SparseRows, as_rows
+from starsift.operators.neighbours.cell_tree import Layout
+from starsift.operators.ranking import first_per_group, with_position
+
+
+class Ceilings:
+    """The geometry of sparse vectors without negative weights, compared by inner product."""
+
+    placing_passes = 0
+
+    def leaves(self, members: pa.Table, rows: SparseRows, n_leaves: int) -> np.ndarray:
+        return members["position"].to_numpy().argsort().argsort() * n_leaves // len(rows)
+
+    def outline(self, rows: SparseRows) -> SparseRows:
+        return rows
+
+    def bounds(self, probes: SparseRows, envelopes: SparseRows) -> np.ndarray:
+        products = np.empty((len(probes), len(envelopes)))
+        for rows, columns, values in probes.inner_products(envelopes):
+            products[rows, columns] = values
+        return products
+
+
+def arrange_texts(members: DataFrame, n_members: int, n_cells: int) -> DataFrame:
+    """Equal runs of the sorted texts, however many share a term. Only figures per term are collected."""
+    vectors = members.select("vector")
+    (width,) = vectors.select("vector.size").first()
+    energy, n_holders = sum_over_batches(vectors, _term_totals, (2, width))
+    # A term tells much about a text's company if many texts have it and it weighs heavily in them.
+    telling = energy / np.sqrt(n_holders.clip(1))
+
+    def leading_terms(batch: pa.RecordBatch) -> dict:
+        rows = as_rows(batch["vector"])
+        merits = rows.values * telling[rows.indices]
+        term = _best_term(rows, merits, np.zeros(len(rows), np.int32))
+        is_broader = energy[rows.indices] > 1.001 * energy[term][rows.entry_rows]
+        return {"term": term, "broader": _best_term(rows, merits * is_broader, term)}
+
+    votes = map_batches(vectors, leading_terms, "term int, broader int").groupBy("term", "broader").count()
+    links = first_per_group(votes.where("term != broader"), ["term"], [F.desc("count"), "broader"]).toArrow()
+    places = _walk_order(width, dict(zip(links["term"].to_pylist(), links["broader"].to_pylist())))
+
+    def shelves(batch: pa.RecordBatch) -> dict:
+        term, broader = leading_terms(batch).values()
+        return {"shelf": places[term] * width + places[broader]}
+
+    in_order = with_position(with_batch_columns(members, shelves, "shelf bigint"), ["shelf", "id"])
+    return in_order.selectExpr("* EXCEPT (shelf)", f"int((position - 1) * {n_cells} DIV {n_members}) AS cell")
+
+
+TEXT_LAYOUT = Layout(arrange_texts, max_cells=65_536, geometry=Ceilings())
+
+
+def _term_totals(batch: pa.RecordBatch) -> np.ndarray:
+    rows = as_rows(batch["vector"])
+    return np.array([np.bincount(rows.indices, weights, rows.width) for weights in (rows.values**2, None)])
+
+
+def _best_term(rows: SparseRows, merits: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    """Each row's term of the highest merit above 0, the last in a tie."""
+    highest = np.zeros(len(rows))
+    np.maximum.at(highest, rows.entry_rows, merits)
+    winners = np.flatnonzero((merits >= (1 - 1e-9) * highest[rows.entry_rows]) & (merits > 0))
+    terms = otherwise.copy()
+    terms[rows.entry_rows[winners]] = rows.indices[winners]
+    return terms
+
+
+def _walk_order(n_terms: int, broader: dict[int, int]) -> np.ndarray:
+    """Each term's place in a depth-first walk through the forest in which it hangs under its ``broader`` term."""
+    narrower = defaultdict(list)
+    for term in range(n_terms):
+        narrower[broader.get(term)].append(term)
+    walk, pending = [], narrower.pop(None)
+    while pending:
+        walk.append(pending.pop())
+        pending.extend(narrower.pop(walk[-1], ()))
+    return np.argsort(walk)

@@ -20,7 +20,13 @@ from starsift.operators.linalg.scaling import standardize
 from starsift.operators.linalg.svd import svd_of_entries, svd_of_vectors
 from starsift.operators.linalg.vectors import dense_vectors, sparse_vectors
 from starsift.operators.neighbours.cooccurrence import JACCARD, cooccurrence_neighbours
-from starsift.operators.neighbours.dense import EXACT, dense_neighbours, neighbours_by_every_metric
+from starsift.operators.neighbours.dense import (
+    EXACT,
+    dense_neighbours,
+    graph_neighbours,
+    neighbours_at_widths,
+    neighbours_by_every_metric,
+)
 from starsift.operators.neighbours.minhash import Banding, minhash_neighbours, minhash_signatures
 from starsift.operators.neighbours.selection import Metric
 from starsift.operators.neighbours.text import approximate_text_neighbours, text_matches, text_neighbours
@@ -28,6 +34,7 @@ from starsift.operators.ranking import seeded_sample
 from starsift.operators.text_features import COMPACT_TEXT, FULL_TEXT, SIGNED_HASH, WIDE_HASH, hashed_vectors
 from starsift.plans.shop import Shop
 from starsift.plans.text import TEXT_EMBEDDING_WIDTH
+from starsift.reporting import timed_answers
 from starsift.workspace import concurrently, materialize
 
 Ids = Sequence[str] | None
@@ -35,6 +42,10 @@ Ids = Sequence[str] | None
 NEIGHBOURS = 10
 EXAMPLE_IDS = 5
 SWEPT_WIDTHS = (64, 128, 256)
+HASHED_WIDTH = 128
+MINHASHES = 128
+# Users far outnumber products, and their latent vectors form clumps, which suits inverted lists.
+USER_RECALL = 0.97
 
 
 def similar_products_tfidf(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None) -> DataFrame:
@@ -44,7 +55,7 @@ def similar_products_tfidf(spark: SparkSession, data_dir: str, k: int = NEIGHBOU
 
 
 def similar_products_text_approx(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, recall: float = 0.85
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, recall: float = 0.93
 ) -> DataFrame:
     """Like :func:`similar_products_tfidf` for catalogues too large to compare all pairs, missing a few neighbours."""
     vectors = Shop(spark, data_dir).tfidf(FULL_TEXT).vectors()
@@ -79,7 +90,12 @@ def similar_products_svd(
 
 
 def similar_products_hashed(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 128, recall: float = EXACT
+    spark: SparkSession,
+    data_dir: str,
+    k: int = NEIGHBOURS,
+    only: Ids = None,
+    width: int = HASHED_WIDTH,
+    recall: float = EXACT,
 ) -> DataFrame:
     """Similar products without a vocabulary, by cosine in a latent space of hashed word counts."""
     embedded = svd_of_vectors(hashed_vectors(Shop(spark, data_dir).products, WIDE_HASH), width)
@@ -97,20 +113,19 @@ def similar_products_signed_hash(
 def svd_dimension_sweep(
     spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, widths: Sequence[int] = SWEPT_WIDTHS
 ) -> DataFrame:
-    """Every product's nearest products at several latent widths, all cut from one decomposition."""
-    embedded = materialize(svd_of_vectors(Shop(spark, data_dir).tfidf(COMPACT_TEXT).vectors(), max(widths)))
-
-    def at_width(width: int) -> DataFrame:
-        nearest = dense_neighbours(embedded.withColumn("vector", F.slice("vector", 1, width)), k, Metric.EUCLIDEAN)
-        return nearest.selectExpr(f"{width:d} AS dim", "id AS parent_asin", "rank", "neighbour", "score AS distance")
-
-    return reduce(DataFrame.union, concurrently(spark, *(partial(at_width, width) for width in widths)))
+    """Every product's nearest products at several latent widths, from one decomposition and one search."""
+    embedded = svd_of_vectors(Shop(spark, data_dir).tfidf(COMPACT_TEXT).vectors(), max(widths))
+    return _of_products(neighbours_at_widths(embedded, k, widths)).withColumnRenamed("score", "distance")
 
 
 def similar_users_behaviour(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None) -> DataFrame:
     """Similar users by cosine of their standardised behaviour features."""
-    scaled = standardize(Shop(spark, data_dir).user_features, USER_MEASURES)
-    return _of_users(dense_neighbours(dense_vectors(scaled, "user_id", USER_MEASURES), k, Metric.COSINE, only))
+    return _of_users(dense_neighbours(behaviour_vectors(Shop(spark, data_dir).user_features), k, Metric.COSINE, only))
+
+
+def behaviour_vectors(user_features: DataFrame) -> DataFrame:
+    """Each user's standardised features as a dense ``(id, vector)``."""
+    return dense_vectors(standardize(user_features, USER_MEASURES), "user_id", USER_MEASURES)
 
 
 def similar_users_behaviour_raw(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None) -> DataFrame:
@@ -120,15 +135,24 @@ def similar_users_behaviour_raw(spark: SparkSession, data_dir: str, k: int = NEI
 
 
 def similar_users_latent_hashed(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 128, recall: float = EXACT
+    spark: SparkSession,
+    data_dir: str,
+    k: int = NEIGHBOURS,
+    only: Ids = None,
+    width: int = HASHED_WIDTH,
+    recall: float = USER_RECALL,
 ) -> DataFrame:
     """Similar users by cosine in a latent space of their ratings, with products hashed into buckets."""
-    buckets = Shop(spark, data_dir).rated_reviews.groupBy("user_id", bucket_of("parent_asin", PRODUCT_BUCKETS))
-    vectors = sparse_vectors(buckets.sum("rating").toDF("id", "feature", "value"), PRODUCT_BUCKETS)
-    embedded = svd_of_vectors(vectors, width)
+    embedded = hashed_user_embeddings(Shop(spark, data_dir).rated_reviews, width)
     return _of_users(dense_neighbours(embedded, k, Metric.COSINE, only, recall))
 
 
+def hashed_user_embeddings(rated: DataFrame, width: int) -> DataFrame:
+    """Each user's summed ratings per hash bucket of products, projected to a dense ``(id, vector)``."""
+    buckets = rated.groupBy("user_id", bucket_of("parent_asin", PRODUCT_BUCKETS))
+    return svd_of_vectors(sparse_vectors(buckets.sum("rating").toDF("id", "feature", "value"), PRODUCT_BUCKETS), width)
+
+
 def user_embeddings(rated: DataFrame, width: int) -> DataFrame:
     """Each user's mean rating per product, projected to a dense ``(id, vector)``."""
     entries = interactions(rated).selectExpr("user_id AS id", "parent_asin AS feature", "rating_mean AS value")
@@ -136,7 +160,12 @@ def user_embeddings(rated: DataFrame, width: int) -> DataFrame:
 
 
 def similar_users_latent_mean(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, width: int = 64, recall: float = EXACT
+    spark: SparkSession,
+    data_dir: str,
+    k: int = NEIGHBOURS,
+    only: Ids = None,
+    width: int = 64,
+    recall: float = USER_RECALL,
 ) -> DataFrame:
     """The nearest users by Euclidean distance in a latent space of their mean ratings."""
     embedded = user_embeddings(Shop(spark, data_dir).rated_reviews, width)
@@ -152,7 +181,7 @@ def similar_users_jaccard(spark: SparkSession, data_dir: str, k: int = NEIGHBOUR
 
 
 def similar_users_minhash(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, n_hashes: int = 128
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, only: Ids = None, n_hashes: int = MINHASHES
 ) -> DataFrame:
     """Users with similar product sets, found through minhash buckets and ranked by exact Jaccard similarity."""
     return _of_users(minhash_neighbours(Shop(spark, data_dir).product_sets, k, Banding.for_threshold(n_hashes), only))
@@ -171,8 +200,8 @@ def vector_knn_exact(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) ->
 
 
 def vector_knn_approx(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, recall: float = 0.9) -> DataFrame:
-    """Every embedding's nearest neighbours by cosine, finding about the share ``recall`` of the true ones."""
-    nearest = dense_neighbours(Shop(spark, data_dir).embeddings, k, Metric.COSINE, recall=recall)
+    """Every embedding's nearest neighbours by cosine, finding at least the share ``recall`` of the true ones."""
+    nearest = graph_neighbours(Shop(spark, data_dir).embeddings, k, Metric.COSINE, recall)
     return nearest.withColumnRenamed("id", "vec_id")
 
 
@@ -216,11 +245,11 @@ def similarity_spot_check(
 
 
 def _compare(spark: SparkSession, answers: dict[Callable[..., DataFrame], Callable[[], DataFrame]]) -> DataFrame:
-    """Compute the lists that stand for each similarity job, and stack them under the jobs' names."""
+    """Compute and time the lists that stand for each similarity job, and stack them under the jobs' names."""
 
     def answer(job: Callable[..., DataFrame]) -> DataFrame:
-        lists = answers[job]().toDF("query_id", "rank", "neighbour", "score")
-        return materialize(lists.select(F.lit(job.__name__).alias("method"), "*"))
+        columns = ("query_id", "rank", "neighbour", "score")
+        return timed_answers("method", {job.__name__: lambda: answers[job]().toDF(*columns)}).select("method", *columns)
 
     return reduce(DataFrame.union, concurrently(spark, *(partial(answer, job) for job in answers)))
 

@@ -1,12 +1,18 @@
 """Every search against brute force, with limits lowered so that small inputs take the large-data routes."""
 
+import re
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
 from starsift.operators import joins
 from starsift.operators.linalg import blocks, matrices
-from starsift.operators.neighbours import cooccurrence, dense, minhash, text, text_cells
+from starsift.operators.neighbours import cell_tree, cooccurrence, dense, descent, minhash
+from starsift.operators.neighbours.boxes import Boxes
+from starsift.operators.neighbours.quantised import Quantiser
 from starsift.operators.neighbours.selection import Metric
 from starsift.operators.neighbours.text import approximate_text_neighbours, text_matches, text_neighbours
 from tests import brute_force
@@ -18,7 +24,10 @@ def small_limits(monkeypatch):
     monkeypatch.setattr(blocks, "TILE_PROBES", 150)
     monkeypatch.setattr(blocks, "TILE_MEMBERS", 200)
     monkeypatch.setattr(matrices, "_BLOCK_COLUMNS", 64)
-    monkeypatch.setattr(dense, "CELL_ROWS", 20)
+    monkeypatch.setattr(cell_tree, "MIN_PRUNED_ROWS", 20)
+    monkeypatch.setattr(cell_tree, "CELL_ROWS", 40)
+    monkeypatch.setattr(cell_tree, "LEAF_ROWS", 10)
+    monkeypatch.setattr(cell_tree, "FAN_OUT", 4)
     monkeypatch.setattr(cooccurrence, "MAX_RARE_HOLDERS", 12)
     monkeypatch.setattr(cooccurrence, "_MAX_WHOLE_PROBE", 60)
     monkeypatch.setattr(minhash, "MAX_BUCKET_SIZE", 15)
@@ -69,11 +78,36 @@ def test_one_pass_serves_every_metric(spark):
         assert_same_rows(found.where(found.metric == metric.value).drop("metric"), expected)
 
 
+@pytest.mark.parametrize("metric", Metric)
+def test_no_vector_in_a_box_betters_its_bound(metric):
+    random = np.random.default_rng(0)
+    points = metric.rows(matrices.as_lists(random.normal(size=(90, 7)) * random.choice([0, 0.1, 1, 1e6], (90, 1))))
+    boxes, groups = Boxes(metric, n_leading=3), np.minimum(np.arange(90), 60 + np.arange(90) % 5)
+    bounds = boxes.bounds(points, boxes.outline(points).maxima(groups))[:, groups]
+    if metric.lowest_wins:
+        assert (bounds <= brute_force.distances(points.values)).all()
+    else:
+        assert (bounds >= points.values @ points.values.T - 1e-12).all()
+
+
+@pytest.mark.parametrize("least_pruned", [20, 10_000], ids=["tree", "all pairs"])
+def test_one_search_serves_every_width(spark, monkeypatch, least_pruned):
+    monkeypatch.setattr(cell_tree, "MIN_PRUNED_ROWS", least_pruned)
+    points = awkward_points()
+    found = dense.neighbours_at_widths(vector_frame(spark, points), 5, [3, 1, 2]).toArrow()
+    for width in (1, 2, 3):
+        expected = brute_force.neighbours(brute_force.distances(points[:, :width]), 5, lowest_wins=True)
+        assert_same_rows(found.filter(pc.field("dim") == width).drop_columns("dim"), expected)
+
+
+APPROXIMATE = [dense.dense_neighbours, dense.graph_neighbours]
+
+
+@pytest.mark.parametrize("search", APPROXIMATE)
 @pytest.mark.parametrize("n_points", [1, 7])
-def test_approximate_search_lists_all_others_if_few(spark, n_points):
+def test_approximate_search_lists_all_others_if_few(spark, search, n_points):
     points = np.random.default_rng(2).normal(size=(n_points, 4))
-    found = dense.dense_neighbours(vector_frame(spark, points), 10, Metric.COSINE, recall=0.9)
-    assert found.count() == n_points * (n_points - 1)
+    assert search(vector_frame(spark, points), 10, Metric.COSINE, recall=0.9).count() == n_points * (n_points - 1)
 
 
 def test_a_search_for_some_ids_ignores_unknown_ones_and_lists_all_others_if_few(spark):
@@ -82,13 +116,62 @@ def test_a_search_for_some_ids_ignores_unknown_ones_and_lists_all_others_if_few(
     assert tuples(found) == [(1, 1, 0, 1.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0)]
 
 
-def test_approximate_search_has_full_lists_exact_scores_and_the_recall_asked_for(spark):
-    points = np.random.default_rng(2).normal(size=(600, 16))
-    scores = brute_force.cosines(points)
-    found = dense.dense_neighbours(vector_frame(spark, points), 10, Metric.COSINE, recall=0.9).toPandas()
-    assert (found.groupby("id").neighbour.nunique() == 10).sum() == 600 and (found.id != found.neighbour).all()
-    np.testing.assert_allclose(found.score, scores[found.id, found.neighbour])
-    assert 0.86 < (found.score >= np.sort(scores)[found.id, -11] - 1e-12).mean() < 1
+@pytest.mark.parametrize("search", APPROXIMATE)
+@pytest.mark.parametrize("metric", [Metric.COSINE, Metric.EUCLIDEAN])
+def test_approximate_search_has_full_lists_exact_scores_and_the_recall_asked_for(spark, search, metric):
+    points = awkward_points() if metric.lowest_wins else np.random.default_rng(2).normal(size=(1500, 16))
+    sign = -1 if metric.lowest_wins else 1
+    scores = -brute_force.distances(points) if metric.lowest_wins else brute_force.cosines(points)
+    found = search(vector_frame(spark, points), 10, metric, recall=0.9).toPandas()
+    assert (found.groupby("id").neighbour.nunique() == 10).sum() == len(points) and (found.id != found.neighbour).all()
+    np.testing.assert_allclose(sign * found.score, scores[found.id, found.neighbour])
+    assert (sign * found.score >= np.sort(scores)[found.id, -11] - 1e-9).mean() >= 0.9
+
+
+def test_inverted_lists_answer_some_ids_as_they_answer_all(spark):
+    vectors = vector_frame(spark, np.random.default_rng(2).normal(size=(400, 16)))
+    everyone = dense.dense_neighbours(vectors, 5, Metric.COSINE, recall=0.7).toArrow()
+    some = dense.dense_neighbours(vectors.repartition(3), 5, Metric.COSINE, only=range(40), recall=0.7)
+    assert_same_rows(some, everyone.filter(pc.field("id") < 40))
+
+
+def test_codes_are_short_and_as_sharp_in_a_tight_clump_as_in_a_wide_one():
+    random = np.random.default_rng(0)
+    spreads = np.repeat([1e-4, 1], 500)[:, None]
+    points = random.normal(size=(1000, 30)) * spreads + 100 * (spreads < 1)
+    quantiser = Quantiser.fit(points, 2)
+    coded = pa.table(quantiser.encode(points))
+    assert set(map(len, coded["code"].to_pylist())) == {8}
+    assert (((quantiser.decode(coded).values - points) / spreads) ** 2).mean(axis=1).max() < 0.4
+
+
+def test_a_stalled_graph_is_widened_and_in_the_end_gives_way_to_the_exact_search(spark, monkeypatch, caplog):
+    monkeypatch.setattr(descent, "SPARE_LINKS", 2)
+    monkeypatch.setattr(descent, "MAX_LINKS", 0)
+    monkeypatch.setattr(descent, "_STALLED_SHARE", 2)
+    monkeypatch.setattr(cell_tree, "MIN_PRUNED_ROWS", 10_000)
+    points = np.random.default_rng(2).normal(size=(900, 32))
+    with caplog.at_level("INFO", "starsift"):
+        found = dense.graph_neighbours(vector_frame(spark, points), 1, Metric.COSINE, recall=0.99)
+    assert re.findall(r"links=(\d+)", caplog.text) == ["4", "6"]
+    assert_same_rows(found, brute_force.neighbours(brute_force.cosines(points), 1))
+
+
+@pytest.mark.parametrize("sparse", [True, False], ids=["texts", "latent vectors"])
+def test_four_times_the_topics_take_less_than_nine_times_the_comparisons(spark, monkeypatch, sparse):
+    monkeypatch.setattr(cell_tree, "FAN_OUT", 64)
+
+    def comparisons(n_topics):
+        random, counter = np.random.default_rng(0), spark.sparkContext.accumulator(0)
+        usage = np.hstack([np.full((n_topics, 5), 0.3), np.eye(n_topics, 32).repeat(6, axis=1) * 3])
+        counts = random.poisson(usage.repeat(50, axis=0)) @ (np.eye(197) if sparse else random.normal(size=(197, 60)))
+        vectors = vector_frame(spark, counts / np.linalg.norm(counts, axis=1, keepdims=True), sparse)
+        search = text_neighbours if sparse else partial(dense.dense_neighbours, metric=Metric.COSINE)
+        assert search(vectors, 5, comparisons=counter).count() == 5 * len(counts)
+        return counter.value
+
+    few, many = comparisons(8), comparisons(32)
+    assert many < 8.5 * few and many < 0.15 * 1600**2
 
 
 def text_vectors(seed, n_texts):
@@ -102,9 +185,8 @@ def text_vectors(seed, n_texts):
 
 @pytest.fixture(params=["all shards", "pruned by cells"])
 def text_route(request, monkeypatch):
-    if request.param == "pruned by cells":
-        monkeypatch.setattr(text, "MIN_PRUNED_PROBES", 1)
-        monkeypatch.setattr(text_cells, "CELL_TEXTS", 1)
+    if request.param == "all shards":
+        monkeypatch.setattr(cell_tree, "MIN_PRUNED_ROWS", 10_000)
 
 
 def test_sharded_text_search_is_exact(spark, text_route):
