@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ def product_text_kmeans(
     points = Points.collapse(materialize(model.vectors(keep_empty=True)))
     fits = fit_kmeans(points, _possible_counts(cluster_counts, points), seed, TEXT_SETTLED_SHARE)
     labelled = assign_clusters(points, fits)
-    scores = silhouette.mean_silhouettes(labelled, points.n_distinct)
+    scores = _text_silhouettes(points, labelled, fits)
     best = _best_by_silhouette(points, labelled, [fit.k for fit in fits], scores, "parent_asin")
     best = best.drop("labels").withColumnRenamed("cluster", "cluster_tfidf")
 
@@ -117,7 +118,7 @@ def product_text_kmeans_sweep(
     fits = fit_kmeans(points, cluster_counts, seed, TEXT_SETTLED_SHARE)
     labelled = assign_clusters(points, fits)
     fits = [KMeansFit(fit.centres[:, model.features_by_term], fit.inertia) for fit in fits]
-    return _kmeans_sweep(labelled, fits, silhouette.mean_silhouettes(labelled, points.n_distinct) if fits else {})
+    return _kmeans_sweep(labelled, fits, _text_silhouettes(points, labelled, fits))
 
 
 def elbow_curve(spark: SparkSession, data_dir: str, max_clusters: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -178,30 +179,40 @@ def product_dbscan(
     min_points: int = DBSCAN_MIN_POINTS,
 ) -> DataFrame:
     """Find dense groups of products by review statistics, mark the rest as -1, store ``products_dbscan``."""
-    clustered = _density_clusters(Shop(spark, data_dir), eps, min_points).drop("line_no")
-    stored = write_parquet(clustered, output_dir(spark, out_dir), "products_dbscan")
-    sizes = profiles.cluster_profile(stored, (), "n_products")
-    report_table("Largest clusters", sizes.orderBy(F.desc("n_products"), "cluster").limit(10))
-    return stored.select("parent_asin", "cluster", "is_core")
+    return _store_density_clusters(_density_clusters(Shop(spark, data_dir), eps, min_points), out_dir)
+
+
+def product_dbscan_tuned(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    radii: Sequence[float] = DBSCAN_RADII,
+    min_points: int = DBSCAN_MIN_POINTS,
+) -> DataFrame:
+    """Cluster products by density at several radii in one go, keep the best by silhouette, store ``products_dbscan``.
+
+    Ties go to the smallest radius. If none gives clusters that can be judged, the largest is kept.
+    """
+    features = materialize(Shop(spark, data_dir).product_features)
+    points = _scaled_points(features, "line_no", PRODUCT_MEASURES)
+    labelled, sweep = _density_sweep(points, radii, min_points)
+    for trial in sweep:
+        report_figures("Density clusters", **trial._asdict())
+    scored = (trial for trial in sweep if trial.silhouette is not None)
+    eps = max(scored, key=lambda trial: trial.silhouette, default=sweep[-1]).eps
+    report_figures("Radius kept", eps=eps)
+
+    clustered = _with_density_labels(features, points, labelled.where(F.col("eps") == eps))
+    silhouettes = F.array(*(F.lit(trial.silhouette).cast("double") for trial in sweep))
+    return _store_density_clusters(clustered, out_dir).withColumns({"eps": F.lit(eps), "silhouettes": silhouettes})
 
 
 def product_dbscan_sweep(
     spark: SparkSession, data_dir: str, radii: Sequence[float] = DBSCAN_RADII, min_points: int = DBSCAN_MIN_POINTS
 ) -> DataFrame:
     """Compare radii for the density clustering of products by cluster count, noise share and silhouette."""
-    radii = sorted({float(eps) for eps in radii})
     points = _scaled_points(Shop(spark, data_dir).product_features, "line_no", PRODUCT_MEASURES)
-    labelled = materialize(dbscan(points, radii, min_points))
-    counted = labelled.groupBy("eps").agg(
-        F.expr("max(cluster) + 1 AS n_clusters"),
-        F.expr("sum(if(is_core, weight, 0)) AS n_core"),
-        F.expr("sum(if(cluster < 0, weight, 0)) AS n_noise"),
-        F.expr("sum(if(cluster < 0, weight, 0)) / sum(weight) AS noise_share"),
-    )
-    figures = {row.eps: row for row in counted.collect()}
-    scored = [eps for eps, row in sorted(figures.items()) if row.n_clusters >= 2 and row.noise_share < MAX_NOISE_SHARE]
-    silhouettes = _density_silhouettes(labelled, scored) if scored else {}
-    sweep = [(*figures.get(eps, (eps, 0, 0, 0, None)), silhouettes.get(eps)) for eps in radii]
+    _, sweep = _density_sweep(points, radii, min_points)
     schema = "eps double, n_clusters bigint, n_core bigint, n_noise bigint, noise_share double, silhouette double"
     return summary_table(spark, sweep, schema)
 
@@ -235,6 +246,10 @@ def _scaled_points(features: DataFrame, key: str, measures: Sequence[str]) -> Po
     return Points.collapse(dense_vectors(standardize(features, measures), key, measures))
 
 
+def _text_silhouettes(points: Points, labelled: DataFrame, fits: Sequence[KMeansFit]) -> dict[int, float]:
+    return silhouette.text_silhouettes(labelled, points.n_distinct, points.width, [fit.k for fit in fits])
+
+
 def _possible_counts(cluster_counts: Sequence[int], points: Points) -> list[int]:
     """The counts that the points allow. If there is none, every distinct point becomes a cluster."""
     return [k for k in cluster_counts if k <= points.n_distinct] or [max(points.n_distinct, 1)]
@@ -285,13 +300,50 @@ def _density_clusters(shop: Shop, eps: float, min_points: int) -> DataFrame:
     """The product features with ``cluster`` and ``is_core``."""
     features = materialize(shop.product_features)
     points = _scaled_points(features, "line_no", PRODUCT_MEASURES)
-    labels = points.per_member(dbscan(points, [eps], min_points), "cluster", "is_core")
+    return _with_density_labels(features, points, dbscan(points, [eps], min_points))
+
+
+def _with_density_labels(features: DataFrame, points: Points, labelled: DataFrame) -> DataFrame:
+    labels = points.per_member(labelled, "cluster", "is_core")
     return features.join(labels.withColumnRenamed("id", "line_no"), "line_no")
 
 
+def _store_density_clusters(clustered: DataFrame, out_dir: str | None) -> DataFrame:
+    stored = write_parquet(clustered.drop("line_no"), output_dir(clustered.sparkSession, out_dir), "products_dbscan")
+    sizes = profiles.cluster_profile(stored, (), "n_products")
+    report_table("Largest clusters", sizes.orderBy(F.desc("n_products"), "cluster").limit(10))
+    return stored.select("parent_asin", "cluster", "is_core")
+
+
+class _RadiusTrial(NamedTuple):
+    eps: float
+    n_clusters: int = 0
+    n_core: int = 0
+    n_noise: int = 0
+    noise_share: float | None = None
+    silhouette: float | None = None
+
+
+def _density_sweep(points: Points, radii: Sequence[float], min_points: int) -> tuple[DataFrame, list[_RadiusTrial]]:
+    """The stored labels of the points at every radius, and the figures of each radius, ascending."""
+    radii = sorted({float(eps) for eps in radii})
+    labelled = materialize(dbscan(points, radii, min_points))
+    counted = labelled.groupBy("eps").agg(
+        F.expr("max(cluster) + 1 AS n_clusters"),
+        F.expr("sum(if(is_core, weight, 0)) AS n_core"),
+        F.expr("sum(if(cluster < 0, weight, 0)) AS n_noise"),
+        F.expr("sum(if(cluster < 0, weight, 0)) / sum(weight) AS noise_share"),
+    )
+    figures = {row.eps: row for row in counted.collect()}
+    scored = [eps for eps, row in sorted(figures.items()) if row.n_clusters >= 2 and row.noise_share < MAX_NOISE_SHARE]
+    silhouettes = _density_silhouettes(labelled, scored) if scored else {}
+    trials = (_RadiusTrial(*figures.get(eps, [eps])) for eps in radii)
+    return labelled, [trial._replace(silhouette=silhouettes.get(trial.eps)) for trial in trials]
+
+
 def _density_silhouettes(labelled: DataFrame, radii: Sequence[float]) -> dict[float, float]:
     """The mean silhouette, without noise, for each of the ascending ``radii``."""
     by_point = labelled.where(F.col("eps").isin(*radii)).groupBy("point", "vector", "weight")
     points = by_point.agg(F.expr("sort_array(collect_list((eps, cluster))).cluster AS labels"))
     scores = silhouette.projected_silhouettes(materialize(points), len(PRODUCT_MEASURES))
-    return {radii[place]: score for place, score in scores.items()}
+    return {radii[place]: round(score, 9) for place, score in scores.items()}

@@ -123,6 +123,25 @@ def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
     assert members == [list(range(81)), list(range(100, 160)), [200, 201]]
 
 
+@pytest.mark.parametrize(("n_texts", "error"), [(900, 1e-7), (18_000, 0.001)])
+def test_text_silhouettes_from_moments_are_close_to_the_exact_ones(spark, n_texts, error):
+    """Tight topics, a third of the texts being copies, some empty, and a cluster of only a few texts."""
+    random, topics = np.random.default_rng(0), np.arange(n_texts) // 3 % 40
+    counts = random.poisson(np.hstack([np.full((40, 40), 0.08), np.eye(40).repeat(3, axis=1)])[topics]) * 1.0
+    counts[::3], counts[1:300:30] = counts[0], 0
+    texts = counts / np.linalg.norm(counts, axis=1, keepdims=True).clip(1)
+    leading = texts.argmax(axis=1)
+    labels = np.column_stack([leading // 54, np.where(counts.max(axis=1) >= 6, 10, leading // 16)])
+    labels = np.column_stack([np.unique(column, return_inverse=True)[1] for column in labels.T])
+
+    points = Points.collapse(vector_frame(spark, texts, sparse=True))
+    by_text = frame(spark, enumerate(labels.tolist()), "first_id long, labels array<int>")
+    labelled = points.distinct.join(by_text, "first_id")
+    found = silhouette.text_silhouettes(labelled, points.n_distinct, points.width, (labels.max(axis=0) + 1).tolist())
+    assert points.n_distinct > 0.56 * n_texts
+    assert found == pytest.approx({at: brute_force.large_silhouette(texts, labels[:, at]) for at in (0, 1)}, abs=error)
+
+
 def test_mean_silhouettes_leave_out_noise_and_single_clusters(spark, monkeypatch):
     monkeypatch.setattr(blocks, "TILE_MEMBERS", 200)
     data = blobs(900)

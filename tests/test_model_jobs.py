@@ -159,7 +159,7 @@ def test_similar_products_text_approx(spark, medium_shop):
     exact = sql_frame(medium_shop, similarity_sql.SIMILAR_PRODUCTS_TFIDF)
     found = similarity.similar_products_text_approx(spark, medium_shop).toPandas()
     lowest = found.parent_asin.map(exact.groupby("parent_asin").score.min())
-    assert (found.score >= lowest - 1e-9).sum() >= 0.85 * len(exact)
+    assert (found.score >= lowest - 1e-9).sum() >= 0.9 * len(exact)
     assert 0.98 * (exact.score >= 0.5).sum() <= (found.score >= 0.5).sum() <= (exact.score >= 0.5).sum()
 
 
@@ -168,7 +168,7 @@ def test_vector_knn_approx(spark, medium_shop):
     found = similarity.vector_knn_approx(spark, medium_shop).toPandas().merge(
         exact, on="vec_id", suffixes=("", "_tenth")
     )
-    assert len(found) == 10 * len(exact) and (found.score >= found.score_tenth - 1e-9).mean() >= 0.85
+    assert len(found) == 10 * len(exact) and (found.score >= found.score_tenth - 1e-9).mean() >= 0.9
 
 
 @pytest.mark.parametrize(
@@ -339,6 +339,22 @@ def test_product_dbscan_sweep(spark, medium_shop, scaled_products):
             assert row.silhouette is None
 
 
+@pytest.mark.parametrize("radii", [(0.25, *clustering.DBSCAN_RADII), (40.0, 50.0)], ids=["best", "none can be judged"])
+def test_product_dbscan_tuned(spark, medium_shop, scaled_products, tmp_path, radii):
+    first_lines = "SELECT parent_asin FROM products GROUP BY ALL ORDER BY min(line_no)"
+    points = scaled_products.reindex(sql_frame(medium_shop, first_lines).parent_asin).dropna()
+    found = clustering.product_dbscan_tuned(spark, medium_shop, str(tmp_path), radii).toPandas()
+    eps, scores = found.eps[0], pd.Series(found.silhouettes[0], radii, float).dropna()
+    assert len(found) == len(points) and eps == (scores.idxmax() if len(scores) else radii[-1])
+    labels, core = brute_force.dbscan(points.to_numpy(), eps, 10)
+    stored = pd.read_parquet(tmp_path / "products_dbscan")
+    for rows in (table.set_index("parent_asin").loc[points.index] for table in (found, stored)):
+        assert (rows.cluster == labels).all() and (rows.is_core == core).all()
+    if len(scores):
+        exact = brute_force.silhouette(brute_force.distances(points.to_numpy()[labels >= 0]), labels[labels >= 0])
+        assert scores[eps] == pytest.approx(exact, abs=0.02)
+
+
 def test_random_split_holds_out_one_review_per_user_uniformly(spark, medium_shop):
     split = recommendation.holdout_split_random(spark, medium_shop)
     assert_same_rows(split.drop("split"), run_sql(medium_shop, recommendation_sql.HOLDOUT_SPLIT).drop_columns("split"))
