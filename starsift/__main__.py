@@ -21,6 +21,7 @@ from starsift.plans import (
     recommendation,
     serving,
     similarity,
+    stored_models,
     tables,
     text,
     updates,
@@ -43,6 +44,7 @@ _JOB_MODULES = (
     recommendation,
     evaluation,
     serving,
+    stored_models,
     streaming,
 )
 

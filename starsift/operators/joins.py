@@ -18,6 +18,8 @@ HARMLESS_KEY_ROWS = 50_000
 MAX_BROADCAST_ROWS = 400_000
 # Bounds the broadcast of hot keys. A key outside the hottest 4,096 holds under 1/4,096 of the rows.
 MAX_HOT_KEYS = 4096
+# Up to this many wanted keys become a filter on the scan, which then skips the files that hold none of them.
+MAX_PUSHED_KEYS = 1000
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: float) -> DataFrame:
@@ -65,3 +67,17 @@ def skew_join(
     split = facts.join(F.broadcast(hot_keys), keys, "left").selectExpr("* EXCEPT (_salts)", salt)
     repeated = lookup.join(F.broadcast(hot_keys), keys, "left").selectExpr("* EXCEPT (_salts)", every_salt)
     return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+class KeyFilter:
+    """Picks from stored tables the rows of some ``keys``, which are a single column that may have repeats and nulls."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self._keys, self.n_keys = materialize_counted(keys.dropna().distinct())
+        self._few = [key for (key,) in self._keys.collect()] if self.n_keys <= MAX_PUSHED_KEYS else None
+
+    def apply(self, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
+        """The rows whose ``key`` is wanted; ``spread_by`` is as for :func:`skew_join`."""
+        if self._few is not None:
+            return stored.where(F.col(key).isin(self._few))
+        return skew_join(stored, self._keys.toDF(key), key, spread_by, "left_semi", lookup_rows=self.n_keys)

@@ -127,6 +127,25 @@ def predict_by_users(cases: DataFrame, ratings: Ratings, user_neighbours: DataFr
     return _weighted_mean(cases, _with_ratings(asked, rated, ratings))
 
 
+def predict_pairs(
+    pairs: DataFrame, own: Ratings, item_neighbours: DataFrame, peers: Ratings, user_neighbours: DataFrame
+) -> DataFrame:
+    """``item_rating`` and ``user_rating``, predicted as above, for distinct pairs of which a user may have any number.
+
+    ``own`` has the ratings of the users in the ``pairs``, and ``peers`` those of their neighbours.
+    """
+    keys, history = ["user_id", "parent_asin"], own.table.selectExpr("user_id", "parent_asin AS id", "rating_sum")
+    reached = skew_join(history, item_neighbours, "id", "user_id", key_rows=own.n_users)
+    by_items = reached.selectExpr("user_id", "neighbour AS parent_asin", "score", "rating_sum")
+    by_items = by_items.union(history.selectExpr("user_id", "id", "1D", "rating_sum"))
+    asked = skew_join(pairs, user_neighbours.withColumnRenamed("id", "user_id"), "user_id", "parent_asin")
+    by_users = _with_ratings(asked, peers.table.selectExpr("user_id AS neighbour", "parent_asin", "rating_sum"), peers)
+    for name, support in {"item_rating": by_items, "user_rating": by_users}.items():
+        means = support.groupBy(keys).agg(F.expr(f"sum(score * rating_sum) / sum(score) AS {name}"))
+        pairs = pairs.join(means, keys, "left").fillna(DEFAULT_RATING, name)
+    return pairs
+
+
 def _weighted_mean(cases: DataFrame, support: DataFrame) -> DataFrame:
     means = support.groupBy("user_id").agg(
         F.expr("sum(score * rating_sum) / sum(score) AS predicted"), F.expr("count(score) AS n_support")

@@ -60,12 +60,12 @@ SIGNED_HASH = HashScheme("signed", ("title", "description"), n_buckets=4_096, si
 
 @dataclass(frozen=True)
 class TfidfModel:
-    """A vocabulary of at most ``scheme.max_terms`` rows and the tokenised products it was fitted on."""
+    """A vocabulary of at most ``scheme.max_terms`` rows and, unless it was stored, the products it was fitted on."""
 
     scheme: TfidfScheme
     stop_words: Sequence[str]
     vocabulary: DataFrame
-    documents: DataFrame
+    documents: DataFrame | None = None
 
     def vectors(self, products: DataFrame | None = None, keep_empty: bool = False) -> DataFrame:
         """The unit-length ``(id, vector)`` of the fitted or of other products, by default only if they hold a term."""

@@ -20,6 +20,7 @@ from starsift.operators.recommend.lists import LIST_LENGTH
 from starsift.operators.recommend.study import CONTENT_NEIGHBOURS, NEIGHBOURHOOD, SHOWN_USERS, Settings, Study
 from starsift.operators.text_features import CONTENT_TEXT
 from starsift.plans.shop import Shop
+from starsift.plans.updates import open_content_model
 from starsift.reporting import summary_table
 
 Ids = Sequence[str] | None
@@ -86,11 +87,24 @@ def user_neighbours(spark: SparkSession, data_dir: str, neighbours: int = NEIGHB
 
 
 def content_neighbours(
-    spark: SparkSession, data_dir: str, neighbours: int = CONTENT_NEIGHBOURS, only: Ids = None
+    spark: SparkSession,
+    data_dir: str,
+    neighbours: int = CONTENT_NEIGHBOURS,
+    only: Ids = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """The content model: every product's nearest products by TF-IDF cosine of title and description."""
-    vectors = Shop(spark, data_dir).tfidf(CONTENT_TEXT).vectors()
-    return text_neighbours(vectors, neighbours, only).withColumnRenamed("id", "parent_asin")
+    """The content model: every product's nearest products by TF-IDF cosine of title and description.
+
+    With a ``store_dir`` the lists are read from the model there, which the first run fits and
+    ``merge_content_model`` keeps current.
+    """
+    shop = Shop(spark, data_dir)
+    if store_dir is None:
+        lists = text_neighbours(shop.tfidf(CONTENT_TEXT).vectors(), neighbours, only)
+    else:
+        lists = open_content_model(shop, store_dir, max(neighbours, CONTENT_NEIGHBOURS)).lists(neighbours)
+        lists = lists if only is None else lists.where(lists.id.isin(list(only)))
+    return lists.withColumnRenamed("id", "parent_asin")
 
 
 def rec_popularity(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, only: Ids = None) -> DataFrame:
@@ -119,9 +133,17 @@ def rec_user_knn(
     return _own_lists(spark, data_dir, routing.USER_KNN, only, k=k, neighbours=neighbours)
 
 
-def rec_content(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, only: Ids = None) -> DataFrame:
-    """Recommend to every user products whose text resembles the last five products they reviewed."""
-    return _own_lists(spark, data_dir, routing.CONTENT, only, k=k)
+def rec_content(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, only: Ids = None, store_dir: str | None = None
+) -> DataFrame:
+    """Recommend to every user products whose text resembles the last five products they reviewed.
+
+    A ``store_dir`` spares the fitting and the search, as for :func:`content_neighbours`.
+    """
+    study = open_study(spark, data_dir, k=k)
+    if store_dir is not None:
+        study.content_neighbours = open_content_model(Shop(spark, data_dir), store_dir).lists()
+    return study.recommend(routing.CONTENT, users=_users(spark, only), whole_models=store_dir is not None)
 
 
 def rec_cold_items(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:

@@ -11,20 +11,18 @@ from pyspark.sql import functions as F
 from starsift.functions.ordering import best_first
 from starsift.operators import lookups, search
 from starsift.operators.features import review_counts
-from starsift.operators.joins import skew_join
+from starsift.operators.joins import KeyFilter, skew_join
 from starsift.operators.ranking import top_overall, with_position
 from starsift.operators.recommend.lists import LIST_LENGTH
 from starsift.operators.recommend.routing import POPULARITY
 from starsift.operators.recommend.study import ROUTED_METHODS, Study
 from starsift.plans.recommendation import open_study
-from starsift.plans.shop import Shop
+from starsift.plans.shop import Shop, numbered_requests
 from starsift.plans.tables import store_query_tables
-from starsift.reporting import summary_table, timed_answers
-from starsift.workspace import materialize, materialize_counted, output_dir
+from starsift.reporting import timed_answers
+from starsift.workspace import materialize, output_dir
 
 SIMILAR_ITEMS = 50
-# Up to this many requested ids become a filter on the scan, which then skips the files that hold none of them.
-MAX_PUSHED_IDS = 1000
 
 
 def serve_catalogue_requests(
@@ -97,7 +95,7 @@ def serve_recommendation_requests(
     data, so no answer depends on the other requests, but only the lists that are needed get built.
     """
     asked = [(user, None) for user in users] + [(None, product) for product in products]
-    requests = Shop(spark, data_dir).table("lookups") if not asked else _numbered_requests(spark, asked)
+    requests = Shop(spark, data_dir).table("lookups") if not asked else numbered_requests(spark, asked)
     study = open_study(spark, data_dir, k=k)
 
     def similar_items() -> DataFrame:
@@ -112,15 +110,7 @@ def serve_recommendation_requests(
 
 def _requested(stored: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """The stored rows whose ``key`` some request names."""
-    ids, n_ids = materialize_counted(requests.select(key).dropna().distinct())
-    if n_ids <= MAX_PUSHED_IDS:
-        return stored.where(F.col(key).isin([row[key] for row in ids.collect()]))
-    return skew_join(stored, ids, key, "line_no", "left_semi", lookup_rows=n_ids)
-
-
-def _numbered_requests(spark: SparkSession, asked: Sequence[tuple[str | None, str | None]]) -> DataFrame:
-    rows = [(number, *request) for number, request in enumerate(asked, 1)]
-    return summary_table(spark, rows, "lookup_id bigint, user_id string, parent_asin string")
+    return KeyFilter(requests.select(key)).apply(stored, key, "line_no")
 
 
 def _user_answers(study: Study, requests: DataFrame, method: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators import cleaning, features
 from starsift.operators.linalg.vectors import usable_vectors
 from starsift.operators.text_features import TfidfModel, TfidfScheme, fit_tfidf
+from starsift.reporting import summary_table
 from starsift.sources import dumps
 from starsift.sources.tables import read_table
 from starsift.workspace import spread
@@ -91,3 +93,9 @@ class Shop:
     def tfidf(self, scheme: TfidfScheme) -> TfidfModel:
         """A TF-IDF model fitted on the clean products."""
         return fit_tfidf(self.products, self.stop_words, scheme)
+
+
+def numbered_requests(spark: SparkSession, asked: Sequence[tuple[str | None, str | None]]) -> DataFrame:
+    """Pairs of user and product as a table of requests, numbered from 1."""
+    rows = [(number, *request) for number, request in enumerate(asked, 1)]
+    return summary_table(spark, rows, "lookup_id bigint, user_id string, parent_asin string")

@@ -8,6 +8,8 @@ from starsift.plans.shop_sql import (
     clean_products_of,
     product_features_of,
 )
+from starsift.plans.similarity_sql import best_of, cosines_of
+from starsift.plans.text_sql import SHORT_TEXT, tfidf_of, tokens_of, vocabulary_of
 
 _ALL_REVIEWS = f"""
 SELECT parent_asin, rating, helpful_vote FROM ({CLEAN_REVIEWS})
@@ -25,3 +27,8 @@ WITH known AS (SELECT * EXCLUDE line_no FROM ({CLEAN_PRODUCTS})), incoming AS ({
 SELECT *, if(parent_asin IN (SELECT parent_asin FROM known), 'replaced', 'inserted') AS status FROM incoming
 UNION ALL SELECT *, 'kept' FROM known ANTI JOIN incoming USING (parent_asin)
 """
+
+_FIRST_TERMS = vocabulary_of(tokens_of(CLEAN_PRODUCTS, SHORT_TEXT), "tokens || pairs", 50_000)
+_MERGED_VECTORS = tfidf_of(tokens_of(UPSERT_CATALOGUE, SHORT_TEXT), "tokens || pairs", _FIRST_TERMS)
+
+MERGE_CONTENT_MODEL = best_of(cosines_of(_MERGED_VECTORS, _MERGED_VECTORS), "parent_asin", 100)

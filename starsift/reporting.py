@@ -34,6 +34,14 @@ def report_table(title: str, table: DataFrame) -> None:
     logger.info("%s:\n  %s", title, "\n  ".join(lines))
 
 
+def timed[T](title: str, step: Callable[[], T]) -> tuple[T, float]:
+    """Run a step, log how many seconds it took, and return its result with them."""
+    start = time.perf_counter()
+    result = step()
+    report_figures(title, seconds=(seconds := round(time.perf_counter() - start, 3)))
+    return result, seconds
+
+
 def timed_answers(label: str, answers: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     """Compute answers in turn, log the rows and seconds of each, and stack them with their name as ``label``."""
     parts = []
