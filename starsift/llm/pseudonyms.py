@@ -281,7 +281,7 @@ def _date(layout: str) -> Format:
     def spelling(day: Column, field: str) -> Column:
         part = {"y": F.year, "M": F.month, "d": F.day}[field[0]](day)
         if field in _MONTH_NAMES:
-            return F.element_at(F.lit(_MONTH_NAMES[field]), part)
+            return F.split_part(F.lit(",".join(_MONTH_NAMES[field])), F.lit(","), part)
         return F.format_string(f"%0{len(field)}d", part)
 
     def day_number(value: Column) -> Column:
@@ -343,7 +343,7 @@ def _date_in_own_spelling() -> Format:
     return Format("spelled date", pattern, read, write, lambda value: (place(value) >= 0) | is_leap_day(value))
 
 
-def _characters(kind: str, pattern: str) -> Format:
+def _characters(pattern: str) -> Format:
     """Values whose characters, up to any at sign, each stay in their range of ``_ALPHABETS``.
 
     The two cases of a Latin or Cyrillic letter are the same symbol, so case does not break a link.
@@ -369,14 +369,14 @@ def _characters(kind: str, pattern: str) -> Format:
         replaced = _fill(name, F.zip_with(alphabets(value)["first"], symbols, character), slot)
         return F.concat(replaced, F.substr(value, F.length(name) + 1))
 
-    return Format(kind, pattern, read, write)
+    return Format("characters", pattern, read, write)
 
 
-_EMAIL = _characters("email", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}")
-_SECRET = _characters("secret", r"""[=:] ?["']?[A-Za-z0-9_+/-]{8,}+(?:\.[A-Za-z0-9_-]{8,}+){0,4}+(?![\w.]{0,64}@)""")
+_EMAIL = r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+_SECRET = r"""[=:] ?["']?[A-Za-z0-9_+/-]{8,}+(?:\.[A-Za-z0-9_-]{8,}+){0,4}+(?![\w.]{0,64}@)"""
 _SECRET_NAME = r"""(?i:token|secret|password|passwd|(?:api|access|secret|private)[_-]?key)["']? ?"""
 _HEXTETS = "[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
-_IPV6 = _characters("ipv6", rf"(?=[A-Fa-f:]{{0,38}}[0-9])(?:{_HEXTETS}{{7}}|{_HEXTETS}{{0,5}}::{_HEXTETS}{{0,5}})")
+_IPV6 = rf"(?=[A-Fa-f:]{{0,38}}[0-9])(?:{_HEXTETS}{{7}}|{_HEXTETS}{{0,5}}::{_HEXTETS}{{0,5}})"
 _NUMBERS = (
     Format(
         "card",
@@ -410,11 +410,11 @@ _NUMBERS = (
     *map(_date, DATE_LAYOUTS),
     _date_in_own_spelling(),
 )
-FORMATS = (_EMAIL, _SECRET, _IPV6, *_NUMBERS)
+FORMATS = (_characters(f"{_EMAIL}|{_SECRET}|{_IPV6}"), *_NUMBERS)
 _CANDIDATE = "|".join(
     [
-        rf"(?<![\p{{L}}\p{{N}}_])(?:{_EMAIL.pattern}|(?<!:){_IPV6.pattern}(?!:?[\p{{L}}\p{{N}}_]))",
-        rf"(?=[=:])(?<={_SECRET_NAME}){_SECRET.pattern}",
+        rf"(?<![\p{{L}}\p{{N}}_])(?:{_EMAIL}|(?<!:){_IPV6}(?!:?[\p{{L}}\p{{N}}_]))",
+        rf"(?=[=:])(?<={_SECRET_NAME}){_SECRET}",
         "(?=[0-9A-Z(+])" + _ALONE % "|".join(form.pattern for form in _NUMBERS),
     ]
 )
