@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import first_per_group
-from starsift.workspace import shuffle_width
+from starsift.sources.files import list_files
+from starsift.workspace import shuffle_width, task_slots
 
 # The share of a corpus whose records a task holds at one time.
 PART_BYTES = 16 << 20
@@ -52,6 +53,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(string(text), '') AS text")
 
 
+def across_cores(stored: DataFrame) -> DataFrame:
+    """Deal out a table that is one small file, which a single task would otherwise work through alone."""
+    spark, paths = stored.sparkSession, stored.inputFiles()
+    n_bytes = sum(file.size for file in list_files(spark, paths[0])) if len(paths) == 1 else 0
+    n_tasks = min(task_slots(spark), n_bytes // _LEAST_TASK_BYTES)
+    return stored.repartition(n_tasks) if n_tasks > 1 and n_bytes <= n_tasks * PART_BYTES else stored
+
+
 def one_per_id(rows: DataFrame, greatest: str) -> DataFrame:
     """For each ``doc_id`` that is not null, the row with the ``greatest`` value. Unique ids need no shuffle."""
     rows = rows.where("doc_id IS NOT NULL")

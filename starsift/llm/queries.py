@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.llm.corpus import across_cores
 from starsift.llm.decontamination import find_benchmark_items, flag_contaminated
 from starsift.llm.fingerprints import fingerprint, fit_rarity
 from starsift.llm.hard_negatives import mine_hard_negatives
@@ -95,7 +96,7 @@ def repeated_string_report(spark: SparkSession, data_dir: str, length: int = 400
     bytes in repeats from that length on, removed or not. In the kept ``text``, a character that a cut has
     split becomes U+FFFD.
     """
-    return remove_repeated_strings(read_table(spark, data_dir, "documents"), length, flag_length).selectExpr(
+    return remove_repeated_strings(_spread_documents(spark, data_dir), length, flag_length).selectExpr(
         *("doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"),
         *("n_flagged", "make_valid_utf8(string(kept)) AS text"),
     )
@@ -104,7 +105,7 @@ def repeated_string_report(spark: SparkSession, data_dir: str, length: int = 400
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text with its personal data and secrets replaced by pseudonyms, and their number."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, pseudonym_key(docs), count_as="n_replaced")
+    return pseudonymise(across_cores(docs), pseudonym_key(docs), count_as="n_replaced")
 
 
 def hard_negative_triples(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
@@ -114,14 +115,14 @@ def hard_negative_triples(spark: SparkSession, data_dir: str, anchor_every: int
 
 def importance_sample(spark: SparkSession, data_dir: str, percent: int = 10, max_words: int = 1) -> DataFrame:
     """Weigh every document by how much it resembles ``benchmark``, and rank those of a weighted sample."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _spread_documents(spark, data_dir)
     model = fit_importance(docs, read_table(spark, data_dir, "benchmark"), NgramHasher(max_words))
     return draw(model.weigh(docs), percent).drop("n_words")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str, max_false_rejection: float = 0.05) -> DataFrame:
     """Judge every document by quality rules whose cutoffs are set from ``labels`` for each language."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _spread_documents(spark, data_dir)
     strata = [name for name in docs.columns if name == "lang"]
     rules = fit_rule_filter(docs, read_table(spark, data_dir, "labels"), strata, max_false_rejection)
     report_table("Rules in force", rules.cutoffs.table.orderBy("stratum", "rule"))
@@ -129,5 +130,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str, max_false_rejection: float
     return rules.verdicts().select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(read_table(spark, data_dir, "documents"))
+
+
 def _hex(name: str) -> Column:
     return F.lower(F.hex(name))
