@@ -2,9 +2,10 @@
 
 Suffixes are sharded by the minimiser of their first ``length`` bytes, the shorter gram in them with
 the lowest hash, so all copies of a string meet in one shard. Consecutive suffixes mostly share their
-minimiser and travel together as a segment of text. Before the sort, segments whose minimiser occurs
-only once are set aside, and equal segments are counted and sorted as one. A minimiser with too many
-different segments for one shard has them cut again by a longer gram.
+minimiser and travel together as a segment of text. A segment whose minimiser occurs only once is set
+aside. Every other is sorted, equal ones just once and with their count, so each run of adjacent suffixes
+with a long common prefix tells how often its string occurs. What that finds in a segment is then handed to
+all its copies. A minimiser with too many different segments for one shard has them cut again by a longer gram.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from starsift.llm.repeats import PLACE, repeated_records
 from starsift.llm.spans import SPANS_TYPE, covered, cut_out, span_lists
 from starsift.llm.suffix_array import sort_suffixes
 from starsift.operators.joins import broadcast_if_small, skew_join
-from starsift.workspace import concurrently, materialize_measured, store
+from starsift.workspace import concurrently, materialize_counted, materialize_measured, store
 
 # The most text that one minimiser may bring to a suffix sort.
 MAX_GROUP_BYTES = 1 << 20
@@ -47,7 +48,7 @@ _SEGMENT = np.dtype(
     [("key", "<u8"), ("digest", "<u8", 2), *PLACE.descr, ("stop", "<i4"), ("copied", "?"), ("repeated", "?")]
 )
 _SEGMENT_ROWS = "minimiser bigint, head bigint, tail bigint, doc_id bigint, start int, stop int, copied boolean"
-_SPAN_ROWS = "doc_id bigint, start int, stop int"
+_FINDINGS = "head bigint, tail bigint, first int, last int"
 _RESULT = f"doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, removed {SPANS_TYPE}, n_flagged bigint"
 
 
@@ -89,51 +90,44 @@ def _repeated_spans(corpus: Corpus, length: int, grams: Sequence[int]) -> DataFr
         .groupBy("minimiser", "head", "tail")
         .agg(F.expr("count(*) > 1 OR any(copied) AS copied"), F.expr("min((doc_id, start, stop)) AS place"))
     )
-    shared = contents.where("copied").select("minimiser", "head", "tail")
-    elsewhere = skew_join(segments.where("NOT copied"), shared, shared.columns, "doc_id, start", "semi")
-    copies = segments.where("copied").unionByName(elsewhere).select("doc_id", "start", "stop")
-
-    groups = (
-        contents.groupBy("minimiser")
-        .agg(F.expr("count(*) > 1 AND any(NOT copied) AS open"), F.expr("sum(place.stop - place.start) AS n_bytes"))
-        .where("open")
-        .selectExpr("minimiser", f"n_bytes > {MAX_GROUP_BYTES} AND {len(grams) > 1} AS crowded")
-    )
-    groups, found = materialize_measured(groups, n_crowded=F.count_if("crowded"))
-    wanted = skew_join(contents.select("minimiser", "place.*"), groups, "minimiser", "doc_id, start")
+    crowds = contents.groupBy("minimiser").agg(F.expr("sum(place.stop - place.start) AS crowd"))
+    crowds, n_crowds = materialize_counted(crowds.where(f"crowd > {MAX_GROUP_BYTES} AND {len(grams) > 1}"))
+    wanted = skew_join(contents, crowds, "minimiser", "head", "left", lookup_rows=n_crowds)
 
-    shards = _with_text(corpus.by_id, _lists_by_document(wanted.where("NOT crowded")).hint("merge"))
+    shards = _with_text(corpus.by_id, _lists_by_document(wanted.where("crowd IS NULL")).hint("merge"))
     shards = shards.repartition(corpus.n_partitions, "minimiser").sortWithinPartitions("minimiser")
-    spans = copies.unionByName(shards.mapInArrow(partial(_search_shards, length=length), _SPAN_ROWS))
-    if found["n_crowded"]:
-        spans = spans.unionByName(_spans_in_crowds(corpus, wanted.where("crowded"), length, grams[1:]))
-    return spans
+    findings = shards.mapInArrow(partial(_search_shards, length=length), _FINDINGS)
+    if n_crowds:
+        findings = findings.unionByName(_search_crowds(corpus, wanted.where("crowd > 0"), length, grams[1:]))
+    handed = skew_join(segments.where("minimiser IS NOT NULL"), findings, ["head", "tail"], "doc_id, start")
+    recurring = segments.where("minimiser IS NULL").select("doc_id", "start", "stop")
+    return handed.selectExpr("doc_id", "start + first AS start", "start + last AS stop").union(recurring)
 
 
-def _spans_in_crowds(corpus: Corpus, crowded: DataFrame, length: int, grams: Sequence[int]) -> DataFrame:
+def _search_crowds(corpus: Corpus, crowded: DataFrame, length: int, grams: Sequence[int]) -> DataFrame:
     """Search the ``crowded`` segments as a corpus of their own; their strings have no copies outside it."""
     lists, size = materialize_measured(
         _lists_by_document(crowded),
         n_segments=F.expr("sum(size(segments))"),
-        n_bytes=F.expr("sum(aggregate(segments, 0L, (total, s) -> total + s.stop - s.start))"),
+        n_bytes=F.expr("sum(aggregate(segments, 0L, (total, s) -> total + (s.stop - s.start) * (1 + int(s.copied))))"),
     )
     fetched = _with_text(corpus.rows, broadcast_if_small(lists, size["n_segments"]))
-    segments = store(
-        fetched.selectExpr("monotonically_increasing_id() AS doc_id", "text", "doc_id AS parent", "start AS shift")
-    )
+    doubled = fetched.selectExpr("head", "tail", "text", "explode(sequence(0, int(copied))) AS copy")
+    segments = store(doubled.withColumn("doc_id", F.monotonically_increasing_id()))
     inner = Corpus(segments.select("doc_id", "text"), size["n_segments"], size["n_bytes"], 0)
-    spans = _repeated_spans(inner, length, grams).join(segments.drop("text"), "doc_id")
-    return spans.selectExpr("parent AS doc_id", "start + shift AS start", "stop + shift AS stop")
+    spans = _repeated_spans(inner, length, grams).join(segments.where("copy = 0"), "doc_id")
+    return spans.selectExpr("head", "tail", "start AS first", "stop AS last")
 
 
-def _lists_by_document(segments: DataFrame) -> DataFrame:
-    return segments.groupBy("doc_id").agg(F.expr("collect_list((minimiser, start, stop)) AS segments"))
+def _lists_by_document(contents: DataFrame) -> DataFrame:
+    segment = "(minimiser, head, tail, copied, place.start, place.stop)"
+    return contents.groupBy("place.doc_id").agg(F.expr(f"collect_list({segment}) AS segments"))
 
 
 def _with_text(texts: DataFrame, lists: DataFrame) -> DataFrame:
-    segment = "struct(s.minimiser, s.start, substring(text, s.start + 1, s.stop - s.start))"
+    segment = "struct(s.minimiser, s.head, s.tail, s.copied, substring(text, s.start + 1, s.stop - s.start))"
     return texts.join(lists, "doc_id").selectExpr(
-        "doc_id", f"inline(transform(segments, s -> {segment})) AS (minimiser, start, text)"
+        f"inline(transform(segments, s -> {segment})) AS (minimiser, head, tail, copied, text)"
     )
 
 
@@ -147,7 +141,18 @@ def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
 
 
 def _cut_segments(rows: pa.RecordBatch, texts: list[bytes], length: int, gram: int) -> np.ndarray:
-    """The segments of a chunk. Later copies of one are merged into plain spans, which have no digest."""
+    """The segments of a chunk. Only its last text can be very long, and is then taken a stretch at a time."""
+    doc_ids, reach = rows["doc_id"].to_numpy(), CHUNK_BYTES + length - 1
+    parts = [_segments_of(doc_ids, [*texts[:-1], texts[-1][:reach]], length, gram)]
+    for shift in range(CHUNK_BYTES, len(texts[-1]) - length + 1, CHUNK_BYTES):
+        parts.append(_segments_of(doc_ids[-1:], [texts[-1][shift : shift + reach]], length, gram))
+        parts[-1]["start"] += shift
+        parts[-1]["stop"] += shift
+    return np.concatenate(parts)
+
+
+def _segments_of(doc_ids: np.ndarray, texts: list[bytes], length: int, gram: int) -> np.ndarray:
+    """A run of one byte has a segment at every position, so those that recur within a text become plain spans."""
     data, bounds = b"".join(texts), offsets_of(lengths_of(texts))
     hashes = _gram_hashes(data, gram)
     minima = window_minima(hashes >> np.uint64(32), length - gram + 1)
@@ -158,7 +163,7 @@ def _cut_segments(rows: pa.RecordBatch, texts: list[bytes], length: int, gram: i
 
     digests = hash128(slices(data, starts, stops))
     order = np.lexsort(digests)
-    equal = run_bounds(*digests[:, order])
+    equal = run_bounds(*digests[:, order], owners[order])
     first, later = order[equal[:-1]], np.delete(order, equal[:-1])
     keys = hashes[minima[starts[first]]]
     starts, stops = starts - bounds[owners], stops - bounds[owners]
@@ -166,7 +171,7 @@ def _cut_segments(rows: pa.RecordBatch, texts: list[bytes], length: int, gram: i
     owners, starts, stops = (np.append(own[first], more) for own, more in zip((owners, starts, stops), merged))
 
     records = np.zeros(len(owners), _SEGMENT)
-    records["doc_id"], records["start"], records["stop"] = rows["doc_id"].to_numpy()[owners], starts, stops
+    records["doc_id"], records["start"], records["stop"] = doc_ids[owners], starts, stops
     records["key"][: len(first)], records["digest"][: len(first)] = keys, digests.T[first]
     records["copied"] = records["repeated"] = np.append(np.diff(equal) > 1, np.ones(len(merged[0]), bool))
     return records
@@ -189,11 +194,11 @@ def _search_shards(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         order, shared = sort_suffixes(b"".join(texts))
         owners, strings = owners_of(sizes)[order], np.cumsum(shared < length)
         whole = order + length <= bounds[owners + 1]
-        repeated = whole & (np.bincount(strings, whole)[strings] > 1)
-        owners = owners[repeated]
-        starts = order[repeated] - bounds[owners] + shard["start"].to_numpy()[owners]
-        owners, starts, stops = merge_spans(owners, starts, starts + length)
-        yield pa.record_batch({"doc_id": shard["doc_id"].take(owners), "start": starts, "stop": stops})
+        occurrences = whole * (1 + shard["copied"].to_numpy(zero_copy_only=False))[owners]
+        repeated = whole & (np.bincount(strings, occurrences)[strings] > 1)
+        starts = order[repeated] - bounds[owners[repeated]]
+        owners, firsts, lasts = merge_spans(owners[repeated], starts, starts + length)
+        yield shard.select(["head", "tail"]).take(owners).append_column("first", firsts).append_column("last", lasts)
 
 
 def _remove_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from starsift.llm import corpus, suffix_dedup
+from starsift.llm import buffers, corpus, suffix_dedup
 from starsift.llm.suffix_array import sort_suffixes
 from starsift.llm.suffix_dedup import remove_repeated_strings
 from tests.llm.made_up import ODD_ROWS, as_corpus, by_id, documents, prose
@@ -77,6 +77,19 @@ def test_repeats_too_short_to_be_removed_are_flagged(spark):
     assert [(row.n_removed, row.n_flagged) for row in result[::2]] == [(0, 0), (0, 200), (450, 450)]
 
 
+def test_even_plain_copies_are_found_only_by_the_suffix_search(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_search_shards", lambda batches, length: iter(()))
+    result = remove_repeated_strings(documents(spark, [prose("copy", 200)] * 5, n_partitions=2))
+    assert [row.n_removed for row in result.collect()] == [0] * 5
+
+
+def test_long_texts_are_cut_into_segments_a_stretch_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(buffers, "CHUNK_BYTES", 700)
+    monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", 700)
+    texts = ["x" * 5000, *(f"{prose(n, 40 * n)}|{prose('passage', 90)}|{prose(-n, 300)}" for n in range(6))]
+    assert_matches_brute_force(spark, list(enumerate(texts)), 400)
+
+
 def test_odd_rows(spark):
     assert_matches_brute_force(spark, ODD_ROWS, 400)
 
