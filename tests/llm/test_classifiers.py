@@ -1,14 +1,18 @@
 """The quality and severity models: their arithmetic, what they can learn, and odd input."""
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from starsift.llm.quality import QualityModel, fit_quality_model
-from starsift.llm.toxicity import fit_severity_model
+from starsift.llm.quality import N_FEATURES, WORD_BUCKETS, QualityModel, fit_quality_model
+from starsift.llm.toxicity import FEATURE_BITS, SeverityModel, fit_severity_model
 from starsift.llm.training import Features, labelled_sample
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, by_id, documents, prose, words
 from tests.support import frame, tuples
@@ -30,6 +34,31 @@ def test_the_linear_time_margin_is_the_sum_over_all_pairs():
     assert model.margins(Features(np.array([0, 1, 12]), index, value))[0] == pytest.approx(expected)
 
 
+def test_the_quality_score_of_words_equals_plain_python(spark):
+    draw, is_word = np.random.default_rng(0), np.arange(N_FEATURES) < WORD_BUCKETS
+    model = QualityModel(draw.normal(size=N_FEATURES) * is_word, (draw.normal(size=(3, N_FEATURES)) * is_word).T, ())
+    docs = documents(spark, ["", "One one\tONE, É é", prose(0, 80)])
+    for text, score in docs.select("text", model.score()).collect():
+        uses = Counter(xxhash.xxh3_64_intdigest(word + b" ") % WORD_BUCKETS for word in text.encode().lower().split())
+        x = {bucket: math.sqrt(n / uses.total()) for bucket, n in uses.items()}
+        margin = sum(model.weights[i] * x[i] for i in x)
+        margin += sum(model.factors[i] @ model.factors[j] * x[i] * x[j] for i, j in combinations(x, 2))
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-6)
+
+
+def test_the_expected_severity_equals_plain_python(spark):
+    known, thresholds = np.arange(0, 1 << FEATURE_BITS, 2), [-1, 0.5, 2]
+    weights = np.random.default_rng(0).normal(size=len(known)) / 3
+    texts = ["", "You GRUMBLER, you grumblers! É", prose(0, 80)]
+    result = by_id(SeverityModel(known, weights, np.array(thresholds)).grade(documents(spark, texts)))
+    for doc_id, text in enumerate(texts):
+        spellings = [word + b" " for word in re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())]
+        uses = Counter(xxhash.xxh3_64_intdigest(form) >> 64 - FEATURE_BITS for w in spellings for form in {w, w[:6]})
+        margin = sum(weights[feature // 2] * (1 + math.log(n)) for feature, n in uses.items() if feature % 2 == 0)
+        expected = sum(1 / (1 + math.exp(threshold - margin)) for threshold in thresholds)
+        assert result[doc_id]["expected_severity"] == pytest.approx(expected, abs=1e-6)
+
+
 def test_quality_learns_an_interaction_of_word_and_metadata_that_no_linear_model_can(spark):
     docs = documents(spark, [f"{('verse', 'table')[n % 2]} {prose(n, 2)}" for n in range(1200)])
     docs = docs.withColumn("site", F.expr("if(doc_id % 4 < 2, 'poems', null)"))

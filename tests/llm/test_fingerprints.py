@@ -31,6 +31,19 @@ def plain_fingerprint(data, rarity):
     return np.packbits(bits).tobytes()
 
 
+def plain_likeness(*digests):
+    def filters(digest):
+        return [set(np.flatnonzero(bits)) for bits in np.unpackbits(np.frombuffer(digest, np.uint8)).reshape(-1, 2048)]
+
+    def overlap(a, b):
+        expected, most = len(a) * len(b) / 2048, min(len(a), len(b))
+        chance = min(expected + 3 * (expected * (1 - len(a) / 2048) * (1 - len(b) / 2048)) ** 0.5, most - 1)
+        return max(len(a & b) - chance, 0) / (most - chance)
+
+    small, large = sorted(map(filters, sorted(digests)), key=lambda chain: sum(map(len, chain)))
+    return sum(len(ours) * max(overlap(ours, theirs) for theirs in large) for ours in small) / sum(map(len, small))
+
+
 @pytest.fixture(scope="module")
 def rarity(spark):
     return fit_rarity(documents(spark, [prose(seed, 500) for seed in range(20)]))
@@ -56,6 +69,8 @@ def test_likeness_follows_the_shared_part(spark, rarity):
     splices = [text[: len(text) * share // 4] + other[len(other) * share // 4 :] for share in range(5)]
     found = scores(spark, rarity, [(text, splice) for splice in splices] + [(splices[2], text)])
     assert found[:5] == pytest.approx([0, 0.25, 0.5, 0.75, 1], abs=0.15)
+    digests = [plain_fingerprint(splice.encode(), rarity) for splice in splices]
+    assert found[:5] == pytest.approx([plain_likeness(digests[-1], digest) for digest in digests])
     assert found[0] < 0.05 and found[4] == 1 and found[5] == found[2]
 
 
