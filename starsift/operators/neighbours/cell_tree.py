@@ -8,12 +8,14 @@ the best score that any of them might reach.
 A probe first searches its own cell, and the last of its hits there becomes its *bar*. It then goes
 down from the root, one Spark stage per level, into just those children whose envelope reaches the
 bar. No level is broadcast or collected, and a much visited node is cut into tiles.
+
+Where a few misses are acceptable, a probe enters only a fixed number of those cells, the most promising.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -26,10 +28,12 @@ from pyspark.sql import functions as F
 from starsift.functions.ordering import best_first
 from starsift.operators.linalg.blocks import by_number, map_batches, map_tiles, rows_per_cell, schema_of
 from starsift.operators.linalg.matrices import Rows, as_rows
-from starsift.operators.neighbours.index import VectorIndex, hits_schema, search_tiles
+from starsift.operators.neighbours.index import VectorIndex, search_tiles
 from starsift.operators.neighbours.selection import TileSearch
+from starsift.operators.neighbours.trials import Trial
 from starsift.operators.ranking import top_per_group
-from starsift.workspace import materialize
+from starsift.reporting import report_figures
+from starsift.workspace import concurrently, materialize
 
 # With fewer probes or members than this, all pairs are compared: building the tree would cost more.
 MIN_PRUNED_ROWS = 32_768
@@ -41,8 +45,8 @@ FAN_OUT = 256
 class Geometry(Protocol):
     """What a task has to know about one kind of vector."""
 
-    # How often placing a vector compares it with each of the cells or leaves that it could go to.
-    placing_passes: int
+    def placing_cost(self, n_parts: int) -> int:
+        """The comparisons that it takes to put a vector into one of so many cells or leaves."""
 
     def leaves(self, members: pa.Table, rows: Rows, n_leaves: int) -> np.ndarray:
         """A leaf for each member of one cell."""
@@ -83,7 +87,42 @@ def exact_hits(
         return search_tiles(probes, index.members, [(n_probes, index.n_members)], search)
     tree = _CellTree.build(index, layout, kernels)
     at_home = tree.descend(probes, n_probes, kernels.best_child) if strangers else tree.members.where("asks")
-    return tree.search(at_home, n_probes)
+    return tree.finish(*tree.begin(at_home, n_probes))
+
+
+def approximate_hits(
+    index: VectorIndex,
+    layout: Layout,
+    search: TileSearch,
+    recalls: Mapping[str, float],
+    comparisons: Accumulator | None = None,
+) -> DataFrame:
+    """Like :func:`exact_hits`, but no probe enters more cells than a :class:`Trial` shows to be needed.
+
+    ``recalls`` maps SQL conditions on the ``score`` to the share of such true hits that has to be found.
+    """
+    kernels = _Kernels(layout.geometry, search, LEAF_ROWS, comparisons)
+    tree, trial = concurrently(
+        index.members.sparkSession,
+        lambda: _CellTree.build(index, layout, kernels),
+        lambda: Trial.draw(index.members, index.n_members, search),
+    )
+    kernels.count(trial.n_probes * index.n_members)
+
+    def most_promising(visits: DataFrame, n_visits: int) -> DataFrame:
+        return top_per_group(visits, ["copy_key"], best_first("cell", search.metric.lowest_wins), n_visits, "turn")
+
+    cells = tree.members.select("id", "cell")
+    _, visits = tree.begin(materialize(cells.join(F.broadcast(trial.probes), "id")), trial.n_probes)
+    turns = most_promising(visits.drop("vector"), len(tree.sizes)).select("copy_key", "cell", "turn")
+    true_hits = cells.join(F.broadcast(trial.hits.where("rank > 1").withColumnRenamed("neighbour", "id")), "id")
+    needed = true_hits.join(turns, ["copy_key", "cell"], "left").selectExpr(
+        *(f"percentile(nvl(turn, 0), {trial.needed_for(r)!r}D) FILTER (WHERE {hits})" for hits, r in recalls.items())
+    )
+    n_visits = math.ceil(max(count or 1 for count in needed.first()))
+    report_figures("Cell tree", cells=len(tree.sizes), visits=n_visits)
+    first, visits = tree.begin(tree.members.where("asks"), index.n_probes)
+    return tree.finish(first, most_promising(visits, n_visits))
 
 
 class _Level(NamedTuple):
@@ -124,15 +163,15 @@ class _CellTree:
         geometry, metric = kernels.geometry, kernels.search.metric
         n_cells = min(math.ceil(index.n_members / max(CELL_ROWS, 4 * kernels.search.k)), layout.max_cells)
         members = materialize(layout.arrange(index.members, index.n_members, n_cells))
-        kernels.count(geometry.placing_passes * index.n_members * n_cells)
+        kernels.count(index.n_members * geometry.placing_cost(n_cells))
         levels = [_Level.around(members, n_cells, lambda vectors: geometry.outline(metric.rows(vectors)))]
         while levels[0].n_nodes > FAN_OUT:
             levels.insert(0, _Level.around(levels[0].envelopes, math.ceil(levels[0].n_nodes / FAN_OUT)))
         return cls(members, rows_per_cell(members, n_cells), levels, kernels)
 
-    def search(self, at_home: DataFrame, n_probes: int) -> DataFrame:
-        """The hits of probes that start in their ``cell``."""
-        search, schema = self.kernels.search, hits_schema(at_home, self.members, self.kernels.search)
+    def begin(self, at_home: DataFrame, n_probes: int) -> tuple[DataFrame, DataFrame]:
+        """The hits of probes in their own ``cell``, and their visits to all others that may hold better ones."""
+        search = self.kernels.search
         lowest_wins, tiles = search.metric.lowest_wins, self._tile_sizes(at_home)
         self.kernels.count(sum(n_visitors * size for n_visitors, size in tiles))
         nearby = search_tiles(at_home, self.members, tiles, search)
@@ -146,18 +185,21 @@ class _CellTree:
             "id", "copy_key", "vector", F.col("cell").alias("home"), F.coalesce("reached", given).alias("bar")
         )
         visits = self.descend(barred, n_probes, self.kernels.children_within_reach).where("cell != home")
-        members = self.members.drop("copy_key", "asks")
-        further = map_tiles(visits, members, self._tile_sizes(visits), self.kernels.search_leaves, schema)
-        return first.drop("rank").unionByName(further)
+        return first.drop("rank"), visits
+
+    def finish(self, first: DataFrame, visits: DataFrame) -> DataFrame:
+        """Add the hits of the ``visits`` to the ``first`` ones."""
+        members, tiles = self.members.drop("copy_key", "asks"), self._tile_sizes(visits)
+        return first.union(map_tiles(visits, members, tiles, self.kernels.search_leaves, schema_of(first)))
 
     def descend(self, probes: DataFrame, n_probes: int, choose: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
-        """The probes, once for each ``cell`` that they get to if ``choose`` picks among the children of every node."""
-        schema, visits, n_parents = f"{schema_of(probes)}, children array<int>", probes, 1
+        """The probes in each ``cell`` that ``choose`` leads them to, with the ``score`` that it promises at best."""
+        schema, visits, n_parents = f"{schema_of(probes)}, children array<struct<cell: int, score: double>>", probes, 1
         for level in self.levels:
             n_visitors = rows_per_cell(visits, n_parents) if n_parents > 1 else [n_probes]
             tiles = [(count, min(level.n_nodes, FAN_OUT)) for count in n_visitors]
             routed = materialize(map_tiles(visits, level.envelopes, tiles, choose, schema))
-            visits, n_parents = routed.selectExpr("* EXCEPT (children)", "explode(children) AS cell"), level.n_nodes
+            visits, n_parents = routed.selectExpr("* EXCEPT (children)", "inline(children)"), level.n_nodes
         return visits
 
     def _tile_sizes(self, visits: DataFrame) -> list[tuple[int, int]]:
@@ -180,11 +222,11 @@ class _Kernels:
     def best_child(self, probes: pa.Table, children: pa.Table) -> pa.Table:
         bounds = self._bounds(self.search.metric.rows(probes["vector"]), as_rows(children["vector"]))
         best = bounds.argmin(axis=1) if self.search.metric.lowest_wins else bounds.argmax(axis=1)
-        return _with_children(probes, children, best[:, None] == np.arange(len(children)))
+        return _with_children(probes, children, bounds, best[:, None] == np.arange(len(children)))
 
     def children_within_reach(self, probes: pa.Table, children: pa.Table) -> pa.Table:
         bounds = self._bounds(self.search.metric.rows(probes["vector"]), as_rows(children["vector"]))
-        return _with_children(probes, children, self.search.reaches(bounds, probes["bar"].to_numpy()[:, None]))
+        return _with_children(probes, children, bounds, self.search.reaches(bounds, probes["bar"].to_numpy()[:, None]))
 
     def search_leaves(self, probes: pa.Table, members: pa.Table) -> pa.Table:
         """Score each leaf for the probes that it is within reach of. One that fills a list raises that probe's bar."""
@@ -192,7 +234,7 @@ class _Kernels:
         left, right = (search.metric.rows(side["vector"]) for side in (probes, members))
         n_leaves = math.ceil(len(right) / self.leaf_rows)
         _, leaves = np.unique(self.geometry.leaves(members, right, n_leaves), return_inverse=True)
-        self.count(self.geometry.placing_passes * len(right) * n_leaves)
+        self.count(len(right) * self.geometry.placing_cost(n_leaves))
 
         bars, found = probes["bar"].to_numpy().copy(), []
         for leaf, bounds in enumerate(self._bounds(left, self.geometry.outline(right).maxima(leaves)).T):
@@ -212,7 +254,8 @@ class _Kernels:
         return self.geometry.bounds(probes, envelopes)
 
 
-def _with_children(probes: pa.Table, children: pa.Table, chosen: np.ndarray) -> pa.Table:
-    counts = chosen.sum(axis=1)
-    listed = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), children["id"].to_numpy()[np.nonzero(chosen)[1]])
-    return probes.drop_columns(["tile", "cell"]).append_column("children", listed).filter(counts > 0)
+def _with_children(probes: pa.Table, children: pa.Table, bounds: np.ndarray, chosen: np.ndarray) -> pa.Table:
+    counts, cells = chosen.sum(axis=1), children["id"].to_numpy()[np.nonzero(chosen)[1]]
+    entries = pa.StructArray.from_arrays([cells, bounds[chosen]], ["cell", "score"])
+    own = probes.select([name for name in probes.column_names if name not in ("tile", "cell", "score")])
+    return own.append_column("children", pa.ListArray.from_arrays([0, *counts.cumsum()], entries)).filter(counts > 0)

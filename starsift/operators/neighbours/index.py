@@ -44,11 +44,7 @@ class VectorIndex:
 def search_tiles(
     probes: DataFrame, members: DataFrame, cell_sizes: Sequence[tuple[int, int]], search: TileSearch | JointSearch
 ) -> DataFrame:
-    """Each probe's best hits in each tile of its cell."""
-    return map_tiles(probes, members.drop("copy_key", "asks"), cell_sizes, search, hits_schema(probes, members, search))
-
-
-def hits_schema(probes: DataFrame, members: DataFrame, search: TileSearch | JointSearch) -> str:
-    """Hits are ``(copy_key, neighbour, score)`` and whatever further columns the search has."""
+    """Each probe's best ``(copy_key, neighbour, score)`` in each tile of its cell, with any further columns."""
     key_type, id_type = probes.schema["copy_key"].dataType.simpleString(), members.schema["id"].dataType.simpleString()
-    return ", ".join([f"copy_key {key_type}", f"neighbour {id_type}", "score double", *search.further_columns])
+    schema = ", ".join([f"copy_key {key_type}", f"neighbour {id_type}", "score double", *search.further_columns])
+    return map_tiles(probes, members.drop("copy_key", "asks"), cell_sizes, search, schema)

@@ -3,37 +3,26 @@
 Nearly every two texts share a word, so joining on words would shuffle almost all pairs. Instead
 the vectors are sharded like a search index: each task holds the postings of one shard, scores one
 block of queries against them and emits only each query's best hits. With many queries the exact
-search descends a tree of cells. The approximate one files each text under its heaviest terms only.
+search descends a tree of cells. The approximate one does so at any size, and enters only a few.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starsift.functions.ordering import best_first
-from starsift.operators.linalg.blocks import rows_per_cell, with_batch_columns
-from starsift.operators.linalg.matrices import as_rows
-from starsift.operators.neighbours.cell_tree import exact_hits
+from starsift.operators.neighbours.cell_tree import approximate_hits, exact_hits
 from starsift.operators.neighbours.copies import Wanted
-from starsift.operators.neighbours.index import VectorIndex, search_tiles
+from starsift.operators.neighbours.index import VectorIndex
 from starsift.operators.neighbours.selection import Metric, TileSearch
 from starsift.operators.neighbours.text_cells import TEXT_LAYOUT
-from starsift.operators.ranking import seeded_sample, top_per_group
-from starsift.workspace import concurrently, materialize, materialize_counted
+from starsift.operators.ranking import top_per_group
+from starsift.workspace import concurrently, materialize_counted
 
 # Neighbours with at least this score matter most, so ten times fewer of them may be missed.
 CLOSE_SCORE = 0.5
 
-_CALIBRATION_PROBES = 512
-# Terms are hashed into cells of about this many texts.
-_CELL_ROWS = 512
-
 
 def text_neighbours(
     vectors: DataFrame, k: int, only: Wanted = None, comparisons: Accumulator | None = None
@@ -46,22 +35,15 @@ def text_neighbours(
     return index.copies.hand_out(exact_hits(index, TEXT_LAYOUT, search, comparisons=comparisons))
 
 
-def approximate_text_neighbours(vectors: DataFrame, k: int, recall: float, only: Wanted = None) -> DataFrame:
-    """Like :func:`text_neighbours`, with exact scores, but finding only about the share ``recall`` of the neighbours.
-
-    Two texts meet if a term is among the heaviest of both. How many terms that takes is measured
-    on the exact neighbours of some trial texts.
-    """
+def approximate_text_neighbours(
+    vectors: DataFrame, k: int, recall: float, only: Wanted = None, comparisons: Accumulator | None = None
+) -> DataFrame:
+    """Like :func:`text_neighbours`, with exact scores, but sure of only the share ``recall`` of the neighbours."""
     index, search = VectorIndex.build(vectors, k, only), TileSearch(Metric.INNER_PRODUCT, k + 1, positive_only=True)
-    members = materialize(with_batch_columns(index.members, _terms_by_weight, "terms array<int>"))
-    depth = _terms_for_recall(members, index.n_members, search, recall)
-    n_cells = min(max(math.ceil(index.n_members * depth / _CELL_ROWS), 1), TEXT_LAYOUT.max_cells)
-    cells = f"array_distinct(transform(slice(terms, 1, {depth}), term -> pmod(hash(term), {n_cells})))"
-    filed = members.selectExpr("* EXCEPT (terms)", f"explode({cells}) AS cell")
-    probes = filed.where("asks")
-    sizes = list(zip(rows_per_cell(probes, n_cells), rows_per_cell(filed, n_cells)))
-    hits = search_tiles(probes, filed, sizes, search).groupBy("copy_key", "neighbour")
-    return index.copies.hand_out(hits.agg(F.expr("max(score) AS score")))
+    if recall >= 1 or not index.n_probes:
+        return index.copies.hand_out(exact_hits(index, TEXT_LAYOUT, search, comparisons=comparisons))
+    recalls = {"score > 0": recall, f"score >= {CLOSE_SCORE}": 1 - (1 - recall) / 10}
+    return index.copies.hand_out(approximate_hits(index, TEXT_LAYOUT, search, recalls, comparisons))
 
 
 def text_matches(queries: DataFrame, known: DataFrame, k: int) -> DataFrame:
@@ -77,27 +59,3 @@ def text_matches(queries: DataFrame, known: DataFrame, k: int) -> DataFrame:
     hits = exact_hits(index, TEXT_LAYOUT, TileSearch(Metric.INNER_PRODUCT, k, positive_only=True), probes)
     best = top_per_group(hits, ["copy_key"], best_first("neighbour"), k)
     return best.selectExpr("copy_key AS id", "rank", "neighbour", "score")
-
-
-def _terms_by_weight(batch: pa.RecordBatch) -> dict:
-    rows = as_rows(batch["vector"])
-    order = np.lexsort((-rows.indices, -rows.values, rows.entry_rows))
-    return {"terms": pa.ListArray.from_arrays(rows.offsets, rows.indices[order])}
-
-
-def _terms_for_recall(members: DataFrame, n_members: int, search: TileSearch, recall: float) -> int:
-    """How many of their heaviest terms it takes for trial texts to meet that share of their true neighbours."""
-    trial = materialize(seeded_sample(members.where("asks"), "id", _CALIBRATION_PROBES))
-    hits = search_tiles(trial, members.drop("terms"), [(_CALIBRATION_PROBES, n_members)], search)
-    best = top_per_group(hits, ["copy_key"], best_first("neighbour"), search.k)
-    others = best.join(trial, "copy_key").where("neighbour != id")
-    asked = others.selectExpr("neighbour AS id", "score", "terms AS ours")
-    place_in_both = "if(array_contains(terms, term), greatest(place + 1, array_position(terms, term)), NULL)"
-    pairs = members.join(F.broadcast(asked), "id").selectExpr(
-        "score", f"array_min(transform(ours, (term, place) -> {place_in_both})) AS needed"
-    )
-    depths = pairs.selectExpr(
-        f"percentile(needed, {recall!r}D)",
-        f"percentile(needed, {1 - (1 - recall) / 10!r}D) FILTER (WHERE score >= {CLOSE_SCORE})",
-    ).first()
-    return math.ceil(max(depth or 1 for depth in depths))

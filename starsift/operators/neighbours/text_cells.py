@@ -26,7 +26,8 @@ from starsift.operators.ranking import first_per_group, with_position
 class Ceilings:
     """The geometry of sparse vectors without negative weights, compared by inner product."""
 
-    placing_passes = 0
+    def placing_cost(self, n_parts: int) -> int:
+        return 0
 
     def leaves(self, members: pa.Table, rows: SparseRows, n_leaves: int) -> np.ndarray:
         return members["position"].to_numpy().argsort().argsort() * n_leaves // len(rows)

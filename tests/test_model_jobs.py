@@ -133,6 +133,12 @@ def test_similar_users_latent_mean(spark, medium_shop):
     )
 
 
+@pytest.mark.parametrize("job", [similarity.similar_users_latent_hashed, similarity.similar_users_latent_mean])
+def test_the_inverted_lists_of_users_find_nearly_all_that_the_exact_search_does(spark, medium_shop, job):
+    found, exact = (job(spark, medium_shop, **settings).toPandas() for settings in ({}, {"recall": 1}))
+    assert len(found) == len(exact) and len(found.merge(exact, on=["user_id", "neighbour"])) >= 0.95 * len(exact)
+
+
 def test_minhash_signatures_estimate_jaccard_similarity(spark, medium_shop):
     pairs = sql_frame(medium_shop, "SELECT user_id, parent_asin, 1 AS one FROM reviews").dropna()
     sets = as_matrix(pairs, "user_id", "parent_asin", "one")

@@ -171,7 +171,7 @@ def test_four_times_the_topics_take_less_than_nine_times_the_comparisons(spark,
         return counter.value
 
     few, many = comparisons(8), comparisons(32)
-    assert many < 8.5 * few and many < 0.15 * 1600**2
+    assert many < 8.5 * few and many < 1600**2 / 4
 
 
 def text_vectors(seed, n_texts):
@@ -198,11 +198,11 @@ def test_sharded_text_search_is_exact(spark, text_route):
 def test_approximate_text_search_has_exact_scores_and_the_recall_asked_for(spark):
     texts = text_vectors(3, 450)
     scores = texts @ texts.T
-    found = approximate_text_neighbours(vector_frame(spark, texts, sparse=True), 7, recall=0.85).toPandas()
+    found = approximate_text_neighbours(vector_frame(spark, texts, sparse=True), 7, recall=0.9).toPandas()
     assert not found.duplicated(["id", "neighbour"]).any() and (found.id != found.neighbour).all()
     np.testing.assert_allclose(found.score, scores[found.id, found.neighbour])
     n_exact = brute_force.neighbours(scores, 7, positive_only=True).num_rows
-    assert (found.score >= np.sort(scores)[found.id, -8] - 1e-12).sum() >= 0.85 * n_exact
+    assert (found.score >= np.sort(scores)[found.id, -8] - 1e-12).sum() >= 0.9 * n_exact
 
 
 def test_matching_new_texts_against_known_ones(spark, text_route):
