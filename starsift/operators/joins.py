@@ -70,14 +70,16 @@ def skew_join(
 
 
 class KeyFilter:
-    """Picks from stored tables the rows of some ``keys``, which are a single column that may have repeats and nulls."""
+    """Picks from stored tables the rows of some ``keys``: one column of strings, which may have repeats and nulls."""
 
     def __init__(self, keys: DataFrame) -> None:
         self._keys, self.n_keys = materialize_counted(keys.dropna().distinct())
-        self._few = [key for (key,) in self._keys.collect()] if self.n_keys <= MAX_PUSHED_KEYS else None
+        few = self._keys.toArrow()[0].to_pylist() if self.n_keys <= MAX_PUSHED_KEYS else []
+        # In hexadecimal, no key needs quoting; as one SQL text, they need no call to the JVM each.
+        self._literals = ", ".join(f"string(X'{key.encode().hex()}')" for key in few) or "NULL"
 
     def apply(self, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
         """The rows whose ``key`` is wanted; ``spread_by`` is as for :func:`skew_join`."""
-        if self._few is not None:
-            return stored.where(F.col(key).isin(self._few))
+        if self.n_keys <= MAX_PUSHED_KEYS:
+            return stored.where(f"`{key}` IN ({self._literals})")
         return skew_join(stored, self._keys.toDF(key), key, spread_by, "left_semi", lookup_rows=self.n_keys)

@@ -17,34 +17,34 @@ def _on_all_reviews(statement: str, cases: str) -> str:
 
 
 def _lists(name: str, statement: str) -> str:
-    return f"""
-    LEFT JOIN (
+    return f"""by_{name} AS MATERIALIZED (
         SELECT user_id, list(parent_asin ORDER BY rank) AS {name} FROM ({_on_all_reviews(statement, _USERS)}) GROUP BY 1
-    ) USING (user_id)
-    """
+    )"""
 
 
 def _ratings(name: str, statement: str) -> str:
-    return f"""
-    LEFT JOIN (SELECT user_id, parent_asin, predicted AS {name} FROM ({_on_all_reviews(statement, _PAIRS)}))
-        USING (user_id, parent_asin)
-    """
+    return f"""by_{name} AS MATERIALIZED (
+        SELECT user_id, parent_asin, predicted AS {name} FROM ({_on_all_reviews(statement, _PAIRS)})
+    )"""
 
 
 SERVE_STORED_RECOMMENDERS = f"""
-WITH train AS ({_TRAIN})
+WITH train AS MATERIALIZED ({_TRAIN}),
+    {_lists("popularity", offline.REC_POPULARITY)},
+    {_lists("item_knn", offline.filled_up(offline.REC_ITEM_KNN))},
+    {_lists("user_knn", offline.filled_up(offline.REC_USER_KNN))},
+    {_lists("content_tfidf", offline.filled_up(offline.REC_CONTENT))},
+    {_ratings("item_rating", offline.PREDICT_ITEM_KNN)},
+    {_ratings("user_rating", offline.PREDICT_USER_KNN)},
+    ranking AS ({_on_all_reviews(offline.POPULARITY_RANKING, _USERS)})
 SELECT lookup_id, coalesce(popularity, best) AS popularity, coalesce(item_knn, best) AS item_knn,
     coalesce(user_knn, best) AS user_knn, coalesce(content_tfidf, best) AS content_tfidf, item_rating, user_rating
 FROM (
-    SELECT lookups.*, if(user_id IN (SELECT user_id FROM train), [], coalesce(top, [])) AS best
-    FROM lookups, (SELECT list(parent_asin ORDER BY rank) AS top FROM (
-        {_on_all_reviews(offline.POPULARITY_RANKING, _USERS)}
-    ) WHERE rank <= 10)
+    SELECT lookups.*, if(user_reviews > 0, [], coalesce(top, [])) AS best
+    FROM lookups LEFT JOIN ({_USERS}) USING (user_id),
+        (SELECT list(parent_asin ORDER BY rank) AS top FROM ranking WHERE rank <= 10)
 )
-{_lists("popularity", offline.REC_POPULARITY)}
-{_lists("item_knn", offline.filled_up(offline.REC_ITEM_KNN))}
-{_lists("user_knn", offline.filled_up(offline.REC_USER_KNN))}
-{_lists("content_tfidf", offline.filled_up(offline.REC_CONTENT))}
-{_ratings("item_rating", offline.PREDICT_ITEM_KNN)}
-{_ratings("user_rating", offline.PREDICT_USER_KNN)}
+LEFT JOIN by_popularity USING (user_id) LEFT JOIN by_item_knn USING (user_id) LEFT JOIN by_user_knn USING (user_id)
+LEFT JOIN by_content_tfidf USING (user_id)
+LEFT JOIN by_item_rating USING (user_id, parent_asin) LEFT JOIN by_user_rating USING (user_id, parent_asin)
 """

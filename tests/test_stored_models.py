@@ -94,7 +94,8 @@ def test_stored_recommenders_on_a_case_worked_by_hand(spark, data_root, tmp_path
         (2, *[list("adbc")] * 4, 3, 3),
         (3, *[list("aedbc")] * 4, None, None),
     ]
-    assert re.findall(r"(Fit recommenders|Batch \d): .*seconds=\d", caplog.text) == ["Fit recommenders", "Batch 1", "Batch 2"]
+    timed_steps = re.findall(r"(Fit recommenders|Batch \d): .*seconds=\d", caplog.text)
+    assert timed_steps == ["Fit recommenders", "Batch 1", "Batch 2"]
 
 
 def test_stored_similarity_models_answer_like_the_jobs_for_all_ids(spark, odd_shop, tmp_path, caplog):
@@ -119,4 +120,5 @@ def test_stored_similarity_models_answer_like_the_jobs_for_all_ids(spark, odd_sh
     (asked,) = lookups.filter(pc.field("lookup_id") == own["lookup_id"][0]).to_pylist()
     alone = stored_models.similar_from_store(spark.newSession(), str(tmp_path), [asked["parent_asin"], "unknown"], k=3)
     is_same = (pc.field("lookup_id") == asked["lookup_id"]) & pc.match_substring(pc.field("method"), "products")
-    assert_same_rows(alone.drop("lookup_id"), answers.filter(is_same & (pc.field("rank") <= 3)).drop_columns("lookup_id"))
+    in_company = answers.filter(is_same & (pc.field("rank") <= 3))
+    assert_same_rows(alone.drop("lookup_id"), in_company.drop_columns("lookup_id"))
