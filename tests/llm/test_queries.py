@@ -99,6 +99,14 @@ def test_each_document_meets_its_successor_across_shards(spark, small, monkeypat
     assert [(row.text, row.next_text) for row in rows] == list(zip(texts, texts[1:] + texts[:1]))
 
 
+def test_only_a_table_that_is_one_small_file_is_dealt_out(spark, data_root):
+    one, other = (str(data_root / size / "documents.parquet") for size in ("sf0.01", "sf0.001"))
+    single, several = spark.read.parquet(one), spark.read.parquet(one, other)
+    assert corpus.across_cores(several) is several
+    assert corpus.across_cores(single) is not single or spark.sparkContext.defaultParallelism == 1
+    assert_same_rows(corpus.across_cores(single), single)
+
+
 def test_the_token_report_has_the_tokenizers_checksums(spark, small):
     tokenizer, start = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), 0
     result = by_id(queries.token_file_report(spark, small))
