@@ -20,7 +20,7 @@ from starsift.operators.neighbours.text_cells import TEXT_LAYOUT
 from starsift.operators.ranking import top_per_group
 from starsift.workspace import concurrently, materialize_counted
 
-# Neighbours with at least this score matter most, so ten times fewer of them may be missed.
+# Neighbours with at least this score matter most, so three times fewer of them may be missed.
 CLOSE_SCORE = 0.5
 
 
@@ -42,7 +42,7 @@ def approximate_text_neighbours(
     index, search = VectorIndex.build(vectors, k, only), TileSearch(Metric.INNER_PRODUCT, k + 1, positive_only=True)
     if recall >= 1 or not index.n_probes:
         return index.copies.hand_out(exact_hits(index, TEXT_LAYOUT, search, comparisons=comparisons))
-    recalls = {"score > 0": recall, f"score >= {CLOSE_SCORE}": 1 - (1 - recall) / 10}
+    recalls = {"score > 0": recall, f"score >= {CLOSE_SCORE}": 1 - (1 - recall) / 3}
     return index.copies.hand_out(approximate_hits(index, TEXT_LAYOUT, search, recalls, comparisons))
 
 

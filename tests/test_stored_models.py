@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 
+from starsift.operators import joins
 from starsift.operators.neighbours.standing_lists import StandingLists
 from starsift.plans import recommendation, recommendation_sql, similarity, similarity_sql, stored_models, updates
 from starsift.plans.updates_sql import MERGE_CONTENT_MODEL
 from starsift.sources.model_store import ModelStore
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql, tuples, vector_frame, write_shop
+from tests.support import assert_same_rows, frame, run_sql, tuples, vector_frame, write_shop
 
 
 def test_a_model_changes_all_at_once_or_not_at_all(spark, tmp_path):
@@ -38,6 +39,15 @@ def test_a_model_changes_all_at_once_or_not_at_all(spark, tmp_path):
     assert (sizes(first), sizes(reopened())) == ([1, 1], [1, 3])
 
 
+@pytest.mark.parametrize("most_pushed", [1000, 0], ids=["filter", "join"])
+def test_requested_keys_match_exactly(spark, monkeypatch, most_pushed):
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", most_pushed)
+    stored = frame(spark, enumerate(["", "it's \\ 世界", "a", "A", "a ", None]), "n int, key string")
+    wanted = frame(spark, zip(["", "it's \\ 世界", "a", "a", None, "unknown"]), "asked string")
+    assert tuples(joins.KeyFilter(wanted).apply(stored, "key", "n").select("n")) == [(0,), (1,), (2,)]
+    assert tuples(joins.KeyFilter(wanted.limit(0)).apply(stored, "key", "n")) == []
+
+
 def test_merging_in_pieces_or_twice_equals_a_fresh_search_and_searches_few_lists_again(spark, caplog):
     def texts(seed):
         counts = np.random.default_rng(seed).poisson(0.8 / np.arange(1, 101), (300, 100)) * 1.0
