@@ -3,6 +3,9 @@
 A window the size of an item slides over every document. Windows are hashed through CGK embeddings
 and looked up among the items' keys, and each hit is settled by the exact edit distance. A window is
 skipped only if it has too few of the items' word pairs to be within the distance of any.
+
+The index of a small benchmark travels to the documents. A large one is indexed in blocks by the tasks
+themselves, and the passages that may hold a block's items travel to it. Both ways read the corpus once.
 """
 
 from __future__ import annotations
@@ -10,8 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import chain
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +36,11 @@ from starsift.llm.buffers import (
 )
 from starsift.llm.corpus import texts_of
 from starsift.llm.edit_embedding import calibrated_hash, closest_passage
+from starsift.llm.passage_routing import route_passages
 from starsift.operators.joins import broadcast_if_small
-from starsift.workspace import materialize, materialize_counted
+from starsift.workspace import materialize, materialize_counted, materialize_measured
 
-# The benchmark text that is indexed for one pass over the documents. Its index is some tens of times as large.
+# The benchmark text that is indexed in one place. Its index is some tens of times as large.
 MAX_BLOCK_BYTES = 1 << 20
 # An item is looked for through windows of the largest of these sizes that fits, as many as it takes to cover it.
 WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 18, 22, 27, 33, 41, 51, 64)
@@ -75,9 +78,13 @@ def find_benchmark_items(
     match nothing. Repeated rows of either table match once, and an empty table gives no matches.
     Texts of any length are read whole, and other columns are ignored.
 
-    A large benchmark is searched for in blocks, with one pass over the documents for each.
+    The documents are read once, however large the benchmark is.
     """
-    return _matches(docs, _indexes(benchmark, max_edit_share, recall, min_item_words, seed))
+    rules, (items, is_small) = _Rules(max_edit_share, recall, min_item_words, seed), _distinct_items(benchmark)
+    if not is_small:
+        return _routed_matches(docs, items, rules)
+    found = _keyed_texts(docs).mapInArrow(_ItemIndex(items.toArrow(), rules).search, _MATCHES_SQL)
+    return materialize(found).distinct()
 
 
 def decontaminate(
@@ -91,13 +98,13 @@ def decontaminate(
     """The rows of ``docs``, with all their columns, in which :func:`find_benchmark_items` finds nothing.
 
     Each row is judged by its own whole text, so null and empty texts and clean repeated rows stay.
-    The first block of the benchmark is applied as a filter while the rows are read, and no text is
-    shuffled for it however many hold an item. The matches of any further blocks are joined to the rows.
+    A benchmark of one block is applied as a filter while the rows are read, and no text is shuffled
+    for it however many hold an item. The matches of a larger one are joined to the rows.
     """
-    indexes = _indexes(benchmark, max_edit_share, recall, min_item_words, seed)
-    first, second = next(indexes, None), next(indexes, None)
-    kept = docs.where(~first.is_held_by(F.col("text"))) if first else docs
-    return drop_contaminated(kept, _matches(docs, chain([second], indexes))) if second else kept
+    rules, (items, is_small) = _Rules(max_edit_share, recall, min_item_words, seed), _distinct_items(benchmark)
+    if not is_small:
+        return drop_contaminated(docs, _routed_matches(docs, items, rules))
+    return docs.where(~_ItemIndex(items.toArrow(), rules).is_held_by(F.col("text")))
 
 
 def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -119,32 +126,44 @@ def _join_rows(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return rows.join(broadcast_if_small(findings, n_findings), "identity", how)
 
 
-def _matches(docs: DataFrame, indexes: Iterable[_ItemIndex]) -> DataFrame:
-    rows = texts_of(docs).selectExpr("*", f"{_ROW_KEY} AS row_key")
-    found = (materialize(rows.mapInArrow(index.search, _MATCHES_SQL)) for index in indexes)
-    return reduce(DataFrame.union, found, docs.sparkSession.createDataFrame([], _MATCHES_SQL).limit(0)).distinct()
+@dataclass(frozen=True)
+class _Rules:
+    """What counts as a copy of an item, and how surely it is to be found."""
+
+    max_edit_share: float
+    recall: float
+    min_item_words: int
+    seed: int
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_edit_share < 0.5 or not 0 < self.recall <= 1 or self.min_item_words < 1:
+            raise ValueError("max_edit_share must be in [0, 0.5), recall in (0, 1], and min_item_words positive")
+
+    def allowed_edits(self, n_words: np.ndarray) -> np.ndarray:
+        return np.floor(np.round(n_words * self.max_edit_share, 9)).astype(np.int64)
+
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).selectExpr("*", f"{_ROW_KEY} AS row_key")
 
-def _indexes(
-    benchmark: DataFrame, max_edit_share: float, recall: float, min_item_words: int, seed: int
-) -> Iterator[_ItemIndex]:
-    if not 0 <= max_edit_share < 0.5 or not 0 < recall <= 1 or min_item_words < 1:
-        raise ValueError("max_edit_share must be in [0, 0.5), recall in (0, 1], and min_item_words positive")
-    return (_ItemIndex(block, max_edit_share, recall, min_item_words, seed) for block in _blocks(benchmark))
+
+def _distinct_items(benchmark: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored items with an ``id`` that is never null, and whether they are no more than one block."""
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "binary(string(text)) AS text").where("length(text) > 0")
+    items, size = materialize_measured(
+        items.distinct().selectExpr("*", "xxhash64(item_id, text) AS id"), n_bytes=F.expr("nvl(sum(length(text)), 0)")
+    )
+    return items, size["n_bytes"] <= MAX_BLOCK_BYTES
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes]]]:
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "binary(string(text)) AS text").where("text IS NOT NULL")
-    block, n_bytes = [], 0
-    # By length, so that a block needs few window sizes.
-    for item_id, text in items.distinct().orderBy(F.length("text"), "item_id", "text").toLocalIterator():
-        if block and n_bytes + len(text) > MAX_BLOCK_BYTES:
-            yield block
-            block, n_bytes = [], 0
-        block.append((item_id, bytes(text)))
-        n_bytes += len(text)
-    if block:
-        yield block
+def _routed_matches(docs: DataFrame, items: DataFrame, rules: _Rules) -> DataFrame:
+    routes = route_passages(_keyed_texts(docs), items, _plain_words, rules.allowed_edits, MAX_BLOCK_BYTES)
+    found = routes.search(
+        lambda passages, block: _ItemIndex(block, rules).search_passages(passages), f"{_MATCHES_SQL}, id bigint"
+    )
+    pairs = found.groupBy("doc_id", "row_key", "id", "item_id", "item_words")
+    closest = pairs.agg(F.expr("min((distance, stop)) AS closest")).select("*", "closest.*")
+    return materialize(closest.select(_MATCHES.names)).distinct()
 
 
 def _plain_words(texts: Sequence[bytes]) -> Words:
@@ -218,18 +237,18 @@ class _WindowIndex:
 class _ItemIndex:
     """One block of the benchmark, ready to be searched for in any task."""
 
-    def __init__(
-        self, block: list[tuple[int | None, bytes]], max_edit_share: float, recall: float, min_words: int, seed: int
-    ):
-        words = _plain_words([text for _, text in block])
-        self._ids = [item_id for item_id, _ in block]
+    def __init__(self, block: pa.Table, rules: _Rules):
+        words = _plain_words(block["text"].to_pylist())
+        self._ids, self._keys = block["item_id"].to_pylist(), block["id"].to_pylist()
         self._items = np.split(words.hashes(), words.bounds[1:-1])
         self._lengths = words.counts
-        self._allowed = np.floor(np.round(self._lengths * max_edit_share, 9)).astype(np.int64)
+        self._allowed = rules.allowed_edits(self._lengths)
         by_size = defaultdict(dict)
-        for item in np.flatnonzero(self._lengths >= min_words):
+        for item in np.flatnonzero(self._lengths >= rules.min_item_words):
             by_size[max(size for size in WINDOW_SIZES if size <= self._lengths[item])][item] = self._items[item]
-        self._indexes = [_WindowIndex(size, items, self._allowed, recall, seed) for size, items in by_size.items()]
+        self._indexes = [
+            _WindowIndex(size, items, self._allowed, rules.recall, rules.seed) for size, items in by_size.items()
+        ]
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in row_chunks(batches):
@@ -240,6 +259,16 @@ class _ItemIndex:
             if matches:
                 yield pa.record_batch([list(column) for column in zip(*matches)], schema=_MATCHES)
 
+    def search_passages(self, passages: pa.Table) -> pa.Table:
+        """Like :meth:`search`, for plain words that begin at the word ``first`` of a row, and with the items' ``id``."""
+        matches = []
+        for rows, texts in row_chunks(passages.to_batches()):
+            doc_ids, row_keys, firsts = (rows[name].to_pylist() for name in ("doc_id", "row_key", "first"))
+            for (owner, item), (distance, stop) in self._closest_passages(split_words(texts)).items():
+                found = (self._ids[item], distance, self._lengths[item], firsts[owner] + stop, self._keys[item])
+                matches.append(dict(zip([*_MATCHES.names, "id"], (doc_ids[owner], row_keys[owner], *found))))
+        return pa.Table.from_pylist(matches, _MATCHES.append(pa.field("id", pa.int64())))
+
     def is_held_by(self, text: Column) -> Column:
         """Whether a text holds any of these items."""
 

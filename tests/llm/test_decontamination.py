@@ -5,18 +5,26 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm import decontamination
+from starsift.llm import decontamination, passage_routing
 from starsift.llm.decontamination import decontaminate, drop_contaminated, find_benchmark_items, flag_contaminated
 from starsift.llm.edit_embedding import WalkHash, closest_passage
+from starsift.operators.linalg import blocks
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose, words
 from tests.support import frame, tuples
 
 ITEMS = "item_id bigint, text string"
 
 
+@pytest.fixture(params=["small benchmark", "large benchmark"])
+def either_way(request, monkeypatch):
+    if request.param == "large benchmark":
+        monkeypatch.setattr(decontamination, "MAX_BLOCK_BYTES", 40)
+
+
 def distances_by_stop(pattern, text):
     row = [0] * (len(text) + 1)
     for symbol in pattern:
@@ -66,7 +74,7 @@ def test_edited_items_are_found_with_their_exact_distance(spark, monkeypatch):
     assert kept == set(range(len(texts))) - {doc_id for doc_id, _, _ in found}
 
 
-def test_odd_rows_are_judged_one_by_one(spark):
+def test_odd_rows_are_judged_one_by_one(spark, either_way):
     item = words("item", 30)
     restyled = "«" + ",\n".join(item).upper() + "»"
     leaks = [(None, restyled), (7, " ".join(item)), (20, f"{LONG_TEXT} {restyled}"), (21, restyled), (21, restyled)]
@@ -83,7 +91,7 @@ def test_odd_rows_are_judged_one_by_one(spark):
         assert Counter(tuples(kept.select("doc_id", "text"))) == Counter(ODD_ROWS + halves)
 
 
-def test_short_items_and_those_without_spaces_are_found(spark):
+def test_short_items_and_those_without_spaces_are_found(spark, either_way):
     items = ["Who wrote the novel Pride and Prejudice?", "长江是中国最长的河流吗？", "one", "forty two"]
     texts = [f"Quiz: {items[0]} Austen.", "问：长江是中国最大的河流吗，请回答", "One!", "it is forty-two", "Who wrote it? 长江", "two"]
     docs, benchmark = documents(spark, texts), frame(spark, enumerate(items), ITEMS)
@@ -92,6 +100,34 @@ def test_short_items_and_those_without_spaces_are_found(spark):
     assert tuples(decontaminate(docs, benchmark, min_item_words=2).select("doc_id")) == [(2,), (4,), (5,)]
 
 
+@pytest.mark.parametrize("filter_bits", [64, passage_routing.MAX_FILTER_BITS])
+def test_many_blocks_take_one_pass_and_find_what_one_block_does(spark, monkeypatch, filter_bits):
+    draw, opening = random.Random(2), "which of the following is true".split()
+    items = [opening + words(f"item {n}", draw.choice([9, 16, 90])) for n in range(200)]
+    copies = [edited(items[n % 40], n % 3, draw) for n in range(120)]
+    texts = [" ".join(words(n, n) + copy + words(-n, 300) + copy * (n % 2)) for n, copy in enumerate(copies)]
+    docs = documents(spark, [*texts, " ".join(opening * 500)]).select("doc_id", "text")
+    benchmark = frame(spark, [(number, " ".join(item)) for number, item in enumerate(items)], ITEMS)
+    expected, n_read = tuples(find_benchmark_items(docs, benchmark)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(decontamination, "MAX_BLOCK_BYTES", 8000)
+    monkeypatch.setattr(passage_routing, "MAX_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(blocks, "TILE_PROBES", 2000)
+    assert tuples(find_benchmark_items(docs.mapInArrow(counted, docs.schema), benchmark)) == expected
+    assert len(expected) == len(texts) == n_read.value - 1
+
+
+def test_a_large_benchmark_without_words_or_documents_matches_nothing(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BLOCK_BYTES", 40)
+    assert find_benchmark_items(documents(spark, []), frame(spark, [(1, prose(1, 20))], ITEMS)).collect() == []
+    assert decontaminate(documents(spark, ["?", None, "text"]), frame(spark, [(1, "?" * 50)], ITEMS)).count() == 3
+
+
 def test_one_block_of_items_is_a_plain_filter(spark):
     docs = frame(spark, [(1, prose(1, 20)), (2, prose(2, 20))], "doc_id bigint, text string")
     kept = decontaminate(docs, frame(spark, [(1, prose(1, 20))], ITEMS))
