@@ -28,7 +28,7 @@ from starsift.operators.clustering.components import connected_components, merge
 from starsift.operators.clustering.points import NOISE, Points
 from starsift.operators.joins import broadcast_if_small, skew_join
 from starsift.operators.linalg.blocks import TileKernel, map_tiles, rows_per_cell
-from starsift.operators.linalg.matrices import Block, as_rows
+from starsift.operators.linalg.matrices import as_rows
 from starsift.operators.neighbours.selection import ROUNDING
 from starsift.operators.ranking import first_per_group, with_position
 from starsift.workspace import concurrently, materialize
@@ -38,6 +38,8 @@ _INDEXED_AXES = 3
 # Regions are hashed into cells of about this many points; a single cell is compared in one go.
 CELL_POINTS = 16_384
 MAX_CELLS = 1024
+# A group of members is halved no further once it has so few points, or so few pairs with the probes near it.
+_LEAF_MEMBERS, _LEAF_PAIRS = 512, 1 << 16
 
 # A link from the node a, which may be a border point, to the core node b.
 _LINKS = "a bigint, b bigint, is_core boolean"
@@ -162,17 +164,37 @@ def _visits_to_other_components(points: DataFrame) -> DataFrame:
     return materialize(_visits(outsiders).join(F.broadcast(uniform_cells), ["cell", "node"], "left_anti"))
 
 
-def _close(probes: pa.Table, members: pa.Table) -> Iterator[Block]:
-    """Which probes are within ``eps`` of which members; doubtful pairs are measured directly."""
-    left, right, eps = as_rows(probes["vector"]), as_rows(members["vector"]), probes["eps"][0].as_py()
-    for rows, columns, negated in left.negated_squared_distances(right):
-        error = ROUNDING * (left.squared_lengths[rows].max() + eps**2)
-        close = negated >= -(eps**2) - error
-        doubtful = close & (negated < error - eps**2)
-        if doubtful.any():
-            probe, member = np.nonzero(doubtful)
-            close[probe, member] = left.distances(probe + rows.start, right, member + columns.start) <= eps
-        yield Block(rows, columns, close)
+def _close(probes: pa.Table, members: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some probes, some members, and which are within ``eps`` of which; doubtful pairs are measured directly."""
+    askers, points, eps = as_rows(probes["vector"]), as_rows(members["vector"]), probes["eps"][0].as_py()
+    for near, group in _nearby_groups(askers.values, points.values, eps * 1.000001):
+        left, right = askers.take(near), points.take(group)
+        for rows, columns, negated in left.negated_squared_distances(right):
+            error = ROUNDING * (left.squared_lengths[rows].max() + eps**2)
+            close = negated >= -(eps**2) - error
+            doubtful = close & (negated < error - eps**2)
+            if doubtful.any():
+                probe, member = np.nonzero(doubtful)
+                close[probe, member] = left.distances(probe + rows.start, right, member + columns.start) <= eps
+            yield near[rows], group[columns], close
+
+
+def _nearby_groups(probes: np.ndarray, members: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The probes within ``reach`` of the bounding box of a compact group of members, and that group.
+
+    A cell mixes unrelated regions, and a region is narrow only along the indexed axes. Halving the
+    members along their widest axis again and again sheds the probes that are far in either way.
+    """
+    pending = [(np.arange(len(probes)), np.arange(len(members)))]
+    while pending:
+        near, group = pending.pop()
+        askers, points = probes[near], members[group]
+        near = near[np.square(askers - askers.clip(points.min(axis=0), points.max(axis=0))).sum(axis=1) <= reach**2]
+        if len(group) > _LEAF_MEMBERS and len(near) * len(group) > _LEAF_PAIRS:
+            along = np.argsort(points[:, points.std(axis=0).argmax()])
+            pending += [(near, half) for half in np.array_split(group[along], 2)]
+        elif len(near):
+            yield near, group
 
 
 def _weight_within_reach(probes: pa.Table, members: pa.Table) -> pa.Table:

@@ -119,16 +119,27 @@ class _Boxes:
         return cls(*map(np.array, boxes), min(reach * _GHOST_FACTOR * n_clusters // n_boxes, n_clusters + 1))
 
     def route(self, batch: pa.RecordBatch) -> dict:
-        """Each cluster once for its own box and once for every box within whose margin it lies."""
-        means, weights, found = as_rows(batch["vector"]).values[:, None], batch["weight"].to_numpy()[:, None], []
-        for rows in slices(len(means), _PAIRS_AT_ONCE // len(self.low)):
-            gaps = np.square(means[rows] - means[rows].clip(self.low, self.high)).sum(axis=2)
-            gaps *= np.minimum(weights[rows] / self.weight, 1)
-            gaps[((self.low <= means[rows]) & (means[rows] < self.high)).all(axis=2)] = -1
-            row, box = np.nonzero(gaps <= self.margin)
-            found.append((rows.start + row, box.astype(np.int32), gaps[row, box]))
-        row, box, gap = map(np.concatenate, zip(*found))
-        return dict(zip(batch.column_names, batch.take(row).columns)) | {"box": box, "gap": gap}
+        """Each cluster once for its own box and once for every box within whose margin it lies.
+
+        The clusters descend the tree by which the boxes were cut. A branch stands for its boxes with
+        their highest weight and widest margin, so whatever is too far from it is too far from them all.
+        """
+        means, weights = as_rows(batch["vector"]).values, batch["weight"].to_numpy()
+        row, branch, edges = np.arange(len(means)), np.zeros(len(means), int), np.array([0, len(self.low)])
+        gaps = np.zeros(len(means))
+        while len(edges) <= len(self.low):
+            parents, edges = edges, np.union1d(edges, edges[:-1] + np.diff(edges) // 2)
+            first_child = np.searchsorted(edges, parents)
+            forks = np.diff(first_child)[branch] == 2
+            row, branch = np.append(row, row[forks]), np.append(first_child[branch], first_child[branch[forks]] + 1)
+            low = np.minimum.reduceat(self.low, edges[:-1])[branch]
+            high, weight, margin = (
+                np.maximum.reduceat(values, edges[:-1])[branch] for values in (self.high, self.weight, self.margin)
+            )
+            gaps = np.square(means[row] - means[row].clip(low, high)).sum(axis=1) * np.minimum(weights[row] / weight, 1)
+            row, branch, gaps = (values[gaps <= margin] for values in (row, branch, gaps))
+        gaps[((self.low[branch] <= means[row]) & (means[row] < self.high[branch])).all(axis=1)] = -1
+        return dict(zip(batch.column_names, batch.take(row).columns)) | {"box": branch.astype(np.int32), "gap": gaps}
 
     def merge(self, rows: pa.Table) -> pa.Table:
         """The box's own clusters after all merges that are safe here; those that ended name their ``absorber``."""

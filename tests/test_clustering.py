@@ -1,6 +1,7 @@
 """The clustering operators against brute force, on small and on large-data routes."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,20 @@ def test_ward_cuts_equal_the_exact_hierarchy(spark, monkeypatch, box_clusters):
         assert len(set(zip(labels, exact[k]))) == len(set(labels)) == k
 
 
+@pytest.mark.parametrize("n_boxes", [1, 2, 37])
+def test_descending_the_boxes_reaches_those_that_testing_each_does(spark, n_boxes):
+    means, weights = user_like(900), np.random.default_rng(0).zipf(1.5, 900)
+    clusters = pa.table({"node": range(900), "vector": means.tolist(), "weight": weights})
+    boxes = ward._Boxes.cut(spark.createDataFrame(clusters), n_boxes * ward.BOX_CLUSTERS, reach=1, seed=0)
+    expected = {}
+    for box, (low, high) in enumerate(zip(boxes.low, boxes.high)):
+        gaps = np.square(means - means.clip(low, high)).sum(axis=1) * np.minimum(weights / boxes.weight[box], 1)
+        gaps[((low <= means) & (means < high)).all(axis=1)] = -1
+        expected |= {(node, box): gaps[node] for node in np.flatnonzero(gaps <= boxes.margin[box])}
+    routed = boxes.route(clusters.to_batches()[0])
+    assert sorted(zip(zip(routed["node"].to_pylist(), routed["box"]), routed["gap"])) == sorted(expected.items())
+
+
 def test_ward_cuts_and_their_silhouettes_on_over_ten_thousand_distinct_points(spark):
     data = user_like(15_600)
     points = Points.collapse(vector_frame(spark, data))
@@ -97,6 +112,8 @@ def test_the_silhouette_of_over_ten_thousand_distinct_texts_is_exact(spark):
 @pytest.mark.parametrize(("n_axes", "cell_points"), [(2, 10_000), (2, 30), (4, 60)])
 def test_dbscan_equals_the_textbook_algorithm(spark, monkeypatch, n_axes, cell_points):
     monkeypatch.setattr(dbscan, "CELL_POINTS", cell_points)
+    monkeypatch.setattr(dbscan, "_LEAF_MEMBERS", 16)
+    monkeypatch.setattr(dbscan, "_LEAF_PAIRS", 64)
     monkeypatch.setattr(blocks, "TILE_MEMBERS", 150)
     random = np.random.default_rng(n_axes)
     clumps = random.uniform(-4, 4, (40, n_axes)).repeat(7, axis=0) + random.normal(size=(280, n_axes)) * 0.08
@@ -109,6 +126,16 @@ def test_dbscan_equals_the_textbook_algorithm(spark, monkeypatch, n_axes, cell_p
         assert found[found.eps == eps].is_core.tolist() == core.tolist()
 
 
+def test_far_apart_points_of_one_cell_are_not_compared_and_close_ones_once():
+    random = np.random.default_rng(0)
+    points = random.permutation(random.uniform(0, 99, (400, 3)).repeat(10, axis=0) + random.normal(size=(4000, 3)))
+    met = np.zeros((4000, 4000), np.int8)
+    for near, group in dbscan._nearby_groups(points, points, 1.5):
+        met[np.ix_(near, group)] += 1
+    close = sum(np.square(axis[:, None] - axis) for axis in points.T) <= 1.5**2
+    assert met[close].all() and met.max() == 1 and met.mean() < 0.2
+
+
 def test_a_border_point_at_exactly_eps_takes_the_lowest_cluster(spark):
     points = Points.collapse(vector_frame(spark, [[9], [0], [2], [2], [1], [-1], [-2], [-2]]))
     found = tuples(points.per_member(dbscan.dbscan(points, [1.0], 4), "cluster"))
