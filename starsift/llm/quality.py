@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.buffers import LOWER_CASE, combine, lengths_of, owners_of, split_words, text_chunks
 from starsift.llm.training import Features, collect_features, count_features, feature_lists, labelled_sample, sigmoid
+from starsift.reporting import logger
 
 WORD_BUCKETS = 1 << 17
 METADATA_BUCKETS = 1 << 12
@@ -98,6 +99,8 @@ def fit_quality_model(
     model = QualityModel(np.zeros(N_FEATURES, "f4"), np.zeros((N_FEATURES, rank), "f4"), tuple(metadata))
     if len(marks):
         _descend(model, features, marks > 0, epochs, np.random.default_rng(seed))
+    else:
+        logger.warning("No document has a label in %r, so the quality model scores everything 0.5.", label)
     return model
 
 

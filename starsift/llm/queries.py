@@ -59,7 +59,7 @@ def repeated_window_report(spark: SparkSession, data_dir: str, window: int = 20)
 def toxicity_grades(spark: SparkSession, data_dir: str, n_grades: int = 4) -> DataFrame:
     """Grade every document's toxicity, learning from the flags in ``labels.toxic`` but for the held-out third."""
     docs = read_table(spark, data_dir, "documents")
-    model = fit_severity_model(docs, training_labels(spark, data_dir), "toxic", n_grades, from_flags=True)
+    model = fit_severity_model(docs, training_labels(spark, data_dir), "toxic", n_grades, from_flags=True, balance=0.5)
     return model.grade(docs).selectExpr(
         "doc_id", "grade > 0 AS toxic", "chances_above[0] AS score", "expected_severity", "grade"
     )

@@ -79,24 +79,30 @@ def fit_severity_model(
     n_grades: int = 4,
     from_flags: bool = False,
     max_training_rows: int = 20_000,
+    balance: float = 0.0,
 ) -> SeverityModel:
     """Learn from the documents whose ``label`` in ``labels`` is a grade from 0 (harmless) to ``n_grades - 1``.
 
     With ``from_flags`` the labels only say harmless (0) or toxic. The toxic documents are then dealt
     into the higher grades, in equal shares, by how much of the telling vocabulary they use.
 
+    Toxic documents are rare, which makes a model slow to flag. Each of them therefore weighs as the
+    ratio of harmless to toxic ones to the power ``balance``: 0 keeps the chances true, 1 evens the classes.
+
     Spark finds all telling features of at most ``max_training_rows`` labelled documents, and their
     weights are fitted here. Null labels are ignored, labels out of range go to the nearest grade, and
     a repeated id counts once. Without any label everything gets grade 0.
     """
-    if n_grades < 2:
-        raise ValueError("n_grades must be at least 2")
+    if n_grades < 2 or not 0 <= balance <= 1:
+        raise ValueError("n_grades must be at least 2, and balance in [0, 1]")
     sample = labelled_sample(texts_of(docs), labels, label, max_training_rows)
     vocabulary = _telling_features(sample, n_grades)
     features, grades = collect_features(feature_lists(sample, lambda _, texts: _known_features(texts, vocabulary)))
     if from_flags:
         grades = _grades_from_flags(features, grades > 0, n_grades, len(vocabulary))
-    loss = _ordinal_loss(features, np.clip(grades, 0, n_grades - 1), n_grades, len(vocabulary))
+    rarity = max(np.count_nonzero(grades <= 0), 1) / max(np.count_nonzero(grades > 0), 1)
+    emphasis = np.where(grades > 0, rarity**balance, 1.0)
+    loss = _ordinal_loss(features, np.clip(grades, 0, n_grades - 1), emphasis, n_grades, len(vocabulary))
     weights, gaps = np.split(_minimise(loss, np.zeros(len(vocabulary) + n_grades - 1)), [len(vocabulary)])
     return SeverityModel(vocabulary, weights, _thresholds(gaps))
 
@@ -156,8 +162,8 @@ def _thresholds(gaps: np.ndarray) -> np.ndarray:
 Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def _ordinal_loss(features: Features, grades: np.ndarray, n_grades: int, n_features: int) -> Loss:
-    """The penalised negative log-likelihood and its gradient, in the weights and the threshold gaps."""
+def _ordinal_loss(features: Features, grades: np.ndarray, emphasis: np.ndarray, n_grades: int, n_features: int) -> Loss:
+    """The penalised negative log-likelihood, with each row's ``emphasis``, and its gradient in weights and gaps."""
     owners = features.owners
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -165,13 +171,13 @@ def _ordinal_loss(features: Features, grades: np.ndarray, n_grades: int, n_featu
         cuts, margins = np.array([-np.inf, *_thresholds(gaps), np.inf]), _margins(features, weights)
         at_most, below = sigmoid(cuts[grades + 1] - margins), sigmoid(cuts[grades] - margins)
         chance = np.maximum(at_most - below, 1e-300)
-        by_upper, by_lower = -at_most * (1 - at_most) / chance, below * (1 - below) / chance
+        by_upper, by_lower = -emphasis * at_most * (1 - at_most) / chance, emphasis * below * (1 - below) / chance
 
         sizes = np.hypot(weights, _LASSO_ROUNDING)
         by_weight = np.bincount(features.index, -(by_upper + by_lower)[owners] * features.value, n_features)
         by_cut = np.bincount(grades, by_upper, n_grades)[:-1] + np.bincount(grades, by_lower, n_grades)[1:]
         by_gap = np.cumsum(by_cut[::-1])[::-1] * np.append(1, sigmoid(gaps[1:]))
-        value = -np.log(chance).sum() + _LASSO * sizes.sum() + _RIDGE * (point @ point) / 2
+        value = -(emphasis * np.log(chance)).sum() + _LASSO * sizes.sum() + _RIDGE * (point @ point) / 2
         return value, np.append(by_weight + _LASSO * weights / sizes, by_gap) + _RIDGE * point
 
     return loss

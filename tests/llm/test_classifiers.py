@@ -122,6 +122,7 @@ def test_severity_grades_every_odd_row(spark, marks):
     assert [row.grade for row in graded] == [0] * len(ODD_ROWS)
 
 
-def test_quality_without_labels_is_even_odds(spark):
+def test_quality_without_labels_is_even_odds(spark, caplog):
     docs = documents(spark, ["some text", None])
     assert tuples(docs.select(fit_quality_model(docs, frame(spark, [], LABELS), "mark").score())) == [(0.5,), (0.5,)]
+    assert "No document has a label" in caplog.text

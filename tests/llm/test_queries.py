@@ -135,6 +135,24 @@ def test_held_out_labels_are_predicted_and_never_read(spark, data_root, tmp_path
     assert by_id(job(spark, copy_with(source, tmp_path, labels=flipped))) == result
 
 
+def test_held_out_toxic_documents_are_caught_and_harmless_ones_left_alone(spark, data_root):
+    source = data_root / "sf0.1"
+    result = by_id(queries.toxicity_grades(spark, str(source)))
+    held_out = [row for row in read(source, "labels.parquet") if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1]
+    harmless, toxic = ([result[row["doc_id"]]["toxic"] for row in held_out if row["toxic"] == mark] for mark in (0, 1))
+    assert np.mean(toxic) > 0.9 and np.mean(harmless) < 0.01
+
+
+def test_the_quality_stage_judges_odd_rows_one_by_one(spark, tmp_path):
+    labels = pa.table({"doc_id": range(1, 9), "quality": [0, 0, 0, 0, 0, 1, 1, 1]})
+    pq.write_table(labels, tmp_path / "labels.parquet")
+    docs = documents(spark, ODD_ROWS)
+    kept = stages.keep_good_quality(spark, docs, str(tmp_path))
+    ids = [doc_id for (doc_id,) in kept.select("doc_id").collect()]
+    assert kept.columns == docs.columns
+    assert [ids.count(doc_id) for doc_id in (1, 2, 6, 8, 2**63 - 1, None)] == [0, 0, 2, 1, 1, 1]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, tmp_path):
     odd = [{"doc_id": doc_id and doc_id % 97 + 5000, "text": text} for doc_id, text in ODD_ROWS]
     folder = copy_with(data_root / "sf0.01", tmp_path, documents=lambda rows: rows + odd)
