@@ -68,6 +68,12 @@ def one_per_id(rows: DataFrame, greatest: str) -> DataFrame:
     return first_per_group(rows, ["doc_id"], [F.desc(greatest)]) if ids_repeat else rows
 
 
+def shards_as_read(docs: DataFrame) -> DataFrame:
+    """The rows of :func:`measure` with a ``shard``: the partition that they are read in, of a bounded number."""
+    rows = one_per_id(across_cores(texts_of(docs)), "text")
+    return rows.coalesce(MAX_RANGES).withColumn("shard", F.spark_partition_id())
+
+
 def measure(docs: DataFrame) -> Corpus:
     """Size up ``docs`` in one pass.
 

@@ -260,7 +260,7 @@ class _ItemIndex:
                 yield pa.record_batch([list(column) for column in zip(*matches)], schema=_MATCHES)
 
     def search_passages(self, passages: pa.Table) -> pa.Table:
-        """Like :meth:`search`, for plain words that begin at the word ``first`` of a row, and with the items' ``id``."""
+        """Like :meth:`search`, for plain words from the word ``first`` of a row on, and with the items' ``id``."""
         matches = []
         for rows, texts in row_chunks(passages.to_batches()):
             doc_ids, row_keys, firsts = (rows[name].to_pylist() for name in ("doc_id", "row_key", "first"))

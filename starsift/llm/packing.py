@@ -23,14 +23,20 @@ _PIECES = "shard int, slot bigint, doc_id bigint, start bigint, doc_tokens bigin
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 2048, out_dir: str | None = None
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    max_length: int = 2048,
+    out_dir: str | None = None,
+    in_id_order: bool = True,
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and cut the ids into sequences, the longest first.
 
     The buckets are written to ``<out_dir>/buckets/length=<n>``, which must not exist yet. Returns per
     sequence its ``sequence_id`` (from 0 without gaps, by descending length, then document and start),
     ``length``, ``doc_id``, ``start`` within the document, the document's ``doc_tokens``, and ``ids`` as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers. Without ``in_id_order`` the pieces are the same, but documents
+    are numbered as they are read, so that texts with unique ids need no shuffle.
 
     Every id lies in exactly one sequence, however long the text; a null or empty text is the end id
     alone. Rows without an id are left out, and rows that share one are a single document. An empty
@@ -39,7 +45,8 @@ def pack_documents(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
     folder = f"{output_dir(docs.sparkSession, out_dir)}/buckets"
-    pieces = map_encoded(docs, tokenizer_path, end_id, partial(_decompose, max_length=max_length), _PIECES)
+    decompose = partial(_decompose, max_length=max_length)
+    pieces = map_encoded(docs, tokenizer_path, end_id, decompose, _PIECES, in_id_order)
     pieces.write.partitionBy("length").parquet(folder, compression="zstd")
 
     stored = docs.sparkSession.read.schema(_PIECES).parquet(folder)

@@ -60,7 +60,10 @@ def settings_of(spark: SparkSession) -> list[object]:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the rows that score under 0.5. Each row is judged on its own, a null text as an empty one."""
+    """Drop the rows that score under 0.5. Each row is judged on its own, a null text as an empty one.
+
+    If no row has a label there is nothing to learn from: all rows stay, with a warning.
+    """
     return docs.where(quality_model(spark, docs, data_dir).score() >= 0.5)
 
 
@@ -96,6 +99,6 @@ def pack_sequences(
     A null or empty text is the end id alone. Rows without an id go, and a repeated id is packed once.
     """
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    return pack_documents(docs, tokenizer, end_id=1, max_length=2048, out_dir=out_dir).selectExpr(
+    return pack_documents(docs, tokenizer, end_id=1, max_length=2048, out_dir=out_dir, in_id_order=False).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "ids"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from starsift.llm.buffers import distinct_pieces, lengths_of, offsets_of, ranges, row_chunks, slices
-from starsift.llm.corpus import IdRanges, measure
+from starsift.llm.corpus import IdRanges, measure, shards_as_read
 
 # How ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
@@ -57,11 +57,12 @@ def map_encoded(
     end_id: int,
     consume: Callable[[Iterable[Encoded]], Iterator[pa.RecordBatch]],
     schema: str,
+    in_id_order: bool = True,
 ) -> DataFrame:
     """Encode every whole text, append ``end_id``, and let ``consume`` turn each shard into rows of ``schema``.
 
-    Shards hold consecutive ids and are consumed in ascending order. The tokenizer file is read
-    where the application starts; executors need no copy.
+    With ``in_id_order``, shards hold consecutive ids and are consumed in ascending order, which takes a
+    shuffle of the texts. The tokenizer file is read where the application starts; executors need no copy.
     """
     # A worker keeps a broadcast value from task to task, and so the encoder that is put into this one.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
@@ -75,8 +76,12 @@ def map_encoded(
             ended = np.insert(ids, np.cumsum(counts), end_id)
             yield Encoded(rows["shard"][0].as_py(), rows["doc_id"].to_numpy(), counts + 1, ended)
 
-    corpus = measure(docs)
-    return IdRanges(corpus).in_order(corpus.rows).mapInArrow(lambda batches: consume(encode(batches)), schema)
+    if in_id_order:
+        corpus = measure(docs)
+        shards = IdRanges(corpus).in_order(corpus.rows)
+    else:
+        shards = shards_as_read(docs)
+    return shards.mapInArrow(lambda batches: consume(encode(batches)), schema)
 
 
 class Encoder:

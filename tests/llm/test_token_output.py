@@ -73,6 +73,21 @@ def test_packing_puts_every_id_in_one_power_of_two_sequence(spark, monkeypatch,
     assert {path.name for path in tmp_path.glob("buckets/length=*")} == {f"length={1 << bit}" for bit in range(10)}
 
 
+@pytest.mark.parametrize("rows", [ROWS, list(as_corpus(ROWS).items())], ids=["repeated ids", "unique ids"])
+def test_packing_as_read_gives_the_same_pieces(spark, monkeypatch, rows):
+    monkeypatch.setattr(corpus, "MAX_RANGES", 2)
+    docs, tokenizer = documents(spark, rows, 5), tokenizer_file(BYTE_BPE)
+    ordered, as_read = (pack_documents(docs, tokenizer, 1, 512, in_id_order=order).collect() for order in (True, False))
+    assert sorted(piece[1:] for piece in as_read) == sorted(piece[1:] for piece in ordered)
+    assert sorted(piece[:2] for piece in as_read) == sorted(piece[:2] for piece in ordered)
+
+
+def test_texts_with_unique_ids_are_sharded_without_a_shuffle(spark):
+    shards = corpus.shards_as_read(spark.range(0, 9, 1, 3).selectExpr("id AS doc_id", "string(id) AS text"))
+    assert "Exchange" not in shards._jdf.queryExecution().executedPlan().toString()
+    assert [row.shard for row in shards.collect()] == [n // 3 for n in range(9)]
+
+
 def test_packing_needs_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         pack_documents(documents(spark, ["text"]), tokenizer_file(BYTE_BPE), 1, 1000)
