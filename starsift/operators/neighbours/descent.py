@@ -5,6 +5,10 @@ to, or is linked from, form its *circle* and are compared with each other, and e
 that it is offered. Circles are bounded, also around a vector that everything links to, so a round costs
 the same per vector at any size, and nothing is assumed about clusters.
 
+Among evenly spread vectors of many dimensions, though, a neighbour's neighbours are hardly closer than
+strangers. There the members of random :mod:`~starsift.operators.neighbours.caps` make better circles. The
+graph starts from those, and each further round takes the kind of circle that has lately gained more.
+
 Rounds go on until a :class:`Trial` shows the recall wanted. When they stall, every vector gets more links.
 """
 
@@ -22,14 +26,15 @@ from pyspark.sql import functions as F
 
 from starsift.functions.ordering import best_first
 from starsift.operators.joins import skew_join
-from starsift.operators.linalg.blocks import by_number, schema_of
-from starsift.operators.linalg.matrices import DenseRows, squared_distances
+from starsift.operators.linalg.blocks import by_number, map_batches, schema_of
+from starsift.operators.linalg.matrices import DenseRows, as_lists, squared_distances
+from starsift.operators.neighbours.caps import CAPS_PER_COVERING, Covering
 from starsift.operators.neighbours.index import VectorIndex
 from starsift.operators.neighbours.selection import TIE_WIDTH, Metric, TileSearch
 from starsift.operators.neighbours.trials import Trial
 from starsift.operators.ranking import top_per_group
 from starsift.reporting import report_figures
-from starsift.workspace import materialize, materialize_measured, spread, task_slots
+from starsift.workspace import materialize, materialize_counted, materialize_measured, spread, task_slots
 
 # Each vector starts with this many more links than it needs neighbours.
 SPARE_LINKS = 14
@@ -38,8 +43,13 @@ MAX_LINKS = 512
 
 # About the pairs that one task compares in a round.
 _PAIRS_PER_BUCKET = 4_000_000
-# The graph has stalled once a round replaces less than this share of its links.
+# The graph has stalled once a full round replaces less than this share of its links.
 _STALLED_SHARE = 0.05
+# A cap holds about this many vectors for each link that one of them keeps.
+_CAP_ROWS_PER_LINK = 3
+# The neighbours still missing are the harder ones, so a round of caps is planned this much larger.
+_HEADROOM = 1.15
+_LEAST_MISSED = 1e-4
 
 
 def graph_hits(
@@ -51,25 +61,63 @@ def graph_hits(
     """
     nodes, n_nodes = index.probes.select("id", "vector"), index.n_probes
     trial = Trial.draw(nodes, n_nodes, search)
-    graph = _Graph(nodes, n_nodes, search, _true_bars(trial, search.metric), comparisons)
-    n_true = trial.n_probes * (min(search.k, n_nodes) - 1)
+    centre = search.metric.rows(trial.probes.toArrow().sort_by("copy_key")["vector"]).values.mean(axis=0)
+    graph = _Graph(nodes, n_nodes, centre, search, _true_bars(trial, search.metric), comparisons)
+    n_true, progress = trial.n_probes * (min(search.k, n_nodes) - 1), Progress(trial.needed_for(recall))
 
     degree, links, stalled = search.k + SPARE_LINKS, None, True
     for number in count():
-        circles = graph.random_circles(degree, number) if stalled else graph.circles(links, degree)
+        n_coverings = 1 if stalled else progress.next_coverings(degree)
+        circles = graph.cap_circles(degree, n_coverings, number) if n_coverings else graph.circles(links, degree)
+        if stalled:
+            circles = circles.union(graph.random_circles(degree, number))
         if stalled and links is not None:
             circles = circles.union(graph.circles(links.withColumn("is_new", F.lit(True)), degree))
         links, n_new, n_found = graph.improve(links, circles, degree)
         reached = (n_found - trial.n_probes) / n_true if n_true else 1.0
-        report_figures("Neighbour graph", round=number + 1, links=degree, recall=round(reached, 3))
-        if reached >= trial.needed_for(recall):
+        report_figures(
+            "Neighbour graph", round=number + 1, links=degree, coverings=n_coverings, recall=round(reached, 3)
+        )
+        if reached >= progress.wanted:
             return _with_copies(links, index)
-        if stalled := n_new < _STALLED_SHARE * n_nodes * degree:
+        progress.record(reached, n_coverings, degree)
+        if stalled := n_new < _STALLED_SHARE * n_nodes * min(_seats(n_coverings, degree) / 2, degree):
             degree += degree // 2
             if degree > max(MAX_LINKS, 4 * search.k):
                 return None
 
 
+@dataclass
+class Progress:
+    """What each kind of circle last gained per seat, as the fall in the logarithm of the share ``missed``."""
+
+    wanted: float
+    missed: float = 1.0
+    by_caps: float = 0.0
+    by_links: float = math.inf
+
+    def record(self, reached: float, n_coverings: int, degree: int) -> None:
+        """Note the recall after a round of so many coverings, or of links if there were none."""
+        missed = min(max(1 - reached, _LEAST_MISSED), 1.0)
+        gain, self.missed = math.log(self.missed / missed) / _seats(n_coverings, degree), missed
+        if n_coverings:
+            self.by_caps = gain
+        else:
+            self.by_links = gain
+
+    def next_coverings(self, degree: int) -> int:
+        """As many as should finish the graph, if they take no more seats than links; else the better kind of round."""
+        gap = _HEADROOM * math.log(self.missed / max(1 - self.wanted, _LEAST_MISSED / 2))
+        if gap <= self.by_caps * _seats(0, degree):
+            return math.ceil(gap / self.by_caps / CAPS_PER_COVERING)
+        return 0 if self.by_links >= self.by_caps else math.ceil(_seats(0, degree) / CAPS_PER_COVERING)
+
+
+def _seats(n_coverings: int, degree: int) -> int:
+    """In how many circles a vector sits during a round, which is how often it may be shuffled."""
+    return n_coverings * CAPS_PER_COVERING or 2 * degree
+
+
 def _true_bars(trial: Trial, metric: Metric) -> DataFrame:
     """For each trial ``id``, the score of its last true neighbour."""
     last = trial.hits.groupBy("copy_key").agg((F.max if metric.lowest_wins else F.min)("score").alias("true_bar"))
@@ -90,6 +138,7 @@ class _Graph:
 
     nodes: DataFrame
     n_nodes: int
+    centre: np.ndarray
     search: TileSearch
     true_bars: DataFrame
     comparisons: Accumulator | None
@@ -100,6 +149,27 @@ class _Graph:
         drawn = (f"xxhash64({draw}, pmod(xxhash64({seed}, {draw}, id), {n_circles}))" for draw in range(2))
         return self.nodes.selectExpr(f"explode(array({', '.join(drawn)})) AS circle", "id", "true AS is_new")
 
+    def cap_circles(self, degree: int, n_coverings: int, seed: int) -> DataFrame:
+        """The nodes in each cap of new coverings around the centre. A crowded cap is divided at random."""
+        metric, centre, size = self.search.metric, self.centre, _CAP_ROWS_PER_LINK * degree
+        n_caps = math.ceil(self.n_nodes * CAPS_PER_COVERING / size)
+        coverings = [Covering.draw(len(centre), n_caps, [seed, number]) for number in range(n_coverings)]
+        if self.comparisons is not None:
+            self.comparisons.add(self.n_nodes * sum(covering.placing_cost for covering in coverings))
+
+        def place(batch: pa.RecordBatch) -> dict:
+            points = metric.rows(batch["vector"]).values - centre
+            caps = [covering.best_caps(points) * n_coverings + number for number, covering in enumerate(coverings)]
+            return {"id": batch["id"], "caps": as_lists(np.hstack(caps))}
+
+        placed = materialize(map_batches(self.nodes, place, f"{schema_of(self.nodes, 'id')}, caps array<bigint>"))
+        seats = placed.selectExpr("explode(caps) AS cap", "id")
+        sizes = seats.groupBy("cap").agg(F.expr(f"count(*) DIV {size} AS n_circles"))
+        crowded, n_crowded = materialize_counted(sizes.where("n_circles > 1"))
+        circle = f"xxhash64(cap, pmod(xxhash64({seed}, cap, id), nvl(n_circles, 1))) AS circle"
+        divided = skew_join(seats, crowded, "cap", "id", "left", lookup_rows=n_crowded)
+        return divided.selectExpr(circle, "id", "true AS is_new")
+
     def circles(self, links: DataFrame, degree: int) -> DataFrame:
         """A node's own links, and as many of those that lead to it, the new and close ones first."""
         order = [F.desc("is_new"), *best_first("id", self.search.metric.lowest_wins)]
@@ -151,11 +221,12 @@ class _Meeting:
 
     def offers(self, guests: pa.Table) -> pa.Table:
         guests = guests.sort_by("id").combine_chunks()
-        points, bars = self.search.metric.rows(guests["vector"]), guests["bar"].to_numpy()
+        points, bars = self.search.metric.rows(guests["vector"]), guests["bar"].to_numpy().copy()
         by_distance, found, n_compared = self.search.metric.lowest_wins, [np.empty((2, 0), np.int64)], 0
         for circle, n_new in _circles_of(guests["seats"].chunk(0)):
             new, everyone = points.take(circle[:n_new]), points.values[circle]
             scores = np.sqrt(squared_distances(new, everyone)) if by_distance else new.times(everyone.T)
+            self._set_first_bars(bars, circle[:n_new], scores)
             ours, theirs = np.nonzero(self.search.reaches(scores, bars[circle[:n_new], None]))
             old, other = np.nonzero(self.search.reaches(scores[:, n_new:].T, bars[circle[n_new:], None]))
             found.append(circle[[np.append(ours, old + n_new), np.append(theirs, other)]])
@@ -168,6 +239,13 @@ class _Meeting:
         node, neighbour, score = self.search.merged([(node, neighbour, self._scores(points, node, neighbour))])
         return pa.table({"id": guests["id"].take(node), "neighbour": guests["id"].take(neighbour), "score": score})
 
+    def _set_first_bars(self, bars: np.ndarray, guests: np.ndarray, scores: np.ndarray) -> None:
+        """A guest without a bar gets one from the first circle that fills its list."""
+        k, unbarred = self.search.k, np.isinf(bars[guests])
+        if scores.shape[1] > k and unbarred.any():
+            last = k - 1 if self.search.metric.lowest_wins else -k
+            bars[guests[unbarred]] = np.partition(scores[unbarred], last)[:, last]
+
     def _scores(self, points: DenseRows, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """Pair by pair, so that a link has the very same score whichever circle offers it."""
         measure = points.distances if self.search.metric.lowest_wins else points.products
