@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -11,10 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# Text that a kernel handles at once; its working memory is some tens of times this, or of a longer single text.
+# Text that a kernel handles at once; its working memory is some tens of times this, or of a longer uncut text.
 CHUNK_BYTES = 1 << 20
 
 _SPACE = 0x20
+_TO_WORD_END = re.compile(rb"\s*\S*")
 _EVERY_BYTE = [bytes([value]) for value in range(256)]
 
 # Tables for bytes.translate that turn whatever separates words into a space.
@@ -38,6 +40,36 @@ def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield batch[rows], texts
 
 
+def word_stretches(texts: Sequence[bytes], n_shared: int = 0) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut the last text of a chunk, the only one that can be very long, after a word about every ``CHUNK_BYTES``.
+
+    Gives the other texts with its first stretch and then each further stretch alone, always with the
+    row of the first of them. A stretch also has the first ``n_shared`` words of the next, so each run of
+    one word more lies in exactly one. No stretch of a cut text is shorter than such a run.
+    """
+    shared_words = re.compile(rb"(?:\s++\S++){%d}(?=\s++\S)" % n_shared)
+    (*others, text), row, start = texts, 0, 0
+    while (stop := start + CHUNK_BYTES) < len(text):
+        stop = _TO_WORD_END.match(text, stop).end()
+        if not (shared := shared_words.match(text, stop)):
+            break
+        yield row, [*others, text[start : shared.end()]]
+        others, row, start = [], len(texts) - 1, stop
+    yield row, [*others, text[start:]]
+
+
+def window_stretches(texts: Sequence[bytes], width: int, margin: int = 0) -> Iterator[tuple[int, list[bytes], range]]:
+    """Like :func:`word_stretches` for windows of ``width`` bytes, and with the starts that are a stretch's own.
+
+    Before and after those it has up to ``margin`` windows of its neighbours.
+    """
+    (*others, text), row = texts, 0
+    for start in range(0, max(len(text) - width + 1, 1), CHUNK_BYTES):
+        before, stop = min(margin, start), start + CHUNK_BYTES + margin + width - 1
+        yield row, [*others, text[start - before : stop]], range(before, before + CHUNK_BYTES)
+        others, row = [], len(texts) - 1
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, n_rows: int) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key`` to about ``n_rows`` each, never between rows of one key."""
     held: list[pa.RecordBatch] = []

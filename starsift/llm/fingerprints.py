@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from starsift.llm.buffers import (
     slices,
     text_chunks,
     window_minima,
+    window_stretches,
 )
 
 WINDOW_BYTES = 64
@@ -67,7 +69,7 @@ def fingerprint(text: Column, rarity: np.ndarray) -> Column:
 
     It depends on nothing but the text and ``rarity``, so repeated rows agree. A null or empty text
     has no filters, and one that is shorter than a window has itself as its only feature. Of equally
-    rare windows the leftmost wins.
+    rare windows the leftmost wins. A very long text is read a stretch at a time, with the same result.
     """
     ranks = np.append(rarity, _NO_WINDOW).astype(np.uint16)
 
@@ -86,7 +88,7 @@ def likeness(left: Column, right: Column) -> Column:
 
     @F.arrow_udf("double")
     def bit_overlap(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        return pa.array(map(_likeness, ours.to_pylist(), theirs.to_pylist()), pa.float64())
+        return pa.array(_likenesses(ours, theirs))
 
     return bit_overlap(left, right)
 
@@ -116,24 +118,35 @@ def _entropy_levels(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarr
 def _count_levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_NO_WINDOW + 1, np.int64)
     for _, texts in row_chunks(batches):
-        counts += np.bincount(_entropy_levels(texts)[2], minlength=len(counts))
+        for _, stretches, _ in window_stretches(texts, WINDOW_BYTES):
+            counts += np.bincount(_entropy_levels(stretches)[2], minlength=len(counts))
     seen = np.flatnonzero(counts[:_NO_WINDOW])
     yield pa.record_batch({"level": seen, "n": counts[seen]})
 
 
 def _features(texts: Sequence[bytes], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's different features in text order, and how many each text has."""
+    found = []
+    for row, stretches, own in window_stretches(texts, WINDOW_BYTES, NEIGHBOURHOOD - 1):
+        owners, hashes = _popular_windows(stretches, own, ranks)
+        found.append((row + owners, hashes))
+    owners, hashes = map(np.concatenate, zip(*found))
+    first_seen = np.sort(np.unique(combine(owners.astype(np.uint64), hashes), return_index=True)[1])
+    return hashes[first_seen], np.bincount(owners[first_seen], minlength=len(texts))
+
+
+def _popular_windows(texts: Sequence[bytes], own: range, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and hash of each window with enough votes; in the last text, of those with an ``own`` start."""
     laid_out, starts, levels = _entropy_levels(texts)
     winners = window_minima(ranks.take(levels), NEIGHBOURHOOD)
     streaks = run_bounds(winners)
     chosen = winners[streaks[:-1][np.diff(streaks) >= LEAST_VOTES]].astype(np.int64)
-    chosen = chosen[levels[chosen] != _NO_WINDOW]
+    in_last = chosen - starts[-1]
+    chosen = chosen[(levels[chosen] != _NO_WINDOW) & ((in_last < 0) | (in_last >= own.start) & (in_last < own.stop))]
 
     owners = np.searchsorted(starts, chosen, side="right") - 1
     stops = np.minimum(chosen + WINDOW_BYTES, (starts + lengths_of(texts))[owners])
-    hashes = hash64(slices(laid_out, chosen, stops))
-    first_seen = np.sort(np.unique(combine(owners.astype(np.uint64), hashes), return_index=True)[1])
-    return hashes[first_seen], np.bincount(owners[first_seen], minlength=len(texts))
+    return owners, hash64(slices(laid_out, chosen, stops))
 
 
 def _chain_filters(hashes: np.ndarray, n_features: np.ndarray) -> pa.Array:
@@ -146,11 +159,24 @@ def _chain_filters(hashes: np.ndarray, n_features: np.ndarray) -> pa.Array:
     return binary_column(np.packbits(bits), chains * (FILTER_BITS // 8))
 
 
+def _likenesses(ours: pa.Array, theirs: pa.Array) -> np.ndarray:
+    """Most texts fill a single filter, and all pairs of those are compared at once."""
+    sizes = np.array([pc.binary_length(side).fill_null(0).to_numpy() for side in (ours, theirs)])
+    single, scores = (sizes == FILTER_BITS // 8).all(axis=0), np.empty(len(ours))
+    scores[single] = _overlaps(*(_filters(b"".join(side.filter(single).to_pylist())) for side in (ours, theirs)))
+    scores[~single] = list(map(_likeness, ours.filter(~single).to_pylist(), theirs.filter(~single).to_pylist()))
+    return scores
+
+
+def _filters(chain: bytes) -> np.ndarray:
+    return np.frombuffer(chain, np.uint64).reshape(-1, FILTER_BITS // 64)
+
+
 def _likeness(left: bytes | None, right: bytes | None) -> float:
     if not left or not right or left == right:
         return float((left or b"") == (right or b""))
     chains = sorted((left, right), key=lambda chain: (int.from_bytes(chain).bit_count(), chain))
-    small, large = (np.frombuffer(chain, np.uint64).reshape(-1, FILTER_BITS // 64) for chain in chains)
+    small, large = map(_filters, chains)
     step = max(_FILTER_PAIRS_AT_ONCE // len(large), 1)
     best = [_overlaps(small[first : first + step, None], large).max(axis=1) for first in range(0, len(small), step)]
     ones = _ones(small)

@@ -17,8 +17,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.buffers import LOWER_CASE, combine, lengths_of, owners_of, split_words, text_chunks
-from starsift.llm.training import Features, collect_features, count_features, feature_lists, labelled_sample, sigmoid
+from starsift.llm.buffers import (
+    LOWER_CASE,
+    combine,
+    lengths_of,
+    owners_of,
+    split_words,
+    text_chunks,
+    window_stretches,
+    word_stretches,
+)
+from starsift.llm.training import (
+    Features,
+    add_stretches,
+    collect_features,
+    count_features,
+    feature_lists,
+    labelled_sample,
+    sigmoid,
+)
 from starsift.reporting import logger
 
 WORD_BUCKETS = 1 << 17
@@ -143,12 +160,10 @@ def _metadata_features(names: Sequence[str]) -> Column:
 
 def _features(texts: list[bytes], metadata: pa.Array) -> Features:
     """Per text: its words as a vector of unit length, then the knots of its statistics, then its metadata."""
-    words = split_words(texts, LOWER_CASE)
-    owners, hashes = words.owners, words.hashes()
-    bag = count_features(len(texts), owners, hashes % np.uint64(WORD_BUCKETS))
-    word_values = np.sqrt(bag.value / words.counts[bag.owners]).astype("f4")
+    bag, pairs, n_words, echoes = _word_counts(texts)
+    word_values = np.sqrt(bag.value / n_words[bag.owners]).astype("f4")
 
-    places = np.clip(_statistics(texts, words.counts, owners, hashes, bag), 0, 1) * (_KNOTS - 1)
+    places = np.clip(_statistics(texts, bag, pairs, n_words, echoes), 0, 1) * (_KNOTS - 1)
     below = np.minimum(places.astype(np.int32), _KNOTS - 2)
     knots = _FIRST_KNOT + _KNOTS * np.arange(_N_STATISTICS) + below
     tags = metadata.flatten().to_numpy().reshape(len(texts), -1)
@@ -160,18 +175,38 @@ def _features(texts: list[bytes], metadata: pa.Array) -> Features:
     return Features(bounds, np.insert(bag.index, ends, index.ravel()), np.insert(word_values, ends, value.ravel()))
 
 
+def _word_counts(texts: list[bytes]) -> tuple[Features, Features, np.ndarray, np.ndarray]:
+    """Per text: its hashed words and pairs of words, how many words it has, and how many echo the one before."""
+    bags, pairs, last_word = [], [], np.empty(0, np.uint64)
+    n_words, echoes = np.zeros((2, len(texts)), np.int64)
+    for row, stretches in word_stretches(texts):
+        words = split_words(stretches, LOWER_CASE)
+        owners, hashes = words.owners, words.hashes()
+        bags.append(count_features(len(stretches), owners, hashes % np.uint64(WORD_BUCKETS)))
+        n_words[row:] += words.counts
+
+        owners, hashes = np.pad(owners, (len(last_word), 0)), np.append(last_word, hashes)
+        adjacent, last_word = owners[1:] == owners[:-1], hashes[-1:]
+        joined = combine(hashes[:-1], hashes[1:])[adjacent] >> np.uint64(33)
+        pairs.append(count_features(len(stretches), owners[1:][adjacent], joined))
+        echoes[row:] += np.bincount(owners[1:][adjacent & (hashes[1:] == hashes[:-1])], minlength=len(stretches))
+    return add_stretches(*bags), add_stretches(*pairs), n_words, echoes
+
+
+def _byte_counts(texts: list[bytes]) -> np.ndarray:
+    counts = np.zeros((len(texts), 256), np.int64)
+    for row, stretches, _ in window_stretches(texts, 1):
+        keys = owners_of(lengths_of(stretches)) * 256 + np.frombuffer(b"".join(stretches), np.uint8)
+        counts[row:] += np.bincount(keys, minlength=256 * len(stretches)).reshape(-1, 256)
+    return counts
+
+
 def _statistics(
-    texts: list[bytes], n_words: np.ndarray, owners: np.ndarray, hashes: np.ndarray, bag: Features
+    texts: list[bytes], bag: Features, pairs: Features, n_words: np.ndarray, echoes: np.ndarray
 ) -> np.ndarray:
     """Length, repetition, line shape and kinds of characters. Roots spread out shares that are mostly small."""
     n_texts, per_word = len(texts), 1 / np.maximum(n_words, 1)
-    sizes = lengths_of(texts)
-    byte_keys = owners_of(sizes) * 256 + np.frombuffer(b"".join(texts), np.uint8)
-    byte_counts = np.bincount(byte_keys, minlength=256 * n_texts).reshape(n_texts, 256)
-
-    adjacent = owners[1:] == owners[:-1]
-    pairs = count_features(n_texts, owners[1:][adjacent], combine(hashes[:-1], hashes[1:])[adjacent] >> np.uint64(33))
-    echoes = np.bincount(owners[1:][adjacent & (hashes[1:] == hashes[:-1])], minlength=n_texts)
+    sizes, byte_counts = lengths_of(texts), _byte_counts(texts)
     n_lines, n_distinct_lines, n_sentence_lines = np.array([_line_counts(text) for text in texts]).T
     per_line = 1 / np.maximum(n_lines, 1)
     return np.column_stack(

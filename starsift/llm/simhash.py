@@ -20,7 +20,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.buffers import LOWER_CASE, owners_of, ranges, run_bounds, split_words, text_chunks, whole_groups
+from starsift.llm.buffers import (
+    LOWER_CASE,
+    owners_of,
+    ranges,
+    run_bounds,
+    split_words,
+    text_chunks,
+    whole_groups,
+    word_stretches,
+)
 from starsift.llm.corpus import one_per_id, texts_of
 from starsift.operators.clustering.components import connected_components, merge_roots
 from starsift.operators.joins import broadcast_if_small, skew_join
@@ -46,7 +55,7 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
 
     A bit is set if it is set in over half the XXH64 hashes of the text's word shingles, with A to Z in
     lower case; a tie leaves it 0. A text with fewer words is one shingle, and a null or blank one has
-    the fingerprint 0.
+    the fingerprint 0. A very long text votes a stretch at a time, with the same result.
     """
 
     @F.arrow_udf("bigint")
@@ -113,6 +122,14 @@ def close_links(points: DataFrame, n_points: int, max_distance: int) -> DataFram
 
 
 def _fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
+    leads = np.zeros((len(texts), 64))
+    for row, stretches in word_stretches(texts, shingle_words - 1):
+        leads[row:] += _leads(stretches, shingle_words)
+    return np.packbits(leads > 0, bitorder="little").view("<i8")
+
+
+def _leads(texts: list[bytes], shingle_words: int) -> np.ndarray:
+    """Per text and bit, how many more of its shingles have the bit set than clear."""
     words = split_words(texts, LOWER_CASE)
     n_shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     owners = owners_of(n_shingles)
@@ -122,7 +139,7 @@ def _fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
         np.bincount(owners * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTES
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    return np.packbits(2 * np.hstack(votes) > n_shingles[:, None], bitorder="little").view("<i8")
+    return 2 * np.hstack(votes) - n_shingles[:, None]
 
 
 def _grid_masks(n_points: int, max_distance: int) -> list[int]:

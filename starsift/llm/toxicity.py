@@ -16,9 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.buffers import WITHOUT_PUNCTUATION, hash64, list_column, split_words, text_chunks
+from starsift.llm.buffers import WITHOUT_PUNCTUATION, hash64, list_column, split_words, text_chunks, word_stretches
 from starsift.llm.corpus import texts_of
-from starsift.llm.training import Features, collect_features, count_features, feature_lists, labelled_sample, sigmoid
+from starsift.llm.training import (
+    Features,
+    add_stretches,
+    collect_features,
+    count_features,
+    feature_lists,
+    labelled_sample,
+    sigmoid,
+)
 
 # A word also counts under its first bytes, which lets inflected forms share a weight.
 STEM_BYTES = 6
@@ -109,14 +117,18 @@ def fit_severity_model(
 
 def _word_features(texts: list[bytes], renumber: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Features:
     """Damped counts of hashed words and stems, but for those that ``renumber`` makes negative."""
+    counted = add_stretches(*(_word_counts(stretches, renumber) for _, stretches in word_stretches(texts)))
+    return counted._replace(value=1 + np.log(counted.value))
+
+
+def _word_counts(texts: list[bytes], renumber: Callable[[np.ndarray], np.ndarray]) -> Features:
     words = split_words(texts, WITHOUT_PUNCTUATION)
     spellings, which = words.distinct()
     whole, stems = hash64(spellings), hash64(word[:STEM_BYTES] for word in spellings)
     numbers = renumber((np.stack([whole, stems]) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32))
     numbers[1, stems == whole] = -1
     index = numbers[:, which]
-    counted = count_features(len(texts), np.broadcast_to(words.owners, index.shape)[index >= 0], index[index >= 0])
-    return counted._replace(value=1 + np.log(counted.value))
+    return count_features(len(texts), np.broadcast_to(words.owners, index.shape)[index >= 0], index[index >= 0])
 
 
 def _known_features(texts: list[bytes], vocabulary: np.ndarray) -> Features:

@@ -45,6 +45,17 @@ def count_features(n_rows: int, owners: np.ndarray, index: np.ndarray) -> Featur
     return Features(np.searchsorted(pairs, np.arange(n_rows + 1) << 32), pairs.astype(np.int32), counts.astype("f4"))
 
 
+def add_stretches(first: Features, *further: Features) -> Features:
+    """The counts ``first``, with those of ``further`` stretches of the last text added to its row."""
+    if not further:
+        return first
+    last = first.bounds[-2]
+    index, which = np.unique(np.hstack([first.index[last:], *(part.index for part in further)]), return_inverse=True)
+    value = np.bincount(which, np.hstack([first.value[last:], *(part.value for part in further)])).astype("f4")
+    bounds = np.append(first.bounds[:-1], last + len(index))
+    return Features(bounds, np.append(first.index[:last], index), np.append(first.value[:last], value))
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
