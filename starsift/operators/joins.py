@@ -37,22 +37,27 @@ def skew_join(
     key_rows: float = math.inf,
     lookup_rows: float = math.inf,
     costly: bool = False,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``lookup`` that has few rows per ``key``; ``how`` is inner or any left join.
 
     The facts of each hot key are split by a hash of their ``spread_by`` column, and only that
     key's lookup rows are repeated for the pieces. Finding the hot keys costs a pass over the
     facts, which a caller saves by giving a bound on the rows of the lookup or of any one key.
-    Facts that are ``costly`` to compute are stored before that pass.
+    A caller who has counted the keys already gives ``key_sizes`` instead: distinct keys, at least
+    all hot ones, each followed by a bound on its facts. Otherwise facts that are ``costly`` to
+    compute are stored before that pass.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if lookup_rows <= MAX_BROADCAST_ROWS or key_rows <= HARMLESS_KEY_ROWS:
         return facts.join(broadcast_if_small(lookup, lookup_rows), keys, how)
 
-    facts, most_salts = materialize(facts) if costly else facts, 4 * shuffle_width(facts.sparkSession)
+    if key_sizes is None:
+        facts = materialize(facts) if costly else facts
+        key_sizes = facts.groupBy(keys).count()
+    most_salts = 4 * shuffle_width(facts.sparkSession)
     hot_keys, n_hot_keys = materialize_counted(
-        facts.groupBy(keys)
-        .agg(F.expr("count(*) AS _rows"))
+        key_sizes.toDF(*keys, "_rows")
         .where(f"_rows > {ROWS_PER_SALT}")
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)

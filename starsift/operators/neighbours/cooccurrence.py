@@ -94,11 +94,13 @@ class PostingIndex:
     ``slots`` gives each vector a number that sorts like its id and is cheaper to shuffle. A posting
     has its vector's ``slot``, ``energy``, ``size``, ``signed`` (holds a negative value) and ``asks``,
     its own ``feature`` and ``value``, and ``crowd``: the feature's holders, null if it is rare.
+    ``crowds`` lists the crowded features with that count, and so the hot keys of every join on features.
     """
 
     copies: Copies
     slots: DataFrame
     postings: DataFrame
+    crowds: DataFrame
     measure: Measure
     n_postings: int
     n_crowded: int
@@ -124,8 +126,9 @@ class PostingIndex:
             lambda: materialize_counted(holders.where(f"crowd > {MAX_RARE_HOLDERS}")),
         )
         slots = materialize(copies.candidates.orderBy("id").selectExpr("*", "monotonically_increasing_id() AS slot"))
-        marked = skew_join(entries, crowds, "feature", "id", "left", lookup_rows=n_crowds)
-        numbered = skew_join(marked, slots.drop("copy_key"), "id", "feature", lookup_rows=copies.n_rows)
+        marked = skew_join(entries, crowds, "feature", "id", "left", lookup_rows=n_crowds, key_sizes=crowds)
+        known, sizes = slots.drop("copy_key"), copies.rows.select("id", "size")
+        numbered = skew_join(marked, known, "id", "feature", lookup_rows=copies.n_rows, key_sizes=sizes)
         postings, facts = materialize_measured(
             numbered.drop("id"),
             n_postings=F.expr("count(*)"),
@@ -134,7 +137,7 @@ class PostingIndex:
             has_signed=F.expr("count_if(signed AND crowd IS NOT NULL) > 0"),
             least_own=F.expr("nvl(min(nvl2(crowd, value * value / energy, NULL)), 1D)"),
         )
-        return cls(copies, slots, postings, measure, n_crowds=n_crowds, **facts)
+        return cls(copies, slots, postings, crowds, measure, n_crowds=n_crowds, **facts)
 
     def search(self) -> DataFrame:
         """Hits ``(slot, m_slot, score, dot)`` that include the best of each asking vector."""
@@ -150,8 +153,8 @@ class PostingIndex:
             members = members.union(champions.withColumn("value", F.lit(0.0)).select(columns))
         probes, members = self.postings.where("asks").select(columns), as_members(members, "feature")
 
-        def products(some_probes: DataFrame) -> DataFrame:
-            return skew_join(some_probes, members, "feature", "slot", lookup_rows=self.n_postings)
+        def products(asking: DataFrame) -> DataFrame:
+            return skew_join(asking, members, "feature", "slot", lookup_rows=self.n_postings, key_sizes=self.crowds)
 
         def best(of_products: DataFrame) -> DataFrame:
             pairs = screen(of_products.groupBy(*PAIR).agg(F.expr("sum(value * m_value) AS dot")))

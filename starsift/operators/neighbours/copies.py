@@ -24,11 +24,12 @@ Wanted = Sequence | DataFrame | None
 
 @dataclass(frozen=True)
 class Copies:
-    """Rows ``(id, copy_key, ...)`` grouped by their vector's fingerprint ``copy_key``.
+    """Stored ``rows`` ``(id, copy_key, ...)``, grouped by their vector's fingerprint ``copy_key``.
 
     ``candidates`` are the rows that can be neighbours; one per wanted group has ``asks`` set.
     """
 
+    rows: DataFrame
     wanted: DataFrame
     candidates: DataFrame
     k: int
@@ -46,7 +47,7 @@ class Copies:
             groups = broadcast_if_small(wanted.selectExpr("copy_key", "true AS wanted").distinct(), n_wanted)
             marked = candidates.join(groups, "copy_key", "left")
             candidates = marked.withColumn("asks", F.expr("asks AND wanted IS NOT NULL")).drop("wanted")
-        return cls(wanted, candidates, k, n_rows)
+        return cls(rows, wanted, candidates, k, n_rows)
 
     def hand_out(self, hits: DataFrame, lowest_wins: bool = False) -> DataFrame:
         """Turn the groups' ``(copy_key, neighbour, score, ...)`` hits into a ranked list for each member.

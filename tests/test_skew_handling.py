@@ -45,6 +45,22 @@ def test_salted_join_equals_a_plain_join(spark, monkeypatch, many_partitions, ho
     assert_same_rows(joins.skew_join(facts, lookup, "key", "id", how), facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("sizes", [[(0, 1500)], [(3, 10**6), (777, 90)], []], ids=["true", "misleading", "none"])
+def test_known_key_sizes_spare_a_pass_over_the_facts_and_change_no_row(spark, monkeypatch, many_partitions, sizes):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    facts, lookup = skewed_rows(spark), frame(spark, [(0, "a"), (0, "b"), (3, "c")], "key bigint, name string")
+    n_read, known = spark.sparkContext.accumulator(0), frame(spark, sizes, "key bigint, n bigint")
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    joined = joins.skew_join(facts.mapInArrow(counted, facts.schema), lookup, "key", "id", "left", key_sizes=known)
+    assert_same_rows(joined, facts.join(lookup, "key", "left"))
+    assert n_read.value == 3000
+
+
 def test_salting_spreads_the_hot_key(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     joined = joins.skew_join(skewed_rows(spark), spark.range(101).toDF("key"), "key", "id", "left")
