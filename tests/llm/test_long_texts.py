@@ -19,7 +19,7 @@ KERNELS = {
     "simhash": lambda texts: [simhash._fingerprints(texts, n_words) for n_words in (1, 4)],
     "toxicity features": toxicity._word_features,
 }
-PIECES = [b"a", b"The", b"unbroken" * 9, "né世".encode(), b" ", b" ", b"\n", b"\t \r", b" " * 70, b".", b"1,2", b"x x"]
+PIECES = [b"a", b"The", b"long" * 18, "né世".encode(), b" ", b" ", b"\n", b"\t \r", b" " * 70, b".", b"1,2", b"x x"]
 CHUNKS = st.lists(st.lists(st.sampled_from(PIECES), max_size=60).map(b"".join), min_size=1, max_size=3)
 
 
