@@ -5,41 +5,59 @@ to a root, and within a task a cell falls into small leaves. Every node, cell an
 *envelope*: the elementwise maximum of its vectors' outlines, from which a :class:`Geometry` can tell
 the best score that any of them might reach.
 
-A probe first searches its own cell, and the last of its hits there becomes its *bar*. It then goes
-down from the root, one Spark stage per level, into just those children whose envelope reaches the
-bar. No level is broadcast or collected, and a much visited node is cut into tiles.
-
-Where a few misses are acceptable, a probe enters only a fixed number of those cells, the most promising.
+A probe first searches its own cell, and the last of its hits there becomes its *bar*. After that it enters
+just those cells and leaves whose envelope reaches the bar. They may be nearly all, so the exact search
+sends no probe to them: it stays in its task, which reads the stored cells in turn and keeps only the best
+hits so far. Where envelopes rule out little, that costs comparisons, but neither memory nor disk.
+
+Where a few misses are acceptable, a probe goes down from the root, one Spark stage per level, and is sent
+to a fixed number of cells, the most promising. No level is broadcast or collected, and a much visited node
+is cut into tiles.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import best_first
-from starsift.operators.linalg.blocks import by_number, map_batches, map_tiles, rows_per_cell, schema_of
+from starsift.operators.linalg.blocks import (
+    Pack,
+    by_number,
+    map_batches,
+    map_tiles,
+    pack_cells,
+    rows_per_cell,
+    schema_of,
+    sweep_packs,
+)
 from starsift.operators.linalg.matrices import Rows, as_rows
-from starsift.operators.neighbours.index import VectorIndex, search_tiles
-from starsift.operators.neighbours.selection import TileSearch
+from starsift.operators.neighbours.index import VectorIndex, hit_schema, search_tiles
+from starsift.operators.neighbours.selection import Pairs, TileSearch
 from starsift.operators.neighbours.trials import Trial
 from starsift.operators.ranking import top_per_group
 from starsift.reporting import report_figures
-from starsift.workspace import concurrently, materialize
+from starsift.workspace import concurrently, materialize, task_slots
 
 # With fewer probes or members than this, all pairs are compared: building the tree would cost more.
 MIN_PRUNED_ROWS = 32_768
 LEAF_ROWS = 64
 CELL_ROWS = 2048
 FAN_OUT = 256
+# So many cells are stored as one row, and a task holds at most about as many probes.
+_CELLS_PER_PACK = 4
+# If some of a cell's visitors show that more than this share of its leaves are within reach, it is scored at once.
+_MAX_LEAF_SHARE = 0.1
+_SCOUTS = 64
 
 
 class Geometry(Protocol):
@@ -87,7 +105,7 @@ def exact_hits(
         return search_tiles(probes, index.members, [(n_probes, index.n_members)], search)
     tree = _CellTree.build(index, layout, kernels)
     at_home = tree.descend(probes, n_probes, kernels.best_child) if strangers else tree.members.where("asks")
-    return tree.finish(*tree.begin(at_home, n_probes))
+    return tree.sweep(at_home, n_probes)
 
 
 def approximate_hits(
@@ -169,6 +187,23 @@ class _CellTree:
             levels.insert(0, _Level.around(levels[0].envelopes, math.ceil(levels[0].n_nodes / FAN_OUT)))
         return cls(members, rows_per_cell(members, n_cells), levels, kernels)
 
+    def sweep(self, at_home: DataFrame, n_probes: int) -> DataFrame:
+        """The best hits of probes in each stripe of ``FAN_OUT`` cells, if they reach the bar of their own ``cell``."""
+        spark, kernels, tiles = at_home.sparkSession, self.kernels, self._tile_sizes(at_home)
+        members, shard_rows = self.members.drop("copy_key", "asks"), _CELLS_PER_PACK * CELL_ROWS
+        kernels.count(sum(n_visitors * size for n_visitors, size in tiles))
+        schema = f"{schema_of(at_home, 'copy_key')}, score double"
+        barred = self._barred(at_home, map_tiles(at_home, members, tiles, kernels.last_hits, schema))
+        n_blocks = task_slots(spark) * math.ceil(n_probes / shard_rows / task_slots(spark))
+        probes, n_at_home = barred.withColumnRenamed("home", "cell"), [n_visitors for n_visitors, _ in tiles]
+        blocks, shards = concurrently(
+            spark,
+            lambda: pack_cells(probes, n_at_home, math.ceil(n_probes / n_blocks)),
+            lambda: pack_cells(members, self.sizes, shard_rows, kernels.shard),
+        )
+        n_stripes = math.ceil(sum(self.sizes) / (FAN_OUT * CELL_ROWS))
+        return sweep_packs(blocks, shards, n_stripes, kernels.sweep, hit_schema(at_home, members, kernels.search))
+
     def begin(self, at_home: DataFrame, n_probes: int) -> tuple[DataFrame, DataFrame]:
         """The hits of probes in their own ``cell``, and their visits to all others that may hold better ones."""
         search = self.kernels.search
@@ -177,13 +212,7 @@ class _CellTree:
         nearby = search_tiles(at_home, self.members, tiles, search)
         ranking = nearby.drop("neighbour", "score").columns
         first = materialize(top_per_group(nearby, ranking, best_first("neighbour", lowest_wins), search.k))
-
-        last_hits = first.where(f"rank = {search.k}").groupBy("copy_key")
-        reached = last_hits.agg((F.max if lowest_wins else F.min)("score").alias("reached"))
-        given = F.col("bar") if "bar" in at_home.columns else F.lit(math.inf if lowest_wins else -math.inf)
-        barred = at_home.join(reached, "copy_key", "left").select(
-            "id", "copy_key", "vector", F.col("cell").alias("home"), F.coalesce("reached", given).alias("bar")
-        )
+        barred = self._barred(at_home, first.where(f"rank = {search.k}"))
         visits = self.descend(barred, n_probes, self.kernels.children_within_reach).where("cell != home")
         return first.drop("rank"), visits
 
@@ -202,6 +231,15 @@ class _CellTree:
             visits, n_parents = routed.selectExpr("* EXCEPT (children)", "inline(children)"), level.n_nodes
         return visits
 
+    def _barred(self, at_home: DataFrame, last_hits: DataFrame) -> DataFrame:
+        """The probes with their ``home`` cell and their ``bar``: the worst of their last hits, if they have any."""
+        lowest_wins = self.kernels.search.metric.lowest_wins
+        reached = last_hits.groupBy("copy_key").agg((F.max if lowest_wins else F.min)("score").alias("reached"))
+        given = F.col("bar") if "bar" in at_home.columns else F.lit(math.inf if lowest_wins else -math.inf)
+        return at_home.join(reached, "copy_key", "left").select(
+            "id", "copy_key", "vector", F.col("cell").alias("home"), F.coalesce("reached", given).alias("bar")
+        )
+
     def _tile_sizes(self, visits: DataFrame) -> list[tuple[int, int]]:
         return list(zip(rows_per_cell(visits, len(self.sizes)), self.sizes))
 
@@ -228,32 +266,112 @@ class _Kernels:
         bounds = self._bounds(self.search.metric.rows(probes["vector"]), as_rows(children["vector"]))
         return _with_children(probes, children, bounds, self.search.reaches(bounds, probes["bar"].to_numpy()[:, None]))
 
+    def last_hits(self, probes: pa.Table, members: pa.Table) -> pa.Table:
+        """The score that ends the list of each probe for which these members fill one."""
+        left, right = (self.search.metric.rows(side["vector"]) for side in (probes, members))
+        given = probes["bar"].to_numpy() if "bar" in probes.column_names else None
+        probe, score = self._ends(self.search.rankings(left, right, given))
+        return pa.table({"copy_key": probes["copy_key"].take(probe), "score": score})
+
     def search_leaves(self, probes: pa.Table, members: pa.Table) -> pa.Table:
-        """Score each leaf for the probes that it is within reach of. One that fills a list raises that probe's bar."""
+        """The best hits of the probes that were sent to one cell."""
         search, members = self.search, members.sort_by("id")
         left, right = (search.metric.rows(side["vector"]) for side in (probes, members))
-        n_leaves = math.ceil(len(right) / self.leaf_rows)
-        _, leaves = np.unique(self.geometry.leaves(members, right, n_leaves), return_inverse=True)
-        self.count(len(right) * self.geometry.placing_cost(n_leaves))
+        found = self._in_leaves(left, right, *self._leaves(members, right), probes["bar"].to_numpy().copy())
+        return search.hits(probes, members, [search.merged(parts) for parts in zip(*found)])
 
-        bars, found = probes["bar"].to_numpy().copy(), []
-        for leaf, bounds in enumerate(self._bounds(left, self.geometry.outline(right).maxima(leaves)).T):
+    def shard(self, members: pa.Table) -> Pack:
+        """The envelopes of a run of cells, then for each cell its members with their ``leaf`` and those envelopes."""
+        cells, outlines, tables = members["cell"].to_numpy(), [], []
+        for cell in np.unique(cells):
+            inside = members.filter(cells == cell).sort_by("id")
+            leaves, envelopes = self._leaves(inside, self.search.metric.rows(inside["vector"]))
+            outlines.append(envelopes.maxima(np.zeros(len(envelopes), int)).to_arrow())
+            tables.append(inside.select(["id", "vector"]).append_column("leaf", [leaves]))
+            tables.append(pa.table({"vector": envelopes.to_arrow()}))
+        return [pa.table({"vector": pa.concat_arrays(outlines)}), *tables]
+
+    def sweep(self, block: Pack, shards: Iterator[Pack]) -> pa.Table:
+        """The best hits of a block of probes in any number of shards. Bars rise whenever the lists are cut back."""
+        search, (probes,) = self.search, block
+        left, bars = search.metric.rows(probes["vector"]), probes["bar"].to_numpy().copy()
+        found, ids, n_ids, n_fresh = [], [], 0, 0
+        for outlines, *tables in shards:
+            promises = self._bounds(left, as_rows(outlines["vector"])).T
+            for bounds, members, envelopes in zip(promises, tables[::2], tables[1::2]):
+                visitors = np.flatnonzero(search.reaches(bounds, bars))
+                for rankings in self._in_cell(left, visitors, members, as_rows(envelopes["vector"]), bars):
+                    hit_ids, rankings = _renumbered(members["id"].combine_chunks(), rankings)
+                    found.append([(visitors[probe], n_ids + member, score) for probe, member, score in rankings])
+                    ids.append(hit_ids)
+                    n_ids, n_fresh = n_ids + len(hit_ids), n_fresh + len(rankings[0][0])
+                if 2 * n_fresh > search.k * len(left):
+                    hit_ids, best = self._best(ids, found)
+                    found, ids, n_ids, n_fresh = [best], [hit_ids], len(hit_ids), 0
+                    np.put(bars, *self._ends(best))
+        hit_ids, best = self._best(ids, found) if found else (pa.nulls(0), [])
+        return search.hits(probes, pa.table({"id": hit_ids}), best)
+
+    def _in_cell(
+        self, left: Rows, visitors: np.ndarray, members: pa.Table, envelopes: Rows, bars: np.ndarray
+    ) -> list[list[Pairs]]:
+        if not len(visitors):
+            return []
+        search, scouts = self.search, visitors[:: math.ceil(len(visitors) / _SCOUTS)]
+        share = search.reaches(self._bounds(left.take(scouts), envelopes), bars[scouts, None]).mean()
+        left, right = left if len(visitors) == len(left) else left.take(visitors), search.metric.rows(members["vector"])
+        if share > _MAX_LEAF_SHARE:
+            self.count(len(left) * len(right))
+            return [search.rankings(left, right, bars[visitors])]
+        return self._in_leaves(left, right, members["leaf"].to_numpy(), envelopes, bars[visitors])
+
+    def _leaves(self, members: pa.Table, rows: Rows) -> tuple[np.ndarray, Rows]:
+        """The leaf of each member of one cell, and the leaves' envelopes."""
+        n_leaves = math.ceil(len(rows) / self.leaf_rows)
+        _, leaves = np.unique(self.geometry.leaves(members, rows, n_leaves), return_inverse=True)
+        self.count(len(rows) * self.geometry.placing_cost(n_leaves))
+        return leaves, self.geometry.outline(rows).maxima(leaves)
+
+    def _in_leaves(
+        self, left: Rows, right: Rows, leaves: np.ndarray, envelopes: Rows, bars: np.ndarray
+    ) -> list[list[Pairs]]:
+        """Score each leaf for the probes that it is within reach of. One that fills a list raises that probe's bar."""
+        search, found = self.search, []
+        for leaf, bounds in enumerate(self._bounds(left, envelopes).T):
             visitors, inside = np.flatnonzero(search.reaches(bounds, bars)), np.flatnonzero(leaves == leaf)
             if not len(visitors):
                 continue
             self.count(len(visitors) * len(inside))
             rankings = search.rankings(left.take(visitors), right.take(inside), bars[visitors])
             found.append([(visitors[probe], inside[member], score) for probe, member, score in rankings])
-            probe, _, score = found[-1][-1]
-            last = np.flatnonzero(np.arange(len(probe)) - np.searchsorted(probe, probe) == search.k - 1)
-            bars[probe[last]] = score[last]
-        return search.hits(probes, members, [search.merged(parts) for parts in zip(*found)])
+            np.put(bars, *self._ends(found[-1]))
+        return found
+
+    def _best(self, ids: list[pa.Array], found: list[list[Pairs]]) -> tuple[pa.Array, list[Pairs]]:
+        """The best of several rankings whose members are places among all ``ids``, and the ids that are left."""
+        joined = [tuple(map(np.concatenate, zip(*parts))) for parts in zip(*found)]
+        in_order, rankings = _renumbered(pa.concat_arrays(ids), joined)
+        return _renumbered(in_order, [self.search.merged([pairs]) for pairs in rankings])
+
+    def _ends(self, rankings: list[Pairs]) -> tuple[np.ndarray, np.ndarray]:
+        """The probes whose lists are full, and the last score of each."""
+        probe, _, score = rankings[-1]
+        last = np.flatnonzero(np.arange(len(probe)) - np.searchsorted(probe, probe) == self.search.k - 1)
+        return probe[last], score[last]
 
     def _bounds(self, probes: Rows, envelopes: Rows) -> np.ndarray:
         self.count(len(probes) * len(envelopes))
         return self.geometry.bounds(probes, envelopes)
 
 
+def _renumbered(ids: pa.Array, rankings: list[Pairs]) -> tuple[pa.Array, list[Pairs]]:
+    """Keep just the ids of members that were hit, and number those in the order of their ids, which breaks ties."""
+    hit = np.flatnonzero(np.bincount(np.concatenate([member for _, member, _ in rankings])))
+    in_order, places = hit[pc.sort_indices(ids.take(hit)).to_numpy()], np.zeros(len(ids), int)
+    places[in_order] = np.arange(len(hit))
+    return ids.take(in_order), [(probe, places[member], score) for probe, member, score in rankings]
+
+
 def _with_children(probes: pa.Table, children: pa.Table, bounds: np.ndarray, chosen: np.ndarray) -> pa.Table:
     counts, cells = chosen.sum(axis=1), children["id"].to_numpy()[np.nonzero(chosen)[1]]
     entries = pa.StructArray.from_arrays([cells, bounds[chosen]], ["cell", "score"])

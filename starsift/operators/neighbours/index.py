@@ -45,6 +45,10 @@ def search_tiles(
     probes: DataFrame, members: DataFrame, cell_sizes: Sequence[tuple[int, int]], search: TileSearch | JointSearch
 ) -> DataFrame:
     """Each probe's best ``(copy_key, neighbour, score)`` in each tile of its cell, with any further columns."""
+    return map_tiles(probes, members.drop("copy_key", "asks"), cell_sizes, search, hit_schema(probes, members, search))
+
+
+def hit_schema(probes: DataFrame, members: DataFrame, search: TileSearch | JointSearch) -> str:
+    """The columns in which ``search`` gives the hits of these probes among these members."""
     key_type, id_type = probes.schema["copy_key"].dataType.simpleString(), members.schema["id"].dataType.simpleString()
-    schema = ", ".join([f"copy_key {key_type}", f"neighbour {id_type}", "score double", *search.further_columns])
-    return map_tiles(probes, members.drop("copy_key", "asks"), cell_sizes, search, schema)
+    return ", ".join([f"copy_key {key_type}", f"neighbour {id_type}", "score double", *search.further_columns])
