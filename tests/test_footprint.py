@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from starsift.operators.linalg import blocks, matrices
+from starsift.operators.linalg import blocks, matrices, svd, swept_matrix, tiled_matrix
 from starsift.operators.neighbours import cell_tree, dense, text
 from starsift.operators.neighbours.selection import Metric
 from tests import brute_force
@@ -31,3 +31,16 @@ def test_vectors_that_may_have_neighbours_in_every_cell_are_not_sent_to_each(spa
     found = text.text_neighbours(vectors, 3) if sparse else dense.dense_neighbours(vectors, 3, Metric.COSINE)
     assert_same_rows(found, brute_force.neighbours(points @ points.T, 3))
     assert max(rows.count() for rows, *_ in shuffles) == len(points)
+
+
+def test_the_stored_blocks_of_a_tall_matrix_are_smaller_than_one_with_a_row_per_vector(spark, monkeypatch):
+    matrix = np.random.default_rng(0).poisson(0.5, (3000, 22))
+    monkeypatch.setattr(svd, "MAX_BROADCAST_BASIS", 0)
+    monkeypatch.setattr(swept_matrix, "SLAB_FEATURES", 8)
+    monkeypatch.setattr(swept_matrix, "STRIPE_VECTORS", 2000)
+    stored = calls_of(monkeypatch, tiled_matrix.Factor, "gram")
+    embedded = svd.svd_of_vectors(vector_frame(spark, matrix, sparse=True).repartition(2), 6)
+    found, exact = np.array([vector for _, vector in sorted(embedded.collect())]), brute_force.projection(matrix, 6)
+    np.testing.assert_allclose(found * np.sign((found * exact).sum(axis=0)), exact, atol=1e-7)
+    (last,) = stored[-1]
+    assert last.rows.selectExpr("sum(length(vector))").first()[0] < found.nbytes / 10
