@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.hashing import set_fingerprint
 from starsift.functions.ordering import best_first, comparable
-from starsift.operators.joins import broadcast_if_small, skew_join
+from starsift.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, skew_join
 from starsift.operators.neighbours.copies import Copies, Wanted
 from starsift.operators.neighbours.selection import TIE_WIDTH
 from starsift.operators.ranking import top_per_group
@@ -35,6 +35,10 @@ from starsift.workspace import concurrently, materialize, materialize_counted, m
 MAX_RARE_HOLDERS = 512
 # The postings of a vector longer than this are spread over all tasks.
 _MAX_WHOLE_PROBE = 10_000
+# A vector with up to this many crowded entries carries them along with each of its postings.
+_MAX_CARRIED = 32
+_CARRIED_DOT = """if(carried IS NULL OR m_carried IS NULL, 0D, aggregate(
+    map_keys(carried), 0D, (total, shared) -> total + carried[shared] * nvl(try_element_at(m_carried, shared), 0D)))"""
 
 # What identifies a pair of vectors and is needed to score it.
 PAIR = ("slot", "m_slot", "energy", "m_energy", "size", "m_size")
@@ -151,22 +155,23 @@ class PostingIndex:
         if champions is not None:
             # Champions only nominate a pair here; all crowded products are added afterwards.
             members = members.union(champions.withColumn("value", F.lit(0.0)).select(columns))
-        probes, members = self.postings.where("asks").select(columns), as_members(members, "feature")
-
-        def products(asking: DataFrame) -> DataFrame:
-            return skew_join(asking, members, "feature", "slot", lookup_rows=self.n_postings, key_sizes=self.crowds)
-
-        def best(of_products: DataFrame) -> DataFrame:
-            pairs = screen(of_products.groupBy(*PAIR).agg(F.expr("sum(value * m_value) AS dot")))
-            return self.ranked(self._complete(pairs))
-
-        # With all of a probe's pairs in one partition, summing and ranking them need no further
-        # shuffle. If the members are broadcast, Spark drops the second of these two as well.
-        is_short = F.col("size") <= _MAX_WHOLE_PROBE
-        of_short = best(spread(products(spread(probes.where(is_short), "slot")), "slot"))
-        if self.longest <= _MAX_WHOLE_PROBE:
-            return of_short
-        return of_short.union(best(products(spread(probes.where(~is_short), "slot", "feature"))))
+        probes = self.postings.where("asks").select(columns)
+        if self.n_crowded <= MAX_BROADCAST_ROWS:
+            return self._best_pairs(probes, members, screen)
+
+        # Looking the crowded entries up would now store and shuffle every pair several times. Only the
+        # pairs with a vector that has too many of them to carry are left to that.
+        carried, most = self._carried
+        probes, members = (
+            skew_join(side, carried, "slot", "feature", "left", key_rows=self.longest) for side in (probes, members)
+        )
+        light = F.expr(f"carried IS NULL OR size(carried) <= {_MAX_CARRIED}")
+        hits = self._best_pairs(probes.where(light), members.where(light), screen, carrying=True)
+        if most <= _MAX_CARRIED:
+            return hits
+        for asking, asked in ((probes.where(~light), members), (probes.where(light), members.where(~light))):
+            hits = hits.union(self._best_pairs(asking, asked, screen))
+        return self.ranked(hits.drop("rank"))
 
     def second_pass(self, first: DataFrame, contenders: DataFrame, screen: Screen = lambda pairs: pairs) -> DataFrame:
         """The ranked hits ``first``, and those through the crowded postings ``contenders`` that beat them."""
@@ -224,6 +229,35 @@ class PostingIndex:
         """Whether champions alone may miss a hit."""
         return self.n_crowds > 1 or self.has_signed
 
+    @cached_property
+    def _carried(self) -> tuple[DataFrame, int]:
+        """Per ``slot`` a map of its crowded entries, and the largest size. One entry too many marks a partial map."""
+        first = top_per_group(self.crowded.select("slot", "feature", "value"), ["slot"], ["feature"], _MAX_CARRIED + 1)
+        entries = F.expr("map_from_entries(sort_array(collect_list((feature, value)))) AS carried")
+        maps, sizes = materialize_measured(first.groupBy("slot").agg(entries), most=F.expr("max(size(carried))"))
+        return maps, sizes["most"] or 0
+
+    def _best_pairs(self, probes: DataFrame, members: DataFrame, screen: Screen, carrying: bool = False) -> DataFrame:
+        """Each probe's ranked best among the members that it meets; both may be ``carrying`` their crowded entries."""
+        members, pair = as_members(members, "feature"), PAIR[:4] if carrying else PAIR
+
+        def products(asking: DataFrame) -> DataFrame:
+            met = skew_join(asking, members, "feature", "slot", lookup_rows=self.n_postings, key_sizes=self.crowds)
+            return met.withColumn("crowded", F.expr(_CARRIED_DOT)) if carrying else met
+
+        def best(of_products: DataFrame) -> DataFrame:
+            dot = "sum(value * m_value) + max(crowded)" if carrying else "sum(value * m_value)"
+            pairs = screen(of_products.groupBy(*pair).agg(F.expr(f"{dot} AS dot")))
+            return self.ranked(self._hits(pairs) if carrying else self._complete(pairs))
+
+        # With all of a probe's pairs in one partition, summing and ranking them need no further
+        # shuffle. If the members are broadcast, Spark drops the second of these two as well.
+        is_short = F.col("size") <= _MAX_WHOLE_PROBE
+        of_short = best(spread(products(spread(probes.where(is_short), "slot")), "slot"))
+        if self.longest <= _MAX_WHOLE_PROBE:
+            return of_short
+        return of_short.union(best(products(spread(probes.where(~is_short), "slot", "feature"))))
+
     def _hits(self, pairs: DataFrame) -> DataFrame:
         kept = (name for name in pairs.columns if name not in PAIR)
         return pairs.where("dot > 0").selectExpr("slot", "m_slot", f"{self.measure.score} AS score", *kept)

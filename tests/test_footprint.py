@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from starsift.operators.linalg import blocks, matrices, svd, swept_matrix, tiled_matrix
-from starsift.operators.neighbours import cell_tree, dense, text
+from starsift.operators.neighbours import cell_tree, cooccurrence, dense, text
 from starsift.operators.neighbours.selection import Metric
 from tests import brute_force
-from tests.support import assert_same_rows, vector_frame
+from tests.support import assert_same_rows, entry_frame, vector_frame
 
 
 def calls_of(monkeypatch, owner, name):
@@ -44,3 +44,16 @@ def test_the_stored_blocks_of_a_tall_matrix_are_smaller_than_one_with_a_row_per_
     np.testing.assert_allclose(found * np.sign((found * exact).sum(axis=0)), exact, atol=1e-7)
     (last,) = stored[-1]
     assert last.rows.selectExpr("sum(length(vector))").first()[0] < found.nbytes / 10
+
+
+@pytest.mark.parametrize("most_carried", [3, 2], ids=["all carried", "some looked up"])
+def test_pairs_are_not_joined_to_crowded_entries_that_their_vectors_can_carry(spark, monkeypatch, most_carried):
+    for name, limit in {"MAX_RARE_HOLDERS": 15, "MAX_BROADCAST_ROWS": 0, "_MAX_CARRIED": most_carried}.items():
+        monkeypatch.setattr(cooccurrence, name, limit)
+    random = np.random.default_rng(0)
+    rated = random.random((150, 40)) < np.append([0.6, 0.5, 0.4], np.full(37, 0.03))
+    ratings, lookups = rated * random.choice([1.0, 4, 5], rated.shape), calls_of(monkeypatch, cooccurrence, "skew_join")
+    found = cooccurrence.cooccurrence_neighbours(entry_frame(spark, ratings), 4, cooccurrence.COSINE)
+    assert_same_rows(found.drop("dot"), brute_force.neighbours(brute_force.cosines(ratings), 4, positive_only=True))
+    in_first_pass = any(key == "shorter" and "bar" not in pairs.columns for pairs, _, key, *_ in lookups)
+    assert in_first_pass == (most_carried < 3)
