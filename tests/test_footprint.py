@@ -1,5 +1,7 @@
 """What the large-data routes shuffle, store and hold in memory, on inputs that are made up for these tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -57,3 +59,21 @@ def test_pairs_are_not_joined_to_crowded_entries_that_their_vectors_can_carry(sp
     assert_same_rows(found.drop("dot"), brute_force.neighbours(brute_force.cosines(ratings), 4, positive_only=True))
     in_first_pass = any(key == "shorter" and "bar" not in pairs.columns for pairs, _, key, *_ in lookups)
     assert in_first_pass == (most_carried < 3)
+
+
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_many_texts_are_not_made_dense_at_once_to_meet_an_envelope():
+    n_texts, n_terms = 8000, 2000
+    terms = np.random.default_rng(0).integers(n_terms, size=n_texts * 20)
+    texts = matrices.SparseRows.from_entries(np.arange(n_texts).repeat(20), terms, None, (n_texts, n_terms))
+    envelope = texts.maxima(np.zeros(n_texts, int))
+    products, peak = with_peak_bytes(lambda: np.vstack([block.values for block in texts.inner_products(envelope)]))
+    np.testing.assert_allclose(products, texts.times(envelope.to_dense().T))
+    assert peak < 8 * n_texts * n_terms / 5
