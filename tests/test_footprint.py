@@ -3,9 +3,10 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starsift.operators.linalg import blocks, matrices, svd, swept_matrix, tiled_matrix
+from starsift.operators.linalg import blocks, matrices, subspace, svd, swept_matrix, tiled_matrix
 from starsift.operators.neighbours import cell_tree, cooccurrence, dense, text
 from starsift.operators.neighbours.selection import Metric
 from tests import brute_force
@@ -77,3 +78,10 @@ def test_many_texts_are_not_made_dense_at_once_to_meet_an_envelope():
     products, peak = with_peak_bytes(lambda: np.vstack([block.values for block in texts.inner_products(envelope)]))
     np.testing.assert_allclose(products, texts.times(envelope.to_dense().T))
     assert peak < 8 * n_texts * n_terms / 5
+
+
+def test_random_vectors_take_little_more_memory_than_their_values():
+    keys = pa.array(np.arange(30_000))
+    rows, peak = with_peak_bytes(lambda: subspace.random_rows(keys, 80, 1))
+    assert (rows[::997] == subspace.random_rows(keys[::997], 80, 1)).all()
+    assert peak < 1.3 * rows.nbytes
