@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from starsift.operators.linalg import blocks, matrices, subspace, svd, swept_matrix, tiled_matrix
-from starsift.operators.neighbours import cell_tree, cooccurrence, dense, text
+from starsift.operators.neighbours import cell_tree, cooccurrence, dense, minhash, text
 from starsift.operators.neighbours.selection import Metric
 from tests import brute_force
 from tests.support import assert_same_rows, entry_frame, vector_frame
@@ -85,3 +85,14 @@ def test_random_vectors_take_little_more_memory_than_their_values():
     rows, peak = with_peak_bytes(lambda: subspace.random_rows(keys, 80, 1))
     assert (rows[::997] == subspace.random_rows(keys[::997], 80, 1)).all()
     assert peak < 1.3 * rows.nbytes
+
+
+def test_sets_outside_all_large_buckets_are_not_paired_by_their_elements(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "MAX_BUCKET_SIZE", 5)
+    sets, buckets = np.eye(30) + np.eye(30, k=1) > 0, np.maximum(np.arange(30) // 2, 4)
+    keys = spark.range(30).selectExpr("id", "array(greatest(id DIV 2, 4)) AS band_keys")
+    passes = calls_of(monkeypatch, cooccurrence.PostingIndex, "first_pass")
+    candidates = np.equal.outer(buckets, buckets) & ~np.eye(30, dtype=bool)
+    expected = brute_force.best_per_row(brute_force.jaccards(sets), 2, candidates & (brute_force.jaccards(sets) > 0))
+    assert_same_rows(minhash.minhash_neighbours(entry_frame(spark, sets), 2, keys), expected)
+    assert [index.postings.count() for index, *_ in passes] == [sets[:10].sum()]
