@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starsift.operators import text_features
 from starsift.operators.linalg import blocks, matrices, subspace, svd, swept_matrix, tiled_matrix
 from starsift.operators.neighbours import cell_tree, cooccurrence, dense, minhash, text
 from starsift.operators.neighbours.selection import Metric
 from tests import brute_force
-from tests.support import assert_same_rows, entry_frame, vector_frame
+from tests.support import assert_same_rows, entry_frame, frame, vector_frame
 
 
 def calls_of(monkeypatch, owner, name):
@@ -96,3 +97,15 @@ def test_sets_outside_all_large_buckets_are_not_paired_by_their_elements(spark,
     expected = brute_force.best_per_row(brute_force.jaccards(sets), 2, candidates & (brute_force.jaccards(sets) > 0))
     assert_same_rows(minhash.minhash_neighbours(entry_frame(spark, sets), 2, keys), expected)
     assert [index.postings.count() for index, *_ in passes] == [sets[:10].sum()]
+
+
+def test_terms_are_counted_in_runs_of_few_tokens_with_the_same_result(spark, monkeypatch):
+    titles = [(str(number), " ".join(f"w{number * at % 7}" for at in range(number % 9))) for number in range(200)]
+    products, scheme = frame(spark, titles, "parent_asin string, title string"), text_features.FULL_TEXT
+    products = products.selectExpr("*", "'' AS description", "'' AS features")
+    at_once = text_features.fit_tfidf(products, [], scheme).entries().toArrow()
+    monkeypatch.setattr(text_features, "_TOKENS_AT_ONCE", 10)
+    model = text_features.fit_tfidf(products, [], scheme)
+    assert_same_rows(model.entries(), at_once)
+    runs = text_features._map_documents(model.documents, lambda run: {"n": [len(run["tokens"].flatten())]}, "n bigint")
+    assert max(row.n for row in runs.collect()) < 10 + 8
