@@ -17,7 +17,7 @@ Vectors stay in long form throughout, so one with millions of entries is no spec
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +29,7 @@ from starsift.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, ske
 from starsift.operators.neighbours.copies import Copies, Wanted
 from starsift.operators.neighbours.selection import TIE_WIDTH
 from starsift.operators.ranking import top_per_group
-from starsift.workspace import concurrently, materialize, materialize_counted, materialize_measured, spread
+from starsift.workspace import concurrently, materialize, materialize_counted, materialize_measured, spread, store
 
 # A feature with more holders than this is crowded.
 MAX_RARE_HOLDERS = 512
@@ -175,7 +175,7 @@ class PostingIndex:
 
     def second_pass(self, first: DataFrame, contenders: DataFrame, screen: Screen = lambda pairs: pairs) -> DataFrame:
         """The ranked hits ``first``, and those through the crowded postings ``contenders`` that beat them."""
-        first = materialize(first)
+        first = self._stored(first)
         last = first.where(f"rank = {self.depth}")
         bars = last.select("slot", comparable("score").alias("bar"), F.expr("m_slot AS bar_slot"))
         probes = skew_join(self.crowded.where("asks"), bars, "slot", "feature", "left", lookup_rows=self.copies.n_rows)
@@ -196,11 +196,15 @@ class PostingIndex:
 
     def hand_out(self, hits: DataFrame) -> DataFrame:
         """The final lists, with ids in place of slots."""
-        names = self.slots.select("slot", "copy_key", "id")
-        # A best seller's champions are in the lists of all its buyers.
-        named = skew_join(hits, as_members(names), "m_slot", "slot", lookup_rows=self.copies.n_rows, costly=True)
-        named = named.join(broadcast_if_small(names, self.copies.n_rows), "slot")
-        return self.copies.hand_out(named.selectExpr("copy_key", "m_id AS neighbour", "score", "dot"))
+        copies, names = self.copies, self.slots.selectExpr("slot AS m_slot", "id AS neighbour")
+        # A best seller's champions are in the lists of all its buyers, and finding those keys reads the hits twice.
+        hits = hits if copies.n_rows <= MAX_BROADCAST_ROWS else self._stored(hits)
+        named = skew_join(hits, names, "m_slot", "slot", lookup_rows=copies.n_rows)
+        # Groups of copies go by their asking slot from here on: relabelling the ids is cheaper than all their hits.
+        askers = self.slots.where("asks").select("copy_key", "slot")
+        wanted = skew_join(copies.wanted, askers, "copy_key", "id", lookup_rows=copies.n_rows)
+        by_slot = replace(copies, wanted=wanted.selectExpr("id", "slot AS copy_key"))
+        return by_slot.hand_out(named.selectExpr("slot AS copy_key", "neighbour", "score", "dot"))
 
     @property
     def depth(self) -> int:
@@ -258,6 +262,10 @@ class PostingIndex:
             return of_short
         return of_short.union(best(products(spread(probes.where(~is_short), "slot", "feature"))))
 
+    def _stored(self, hits: DataFrame) -> DataFrame:
+        """Hits, computed once; those of many vectors as a compressed table."""
+        return materialize(hits) if self.copies.n_rows <= MAX_BROADCAST_ROWS else store(hits)
+
     def _hits(self, pairs: DataFrame) -> DataFrame:
         kept = (name for name in pairs.columns if name not in PAIR)
         return pairs.where("dot > 0").selectExpr("slot", "m_slot", f"{self.measure.score} AS score", *kept)

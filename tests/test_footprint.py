@@ -109,3 +109,11 @@ def test_terms_are_counted_in_runs_of_few_tokens_with_the_same_result(spark, mon
     assert_same_rows(model.entries(), at_once)
     runs = text_features._map_documents(model.documents, lambda run: {"n": [len(run["tokens"].flatten())]}, "n bigint")
     assert max(row.n for row in runs.collect()) < 10 + 8
+
+
+def test_hits_are_gathered_under_their_slot_without_a_join_to_its_fingerprint(spark, monkeypatch):
+    ratings = np.tile(np.eye(6) + 2 * np.eye(6, k=1), (5, 1))
+    handed_out = calls_of(monkeypatch, cooccurrence.Copies, "hand_out")
+    found = cooccurrence.cooccurrence_neighbours(entry_frame(spark, ratings), 3, cooccurrence.COSINE)
+    assert_same_rows(found.drop("dot"), brute_force.neighbours(brute_force.cosines(ratings), 3, positive_only=True))
+    assert [dict(hits.dtypes)["copy_key"] for _, hits in handed_out] == ["bigint"]
