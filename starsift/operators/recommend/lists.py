@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import best_first
+from starsift.operators.joins import broadcast_if_small
 from starsift.operators.ranking import Order, top_per_group
-from starsift.workspace import spread
+from starsift.workspace import materialize_counted, spread
 
 LIST_LENGTH = 10
 # No step handles a longer history than this in one piece.
@@ -33,6 +35,12 @@ class Ratings:
         """Whether one task can safely handle any user's whole history."""
         return self.longest_history <= MAX_SHORT_HISTORY
 
+    @cached_property
+    def long_histories(self) -> DataFrame:
+        """The ``user_id`` of each history that one task cannot safely handle."""
+        lengths = self.table.groupBy("user_id").count()
+        return broadcast_if_small(*materialize_counted(lengths.where(f"count > {MAX_SHORT_HISTORY}").drop("count")))
+
     @property
     def seen(self) -> DataFrame:
         """The pairs that must not be recommended."""
@@ -47,17 +55,23 @@ def pack_offers(rows: DataFrame, keys: Sequence[str], *fields: str) -> DataFrame
 def tally_unseen(offered: DataFrame, ratings: Ratings, totals: Sequence[Column]) -> DataFrame:
     """Aggregate ``totals`` per user and product over ``(user_id, offers, ...)``, without reviewed products.
 
-    Each offer is a struct with a ``parent_asin``. When every history is short, the offers move to
-    their user's partition while still packed and need no further shuffle. Otherwise they are
-    shuffled by user and product, which spreads a very active user over all tasks.
+    Each offer is a struct with a ``parent_asin``. The offers to a user with a short history move to
+    that user's partition while still packed and need no further shuffle. Only those to a very active
+    user are shuffled by user and product, which spreads them over all tasks.
     """
+
+    def tally(packed: DataFrame) -> DataFrame:
+        unpacked = packed.selectExpr("* EXCEPT (offers)", "inline_outer(offers)")
+        tallied = unpacked.groupBy("user_id", F.expr("nvl(parent_asin, reviewed) AS parent_asin")).agg(
+            *totals, F.expr("count(reviewed) AS n_reviewed")
+        )
+        return tallied.where("n_reviewed = 0").drop("n_reviewed")
+
     rows = offered.unionByName(ratings.seen.toDF("user_id", "reviewed"), allowMissingColumns=True)
-    rows = spread(rows, "user_id") if ratings.all_short else rows
-    unpacked = rows.selectExpr("* EXCEPT (offers)", "inline_outer(offers)")
-    tallied = unpacked.groupBy("user_id", F.expr("nvl(parent_asin, reviewed) AS parent_asin")).agg(
-        *totals, F.expr("count(reviewed) AS n_reviewed")
-    )
-    return tallied.where("n_reviewed = 0").drop("n_reviewed")
+    if ratings.all_short:
+        return tally(spread(rows, "user_id"))
+    short, long = (rows.join(ratings.long_histories, "user_id", how) for how in ("left_anti", "left_semi"))
+    return tally(spread(short, "user_id")).union(tally(long))
 
 
 def top_lists(candidates: DataFrame, k: int, order: Order | None = None) -> DataFrame:

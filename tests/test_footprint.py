@@ -10,6 +10,7 @@ from starsift.operators import text_features
 from starsift.operators.linalg import blocks, matrices, subspace, svd, swept_matrix, tiled_matrix
 from starsift.operators.neighbours import cell_tree, cooccurrence, dense, minhash, text
 from starsift.operators.neighbours.selection import Metric
+from starsift.operators.recommend import lists, neighbourhood
 from tests import brute_force
 from tests.support import assert_same_rows, entry_frame, frame, vector_frame
 
@@ -117,3 +118,21 @@ def test_hits_are_gathered_under_their_slot_without_a_join_to_its_fingerprint(sp
     found = cooccurrence.cooccurrence_neighbours(entry_frame(spark, ratings), 3, cooccurrence.COSINE)
     assert_same_rows(found.drop("dot"), brute_force.neighbours(brute_force.cosines(ratings), 3, positive_only=True))
     assert [dict(hits.dtypes)["copy_key"] for _, hits in handed_out] == ["bigint"]
+
+
+@pytest.fixture
+def one_long_history(spark, monkeypatch):
+    """A rating matrix in which only the first user is very active, and the same as a table."""
+    for module in (lists, neighbourhood):
+        monkeypatch.setattr(module, "MAX_SHORT_HISTORY", 10)
+    matrix = 5 * np.eye(40) + 3 * np.eye(40, k=1)
+    matrix[0, :30] = 4
+    return matrix, lists.Ratings(entry_frame(spark, matrix).toDF("user_id", "parent_asin", "rating_sum"), 30, 40)
+
+
+def test_offers_stay_packed_for_the_other_users_when_one_is_very_active(spark, monkeypatch, one_long_history):
+    (matrix, ratings), packed = one_long_history, calls_of(monkeypatch, lists, "spread")
+    neighbours = spark.range(35).selectExpr("id", "1 AS rank", "id + 5 AS neighbour", "1D AS score")
+    found, scores = neighbourhood.recommend_by_items(ratings, neighbours, 3), (matrix > 0) @ np.eye(40, k=5)
+    assert_same_rows(found, brute_force.best_per_row(scores, 3, (scores > 0) & (matrix == 0), names=found.columns))
+    assert {row.user_id for rows, _ in packed for row in rows.collect()} == set(range(1, 40))
