@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ordering import comparable, reverse_history_order
-from starsift.operators.joins import skew_join
+from starsift.operators.joins import broadcast_if_small, skew_join
 from starsift.operators.ranking import top_per_group, with_position
 from starsift.operators.recommend.lists import (
     LIST_LENGTH,
@@ -53,9 +53,18 @@ def recommend_by_users(ratings: Ratings, user_neighbours: DataFrame, k: int = LI
     """Score a product by the sum of similarity times rating over the user's neighbours."""
     links = user_neighbours.selectExpr("id AS user_id", "neighbour", "score AS similarity")
     rated = ratings.table.selectExpr("user_id AS neighbour", "parent_asin", "rating_sum")
+
+    def from_whole_histories(of_links: DataFrame, histories: DataFrame) -> DataFrame:
+        return top_lists(_weighted_ratings(of_links, histories.withColumn("page", F.lit(0)), ratings), k)
+
     if ratings.all_short:
-        return top_lists(_weighted_ratings(links, rated.withColumn("page", F.lit(0)), ratings), k)
-    return _recommend_with_long_histories(links, rated, ratings, k)
+        return from_whole_histories(links, rated)
+    # Reading histories in part stores every candidate, so it is kept to the users who have a long one as a neighbour.
+    long = ratings.long_histories.toDF("neighbour")
+    affected, n_affected = materialize_counted(links.join(long, "neighbour", "left_semi").select("user_id").distinct())
+    plain, others = (links.join(broadcast_if_small(affected, n_affected), "user_id", how) for how in ("anti", "semi"))
+    lists = from_whole_histories(plain, rated.join(long, "neighbour", "left_anti"))
+    return lists.union(_recommend_with_long_histories(others, rated, ratings, k)) if n_affected else lists
 
 
 def _weighted_ratings(links: DataFrame, rated: DataFrame, ratings: Ratings) -> DataFrame:

@@ -136,3 +136,12 @@ def test_offers_stay_packed_for_the_other_users_when_one_is_very_active(spark, m
     found, scores = neighbourhood.recommend_by_items(ratings, neighbours, 3), (matrix > 0) @ np.eye(40, k=5)
     assert_same_rows(found, brute_force.best_per_row(scores, 3, (scores > 0) & (matrix == 0), names=found.columns))
     assert {row.user_id for rows, _ in packed for row in rows.collect()} == set(range(1, 40))
+
+
+def test_candidates_are_stored_only_for_the_neighbours_of_a_very_active_user(spark, monkeypatch, one_long_history):
+    matrix, ratings = one_long_history
+    in_part = calls_of(monkeypatch, neighbourhood, "_recommend_with_long_histories")
+    neighbours = spark.range(1, 40).selectExpr("id", "1 AS rank", "id - 1 AS neighbour", "1D AS score")
+    found, scores = neighbourhood.recommend_by_users(ratings, neighbours, 3), np.eye(40, k=-1) @ matrix
+    assert_same_rows(found, brute_force.best_per_row(scores, 3, (scores > 0) & (matrix == 0), names=found.columns))
+    assert [row.user_id for links, *_ in in_part for row in links.collect()] == [1]
