@@ -8,7 +8,7 @@ import pytest
 
 from starsift.operators import text_features
 from starsift.operators.linalg import blocks, matrices, subspace, svd, swept_matrix, tiled_matrix
-from starsift.operators.neighbours import cell_tree, cooccurrence, dense, minhash, text
+from starsift.operators.neighbours import cell_tree, cooccurrence, dense, minhash, standing_lists, text
 from starsift.operators.neighbours.selection import Metric
 from starsift.operators.recommend import lists, neighbourhood
 from tests import brute_force
@@ -145,3 +145,16 @@ def test_candidates_are_stored_only_for_the_neighbours_of_a_very_active_user(spa
     found, scores = neighbourhood.recommend_by_users(ratings, neighbours, 3), np.eye(40, k=-1) @ matrix
     assert_same_rows(found, brute_force.best_per_row(scores, 3, (scores > 0) & (matrix == 0), names=found.columns))
     assert [row.user_id for links, *_ in in_part for row in links.collect()] == [1]
+
+
+def unit_points(n_points, width):
+    return matrices.DenseRows(np.random.default_rng(0).random((n_points, width))).normalized().values
+
+
+def test_a_merge_stores_each_list_entry_once_and_compressed(spark, monkeypatch):
+    points = unit_points(40, 6)
+    vectors = vector_frame(spark, points, sparse=True)
+    standing = standing_lists.StandingLists.search(vectors.where("id < 30"), 3, 1)
+    plain, compressed = (calls_of(monkeypatch, standing_lists, name) for name in ("materialize", "store"))
+    assert_same_rows(standing.merge(vectors.where("id >= 30")).lists, brute_force.neighbours(points @ points.T, 4))
+    assert not plain and sum(rows.count() for (rows,) in compressed) == 4 * len(points)
