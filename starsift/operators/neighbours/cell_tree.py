@@ -8,7 +8,8 @@ the best score that any of them might reach.
 A probe first searches its own cell, and the last of its hits there becomes its *bar*. After that it enters
 just those cells and leaves whose envelope reaches the bar. They may be nearly all, so the exact search
 sends no probe to them: it stays in its task, which reads the stored cells in turn and keeps only the best
-hits so far. Where envelopes rule out little, that costs comparisons, but neither memory nor disk.
+hits so far. Where envelopes rule out little, that costs comparisons, but neither memory nor disk. If most
+members ask, the stored cells serve as the blocks of probes too, so a vector is packed just once.
 
 Where a few misses are acceptable, a probe goes down from the root, one Spark stage per level, and is sent
 to a fixed number of cells, the most promising. No level is broadcast or collected, and a much visited node
@@ -34,6 +35,7 @@ from starsift.operators.linalg.blocks import (
     Pack,
     by_number,
     map_batches,
+    map_packs,
     map_tiles,
     pack_cells,
     rows_per_cell,
@@ -58,6 +60,7 @@ _CELLS_PER_PACK = 4
 # If some of a cell's visitors show that more than this share of its leaves are within reach, it is scored at once.
 _MAX_LEAF_SHARE = 0.1
 _SCOUTS = 64
+_PROBE = ("id", "copy_key", "vector")
 
 
 class Geometry(Protocol):
@@ -95,17 +98,34 @@ def exact_hits(
 ) -> DataFrame:
     """Hits ``(copy_key, neighbour, score)`` that include the best of each probe of the index.
 
-    ``strangers`` are probes from elsewhere, with their number, to be used instead. ``comparisons`` is
-    told how many vectors, centres and envelopes each vector has met.
+    ``strangers`` are probes from elsewhere, with their number, to be used instead. If they bring a ``bar``,
+    they need no cell of their own. ``comparisons`` is told how many vectors, centres and envelopes each vector has met.
     """
     probes, n_probes = strangers or (index.probes, index.n_probes)
     kernels = _Kernels(layout.geometry, search, LEAF_ROWS, comparisons)
     if min(n_probes, index.n_members) < MIN_PRUNED_ROWS:
         kernels.count(n_probes * index.n_members)
         return search_tiles(probes, index.members, [(n_probes, index.n_members)], search)
-    tree = _CellTree.build(index, layout, kernels)
-    at_home = tree.descend(probes, n_probes, kernels.best_child) if strangers else tree.members.where("asks")
-    return tree.sweep(at_home, n_probes)
+    if strangers and "bar" not in probes.columns:
+        tree = _CellTree.build(index, layout, kernels)
+        members, sizes = tree.members, tree.sizes
+        probes = tree.with_bars(tree.descend(probes, n_probes, kernels.best_child))
+    else:
+        members, n_cells = _in_cells(index, layout, kernels)
+        sizes = rows_per_cell(members, n_cells)
+
+    n_slots, shard_rows = task_slots(members.sparkSession), _CELLS_PER_PACK * CELL_ROWS
+    n_blocks = n_slots * math.ceil(n_probes / shard_rows / n_slots)
+    n_stripes, schema = math.ceil(index.n_members / (FAN_OUT * CELL_ROWS)), hit_schema(probes, members, search)
+    if not strangers and 2 * n_probes > index.n_members:
+        shards = pack_cells(members, sizes, max(math.ceil(index.n_members / n_blocks), shard_rows // 2), kernels.shard)
+        return sweep_packs(shards, shards, n_stripes, kernels.sweep_members, schema)
+
+    shards = pack_cells(members, sizes, shard_rows, kernels.shard)
+    if not strangers:
+        probes = map_packs(shards, kernels.askers, f"{schema_of(members, *_PROBE)}, bar double")
+    blocks = pack_cells(probes.selectExpr(*_PROBE, "bar", "0 AS cell"), [n_probes], math.ceil(n_probes / n_blocks))
+    return sweep_packs(blocks, shards, n_stripes, kernels.sweep, schema)
 
 
 def approximate_hits(
@@ -143,6 +163,13 @@ def approximate_hits(
     return tree.finish(first, most_promising(visits, n_visits))
 
 
+def _in_cells(index: VectorIndex, layout: Layout, kernels: _Kernels) -> tuple[DataFrame, int]:
+    """The members with their ``cell``, and the number of cells."""
+    n_cells = min(math.ceil(index.n_members / max(CELL_ROWS, 4 * kernels.search.k)), layout.max_cells)
+    kernels.count(index.n_members * kernels.geometry.placing_cost(n_cells))
+    return layout.arrange(index.members, index.n_members, n_cells), n_cells
+
+
 class _Level(NamedTuple):
     """Envelopes ``(id, vector, cell)``, where the ids count up to ``n_nodes`` and ``cell`` is the parent."""
 
@@ -179,30 +206,19 @@ class _CellTree:
     @classmethod
     def build(cls, index: VectorIndex, layout: Layout, kernels: _Kernels) -> _CellTree:
         geometry, metric = kernels.geometry, kernels.search.metric
-        n_cells = min(math.ceil(index.n_members / max(CELL_ROWS, 4 * kernels.search.k)), layout.max_cells)
-        members = materialize(layout.arrange(index.members, index.n_members, n_cells))
-        kernels.count(index.n_members * geometry.placing_cost(n_cells))
+        arranged, n_cells = _in_cells(index, layout, kernels)
+        members = materialize(arranged)
         levels = [_Level.around(members, n_cells, lambda vectors: geometry.outline(metric.rows(vectors)))]
         while levels[0].n_nodes > FAN_OUT:
             levels.insert(0, _Level.around(levels[0].envelopes, math.ceil(levels[0].n_nodes / FAN_OUT)))
         return cls(members, rows_per_cell(members, n_cells), levels, kernels)
 
-    def sweep(self, at_home: DataFrame, n_probes: int) -> DataFrame:
-        """The best hits of probes in each stripe of ``FAN_OUT`` cells, if they reach the bar of their own ``cell``."""
-        spark, kernels, tiles = at_home.sparkSession, self.kernels, self._tile_sizes(at_home)
-        members, shard_rows = self.members.drop("copy_key", "asks"), _CELLS_PER_PACK * CELL_ROWS
-        kernels.count(sum(n_visitors * size for n_visitors, size in tiles))
+    def with_bars(self, at_home: DataFrame) -> DataFrame:
+        """The probes with the ``bar`` that their own ``cell`` gives them."""
+        members, tiles = self.members.drop("copy_key", "asks"), self._tile_sizes(at_home)
+        self.kernels.count(sum(n_visitors * size for n_visitors, size in tiles))
         schema = f"{schema_of(at_home, 'copy_key')}, score double"
-        barred = self._barred(at_home, map_tiles(at_home, members, tiles, kernels.last_hits, schema))
-        n_blocks = task_slots(spark) * math.ceil(n_probes / shard_rows / task_slots(spark))
-        probes, n_at_home = barred.withColumnRenamed("home", "cell"), [n_visitors for n_visitors, _ in tiles]
-        blocks, shards = concurrently(
-            spark,
-            lambda: pack_cells(probes, n_at_home, math.ceil(n_probes / n_blocks)),
-            lambda: pack_cells(members, self.sizes, shard_rows, kernels.shard),
-        )
-        n_stripes = math.ceil(sum(self.sizes) / (FAN_OUT * CELL_ROWS))
-        return sweep_packs(blocks, shards, n_stripes, kernels.sweep, hit_schema(at_home, members, kernels.search))
+        return self._barred(at_home, map_tiles(at_home, members, tiles, self.kernels.last_hits, schema))
 
     def begin(self, at_home: DataFrame, n_probes: int) -> tuple[DataFrame, DataFrame]:
         """The hits of probes in their own ``cell``, and their visits to all others that may hold better ones."""
@@ -235,9 +251,9 @@ class _CellTree:
         """The probes with their ``home`` cell and their ``bar``: the worst of their last hits, if they have any."""
         lowest_wins = self.kernels.search.metric.lowest_wins
         reached = last_hits.groupBy("copy_key").agg((F.max if lowest_wins else F.min)("score").alias("reached"))
-        given = F.col("bar") if "bar" in at_home.columns else F.lit(math.inf if lowest_wins else -math.inf)
+        no_bar = F.lit(math.inf if lowest_wins else -math.inf)
         return at_home.join(reached, "copy_key", "left").select(
-            "id", "copy_key", "vector", F.col("cell").alias("home"), F.coalesce("reached", given).alias("bar")
+            "id", "copy_key", "vector", F.col("cell").alias("home"), F.coalesce("reached", no_bar).alias("bar")
         )
 
     def _tile_sizes(self, visits: DataFrame) -> list[tuple[int, int]]:
@@ -269,8 +285,7 @@ class _Kernels:
     def last_hits(self, probes: pa.Table, members: pa.Table) -> pa.Table:
         """The score that ends the list of each probe for which these members fill one."""
         left, right = (self.search.metric.rows(side["vector"]) for side in (probes, members))
-        given = probes["bar"].to_numpy() if "bar" in probes.column_names else None
-        probe, score = self._ends(self.search.rankings(left, right, given))
+        probe, score = self._ends(self.search.rankings(left, right, None))
         return pa.table({"copy_key": probes["copy_key"].take(probe), "score": score})
 
     def search_leaves(self, probes: pa.Table, members: pa.Table) -> pa.Table:
@@ -287,13 +302,32 @@ class _Kernels:
             inside = members.filter(cells == cell).sort_by("id")
             leaves, envelopes = self._leaves(inside, self.search.metric.rows(inside["vector"]))
             outlines.append(envelopes.maxima(np.zeros(len(envelopes), int)).to_arrow())
-            tables.append(inside.select(["id", "vector"]).append_column("leaf", [leaves]))
+            tables.append(inside.select([*_PROBE, "asks"]).append_column("leaf", [leaves]))
             tables.append(pa.table({"vector": envelopes.to_arrow()}))
         return [pa.table({"vector": pa.concat_arrays(outlines)}), *tables]
 
+    def askers(self, shard: Pack) -> pa.Table:
+        """The probes among the members of a shard, with the ``bar`` that their own cell gives them."""
+        metric, parts = self.search.metric, []
+        for members in shard[1::2]:
+            probes = members.filter(members["asks"]).select(_PROBE)
+            bars = np.full(len(probes), np.inf if metric.lowest_wins else -np.inf)
+            if len(probes):
+                self.count(len(probes) * len(members))
+                left, right = (metric.rows(side["vector"]) for side in (probes, members))
+                np.put(bars, *self._ends(self.search.rankings(left, right, None)))
+            parts.append(probes.append_column("bar", [bars]))
+        return pa.concat_tables(parts)
+
+    def sweep_members(self, shard: Pack, shards: Iterator[Pack]) -> pa.Table:
+        """Like :meth:`sweep`, for the :meth:`askers` of a shard."""
+        return self.sweep([self.askers(shard).combine_chunks()], shards)
+
     def sweep(self, block: Pack, shards: Iterator[Pack]) -> pa.Table:
         """The best hits of a block of probes in any number of shards. Bars rise whenever the lists are cut back."""
         search, (probes,) = self.search, block
+        if not len(probes):
+            return search.hits(probes, probes, [])
         left, bars = search.metric.rows(probes["vector"]), probes["bar"].to_numpy().copy()
         found, ids, n_ids, n_fresh = [], [], 0, 0
         for outlines, *tables in shards:

@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from starsift.operators import text_features
@@ -158,3 +159,32 @@ def test_a_merge_stores_each_list_entry_once_and_compressed(spark, monkeypatch):
     plain, compressed = (calls_of(monkeypatch, standing_lists, name) for name in ("materialize", "store"))
     assert_same_rows(standing.merge(vectors.where("id >= 30")).lists, brute_force.neighbours(points @ points.T, 4))
     assert not plain and sum(rows.count() for (rows,) in compressed) == 4 * len(points)
+
+
+@pytest.fixture
+def small_cells(monkeypatch):
+    for name, limit in {"MIN_PRUNED_ROWS": 20, "CELL_ROWS": 20, "LEAF_ROWS": 10}.items():
+        monkeypatch.setattr(cell_tree, name, limit)
+
+
+def test_a_search_at_several_widths_deals_each_vector_out_once(spark, monkeypatch, small_cells):
+    points, shuffles = unit_points(150, 6), calls_of(monkeypatch, blocks, "by_number")
+    found = dense.neighbours_at_widths(vector_frame(spark, points), 3, [2, 6])
+    expected = brute_force.neighbours(brute_force.distances(points[:, :2]), 3, lowest_wins=True)
+    assert_same_rows(found.where("dim = 2").drop("dim"), expected)
+    assert sum(rows.count() for rows, *_ in shuffles) == len(points)
+
+
+def test_a_search_for_some_ids_deals_out_only_those_a_second_time(spark, monkeypatch, small_cells):
+    points, shuffles = unit_points(150, 6), calls_of(monkeypatch, blocks, "by_number")
+    found = dense.dense_neighbours(vector_frame(spark, points), 3, Metric.COSINE, only=range(30))
+    assert_same_rows(found, brute_force.neighbours(points @ points.T, 3).filter(pc.field("id") < 30))
+    assert sum(rows.count() for rows, *_ in shuffles) == len(points) + 30
+
+
+def test_texts_that_bring_a_bar_are_sent_to_no_cell(spark, monkeypatch, small_cells):
+    (new, known), shuffles = np.split(unit_points(150, 6), [40]), calls_of(monkeypatch, blocks, "by_number")
+    queries = vector_frame(spark, new, sparse=True).selectExpr("*", "0.96D AS bar")
+    found = text.text_matches(queries, vector_frame(spark, known, sparse=True), 3)
+    assert_same_rows(found, brute_force.best_per_row(new @ known.T, 3, new @ known.T >= 0.96))
+    assert sum(rows.count() for rows, *_ in shuffles) == len(new) + len(known)
