@@ -188,3 +188,18 @@ def test_texts_that_bring_a_bar_are_sent_to_no_cell(spark, monkeypatch, small_ce
     found = text.text_matches(queries, vector_frame(spark, known, sparse=True), 3)
     assert_same_rows(found, brute_force.best_per_row(new @ known.T, 3, new @ known.T >= 0.96))
     assert sum(rows.count() for rows, *_ in shuffles) == len(new) + len(known)
+
+
+@pytest.mark.parametrize("by_items", [True, False], ids=["items", "users"])
+def test_offers_are_sent_once_for_all_neighbourhood_sizes(spark, monkeypatch, one_long_history, by_items):
+    (matrix, ratings), sent = one_long_history, calls_of(monkeypatch, neighbourhood, "_lists_by_size")
+    ranks = spark.range(40).selectExpr("id", "explode(array(1, 2, 3)) AS rank")
+    neighbours = ranks.selectExpr("*", "id - 2 * rank AS neighbour", "1D / rank AS score").where("neighbour >= 0")
+    by_size = neighbourhood.item_lists_by_size if by_items else neighbourhood.user_lists_by_size
+    found = by_size(ratings, neighbours, [1, 3], 15).toArrow()
+    for size in (1, 3):
+        weights = sum(np.eye(40, k=-2 * rank) / rank for rank in range(1, size + 1))
+        scores = (matrix > 0) @ weights if by_items else weights @ matrix
+        expected = brute_force.best_per_row(scores, 15, (scores > 0) & (matrix == 0), names=found.column_names[:4])
+        assert_same_rows(found.filter(pc.field("size") == size).drop_columns("size"), expected)
+    assert len(sent) == 1
