@@ -1,5 +1,6 @@
 """What the large-data routes shuffle, store and hold in memory, on inputs that are made up for these tests."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from starsift.operators import text_features
+from starsift.operators import joins, text_features
 from starsift.operators.linalg import blocks, matrices, subspace, svd, swept_matrix, tiled_matrix
 from starsift.operators.neighbours import cell_tree, cooccurrence, dense, minhash, standing_lists, text
 from starsift.operators.neighbours.selection import Metric
@@ -203,3 +204,17 @@ def test_offers_are_sent_once_for_all_neighbourhood_sizes(spark, monkeypatch, on
         expected = brute_force.best_per_row(scores, 15, (scores > 0) & (matrix == 0), names=found.column_names[:4])
         assert_same_rows(found.filter(pc.field("size") == size).drop_columns("size"), expected)
     assert len(sent) == 1
+
+
+def test_lists_are_packed_in_the_shuffle_that_brings_them_to_their_voters(spark, monkeypatch, capsys):
+    for name, limit in {"HARMLESS_KEY_ROWS": 0, "ROWS_PER_SALT": 5}.items():
+        monkeypatch.setattr(joins, name, limit)
+    voters = spark.range(30).selectExpr("id AS user_id", "greatest(id - 20, 0) AS id")
+    ranks = spark.range(10).selectExpr("id", "explode(array(1, 2)) AS rank")
+    neighbours = ranks.selectExpr("*", "id + rank AS neighbour").repartition(3)
+    ratings = lists.Ratings(voters.toDF("user_id", "parent_asin"), 1, 30)
+    found = neighbourhood.recommend_by_content(voters, ratings, neighbours)
+    expected = [(user, rank, max(user - 20, 0) + rank, 1, rank) for user in range(30) for rank in (1, 2)]
+    found.explain()
+    assert not re.search(r"hashpartitioning\(id#\w+, \d", capsys.readouterr().out)
+    assert sorted(found.collect()) == expected
