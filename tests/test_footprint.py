@@ -10,7 +10,7 @@ import pytest
 
 from starsift.operators import joins, text_features
 from starsift.operators.linalg import blocks, matrices, subspace, svd, swept_matrix, tiled_matrix
-from starsift.operators.neighbours import cell_tree, cooccurrence, dense, minhash, standing_lists, text
+from starsift.operators.neighbours import cell_tree, cooccurrence, copies, dense, index, minhash, standing_lists, text
 from starsift.operators.neighbours.selection import Metric
 from starsift.operators.recommend import lists, neighbourhood
 from tests import brute_force
@@ -218,3 +218,15 @@ def test_lists_are_packed_in_the_shuffle_that_brings_them_to_their_voters(spark,
     found.explain()
     assert not re.search(r"hashpartitioning\(id#\w+, \d", capsys.readouterr().out)
     assert sorted(found.collect()) == expected
+
+
+@pytest.mark.parametrize("only", [None, range(5, 50)], ids=["all ids", "some ids"])
+def test_only_vectors_with_a_copy_are_shuffled_and_stored_again(spark, monkeypatch, small_cells, only):
+    monkeypatch.setattr(copies, "MIN_SIFTED_ROWS", 0)
+    points = unit_points(120, 6)
+    points[:10] = points[0]
+    ranked, stored = calls_of(monkeypatch, copies, "materialize"), calls_of(monkeypatch, index, "materialize_measured")
+    found = dense.dense_neighbours(vector_frame(spark, points), 3, Metric.COSINE, only)
+    expected = brute_force.neighbours(points @ points.T, 3)
+    assert_same_rows(found, expected.filter(pc.field("id").isin(only or range(120))))
+    assert not stored and [rows.count() for (rows,) in ranked] == [4]
