@@ -10,7 +10,17 @@ import pytest
 
 from starsift.operators import joins, text_features
 from starsift.operators.linalg import blocks, matrices, subspace, svd, swept_matrix, tiled_matrix
-from starsift.operators.neighbours import cell_tree, cooccurrence, copies, dense, index, minhash, standing_lists, text
+from starsift.operators.neighbours import (
+    cell_tree,
+    cooccurrence,
+    copies,
+    dense,
+    index,
+    minhash,
+    pivots,
+    standing_lists,
+    text,
+)
 from starsift.operators.neighbours.selection import Metric
 from starsift.operators.recommend import lists, neighbourhood
 from tests import brute_force
@@ -230,3 +240,12 @@ def test_only_vectors_with_a_copy_are_shuffled_and_stored_again(spark, monkeypat
     expected = brute_force.neighbours(points @ points.T, 3)
     assert_same_rows(found, expected.filter(pc.field("id").isin(only or range(120))))
     assert not stored and [rows.count() for (rows,) in ranked] == [4]
+
+
+def test_the_sample_for_pivots_is_drawn_without_moving_vectors(spark, monkeypatch):
+    monkeypatch.setattr(pivots, "_LEAST_SAMPLE", 20)
+    vectors = vector_frame(spark, unit_points(100, 4))
+    expected = [row.vector for row in pivots.seeded_sample(vectors, "id", 20).orderBy("position").collect()]
+    draws = calls_of(monkeypatch, pivots, "seeded_sample")
+    np.testing.assert_array_equal(pivots.sample_for_pivots(vectors, Metric.EUCLIDEAN, 1), expected)
+    assert [rows.columns for rows, *_ in draws] == [["id"]]
