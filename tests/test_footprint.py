@@ -249,3 +249,14 @@ def test_the_sample_for_pivots_is_drawn_without_moving_vectors(spark, monkeypatc
     draws = calls_of(monkeypatch, pivots, "seeded_sample")
     np.testing.assert_array_equal(pivots.sample_for_pivots(vectors, Metric.EUCLIDEAN, 1), expected)
     assert [rows.columns for rows, *_ in draws] == [["id"]]
+
+
+@pytest.mark.parametrize("sparse", [True, False], ids=["texts", "latent vectors"])
+def test_a_few_probes_meet_the_members_where_those_are_stored(spark, monkeypatch, sparse):
+    monkeypatch.setattr(copies, "MIN_SIFTED_ROWS", 0)
+    monkeypatch.setattr(index, "MIN_SCANNED_MEMBERS", 0)
+    points, shuffles = unit_points(120, 6), calls_of(monkeypatch, blocks, "by_number")
+    vectors, few = vector_frame(spark, points, sparse).repartition(3), range(5)
+    found = text.text_neighbours(vectors, 3, few) if sparse else dense.dense_neighbours(vectors, 3, Metric.COSINE, few)
+    assert_same_rows(found, brute_force.neighbours(points @ points.T, 3).filter(pc.field("id") < 5))
+    assert not shuffles
