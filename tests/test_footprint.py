@@ -22,7 +22,7 @@ from starsift.operators.neighbours import (
     text,
 )
 from starsift.operators.neighbours.selection import Metric
-from starsift.operators.recommend import lists, neighbourhood
+from starsift.operators.recommend import lists, neighbourhood, routing, split, study
 from tests import brute_force
 from tests.support import assert_same_rows, entry_frame, frame, vector_frame
 
@@ -260,3 +260,28 @@ def test_a_few_probes_meet_the_members_where_those_are_stored(spark, monkeypatch
     found = text.text_neighbours(vectors, 3, few) if sparse else dense.dense_neighbours(vectors, 3, Metric.COSINE, few)
     assert_same_rows(found, brute_force.neighbours(points @ points.T, 3).filter(pc.field("id") < 5))
     assert not shuffles
+
+
+@pytest.fixture
+def small_study(spark):
+    """A train matrix with many ties, and its study. The user ``u007`` has row 7."""
+    matrix = 5.0 * (np.random.default_rng(0).random((30, 12)) < 0.2)
+    matrix[np.arange(30), np.arange(30) % 12] = 5
+    user = "format_string('u%03d', id) AS user_id"
+    columns = (user, "feature AS parent_asin", "value AS rating", "13 * id + feature AS line_no", "feature AS ts")
+    rated = entry_frame(spark, np.column_stack([matrix, np.ones(30)])).selectExpr(*columns)
+    return matrix, study.Study(split.split_by_time(rated), None, study.Settings(k=3, neighbours=4))
+
+
+def user_based_lists(matrix):
+    table, weights = brute_force.neighbours(brute_force.cosines(matrix), 4, positive_only=True), np.zeros((30, 30))
+    weights[table["id"], table["neighbour"]] = table["score"]
+    scores, names = weights @ matrix, ("user_id", "rank", "parent_asin", "score")
+    best = brute_force.best_per_row(scores, 3, (scores > 0) & (matrix == 0), names=names)
+    return best.set_column(0, "user_id", [[f"u{row:03d}" for row in best["user_id"].to_pylist()]])
+
+
+def test_the_user_based_model_holds_numbers_and_its_lists_have_ids(small_study):
+    matrix, fitted = small_study
+    assert_same_rows(fitted.recommend(routing.USER_KNN), user_based_lists(matrix))
+    assert "string" not in dict(fitted.user_neighbours.dtypes).values()
