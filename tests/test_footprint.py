@@ -17,6 +17,7 @@ from starsift.operators.neighbours import (
     dense,
     index,
     minhash,
+    pairing,
     pivots,
     standing_lists,
     text,
@@ -285,3 +286,21 @@ def test_the_user_based_model_holds_numbers_and_its_lists_have_ids(small_study):
     matrix, fitted = small_study
     assert_same_rows(fitted.recommend(routing.USER_KNN), user_based_lists(matrix))
     assert "string" not in dict(fitted.user_neighbours.dtypes).values()
+
+
+@pytest.mark.parametrize("most_rare", [15, 150], ids=["signed ratings of best sellers", "sets without any"])
+def test_pairs_of_many_vectors_are_formed_in_the_tasks_that_rank_them(spark, monkeypatch, most_rare):
+    for name, limit in {"MAX_RARE_HOLDERS": most_rare, "MAX_BROADCAST_ROWS": 0, "_MAX_WHOLE_PROBE": 20}.items():
+        monkeypatch.setattr(cooccurrence, name, limit)
+    monkeypatch.setattr(pairing, "_PAIRS_AT_ONCE", 50)
+    random = np.random.default_rng(1)
+    rated = random.random((150, 40)) < np.append([0.6, 0.5, 0.4], np.full(37, 0.03))
+    rated[7] = True
+    ratings, measure, scores = rated, cooccurrence.JACCARD, brute_force.jaccards
+    if most_rare < len(rated):
+        ratings = rated * random.choice([-3, 2.5, 5, 5], rated.shape)
+        measure, scores = cooccurrence.COSINE, brute_force.cosines
+    shuffles = calls_of(monkeypatch, cooccurrence, "spread")
+    found = cooccurrence.cooccurrence_neighbours(entry_frame(spark, ratings), 4, measure)
+    assert_same_rows(found.drop("dot"), brute_force.neighbours(scores(ratings), 4, positive_only=True))
+    assert not any("m_slot" in rows.columns for rows, *_ in shuffles)
