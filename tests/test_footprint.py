@@ -304,3 +304,12 @@ def test_pairs_of_many_vectors_are_formed_in_the_tasks_that_rank_them(spark, mon
     found = cooccurrence.cooccurrence_neighbours(entry_frame(spark, ratings), 4, measure)
     assert_same_rows(found.drop("dot"), brute_force.neighbours(scores(ratings), 4, positive_only=True))
     assert not any("m_slot" in rows.columns for rows, *_ in shuffles)
+
+
+def test_routing_stores_the_neighbours_of_warm_users_only(monkeypatch, small_study):
+    (matrix, fitted), stored = small_study, calls_of(monkeypatch, study, "store")
+    warm, expected = np.flatnonzero((matrix > 0).sum(axis=1) >= 3), user_based_lists(matrix).drop_columns("score")
+    routed = routing.list_entries(fitted.routed([routing.POPULARITY, routing.USER_KNN])).where("source = 'model'")
+    of_warm = pc.field("user_id").isin([f"u{row:03d}" for row in warm])
+    assert_same_rows(routed.select(expected.column_names), expected.filter(of_warm))
+    assert [rows.select("id").distinct().count() for (rows,) in stored if "neighbour" in rows.columns] == [len(warm)]
