@@ -19,6 +19,7 @@ from starsift.operators.neighbours import (
     minhash,
     pairing,
     pivots,
+    quantised,
     standing_lists,
     text,
 )
@@ -313,3 +314,13 @@ def test_routing_stores_the_neighbours_of_warm_users_only(monkeypatch, small_stu
     of_warm = pc.field("user_id").isin([f"u{row:03d}" for row in warm])
     assert_same_rows(routed.select(expected.column_names), expected.filter(of_warm))
     assert [rows.select("id").distinct().count() for (rows,) in stored if "neighbour" in rows.columns] == [len(warm)]
+
+
+def test_only_the_most_promising_of_the_scanned_lists_leave_a_task(spark, monkeypatch):
+    monkeypatch.setattr(quantised, "SHARD_CODES", 30)
+    monkeypatch.setattr(quantised, "STRIPE_CODES", 200)
+    vectors = index.VectorIndex.build(vector_frame(spark, unit_points(400, 8)), 3)
+    filed = quantised.InvertedLists.build(vectors, Metric.COSINE)
+    few, every = (sorted(filed.promising(vectors.probes, 20, n_kept, 1).collect()) for n_kept in (2, 20))
+    assert len(few) == 400 and [row.cells[:2] for row in few] == [row.cells[:2] for row in every]
+    assert max(len(row.cells) for row in few) <= 5 and min(len(row.cells) for row in every) == 20
