@@ -35,6 +35,11 @@ class Covering:
         bases = np.array_split(_rotation(width, random), n_parts, axis=1)
         return cls([(basis, _even_directions(basis.shape[1], n_axes, random)) for basis in bases])
 
+    @property
+    def n_directions(self) -> int:
+        """The directions of each part, and so the base in which a cap's number names one of each."""
+        return self.parts[-1][1].shape[1]
+
     @property
     def placing_cost(self) -> int:
         """The multiplications that it takes to place a vector, counted in comparisons of whole vectors."""

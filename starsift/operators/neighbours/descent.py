@@ -28,7 +28,7 @@ from starsift.functions.ordering import best_first
 from starsift.operators.joins import skew_join
 from starsift.operators.linalg.blocks import by_number, map_batches, schema_of
 from starsift.operators.linalg.matrices import DenseRows, as_lists, squared_distances
-from starsift.operators.neighbours.caps import CAPS_PER_COVERING, Covering
+from starsift.operators.neighbours.caps import CAPS_PER_COVERING, MAX_DIRECTIONS, Covering
 from starsift.operators.neighbours.index import VectorIndex
 from starsift.operators.neighbours.selection import TIE_WIDTH, Metric, TileSearch
 from starsift.operators.neighbours.trials import Trial
@@ -50,6 +50,8 @@ _CAP_ROWS_PER_LINK = 3
 # The neighbours still missing are the harder ones, so a round of caps is planned this much larger.
 _HEADROOM = 1.15
 _LEAST_MISSED = 1e-4
+# Circles whose numbers differ only in so many last bits meet in one bucket.
+_SIBLING_BITS = MAX_DIRECTIONS.bit_length()
 
 
 def graph_hits(
@@ -62,7 +64,8 @@ def graph_hits(
     nodes, n_nodes = index.probes.select("id", "vector"), index.n_probes
     trial = Trial.draw(nodes, n_nodes, search)
     centre = search.metric.rows(trial.probes.toArrow().sort_by("copy_key")["vector"]).values.mean(axis=0)
-    graph = _Graph(nodes, n_nodes, centre, search, _true_bars(trial, search.metric), comparisons)
+    are_floats = nodes.where("vector != cast(cast(vector AS array<float>) AS array<double>)").isEmpty()
+    graph = _Graph(nodes, n_nodes, centre, search, _true_bars(trial, search.metric), comparisons, are_floats)
     n_true, progress = trial.n_probes * (min(search.k, n_nodes) - 1), Progress(trial.needed_for(recall))
 
     degree, links, stalled = search.k + SPARE_LINKS, None, True
@@ -142,6 +145,8 @@ class _Graph:
     search: TileSearch
     true_bars: DataFrame
     comparisons: Accumulator | None
+    # Whether single precision holds every value exactly, so that the vectors can travel in it.
+    are_floats: bool = False
 
     def random_circles(self, degree: int, seed: int) -> DataFrame:
         """Two random divisions of all nodes, which together connect them."""
@@ -150,7 +155,10 @@ class _Graph:
         return self.nodes.selectExpr(f"explode(array({', '.join(drawn)})) AS circle", "id", "true AS is_new")
 
     def cap_circles(self, degree: int, n_coverings: int, seed: int) -> DataFrame:
-        """The nodes in each cap of new coverings around the centre. A crowded cap is divided at random."""
+        """The nodes in each cap of new coverings around the centre. A crowded cap is divided at random.
+
+        Caps that differ only in their last direction share many nodes, so their circles are siblings.
+        """
         metric, centre, size = self.search.metric, self.centre, _CAP_ROWS_PER_LINK * degree
         n_caps = math.ceil(self.n_nodes * CAPS_PER_COVERING / size)
         coverings = [Covering.draw(len(centre), n_caps, [seed, number]) for number in range(n_coverings)]
@@ -166,7 +174,9 @@ class _Graph:
         seats = placed.selectExpr("explode(caps) AS cap", "id")
         sizes = seats.groupBy("cap").agg(F.expr(f"count(*) DIV {size} AS n_circles"))
         crowded, n_crowded = materialize_counted(sizes.where("n_circles > 1"))
-        circle = f"xxhash64(cap, pmod(xxhash64({seed}, cap, id), nvl(n_circles, 1))) AS circle"
+        last = f"cap DIV {n_coverings} % {coverings[0].n_directions}"
+        family = f"xxhash64(cap - {last} * {n_coverings}, pmod(xxhash64({seed}, cap, id), nvl(n_circles, 1)))"
+        circle = f"shiftleft({family}, {_SIBLING_BITS}) + {last} AS circle"
         divided = skew_join(seats, crowded, "cap", "id", "left", lookup_rows=n_crowded)
         return divided.selectExpr(circle, "id", "true AS is_new")
 
@@ -198,14 +208,14 @@ class _Graph:
     def _offers(self, links: DataFrame | None, circles: DataFrame, degree: int) -> DataFrame:
         """Circles are dealt into buckets, and a vector goes to a bucket once, however many of its circles it is in."""
         metric = self.search.metric
-        barred = self.nodes.withColumn("bar", F.lit(math.inf if metric.lowest_wins else -math.inf))
+        nodes = self.nodes.withColumn("vector", F.col("vector").cast("array<float>")) if self.are_floats else self.nodes
+        barred = nodes.withColumn("bar", F.lit(math.inf if metric.lowest_wins else -math.inf))
         if links is not None:
             last = links.where(f"rank = {degree}").select("id", "score")
             barred = barred.join(last, "id", "left").selectExpr("id", "vector", "nvl(score, bar) AS bar")
         n_buckets = max(self.n_nodes * (2 * degree) ** 2 // _PAIRS_PER_BUCKET, task_slots(circles.sparkSession))
-        seats = circles.groupBy(F.expr(f"int(pmod(circle, {n_buckets})) AS bucket"), "id").agg(
-            F.expr("collect_list((circle, is_new)) AS seats")
-        )
+        bucket = F.expr(f"int(pmod(shiftright(circle, {_SIBLING_BITS}), {n_buckets})) AS bucket")
+        seats = circles.groupBy(bucket, "id").agg(F.expr("collect_list((circle, is_new)) AS seats"))
         guests = skew_join(seats, barred, "id", "bucket", key_rows=n_buckets)
         meeting = _Meeting(TileSearch(metric, degree), self.comparisons)
         schema = f"{schema_of(self.nodes.selectExpr('id', 'id AS neighbour'))}, score double"
@@ -221,7 +231,8 @@ class _Meeting:
 
     def offers(self, guests: pa.Table) -> pa.Table:
         guests = guests.sort_by("id").combine_chunks()
-        points, bars = self.search.metric.rows(guests["vector"]), guests["bar"].to_numpy().copy()
+        points = self.search.metric.rows(guests["vector"].cast(pa.list_(pa.float64())))
+        bars = guests["bar"].to_numpy().copy()
         by_distance, found, n_compared = self.search.metric.lowest_wins, [np.empty((2, 0), np.int64)], 0
         for circle, n_new in _circles_of(guests["seats"].chunk(0)):
             new, everyone = points.take(circle[:n_new]), points.values[circle]

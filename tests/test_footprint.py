@@ -15,6 +15,7 @@ from starsift.operators.neighbours import (
     cooccurrence,
     copies,
     dense,
+    descent,
     index,
     minhash,
     pairing,
@@ -324,3 +325,14 @@ def test_only_the_most_promising_of_the_scanned_lists_leave_a_task(spark, monkey
     few, every = (sorted(filed.promising(vectors.probes, 20, n_kept, 1).collect()) for n_kept in (2, 20))
     assert len(few) == 400 and [row.cells[:2] for row in few] == [row.cells[:2] for row in every]
     assert max(len(row.cells) for row in few) <= 5 and min(len(row.cells) for row in every) == 20
+
+
+def test_a_vector_travels_once_to_sibling_caps_and_in_single_precision_if_that_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(copies, "MIN_SIFTED_ROWS", 0)
+    monkeypatch.setattr(descent, "_PAIRS_PER_BUCKET", 5000)
+    points = np.random.default_rng(0).normal(size=(600, 8)).astype(np.float32).astype(float)
+    meetings = calls_of(monkeypatch, descent, "by_number")
+    found = dense.graph_neighbours(vector_frame(spark, points), 3, Metric.COSINE, 0.9).toPandas()
+    np.testing.assert_allclose(found.score, brute_force.cosines(points)[found.id, found.neighbour], rtol=1e-12)
+    guests = meetings[0][0]
+    assert len(found) == 3 * 600 and guests.count() < 7 * 600 and dict(guests.dtypes)["vector"] == "array<float>"
