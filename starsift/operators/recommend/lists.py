@@ -17,6 +17,8 @@ from starsift.workspace import materialize_counted, spread
 LIST_LENGTH = 10
 # No step handles a longer history than this in one piece.
 MAX_SHORT_HISTORY = 1024
+# A user has hundreds of candidates, and a task that tallies those of many more users than this spills them.
+USERS_PER_TALLY = 2500
 
 
 @dataclass(frozen=True)
@@ -78,10 +80,11 @@ def tally_unseen(offered: DataFrame, ratings: Ratings, totals: Sequence[Column])
         return tallied.where("n_reviewed = 0").drop("n_reviewed")
 
     rows = offered.unionByName(ratings.seen.toDF("user_id", "reviewed"), allowMissingColumns=True)
+    n_tasks = ratings.n_users // USERS_PER_TALLY
     if ratings.all_short:
-        return tally(spread(rows, "user_id"))
+        return tally(spread(rows, "user_id", at_least=n_tasks))
     short, long = (rows.join(ratings.long_histories, "user_id", how) for how in ("left_anti", "left_semi"))
-    return tally(spread(short, "user_id")).union(tally(long))
+    return tally(spread(short, "user_id", at_least=n_tasks)).union(tally(long))
 
 
 def top_lists(candidates: DataFrame, k: int, order: Order | None = None) -> DataFrame:

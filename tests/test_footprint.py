@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.operators import joins, text_features
 from starsift.operators.linalg import blocks, matrices, subspace, svd, swept_matrix, tiled_matrix
@@ -336,3 +337,11 @@ def test_a_vector_travels_once_to_sibling_caps_and_in_single_precision_if_that_i
     np.testing.assert_allclose(found.score, brute_force.cosines(points)[found.id, found.neighbour], rtol=1e-12)
     guests = meetings[0][0]
     assert len(found) == 3 * 600 and guests.count() < 7 * 600 and dict(guests.dtypes)["vector"] == "array<float>"
+
+
+def test_more_users_get_more_tasks_for_their_candidates_whatever_the_session_says(spark):
+    n_users = 30 * lists.USERS_PER_TALLY
+    ratings = lists.Ratings(spark.range(n_users).selectExpr("id AS user_id", "0 AS parent_asin"), 1, n_users)
+    offered = ratings.table.selectExpr("user_id", "array((1 AS parent_asin, 1D AS score)) AS offers")
+    per_task = lists.tally_unseen(offered, ratings, []).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == n_users and per_task.max() < 1.2 * lists.USERS_PER_TALLY
