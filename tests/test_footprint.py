@@ -345,3 +345,12 @@ def test_more_users_get_more_tasks_for_their_candidates_whatever_the_session_say
     offered = ratings.table.selectExpr("user_id", "array((1 AS parent_asin, 1D AS score)) AS offers")
     per_task = lists.tally_unseen(offered, ratings, []).groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert per_task.sum() == n_users and per_task.max() < 1.2 * lists.USERS_PER_TALLY
+
+
+def test_a_tile_hands_its_product_on_without_holding_all_of_it():
+    keys, factor = pa.array(np.arange(60_000)).cast(pa.string()), np.arange(64.0).reshape(2, 32)
+    block = matrices.SparseRows.from_entries(np.arange(60_000), np.arange(60_000) % 2, None, (60_000, 2))
+    tile, read = tiled_matrix._Tile(0, keys, keys[:2], block), tiled_matrix._reader(32)
+    total, peak = with_peak_bytes(lambda: sum(read(batch).sum(axis=0) for batch in tile.times(factor)))
+    np.testing.assert_array_equal(total, 30_000 * factor.sum(axis=0))
+    assert peak < 8 * 60_000 * 32 / 3
