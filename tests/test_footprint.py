@@ -354,3 +354,43 @@ def test_a_tile_hands_its_product_on_without_holding_all_of_it():
     total, peak = with_peak_bytes(lambda: sum(read(batch).sum(axis=0) for batch in tile.times(factor)))
     np.testing.assert_array_equal(total, 30_000 * factor.sum(axis=0))
     assert peak < 8 * 60_000 * 32 / 3
+
+
+@pytest.mark.parametrize("most_held", [10_000, 0], ids=["a factor that a task holds", "a larger one"])
+def test_projected_vectors_are_shuffled_only_if_no_task_can_hold_the_factor(spark, monkeypatch, most_held):
+    monkeypatch.setattr(swept_matrix, "MAX_HELD_VALUES", most_held, raising=False)
+    matrix = np.random.default_rng(0).poisson(0.5, (90, 22))
+    swept = swept_matrix.SweptMatrix.pack(vector_frame(spark, matrix, sparse=True).repartition(3), *matrix.shape)
+    swept = swept_matrix.SweptMatrix(swept.shards.coalesce(2), swept.n_slabs, swept.n_stripes)
+    shuffles = calls_of(monkeypatch, swept_matrix, "spread")
+    product = swept.times(swept.random_factor(3, 1)).rows.selectExpr("int(key)", "vector")
+    found = [np.frombuffer(vector) for _, vector in sorted(product.collect())]
+    np.testing.assert_allclose(found, matrix @ subspace.random_rows(pa.array(np.arange(22)), 3, 1), atol=1e-12)
+    assert bool(shuffles) == (most_held == 0)
+
+
+def swept_in_cells(monkeypatch, points, sparse):
+    """The three best hits of the first 600 points in cells of 600, and how many probes were scored in each cell."""
+    rows, ids = matrices.DenseRows(points), np.arange(len(points))
+    layout, search = dense.dense_layout(Metric.COSINE), dense.TileSearch(Metric.COSINE, 3)
+    if sparse:
+        rows = matrices.SparseRows.from_entries(*np.nonzero(points), points[points != 0], points.shape)
+        layout, search = text.TEXT_LAYOUT, dense.TileSearch(Metric.INNER_PRODUCT, 3, positive_only=True)
+    columns = {"vector": rows.to_arrow(), "asks": ids < 600, "cell": ids // 600}
+    kernels = cell_tree._Kernels(layout.geometry, search, 64, None)
+    shard = kernels.shard(pa.table(dict.fromkeys(["id", "copy_key", "position", "shelf"], ids) | columns))
+    probes, scored = kernels.askers(shard).combine_chunks(), calls_of(monkeypatch, dense.TileSearch, "rankings")
+    hits = kernels.sweep([probes], iter([shard]))
+    return hits["neighbour"].to_numpy().reshape(600, 3), [len(left) for _, left, *_ in scored]
+
+
+def test_latent_vectors_are_scored_exactly_only_in_cells_that_hold_a_hit_or_a_tie(monkeypatch):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(1200, 200))
+    points[:600] += 1.2 * random.normal(size=(200, 200)).repeat(3, axis=0)
+    points[700] = points[0]
+    points = matrices.DenseRows(points).normalized().values
+    found, n_scored = swept_in_cells(monkeypatch, points, sparse=False)
+    expected = np.argsort(-np.rint(points[:600] @ points.T * 1e9), axis=1, kind="stable")[:, :3]
+    np.testing.assert_array_equal(found, expected)
+    assert 700 in found[0] and sum(n_scored) == 600 + 3
