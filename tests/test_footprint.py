@@ -24,6 +24,7 @@ from starsift.operators.neighbours import (
     quantised,
     standing_lists,
     text,
+    text_cells,
 )
 from starsift.operators.neighbours.selection import Metric
 from starsift.operators.recommend import lists, neighbourhood, routing, split, study
@@ -378,7 +379,7 @@ def swept_in_cells(monkeypatch, points, sparse):
         layout, search = text.TEXT_LAYOUT, dense.TileSearch(Metric.INNER_PRODUCT, 3, positive_only=True)
     columns = {"vector": rows.to_arrow(), "asks": ids < 600, "cell": ids // 600}
     kernels = cell_tree._Kernels(layout.geometry, search, 64, None)
-    shard = kernels.shard(pa.table(dict.fromkeys(["id", "copy_key", "position", "shelf"], ids) | columns))
+    shard = kernels.shard(pa.table(dict.fromkeys(["id", "copy_key", "shelf"], ids) | columns))
     probes, scored = kernels.askers(shard).combine_chunks(), calls_of(monkeypatch, dense.TileSearch, "rankings")
     hits = kernels.sweep([probes], iter([shard]))
     return hits["neighbour"].to_numpy().reshape(600, 3), [len(left) for _, left, *_ in scored]
@@ -394,3 +395,25 @@ def test_latent_vectors_are_scored_exactly_only_in_cells_that_hold_a_hit_or_a_ti
     expected = np.argsort(-np.rint(points[:600] @ points.T * 1e9), axis=1, kind="stable")[:, :3]
     np.testing.assert_array_equal(found, expected)
     assert 700 in found[0] and sum(n_scored) == 600 + 3
+
+
+def test_texts_are_put_into_equal_cells_without_sorting_their_vectors(spark, monkeypatch):
+    points = np.eye(4)[np.minimum(np.arange(100) % 10, 3)]
+    vectors = vector_frame(spark, points, sparse=True).selectExpr("format_string('é%02d', id) AS id", "vector")
+    sorts = calls_of(monkeypatch, text_cells, "with_position")
+    placed = text_cells.arrange_texts(vectors.repartition(3), 100, 7).toArrow()
+    assert not any("vector" in rows.columns for rows, _ in sorts)
+    in_order = placed.sort_by([("shelf", "ascending"), ("id", "ascending")])
+    assert in_order["cell"].to_pylist() == [place * 7 // 100 for place in range(100)]
+
+
+def test_texts_are_scored_exactly_only_in_cells_that_may_hold_a_hit(monkeypatch):
+    random = np.random.default_rng(0)
+    points = random.random((1200, 600)) * (random.random((1200, 600)) < 0.05)
+    points[:600] = points[:200].repeat(3, axis=0) + 0.3 * points[600:]
+    points[700] = points[0]
+    points = matrices.DenseRows(points).normalized().values
+    found, n_scored = swept_in_cells(monkeypatch, points, sparse=True)
+    expected = np.argsort(-np.rint(points[:600] @ points.T * 1e9), axis=1, kind="stable")[:, :3]
+    np.testing.assert_array_equal(found, expected)
+    assert 700 in found[0] and sum(n_scored) < 600 + 30
