@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from starsift import workspace
 from starsift.operators import joins, text_features
 from starsift.operators.linalg import blocks, matrices, subspace, svd, swept_matrix, tiled_matrix
 from starsift.operators.neighbours import (
@@ -417,3 +419,19 @@ def test_texts_are_scored_exactly_only_in_cells_that_may_hold_a_hit(monkeypatch)
     expected = np.argsort(-np.rint(points[:600] @ points.T * 1e9), axis=1, kind="stable")[:, :3]
     np.testing.assert_array_equal(found, expected)
     assert 700 in found[0] and sum(n_scored) < 600 + 30
+
+
+def with_stored_bytes(spark, compute):
+    """A result, and the size of the files that computing it added to the shared folder."""
+    folder = Path(workspace.shared_dir(spark).removeprefix("file:"))
+    earlier = set(folder.iterdir())
+    result = compute()
+    return result, sum(file.stat().st_size for new in set(folder.iterdir()) - earlier for file in new.rglob("part-*"))
+
+
+def test_tokens_are_stored_in_less_than_two_bytes_each(spark):
+    words = "transform(sequence(1, 100), place -> left(md5(string(pmod(xxhash64(id, place), 500))), 9))"
+    products = spark.range(3000).selectExpr("string(id) AS parent_asin", "'' AS title", f"{words} AS description")
+    model, n_bytes = with_stored_bytes(spark, lambda: text_features.fit_tfidf(products, [], text_features.COMPACT_TEXT))
+    assert model.vocabulary.selectExpr("count(*)", "sum(total_count)").first() == (500, 300_000)
+    assert 0 < n_bytes < 2 * 300_000
