@@ -435,3 +435,15 @@ def test_tokens_are_stored_in_less_than_two_bytes_each(spark):
     model, n_bytes = with_stored_bytes(spark, lambda: text_features.fit_tfidf(products, [], text_features.COMPACT_TEXT))
     assert model.vocabulary.selectExpr("count(*)", "sum(total_count)").first() == (500, 300_000)
     assert 0 < n_bytes < 2 * 300_000
+
+
+@pytest.mark.parametrize("method", [routing.ITEM_KNN, routing.CONTENT])
+def test_a_few_users_draw_only_their_own_products_lists_from_a_whole_model(spark, monkeypatch, small_study, method):
+    (matrix, fitted), user = small_study, frame(spark, [("u007",)], "user_id string")
+    monkeypatch.setattr(study, "MAX_BROADCAST_ROWS", 20, raising=False)
+    model = spark.range(12).selectExpr("id", "1 AS rank", "id + 20 AS neighbour", "1D AS score")
+    fitted.item_neighbours = fitted.content_neighbours = model
+    offered, own = calls_of(monkeypatch, neighbourhood, "offer_neighbours"), np.flatnonzero(matrix[7])
+    found = fitted.recommend(method, users=user, whole_models=True).orderBy("rank")
+    assert [row.parent_asin for row in found.collect()] == list(own[:3] + 20)
+    assert [{row.id for row in neighbours.collect()} for _, neighbours, *_ in offered] == [set(own)]
