@@ -39,14 +39,17 @@ def best_partners(probes: DataFrame, members: DataFrame, n_probes: int, depth: i
     further features to their values. Those add to a pair's dot product, but make no pair.
     """
     fields = ("slot", "energy", "value", "map_entries(carried) AS carried")
+    lists = members.groupBy("feature").agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS holders"))
     lists, facts = materialize_measured(
-        members.groupBy("feature").agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS holders")),
-        n_pairs=F.expr("nvl(sum(bigint(size(holders)) * size(holders)), 0)"),
+        lists.join(probes.groupBy("feature").agg(F.expr("count(*) AS n_askers")), "feature"),
+        n_pairs=F.expr("nvl(sum(least(n_askers, size(holders)) * size(holders)), 0)"),
+        n_askers=F.expr("nvl(sum(n_askers), 0)"),
     )
-    n_blocks = max(math.ceil(max(facts["n_pairs"], n_probes * depth) / BLOCK_ENTRIES), task_slots(probes.sparkSession))
+    n_entries = max(facts["n_pairs"], min(n_probes, facts["n_askers"]) * depth)
+    n_blocks = max(math.ceil(n_entries / BLOCK_ENTRIES), task_slots(probes.sparkSession))
     block = f"int(pmod(xxhash64(slot), {n_blocks})) AS block"
     wanted = probes.selectExpr(block, "feature AS listed").repartition("listed").distinct()
-    sent = skew_join(wanted, lists.toDF("listed", "holders"), "listed", "block", key_rows=n_blocks)
+    sent = skew_join(wanted, lists.selectExpr("feature AS listed", "holders"), "listed", "block", key_rows=n_blocks)
     schema, n_pairs = to_arrow_schema(StructType.fromDDL(_HITS)), _PAIRS_AT_ONCE
 
     def run(asking: pa.Table, held: pa.Table) -> pa.Table:

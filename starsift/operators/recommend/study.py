@@ -145,6 +145,14 @@ class Study:
         """The content model's lists, for all products or ``only`` some."""
         return text_neighbours(self._text_vectors(), k, only)
 
+    def content_answers(self, users: DataFrame, products: DataFrame, n_similar: int) -> tuple[DataFrame, DataFrame]:
+        """The content lists of some distinct ``user_id`` and those of some products ``id``, from one search."""
+        voters = neighbourhood.recent_products(self._of_users(self.train, users, "line_no"))
+        model = store(self.similar_products(voters.select("id").union(products), max(n_similar, CONTENT_NEIGHBOURS)))
+        voted, similar = _lists_for(voters, self._nearest(model, CONTENT_NEIGHBOURS)), _lists_for(products, model)
+        lists = neighbourhood.recommend_by_content(voters, self._ratings_of(users), voted, self.settings.k)
+        return lists, similar.where(f"rank <= {n_similar:d}")
+
     def prepare(self, methods: Iterable[str]) -> None:
         """Compute, side by side, all lists that :meth:`routed` with these methods and :meth:`tuning` need."""
         if self.settings.tuned_neighbours:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from starsift.operators.features import review_counts
 from starsift.operators.joins import KeyFilter, skew_join
 from starsift.operators.ranking import top_overall, with_position
 from starsift.operators.recommend.lists import LIST_LENGTH
-from starsift.operators.recommend.routing import POPULARITY
+from starsift.operators.recommend.routing import CONTENT, POPULARITY
 from starsift.operators.recommend.study import ROUTED_METHODS, Study
 from starsift.plans.recommendation import open_study
 from starsift.plans.shop import Shop, numbered_requests
@@ -93,17 +93,24 @@ def serve_recommendation_requests(
     The requests are the given ``users`` and then ``products``, numbered from 1, or else the table
     ``lookups``. A user without train reviews gets only the most popular products. The models know all
     data, so no answer depends on the other requests, but only the lists that are needed get built.
+    One text search serves both users and products; its seconds are logged with the content method.
     """
     asked = [(user, None) for user in users] + [(None, product) for product in products]
     requests = Shop(spark, data_dir).table("lookups") if not asked else numbered_requests(spark, asked)
     study = open_study(spark, data_dir, k=k)
+    askers = materialize(requests.select("user_id").dropna().distinct())
+    about = requests.selectExpr("lookup_id", "parent_asin AS id")
+    by_content = cache(partial(study.content_answers, askers, about.select("id"), n_similar))
+
+    def for_users(method: str) -> DataFrame:
+        lists = by_content()[0] if method == CONTENT else study.recommend(method, users=askers)
+        return _user_answers(study, requests, askers, method, lists)
 
     def similar_items() -> DataFrame:
-        about = requests.selectExpr("lookup_id", "parent_asin AS id")
-        answers = skew_join(about, study.similar_products(about.select("id"), n_similar), "id", "lookup_id")
+        answers = skew_join(about, by_content()[1], "id", "lookup_id")
         return answers.selectExpr("lookup_id", "rank", "neighbour AS parent_asin", "score")
 
-    methods = {method: partial(_user_answers, study, requests, method) for method in ROUTED_METHODS}
+    methods = {method: partial(for_users, method) for method in ROUTED_METHODS}
     answers = timed_answers("method", methods | {"similar_items": similar_items})
     return answers.select("lookup_id", "method", "rank", "parent_asin", "score")
 
@@ -113,9 +120,8 @@ def _requested(stored: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     return KeyFilter(requests.select(key)).apply(stored, key, "line_no")
 
 
-def _user_answers(study: Study, requests: DataFrame, method: str) -> DataFrame:
-    users = requests.select("user_id").dropna().distinct()
-    lists = study.recommend(method, users=users).withColumnRenamed("votes", "score")
+def _user_answers(study: Study, requests: DataFrame, users: DataFrame, method: str, lists: DataFrame) -> DataFrame:
+    lists = lists.withColumnRenamed("votes", "score")
     lists = lists.selectExpr("user_id", "rank", "parent_asin", "double(score) AS score")
     if method == POPULARITY:
         best = top_overall(study.popularity, best_first("parent_asin"), study.settings.k)

@@ -30,8 +30,9 @@ from starsift.operators.neighbours import (
 )
 from starsift.operators.neighbours.selection import Metric
 from starsift.operators.recommend import lists, neighbourhood, routing, split, study
+from starsift.plans import serving
 from tests import brute_force
-from tests.support import assert_same_rows, entry_frame, frame, vector_frame
+from tests.support import assert_same_rows, entry_frame, frame, tuples, vector_frame, write_shop
 
 
 def calls_of(monkeypatch, owner, name):
@@ -447,3 +448,17 @@ def test_a_few_users_draw_only_their_own_products_lists_from_a_whole_model(spark
     found = fitted.recommend(method, users=user, whole_models=True).orderBy("rank")
     assert [row.parent_asin for row in found.collect()] == list(own[:3] + 20)
     assert [{row.id for row in neighbours.collect()} for _, neighbours, *_ in offered] == [set(own)]
+
+
+def test_one_text_search_serves_the_requested_users_and_products(spark, monkeypatch, data_root, tmp_path):
+    titles = {"a": "red lamp", "b": "red cable", "c": "cable", "d": "mouse"}
+    rated = [("u", "a"), ("u", "d"), ("v", "b"), ("v", "c")]
+    tables = {
+        "reviews": [dict(line_no=n, user_id=u, parent_asin=p, rating=5) for n, (u, p) in enumerate(rated)],
+        "products": [dict(line_no=n, parent_asin=p, title=title) for n, (p, title) in enumerate(titles.items())],
+    }
+    monkeypatch.setattr(serving, "ROUTED_METHODS", [routing.CONTENT])
+    shop, searches = write_shop(data_root, tmp_path, tables), calls_of(monkeypatch, study, "text_neighbours")
+    answers = serving.serve_recommendation_requests(spark, shop, ["u"], ["b"], n_similar=1)
+    assert tuples(answers.drop("score")) == [(1, routing.CONTENT, 1, "b"), (2, "similar_items", 1, "c")]
+    assert len(searches) == 1
