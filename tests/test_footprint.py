@@ -30,7 +30,8 @@ from starsift.operators.neighbours import (
 )
 from starsift.operators.neighbours.selection import Metric
 from starsift.operators.recommend import lists, neighbourhood, routing, split, study
-from starsift.plans import serving
+from starsift.plans import serving, stored_models
+from starsift.sources.model_store import ModelStore
 from tests import brute_force
 from tests.support import assert_same_rows, entry_frame, frame, tuples, vector_frame, write_shop
 
@@ -462,3 +463,16 @@ def test_one_text_search_serves_the_requested_users_and_products(spark, monkeypa
     answers = serving.serve_recommendation_requests(spark, shop, ["u"], ["b"], n_similar=1)
     assert tuples(answers.drop("score")) == [(1, routing.CONTENT, 1, "b"), (2, "similar_items", 1, "c")]
     assert len(searches) == 1
+
+
+def test_a_request_does_not_copy_the_stored_vectors(spark, monkeypatch, tmp_path):
+    points, method = unit_points(600, 64), "similar_products_svd"
+    points[1:3] = points[0]
+    monkeypatch.setattr(copies, "MIN_SIFTED_ROWS", 0)
+    monkeypatch.setattr(stored_models, "_METHODS", {"parent_asin": [method]})
+    with ModelStore.open(spark, f"{tmp_path}/similarity").next_version() as keep:
+        keep(method, vector_frame(spark, points).selectExpr("format_string('%03d', id) AS id", "vector"))
+    found, n_bytes = with_stored_bytes(spark, lambda: stored_models.similar_from_store(spark, str(tmp_path), ["001"]))
+    expected = brute_force.neighbours(points @ points.T, 10).filter(pc.field("id") == 1)
+    assert_same_rows(found.selectExpr("lookup_id AS id", "rank", "bigint(neighbour) AS neighbour", "score"), expected)
+    assert n_bytes < points.nbytes / 4
