@@ -30,6 +30,7 @@ from starsift.operators.neighbours import (
 )
 from starsift.operators.neighbours.selection import Metric
 from starsift.operators.recommend import lists, neighbourhood, routing, split, study
+from starsift.operators.recommend.fitted import Recommenders
 from starsift.plans import serving, stored_models
 from starsift.sources.model_store import ModelStore
 from tests import brute_force
@@ -476,3 +477,14 @@ def test_a_request_does_not_copy_the_stored_vectors(spark, monkeypatch, tmp_path
     expected = brute_force.neighbours(points @ points.T, 10).filter(pc.field("id") == 1)
     assert_same_rows(found.selectExpr("lookup_id AS id", "rank", "bigint(neighbour) AS neighbour", "score"), expected)
     assert n_bytes < points.nbytes / 4
+
+
+def test_stored_recommenders_hold_each_user_id_once(spark):
+    rated = [(0, "ann", "a", 5.0, 0), (1, "bob", "a", 4.0, 1), (2, "bob", "b", 3.0, 2)]
+    rated = frame(spark, rated, "line_no int, user_id string, parent_asin string, rating double, ts int")
+    no_lists = frame(spark, [], "id string, rank int, neighbour string, score double")
+    models = Recommenders.fit(rated, lambda: no_lists, lambda _, rows: workspace.materialize(rows))
+    values = [value for table in models for row in table.collect() for value in row]
+    assert values.count("ann") == values.count("bob") == 1
+    ann, bob = (row.number for row in models.users.orderBy("user_id").collect())
+    assert sorted(models.user_neighbours.collect()) == [(ann, 1, bob, 0.8), (bob, 1, ann, 0.8)]
