@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starsift import workspace
@@ -488,3 +489,15 @@ def test_stored_recommenders_hold_each_user_id_once(spark):
     assert values.count("ann") == values.count("bob") == 1
     ann, bob = (row.number for row in models.users.orderBy("user_id").collect())
     assert sorted(models.user_neighbours.collect()) == [(ann, 1, bob, 0.8), (bob, 1, ann, 0.8)]
+
+
+def test_more_cells_get_more_tasks_whatever_the_session_says(spark, monkeypatch):
+    for name, value in {"TILE_PROBES": 20, "TILE_MEMBERS": 20, "shuffle_width": lambda _: 1}.items():
+        monkeypatch.setattr(blocks, name, value)
+    rows = spark.range(240).selectExpr("id", "int(id % 24) AS cell")
+
+    def count(probes, members):
+        return pa.table({"task": [TaskContext.get().partitionId()], "n": [len(probes) + len(members)]})
+
+    counted = blocks.map_tiles(rows, rows, [(10, 10)] * 24, count, "task int, n int").toPandas()
+    assert counted["n"].sum() == 480 and counted.groupby("task")["n"].sum().max() <= 40
