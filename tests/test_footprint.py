@@ -501,3 +501,19 @@ def test_more_cells_get_more_tasks_whatever_the_session_says(spark, monkeypatch)
 
     counted = blocks.map_tiles(rows, rows, [(10, 10)] * 24, count, "task int, n int").toPandas()
     assert counted["n"].sum() == 480 and counted.groupby("task")["n"].sum().max() <= 40
+
+
+@pytest.mark.parametrize("scatter", [1, 1e-6], ids=["wide lists", "tight clumps"])
+def test_scanned_lists_are_not_decoded_into_whole_vectors(monkeypatch, scatter):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(4, 10)).repeat(50, axis=0) + scatter * random.normal(size=(200, 10))
+    quantiser = quantised.Quantiser.fit(points, 4)
+    routes = {"copy_key": np.arange(200), "scanned": [b"\xf0"] * 200, "due": [b"\0"] * 200}
+    coded = pa.table(quantiser.encode(points) | routes)
+    whole, home = quantiser.decode(coded).values, coded["home"].to_numpy()
+    gaps = ((whole[:, None] - whole) ** 2).sum(axis=2)
+    decoded = calls_of(monkeypatch, quantised.Quantiser, "decode")
+    found = quantiser.estimate(4, [coded[:20]], iter([quantised._by_list(coded[20:])]))["gap"].to_numpy()
+    expected = np.column_stack([gaps[:20, 20:][:, home[20:] == cell].min(axis=1) for cell in range(4)])
+    np.testing.assert_allclose(found.reshape(20, 4), expected, rtol=1e-4)
+    assert [len(rows) for _, rows in decoded] == [20]
