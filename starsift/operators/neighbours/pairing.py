@@ -55,8 +55,8 @@ def best_partners(probes: DataFrame, members: DataFrame, n_probes: int, depth: i
     def run(asking: pa.Table, held: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_best_in_block(asking, held, depth, scorer, n_pairs) if len(held) else [], schema)
 
-    blocks = by_number(probes.selectExpr(block, "feature", *fields), "block", n_blocks)
-    return blocks.cogroup(by_number(sent, "block", n_blocks)).applyInArrow(run, _HITS)
+    blocks = by_number(probes.selectExpr(block, "feature", *fields), "block", n_blocks, alone=True)
+    return blocks.cogroup(by_number(sent, "block", n_blocks, alone=True)).applyInArrow(run, _HITS)
 
 
 def _best_in_block(

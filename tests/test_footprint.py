@@ -528,3 +528,17 @@ def test_predicting_ratings_neither_splits_again_nor_looks_up_the_ids_of_numbere
     assert found["n_support"].to_pylist() == list((weights * matrix[:, 3] > 0).sum(axis=1))
     assert {row.item_reviews for row in fitted.cases.collect()} == {(matrix[:, 3] > 0).sum()}
     assert "train" not in vars(fitted) and "m_slot" not in [key for _, _, key, *_ in lookups]
+
+
+def test_neighbours_who_cannot_have_rated_a_product_are_not_asked_about_it(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhood, "HARMLESS_KEY_ROWS", 0, raising=False)
+    matrix = np.eye(50)[np.arange(200) % 50] * (1 + np.arange(200) % 5)[:, None]
+    ratings = lists.Ratings(entry_frame(spark, matrix).toDF("user_id", "parent_asin", "rating_sum"), 1, 200)
+    ranks = spark.range(200).selectExpr("id", "explode(sequence(1, 20)) AS rank")
+    neighbours = ranks.selectExpr("*", "(id + rank) % 200 AS neighbour", "0.5D AS score")
+    cases = spark.range(200).selectExpr("id AS user_id", "if(id < 150, (id + 7) % 50, 99) AS parent_asin", "5D rating")
+    lookups = calls_of(monkeypatch, neighbourhood, "_with_ratings")
+    found = neighbourhood.predict_by_users(cases, ratings, neighbours).orderBy("user_id").collect()
+    expected = [(1 + (user + 7) % 5, 1) for user in range(150)] + [(3, 0)] * 50
+    assert [(row.predicted, row.n_support) for row in found] == expected
+    assert [asked.count() < 200 for asked, *_ in lookups] == [True]
