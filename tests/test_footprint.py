@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from starsift import workspace
 from starsift.operators import joins, text_features
+from starsift.operators.clustering import kmeans
+from starsift.operators.clustering.points import Points
 from starsift.operators.linalg import blocks, matrices, subspace, svd, swept_matrix, tiled_matrix
 from starsift.operators.neighbours import (
     cell_tree,
@@ -542,3 +544,21 @@ def test_neighbours_who_cannot_have_rated_a_product_are_not_asked_about_it(spark
     expected = [(1 + (user + 7) % 5, 1) for user in range(150)] + [(3, 0)] * 50
     assert [(row.predicted, row.n_support) for row in found] == expected
     assert [asked.count() < 200 for asked, *_ in lookups] == [True]
+
+
+def test_a_batch_of_points_does_not_hold_its_distances_to_all_centres_at_once(spark, monkeypatch):
+    matrix, peaks = unit_points(10_000, 4), []
+    points, proposals = Points.collapse(vector_frame(spark, matrix, sparse=True)), np.split(matrix[:500], 50)
+
+    def in_one_batch(rows, kernel, shape):
+        (batch,) = rows.toArrow().combine_chunks().to_batches()
+        totals, peak = with_peak_bytes(lambda: kernel(batch))
+        peaks.append(peak)
+        return totals
+
+    monkeypatch.setattr(kmeans, "sum_over_batches", in_one_batch)
+    for centres, totals in zip(proposals, kmeans._evaluate(points, proposals, proposals), strict=True):
+        gaps = ((matrix[:, None] - centres) ** 2).sum(axis=2)
+        np.testing.assert_allclose(totals.sums, np.eye(10)[gaps.argmin(axis=1)].T @ matrix)
+        assert totals.inertia.sum() == pytest.approx(gaps.min(axis=1).sum()) and not totals.moved.any()
+    assert max(peaks) < 8 * 10_000 * 500
