@@ -427,18 +427,24 @@ def test_texts_are_scored_exactly_only_in_cells_that_may_hold_a_hit(monkeypatch)
     assert 700 in found[0] and sum(n_scored) < 600 + 30
 
 
-def with_stored_bytes(spark, compute):
-    """A result, and the size of the files that computing it added to the shared folder."""
-    folder = Path(workspace.shared_dir(spark).removeprefix("file:"))
+def with_stored_bytes(spark, monkeypatch, compute):
+    """A result, and the size of the files that computing it stored, in a folder that no other session writes to."""
+    workspace.shared_dir(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    monkeypatch.setattr(workspace, "shared_dir", lambda _: str(folder))
     earlier = set(folder.iterdir())
     result = compute()
     return result, sum(file.stat().st_size for new in set(folder.iterdir()) - earlier for file in new.rglob("part-*"))
 
 
-def test_tokens_are_stored_in_less_than_two_bytes_each(spark):
-    words = "transform(sequence(1, 100), place -> left(md5(string(pmod(xxhash64(id, place), 500))), 9))"
-    products = spark.range(3000).selectExpr("string(id) AS parent_asin", "'' AS title", f"{words} AS description")
-    model, n_bytes = with_stored_bytes(spark, lambda: text_features.fit_tfidf(products, [], text_features.COMPACT_TEXT))
+def test_tokens_are_stored_in_less_than_two_bytes_each(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    words = random.choice([f"w{number}" for number in random.choice(10**8, 500, replace=False)], (3000, 100))
+    rows = [(str(number), "", " ".join(own)) for number, own in enumerate(words)]
+    products = frame(spark, rows, "parent_asin string, title string, description string")
+    model, n_bytes = with_stored_bytes(
+        spark, monkeypatch, lambda: text_features.fit_tfidf(products, [], text_features.COMPACT_TEXT)
+    )
     assert model.vocabulary.selectExpr("count(*)", "sum(total_count)").first() == (500, 300_000)
     assert 0 < n_bytes < 2 * 300_000
 
@@ -476,7 +482,9 @@ def test_a_request_does_not_copy_the_stored_vectors(spark, monkeypatch, tmp_path
     monkeypatch.setattr(stored_models, "_METHODS", {"parent_asin": [method]})
     with ModelStore.open(spark, f"{tmp_path}/similarity").next_version() as keep:
         keep(method, vector_frame(spark, points).selectExpr("format_string('%03d', id) AS id", "vector"))
-    found, n_bytes = with_stored_bytes(spark, lambda: stored_models.similar_from_store(spark, str(tmp_path), ["001"]))
+    found, n_bytes = with_stored_bytes(
+        spark, monkeypatch, lambda: stored_models.similar_from_store(spark, str(tmp_path), ["001"])
+    )
     expected = brute_force.neighbours(points @ points.T, 10).filter(pc.field("id") == 1)
     assert_same_rows(found.selectExpr("lookup_id AS id", "rank", "bigint(neighbour) AS neighbour", "score"), expected)
     assert n_bytes < points.nbytes / 4
