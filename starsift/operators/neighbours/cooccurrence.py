@@ -37,6 +37,8 @@ from starsift.workspace import concurrently, materialize, materialize_counted, m
 MAX_RARE_HOLDERS = 512
 # The postings of a vector longer than this are spread over all tasks.
 _MAX_WHOLE_PROBE = 10_000
+# So are those of up to so many probes, which are too few to be dealt evenly into blocks that fit in memory.
+_MAX_SPREAD_PROBES = 32
 # A vector with up to this many crowded entries carries them along with each of its postings.
 _MAX_CARRIED = 32
 _CARRIED_DOT = """if(carried IS NULL OR m_carried IS NULL, 0D, aggregate(
@@ -251,6 +253,10 @@ class PostingIndex:
         maps, sizes = materialize_measured(first.groupBy("slot").agg(entries), most=F.expr("max(size(carried))"))
         return maps, sizes["most"] or 0
 
+    @cached_property
+    def _n_probes(self) -> int:
+        return self.slots.where("asks").count()
+
     def _best_pairs(
         self, probes: DataFrame, members: DataFrame, screen: Screen | None, carrying: bool = False
     ) -> DataFrame:
@@ -270,6 +276,8 @@ class PostingIndex:
         is_short = F.col("size") <= _MAX_WHOLE_PROBE
         short = probes.where(is_short)
         if carrying and not screen:
+            if self._n_probes <= _MAX_SPREAD_PROBES:
+                return best(products(spread(probes, "slot", "feature")))
             of_short = best_partners(short, members, self.copies.n_rows, self.depth, self.measure.scorer)
         else:
             # With all of a probe's pairs in one partition, summing and ranking them need no further

@@ -318,6 +318,20 @@ def test_pairs_of_many_vectors_are_formed_in_the_tasks_that_rank_them(spark, mon
     assert not any("m_slot" in rows.columns for rows, *_ in shuffles)
 
 
+def test_the_partners_of_a_few_vectors_are_not_gathered_in_one_worker(spark, monkeypatch):
+    for name, limit in {"MAX_RARE_HOLDERS": 15, "MAX_BROADCAST_ROWS": 0}.items():
+        monkeypatch.setattr(cooccurrence, name, limit)
+    random = np.random.default_rng(1)
+    rated = random.random((150, 40)) < np.append([0.6, 0.5, 0.4], np.full(37, 0.03))
+    rated[7] = True
+    ratings = rated * random.choice([1, 2.5, 5], rated.shape)
+    gathered = calls_of(monkeypatch, cooccurrence, "best_partners")
+    found = cooccurrence.cooccurrence_neighbours(entry_frame(spark, ratings), 4, cooccurrence.COSINE, only=[7, 8])
+    expected = brute_force.neighbours(brute_force.cosines(ratings), 4, positive_only=True)
+    assert_same_rows(found.drop("dot"), expected.filter(pc.field("id").isin([7, 8])))
+    assert not gathered
+
+
 def test_routing_stores_the_neighbours_of_warm_users_only(monkeypatch, small_study):
     (matrix, fitted), stored = small_study, calls_of(monkeypatch, study, "store")
     warm, expected = np.flatnonzero((matrix > 0).sum(axis=1) >= 3), user_based_lists(matrix).drop_columns("score")
